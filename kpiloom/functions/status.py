@@ -16,7 +16,8 @@ STABLE_BELOW_PERCENT = 1
 
 def classify(value: Column, good: Column | float, warning: Column | float) -> Column:
     """Good, Warning or Critical against inclusive upper limits; null for a null value."""
-    return F.when(value <= good, GOOD).when(value <= warning, WARNING).when(value > warning, CRITICAL)
+    within_limits = F.when(value <= good, GOOD).when(value <= warning, WARNING)
+    return within_limits.when(value > warning, CRITICAL)
 
 
 def kpi_status(kpi: Kpi, value: Column | None = None) -> Column:

@@ -39,8 +39,9 @@ def cube_with_distinct(
         .agg(*merging(formulas.values()), F.zeroifnull(F.sum("count")).alias(output))
     )
     kept = (F.when(F.expr(f"getbit(subset, {i}) = 1"), name) for i, name in enumerate(dimensions))
+    grouped_by = F.when(F.expr("subset = 0"), "total").otherwise(F.concat_ws(",", *kept))
     return cube.select(
-        F.when(F.expr("subset = 0"), "total").otherwise(F.concat_ws(",", *kept)).alias("grouped_by"),
+        grouped_by.alias("grouped_by"),
         *(F.get("cell", i).alias(name) for i, name in enumerate(dimensions)),
         *kpi_columns(cube, formulas),
         output,

@@ -15,6 +15,8 @@ from kpiloom.model import ROWS, Formula, KpiModel, Total, aggregate
 from kpiloom.model.loader import KPI_TYPES
 from kpiloom.operators.kpis import kpi_values
 
+UNDECLARED = "Column '%s' is not declared."
+
 
 def check_definitions(definitions: DataFrame, models: Sequence[KpiModel]) -> DataFrame:
     """Add ``problem``, which says why a definition is rejected and is null for a sound one.
@@ -33,7 +35,8 @@ def check_definitions(definitions: DataFrame, models: Sequence[KpiModel]) -> Dat
         }
     )
     is_calculated = F.expr("kpi_type = 'calculated'")
-    stranger = F.expr("get(array_remove(array_except(_operands, _source.columns), _source.grain), 0)")
+    undeclared = "array_remove(array_except(_operands, _source.columns), _source.grain)"
+    stranger = F.get(F.expr(undeclared), 0)
     lacks_column = F.expr(
         """kpi_type IN ('sum', 'average', 'rate')
         AND array_contains(_source.columns, source_column) IS NOT TRUE"""
@@ -42,12 +45,12 @@ def check_definitions(definitions: DataFrame, models: Sequence[KpiModel]) -> Dat
     problem = (
         F.when(F.isnull("_source"), compose("Domain '%s' has no data source.", "domain"))
         .when(~known_type, compose("KPI type '%s' is unknown.", "kpi_type"))
-        .when(lacks_column, compose("Column '%s' is not declared.", "source_column"))
+        .when(lacks_column, compose(UNDECLARED, "source_column"))
         .when(
             is_calculated & F.expr("array_size(_operands) IS DISTINCT FROM 2"),
             compose("Formula '%s' is not of the form 'a / b'.", "formula"),
         )
-        .when(is_calculated & stranger.isNotNull(), compose("Column '%s' is not declared.", stranger))
+        .when(is_calculated & stranger.isNotNull(), compose(UNDECLARED, stranger))
     )
     terms = F.expr(
         """CASE WHEN problem IS NOT NULL THEN NULL

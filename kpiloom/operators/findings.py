@@ -166,13 +166,14 @@ def _presented(values: DataFrame, model: KpiModel, sentences: DataFrame | None)
     rated = classify(F.col("value"), F.col("_kpi.good"), F.col("_kpi.warning"))
     status = F.when(F.isnotnull("value"), F.coalesce(rated, F.lit(DESCRIPTIVE)))
     shown = display("value", F.col("_kpi.pattern"))
+    filled = fill_placeholders(F.col("interpretation"), value=shown, status=status)
     return rows.withColumns(
         {
             "label": F.col("_kpi.label"),
             "theme": F.col("_kpi.theme"),
             "display": shown,
             "status": status,
-            "interpretation": fill_placeholders(F.col("interpretation"), value=shown, status=status),
+            "interpretation": filled,
         }
     )
 

@@ -40,7 +40,8 @@ def merging_over(
     formulas: Iterable[Formula], window: WindowSpec, prefix: str = ""
 ) -> dict[str, Column]:
     """Columns, by name, that merge rows of totals over a window."""
-    return {prefix + total.name: F.expr(_merge(total)).over(window) for total in totals_of(formulas)}
+    totals = totals_of(formulas)
+    return {prefix + total.name: F.expr(_merge(total)).over(window) for total in totals}
 
 
 def total_up(rows: DataFrame, formulas: Iterable[Formula], by: Sequence[str] = ()) -> DataFrame:

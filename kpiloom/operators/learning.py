@@ -36,7 +36,8 @@ def predict_chance(
     learner = LogisticRegression(labelCol=flag, **_ridge(rows))
     model = learner.fit(_with_features(cells, labels))
     chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(_with_features(scored, labels)).select(*scored.columns, chance.alias(output))
+    predictions = model.transform(_with_features(scored, labels))
+    return predictions.select(*scored.columns, chance.alias(output))
 
 
 def predict_typical(
@@ -57,10 +58,13 @@ def predict_typical(
         return scored.withColumn(output, F.exp(F.lit(lowest).cast("double")))
     model = LinearRegression(solver="l-bfgs", **_ridge(rows)).fit(_with_features(cells, labels))
     typical = F.exp(F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest)))
-    return model.transform(_with_features(scored, labels)).select(*scored.columns, typical.alias(output))
+    predictions = model.transform(_with_features(scored, labels))
+    return predictions.select(*scored.columns, typical.alias(output))
 
 
-def cluster(rows: DataFrame, key: str, features: Sequence[str], groups: int, output: str) -> DataFrame:
+def cluster(
+    rows: DataFrame, key: str, features: Sequence[str], groups: int, output: str
+) -> DataFrame:
     """Add a k-means group from 1, over numeric features scaled to unit deviation."""
     # A fixed order within partitions makes the seeded choice of starting points repeatable.
     rows = checkpoint(rows.sortWithinPartitions(key))

@@ -30,6 +30,9 @@ SUMMARY_FINDINGS = 3
 NO_TOPIC = ""
 CONTRIBUTOR_TABLE_HEADER = "| Dimension | Metric | Top Contributors |\n|---|---|---|"
 NO_CAUSATION = "The rankings show where to look first; they do not show what caused the figures."
+ALARM = "%s needs attention first: it is rated %s."
+UNRATED = "No limits are set for %s, so no rating is given."
+UNAVAILABLE = "No figure is available for %s, and none is inferred."
 NO_ALARM = "No KPI is rated Warning or Critical."
 
 
@@ -54,9 +57,9 @@ def narrate_reports(findings: DataFrame, model: KpiModel, by: Sequence[str] = ()
     is_financial = F.col("theme") == "financial"
     leading = F.slice(_gather("_statement"), 1, SUMMARY_FINDINGS)
     headlines = _gather(F.concat("headline", F.lit(".")))
-    missing = _names(~F.col("success"), "No figure is available for %s, and none is inferred.")
-    alarms = _gather(F.when(is_alarm, compose("%s needs attention first: it is rated %s.", "label", "status")))
-    unrated = _names(F.col("status") == DESCRIPTIVE, "No limits are set for %s, so no rating is given.")
+    missing = _names(~F.col("success"), UNAVAILABLE)
+    alarms = _gather(F.when(is_alarm, compose(ALARM, "label", "status")))
+    unrated = _names(F.col("status") == DESCRIPTIVE, UNRATED)
     table = _contributor_table()
     sections = {
         "Executive Summary": _sentences(leading, headlines, missing),
@@ -127,8 +130,9 @@ def _trend() -> Column:
 
 def _advice() -> Column:
     status = F.col("status")
+    is_alarm = status.isin(WARNING, CRITICAL)
     return (
-        F.when(status.isin(WARNING, CRITICAL), compose("- Investigate %s, rated %s.", "label", status))
+        F.when(is_alarm, compose("- Investigate %s, rated %s.", "label", status))
         .when(F.expr("value < 0"), compose("- Investigate %s, which is negative.", "label"))
         .when(status != DESCRIPTIVE, compose("- Continue monitoring %s.", "label"))
     )
@@ -155,7 +159,8 @@ def _distinct_rankings() -> Column:
 
 def _contributor_table() -> Column:
     def table_row(ranking: Column) -> Column:
-        measure = F.concat(ranking.measure_label, F.when(ranking.descending, "").otherwise(" (lowest)"))
+        end = F.when(ranking.descending, "").otherwise(" (lowest)")
+        measure = F.concat(ranking.measure_label, end)
         return compose(TABLE_ROW, ranking.title, measure, contributors_text(ranking.contributors))
 
     rows = _joined("\n", F.transform(_distinct_rankings(), table_row))

@@ -43,11 +43,13 @@ def aggregate_ranges(
         for aggregation in AGGREGATIONS
     }
     totals = totals_of(formulas.values())
-    daily = checkpoint(total_up(view.withColumn("_date", F.to_date(date_column)), totals, ["_date"]))
+    dated = view.withColumn("_date", F.to_date(date_column))
+    daily = checkpoint(total_up(dated, totals, ["_date"]))
     first_date, last_date = reporting_period(daily, "_date").first()
     days = (last_date - first_date).days + 1 if first_date else 0
     origin = F.lit(first_date or date.min)
-    index = checkpoint(_edge_totals(daily.withColumn("day", F.datediff("_date", origin)), totals, days))
+    numbered = daily.withColumn("day", F.datediff("_date", origin))
+    index = checkpoint(_edge_totals(numbered, totals, days))
 
     answered = _locate(requests, origin, days)
     for end in ("first", "last"):

@@ -46,7 +46,9 @@ def ranked_dimensions(rankings: Sequence[Ranking], by: Sequence[str] = ()) -> li
     return list(dict.fromkeys([*by, *(ranking.dimension for ranking in rankings)]))
 
 
-def rank_totals(totals: DataFrame, rankings: Sequence[Ranking], by: Sequence[str] = ()) -> DataFrame:
+def rank_totals(
+    totals: DataFrame, rankings: Sequence[Ranking], by: Sequence[str] = ()
+) -> DataFrame:
     """Several rankings at once, from totals grouped by ``ranked_dimensions``.
 
     Returns ``by``, ``diagnostic``, ``dimension``, ``rank``, ``member`` (as text), ``value`` and
@@ -108,7 +110,8 @@ def members_text(contributors: Column) -> Column:
 
 def headline_text(label: Column | str, member: Column, shown: Column) -> Column:
     """'Label: A (x)'; null for a member without a value. A ``str`` label is a literal."""
-    return F.when(shown.isNotNull(), compose("%s: %s", F.lit(label), contributor_text(member, shown)))
+    text = compose("%s: %s", F.lit(label), contributor_text(member, shown))
+    return F.when(shown.isNotNull(), text)
 
 
 def _listed(texts: Column) -> Column:

@@ -46,7 +46,8 @@ def attribute_change(
         cases = F.count_if(F.expr(condition))
         weights.append(ratio(cases, F.sum(cases).over(whole_dimension)).alias(f"{name}_weight"))
         rates.append(F.avg(F.when(F.expr(condition), F.col(flag))).alias(f"{name}_rate"))
-    shares = by_each(last_days(view, date_column, 2 * days, as_of), dimensions).agg(*weights, *rates)
+    recent = last_days(view, date_column, 2 * days, as_of)
+    shares = by_each(recent, dimensions).agg(*weights, *rates)
 
     old_weight, new_weight = F.col("previous_weight"), F.col("current_weight")
     old_rate = F.coalesce("previous_rate", "current_rate")
@@ -129,7 +130,8 @@ def drill_down(
     steps = []
     for _ in dimensions:
         candidates = by_each(pockets, dimensions, [start, "path"]).agg(*_summed())
-        best = top_rows(candidates.withColumns(pocket_totals).where(eligible), [start], best_first, 1)
+        contenders = candidates.withColumns(pocket_totals).where(eligible)
+        best = top_rows(contenders, [start], best_first, 1)
         steps.append(checkpoint(best.withColumn("path", extended)))
         if steps[-1].isEmpty():
             break
@@ -185,5 +187,5 @@ def _members(dimensions: Sequence[str]) -> Column:
 
 
 def _scaled_excess(scope: str) -> Column:
-    """Hits beyond what a wider scope's rate predicts, times that scope's cases: an exact integer."""
+    """Hits beyond what a wider scope's rate predicts, times its cases so as to be an integer."""
     return exact_product("hits", f"cases_{scope}") - exact_product("cases", f"hits_{scope}")

@@ -25,12 +25,14 @@ def look_back(
 
     cells_in_order = Window.partitionBy(*by).orderBy("_day", BLOCK)
     all_before = cells_in_order.rowsBetween(Window.unboundedPreceding, -1)
-    too_old = Window.partitionBy(*by).orderBy("_day").rangeBetween(Window.unboundedPreceding, -days - 1)
+    days_in_order = Window.partitionBy(*by).orderBy("_day")
+    too_old = days_in_order.rangeBetween(Window.unboundedPreceding, -days - 1)
     so_many = F.sum(F.count("*"))
+    recent = F.zeroifnull(so_many.over(all_before)) - F.zeroifnull(so_many.over(too_old))
     before_cell = blocks.groupBy(*cell).agg(
         F.lag(F.max(id_column)).over(cells_in_order).alias("_last_id"),
         F.lag("_day").over(cells_in_order).alias("_last_day"),
-        (F.zeroifnull(so_many.over(all_before)) - F.zeroifnull(so_many.over(too_old))).alias("_recent"),
+        recent.alias("_recent"),
     )
 
     in_cell = Window.partitionBy(*cell).orderBy(id_column)

@@ -77,4 +77,6 @@ def geography_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail KPIs and exact distinct orders for every combination of four dimensions."""
     lines = sales_view(spark, data_dir)
-    return cube_with_distinct(lines, RETAIL.formulas, CUBE_DIMENSIONS, "order_id", "distinct_orders")
+    return cube_with_distinct(
+        lines, RETAIL.formulas, CUBE_DIMENSIONS, id_column="order_id", output="distinct_orders"
+    )

@@ -13,7 +13,8 @@ from kpiloom.plans.shared_sql import (
 )
 
 TELECOM_KPIS_BY_DIMENSION = union(
-    f"SELECT '{name}' AS dimension, {name} AS category, {TELECOM_COLUMNS} FROM {INCIDENTS} GROUP BY 2"
+    f"""SELECT '{name}' AS dimension, {name} AS category, {TELECOM_COLUMNS}
+    FROM {INCIDENTS} GROUP BY 2"""
     for name in TELECOM_DIMENSIONS
 )
 

@@ -51,7 +51,8 @@ def run_brief(
     model = load_model(model)
     findings = verified_findings(spark, data_dir, model, approved)
     if metrics:
-        request = spark.range(1).select(constant(list(metrics), "array<string>").alias("metric_names"))
+        names = constant(list(metrics), "array<string>")
+        request = spark.range(1).select(names.alias("metric_names"))
         findings = serve_requests(request, findings)
     output_dir = output_dir or job_folder(spark, f"{model.domain}_brief", data_dir)
     publish_documents(brief_documents(findings, model), F.col("document"), "text", output_dir)
@@ -113,7 +114,9 @@ def telecom_fact_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.select("position", "metric", "start_date", "end_date", facts)
 
 
-def state_scorecards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def state_scorecards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a Markdown scorecard for every state, each as its own file, and return them."""
     by = ["state_ut"]
     findings = build_findings(incident_view(spark, data_dir), TELECOM, by, evidence=False)
@@ -129,7 +132,8 @@ def retail_fact_sheets(
     """Write each buyer segment's fact sheet on the KPIs that carry rankings; return its blocks."""
     model = RETAIL.only(*(kpi.name for kpi in RETAIL.kpis if kpi.rankings))
     sentences = read_table(spark, data_dir, "kpi_model")
-    findings = checkpoint(build_findings(sales_view(spark, data_dir), model, ["segment"], sentences))
+    lines = sales_view(spark, data_dir)
+    findings = checkpoint(build_findings(lines, model, ["segment"], sentences))
     sheets = findings.groupBy("segment").agg(fact_sheet_text(model).alias("sheet"))
     output_dir = output_dir or job_folder(spark, "retail_fact_sheets", data_dir)
     publish_documents(sheets, document_name("segment"), "sheet", output_dir)

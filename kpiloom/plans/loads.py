@@ -37,12 +37,11 @@ def publish_flat_incidents(
     A rerun replaces both tables. Returns their rows, incidents and cost per outcome and month.
     """
     output_dir = output_dir or job_folder(spark, "flat_incidents", data_dir)
-    facts, dimensions = read_table(spark, data_dir, "fact_incident"), read_dimensions(spark, data_dir)
+    facts = read_table(spark, data_dir, "fact_incident")
+    dimensions = read_dimensions(spark, data_dir)
     flat = flatten_incidents(facts, dimensions).select(*FLAT_COLUMNS)
-    published = _store_by(flat, "year_month", f"{output_dir}/incidents")
-    quarantined = SnapshotTable(spark, f"{output_dir}/quarantine").replace(
-        rejected_incidents(facts, dimensions).hint("rebalance")
-    )
+    published = _store(flat, f"{output_dir}/incidents", "year_month")
+    quarantined = _store(rejected_incidents(facts, dimensions), f"{output_dir}/quarantine")
 
     columns = ["outcome", "year_month", "incident_id", "estimated_total_incident_cost"]
     dated = lookup_join(quarantined, dimensions["date_id"], ["date_id"], "incident_id", "left")
@@ -69,13 +68,13 @@ def load_retail_typed(
     check_schema(spark, data_dir, "sales_flat")
     output_dir = output_dir or job_folder(spark, "typed_sales", data_dir)
     typed = with_period_start(dated_sales(spark, data_dir), "order_date", "month")
-    loaded = _store_by(typed, "month_start", f"{output_dir}/sales")
+    loaded = _store(typed, f"{output_dir}/sales", "month_start")
     rejected = (
         read_table(spark, data_dir, "sales_flat")
         .withColumn("outcome", date_text_problem(F.col("order_date")))
         .where("outcome IS NOT NULL")
     )
-    quarantined = SnapshotTable(spark, f"{output_dir}/quarantine").replace(rejected.hint("rebalance"))
+    quarantined = _store(rejected, f"{output_dir}/quarantine")
 
     stored = (
         loaded.withColumn("outcome", F.lit("loaded"))
@@ -128,6 +127,7 @@ def numbered_loads(facts: DataFrame, cutoffs: Sequence[date]) -> Iterator[tuple[
         yield load_id, load.where(f"loaded_at < TIMESTAMP_NTZ '{end}'") if end else load
 
 
-def _store_by(rows: DataFrame, column: str, path: str) -> DataFrame:
+def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Rebalancing gives each folder few, full files, and splits a folder too big for one task."""
-    return SnapshotTable(rows.sparkSession, path).replace(rows.hint("rebalance", column), column)
+    balanced = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+    return SnapshotTable(rows.sparkSession, path).replace(balanced, partition_by)

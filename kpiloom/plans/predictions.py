@@ -108,7 +108,8 @@ def _split_incidents(
     """Each dated incident's current version, exactly once: those to learn from, those to score."""
     dimensions = read_dimensions(spark, data_dir)
     site = F.min(F.struct("state_ut", "site_type")).alias("site")
-    dimensions["site_id"] = dimensions["site_id"].groupBy("site_id").agg(site).select("site_id", "site.*")
+    sites_once = dimensions["site_id"].groupBy("site_id").agg(site)
+    dimensions["site_id"] = sites_once.select("site_id", "site.*")
     current = latest_versions(read_table(spark, data_dir, "fact_incident"))
     incidents = checkpoint(
         star_join(current, dimensions, "incident_id", "left").select(

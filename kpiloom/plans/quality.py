@@ -30,8 +30,9 @@ TOTAL_COST = "estimated_total_incident_cost"
 def incident_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each way in which an incident's current version contradicts itself."""
     amounts = ["resolution_minutes", "customers_impacted", *COST_PARTS, TOTAL_COST]
+    overran = F.expr("resolution_minutes > sla_target_minutes")
     checks = {
-        "breach_mismatch": F.expr("resolution_minutes > sla_target_minutes") != is_yes("sla_breach"),
+        "breach_mismatch": overran != is_yes("sla_breach"),
         "total_mismatch": F.expr(f"{' + '.join(COST_PARTS)} != {TOTAL_COST}"),
         "cost_without_dispatch": F.expr("dispatch_cost > 0 AND dispatch_required = 'No'"),
         "negative_value": F.least(*amounts) < 0,

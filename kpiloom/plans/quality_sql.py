@@ -82,7 +82,9 @@ SELECT month_start, zone,
 FROM pictures WHERE in_first OR in_final GROUP BY month_start, zone
 """
 
-_TELECOM_MEASURES = "resolution_minutes customers_impacted dispatch_cost estimated_total_incident_cost"
+_TELECOM_MEASURES = (
+    "resolution_minutes customers_impacted dispatch_cost estimated_total_incident_cost"
+)
 _RETAIL_MEASURES = "sales profit quantity shipping_cost discount time_for_shipping"
 _PROFILED = [
     ("telecom", INCIDENTS, "dimension", TELECOM_DIMENSIONS, "NULL"),

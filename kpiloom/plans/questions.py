@@ -104,8 +104,9 @@ def analyst_session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     moment = "struct(asked_at, question_id)"
     exits = lines.where("leaves").groupBy("session_id").agg(F.expr(f"min({moment}) AS exit"))
+    once = lines.distinct()
     return (
-        lookup_join(lines.distinct(), exits, ["session_id"], "question_id", "left", key_source=lines)
+        lookup_join(once, exits, ["session_id"], "question_id", "left", key_source=lines)
         .withColumn("is_open", F.expr(f"exit IS NULL OR {moment} < exit"))
         .groupBy("session_id")
         .agg(

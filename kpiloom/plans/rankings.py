@@ -77,7 +77,7 @@ def retail_diagnostics_by_segment(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def contributor_displays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place of the standard rankings as shown: rates in percent, money with its sign first."""
+    """Every place of the standard rankings as shown: rates in percent, money with sign first."""
     ranked = for_each_domain(
         lambda model: diagnostics(model_view(spark, data_dir, model), model.rankings)
     )

@@ -40,7 +40,10 @@ def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     requested, available = F.col("requested"), F.col("available")
     return counts.withColumns(
-        {"any_unavailable": available < requested, "sufficient": is_sufficient(requested, available)}
+        {
+            "any_unavailable": available < requested,
+            "sufficient": is_sufficient(requested, available),
+        }
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.functions.numbers import ratio
 from kpiloom.model import RETAIL, ROWS, Total
 from kpiloom.operators.kpis import kpi_table
 from kpiloom.operators.running import cumulative_counts, median
@@ -75,7 +74,9 @@ def discount_margin_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         sales_view(spark, data_dir)
         .where("sales > 0 AND profit IS NOT NULL AND discount IS NOT NULL")
         .selectExpr(
-            "sub_category", "double(discount) AS x", "double(profit * 100) / double(sales * 100) AS y"
+            "sub_category",
+            "double(discount) AS x",
+            "double(profit * 100) / double(sales * 100) AS y",
         )
     )
     fits = points.groupBy("sub_category").agg(

@@ -51,7 +51,8 @@ def retail_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{name}_change_pct": percent_change(F.col(name), F.col(f"prior_{name}"))
         for name in formulas
     }
-    return kpi_table(months, formulas, [*by, "month_start"]).withColumns(priors).withColumns(changes)
+    series = kpi_table(months, formulas, [*by, "month_start"])
+    return series.withColumns(priors).withColumns(changes)
 
 
 def retail_period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +61,16 @@ def retail_period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
         dated_sales(spark, data_dir)
         .groupBy("market", F.col("order_date").alias("order_day"))
         .agg(F.expr("sum(sales) AS sales"), F.expr("sum(profit) AS profit"))
-        .selectExpr("*", "year(order_day) year", "quarter(order_day) quarter", "month(order_day) month")
+        .withColumns({part: F.trunc("order_day", part) for part in ("year", "quarter", "month")})
     )
     # Quarters and months nest in years, so all three windows share one shuffle.
     year, quarter, month = (
         Window.partitionBy("market", "year", *within).orderBy("order_day")
         for within in ([], ["quarter"], ["month"])
     )
-    yearly = daily.withColumns({f"ytd_{name}": F.sum(name).over(year) for name in ("sales", "profit")})
+    yearly = daily.withColumns(
+        {"ytd_sales": F.sum("sales").over(year), "ytd_profit": F.sum("profit").over(year)}
+    )
     return yearly.select(
         "market",
         "order_day",

@@ -25,7 +25,8 @@ FROM weeks c LEFT JOIN weeks p
 
 RETAIL_WEEKLY_KPIS = f"""
 SELECT country, week_start, {RETAIL_COLUMNS},
-    (sum(sum(sales)) OVER (PARTITION BY country ORDER BY week_start RANGE INTERVAL 21 DAY PRECEDING))
+    (sum(sum(sales))
+        OVER (PARTITION BY country ORDER BY week_start RANGE INTERVAL 21 DAY PRECEDING))
         ::DOUBLE AS sales_4_weeks
 FROM (SELECT *, date_trunc('week', order_day)::DATE AS week_start FROM {LINES})
 WHERE week_start IS NOT NULL GROUP BY country, week_start

@@ -46,7 +46,8 @@ def incident_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, where and on whose equipment each incident row happened: its three keys resolved."""
     facts = read_table(spark, data_dir, "fact_incident")
     joined = star_join(facts, read_dimensions(spark, data_dir), spread="incident_id")
-    return joined.select("incident_id", "date", "site_id", "state_ut", "city", "vendor", "technology")
+    place = ["site_id", "state_ut", "city"]
+    return joined.select("incident_id", "date", *place, "vendor", "technology")
 
 
 def incident_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ class Database:
     def _reader(self) -> DataFrameReader:
         # Filters stay in Spark, where text is compared exactly whatever the database's collation.
         options = {"pushDownPredicate": "false", "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        return self.spark.read.format("jdbc").options(url=self.url, **(options | dict(self.options)))
+        options.update(self.options, url=self.url)
+        return self.spark.read.format("jdbc").options(**options)
 
     def _ranges(self, table: str, column: str) -> dict[str, str]:
         dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)

@@ -22,7 +22,7 @@ class SiteAlerts:
 
     Rows must arrive in ``loaded_at`` order. Rows that share a load time act together, and the next
     batch may bring more of the newest one, so that time is held back until a later one appears or
-    ``flush`` is called. The counts table has one row per site with a null ``loaded_at`` for all that
+    ``flush`` is called. The counts table has a row per site with a null ``loaded_at`` for all that
     is settled, and a row with the time for what is held back.
 
     Running counts are summed in blocks instead of per site, so a hub site is shared among tasks.
@@ -36,7 +36,10 @@ class SiteAlerts:
     def writer(self, incidents: DataFrame) -> DataStreamWriter:
         """A writer that raises alerts for a stream of incident rows."""
         arrivals = incidents.where("site_id IS NOT NULL").select(
-            "site_id", "loaded_at", F.lit(1).alias("incidents"), yes_flag("sla_breach").alias("breaches")
+            "site_id",
+            "loaded_at",
+            F.lit(1).alias("incidents"),
+            yes_flag("sla_breach").alias("breaches"),
         )
         return each_batch(arrivals, self._add_batch, self._output_dir)
 

@@ -69,7 +69,8 @@ def stream_site_status_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a site's running breach rate moves to another status."""
     output_dir = output_dir or fresh_folder(spark, "site_alerts")
-    facts = read_table(spark, data_dir, "fact_incident").select("site_id", "loaded_at", "sla_breach")
+    columns = ["site_id", "loaded_at", "sla_breach"]
+    facts = read_table(spark, data_dir, "fact_incident").select(*columns)
     alerts = SiteAlerts(spark, output_dir)
     replay(facts, in_time_order(facts, "loaded_at"), output_dir, alerts.writer)
     alerts.flush()

@@ -63,10 +63,11 @@ def append_answers(questions: DataFrame, sales: DataFrame, output_dir: str) -> D
 
     day_before = F.least(F.date_sub(F.to_date("asked_at"), 1), F.lit(last_day))
     routed = route_questions(questions, RETAIL, day_before.alias("order_date"))
+    value = named_value(RETAIL.formulas, "metric", "running_")
     answers = (
         lookup_join(routed, to_date, ["order_date"], "question_id", "left")
         .withColumn("metric", F.explode_outer(rule_metrics(RETAIL)))
-        .select("question_id", "metric", named_value(RETAIL.formulas, "metric", "running_").alias("value"))
+        .select("question_id", "metric", value.alias("value"))
     )
     return answers.writeStream.format("parquet").options(
         path=f"{output_dir}/answers", checkpointLocation=f"{output_dir}/_progress"

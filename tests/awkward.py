@@ -7,13 +7,13 @@ import random
 from datetime import date, datetime, timedelta
 
 from kpiloom.model import RETAIL, TELECOM
-from tests.support import calendar, day_id
+from tests.support import calendar, day_id, incident
 
 LAST_DAY = date(2024, 11, 20)
 YES_NO = ["Yes", "No", "No", "No", "No", "yes", "Yes ", "", None]
 METRICS = [*TELECOM.formulas, *RETAIL.formulas]
 QUESTIONS = [
-    None, "", " \t", "  ", "exit", "QUIT", "exit ", "Give me a SUMMARY", "our goal",
+    None, "", " \t", "\u00a0\u2003", "exit", "QUIT", "exit ", "Give me a SUMMARY", "our goal",
     "How is business performance?", "incidents that breached", "translate this", "mean resolution",
     "total cost of dispatch", "impact on customers", "customer count", "cost per incident",
     "cost-to-serve", "profit  margin", "Profit margin on sales", "shipping cost", "wholesales",
@@ -97,8 +97,8 @@ def _incidents(pick: random.Random) -> list[dict]:
     ids = [*range(900), -(2**63), 2**63 - 1]
     rows = [version(key, number) for key in ids for number in range(pick.choice([1, 1, 1, 3]))]
     after_the_end = {**version(1000, 0), "date_id": day_id(LAST_DAY + timedelta(3)), "site_id": 999}
-    keys_only = {"incident_id": 1001, "date_id": day_id(LAST_DAY), "site_id": 21, "vendortech_id": 1}
-    rows += [after_the_end, {**keys_only, "loaded_at": datetime(2024, 11, 1)}]
+    keys_only = incident(1001, LAST_DAY, site_id=21, loaded_at=datetime(2024, 11, 1))
+    rows += [after_the_end, keys_only]
     rows += pick.sample(rows, 60) + [rows[5]] * 40
     pick.shuffle(rows)
     return rows
@@ -108,7 +108,7 @@ def _sales(pick: random.Random) -> list[dict]:
     amounts = [0, 10, 10, -10, 0.05, 1234.5, None]
     rows = [
         {
-            "order_id": pick.choice(["bulk", "", None, *(f"o{pick.randrange(300)}" for _ in "abc")]),
+            "order_id": pick.choice(["bulk", "", None] + [f"o{pick.randrange(300)}"] * 3),
             "order_date": pick.choice([f"{_day(pick):%d-%m-%Y}"] * 6 + [pick.choice(BROKEN_DATES)]),
             "market": pick.choice(["East", "East", "east", "West", None]),
             "region": pick.choice(["R1", "R2", None]),
@@ -154,7 +154,7 @@ def _metric_requests(pick: random.Random) -> list[dict]:
         {
             "request_id": request_id,
             "domain": pick.choice(["telecom", "retail"] * 3 + ["Telecom", None]),
-            "metric_names": pick.choice([None, [], *(pick.choices(names, k=k) for k in (1, 2, 40))]),
+            "metric_names": pick.choice([None, *(pick.choices(names, k=k) for k in (0, 1, 2, 40))]),
         }
         for request_id in range(80)
     ]
@@ -191,7 +191,7 @@ def _definitions(pick: random.Random) -> list[dict]:
             "source_column": pick.choice(columns),
             "formula": pick.choice(formulas),
             "business_meaning": pick.choice(["100% of $1 \\ {value}", None]),
-            "interpretation": pick.choice(["{value}, again {value}: {status} {other} %s", "", None]),
+            "interpretation": pick.choice(["{value} and {value}: {status} {other} %s", "", None]),
         }
         for metric in [*METRICS[1:], *(f"draft_{number}" for number in range(150))]
     ]

@@ -35,6 +35,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kpiloom.plans.shared_sql import INCIDENTS
 from kpiloom.sources.tables import SCHEMAS, table_path
 from kpiloom.storage.tables import SnapshotTable
 
@@ -94,6 +95,18 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@cache
+def joined_incidents(data_dir: str) -> list[dict]:
+    return run_sql(data_dir, f"SELECT * FROM {INCIDENTS}").to_pylist()
+
+
+def grouped(rows: Iterable, *keys: str) -> dict[tuple, list]:
+    groups: dict[tuple, list] = {}
+    for row in rows:
+        groups.setdefault(tuple(row[key] for key in keys), []).append(row)
+    return groups
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a canonical order, in which floats decide last and only roughly."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
