@@ -1,8 +1,9 @@
-"""Calendar expressions. None of them depends on the session's time zone."""
+"""Calendar expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_FIRST = "dd-MM-yyyy"
 DAY_FIRST_SHAPE = r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
@@ -19,6 +20,11 @@ def parse_day_first(text: Column) -> Column:
     return F.when(is_day_first(text) & (year != "0000"), iso_date)
 
 
+def parse_date(text: Column, pattern: str | None = None) -> Column:
+    """The date written in a Spark datetime pattern, by default ISO; null for other text."""
+    return parse_day_first(text) if pattern == DAY_FIRST else F.try_to_date(text, pattern)
+
+
 def period_number(period_start: Column | str, grain: str) -> Column:
     """Numbers weeks, months, quarters or years so that neighbours differ by one."""
     if grain == "week":

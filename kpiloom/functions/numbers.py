@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Doubles so large that they have at most this many bits after the point take a path of their own.
+FRACTION_BITS = 12
+
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Divide as doubles; null when the divisor is zero or either side is null."""
@@ -10,8 +13,18 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def display(value: Column | str, pattern: Column | str) -> Column:
-    """A number as text, its exact value rounded half-even. A ``str`` pattern is a literal."""
-    return F.call_function("format_number", value, F.lit(pattern))
+    """A double as text, its exact value rounded half-even. A ``str`` pattern is a literal.
+
+    ``format_number`` pads a very large double's shortest digits with zeros, so such a value is
+    first rebuilt as an exact decimal from its whole and fractional parts.
+    """
+    pattern = F.lit(pattern)
+    number = F.when(pattern.endswith("%"), 100.0).otherwise(1.0) * _column(value)
+    unscaled = F.replace(pattern, F.lit("%"), F.lit("'%'"))
+    whole = number.try_cast("bigint")
+    exact = whole + (number - whole).cast(f"decimal({FRACTION_BITS + 1}, {FRACTION_BITS})")
+    is_large = F.abs(number).between(2.0 ** (52 - FRACTION_BITS), 2.0**62)
+    return F.when(is_large, _format(exact, unscaled)).otherwise(_format(number, unscaled))
 
 
 def round_to_hundredths(value: Column) -> Column:
@@ -20,7 +33,7 @@ def round_to_hundredths(value: Column) -> Column:
     ``round`` and ``bround`` start from the shortest decimal form instead: they take 2.675 for a
     tie, although the double nearest to it lies just below.
     """
-    return display(value, "0.00").try_cast("double")
+    return _format(value, F.lit("0.00")).try_cast("double")
 
 
 def is_finite(value: Column) -> Column:
@@ -37,5 +50,12 @@ def is_close(left: Column, right: Column, rel_tol: Column, abs_tol: Column) -> C
 
 def exact_product(left: Column | str, right: Column | str) -> Column:
     """Multiply whole numbers with 38 digits of room; null if even those overflow."""
-    wide = F.col(left) if isinstance(left, str) else left
-    return F.try_multiply(wide.cast("decimal(38,0)"), right)
+    return F.try_multiply(_column(left).cast("decimal(38,0)"), right)
+
+
+def _format(number: Column, pattern: Column) -> Column:
+    return F.call_function("format_number", number, pattern)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -73,6 +73,7 @@ class KpiModel:
     view: str
     grain_column: str
     date_column: str
+    date_format: str | None
     time_grain: str
     dimensions: tuple[str, ...]
     measures: tuple[str, ...]
@@ -81,6 +82,11 @@ class KpiModel:
     rankings: tuple[Ranking, ...]
     routes: tuple[Route, ...]
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """Every column that the model declares."""
+        return (self.grain_column, self.date_column, *self.dimensions, *self.measures, *self.flags)
+
     @property
     def formulas(self) -> dict[str, Formula]:
         """Every KPI's formula by name, in model order."""

@@ -56,6 +56,7 @@ def parse_model(document: Section) -> KpiModel:
         view=document["database"]["view"],
         grain_column=grain,
         date_column=dataset["date_column"].lower(),
+        date_format=dataset.get("date_format"),
         time_grain=_one_of(dataset.get("time_grain", "week"), TIME_GRAINS, "The time grain"),
         dimensions=dimensions,
         measures=measures,

@@ -1,6 +1,6 @@
 """Findings: KPI values with their display text, status, meaning, rankings and recent change."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,11 @@ from kpiloom.functions.literals import constant
 from kpiloom.functions.numbers import display
 from kpiloom.functions.status import DESCRIPTIVE, classify
 from kpiloom.functions.text import compose, fill_placeholders
-from kpiloom.model import ROWS, Kpi, KpiModel, Ranking
+from kpiloom.model import ROWS, Formula, Kpi, KpiModel, Ranking
 from kpiloom.model.loader import LOWER_IS_BETTER
 from kpiloom.operators.joins import join_groups
 from kpiloom.operators.kpis import each_metric, merging, named_value, split_computable, totalling
-from kpiloom.operators.periods import COMPARISON_COLUMNS, date_span, latest_date, window_values
+from kpiloom.operators.periods import COMPARISON_COLUMNS, date_span, window_values
 from kpiloom.operators.rankings import (
     collect_contributors,
     headline_text,
@@ -45,54 +45,32 @@ def build_findings(
 ) -> DataFrame:
     """One row per group and KPI of the model, with ``by`` and ``FINDING_COLUMNS``.
 
-    One pass over the view yields all KPIs, rankings and periods; KPIs that ask for a comparison
-    add a second pass over the last few days only. A KPI that the view cannot feed, or that has no
-    value, gets ``success`` false and an ``error`` while the others go ahead.
+    One pass over the view yields all KPIs, rankings, comparisons and periods. A KPI that the view
+    cannot feed, or that has no value, gets ``success`` false and an ``error`` while the others go
+    ahead.
 
     ``sentences``, a table of ``metric``, ``business_meaning`` and ``interpretation``, replaces the
     model's wording. Without ``evidence``, rankings stay empty and no comparison is made.
     """
     formulas, problems = split_computable(view, model.formulas)
-    kpis = [kpi for kpi in model.kpis if evidence and kpi.name in formulas]
-    rankings = _usable_rankings(view, model, kpis)
-    compared = [kpi for kpi in kpis if kpi.comparison_days]
-    if model.date_column not in _column_names(view):
-        view = view.withColumn(model.date_column, F.lit(None).cast("date"))
+    supported = [kpi for kpi in model.kpis if evidence and kpi.name in formulas]
+    rankings = _usable_rankings(view, model, supported)
+    compared = [kpi for kpi in supported if kpi.comparison_days]
 
+    is_dated = model.date_column in _column_names(view)
+    dated = view.withColumn("_day", F.to_date(model.date_column if is_dated else F.lit(None)))
     needed = [ROWS, *formulas.values(), *(ranking.formula for ranking in rankings)]
-    cells = view.groupBy(*ranked_dimensions(rankings, by)).agg(
-        *totalling(needed), *date_span(model.date_column)
-    )
-    if rankings or compared:
-        cells = checkpoint(cells)
+    cells, days = _scan(dated, needed, by, ranked_dimensions(rankings, by), bool(compared))
     groups = cells.groupBy(*by).agg(
         *merging(needed), F.expr("min(start_date) start_date"), F.expr("max(end_date) end_date")
     )
     groups = _with_contributors(groups, cells, rankings, by)
-    groups = _with_comparisons(groups, cells, view, model.date_column, compared, by)
+    groups = _with_comparisons(groups, days, compared, by)
 
     values = groups.select("*", each_metric(model.formulas))
     values = values.withColumn("value", named_value(formulas, "metric"))
-    problem = F.try_element_at(constant(problems, "map<string, string>"), "metric")
-    leader = F.expr("get(filter(contributors, c -> c.diagnostic = _kpi.headline_ranking), 0)")
-    has_value = F.expr("value IS NOT NULL")
-    details = {
-        "success": has_value,
-        "error": F.when(~has_value, F.coalesce(problem, F.lit(NO_DATA))),
-        "headline": F.when(
-            has_value, headline_text(F.col("_kpi.headline_label"), leader.member, leader.display)
-        ),
-        "diagnostics": F.expr(
-            """transform(_kpi.rankings, r -> struct(
-                r.diagnostic, r.title, r.measure_label, r.descending,
-                filter(contributors, c -> c.diagnostic = r.diagnostic) AS contributors))"""
-        ),
-        "comparison": F.expr(
-            """get(filter(comparisons,
-                c -> c.metric = metric AND c.window_days = _kpi.comparison_days), 0)"""
-        ),
-    }
-    return _presented(values, model, sentences).withColumns(details).select(*by, *FINDING_COLUMNS)
+    findings = _presented(values, model, sentences).withColumns(_outcome(problems) | _evidence())
+    return findings.select(*by, *FINDING_COLUMNS)
 
 
 def contributors_to(ranking: str) -> Column:
@@ -149,6 +127,48 @@ def serve_requests(requests: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
+def _scan(
+    dated: DataFrame,
+    needed: Sequence[Formula],
+    by: Sequence[str],
+    cell_keys: Sequence[str],
+    with_days: bool,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The one pass: totals by ``cell_keys`` and, if asked for, totals by group and day as well."""
+    aggregates = [*totalling(needed), *date_span("_day")]
+    if not with_days:
+        cells = dated.groupBy(*cell_keys).agg(*aggregates)
+        return (checkpoint(cells) if len(cell_keys) > len(by) else cells), None
+    both = checkpoint(
+        dated.groupingSets([cell_keys, [*by, "_day"]], *cell_keys, "_day").agg(
+            F.expr("grouping(_day) = 0 AS is_day"), *aggregates
+        )
+    )
+    return both.where("NOT is_day"), both.where("is_day")
+
+
+def _outcome(problems: Mapping[str, str]) -> dict[str, Column]:
+    problem = F.try_element_at(constant(problems, "map<string, string>"), "metric")
+    error = F.when(F.isnull("value"), F.coalesce(problem, F.lit(NO_DATA)))
+    return {"success": F.isnotnull("value"), "error": error}
+
+
+def _evidence() -> dict[str, Column]:
+    """What a finding's own KPI asks for out of its group's contributors and comparisons."""
+    leader = F.expr("get(filter(contributors, c -> c.diagnostic = _kpi.headline_ranking), 0)")
+    headline = headline_text(F.col("_kpi.headline_label"), leader.member, leader.display)
+    diagnostics = """transform(_kpi.rankings, r -> struct(
+        r.diagnostic, r.title, r.measure_label, r.descending,
+        filter(contributors, c -> c.diagnostic = r.diagnostic) AS contributors))"""
+    comparison = """get(
+        filter(comparisons, c -> c.metric = metric AND c.window_days = _kpi.comparison_days), 0)"""
+    return {
+        "headline": F.when(F.isnotnull("value"), headline),
+        "diagnostics": F.expr(diagnostics),
+        "comparison": F.expr(comparison),
+    }
+
+
 def _presented(values: DataFrame, model: KpiModel, sentences: DataFrame | None) -> DataFrame:
     """Add what the model says about each metric; ``sentences`` replaces its wording."""
     catalogue = {kpi.name: _presentation(kpi, model) for kpi in model.kpis}
@@ -225,21 +245,15 @@ def _with_contributors(
 
 
 def _with_comparisons(
-    groups: DataFrame,
-    cells: DataFrame,
-    view: DataFrame,
-    date_column: str,
-    kpis: Sequence[Kpi],
-    by: Sequence[str],
+    groups: DataFrame, days: DataFrame | None, kpis: Sequence[Kpi], by: Sequence[str]
 ) -> DataFrame:
-    as_of = latest_date(cells, "end_date") if kpis else None
-    if as_of is None:
+    if not kpis:
         entry = """metric string, window_days int, current_value double, previous_value double,
             change_pct double, direction string"""
         return groups.withColumn("comparisons", constant([], f"array<struct<{entry}>>"))
     formulas = {kpi.name: kpi.formula for kpi in kpis}
     widths = sorted({kpi.comparison_days for kpi in kpis})
-    values = window_values(view, formulas, date_column, widths, by, as_of)
+    values = window_values(days, formulas, "_day", widths, by, of_totals=True)
     entries = F.collect_list(F.struct("metric", "window_days", *COMPARISON_COLUMNS))
     return _attach(groups, values, entries, "comparisons", by)
 

@@ -13,6 +13,9 @@ from kpiloom.operators.frequent import frequent_items
 # costs more than it saves, and adaptive execution evens out what is left.
 SMALLEST_HOT_SHARE = 0.001
 SALTS_PER_PARTITION = 4
+# Hot keys show up in any fair sample, so only about this much of the key columns is counted.
+HOT_KEY_SAMPLE_BYTES = 2**22
+SMALLEST_SAMPLE = 0.001
 BYTES_PER_FIELD = 8
 
 
@@ -73,7 +76,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit < 0:
         return False
-    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
+    if _estimated_bytes(table) <= limit:
         return True
     return (table.selectExpr(f"sum({_row_bytes(table)})").first()[0] or 0) <= limit
 
@@ -93,9 +96,17 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """At most ``2 / SMALLEST_HOT_SHARE`` values, whatever the size of ``rows``."""
+    """At most ``2 / SMALLEST_HOT_SHARE`` values. They affect a join's balance, never its rows."""
+    keyed = rows.select(*keys)
+    size = _estimated_bytes(keyed)
+    if size > HOT_KEY_SAMPLE_BYTES:
+        keyed = keyed.sample(max(HOT_KEY_SAMPLE_BYTES / size, SMALLEST_SAMPLE), seed=0)
     share = max(SMALLEST_HOT_SHARE, 0.5 / partitions)
-    return [row["item"] for row in frequent_items(rows, F.xxhash64(*keys), share).collect()]
+    return [row["item"] for row in frequent_items(keyed, F.xxhash64(*keys), share).collect()]
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _row_bytes(table: DataFrame) -> str:

@@ -21,19 +21,12 @@ MERGED_BY = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
 def totalling(formulas: Iterable[Formula], prefix: str = "", where: str = "") -> list[Column]:
     """Aggregates that turn rows, or only those meeting ``where``, into the formulas' totals."""
-    only = f"FILTER (WHERE {where})" if where else ""
-    return [
-        F.expr(
-            f"{total.function}({identifier(total.column) if total.column else '*'}) {only} "
-            f"AS {identifier(prefix + total.name)}"
-        )
-        for total in totals_of(formulas)
-    ]
+    return [_named(_total(total), prefix + total.name, where) for total in totals_of(formulas)]
 
 
-def merging(formulas: Iterable[Formula]) -> list[Column]:
-    """Aggregates that merge rows of totals into coarser ones."""
-    return [F.expr(f"{_merge(total)} AS {identifier(total.name)}") for total in totals_of(formulas)]
+def merging(formulas: Iterable[Formula], prefix: str = "", where: str = "") -> list[Column]:
+    """Like ``totalling``, for rows that are themselves totals."""
+    return [_named(_merge(total), prefix + total.name, where) for total in totals_of(formulas)]
 
 
 def merging_over(
@@ -118,6 +111,15 @@ def split_computable(rows: DataFrame, formulas: Formulas) -> tuple[dict, dict[st
     return {name: formula for name, formula in formulas.items() if name not in problems}, problems
 
 
+def _named(aggregate: str, name: str, where: str) -> Column:
+    only = f"FILTER (WHERE {where})" if where else ""
+    return F.expr(f"{aggregate} {only} AS {identifier(name)}")
+
+
+def _total(total: Total) -> str:
+    return f"{total.function}({identifier(total.column) if total.column else '*'})"
+
+
 def _merge(total: Total) -> str:
     return f"{MERGED_BY[total.function]}({identifier(total.name)})"
 

@@ -58,7 +58,7 @@ def narrate_reports(findings: DataFrame, model: KpiModel, by: Sequence[str] = ()
     leading = F.slice(_gather("_statement"), 1, SUMMARY_FINDINGS)
     headlines = _gather(F.concat("headline", F.lit(".")))
     missing = _names(~F.col("success"), UNAVAILABLE)
-    alarms = _gather(F.when(is_alarm, compose(ALARM, "label", "status")))
+    alarms = _gather(F.when(is_alarm, compose(ALARM, _subject(), "status")))
     unrated = _names(F.col("status") == DESCRIPTIVE, UNRATED)
     table = _contributor_table()
     sections = {
@@ -113,9 +113,14 @@ def _topic(model: KpiModel) -> Column:
     )
 
 
+def _subject() -> Column:
+    """A KPI's name in a sentence: its label without a closing unit, which its value repeats."""
+    return F.expr("regexp_replace(coalesce(label, metric), ' (%|[(].*[)])$', '')")
+
+
 def _statement() -> Column:
     rating = F.when(F.col("status") != DESCRIPTIVE, compose(", rated %s", "status")).otherwise("")
-    return F.when(F.col("success"), compose("%s stood at %s%s.", "label", "display", rating))
+    return F.when(F.col("success"), compose("%s stood at %s%s.", _subject(), "display", rating))
 
 
 def _trend() -> Column:
@@ -132,9 +137,9 @@ def _advice() -> Column:
     status = F.col("status")
     is_alarm = status.isin(WARNING, CRITICAL)
     return (
-        F.when(is_alarm, compose("- Investigate %s, rated %s.", "label", status))
-        .when(F.expr("value < 0"), compose("- Investigate %s, which is negative.", "label"))
-        .when(status != DESCRIPTIVE, compose("- Continue monitoring %s.", "label"))
+        F.when(is_alarm, compose("- Investigate %s, rated %s.", _subject(), status))
+        .when(F.expr("value < 0"), compose("- Investigate %s, which is negative.", _subject()))
+        .when(status != DESCRIPTIVE, compose("- Continue monitoring %s.", _subject()))
     )
 
 
@@ -173,7 +178,7 @@ def _gather(text: Column | str) -> Column:
 
 def _names(condition: Column, template: str) -> Column:
     """An aggregate: a sentence on the findings that meet a condition; null if none does."""
-    names = _joined(", ", _gather(F.when(condition, F.coalesce("label", "metric"))))
+    names = _joined(", ", _gather(F.when(condition, _subject())))
     return F.when(names.isNotNull(), F.format_string(template, names))
 
 

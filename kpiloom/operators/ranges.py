@@ -8,7 +8,6 @@ bit in which its ends differ, so it is the union of its two ends' entries.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from kpiloom.functions.literals import identifier
 from kpiloom.model.formulas import AGGREGATIONS, ROWS, Total, aggregate, totals_of
 from kpiloom.operators.joins import lookup_join
 from kpiloom.operators.kpis import merging_over, named_value, total_up
-from kpiloom.operators.periods import reporting_period
+from kpiloom.operators.periods import ANY_DAY, reporting_period
 from kpiloom.storage.folders import checkpoint
 
 # How the totals of a range's two halves combine, when either may be null.
@@ -47,7 +46,7 @@ def aggregate_ranges(
     daily = checkpoint(total_up(dated, totals, ["_date"]))
     first_date, last_date = reporting_period(daily, "_date").first()
     days = (last_date - first_date).days + 1 if first_date else 0
-    origin = F.lit(first_date or date.min)
+    origin = F.lit(first_date or ANY_DAY)
     numbered = daily.withColumn("day", F.datediff("_date", origin))
     index = checkpoint(_edge_totals(numbered, totals, days))
 

@@ -45,7 +45,7 @@ def running_sums(
         blocks.unionByName(carried, allowMissingColumns=True)
         .withColumns(sums)
         .where("_carried IS NULL")
-        .drop("_carried", BLOCK)
+        .select(*rows.columns, *sums)
     )
 
 

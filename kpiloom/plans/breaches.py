@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.numbers import exact_product, ratio
 from kpiloom.model import BREACH_RATE, TELECOM
+from kpiloom.operators.periods import WEEK
 from kpiloom.operators.rates import attribute_change, drill_down, find_hotspots, fit_factors
+from kpiloom.sources.recent import recent_incidents
 from kpiloom.sources.views import incident_view
 
 FLAG = "sla_breach_flag"
@@ -27,8 +29,8 @@ def breach_change_attribution(
 ) -> DataFrame:
     """Split the week's change in breach rate among states, vendors and fault categories."""
     dimensions = [ranking.dimension for ranking in TELECOM.rankings]
-    view = incident_view(spark, data_dir)
-    effects = attribute_change(view, FLAG, dimensions, "date", as_of=as_of)
+    recent, as_of = recent_incidents(spark, data_dir, 2 * WEEK, as_of)
+    effects = attribute_change(recent, FLAG, dimensions, "date", WEEK, as_of)
     return effects.withColumnsRenamed(BUSINESS_NAMES)
 
 

@@ -4,12 +4,13 @@ A group has no row where either window lacks a value or the earlier one is 0. Pa
 spares the pass that finds the data's latest date.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.model import BREACH_RATE, RETAIL, TELECOM
+from kpiloom.model import BREACH_RATE, RETAIL, TELECOM, KpiModel
 from kpiloom.operators.kpis import formula_value, merging_over, total_up
 from kpiloom.operators.periods import (
     COMPARISON_COLUMNS,
@@ -20,48 +21,49 @@ from kpiloom.operators.periods import (
 )
 from kpiloom.operators.reports import comparison_text
 from kpiloom.operators.series import days_back, fill_days
+from kpiloom.sources.recent import recent_incidents, recent_sales
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import incident_view, sales_view
+from kpiloom.sources.views import incident_view
 
-BREACH_FORMULAS = {BREACH_RATE.name: BREACH_RATE.formula}
+BREACHES = TELECOM.only(BREACH_RATE.name)
 
 
 def network_weekly_comparison(
     spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Each telecom KPI of the whole network over the last seven days and the seven before."""
-    return compare_periods(incident_view(spark, data_dir), TELECOM.formulas, "date", as_of=as_of)
+    return _compare_incidents(spark, data_dir, TELECOM, [], as_of)
 
 
 def network_breach_comparison(
     spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The whole network's weekly change in breach rate, with the text block for its brief."""
-    return _breach_comparison(incident_view(spark, data_dir), [], as_of)
+    return _with_text(_compare_incidents(spark, data_dir, BREACHES, [], as_of))
 
 
 def breach_comparison_by_state(
     spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Each state's weekly change in breach rate, with the text block for its brief."""
-    return _breach_comparison(incident_view(spark, data_dir), ["state_ut"], as_of)
+    return _with_text(_compare_incidents(spark, data_dir, BREACHES, ["state_ut"], as_of))
 
 
 def kpi_window_comparisons(
     spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Each zone's seven telecom KPIs over the last 7, 30 and 90 days and the period before."""
-    view = incident_view(spark, data_dir)
-    return compare_periods(view, TELECOM.formulas, "date", (7, 30, 90), ["zone"], as_of)
+    return _compare_incidents(spark, data_dir, TELECOM, ["zone"], as_of, (7, 30, 90))
 
 
 def retail_profit_comparison(
     spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Profit over the last 7 and 30 days and the period before, by market and sub-category."""
-    by = ["market", "sub_category"]
+    by, window_days = ["market", "sub_category"], (7, 30)
+    lines, as_of = recent_sales(spark, data_dir, 2 * max(window_days), as_of)
     profit = RETAIL.only("profit").formulas
-    changes = compare_periods(sales_view(spark, data_dir), profit, "order_date", (7, 30), by, as_of)
+    changes = compare_periods(lines, profit, "order_date", window_days, by, as_of)
     label = window_label("window_days").alias("window_label")
     return changes.select(*by, "window_days", label, *COMPARISON_COLUMNS)
 
@@ -70,8 +72,8 @@ def site_workload_comparison(
     spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Each site's incident count in the last seven days and the seven before."""
-    view, workload = incident_view(spark, data_dir), TELECOM.only("incident_count").formulas
-    return compare_periods(view, workload, "date", by=["site_id"], as_of=as_of).selectExpr(
+    workload = TELECOM.only("incident_count")
+    return _compare_incidents(spark, data_dir, workload, ["site_id"], as_of).selectExpr(
         "site_id",
         "bigint(current_value) AS current_value",
         "bigint(previous_value) AS previous_value",
@@ -102,7 +104,18 @@ def comparison_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_change(values).where("direction IS NOT NULL")
 
 
-def _breach_comparison(view: DataFrame, by: list[str], as_of: date | None) -> DataFrame:
-    changes = compare_periods(view, BREACH_FORMULAS, "date", by=by, as_of=as_of)
+def _compare_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    model: KpiModel,
+    by: Sequence[str],
+    as_of: date | None,
+    window_days: Sequence[int] = (WEEK,),
+) -> DataFrame:
+    recent, as_of = recent_incidents(spark, data_dir, 2 * max(window_days), as_of)
+    return compare_periods(recent, model.formulas, "date", window_days, by, as_of)
+
+
+def _with_text(changes: DataFrame) -> DataFrame:
     text = comparison_text(F.struct("window_days", *COMPARISON_COLUMNS))
-    return changes.select(*by, *COMPARISON_COLUMNS, text.alias("comparison_text"))
+    return changes.withColumn("comparison_text", text).drop("window_days", "metric")

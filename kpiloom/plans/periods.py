@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from kpiloom.model import TELECOM, KpiModel, aggregate
 from kpiloom.model.formulas import AGGREGATIONS
 from kpiloom.operators.kpis import kpi_values
-from kpiloom.operators.periods import WEEK, between_dates, reporting_period, window_bounds
+from kpiloom.operators.periods import WEEK, reporting_period, window_bounds
 from kpiloom.operators.ranges import aggregate_ranges
 from kpiloom.plans.domains import AREA_COLUMNS, for_each_domain
+from kpiloom.sources.recent import incidents_in_range
 from kpiloom.sources.tables import read_table
 from kpiloom.sources.views import incident_view, model_view
 
@@ -58,7 +59,7 @@ def measure_between(
     end: date = date(2024, 12, 31),
 ) -> DataFrame:
     """Each of the five aggregates of one incident measure over one inclusive date range."""
-    rows = between_dates(incident_view(spark, data_dir), "date", start, end)
+    rows = incidents_in_range(spark, data_dir, start, end)
     values = kpi_values(rows, {name: aggregate(name, measure) for name in AGGREGATIONS})
     return values.selectExpr("metric AS aggregation", "value")
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.model import RETAIL, TELECOM, KpiModel
 from kpiloom.operators.joins import star_join
-from kpiloom.operators.periods import WEEK, between_dates, last_days
+from kpiloom.operators.periods import WEEK
+from kpiloom.sources.recent import incidents_in_range, recent_incidents
 from kpiloom.sources.tables import read_table
 from kpiloom.sources.views import (
     FLAT_COLUMNS,
@@ -37,9 +38,7 @@ def sales_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_extract(spark: SparkSession, data_dir: str, model: KpiModel = TELECOM) -> DataFrame:
     """Just the columns that a model declares, from the relation that it names."""
-    return model_view(spark, data_dir, model).select(
-        model.grain_column, model.date_column, *model.dimensions, *model.measures, *model.flags
-    )
+    return model_view(spark, data_dir, model).select(*model.columns)
 
 
 def incident_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +62,14 @@ def incidents_between(
     end: date = date(2024, 12, 31),
 ) -> DataFrame:
     """The incidents dated from ``start`` to ``end``, both included, as the model sees them."""
-    return between_dates(model_extract(spark, data_dir), TELECOM.date_column, start, end)
+    return incidents_in_range(spark, data_dir, start, end).select(*TELECOM.columns)
 
 
 def current_week_breaches(
     spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The breached incidents of the data's last seven days, with how far each ran over."""
-    week = last_days(incident_view(spark, data_dir), "date", WEEK, as_of)
+    week, _ = recent_incidents(spark, data_dir, WEEK, as_of)
     return week.where("sla_breach_flag = 1").selectExpr(
         "incident_id",
         "date",

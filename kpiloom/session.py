@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every dimension that fits here spares a shuffle of the whole fact table.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Where a dimension is shuffled into partitions this small, the facts need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stream de-duplication remembers every key, which soon outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

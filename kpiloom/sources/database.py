@@ -1,25 +1,30 @@
 """Reading and writing tables of a relational database over JDBC."""
 
-from __future__ import annotations
-
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
-from kpiloom.sources.tables import SCHEMAS
 from kpiloom.storage.folders import Location, fresh_folder, is_single_process
 
 URL_SETTING = "spark.kpiloom.database.url"
 
+# Filters stay in Spark, where text is compared exactly whatever the database's collation.
+READ_OPTIONS = {"pushDownPredicate": "false", "preferTimestampNTZ": "true", "fetchsize": "10000"}
+
 # Derby reports an orderly shutdown of one database as an error with this SQL state.
 DERBY_SHUT_DOWN = "08006"
 
 
+def is_database_url(location: str) -> bool:
+    return str(location).startswith("jdbc:")
+
+
 @dataclass(frozen=True)
 class Database:
     """A database reached by JDBC URL; ``options`` go to Spark's JDBC source unchanged."""
@@ -28,51 +33,41 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 64
-
-    @classmethod
-    def configured(cls, spark: SparkSession) -> Database | None:
-        """The database named by the session setting ``spark.kpiloom.database.url``, if any."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else None
+    rows_per_connection: int = 25_000
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        """Read a table or view, in parallel over ranges of an integer column if one is named.
+        """Read a table or view in parallel, by ranges of ``split_on`` or its first integer column.
 
         The outer ranges are open and the first takes nulls, so every row is read exactly once.
-        Input tables come back in their declared types.
         """
-        reader = self._reader().option("dbtable", table)
-        if split_on:
-            reader = reader.options(**self._ranges(table, split_on))
-        rows = reader.load()
-        return rows.to(StructType.fromDDL(SCHEMAS[table])) if table in SCHEMAS else rows
+        whole = self._load(dbtable=table)
+        integers = (each.name for each in whole.schema if isinstance(each.dataType, IntegralType))
+        split_on = split_on or next(integers, None)
+        if split_on is None:
+            return whole
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        key = dialect.quoteIdentifier(split_on)
+        extent = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS n"
+        lowest, highest, rows = self._load(query=f"{extent} FROM {table}").first()
+        connections = min(math.ceil(rows / self.rows_per_connection), self.max_connections)
+        if connections < 2:
+            return whole
+        return self._load(
+            dbtable=table,
+            partitionColumn=split_on,
+            lowerBound=lowest,
+            upperBound=highest,
+            numPartitions=connections,
+        )
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Create a table from rows; fail if it exists."""
         options = {"batchsize": "5000", "numPartitions": str(self.max_connections), **self.options}
         rows.write.jdbc(self.url, table, properties=options)
 
-    def _reader(self) -> DataFrameReader:
-        # Filters stay in Spark, where text is compared exactly whatever the database's collation.
-        options = {"pushDownPredicate": "false", "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        options.update(self.options, url=self.url)
-        return self.spark.read.format("jdbc").options(**options)
-
-    def _ranges(self, table: str, column: str) -> dict[str, str]:
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        stored_names = self._reader().option("dbtable", table).load().columns
-        key = dialect.quoteIdentifier({name.lower(): name for name in stored_names}[column.lower()])
-        extremes = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
-        lowest, highest = self._reader().option("query", extremes).load().first()
-        if lowest is None:
-            return {}
-        connections = min(self.spark.sparkContext.defaultParallelism, self.max_connections)
-        return {
-            "partitionColumn": column,
-            "lowerBound": str(lowest),
-            "upperBound": str(highest),
-            "numPartitions": str(connections),
-        }
+    def _load(self, **options: str | int) -> DataFrame:
+        merged = {**READ_OPTIONS, **self.options, **options}
+        return self.spark.read.format("jdbc").options(url=self.url, **merged).load()
 
 
 @contextmanager

@@ -1,52 +1,10 @@
-"""The input tables and their declared schemas."""
+"""Reading input tables from a folder of Parquet tables, or from a database given by JDBC URL."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-SCHEMAS = {
-    "fact_incident": """
-        incident_id bigint, date_id bigint, site_id bigint, vendortech_id bigint,
-        fault_id bigint, fault_name string, fault_category string, network_layer string,
-        fault_type string, severity string, resolution_type string,
-        resolution_minutes decimal(9,1), sla_target_minutes int, sla_breach string,
-        customers_impacted bigint, dispatch_required string, dispatch_cost decimal(12,2),
-        estimated_operational_cost decimal(14,2), estimated_service_impact_cost decimal(14,2),
-        estimated_total_incident_cost decimal(14,2), repeat_fault string, escalation string,
-        loaded_at timestamp_ntz
-    """,
-    "dim_date": """
-        date_id bigint, date date, year int, quarter int, month_number int, month_name string,
-        month_short string, year_month string
-    """,
-    "dim_site": """
-        site_id bigint, zone string, state_ut string, circle string, city string,
-        site_cluster string, site_type string
-    """,
-    "dim_vendortechnology": "vendortech_id bigint, vendor string, technology string",
-    "sales_flat": """
-        order_id string, order_date string, market string, region string, country string,
-        state string, segment string, category string, sub_category string, ship_mode string,
-        order_priority string, sales decimal(12,2), profit decimal(12,2), quantity int,
-        shipping_cost decimal(12,2), discount decimal(4,3), time_for_shipping int
-    """,
-    "analyst_questions": """
-        question_id bigint, session_id bigint, domain string, asked_at timestamp_ntz,
-        question string, tagged_metric string
-    """,
-    "metric_requests": "request_id bigint, domain string, metric_names array<string>",
-    "period_requests": """
-        request_id bigint, aggregation string, measure_name string, start_date date, end_date date
-    """,
-    "kpi_model": """
-        metric string, domain string, kpi_type string, source_column string, formula string,
-        business_meaning string, interpretation string
-    """,
-    "kpi_thresholds": "metric string, direction string, good double, warning double",
-    "approved_figures": """
-        figure_id bigint, figure_set string, domain string, metric string, figure_year int,
-        expected double, rel_tol double, abs_tol double
-    """,
-}
+from kpiloom.sources.database import Database, is_database_url
+from kpiloom.sources.schemas import SCHEMAS
 
 
 class SchemaError(ValueError):
@@ -58,10 +16,18 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its declared schema, which spares a job to infer one."""
+    """Read an input table in its declared schema, which also spares a job to infer one."""
+    if is_database_url(data_dir):
+        return Database(spark, data_dir).read(table).to(StructType.fromDDL(SCHEMAS[table]))
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    """Follow the folder of an input table, reading its files as they appear."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(data_dir, table))
+
+
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
     """Raise if the stored table lacks a declared column or holds it in another type.
 

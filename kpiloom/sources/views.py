@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.functions.dates import parse_day_first
+from kpiloom.functions.dates import parse_date, parse_day_first
 from kpiloom.functions.flags import yes_flag
 from kpiloom.model import RETAIL, TELECOM, KpiModel
 from kpiloom.operators.joins import star_join
 from kpiloom.operators.screening import unmatched_rows
+from kpiloom.sources.database import Database, is_database_url
 from kpiloom.sources.tables import read_table, table_path
 from kpiloom.storage.folders import Location
 
@@ -69,28 +70,53 @@ def incident_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_incidents(facts, read_dimensions(spark, data_dir))
 
 
-def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line, with ``order_date`` as a date; null where its text is unusable."""
-    lines = read_table(spark, data_dir, "sales_flat")
+def with_order_dates(lines: DataFrame) -> DataFrame:
+    """Turn the ``order_date`` of raw order lines into a date; null where its text is unusable."""
     return lines.withColumn("order_date", parse_day_first(F.col("order_date")))
 
 
+def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line, dated or not."""
+    return with_order_dates(read_table(spark, data_dir, "sales_flat"))
+
+
 def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that can be placed on the calendar."""
     return sales_view(spark, data_dir).where("order_date IS NOT NULL")
 
 
 def model_view(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
-    """The relation a model names: a built-in view, a table in ``data_dir`` or a catalog table."""
-    if model.view == TELECOM.view:
+    """The relation that a model names.
+
+    In a database it is the view of that name. Otherwise it is one of the two built-in views, a
+    table of that name in ``data_dir``, or else a table or view in the session's catalog.
+    """
+    path = table_path(data_dir, model.view)
+    if is_database_url(data_dir):
+        relation = Database(spark, data_dir).read(model.view)
+    elif model.view == TELECOM.view:
         return incident_view(spark, data_dir)
-    if model.view == RETAIL.view:
+    elif model.view == RETAIL.view:
         return sales_view(spark, data_dir)
-    path = table_path(data_dir, model.view)
-    return spark.read.parquet(path) if Location(spark, path).exists() else spark.table(model.view)
+    elif Location(spark, path).exists():
+        relation = spark.read.parquet(path)
+    else:
+        relation = spark.table(model.view)
+    return _conformed(relation, model)
 
 
 def register_view(rows: DataFrame, name: str) -> DataFrame:
     """Offer rows to SQL users under a name, replacing any earlier view, and read them by it."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def _conformed(relation: DataFrame, model: KpiModel) -> DataFrame:
+    """Give any relation the model's conventions: lower-case names, real dates and 0/1 flags."""
+    relation = relation.toDF(*(name.lower() for name in relation.columns))
+    types = dict(relation.dtypes)
+    booleans = [flag for flag in model.flags if types.get(flag) == "boolean"]
+    changes = {flag: F.col(flag).cast("int") for flag in booleans}
+    if types.get(model.date_column) == "string":
+        changes[model.date_column] = parse_date(F.col(model.date_column), model.date_format)
+    return relation.withColumns(changes)

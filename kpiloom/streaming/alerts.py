@@ -45,13 +45,16 @@ class SiteAlerts:
 
     def flush(self) -> None:
         """Declare the newest load time complete, and raise the alerts that it was holding back."""
-        if self._counts.exists():
-            counts = self._counts.read()
-            held = counts.where("loaded_at IS NOT NULL")
-            if not held.isEmpty():
-                moments = counts.join(held.select("site_id"), "site_id", "left_semi")
-                self._append(_status_changes(moments), f"flush-{self._counts.version}")
-                self._counts.replace(_settled(counts, F.lit(None)))
+        if not self._counts.exists():
+            return
+        counts = self._counts.read()
+        sites = counts.groupBy("site_id").agg(
+            F.max("loaded_at").alias("loaded_at"),
+            *(F.max_by(name, "loaded_at").alias(name) for name in COUNTS),
+            *(F.sum(name).alias(f"running_{name}") for name in COUNTS),
+        )
+        self._append(_status_changes(sites), f"flush-{self._counts.version}")
+        self._counts.replace(_settled(counts, F.lit(None)))
 
     def read(self) -> DataFrame:
         return read_appended(self._spark, f"{self._output_dir}/alerts")
@@ -61,8 +64,8 @@ class SiteAlerts:
             return
         rows = self._counts.read().unionByName(batch) if self._counts.exists() else batch
         newest = F.lit(rows.selectExpr("string(max(loaded_at))").first()[0]).cast("timestamp_ntz")
-        alerts = _status_changes(_summed(rows)).where(F.col("loaded_at") < newest)
-        self._append(alerts, batch_id)
+        running = running_sums(_summed(rows), ["site_id"], ["loaded_at"], COUNTS)
+        self._append(_status_changes(running).where(F.col("loaded_at") < newest), batch_id)
         self._counts.replace(_settled(rows, newest), load_id=batch_id)
 
     def _append(self, alerts: DataFrame, batch: int | str) -> None:
@@ -83,9 +86,10 @@ def _status(incidents: Column, breaches: Column) -> Column:
 
 
 def _status_changes(moments: DataFrame) -> DataFrame:
+    """The alerts among load times that have both their own and their site's running counts."""
     incidents, breaches = F.col("running_incidents"), F.col("running_breaches")
     before = _status(incidents - F.col("incidents"), breaches - F.col("breaches"))
-    statuses = running_sums(moments, ["site_id"], ["loaded_at"], COUNTS).select(
+    statuses = moments.select(
         "site_id",
         "loaded_at",
         incidents.alias("incidents"),

@@ -4,6 +4,7 @@ Each starts from nothing in a folder of its own, or resumes from the ``output_di
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +15,7 @@ from kpiloom.storage.folders import fresh_folder
 from kpiloom.storage.tables import read_appended
 from kpiloom.streaming import incidents, retail
 from kpiloom.streaming.alerts import SiteAlerts
-from kpiloom.streaming.replay import in_time_order, replay, scattered
+from kpiloom.streaming.replay import replay, replay_in_order
 
 
 def stream_flat_incidents(
@@ -72,7 +73,7 @@ def stream_site_status_alerts(
     columns = ["site_id", "loaded_at", "sla_breach"]
     facts = read_table(spark, data_dir, "fact_incident").select(*columns)
     alerts = SiteAlerts(spark, output_dir)
-    replay(facts, in_time_order(facts, "loaded_at"), output_dir, alerts.writer)
+    replay_in_order(facts, "loaded_at", output_dir, alerts.writer)
     alerts.flush()
     return alerts.read()
 
@@ -82,12 +83,8 @@ def stream_retail_loss_ranking(
 ) -> DataFrame:
     """Keep each market's three least profitable sub-categories of every month current."""
     output_dir = output_dir or fresh_folder(spark, "loss_ranking")
-    replay(
-        read_table(spark, data_dir, "sales_flat").select(*retail.LOSS_RANKING_INPUTS),
-        scattered(*retail.LOSS_RANKING_INPUTS),
-        output_dir,
-        lambda lines: retail.update_loss_ranking(lines, output_dir),
-    )
+    job = partial(retail.update_loss_ranking, output_dir=output_dir)
+    replay(spark, data_dir, "sales_flat", retail.LOSS_RANKING_INPUTS, output_dir, job)
     return retail.loss_ranking(spark, output_dir).read()
 
 
@@ -96,12 +93,8 @@ def stream_retail_answers(
 ) -> DataFrame:
     """Answer each retail question with the KPIs of the trading days before it was asked."""
     output_dir = output_dir or fresh_folder(spark, "streamed_answers")
-    replay(
-        read_table(spark, data_dir, "analyst_questions"),
-        scattered("question_id"),
-        output_dir,
-        lambda questions: retail.append_answers(questions, sales_view(spark, data_dir), output_dir),
-    )
+    job = partial(retail.append_answers, sales=sales_view(spark, data_dir), output_dir=output_dir)
+    replay(spark, data_dir, "analyst_questions", retail.ANSWER_INPUTS, output_dir, job)
     return spark.read.parquet(f"{output_dir}/answers")
 
 
@@ -114,10 +107,6 @@ def _replay_incidents(
 ) -> str:
     """Run a job over the fact table in no particular order, and return where it wrote."""
     output_dir = output_dir or fresh_folder(spark, job.__name__)
-    replay(
-        read_table(spark, data_dir, "fact_incident").select(*columns),
-        scattered("incident_id", "loaded_at"),
-        output_dir,
-        lambda stream: job(stream, read_dimensions(spark, data_dir), output_dir),
-    )
+    bound = partial(job, dimensions=read_dimensions(spark, data_dir), output_dir=output_dir)
+    replay(spark, data_dir, "fact_incident", columns, output_dir, bound)
     return output_dir

@@ -1,25 +1,50 @@
 """Feeding a stored table through a streaming job, to backfill it or to try it out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kpiloom.sources.tables import read_table, stream_table
 from kpiloom.storage.folders import Location, OwnFolder
 
-DELIVERIES = 3
+StreamJob = Callable[[DataFrame], DataStreamWriter]
+
+MIN_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
 def replay(
-    rows: DataFrame, delivery: Column, folder: str, job: Callable[[DataFrame], DataStreamWriter]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str],
+    folder: str,
+    job: StreamJob,
 ) -> None:
-    """Deliver all rows, unchanged, to ``job`` as a file stream: one batch per delivery number.
+    """Run ``job`` over all rows of an input table, in several batches and no particular order.
 
-    The deliveries are moved into an inbox one at a time, and the stream runs from its checkpoint
-    until it has caught up with each. Called again on the same ``folder``, it carries on where it
-    stopped.
+    A table of several files is streamed where it lies. One with too few is first split up, in
+    ``folder``. Called again on the same folder, the replay carries on where it stopped.
     """
+    rows = read_table(spark, data_dir, table).select(*columns)
+    files_per_batch = min(len(rows.inputFiles()) // MIN_BATCHES, MAX_FILES_PER_BATCH)
+    if files_per_batch:
+        _catch_up(job(stream_table(spark, data_dir, table, files_per_batch).select(*columns)))
+    else:
+        _deliver(rows, F.pmod(F.hash(*columns), MIN_BATCHES), folder, job)
+
+
+def replay_in_order(rows: DataFrame, time_column: str, folder: str, job: StreamJob) -> None:
+    """Like ``replay``, in batches that follow a non-null time column, whatever the files hold."""
+    day = F.unix_date(F.to_date(time_column))
+    first, last = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    _deliver(rows, F.floor((day - first) * MIN_BATCHES / (last - first + 1)), folder, job)
+
+
+def _deliver(rows: DataFrame, delivery: Column, folder: str, job: StreamJob) -> None:
+    """Write the rows by delivery number, then move one delivery at a time into the job's inbox."""
     spark = rows.sparkSession
     root = Location(spark, f"{folder}/_replay")
     pending, inbox = root / "pending", root / "inbox"
@@ -33,22 +58,14 @@ def replay(
     inbox.make_folder()
 
     stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
-    writer = job(stream).trigger(availableNow=True)
+    writer = job(stream)
     waiting = sorted(pending.names(), key=lambda name: int(name.partition("=")[2]))
     for name in waiting:
         (pending / name).move_to(inbox / name)
-        writer.start().awaitTermination()
+        _catch_up(writer)
     if not waiting:
-        writer.start().awaitTermination()
-
+        _catch_up(writer)
 
-def scattered(*columns: str, deliveries: int = DELIVERIES) -> Column:
-    """Delivery numbers in no particular order, from a hash of some columns."""
-    return F.pmod(F.xxhash64(*columns), deliveries)
 
-
-def in_time_order(rows: DataFrame, column: str, deliveries: int = DELIVERIES) -> Column:
-    """Delivery numbers that cut the days of a non-null time column into equal stretches."""
-    day = F.unix_date(F.to_date(column))
-    first, last = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
-    return F.floor((day - first) * deliveries / (last - first + 1))
+def _catch_up(writer: DataStreamWriter) -> None:
+    writer.trigger(availableNow=True).start().awaitTermination()

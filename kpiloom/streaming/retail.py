@@ -1,26 +1,26 @@
 """Streaming jobs over arriving order lines and questions. Each returns a writer to start."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kpiloom.functions.dates import parse_day_first
 from kpiloom.model import RETAIL
 from kpiloom.model.formulas import totals_of
 from kpiloom.operators.joins import lookup_join
 from kpiloom.operators.kpis import named_value, total_up
-from kpiloom.operators.periods import reporting_period
+from kpiloom.operators.periods import ANY_DAY, reporting_period
 from kpiloom.operators.questions import route_questions, rule_metrics
 from kpiloom.operators.rankings import rank_members
 from kpiloom.operators.running import running_sums
+from kpiloom.operators.series import with_period_start
+from kpiloom.sources.views import with_order_dates
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import SnapshotTable
 from kpiloom.streaming.incidents import each_batch
 
 LOSS_RANKING = RETAIL.ranking("bottom_profit_subcategory")
 LOSS_RANKING_INPUTS = ("order_date", "market", "sub_category", "profit")
+ANSWER_INPUTS = ("question_id", "domain", "asked_at", "question")
 
 
 def loss_ranking(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -35,7 +35,7 @@ def update_loss_ranking(lines: DataFrame, output_dir: str) -> DataStreamWriter:
     may come back.
     """
     table, by = loss_ranking(lines.sparkSession, output_dir), ["month_start", "market"]
-    months = lines.withColumn("month_start", F.trunc(parse_day_first(F.col("order_date")), "month"))
+    months = with_period_start(with_order_dates(lines), "order_date", "month")
     counted = months.where("month_start IS NOT NULL AND profit IS NOT NULL")
     sums = total_up(counted, [LOSS_RANKING.formula], [*by, LOSS_RANKING.dimension])
 
@@ -53,7 +53,7 @@ def append_answers(questions: DataFrame, sales: DataFrame, output_dir: str) -> D
     """
     totals = totals_of(RETAIL.formulas.values())
     daily = checkpoint(total_up(sales, totals, ["order_date"]))
-    first_day, last_day = (day or date.min for day in reporting_period(daily, "order_date").first())
+    first_day, last_day = (day or ANY_DAY for day in reporting_period(daily, "order_date").first())
     calendar = sales.sparkSession.range((last_day - first_day).days + 1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("order_date")
     )

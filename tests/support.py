@@ -1,11 +1,13 @@
 """Building input tables for a test, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import unquote, urlparse
 
 import duckdb
@@ -16,7 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kpiloom.plans.shared_sql import INCIDENTS
-from kpiloom.sources.tables import SCHEMAS, table_path
+from kpiloom.sources.schemas import SCHEMAS
+from kpiloom.sources.tables import table_path
+from kpiloom.storage.folders import Location
 from kpiloom.storage.tables import SnapshotTable
 
 FIRST_DAY = date(2023, 1, 1)
@@ -135,6 +139,24 @@ def documents(folder: str | Path, spark: SparkSession) -> dict[str, str]:
     return {name: text.removesuffix("\n") for name, text in texts.items()}
 
 
+class Stop(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stop_before_rename(target_ending: str) -> Iterator[None]:
+    """Stop a job after it has written something but before the rename that would commit it."""
+    move_to = Location.move_to
+
+    def interrupted(source: Location, target: Location) -> None:
+        if target.path.endswith(target_ending):
+            raise Stop(target.path)
+        move_to(source, target)
+
+    with patch.object(Location, "move_to", interrupted):
+        yield
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)], repr(row)
