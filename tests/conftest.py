@@ -2,24 +2,13 @@ import os
 
 import pytest
 
-from kpiloom.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import local_session, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        # Tiny inputs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("kpiloom-tests", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kpiloom.plans.shared_sql import INCIDENTS
+from kpiloom.session import build_session
 from kpiloom.sources.schemas import SCHEMAS
 from kpiloom.sources.tables import table_path
 from kpiloom.storage.folders import Location
@@ -26,6 +27,20 @@ from kpiloom.storage.tables import SnapshotTable
 FIRST_DAY = date(2023, 1, 1)
 
 
+def local_session() -> SparkSession:
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        # Tiny inputs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("kpiloom-tests", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 @cache
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
