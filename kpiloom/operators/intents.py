@@ -4,12 +4,11 @@ Every word and pair of words votes for the tags it was seen with, by the square
 its uses. Words that go with any tag, such as greetings and place names, so carry almost no weight.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.functions.text import words
 from kpiloom.operators.joins import lookup_join
-from kpiloom.operators.rankings import top_rows
 from kpiloom.storage.folders import checkpoint
 
 # Votes are whole numbers, so that their sums and ties do not depend on the order of addition.
@@ -17,29 +16,41 @@ FULL_VOTE = 1_000_000
 
 
 def learn_votes(questions: DataFrame, tag: str) -> DataFrame:
-    """From tagged questions, one row per ``domain``, ``term`` and ``tag`` with its ``vote``."""
-    uses = _with_terms(questions).groupBy("domain", "term", F.col(tag).alias("tag")).count()
+    """From tagged questions, one row per ``domain`` and ``term`` with its ``votes`` by tag."""
+    terms = (
+        _with_terms(questions)
+        .groupBy("domain", "term", F.col(tag).alias("tag"))
+        .count()
+        .groupBy("domain", "term")
+        .agg(F.expr("sum(count) AS uses"), F.expr("collect_list(struct(tag, count)) AS tags"))
+    )
     # One imagined extra use keeps a term seen once from being as sure as one seen often.
-    share = F.col("count") / (F.sum("count").over(Window.partitionBy("domain", "term")) + 1)
-    vote = F.ceil(F.pow(share, 2) * FULL_VOTE)
-    return checkpoint(uses.select("domain", "term", "tag", vote.alias("vote")))
+    vote = f"ceil(pow(seen.count / (uses + 1), 2) * {FULL_VOTE})"
+    votes = f"transform(tags, seen -> struct(seen.tag, {vote} AS vote)) AS votes"
+    return checkpoint(terms.selectExpr("domain", "term", votes))
 
 
 def predict_tags(questions: DataFrame, votes: DataFrame, output: str) -> DataFrame:
-    """Replace the text of each distinct ``question_id`` by its most voted tag.
+    """Replace the text of each question by its most voted tag.
 
     A question without a known word gets its domain's commonest tag, and null only if it has none.
     """
     kept = [column for column in questions.columns if column != "question"]
     terms = _with_terms(questions).select(*kept, "term")
-    ballots = lookup_join(terms, votes, ["domain", "term"], "question_id", "left")
-    tallies = ballots.groupBy(*kept, "tag").agg(F.expr("sum(vote) AS votes"))
-    winners = top_rows(tallies, ["question_id"], [F.desc("votes"), "tag"], 1)
-    return winners.select(*kept, F.col("tag").alias(output))
+    # Votes are unpacked only once a question's terms are together, so they are never shuffled.
+    tallies = (
+        lookup_join(terms, votes, ["domain", "term"], "question_id", "left")
+        .repartition("question_id")
+        .select(*kept, F.inline_outer("votes"))
+        .groupBy(*kept, "tag")
+        .agg(F.expr("zeroifnull(sum(vote)) AS votes"))
+    )
+    return tallies.groupBy(*kept).agg(F.expr("min_by(tag, struct(-votes, tag))").alias(output))
 
 
 def _with_terms(questions: DataFrame) -> DataFrame:
-    """One row per question and distinct word, pair of words, or the empty term that all share."""
+    """One row per distinct question and word, pair of words, or the empty term that all share."""
+    questions = questions.repartition("question_id").distinct()
     pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
     return questions.withColumn("words", words("question")).withColumn(
         "term", F.expr(f"explode(array_distinct(concat(array(''), words, {pairs})))")

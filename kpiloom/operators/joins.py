@@ -20,12 +20,16 @@ BYTES_PER_FIELD = 8
 
 
 def star_join(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], spread: str, how: str = "inner"
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    spread: str,
+    how: str = "inner",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to each dimension on the key it is listed under; see ``lookup_join``."""
     joined = facts
     for key, dimension in dimensions.items():
-        joined = lookup_join(joined, dimension, [key], spread, how, key_source=facts)
+        joined = lookup_join(joined, dimension, [key], spread, how, key_source=key_source or facts)
     return joined
 
 
@@ -42,8 +46,10 @@ def lookup_join(
     """Inner- or left-join many rows to a smaller table, however skewed their keys are.
 
     The table is broadcast if it passes a size check. Otherwise both sides are shuffled, with the
-    rows of each hot key scattered by a hash of their ``spread`` column and the table's rows for
-    that key repeated to meet them. The salt is deterministic, so retried tasks agree.
+    rows of each hot key scattered by a salt and the table's rows for that key repeated to meet
+    them. The salt hashes a row's ``spread`` column with its input partition, which splits up even
+    identical rows and is the same when a task is retried.
+
     ``key_source`` is a cheaper relation with the same keys as ``rows``, in which to find hot keys.
     """
     join = join_groups if null_safe else _join_on_keys
@@ -56,7 +62,8 @@ def lookup_join(
         return join(rows, table, keys, how)
 
     salts = partitions * SALTS_PER_PARTITION
-    row_salt = F.when(F.xxhash64(*keys).isin(hot), F.pmod(F.hash(spread), salts)).otherwise(0)
+    scatter = F.pmod(F.hash(spread, F.spark_partition_id()), salts)
+    row_salt = F.when(F.xxhash64(*keys).isin(hot), scatter).otherwise(0)
     table_hash = F.xxhash64(*(table[key].try_cast(rows.schema[key].dataType) for key in keys))
     last_salt = F.when(table_hash.isin(hot), salts - 1).otherwise(0)
     return join(

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kpiloom.operators.joins import lookup_join
 from kpiloom.operators.running import BLOCK, ordered_blocks
+from kpiloom.storage.folders import checkpoint
 
 
 def look_back(
@@ -16,30 +18,48 @@ def look_back(
     Adds ``previous_id``, ``days_since`` it, and ``recent_count``: the earlier events dated at most
     ``days`` before. None of the named columns may be null.
 
-    Events are ordered only within a cell, which is one group's day in one block of bounded size.
-    What lies before a cell is worked out from one summary row per cell.
+    Events are cut into ordered blocks of bounded size and look back within their own. Only a group
+    that opens a block can have begun in an earlier one, so what is carried across is small.
     """
-    blocks = ordered_blocks(events, [*by, date_column, id_column])
-    blocks = blocks.withColumn("_day", F.unix_date(date_column))
-    cell = [*by, "_day", BLOCK]
-
-    cells_in_order = Window.partitionBy(*by).orderBy("_day", BLOCK)
-    all_before = cells_in_order.rowsBetween(Window.unboundedPreceding, -1)
-    days_in_order = Window.partitionBy(*by).orderBy("_day")
-    too_old = days_in_order.rangeBetween(Window.unboundedPreceding, -days - 1)
-    so_many = F.sum(F.count("*"))
-    recent = F.zeroifnull(so_many.over(all_before)) - F.zeroifnull(so_many.over(too_old))
-    before_cell = blocks.groupBy(*cell).agg(
-        F.lag(F.max(id_column)).over(cells_in_order).alias("_last_id"),
-        F.lag("_day").over(cells_in_order).alias("_last_day"),
-        recent.alias("_recent"),
+    blocks = ordered_blocks(events, [*by, date_column, id_column]).withColumns(
+        {"_day": F.unix_date(date_column), "_id": F.col(id_column)}
     )
-
-    in_cell = Window.partitionBy(*cell).orderBy(id_column)
-    earlier_in_cell = F.row_number().over(in_cell) - 1
-    return blocks.join(before_cell, cell).select(
+    carried = checkpoint(_carried_in(blocks, by, days))
+    in_order = Window.partitionBy(*by, BLOCK).orderBy("_day", "_id")
+    previous = F.coalesce(F.lag(F.struct("_day", "_id")).over(in_order), "_previous")
+    too_old = F.count("*").over(_older_than(days, [*by, BLOCK]))
+    recent = F.row_number().over(in_order) - 1 - too_old + F.zeroifnull("_recent")
+    return lookup_join(blocks, carried, [*by, "_day", BLOCK], "_id", "left").select(
         *events.columns,
-        F.coalesce(F.lag(id_column).over(in_cell), "_last_id").alias("previous_id"),
-        F.when(earlier_in_cell > 0, 0).otherwise(F.expr("_day - _last_day")).alias("days_since"),
-        (F.col("_recent") + earlier_in_cell).alias("recent_count"),
+        previous["_id"].alias("previous_id"),
+        (F.col("_day") - previous["_day"]).alias("days_since"),
+        recent.alias("recent_count"),
+    )
+
+
+def _carried_in(blocks: DataFrame, by: Sequence[str], days: int) -> DataFrame:
+    """For each day that a block's opening group has in any block: what earlier blocks add to it."""
+    # One row per block, which bounds the broadcast.
+    openers = blocks.groupBy(BLOCK).agg(F.min(F.struct(*by)).alias("group")).select("group.*")
+    cells = (
+        blocks.join(F.broadcast(openers), list(by), "left_semi")
+        .groupBy(*by, "_day", BLOCK)
+        .agg(F.expr("count(*) AS n"), F.expr("max(_id) AS _id"))
     )
+    group = Window.partitionBy(*by)
+    earlier_blocks = group.orderBy(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
+    still_recent = F.sum("n").over(earlier_blocks) - F.zeroifnull(
+        F.sum("n").over(_older_than(days, by))
+    )
+    return cells.select(
+        *by,
+        "_day",
+        BLOCK,
+        F.lag(F.struct("_day", "_id")).over(group.orderBy("_day", BLOCK)).alias("_previous"),
+        F.greatest(still_recent, F.lit(0)).alias("_recent"),
+    )
+
+
+def _older_than(days: int, by: Sequence[str]) -> WindowSpec:
+    by_day = Window.partitionBy(*by).orderBy("_day")
+    return by_day.rangeBetween(Window.unboundedPreceding, -days - 1)

@@ -18,7 +18,7 @@ DRAW_BITS = 53
 
 def file_position() -> Column:
     """A hash of where a row lies in its files, which tells identical rows apart."""
-    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
 
 def stratified_sample(

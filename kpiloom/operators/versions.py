@@ -1,6 +1,6 @@
 """Rows that arrive in versions: picking the one that counts, and keeping a table of those."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,18 +9,18 @@ from kpiloom.operators.rankings import top_rows
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import SnapshotTable
 
-# A stored table is cut into ranges of ids. A range spans at least 2**26 ids, or enough for the
-# first load to fill about 2**6 of them; range numbers wrap around, which bounds the folder count.
-SMALLEST_RANGE_BITS = 26
+# Unless told otherwise, a range of ids is made wide enough for the first load to fill about 2**6
+# ranges, and no narrower than 2**16 ids. Range numbers wrap around, which bounds the folder count.
 FIRST_LOAD_RANGE_BITS = 6
+SMALLEST_RANGE_BITS = 16
 MAX_BUCKETS = 4096
 
 
 def latest_versions(
-    rows: DataFrame, key: str = "incident_id", version: str = "loaded_at", *within: str
+    rows: DataFrame, keys: Sequence[str] = ("incident_id",), version: str = "loaded_at"
 ) -> DataFrame:
-    """One row per key (and ``within`` columns): that with the latest version."""
-    return top_rows(rows, [key, *within], [F.desc(version)], 1).drop("rank")
+    """One row per key: that with the latest version. Copies are thinned before the shuffle."""
+    return top_rows(rows, keys, [F.desc(version)], 1).drop("rank")
 
 
 def month_end_versions(
@@ -34,7 +34,7 @@ def month_end_versions(
     """
     dated = rows.withColumn("loaded_month", F.trunc(version, "month"))
     history = Window.partitionBy(key).orderBy("loaded_month")
-    return latest_versions(dated, key, version, "loaded_month").withColumn(
+    return latest_versions(dated, [key, "loaded_month"], version).withColumn(
         "replaced_month", F.lead("loaded_month").over(history)
     )
 
@@ -44,14 +44,23 @@ class CurrentVersions:
 
     Ids that are issued together share a bucket, and a load reads and rewrites only the buckets it
     touches. The outcome depends neither on the order of loads nor on how often each is applied.
+
+    A range holds ``2**range_bits`` ids and is fixed by the first load. Set it where that load is
+    tiny next to the table's eventual size.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str = "incident_id", version: str = "loaded_at"
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str = "incident_id",
+        version: str = "loaded_at",
+        range_bits: int | None = None,
     ):
         self.table = SnapshotTable(spark, path)
         self._key = key
         self._version = version
+        self._first_range_bits = range_bits
 
     def merge(
         self,
@@ -75,7 +84,7 @@ class CurrentVersions:
         if before_commit:
             merged = self._merge_with_changes(stored, load, before_commit)
         else:
-            merged = latest_versions(stored.unionByName(load), self._key, self._version)
+            merged = latest_versions(stored.unionByName(load), [self._key], self._version)
         self.table.replace_buckets(merged, bucket, load_id, range_bits=range_bits)
 
     def _merge_with_changes(
@@ -102,6 +111,8 @@ class CurrentVersions:
     def _range_bits(self, load: DataFrame) -> int:
         if self.table.exists():
             return self.table.properties["range_bits"]
+        if self._first_range_bits is not None:
+            return self._first_range_bits
         lowest, highest = load.agg(F.min(self._key), F.max(self._key)).first()
         span = 0 if lowest is None else highest - lowest
         return max(SMALLEST_RANGE_BITS, span.bit_length() - FIRST_LOAD_RANGE_BITS)

@@ -98,8 +98,8 @@ def question_intent_model(
     is_scored = F.expr(f"asked_at >= TIMESTAMP_NTZ '{score_from}'")
     training = questions.where(~is_scored & F.isnotnull("tagged_metric")).select(*columns)
     scored = questions.where(is_scored).select(*columns)
-    votes = learn_votes(training.distinct(), "tagged_metric")
-    return predict_tags(scored.distinct(), votes, "predicted_metric")
+    votes = learn_votes(training, "tagged_metric")
+    return predict_tags(scored, votes, "predicted_metric")
 
 
 def _split_incidents(
@@ -110,9 +110,9 @@ def _split_incidents(
     site = F.min(F.struct("state_ut", "site_type")).alias("site")
     sites_once = dimensions["site_id"].groupBy("site_id").agg(site)
     dimensions["site_id"] = sites_once.select("site_id", "site.*")
-    current = latest_versions(read_table(spark, data_dir, "fact_incident"))
+    facts = read_table(spark, data_dir, "fact_incident")
     incidents = checkpoint(
-        star_join(current, dimensions, "incident_id", "left").select(
+        star_join(latest_versions(facts), dimensions, "incident_id", "left", facts).select(
             "incident_id",
             "date",
             "resolution_minutes",

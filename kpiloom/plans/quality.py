@@ -96,8 +96,9 @@ def reconcile_fact_with_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's monthly figures as known when the month ended, and after all corrections."""
-    versions = month_end_versions(read_table(spark, data_dir, "fact_incident"))
-    pictures = flatten_incidents(versions, read_dimensions(spark, data_dir)).selectExpr(
+    facts = read_table(spark, data_dir, "fact_incident")
+    dimensions = read_dimensions(spark, data_dir)
+    pictures = flatten_incidents(month_end_versions(facts), dimensions, facts).selectExpr(
         "trunc(date, 'month') AS month_start",
         "zone",
         "sla_breach_flag",

@@ -14,7 +14,7 @@ from kpiloom.operators.questions import answer_questions, route_questions, rule_
 from kpiloom.plans.briefs import verified_findings
 from kpiloom.plans.domains import for_each_domain
 from kpiloom.sources.tables import read_table
-from kpiloom.storage.folders import job_folder
+from kpiloom.storage.folders import checkpoint, job_folder
 from kpiloom.storage.tables import SnapshotTable
 
 # The lines that end a session at the question prompt.
@@ -102,11 +102,11 @@ def analyst_session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         is_blank(F.col("question")).alias("is_blank"),
         F.lower("question").isin(*LEAVING_WORDS).alias("leaves"),
     )
+    lines = checkpoint(lines.distinct())
     moment = "struct(asked_at, question_id)"
     exits = lines.where("leaves").groupBy("session_id").agg(F.expr(f"min({moment}) AS exit"))
-    once = lines.distinct()
     return (
-        lookup_join(once, exits, ["session_id"], "question_id", "left", key_source=lines)
+        lookup_join(lines, exits, ["session_id"], "question_id", "left")
         .withColumn("is_open", F.expr(f"exit IS NULL OR {moment} < exit"))
         .groupBy("session_id")
         .agg(

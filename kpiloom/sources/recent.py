@@ -17,6 +17,8 @@ from kpiloom.sources.views import Dimensions, flatten_incidents, read_dimensions
 
 # How far back from the newest fact row to look first for one that joins to all dimensions.
 PROBE_DAYS = 7
+# A longer range leaves little to skip, and is filtered by the calendar join alone.
+MAX_LITERAL_IDS = 1000
 
 
 def incidents_in_range(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
@@ -53,9 +55,10 @@ def _days_up_to(last: date, days: int) -> list[date]:
 
 def _flatten_range(facts: DataFrame, dimensions: Dimensions, start: date, end: date) -> DataFrame:
     calendar = between_dates(dimensions["date_id"], "date", start, end)
-    lowest, highest = calendar.selectExpr("min(date_id)", "max(date_id)").first()
-    candidates = facts.where(F.col("date_id").between(lowest, highest))
-    return flatten_incidents(candidates, {**dimensions, "date_id": calendar})
+    ids = [row.date_id for row in calendar.select("date_id").take(MAX_LITERAL_IDS + 1)]
+    if len(ids) <= MAX_LITERAL_IDS:
+        facts = facts.where(F.expr(f"date_id IN ({', '.join(map(str, ids)) or 'NULL'})"))
+    return flatten_incidents(facts, {**dimensions, "date_id": calendar})
 
 
 def _latest_incident_day(facts: DataFrame, dimensions: Dimensions) -> date | None:

@@ -50,12 +50,15 @@ def with_flags(facts: DataFrame) -> DataFrame:
     )
 
 
-def flatten_incidents(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+def flatten_incidents(
+    facts: DataFrame, dimensions: Dimensions, key_source: DataFrame | None = None
+) -> DataFrame:
     """Inner-join incidents to their dimensions and derive their flags.
 
-    A row with a null or unknown key drops out, and a key listed twice doubles its rows.
+    A row with a null or unknown key drops out, and a key listed twice doubles its rows. Where
+    ``facts`` are costly to compute, ``key_source`` names the stored rows they come from.
     """
-    return star_join(with_flags(facts), dimensions, spread="incident_id")
+    return star_join(with_flags(facts), dimensions, spread="incident_id", key_source=key_source)
 
 
 def rejected_incidents(facts: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -91,7 +91,8 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Rename to a name that must still be free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"Could not move {self.path} to {target.path}")
+            failure = FileExistsError if target.exists() else OSError
+            raise failure(f"Could not move {self.path} to {target.path}")
 
     @cached_property
     def _hadoop_path(self):

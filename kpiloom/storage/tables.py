@@ -1,9 +1,10 @@
 """Stored tables that a stopped job cannot leave half written."""
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,8 +31,11 @@ class SnapshotTable:
 
     Readers follow the newest commit file, so they see the old rows or the new ones and never a
     mixture. A load id is recorded in the same file, which makes applying a load exactly-once.
-    There must be one writer at a time. Snapshots that this object wrote are removed once two
-    commits have superseded them; those of earlier runs are left to the storage's retention rules.
+    Of two writers that race, the later plain replacement wins, but a load or a bucket update fails,
+    because it was built on rows that are no longer current.
+
+    Snapshots that this object wrote are removed once two commits have superseded them; those of
+    earlier runs are left to the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,9 +43,7 @@ class SnapshotTable:
         self._root = Location(spark, path)
         self._log = self._root / "_commits"
         self._written: list[OwnFolder] = []
-        names = self._log.names()
-        newest = json.loads((self._log / names[-1]).read_text()) if names else {}
-        self._commit = Commit(**newest)
+        self._commit = self._newest_commit()
 
     @property
     def properties(self) -> dict[str, int]:
@@ -81,8 +83,15 @@ class SnapshotTable:
         """Make ``rows`` the whole content, and return them as read back."""
         snapshot = OwnFolder(self._root, "snapshot")
         rows.write.save(snapshot.path, file_format, partitionBy=partition_by)
-        self._publish(snapshot, rows, load_id, folders={"all": snapshot.name}, format=file_format)
-        return self.read()
+        content = {"folders": {"all": snapshot.name}, "format": file_format}
+        while True:
+            try:
+                self._publish(snapshot, rows, load_id, **content)
+                return self.read()
+            except FileExistsError:
+                if load_id is not None:
+                    raise
+                self._commit = self._newest_commit()
 
     def replace_buckets(
         self, rows: DataFrame, bucket: Column, load_id: int | None = None, **properties: int
@@ -94,9 +103,15 @@ class SnapshotTable:
         folders = self._commit.folders | rewritten
         self._publish(snapshot, rows, load_id, folders=folders, properties=properties)
 
-    def _publish(self, snapshot: OwnFolder, rows: DataFrame, load_id: int | None, **changes):
+    def _newest_commit(self) -> Commit:
+        names = self._log.names()
+        return Commit(**json.loads((self._log / names[-1]).read_text())) if names else Commit()
+
+    def _publish(
+        self, snapshot: OwnFolder, rows: DataFrame, load_id: int | None, **changes
+    ) -> None:
         previous = self._commit
-        commit = replace(
+        commit = dataclasses.replace(
             previous,
             number=previous.number + 1,
             schema=rows.schema.toNullable().jsonValue(),
@@ -104,7 +119,7 @@ class SnapshotTable:
             **changes,
         )
         draft = self._log / f"_draft-{uuid.uuid4().hex}"
-        draft.create_text(json.dumps(asdict(commit)))
+        draft.create_text(json.dumps(dataclasses.asdict(commit)))
         draft.move_to(self._log / f"{commit.number:012d}.json")
         self._commit = commit
 

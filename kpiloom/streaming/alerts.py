@@ -10,7 +10,7 @@ from kpiloom.functions.status import kpi_status
 from kpiloom.model import BREACH_RATE
 from kpiloom.operators.running import running_sums
 from kpiloom.storage.tables import SnapshotTable, append_once, read_appended
-from kpiloom.streaming.incidents import each_batch
+from kpiloom.streaming.writers import each_batch
 
 # A site has no status until it has this many incidents.
 MIN_INCIDENTS = 20

@@ -5,8 +5,6 @@ sets a watermark, because rows may be any number of days late and must still cou
 its output together with the batch id, so a batch that is run again after a stop changes nothing.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,20 +24,13 @@ from kpiloom.sources.views import (
 )
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import append_once
+from kpiloom.streaming.writers import each_batch
 
 # The fact columns that the breach rate, and all seven KPIs, are computed from.
 BREACH_INPUTS = ("incident_id", "loaded_at", *DIMENSION_TABLES, "sla_breach")
 KPI_INPUTS = (*BREACH_INPUTS, "severity", *TELECOM.measures)
 
 
-def each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str
-) -> DataStreamWriter:
-    """A writer that hands every batch to ``apply`` and keeps its progress under ``output_dir``."""
-    writer = stream.writeStream.foreachBatch(apply)
-    return writer.option("checkpointLocation", f"{output_dir}/_progress")
-
-
 def append_flat_incidents(
     incidents: DataFrame, dimensions: Dimensions, output_dir: str
 ) -> DataStreamWriter:

@@ -16,7 +16,7 @@ from kpiloom.operators.series import with_period_start
 from kpiloom.sources.views import with_order_dates
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import SnapshotTable
-from kpiloom.streaming.incidents import each_batch
+from kpiloom.streaming.writers import each_batch
 
 LOSS_RANKING = RETAIL.ranking("bottom_profit_subcategory")
 LOSS_RANKING_INPUTS = ("order_date", "market", "sub_category", "profit")

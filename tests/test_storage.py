@@ -47,12 +47,14 @@ def test_only_superseded_snapshots_of_the_same_run_are_removed(spark, tmp_path):
     assert [number for number in range(7) if reopened.has_applied(number)] == [1, 2, 3, 5]
 
 
-def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
+def test_a_stale_writer_may_replace_the_table_but_not_apply_a_load(spark, tmp_path):
     first, second = SnapshotTable(spark, str(tmp_path)), SnapshotTable(spark, str(tmp_path))
     first.replace(spark.range(1), load_id=1)
-    with pytest.raises(OSError):
+    with pytest.raises(FileExistsError):
         second.replace(spark.range(2), load_id=1)
     assert SnapshotTable(spark, str(tmp_path)).read().count() == 1
+    second.replace(spark.range(3))
+    assert SnapshotTable(spark, str(tmp_path)).read().count() == 3
 
 
 def test_a_batch_is_appended_once_even_after_a_stopped_attempt(spark, tmp_path):

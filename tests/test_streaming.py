@@ -14,6 +14,7 @@ from kpiloom.storage.tables import read_appended
 from kpiloom.streaming import backfills, backfills_sql, incidents
 from kpiloom.streaming.alerts import SiteAlerts
 from kpiloom.streaming.replay import replay
+from kpiloom.streaming.writers import each_batch
 from tests.support import (
     Stop,
     arrow_table,
@@ -64,9 +65,7 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, deliver, tmp_
     for number in range(7):
         deliver([incident(number)])
     output, sizes = tmp_path / "out", []
-    job = partial(
-        incidents.each_batch, apply=lambda batch, _: sizes.append(batch.count()), output_dir=output
-    )
+    job = partial(each_batch, apply=lambda batch, _: sizes.append(batch.count()), output_dir=output)
     for _ in range(2):
         replay(spark, str(tmp_path), "fact_incident", ["incident_id"], str(output), job)
     assert sizes == [2, 2, 2, 1]
