@@ -1,6 +1,7 @@
 """Safe ways to put names and model values into an expression."""
 
 import json
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -12,6 +13,16 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted(text: str) -> str:
+    """A text as a string literal for use in SQL expression text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def constant(value: Any, data_type: str) -> Column:
-    """Nested lists and dicts as one typed literal, for small lookups that need no join."""
+    """Nested lists and dicts as one typed literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def look_up(entries: Mapping[str, Any], value_type: str, key: Column | str) -> Column:
+    """The entry that a text column names; null if there is none."""
+    return F.try_element_at(constant(entries, f"map<string, {value_type}>"), key)

@@ -43,6 +43,15 @@ class Moments:
             limit = exact_product(limit, self.count)
         return F.coalesce(distance > limit, F.abs(value - self.mean) > self.deviation * deviations)
 
+    def inliers(self, deviations: int) -> tuple[Column, Column]:
+        """The least and the greatest whole number that is not an outlier."""
+
+        def edge(side: int) -> Column:
+            nearest = F.rint(self.mean + self.deviation * (side * deviations)).cast("bigint")
+            return nearest - self.is_outlier(nearest, deviations).cast("int") * side
+
+        return edge(-1), edge(1)
+
     @cached_property
     def _freedom(self) -> Column:
         return self.count - 1 if self.sample else self.count

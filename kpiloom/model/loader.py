@@ -111,6 +111,13 @@ def _one_of(value: Any, allowed: Collection[str], what: str) -> str:
     return value
 
 
+def _positive(entry: Section, key: str, default: int | None, user: str) -> int | None:
+    value = entry.get(key, default)
+    if key in entry and not (isinstance(value, int) and value > 0):
+        raise ModelError(f"{user} needs a positive whole number for '{key}'")
+    return value
+
+
 def _declared(column: str | None, declared: Collection[str], user: str) -> str:
     if not column:
         raise ModelError(f"{user} needs a column")
@@ -183,7 +190,7 @@ def _kpi(
         meaning=entry.get("meaning"),
         interpretation=entry.get("interpretation"),
         threshold=_threshold(limits, user) if limits else None,
-        comparison_days=entry.get("comparison_days"),
+        comparison_days=_positive(entry, "comparison_days", None, user),
         rankings=attached,
         headline=_headline(entry["headline"], attached, user) if entry.get("headline") else None,
     )
@@ -216,7 +223,7 @@ def _ranking(
         formula=aggregate(aggregation, measure),
         pattern=display_pattern(format_name, currency),
         descending=entry.get("descending", True),
-        limit=entry.get("limit", 3),
+        limit=_positive(entry, "limit", 3, user),
         title=entry.get("title", dimension),
         measure_label=entry.get("measure_label", measure),
     )

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import constant
+from kpiloom.functions.literals import look_up
 from kpiloom.functions.text import compose
 from kpiloom.model import ROWS, Formula, KpiModel, Total, aggregate
 from kpiloom.model.loader import KPI_TYPES
@@ -27,10 +27,9 @@ def check_definitions(definitions: DataFrame, models: Sequence[KpiModel]) -> Dat
         model.domain: {"grain": model.grain_column, "columns": [*model.measures, *model.flags]}
         for model in models
     }
-    sources = constant(declared, "map<string, struct<grain string, columns array<string>>>")
     parsed = definitions.withColumns(
         {
-            "_source": F.try_element_at(sources, "domain"),
+            "_source": look_up(declared, "struct<grain string, columns array<string>>", "domain"),
             "_operands": F.expr("transform(split(formula, '/'), name -> trim(name))"),
         }
     )

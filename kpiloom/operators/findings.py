@@ -5,20 +5,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import constant
+from kpiloom.functions.literals import constant, look_up, quoted
 from kpiloom.functions.numbers import display
 from kpiloom.functions.status import DESCRIPTIVE, classify
 from kpiloom.functions.text import compose, fill_placeholders
-from kpiloom.model import ROWS, Formula, Kpi, KpiModel, Ranking
+from kpiloom.model import ROWS, Kpi, KpiModel, Ranking
 from kpiloom.model.loader import LOWER_IS_BETTER
-from kpiloom.operators.joins import join_groups
-from kpiloom.operators.kpis import each_metric, merging, named_value, split_computable, totalling
-from kpiloom.operators.periods import COMPARISON_COLUMNS, date_span, window_values
+from kpiloom.operators.kpis import (
+    Formulas,
+    each_metric,
+    merging,
+    named_value,
+    split_computable,
+    totalling,
+)
+from kpiloom.operators.periods import COMPARISON_COLUMNS, date_span, with_change
 from kpiloom.operators.rankings import (
+    UNRANKED,
     collect_contributors,
     headline_text,
     rank_totals,
-    ranked_dimensions,
+    totals_by_ranking,
 )
 from kpiloom.storage.folders import checkpoint
 
@@ -29,11 +36,15 @@ FINDING_COLUMNS = """
     interpretation headline diagnostics comparison start_date end_date
 """.split()
 
-PRESENTATION_TYPE = """map<string, struct<
+CONTRIBUTORS_TYPE = (
+    "array<struct<diagnostic string, rank int, member string, value double, display string>>"
+)
+PRESENTATION_TYPE = """struct<
     label string, pattern string, theme string, meaning string, interpretation string,
-    good double, warning double, comparison_days int, headline_ranking string,
-    headline_label string, rankings array<struct<
-        diagnostic string, title string, measure_label string, descending boolean>>>>"""
+    good double, warning double, window_days int, headline_ranking string, headline_label string,
+    rankings array<struct<
+        diagnostic string, title string, measure_label string, descending boolean>>
+>"""
 
 
 def build_findings(
@@ -56,21 +67,12 @@ def build_findings(
     supported = [kpi for kpi in model.kpis if evidence and kpi.name in formulas]
     rankings = _usable_rankings(view, model, supported)
     compared = [kpi for kpi in supported if kpi.comparison_days]
+    groups = _summarise(view, model.date_column, formulas, rankings, compared, by)
 
-    is_dated = model.date_column in _column_names(view)
-    dated = view.withColumn("_day", F.to_date(model.date_column if is_dated else F.lit(None)))
-    needed = [ROWS, *formulas.values(), *(ranking.formula for ranking in rankings)]
-    cells, days = _scan(dated, needed, by, ranked_dimensions(rankings, by), bool(compared))
-    groups = cells.groupBy(*by).agg(
-        *merging(needed), F.expr("min(start_date) start_date"), F.expr("max(end_date) end_date")
-    )
-    groups = _with_contributors(groups, cells, rankings, by)
-    groups = _with_comparisons(groups, days, compared, by)
-
-    values = groups.select("*", each_metric(model.formulas))
-    values = values.withColumn("value", named_value(formulas, "metric"))
-    findings = _presented(values, model, sentences).withColumns(_outcome(problems) | _evidence())
-    return findings.select(*by, *FINDING_COLUMNS)
+    rows = groups.select("*", each_metric(model.formulas))
+    values = rows.withColumns({"value": named_value(formulas, "metric"), **_windowed(compared)})
+    presented = _presented(with_change(values), model, sentences)
+    return presented.withColumns(_outcome(problems) | _evidence()).select(*by, *FINDING_COLUMNS)
 
 
 def contributors_to(ranking: str) -> Column:
@@ -127,54 +129,83 @@ def serve_requests(requests: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def _scan(
-    dated: DataFrame,
-    needed: Sequence[Formula],
+def _summarise(
+    view: DataFrame,
+    date_column: str,
+    formulas: Formulas,
+    rankings: Sequence[Ranking],
+    compared: Sequence[Kpi],
     by: Sequence[str],
-    cell_keys: Sequence[str],
-    with_days: bool,
-) -> tuple[DataFrame, DataFrame | None]:
-    """The one pass: totals by ``cell_keys`` and, if asked for, totals by group and day as well."""
-    aggregates = [*totalling(needed), *date_span("_day")]
-    if not with_days:
-        cells = dated.groupBy(*cell_keys).agg(*aggregates)
-        return (checkpoint(cells) if len(cell_keys) > len(by) else cells), None
-    both = checkpoint(
-        dated.groupingSets([cell_keys, [*by, "_day"]], *cell_keys, "_day").agg(
-            F.expr("grouping(_day) = 0 AS is_day"), *aggregates
+) -> DataFrame:
+    """One row per group with its totals, period and ``contributors``, and its windows' totals."""
+    day = F.to_date(date_column if date_column in _column_names(view) else F.lit(None))
+    needed = [ROWS, *formulas.values()]
+    contributors = collect_contributors() if rankings else constant([], CONTRIBUTORS_TYPE)
+    contributors = contributors.alias("contributors")
+    if not rankings and not compared:
+        return view.groupBy(*by).agg(*totalling(needed), *date_span(day), contributors)
+
+    unranked = f"diagnostic = {quoted(UNRANKED)}"
+    unranked_day = F.expr(f"if({unranked}, _day, NULL) AS _day")
+    cells = totals_by_ranking(view.withColumn("_day", day), rankings, [*by, unranked_day], needed)
+    aggregates = [*merging(needed, where=unranked), *date_span("_day"), contributors]
+    if compared:
+        cells = checkpoint(cells)
+        cells = cells.withColumn("days_ago", F.datediff(cells.agg(F.max("_day")).scalar(), "_day"))
+        for days, windowed in _by_window(compared).items():
+            current, previous = f"days_ago DIV {days} = 0", f"days_ago DIV {days} = 1"
+            aggregates += merging(windowed.values(), f"current_{days}_", current)
+            aggregates += merging(windowed.values(), f"previous_{days}_", previous)
+    if rankings:
+        cells = rank_totals(cells, rankings, [*by, "_day"])
+    return cells.groupBy(*by).agg(*aggregates)
+
+
+def _by_window(compared: Sequence[Kpi]) -> dict[int, dict]:
+    windows: dict[int, dict] = {}
+    for kpi in compared:
+        windows.setdefault(kpi.comparison_days, {})[kpi.name] = kpi.formula
+    return windows
+
+
+def _windowed(compared: Sequence[Kpi]) -> dict[str, Column]:
+    """A KPI's ``current_value`` and ``previous_value``; null if it asks for no comparison."""
+    return {
+        f"{side}_value": F.coalesce(
+            *(
+                named_value(formulas, "metric", f"{side}_{days}_")
+                for days, formulas in _by_window(compared).items()
+            ),
+            F.expr("double(NULL)"),
         )
-    )
-    return both.where("NOT is_day"), both.where("is_day")
+        for side in ("current", "previous")
+    }
 
 
 def _outcome(problems: Mapping[str, str]) -> dict[str, Column]:
-    problem = F.try_element_at(constant(problems, "map<string, string>"), "metric")
-    error = F.when(F.isnull("value"), F.coalesce(problem, F.lit(NO_DATA)))
-    return {"success": F.isnotnull("value"), "error": error}
+    reason = F.coalesce(look_up(problems, "string", "metric"), F.lit(NO_DATA))
+    return {"success": F.isnotnull("value"), "error": F.when(F.isnull("value"), reason)}
 
 
 def _evidence() -> dict[str, Column]:
-    """What a finding's own KPI asks for out of its group's contributors and comparisons."""
+    """What a finding's own KPI asks for out of its group's contributors and windows."""
     leader = F.expr("get(filter(contributors, c -> c.diagnostic = _kpi.headline_ranking), 0)")
     headline = headline_text(F.col("_kpi.headline_label"), leader.member, leader.display)
     diagnostics = """transform(_kpi.rankings, r -> struct(
         r.diagnostic, r.title, r.measure_label, r.descending,
         filter(contributors, c -> c.diagnostic = r.diagnostic) AS contributors))"""
-    comparison = """get(
-        filter(comparisons, c -> c.metric = metric AND c.window_days = _kpi.comparison_days), 0)"""
+    comparison = f"struct(_kpi.window_days, _kpi.pattern, {', '.join(COMPARISON_COLUMNS)})"
     return {
         "headline": F.when(F.isnotnull("value"), headline),
         "diagnostics": F.expr(diagnostics),
-        "comparison": F.expr(comparison),
+        "comparison": F.expr(f"if(_kpi.window_days IS NULL, NULL, {comparison})"),
     }
 
 
 def _presented(values: DataFrame, model: KpiModel, sentences: DataFrame | None) -> DataFrame:
     """Add what the model says about each metric; ``sentences`` replaces its wording."""
     catalogue = {kpi.name: _presentation(kpi, model) for kpi in model.kpis}
-    rows = values.withColumn(
-        "_kpi", F.try_element_at(constant(catalogue, PRESENTATION_TYPE), "metric")
-    )
+    rows = values.withColumn("_kpi", look_up(catalogue, PRESENTATION_TYPE, "metric"))
     if sentences is None:
         rows = rows.selectExpr("*", "_kpi.meaning AS business_meaning", "_kpi.interpretation")
     else:
@@ -205,7 +236,7 @@ def _presentation(kpi: Kpi, model: KpiModel) -> dict:
         "theme": kpi.theme,
         "meaning": kpi.meaning,
         "interpretation": kpi.interpretation,
-        "comparison_days": kpi.comparison_days,
+        "window_days": kpi.comparison_days,
         "rankings": [
             {
                 "diagnostic": ranking.name,
@@ -232,37 +263,3 @@ def _usable_rankings(view: DataFrame, model: KpiModel, kpis: Sequence[Kpi]) -> l
     computable, _ = split_computable(view, wanted)
     columns = _column_names(view)
     return [ranking for ranking in map(model.ranking, computable) if ranking.dimension in columns]
-
-
-def _with_contributors(
-    groups: DataFrame, cells: DataFrame, rankings: Sequence[Ranking], by: Sequence[str]
-) -> DataFrame:
-    if not rankings:
-        place = "diagnostic string, rank int, member string, value double, display string"
-        return groups.withColumn("contributors", constant([], f"array<struct<{place}>>"))
-    ranked = rank_totals(cells, rankings, by)
-    return _attach(groups, ranked, collect_contributors(), "contributors", by)
-
-
-def _with_comparisons(
-    groups: DataFrame, days: DataFrame | None, kpis: Sequence[Kpi], by: Sequence[str]
-) -> DataFrame:
-    if not kpis:
-        entry = """metric string, window_days int, current_value double, previous_value double,
-            change_pct double, direction string"""
-        return groups.withColumn("comparisons", constant([], f"array<struct<{entry}>>"))
-    formulas = {kpi.name: kpi.formula for kpi in kpis}
-    widths = sorted({kpi.comparison_days for kpi in kpis})
-    values = window_values(days, formulas, "_day", widths, by, of_totals=True)
-    entries = F.collect_list(F.struct("metric", "window_days", *COMPARISON_COLUMNS))
-    return _attach(groups, values, entries, "comparisons", by)
-
-
-def _attach(
-    groups: DataFrame, details: DataFrame, summary: Column, name: str, by: Sequence[str]
-) -> DataFrame:
-    """Add to each group an aggregate of its few detail rows."""
-    summaries = details.groupBy(*by).agg(summary.alias(name))
-    if by:
-        return join_groups(groups, summaries, by, "left")
-    return groups.withColumn(name, summaries.scalar())

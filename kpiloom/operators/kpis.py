@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from kpiloom.functions.literals import constant, identifier
+from kpiloom.functions.literals import constant, identifier, quoted
 from kpiloom.model.formulas import Formula, Ratio, Total, totals_of
 
 Formulas = Mapping[str, Formula]
@@ -55,9 +55,11 @@ def formula_value(formula: Formula, prefix: str = "") -> Column:
 
 def named_value(formulas: Formulas, name: str, prefix: str = "") -> Column:
     """The value of the formula that column ``name`` of a row of totals names; null if none."""
-    values = ", ".join(f"double({_value(formula, prefix)})" for formula in formulas.values())
-    place = F.array_position(constant(list(formulas), "array<string>"), F.col(name))
-    return F.get(F.expr(f"CAST(array({values}) AS array<double>)"), place.cast("int") - 1)
+    cases = " ".join(
+        f"WHEN {quoted(key)} THEN double({_value(formula, prefix)})"
+        for key, formula in formulas.items()
+    )
+    return F.expr(f"CASE {identifier(name)} {cases} END" if formulas else "double(NULL)")
 
 
 def kpi_columns(totals: DataFrame, formulas: Formulas) -> list[Column]:

@@ -48,7 +48,7 @@ def narrate_reports(findings: DataFrame, model: KpiModel, by: Sequence[str] = ()
             "_statement": _statement(),
             "_detail": F.when(
                 F.col("success"),
-                _sentences(_statement(), "business_meaning", "interpretation", _trend()),
+                _sentences(_statement(explained=True), "interpretation", _trend()),
             ),
             "_advice": _advice(),
         }
@@ -118,9 +118,12 @@ def _subject() -> Column:
     return F.expr("regexp_replace(coalesce(label, metric), ' (%|[(].*[)])$', '')")
 
 
-def _statement() -> Column:
+def _statement(explained: bool = False) -> Column:
+    """'X stood at 5, rated Good.', optionally with what X means in brackets."""
+    meaning = F.expr("' (' || trim(TRAILING '.' FROM nullif(business_meaning, '')) || ')'")
+    subject = F.concat_ws("", _subject(), meaning) if explained else _subject()
     rating = F.when(F.col("status") != DESCRIPTIVE, compose(", rated %s", "status")).otherwise("")
-    return F.when(F.col("success"), compose("%s stood at %s%s.", _subject(), "display", rating))
+    return F.when(F.col("success"), compose("%s stood at %s%s.", subject, "display", rating))
 
 
 def _trend() -> Column:

@@ -1,7 +1,6 @@
 """A robust baseline per group, found by repeatedly discarding outliers."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,33 +25,36 @@ def clip_outliers(
     """
     scale = 10 ** rows.schema[column].dataType.scale
     units = (F.col(column) * scale).cast("bigint").alias("units")
-    histogram = checkpoint(rows.where(F.isnotnull(column)).groupBy(*by, units).count())
-    weighted = exact_product("units", "count")
+    counts = rows.where(F.isnotnull(column)).groupBy(*by, units).count()
+    total = exact_product("units", "count")
+    histogram = checkpoint(counts.withColumns({"total": total, "squares": total * F.col("units")}))
+
     statistics = [
         F.expr("sum(count) AS kept"),
-        F.sum(weighted).alias("total"),
-        F.sum(exact_product(weighted, "units")).alias("squares"),
+        F.expr("sum(total) AS total"),
+        F.expr("sum(squares) AS squares"),
         F.expr("min(units) AS lowest"),
         F.expr("max(units) AS highest"),
     ]
     moments = Moments(F.col("kept"), F.col("total"), F.col("squares"))
-    lowest, highest, value = F.col("lowest"), F.col("highest"), F.col("units")
-    unsettled = moments.is_outlier(lowest, deviations) | moments.is_outlier(highest, deviations)
-    survives = value.between(lowest, highest) & ~moments.is_outlier(value, deviations)
-
-    state = histogram.groupBy(*by).agg(*statistics, F.expr("sum(count) AS counted"))
-    finished = []
-    for passes in range(max_passes):
-        state = checkpoint(state.withColumn("unsettled", unsettled))
-        finished.append(state.where("NOT unsettled").withColumn("passes", F.lit(passes)))
-        active = state.where("unsettled")
+    least, greatest = moments.inliers(deviations)
+    cuts = {"low_cut": F.greatest("lowest", least), "high_cut": F.least("highest", greatest)}
+    has_outliers = F.expr("low_cut > lowest OR high_cut < highest")
+
+    start = [F.expr("sum(count) AS counted"), F.expr("0 AS passes")]
+    state = checkpoint(histogram.groupBy(*by).agg(*start, *statistics).withColumns(cuts))
+    for _ in range(max_passes):
+        active = state.where(has_outliers).selectExpr(*by, "counted", "passes + 1 AS passes", *cuts)
         if active.isEmpty():
             break
-        remaining = lookup_join(histogram, active, by, "units", null_safe=True).where(survives)
-        state = remaining.groupBy(*by, "counted").agg(*statistics)
-    else:
-        finished.append(state.withColumns({"unsettled": unsettled, "passes": F.lit(max_passes)}))
-    return reduce(DataFrame.unionByName, finished).select(
+        clipped = (
+            lookup_join(histogram, active, by, "units", null_safe=True)
+            .where("units BETWEEN low_cut AND high_cut")
+            .groupBy(*by, "counted", "passes")
+            .agg(*statistics)
+        )
+        state = checkpoint(state.where(~has_outliers).unionByName(clipped.withColumns(cuts)))
+    return state.select(
         *by,
         "passes",
         "kept",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kpiloom.functions.literals import constant
 from kpiloom.functions.numbers import round_to_hundredths
 from kpiloom.functions.status import direction, percent_change
-from kpiloom.operators.kpis import Formulas, each_metric, merging, named_value, totalling
+from kpiloom.operators.kpis import Formulas, each_metric, named_value, totalling
 
 WEEK = 7
 # Stands in for the dates of an empty view, for which any day gives the same empty result.
@@ -69,23 +69,20 @@ def window_values(
     window_days: Sequence[int] = (WEEK,),
     by: Sequence[str] = (),
     as_of: date | None = None,
-    of_totals: bool = False,
 ) -> DataFrame:
     """Each formula over the latest window of each width and over the window before it.
 
     Returns ``by``, ``window_days``, ``metric`` and ``COMPARISON_COLUMNS``. All widths and
     formulas share one aggregation, which sees only the days that the widest pair covers.
-    With ``of_totals``, the view's rows are daily totals instead of source rows.
     """
-    aggregates = merging if of_totals else totalling
     totals = (
         last_days(view, date_column, 2 * max(window_days), as_of)
         .withColumn("window_days", F.explode(constant(list(window_days), "array<int>")))
         .where("days_ago < 2 * window_days")
         .groupBy(*by, "window_days")
         .agg(
-            *aggregates(formulas.values(), "current_", "days_ago < window_days"),
-            *aggregates(formulas.values(), "previous_", "days_ago >= window_days"),
+            *totalling(formulas.values(), "current_", "days_ago < window_days"),
+            *totalling(formulas.values(), "previous_", "days_ago >= window_days"),
         )
     )
     values = totals.select("*", each_metric(formulas)).select(

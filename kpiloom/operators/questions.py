@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import constant
+from kpiloom.functions.literals import constant, look_up
 from kpiloom.model import KpiModel, Route
 from kpiloom.operators.findings import NO_DATA
 from kpiloom.operators.reports import fact_sheet_text
@@ -47,9 +47,9 @@ def findings_by_rule(findings: DataFrame, model: KpiModel) -> DataFrame:
     for rule, route in enumerate(model.routes, start=1):
         for position, metric in enumerate(route.metrics, start=1):
             uses.setdefault(metric, []).append({"rule": rule, "position": position})
-    rules = constant(uses, "map<string, array<struct<rule int, position int>>>")
+    rules = look_up(uses, "array<struct<rule int, position int>>", "metric")
     successes = findings.where("success").drop("position")
-    return successes.select("*", F.inline(F.try_element_at(rules, "metric")))
+    return successes.select("*", F.inline(rules))
 
 
 def answer_questions(questions: DataFrame, findings: DataFrame, model: KpiModel) -> DataFrame:

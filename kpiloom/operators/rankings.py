@@ -1,15 +1,19 @@
 """Top and bottom contributors. Null values rank last either way; ties go by member, null last."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import constant
+from kpiloom.functions.literals import identifier, look_up, quoted
 from kpiloom.functions.numbers import display
 from kpiloom.functions.text import compose, or_none
-from kpiloom.model import Ranking
-from kpiloom.operators.kpis import by_each, formula_value, merging, named_value, total_up
+from kpiloom.model import Formula, Ranking
+from kpiloom.model.formulas import totals_of
+from kpiloom.operators.kpis import formula_value, named_value, total_up, totalling
+
+UNRANKED = "_unranked"
 
 
 def top_rows(
@@ -41,50 +45,70 @@ def top_contributors(view: DataFrame, ranking: Ranking, by: Sequence[str] = ())
     return rank_members(total_up(view, [ranking.formula], [*by, ranking.dimension]), ranking, by)
 
 
-def ranked_dimensions(rankings: Sequence[Ranking], by: Sequence[str] = ()) -> list[str]:
-    """The distinct columns by which totals must be grouped to feed all these rankings."""
-    return list(dict.fromkeys([*by, *(ranking.dimension for ranking in rankings)]))
-
-
-def rank_totals(
-    totals: DataFrame, rankings: Sequence[Ranking], by: Sequence[str] = ()
+def totals_by_ranking(
+    rows: DataFrame,
+    rankings: Sequence[Ranking],
+    by: Sequence[Column | str],
+    unranked: Sequence[Formula] = (),
 ) -> DataFrame:
-    """Several rankings at once, from totals grouped by ``ranked_dimensions``.
+    """The totals of all rankings in one pass: a row per group, ``diagnostic`` and ``member``.
 
-    Returns ``by``, ``diagnostic``, ``dimension``, ``rank``, ``member`` (as text), ``value`` and
-    ``display``.
+    The same pass totals any ``unranked`` formulas, under the diagnostic ``UNRANKED``.
     """
-    formulas = {ranking.name: ranking.formula for ranking in rankings}
-    on_dimension: dict[str, list[dict]] = {}
-    for ranking in rankings:
-        on_dimension.setdefault(ranking.dimension, []).append(
-            {
-                "diagnostic": ranking.name,
-                "descending": ranking.descending,
-                "places": ranking.limit,
-                "pattern": ranking.pattern,
-            }
-        )
-    entry = "struct<diagnostic string, descending boolean, places int, pattern string>"
-    entries = constant(on_dimension, f"map<string, array<{entry}>>")
-    values = (
-        by_each(totals, list(on_dimension), by)
-        .agg(*merging(formulas.values()))
-        .select("*", F.inline(F.try_element_at(entries, "dimension")))
-        .withColumn("value", named_value(formulas, "diagnostic"))
+    members = {ranking.name: identifier(ranking.dimension) for ranking in rankings}
+    needs = {ranking.name: ranking.formula.totals for ranking in rankings}
+    if unranked:
+        members[UNRANKED], needs[UNRANKED] = "NULL", totals_of(unranked)
+    copies = [F.expr(f"string({member}) AS {identifier(name)}") for name, member in members.items()]
+    aggregates = []
+    for total in totals_of(chain(*needs.values())):
+        users = ", ".join(quoted(name) for name, totals in needs.items() if total in totals)
+        aggregates += totalling([total], where=f"diagnostic IN ({users})")
+    repeated = rows.unpivot("*", copies, "diagnostic", "member")
+    return repeated.groupBy(*by, "diagnostic", "member").agg(*aggregates)
+
+
+def rank_totals(totals: DataFrame, rankings: Sequence[Ranking], by: Sequence[str]) -> DataFrame:
+    """Keep the first places of each ranking in ``totals_by_ranking``.
+
+    Adds ``dimension``, ``rank``, ``value`` and ``display``. A group's one ``UNRANKED`` row passes
+    through, without a value.
+    """
+    rules = {
+        ranking.name: {
+            "dimension": ranking.dimension,
+            "descending": ranking.descending,
+            "places": ranking.limit,
+            "pattern": ranking.pattern,
+        }
+        for ranking in rankings
+    }
+    rule_type = "struct<dimension string, descending boolean, places int, pattern string>"
+    values = totals.withColumns(
+        {
+            "_rule": look_up(rules, rule_type, "diagnostic"),
+            "value": named_value({each.name: each.formula for each in rankings}, "diagnostic"),
+        }
     )
-    order = [F.expr("if(descending, -value, value)").asc_nulls_last(), F.asc_nulls_last("member")]
-    ranked = top_rows(values, [*by, "diagnostic"], order, max(each.limit for each in rankings))
-    shown = display("value", F.col("pattern")).alias("display")
-    return ranked.where("rank <= places").select(
-        *by, "diagnostic", "dimension", "rank", "member", "value", shown
+    best_first = F.expr("if(_rule.descending, -value, value)").asc_nulls_last()
+    limit = max(ranking.limit for ranking in rankings)
+    ranked = top_rows(values, [*by, "diagnostic"], [best_first, F.asc_nulls_last("member")], limit)
+    shown = display("value", F.col("_rule.pattern"))
+    return (
+        ranked.where("_rule IS NULL OR rank <= _rule.places")
+        .withColumns({"dimension": F.col("_rule.dimension"), "display": shown})
+        .drop("_rule")
     )
 
 
 def diagnostics(view: DataFrame, rankings: Sequence[Ranking], by: Sequence[str] = ()) -> DataFrame:
-    """Several rankings within each group from one scan of a view; see ``rank_totals``."""
-    formulas = [ranking.formula for ranking in rankings]
-    return rank_totals(total_up(view, formulas, ranked_dimensions(rankings, by)), rankings, by)
+    """Several rankings within each group, from one scan of a view.
+
+    Returns ``by``, ``diagnostic``, ``dimension``, ``rank``, ``member`` (as text), ``value`` and
+    ``display``.
+    """
+    ranked = rank_totals(totals_by_ranking(view, rankings, by), rankings, by)
+    return ranked.select(*by, "diagnostic", "dimension", "rank", "member", "value", "display")
 
 
 def collect_contributors() -> Column:

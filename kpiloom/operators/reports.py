@@ -9,7 +9,6 @@ from kpiloom.functions.numbers import display
 from kpiloom.functions.status import CRITICAL, WARNING
 from kpiloom.functions.text import collect_in_order, compose, or_none
 from kpiloom.model import KpiModel
-from kpiloom.model.formats import display_pattern
 from kpiloom.operators.periods import window_label
 from kpiloom.operators.rankings import contributors_text
 
@@ -41,13 +40,15 @@ def scorecards(findings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def comparison_text(comparison: Column) -> Column:
-    """Five lines on the recent change of a rate, or 'None' where no change could be computed."""
-    percent = display_pattern("percent")
+    """Five lines on a recent change, or 'None' where none could be computed.
+
+    ``comparison`` is a struct of ``window_days``, a display ``pattern`` and ``COMPARISON_COLUMNS``.
+    """
     block = compose(
         COMPARISON_BLOCK,
         window_label(comparison.window_days),
-        display(comparison.previous_value, percent),
-        display(comparison.current_value, percent),
+        display(comparison.previous_value, comparison.pattern),
+        display(comparison.current_value, comparison.pattern),
         comparison.direction,
         display(comparison.change_pct, "0.0#"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import constant
+from kpiloom.functions.literals import look_up
 from kpiloom.functions.numbers import is_close, is_finite
 from kpiloom.functions.text import compose
 from kpiloom.model import ROWS, KpiModel
@@ -67,7 +67,7 @@ def check_figures(view: DataFrame, model: KpiModel, figures: DataFrame) -> DataF
         .groupBy("_year")
         .agg(*merging(needed))
     )
-    problem = F.try_element_at(constant(problems, "map<string, string>"), "metric")
+    problem = look_up(problems, "string", "metric")
     known = F.col("metric").isin(*model.formulas)
     # The periods hold one row per calendar year, which bounds the broadcast.
     actuals = figures.join(F.broadcast(periods), F.expr("figure_year <=> _year"), "left").select(

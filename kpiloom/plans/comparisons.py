@@ -117,5 +117,6 @@ def _compare_incidents(
 
 
 def _with_text(changes: DataFrame) -> DataFrame:
-    text = comparison_text(F.struct("window_days", *COMPARISON_COLUMNS))
+    pattern = F.lit(BREACH_RATE.pattern).alias("pattern")
+    text = comparison_text(F.struct("window_days", pattern, *COMPARISON_COLUMNS))
     return changes.withColumn("comparison_text", text).drop("window_days", "metric")

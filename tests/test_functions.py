@@ -92,6 +92,7 @@ def test_direction_is_decided_before_rounding_and_the_divisor_keeps_its_sign(spa
 def test_comparison_text_keeps_the_sign_of_a_change_that_rounds_to_zero(spark):
     cases = [(7, 0.499999, 0.5), (30, 0.9, 0.01), (7, 0.5, 0.0)]
     values = frame(spark, "window_days int, current_value double, previous_value double", cases)
+    values = values.withColumn("pattern", F.lit(display_pattern("percent")))
     template = "Window: Last {} Days\nPrevious: {}\nCurrent: {}\nDirection: {}\nChange: {}"
     assert_rows(
         with_change(values).select(comparison_text(F.struct("*"))),

@@ -11,6 +11,7 @@ from kpiloom.operators.kpis import kpi_table, kpi_values
 from kpiloom.operators.periods import compare_periods
 from kpiloom.operators.questions import matching_rule
 from kpiloom.operators.rankings import diagnostics, top_contributors
+from kpiloom.operators.reports import comparison_text
 from kpiloom.operators.validation import NotReleasedError, check_figures, require_approved
 from tests.support import assert_rows, frame
 
@@ -88,7 +89,7 @@ def test_the_grain_is_counted_per_row_and_a_zero_divisor_gives_null(spark):
 
 
 def test_column_and_kpi_names_are_never_read_as_sql(spark):
-    column, name = "a`) FROM x; --", "it's 100%"
+    column, name = "a`) FROM x; --", "it's 100% \\"
     rows = spark.range(4).toDF(column)
     assert_rows(kpi_values(rows, {name: aggregate("AVG", column)}), [(1, name, 1.5)])
 
@@ -103,6 +104,26 @@ def test_windows_include_both_ends_and_whole_days(spark):
     )
 
 
+def test_each_kpi_is_compared_over_its_own_window_and_in_its_own_format(spark):
+    lines = [(date(2024, 1, day), 10.0 * day) for day in (1, 2, 3, 4, 4)]
+    view = frame(spark, "order_date date, sales double", [*lines, (None, 1000.0)])
+    kpis = (
+        replace(RETAIL.kpi("sales"), comparison_days=2),
+        replace(RETAIL.kpi("orders"), comparison_days=1),
+        RETAIL.kpi("profit"),
+    )
+    findings = build_findings(view, replace(RETAIL, kpis=kpis))
+    template = "Window: Last {} Days\nPrevious: {}\nCurrent: {}\nDirection: Increase\nChange: {}"
+    assert_rows(
+        findings.select("value", comparison_text(findings.comparison)),
+        [
+            (1140.0, template.format(2, "₹30.00", "₹110.00", "266.67%")),
+            (6.0, template.format(1, "1", "2", "100.0%")),
+            (None, "None"),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     ("descending", "order"),
     [(True, ["Z", "a", None, "low", "empty"]), (False, ["low", "Z", "a", None, "empty"])],

@@ -75,6 +75,7 @@ def test_all_missing_sections_are_named():
         ({"kpis": {"k": {"type": "calculated", "ratio": ["k", "k"]}}}, "operand"),
         ({"kpis": {"k": {"type": "count", "format": "roman"}}}, "format"),
         ({"kpis": {"k": {"type": "count", "rankings": ["nowhere"]}}}, "ranking"),
+        ({"kpis": {"k": {"type": "count", "comparison_days": "7"}}}, "positive whole number"),
         ({"thresholds": {"tickets": {"good": 1}}}, "lacks: warning"),
         ({"thresholds": {"tickets": {"direction": "up", "good": 1, "warning": 2}}}, "direction"),
         ({"rankings": {"r": {"dimension": "Hours", "measure": "Hours"}}}, "not declared"),
