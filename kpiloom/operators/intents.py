@@ -39,7 +39,7 @@ def predict_tags(questions: DataFrame, votes: DataFrame, output: str) -> DataFra
     terms = _with_terms(questions).select(*kept, "term")
     # Votes are unpacked only once a question's terms are together, so they are never shuffled.
     tallies = (
-        lookup_join(terms, votes, ["domain", "term"], "question_id", "left")
+        lookup_join(terms, votes, ["domain", "term"], "left", spread="question_id")
         .repartition("question_id")
         .select(*kept, F.inline_outer("votes"))
         .groupBy(*kept, "tag")

@@ -1,6 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,51 +12,81 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from kpiloom.functions.literals import identifier
 from kpiloom.operators.frequent import frequent_items
 
+# A table that does not grow with the data is worth broadcasting up to this size, whatever limit
+# the session puts on the others.
+FIXED_SIZE_LIMIT = 10 * 2**20
+BYTES_PER_FIELD = 8
+
 # A key is hot when it alone would fill half a shuffle partition. Below this share, finding keys
 # costs more than it saves, and adaptive execution evens out what is left.
 SMALLEST_HOT_SHARE = 0.001
 SALTS_PER_PARTITION = 4
 # Hot keys show up in any fair sample, so only about this much of the key columns is counted.
-HOT_KEY_SAMPLE_BYTES = 2**22
+HOT_KEY_SAMPLE_BYTES = 4 * 2**20
 SMALLEST_SAMPLE = 0.001
-BYTES_PER_FIELD = 8
 
 
-def star_join(
-    facts: DataFrame,
-    dimensions: Mapping[str, DataFrame],
-    spread: str,
-    how: str = "inner",
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Join facts to each dimension on the key it is listed under; see ``lookup_join``."""
-    joined = facts
-    for key, dimension in dimensions.items():
-        joined = lookup_join(joined, dimension, [key], spread, how, key_source=key_source or facts)
-    return joined
+@dataclass(frozen=True)
+class Star:
+    """The dimensions of a fact table, by the key that joins each.
+
+    ``spread`` is a fact column of many values, and ``fixed_size`` lists the keys whose dimensions
+    do not grow with the facts; see ``lookup_join``.
+    """
+
+    dimensions: Mapping[str, DataFrame]
+    spread: str
+    fixed_size: Collection[str] = ()
+
+    def __getitem__(self, key: str) -> DataFrame:
+        return self.dimensions[key]
+
+    def only(self, key: str) -> Star:
+        return replace(self, dimensions={key: self[key]})
+
+    def replacing(self, **dimensions: DataFrame) -> Star:
+        return replace(self, dimensions={**self.dimensions, **dimensions})
+
+    def join(
+        self, facts: DataFrame, how: str = "inner", key_source: DataFrame | None = None
+    ) -> DataFrame:
+        """Inner- or left-join facts to every dimension in turn."""
+        joined = facts
+        for key, dimension in self.dimensions.items():
+            joined = lookup_join(
+                joined,
+                dimension,
+                [key],
+                how,
+                spread=self.spread,
+                fixed_size=key in self.fixed_size,
+                key_source=key_source or facts,
+            )
+        return joined
 
 
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread: str,
     how: str = "inner",
     *,
+    spread: str,
     null_safe: bool = False,
+    fixed_size: bool = False,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Inner- or left-join many rows to a smaller table, however skewed their keys are.
 
-    The table is broadcast if it passes a size check. Otherwise both sides are shuffled, with the
-    rows of each hot key scattered by a salt and the table's rows for that key repeated to meet
-    them. The salt hashes a row's ``spread`` column with its input partition, which splits up even
-    identical rows and is the same when a task is retried.
+    The table is broadcast if it passes ``fits_broadcast``. Otherwise both sides are shuffled, with
+    the rows of each hot key scattered by a salt and the table's rows for that key repeated to meet
+    them. The salt hashes a row's ``spread`` column with its input partition, so even identical rows
+    go no more than a partition's worth to one place, and a retried task gets the same salts.
 
     ``key_source`` is a cheaper relation with the same keys as ``rows``, in which to find hot keys.
     """
     join = join_groups if null_safe else _join_on_keys
-    if fits_broadcast(table):
+    if fits_broadcast(table, fixed_size):
         return join(rows, F.broadcast(table), keys, how)
 
     partitions = rows.sparkSession._jconf.numShufflePartitions()
@@ -74,13 +107,15 @@ def lookup_join(
     ).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, fixed_size: bool = False) -> bool:
     """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's estimate settles it for small files. It is missing for database tables and far too
     high for aggregates, so a table that fails on the estimate is measured.
     """
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if fixed_size:
+        limit = max(limit, FIXED_SIZE_LIMIT)
     if limit < 0:
         return False
     if _estimated_bytes(table) <= limit:

@@ -48,7 +48,7 @@ def clip_outliers(
         if active.isEmpty():
             break
         clipped = (
-            lookup_join(histogram, active, by, "units", null_safe=True)
+            lookup_join(histogram, active, by, spread="units", null_safe=True)
             .where("units BETWEEN low_cut AND high_cut")
             .groupBy(*by, "counted", "passes")
             .agg(*statistics)

@@ -50,9 +50,7 @@ def between_dates(
     return view.where(F.to_date(date_column).between(start, end))
 
 
-def last_days(
-    view: DataFrame, date_column: str, days: int, as_of: date | None = None
-) -> DataFrame:
+def last_days(view: DataFrame, date_column: str, days: int, as_of: date | None = None) -> DataFrame:
     """The rows of the ``days`` ending on ``as_of``, with their ``days_ago`` from 0.
 
     Without ``as_of``, a first pass over the date and key columns finds the latest date.

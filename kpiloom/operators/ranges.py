@@ -55,7 +55,9 @@ def aggregate_ranges(
         entries = index.withColumnsRenamed(
             {name: f"{end}_{name}" for name in index.columns if name != "level"}
         )
-        answered = lookup_join(answered, entries, ["level", f"{end}_day"], "request_id", "left")
+        answered = lookup_join(
+            answered, entries, ["level", f"{end}_day"], "left", spread="request_id", fixed_size=True
+        )
     combined = answered.selectExpr(
         "request_id",
         "concat(aggregation, '(', measure_name, ')') AS formula",

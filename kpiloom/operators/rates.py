@@ -136,7 +136,7 @@ def drill_down(
         if steps[-1].isEmpty():
             break
         paths = steps[-1].select(start, "path")
-        pockets = lookup_join(cells, paths, [start], "cases", null_safe=True).where(on_path)
+        pockets = lookup_join(cells, paths, [start], spread="cases", null_safe=True).where(on_path)
     return reduce(DataFrame.unionByName, steps).select(
         start,
         F.size("path").alias("step"),

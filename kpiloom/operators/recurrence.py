@@ -29,7 +29,7 @@ def look_back(
     previous = F.coalesce(F.lag(F.struct("_day", "_id")).over(in_order), "_previous")
     too_old = F.count("*").over(_older_than(days, [*by, BLOCK]))
     recent = F.row_number().over(in_order) - 1 - too_old + F.zeroifnull("_recent")
-    return lookup_join(blocks, carried, [*by, "_day", BLOCK], "_id", "left").select(
+    return lookup_join(blocks, carried, [*by, "_day", BLOCK], "left", spread="_id").select(
         *events.columns,
         previous["_id"].alias("previous_id"),
         (F.col("_day") - previous["_day"]).alias("days_since"),

@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import is_day_first, parse_day_first
 from kpiloom.functions.literals import constant
-from kpiloom.operators.joins import star_join
+from kpiloom.operators.joins import Star
 
 
-def count_matches(facts: DataFrame, dimensions: Mapping[str, DataFrame], spread: str) -> DataFrame:
+def count_matches(facts: DataFrame, star: Star) -> DataFrame:
     """Keep every fact row once, adding ``<key>_matches``: its rows in that dimension, or null."""
     counts = {
         key: dimension.groupBy(key).agg(F.count("*").alias(f"{key}_matches"))
-        for key, dimension in dimensions.items()
+        for key, dimension in star.dimensions.items()
     }
-    return star_join(facts, counts, spread, how="left")
+    return star.replacing(**counts).join(facts, "left")
 
 
-def unmatched_rows(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], labels: Mapping[str, str], spread: str
-) -> DataFrame:
+def unmatched_rows(facts: DataFrame, star: Star, labels: Mapping[str, str]) -> DataFrame:
     """The fact rows that an inner star join drops, each with the first ``outcome`` that applies.
 
     ``labels`` names each key in order of precedence, giving 'missing x' and 'unknown x'.
@@ -34,7 +32,7 @@ def unmatched_rows(
             for key, label in labels.items()
         )
     )
-    screened = count_matches(facts, dimensions, spread)
+    screened = count_matches(facts, star)
     return screened.select(*facts.columns, outcome.alias("outcome")).where("outcome IS NOT NULL")
 
 

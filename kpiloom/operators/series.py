@@ -3,18 +3,42 @@
 A group's window is then bounded by the calendar, however many source rows the group had.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import period_number
+from kpiloom.model import Formula, Total
+from kpiloom.operators.kpis import Formulas, kpi_columns, total_up
 from kpiloom.storage.folders import checkpoint
 
 
 def with_period_start(rows: DataFrame, date_column: str, grain: str) -> DataFrame:
-    """Add ``<grain>_start``: the Monday of the week, or the first day of a longer period."""
-    return rows.withColumn(f"{grain}_start", F.trunc(date_column, grain))
+    """Add ``<grain>_start``: the day, the Monday of its week, or the first of a longer period."""
+    start = F.to_date(date_column) if grain == "day" else F.trunc(date_column, grain)
+    return rows.withColumn(f"{grain}_start", start)
+
+
+def period_totals(
+    rows: DataFrame, formulas: Iterable[Formula], date_column: str, grain: str, by: Sequence[str]
+) -> DataFrame:
+    """Totals per group and ``<grain>_start``, leaving out undated rows.
+
+    Those are dropped after aggregating, because a filter before it would parse every date twice.
+    """
+    start = f"{grain}_start"
+    dated = Total("count", start)
+    periods = with_period_start(rows, date_column, grain)
+    return total_up(periods, [*formulas, dated], [*by, start]).where(f"{dated.name} > 0")
+
+
+def kpi_series(
+    rows: DataFrame, formulas: Formulas, date_column: str, grain: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and ``<grain>_start`` that has rows, with one column per KPI."""
+    totals = period_totals(rows, formulas.values(), date_column, grain, by)
+    return totals.select(*by, f"{grain}_start", *kpi_columns(totals, formulas))
 
 
 def days_back(by: Sequence[str], date_column: str, oldest: int, newest: int = 0) -> WindowSpec:

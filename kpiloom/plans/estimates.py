@@ -8,7 +8,7 @@ from kpiloom.operators.sampling import file_position, stratified_sample
 from kpiloom.operators.series import days_back
 from kpiloom.plans.resolution import MINUTES, PERCENTS, resolved_incidents
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import flatten_incidents, incident_view, read_dimensions, sales_view
+from kpiloom.sources.views import flatten_incidents, incident_star, incident_view, sales_view
 from kpiloom.storage.folders import job_folder
 from kpiloom.storage.tables import SnapshotTable
 
@@ -98,10 +98,10 @@ def sampled_breach_preview(
 ) -> DataFrame:
     """Each zone's breach rate, with a 95% margin, from a stored and weighted random sample."""
     facts = read_table(spark, data_dir, "fact_incident").withColumn("fact_row", file_position())
-    dimensions = read_dimensions(spark, data_dir)
-    dimensions["site_id"] = dimensions["site_id"].withColumn("site_row", file_position())
+    star = incident_star(spark, data_dir)
+    star = star.replacing(site_id=star["site_id"].withColumn("site_row", file_position()))
     identity = ["fact_row", "site_row"]
-    rows = flatten_incidents(facts, dimensions).select(
+    rows = flatten_incidents(facts, star).select(
         "zone", "incident_id", "loaded_at", "date", "site_id", "sla_breach_flag", *identity
     )
     output_dir = output_dir or job_folder(spark, "breach_sample", data_dir)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.model import RETAIL, ROWS, TELECOM
-from kpiloom.operators.joins import lookup_join
 from kpiloom.operators.kpis import kpi_table
 from kpiloom.operators.screening import date_text_problem
 from kpiloom.operators.series import with_period_start
@@ -17,10 +16,10 @@ from kpiloom.operators.versions import CurrentVersions
 from kpiloom.sources.tables import check_schema, read_table
 from kpiloom.sources.views import (
     FLAT_COLUMNS,
-    dated_sales,
     flatten_incidents,
-    read_dimensions,
+    incident_star,
     rejected_incidents,
+    sales_view,
 )
 from kpiloom.storage.folders import fresh_folder, job_folder
 from kpiloom.storage.tables import SnapshotTable
@@ -38,13 +37,13 @@ def publish_flat_incidents(
     """
     output_dir = output_dir or job_folder(spark, "flat_incidents", data_dir)
     facts = read_table(spark, data_dir, "fact_incident")
-    dimensions = read_dimensions(spark, data_dir)
-    flat = flatten_incidents(facts, dimensions).select(*FLAT_COLUMNS)
+    star = incident_star(spark, data_dir)
+    flat = flatten_incidents(facts, star).select(*FLAT_COLUMNS)
     published = _store(flat, f"{output_dir}/incidents", "year_month")
-    quarantined = _store(rejected_incidents(facts, dimensions), f"{output_dir}/quarantine")
+    quarantined = _store(rejected_incidents(facts, star), f"{output_dir}/quarantine")
 
     columns = ["outcome", "year_month", "incident_id", "estimated_total_incident_cost"]
-    dated = lookup_join(quarantined, dimensions["date_id"], ["date_id"], "incident_id", "left")
+    dated = star.only("date_id").join(quarantined, "left")
     stored = published.withColumn("outcome", F.lit("published")).select(*columns)
     return (
         stored.unionByName(dated.select(*columns))
@@ -67,7 +66,8 @@ def load_retail_typed(
     """
     check_schema(spark, data_dir, "sales_flat")
     output_dir = output_dir or job_folder(spark, "typed_sales", data_dir)
-    typed = with_period_start(dated_sales(spark, data_dir), "order_date", "month")
+    dated = sales_view(spark, data_dir).where("order_date IS NOT NULL")
+    typed = with_period_start(dated, "order_date", "month")
     loaded = _store(typed, f"{output_dir}/sales", "month_start")
     rejected = (
         read_table(spark, data_dir, "sales_flat")
@@ -113,10 +113,10 @@ def refresh_daily_kpis(
     """
     output_dir = output_dir or fresh_folder(spark, "daily_kpis")
     summary = KpiSummary(spark, output_dir, TELECOM.formulas, ["date", "vendor"])
-    dimensions = read_dimensions(spark, data_dir)
+    star = incident_star(spark, data_dir)
     for load_id, load in numbered_loads(read_table(spark, data_dir, "fact_incident"), cutoffs):
         if not summary.table.has_applied(load_id):
-            summary.add_rows(flatten_incidents(load, dimensions), load_id)
+            summary.add_rows(flatten_incidents(load, star), load_id)
     return summary.read()
 
 

@@ -9,12 +9,12 @@ from kpiloom.functions.flags import yes_flag
 from kpiloom.model import BUILT_IN_MODELS
 from kpiloom.operators.forecasting import forecast_daily_counts
 from kpiloom.operators.intents import learn_votes, predict_tags
-from kpiloom.operators.joins import join_groups, star_join
+from kpiloom.operators.joins import join_groups
 from kpiloom.operators.learning import cluster, predict_chance, predict_typical
 from kpiloom.operators.periods import latest_date
 from kpiloom.operators.versions import latest_versions
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import incident_view, read_dimensions
+from kpiloom.sources.views import incident_star, incident_view
 from kpiloom.storage.folders import checkpoint
 
 FIRST_SCORED_INCIDENT_DAY = date(2024, 6, 1)
@@ -106,18 +106,13 @@ def _split_incidents(
     spark: SparkSession, data_dir: str, score_from: date
 ) -> tuple[DataFrame, DataFrame]:
     """Each dated incident's current version, exactly once: those to learn from, those to score."""
-    dimensions = read_dimensions(spark, data_dir)
+    star = incident_star(spark, data_dir)
     site = F.min(F.struct("state_ut", "site_type")).alias("site")
-    sites_once = dimensions["site_id"].groupBy("site_id").agg(site)
-    dimensions["site_id"] = sites_once.select("site_id", "site.*")
+    sites_once = star["site_id"].groupBy("site_id").agg(site).select("site_id", "site.*")
     facts = read_table(spark, data_dir, "fact_incident")
+    joined = star.replacing(site_id=sites_once).join(latest_versions(facts), "left", facts)
+    breached = yes_flag("sla_breach").alias("breached")
     incidents = checkpoint(
-        star_join(latest_versions(facts), dimensions, "incident_id", "left", facts).select(
-            "incident_id",
-            "date",
-            "resolution_minutes",
-            yes_flag("sla_breach").alias("breached"),
-            *KNOWN_AT_OPENING,
-        )
+        joined.select("incident_id", "date", "resolution_minutes", breached, *KNOWN_AT_OPENING)
     )
     return incidents.where(F.col("date") < score_from), incidents.where(F.col("date") >= score_from)

@@ -7,7 +7,6 @@ from kpiloom.functions.flags import any_unclear, is_yes
 from kpiloom.functions.status import kpi_status
 from kpiloom.functions.text import fold
 from kpiloom.model import BREACH_RATE, TELECOM
-from kpiloom.operators.joins import lookup_join
 from kpiloom.operators.kpis import by_each
 from kpiloom.operators.recurrence import look_back
 from kpiloom.operators.screening import count_matches, list_problems, profile_columns
@@ -17,9 +16,9 @@ from kpiloom.sources.tables import read_table
 from kpiloom.sources.views import (
     YES_NO_COLUMNS,
     flatten_incidents,
+    incident_star,
     incident_view,
     model_view,
-    read_dimensions,
 )
 
 RECURRENCE_DAYS = 30
@@ -48,9 +47,9 @@ def incident_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame
 def repeat_fault_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the operators' repeat-fault flag against each site's actual history of that fault."""
     current = latest_versions(read_table(spark, data_dir, "fact_incident"))
-    calendar = read_table(spark, data_dir, "dim_date")
+    calendar = incident_star(spark, data_dir, ["date_id"])
     located = current.where("site_id IS NOT NULL AND fault_id IS NOT NULL")
-    events = lookup_join(located, calendar, ["date_id"], "incident_id").select(
+    events = calendar.join(located).select(
         "incident_id", "site_id", "fault_id", "date", is_yes("repeat_fault").alias("flagged")
     )
     history = look_back(events, ["site_id", "fault_id"], "date", "incident_id", RECURRENCE_DAYS)
@@ -69,9 +68,9 @@ def reconcile_fact_with_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The view is never built: each fact row is weighted by the number of view rows it would give.
     """
-    dimensions = read_dimensions(spark, data_dir)
-    facts = count_matches(read_table(spark, data_dir, "fact_incident"), dimensions, "incident_id")
-    copies = " * ".join(f"zeroifnull({key}_matches)" for key in dimensions)
+    star = incident_star(spark, data_dir)
+    facts = count_matches(read_table(spark, data_dir, "fact_incident"), star)
+    copies = " * ".join(f"zeroifnull({key}_matches)" for key in star.dimensions)
     days = (
         facts.selectExpr("date_id", f"{copies} AS copies", f"{TOTAL_COST} AS cost")
         .groupBy("date_id")
@@ -97,8 +96,8 @@ def reconcile_fact_with_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's monthly figures as known when the month ended, and after all corrections."""
     facts = read_table(spark, data_dir, "fact_incident")
-    dimensions = read_dimensions(spark, data_dir)
-    pictures = flatten_incidents(month_end_versions(facts), dimensions, facts).selectExpr(
+    star = incident_star(spark, data_dir)
+    pictures = flatten_incidents(month_end_versions(facts), star, facts).selectExpr(
         "trunc(date, 'month') AS month_start",
         "zone",
         "sla_breach_flag",

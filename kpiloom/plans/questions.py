@@ -106,7 +106,7 @@ def analyst_session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     moment = "struct(asked_at, question_id)"
     exits = lines.where("leaves").groupBy("session_id").agg(F.expr(f"min({moment}) AS exit"))
     return (
-        lookup_join(lines, exits, ["session_id"], "question_id", "left")
+        lookup_join(lines, exits, ["session_id"], "left", spread="question_id")
         .withColumn("is_open", F.expr(f"exit IS NULL OR {moment} < exit"))
         .groupBy("session_id")
         .agg(

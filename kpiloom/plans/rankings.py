@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kpiloom.functions.literals import constant
 from kpiloom.model import BREACH_RATE, RETAIL, TELECOM, KpiModel, Ranking
 from kpiloom.model.formats import display_pattern
-from kpiloom.operators.kpis import kpi_table
 from kpiloom.operators.rankings import (
     collect_contributors,
     contributors_text,
@@ -14,7 +13,7 @@ from kpiloom.operators.rankings import (
     headline_text,
     top_contributors,
 )
-from kpiloom.operators.series import earlier, with_period_start
+from kpiloom.operators.series import earlier, kpi_series
 from kpiloom.plans.domains import for_each_domain
 from kpiloom.sources.views import incident_view, model_view, sales_view
 
@@ -103,16 +102,16 @@ def contributor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly league table of vendors by breach rate in each state, with places moved."""
-    months = with_period_start(incident_view(spark, data_dir), "date", "month")
-    rates = kpi_table(
-        months, TELECOM.only(BREACH_RATE.name).formulas, ["state_ut", "month_start", "vendor"]
-    )
+    contestant = ["state_ut", "vendor"]
+    formulas = TELECOM.only(BREACH_RATE.name).formulas
+    series = kpi_series(incident_view(spark, data_dir), formulas, "date", "month", contestant)
+    rates = series.select("state_ut", "month_start", "vendor", BREACH_RATE.name)
     league = Window.partitionBy("state_ut", "month_start").orderBy(
         F.desc(BREACH_RATE.name), F.asc_nulls_last("vendor")
     )
     return (
         rates.withColumn("rank", F.row_number().over(league))
-        .withColumn("previous_rank", earlier("rank", ["state_ut", "vendor"], "month"))
+        .withColumn("previous_rank", earlier("rank", contestant, "month"))
         .withColumn("movement", F.expr("previous_rank - rank"))
     )
 

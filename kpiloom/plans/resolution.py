@@ -29,7 +29,7 @@ def severity_weighted_resolution(spark: SparkSession, data_dir: str) -> DataFram
     mean_minutes = ratio(F.sum("minutes"), F.sum("n"))
     norms = checkpoint(cells.groupBy("severity").agg(mean_minutes.alias("norm")))
     return (
-        lookup_join(cells, norms, ["severity"], "site_id", null_safe=True)
+        lookup_join(cells, norms, ["severity"], spread="site_id", null_safe=True)
         .groupBy("site_id")
         .agg(
             F.expr("sum(n) AS resolved"),

@@ -8,14 +8,24 @@ from kpiloom.functions.moments import Moments
 from kpiloom.functions.numbers import exact_product, ratio
 from kpiloom.functions.status import CRITICAL, kpi_status, percent_change
 from kpiloom.model import BREACH_RATE, RETAIL, TELECOM
-from kpiloom.operators.kpis import kpi_columns, kpi_table, total_up
+from kpiloom.operators.kpis import kpi_columns
 from kpiloom.operators.periods import with_change
 from kpiloom.operators.rates import count_hits
-from kpiloom.operators.series import days_back, earlier, fill_days, periods_back, with_period_start
+from kpiloom.operators.series import (
+    days_back,
+    earlier,
+    fill_days,
+    kpi_series,
+    period_totals,
+    periods_back,
+    with_period_start,
+)
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import dated_sales, incident_view
+from kpiloom.sources.views import incident_view, sales_view
 from kpiloom.storage.folders import checkpoint
 
+SALES = RETAIL.kpi("sales").formula
+PROFIT = RETAIL.kpi("profit").formula
 BASELINE_DAYS = 28
 ABNORMAL_DEVIATIONS = 3
 
@@ -23,9 +33,8 @@ ABNORMAL_DEVIATIONS = 3
 def telecom_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's KPIs at the model's time grain, with its breach status and the one before."""
     grain, by = TELECOM.time_grain, ["state_ut"]
-    periods = with_period_start(incident_view(spark, data_dir), TELECOM.date_column, grain)
     return (
-        kpi_table(periods, TELECOM.formulas, [*by, f"{grain}_start"])
+        kpi_series(incident_view(spark, data_dir), TELECOM.formulas, "date", grain, by)
         .withColumn("status", kpi_status(BREACH_RATE))
         .withColumn("previous_status", earlier("status", by, grain))
     )
@@ -33,51 +42,46 @@ def telecom_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's weekly KPIs, with its sales over that and the three calendar weeks before."""
-    keys = ["country", "week_start"]
-    weeks = with_period_start(dated_sales(spark, data_dir), "order_date", "week")
-    totals = total_up(weeks, RETAIL.formulas.values(), keys)
-    moving = F.sum(RETAIL.kpi("sales").formula.name).over(periods_back(["country"], "week", 3))
-    return totals.select(
-        *keys, *kpi_columns(totals, RETAIL.formulas), moving.cast("double").alias("sales_4_weeks")
-    )
+    by, formulas = ["country"], RETAIL.formulas
+    totals = period_totals(sales_view(spark, data_dir), formulas.values(), "order_date", "week", by)
+    moving = F.sum(SALES.name).over(periods_back(by, "week", 3)).cast("double")
+    kpis = kpi_columns(totals, formulas)
+    return totals.select(*by, "week_start", *kpis, moving.alias("sales_4_weeks"))
 
 
 def retail_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's sales and profit against the same month a year earlier."""
     by, formulas = ["market", "category"], RETAIL.only("sales", "profit").formulas
-    months = with_period_start(dated_sales(spark, data_dir), "order_date", "month")
+    series = kpi_series(sales_view(spark, data_dir), formulas, "order_date", "month", by)
     priors = {f"prior_{name}": earlier(name, by, "month", 12) for name in formulas}
     changes = {
         f"{name}_change_pct": percent_change(F.col(name), F.col(f"prior_{name}"))
         for name in formulas
     }
-    series = kpi_table(months, formulas, [*by, "month_start"])
     return series.withColumns(priors).withColumns(changes)
 
 
 def retail_period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-, quarter- and year-to-date sales, and year-to-date margin, by market and day."""
-    daily = (
-        dated_sales(spark, data_dir)
-        .groupBy("market", F.col("order_date").alias("order_day"))
-        .agg(F.expr("sum(sales) AS sales"), F.expr("sum(profit) AS profit"))
-        .withColumns({part: F.trunc("order_day", part) for part in ("year", "quarter", "month")})
-    )
-    # Quarters and months nest in years, so all three windows share one shuffle.
+    lines, by = sales_view(spark, data_dir), ["market"]
+    daily = period_totals(lines, [SALES, PROFIT], "order_date", "day", by)
+    for grain in ("year", "quarter", "month"):
+        daily = with_period_start(daily, "day_start", grain)
+    # Quarters and months nest in years, so all three windows share the yearly one's shuffle.
     year, quarter, month = (
-        Window.partitionBy("market", "year", *within).orderBy("order_day")
-        for within in ([], ["quarter"], ["month"])
+        Window.partitionBy(*by, "year_start", *within).orderBy("day_start")
+        for within in ([], ["quarter_start"], ["month_start"])
     )
     yearly = daily.withColumns(
-        {"ytd_sales": F.sum("sales").over(year), "ytd_profit": F.sum("profit").over(year)}
+        {"ytd_sales": F.sum(SALES.name).over(year), "ytd_profit": F.sum(PROFIT.name).over(year)}
     )
     return yearly.select(
-        "market",
-        "order_day",
-        F.expr("double(sales) AS day_sales"),
-        F.sum("sales").over(month).cast("double").alias("mtd_sales"),
-        F.sum("sales").over(quarter).cast("double").alias("qtd_sales"),
-        F.expr("double(ytd_sales) AS ytd_sales"),
+        *by,
+        F.col("day_start").alias("order_day"),
+        F.col(SALES.name).cast("double").alias("day_sales"),
+        F.sum(SALES.name).over(month).cast("double").alias("mtd_sales"),
+        F.sum(SALES.name).over(quarter).cast("double").alias("qtd_sales"),
+        F.col("ytd_sales").cast("double"),
         ratio("ytd_profit", "ytd_sales").alias("ytd_margin"),
     )
 
@@ -85,9 +89,8 @@ def retail_period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_per_incident_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per incident, month on month, for each vendor and technology."""
     by = ["vendor", "technology"]
-    months = with_period_start(incident_view(spark, data_dir), "date", "month")
     unit_cost = {"current_value": TELECOM.kpi("cost_per_incident").formula}
-    series = kpi_table(months, unit_cost, [*by, "month_start"])
+    series = kpi_series(incident_view(spark, data_dir), unit_cost, "date", "month", by)
     return with_change(series.withColumn("previous_value", earlier("current_value", by, "month")))
 
 

@@ -5,16 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.model import RETAIL, TELECOM, KpiModel
-from kpiloom.operators.joins import star_join
 from kpiloom.operators.periods import WEEK
 from kpiloom.sources.recent import incidents_in_range, recent_incidents
 from kpiloom.sources.tables import read_table
 from kpiloom.sources.views import (
     FLAT_COLUMNS,
     YES_NO_COLUMNS,
+    incident_star,
     incident_view,
     model_view,
-    read_dimensions,
     register_view,
     sales_view,
     with_flags,
@@ -44,7 +43,7 @@ def model_extract(spark: SparkSession, data_dir: str, model: KpiModel = TELECOM)
 def incident_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, where and on whose equipment each incident row happened: its three keys resolved."""
     facts = read_table(spark, data_dir, "fact_incident")
-    joined = star_join(facts, read_dimensions(spark, data_dir), spread="incident_id")
+    joined = incident_star(spark, data_dir).join(facts)
     place = ["site_id", "state_ut", "city"]
     return joined.select("incident_id", "date", *place, "vendor", "technology")
 

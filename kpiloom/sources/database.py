@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
-from kpiloom.storage.folders import Location, fresh_folder, is_single_process
+from kpiloom.storage.folders import Location, OwnFolder, is_single_process, shared_folder
 
 URL_SETTING = "spark.kpiloom.database.url"
 
@@ -74,17 +74,18 @@ class Database:
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new Derby database inside this process, for trying jobs out without a server.
 
-    Other processes cannot open it, so it needs a local session. It is shut down on leaving the
-    block: checkpoint or write what you read from it before then.
+    Other processes cannot open it, so it needs a local session. It is gone on leaving the block:
+    checkpoint or write what you read from it before then.
     """
-    folder = Location(spark, fresh_folder(spark, "embedded_database"))
-    address = urlparse(folder.path)
+    parent = Location(spark, f"{shared_folder(spark)}/kpiloom/embedded_databases")
+    address = urlparse(parent.path)
     if not is_single_process(spark) or address.scheme not in ("", "file"):
         raise RuntimeError(f"An embedded database needs a local session; set {URL_SETTING}")
-    folder.make_folder()
+    parent.make_folder()
+    folder = OwnFolder(parent, "database")
     java = spark._jvm.java
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{address.path}/log")
-    url = f"jdbc:derby:{address.path}/data"
+    url = f"jdbc:derby:{address.path}/{folder.name}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield Database(spark, url)
@@ -94,3 +95,4 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         except Py4JJavaError as signal:
             if signal.java_exception.getSQLState() != DERBY_SHUT_DOWN:
                 raise
+        folder.remove()

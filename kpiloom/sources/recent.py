@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.operators.joins import fits_broadcast
+from kpiloom.operators.joins import Star, fits_broadcast
 from kpiloom.operators.periods import ANY_DAY, between_dates, latest_date
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import Dimensions, flatten_incidents, read_dimensions, with_order_dates
+from kpiloom.sources.views import flatten_incidents, incident_star, with_order_dates
 
 # How far back from the newest fact row to look first for one that joins to all dimensions.
 PROBE_DAYS = 7
@@ -24,7 +24,7 @@ MAX_LITERAL_IDS = 1000
 def incidents_in_range(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """The rows of the incident view dated from ``start`` to ``end``, both included."""
     facts = read_table(spark, data_dir, "fact_incident")
-    return _flatten_range(facts, read_dimensions(spark, data_dir), start, end)
+    return _flatten_range(facts, incident_star(spark, data_dir), start, end)
 
 
 def recent_incidents(
@@ -32,9 +32,9 @@ def recent_incidents(
 ) -> tuple[DataFrame, date]:
     """The view's rows of the ``days`` up to ``as_of``, by default the latest; and that date."""
     facts = read_table(spark, data_dir, "fact_incident")
-    dimensions = read_dimensions(spark, data_dir)
-    as_of = as_of or _latest_incident_day(facts, dimensions) or ANY_DAY
-    return _flatten_range(facts, dimensions, _days_up_to(as_of, days)[0], as_of), as_of
+    star = incident_star(spark, data_dir)
+    as_of = as_of or _latest_incident_day(facts, star) or ANY_DAY
+    return _flatten_range(facts, star, _days_up_to(as_of, days)[0], as_of), as_of
 
 
 def recent_sales(
@@ -53,21 +53,21 @@ def _days_up_to(last: date, days: int) -> list[date]:
     return [date.fromordinal(number) for number in range(max(end - days, 1), end)]
 
 
-def _flatten_range(facts: DataFrame, dimensions: Dimensions, start: date, end: date) -> DataFrame:
-    calendar = between_dates(dimensions["date_id"], "date", start, end)
+def _flatten_range(facts: DataFrame, star: Star, start: date, end: date) -> DataFrame:
+    calendar = between_dates(star["date_id"], "date", start, end)
     ids = [row.date_id for row in calendar.select("date_id").take(MAX_LITERAL_IDS + 1)]
     if len(ids) <= MAX_LITERAL_IDS:
         facts = facts.where(F.expr(f"date_id IN ({', '.join(map(str, ids)) or 'NULL'})"))
-    return flatten_incidents(facts, {**dimensions, "date_id": calendar})
+    return flatten_incidents(facts, star.replacing(date_id=calendar))
 
 
-def _latest_incident_day(facts: DataFrame, dimensions: Dimensions) -> date | None:
+def _latest_incident_day(facts: DataFrame, star: Star) -> date | None:
     """Where joining sites takes a shuffle, try the newest days before shuffling all history."""
-    if not fits_broadcast(dimensions["site_id"]):
-        newest = latest_date(flatten_incidents(facts, {"date_id": dimensions["date_id"]}), "date")
+    if not fits_broadcast(star["site_id"]):
+        newest = latest_date(star.only("date_id").join(facts), "date")
         if newest is None:
             return None
-        probe = _flatten_range(facts, dimensions, _days_up_to(newest, PROBE_DAYS)[0], newest)
+        probe = _flatten_range(facts, star, _days_up_to(newest, PROBE_DAYS)[0], newest)
         if found := latest_date(probe, "date"):
             return found
-    return latest_date(flatten_incidents(facts, dimensions), "date")
+    return latest_date(flatten_incidents(facts, star), "date")

@@ -1,6 +1,6 @@
 """The flat views that KPI models read: incidents joined to their dimensions, and order lines."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from kpiloom.functions.dates import parse_date, parse_day_first
 from kpiloom.functions.flags import yes_flag
 from kpiloom.model import RETAIL, TELECOM, KpiModel
-from kpiloom.operators.joins import star_join
+from kpiloom.operators.joins import Star
 from kpiloom.operators.screening import unmatched_rows
 from kpiloom.sources.database import Database, is_database_url
 from kpiloom.sources.tables import read_table, table_path
 from kpiloom.storage.folders import Location
 
-Dimensions = Mapping[str, DataFrame]
-
 # Sites come last: theirs is the one join that may need a shuffle, and by then date filters apply.
 DIMENSION_TABLES = {
     "date_id": "dim_date",
@@ -37,9 +35,12 @@ FLAT_COLUMNS = """
 """.split()
 
 
-def read_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three dimensions of an incident, by the key that joins them."""
-    return {key: read_table(spark, data_dir, table) for key, table in DIMENSION_TABLES.items()}
+def incident_star(
+    spark: SparkSession, data_dir: str, keys: Iterable[str] = tuple(DIMENSION_TABLES)
+) -> Star:
+    """The dimensions of an incident. Only the list of sites grows with the network."""
+    tables = {key: read_table(spark, data_dir, DIMENSION_TABLES[key]) for key in keys}
+    return Star(tables, spread="incident_id", fixed_size=("date_id", "vendortech_id"))
 
 
 def with_flags(facts: DataFrame) -> DataFrame:
@@ -51,26 +52,26 @@ def with_flags(facts: DataFrame) -> DataFrame:
 
 
 def flatten_incidents(
-    facts: DataFrame, dimensions: Dimensions, key_source: DataFrame | None = None
+    facts: DataFrame, star: Star, key_source: DataFrame | None = None
 ) -> DataFrame:
     """Inner-join incidents to their dimensions and derive their flags.
 
     A row with a null or unknown key drops out, and a key listed twice doubles its rows. Where
     ``facts`` are costly to compute, ``key_source`` names the stored rows they come from.
     """
-    return star_join(with_flags(facts), dimensions, spread="incident_id", key_source=key_source)
+    return star.join(with_flags(facts), key_source=key_source)
 
 
-def rejected_incidents(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+def rejected_incidents(facts: DataFrame, star: Star) -> DataFrame:
     """The rows that ``flatten_incidents`` drops, unchanged, with the reason as ``outcome``."""
     labels = {"date_id": "date", "site_id": "site", "vendortech_id": "vendor"}
-    return unmatched_rows(facts, dimensions, labels, spread="incident_id")
+    return unmatched_rows(facts, star, labels)
 
 
 def incident_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered incident row with its date, site, equipment and flags."""
     facts = read_table(spark, data_dir, "fact_incident")
-    return flatten_incidents(facts, read_dimensions(spark, data_dir))
+    return flatten_incidents(facts, incident_star(spark, data_dir))
 
 
 def with_order_dates(lines: DataFrame) -> DataFrame:
@@ -83,11 +84,6 @@ def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_order_dates(read_table(spark, data_dir, "sales_flat"))
 
 
-def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines that can be placed on the calendar."""
-    return sales_view(spark, data_dir).where("order_date IS NOT NULL")
-
-
 def model_view(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
     """The relation that a model names.
 

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from kpiloom.operators.joins import Star
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import Dimensions, read_dimensions, sales_view
+from kpiloom.sources.views import incident_star, sales_view
 from kpiloom.storage.folders import fresh_folder
 from kpiloom.storage.tables import read_appended
 from kpiloom.streaming import incidents, retail
@@ -102,11 +103,11 @@ def _replay_incidents(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
-    job: Callable[[DataFrame, Dimensions, str], DataStreamWriter],
+    job: Callable[[DataFrame, Star, str], DataStreamWriter],
     columns: Sequence[str] = ("*",),
 ) -> str:
     """Run a job over the fact table in no particular order, and return where it wrote."""
     output_dir = output_dir or fresh_folder(spark, job.__name__)
-    bound = partial(job, dimensions=read_dimensions(spark, data_dir), output_dir=output_dir)
+    bound = partial(job, star=incident_star(spark, data_dir), output_dir=output_dir)
     replay(spark, data_dir, "fact_incident", columns, output_dir, bound)
     return output_dir

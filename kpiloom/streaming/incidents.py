@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kpiloom.functions.status import kpi_status
 from kpiloom.model import BREACH_RATE, ROWS, TELECOM, Total
+from kpiloom.operators.joins import Star
 from kpiloom.operators.kpis import total_up
 from kpiloom.operators.periods import WEEK
 from kpiloom.operators.summaries import KpiSummary
@@ -18,7 +19,6 @@ from kpiloom.operators.versions import CurrentVersions
 from kpiloom.sources.views import (
     DIMENSION_TABLES,
     FLAT_COLUMNS,
-    Dimensions,
     flatten_incidents,
     rejected_incidents,
 )
@@ -31,16 +31,14 @@ BREACH_INPUTS = ("incident_id", "loaded_at", *DIMENSION_TABLES, "sla_breach")
 KPI_INPUTS = (*BREACH_INPUTS, "severity", *TELECOM.measures)
 
 
-def append_flat_incidents(
-    incidents: DataFrame, dimensions: Dimensions, output_dir: str
-) -> DataStreamWriter:
+def append_flat_incidents(incidents: DataFrame, star: Star, output_dir: str) -> DataStreamWriter:
     """Append each version once to ``incidents``, joined, or else to ``quarantine``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
         passed = checkpoint(batch)
-        flat = flatten_incidents(passed, dimensions).select(*FLAT_COLUMNS, "loaded_at")
+        flat = flatten_incidents(passed, star).select(*FLAT_COLUMNS, "loaded_at")
         append_once(flat, f"{output_dir}/incidents", batch_id)
-        append_once(rejected_incidents(passed, dimensions), f"{output_dir}/quarantine", batch_id)
+        append_once(rejected_incidents(passed, star), f"{output_dir}/quarantine", batch_id)
 
     return each_batch(incidents.dropDuplicates(["incident_id", "loaded_at"]), append, output_dir)
 
@@ -51,14 +49,12 @@ def daily_kpis(spark: SparkSession, output_dir: str) -> KpiSummary:
     return KpiSummary(spark, f"{output_dir}/kpis", TELECOM.formulas, ["date", "zone"], status)
 
 
-def update_daily_kpis(
-    incidents: DataFrame, dimensions: Dimensions, output_dir: str
-) -> DataStreamWriter:
+def update_daily_kpis(incidents: DataFrame, star: Star, output_dir: str) -> DataStreamWriter:
     """Keep the KPIs and breach status of every day and zone current."""
     summary = daily_kpis(incidents.sparkSession, output_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        summary.add_rows(flatten_incidents(batch, dimensions), batch_id)
+        summary.add_rows(flatten_incidents(batch, star), batch_id)
 
     return each_batch(incidents.select(*KPI_INPUTS), update, output_dir)
 
@@ -74,9 +70,7 @@ def sliding_rates(spark: SparkSession, output_dir: str) -> KpiSummary:
     return KpiSummary(spark, f"{output_dir}/rates", formulas, ["state_ut", "window_end"], status)
 
 
-def update_sliding_rates(
-    incidents: DataFrame, dimensions: Dimensions, output_dir: str
-) -> DataStreamWriter:
+def update_sliding_rates(incidents: DataFrame, star: Star, output_dir: str) -> DataStreamWriter:
     """Keep each state's breach rate current over seven-day windows that advance daily.
 
     A batch is reduced to days first, so that days and not incidents are copied into the windows.
@@ -85,7 +79,7 @@ def update_sliding_rates(
     window_ends = F.explode(F.sequence("date", F.date_add("date", WEEK - 1)))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = total_up(flatten_incidents(batch, dimensions), summary.totals, ["state_ut", "date"])
+        days = total_up(flatten_incidents(batch, star), summary.totals, ["state_ut", "date"])
         summary.add_totals(days.withColumn("window_end", window_ends), batch_id)
 
     return each_batch(incidents.select(*BREACH_INPUTS), update, output_dir)
@@ -96,9 +90,7 @@ def corrected_kpis(spark: SparkSession, output_dir: str) -> KpiSummary:
     return KpiSummary(spark, f"{output_dir}/kpis", TELECOM.formulas, ["year_month", "severity"])
 
 
-def update_corrected_kpis(
-    incidents: DataFrame, dimensions: Dimensions, output_dir: str
-) -> DataStreamWriter:
+def update_corrected_kpis(incidents: DataFrame, star: Star, output_dir: str) -> DataStreamWriter:
     """Keep monthly KPIs right while each correction replaces its incident's earlier version.
 
     The KPIs are committed before the versions. After a stop between the two, the repeated batch
@@ -110,7 +102,7 @@ def update_corrected_kpis(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         def restate(changes: DataFrame) -> None:
-            summary.add_changes(flatten_incidents(changes, dimensions), "sign", batch_id)
+            summary.add_changes(flatten_incidents(changes, star), "sign", batch_id)
 
         versions.merge(batch, batch_id, before_commit=restate)
 

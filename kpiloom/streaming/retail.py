@@ -65,7 +65,7 @@ def append_answers(questions: DataFrame, sales: DataFrame, output_dir: str) -> D
     routed = route_questions(questions, RETAIL, day_before.alias("order_date"))
     value = named_value(RETAIL.formulas, "metric", "running_")
     answers = (
-        lookup_join(routed, to_date, ["order_date"], "question_id", "left")
+        lookup_join(routed, to_date, ["order_date"], "left", spread="question_id", fixed_size=True)
         .withColumn("metric", F.explode_outer(rule_metrics(RETAIL)))
         .select("question_id", "metric", value.alias("value"))
     )

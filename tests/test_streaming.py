@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from kpiloom.sources.schemas import SCHEMAS
 from kpiloom.sources.tables import stream_table
-from kpiloom.sources.views import read_dimensions
+from kpiloom.sources.views import incident_star
 from kpiloom.storage.tables import read_appended
 from kpiloom.streaming import backfills, backfills_sql, incidents
 from kpiloom.streaming.alerts import SiteAlerts
@@ -76,8 +76,8 @@ def test_copies_are_dropped_however_late_and_strays_are_quarantined(
     spark, deliver, empty_dir, tmp_path
 ):
     output = f"{tmp_path}/out"
-    dimensions = read_dimensions(spark, empty_dir)
-    job = partial(incidents.append_flat_incidents, dimensions=dimensions, output_dir=output)
+    star = incident_star(spark, empty_dir)
+    job = partial(incidents.append_flat_incidents, star=star, output_dir=output)
     early = [incident(1), incident(2, site_id=999), incident(3, date_id=None, site_id=None)]
     deliver([*early, incident(4, date(2025, 1, 1))], job)
     deliver([*early, incident(1, loaded_at=datetime(2023, 1, 2))], job)
@@ -91,8 +91,8 @@ def test_a_correction_withdraws_its_predecessor_and_a_stale_one_is_ignored(
     spark, deliver, empty_dir, tmp_path
 ):
     output = f"{tmp_path}/out"
-    dimensions = read_dimensions(spark, empty_dir)
-    job = partial(incidents.update_corrected_kpis, dimensions=dimensions, output_dir=output)
+    star = incident_star(spark, empty_dir)
+    job = partial(incidents.update_corrected_kpis, star=star, output_dir=output)
 
     def months():
         stored = incidents.corrected_kpis(spark, output).read()
