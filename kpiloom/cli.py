@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -36,6 +37,8 @@ def jobs() -> dict[str, Callable]:
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("kpiloom").setLevel(logging.INFO)
     try:
         arguments.handle(arguments)
     except (ModelError, NotReleasedError) as error:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 DAY_FIRST = "dd-MM-yyyy"
 DAY_FIRST_SHAPE = r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+DAYS_IN = {"day": 1, "week": 7}
 MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 
@@ -26,7 +27,7 @@ def parse_date(text: Column, pattern: str | None = None) -> Column:
 
 
 def period_number(period_start: Column | str, grain: str) -> Column:
-    """Numbers weeks, months, quarters or years so that neighbours differ by one."""
-    if grain == "week":
-        return F.floor(F.unix_date(period_start) / 7)
+    """Numbers days, weeks, months, quarters or years so that neighbours differ by one."""
+    if grain in DAYS_IN:
+        return F.floor(F.unix_date(period_start) / DAYS_IN[grain])
     return F.floor((F.year(period_start) * 12 + F.month(period_start) - 1) / MONTHS_IN[grain])

@@ -4,6 +4,10 @@ from dataclasses import dataclass, replace
 
 from kpiloom.model.formulas import Formula
 
+# The values that a model file may use.
+KPI_TYPES = ("count", "sum", "average", "rate", "calculated")
+TIME_GRAINS = ("day", "week", "month", "quarter", "year")
+LOWER_IS_BETTER = "lower_is_better"
 THEMES = ("financial", "operational", "supporting")
 
 

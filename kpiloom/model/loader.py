@@ -7,16 +7,24 @@ from importlib.resources import files
 from pathlib import Path
 from typing import Any
 
-from kpiloom.model.definition import THEMES, Headline, Kpi, KpiModel, Ranking, Route, Threshold
+from kpiloom.model.definition import (
+    KPI_TYPES,
+    LOWER_IS_BETTER,
+    THEMES,
+    TIME_GRAINS,
+    Headline,
+    Kpi,
+    KpiModel,
+    Ranking,
+    Route,
+    Threshold,
+)
 from kpiloom.model.formats import DEFAULT_CURRENCY, PATTERNS, display_pattern
 from kpiloom.model.formulas import AGGREGATIONS, ROWS, Formula, Ratio, Total, aggregate
 
 Section = Mapping[str, Any]
 
 SECTIONS = ("project", "dataset", "database", "dimensions", "measures", "kpis")
-KPI_TYPES = ("count", "sum", "average", "rate", "calculated")
-TIME_GRAINS = ("week", "month", "quarter", "year")
-LOWER_IS_BETTER = "lower_is_better"
 BUILT_IN_NAMES = ("telecom", "retail")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kpiloom.functions.literals import look_up
 from kpiloom.functions.text import compose
 from kpiloom.model import ROWS, Formula, KpiModel, Total, aggregate
-from kpiloom.model.loader import KPI_TYPES
+from kpiloom.model.definition import KPI_TYPES
 from kpiloom.operators.kpis import kpi_values
 
 UNDECLARED = "Column '%s' is not declared."

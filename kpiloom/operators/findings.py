@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from kpiloom.functions.literals import constant, look_up, quoted
 from kpiloom.functions.numbers import display
 from kpiloom.functions.status import DESCRIPTIVE, classify
-from kpiloom.functions.text import compose, fill_placeholders
-from kpiloom.model import ROWS, Kpi, KpiModel, Ranking
-from kpiloom.model.loader import LOWER_IS_BETTER
+from kpiloom.functions.text import fill_placeholders
+from kpiloom.model import ROWS, Formula, Kpi, KpiModel, Ranking
 from kpiloom.operators.kpis import (
     Formulas,
     each_metric,
@@ -80,55 +79,6 @@ def contributors_to(ranking: str) -> Column:
     return F.get(F.filter("diagnostics", lambda d: d.diagnostic == ranking), 0).contributors
 
 
-def classify_by_rules(values: DataFrame, rules: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Add ``status`` and ``finding`` to KPI values, from a table with one rule per metric.
-
-    Rules have ``metric``, ``direction``, ``good`` and ``warning``. A rule that cannot be applied
-    is reported as such rather than guessed at.
-    """
-    usable = (F.col("direction") == LOWER_IS_BETTER) & F.expr(
-        "good IS NOT NULL AND warning IS NOT NULL AND NOT isnan(good) AND NOT isnan(warning)"
-    )
-    # Metric is the key of the rules, so no more rows are broadcast than there are metrics.
-    relevant = rules.where(F.col("metric").isin(*metrics)).select(
-        "metric", "good", "warning", usable.eqNullSafe(True).alias("usable")
-    )
-    status = classify(F.col("value"), F.col("good"), F.col("warning"))
-    sentence = F.concat("metric", F.lit(" is currently classified as "), status, F.lit("."))
-    no_rule, is_usable = F.isnull("usable"), F.col("usable")
-    return values.join(F.broadcast(relevant), "metric", "left").select(
-        *values.columns,
-        F.when(no_rule, "Not Configured")
-        .when(is_usable, status)
-        .otherwise("Invalid Rule")
-        .alias("status"),
-        F.when(no_rule, "No business rule defined.").when(is_usable, sentence).alias("finding"),
-    )
-
-
-def unknown_kpi(metric: str) -> Column:
-    return compose("Unknown KPI: '%s'", metric)
-
-
-def serve_requests(requests: DataFrame, findings: DataFrame) -> DataFrame:
-    """Answer each element of each request's ``metric_names`` with its finding or an error.
-
-    ``findings`` must be ungrouped: it then has one row per KPI of the model and is broadcast, so
-    the requests are never shuffled. ``position`` becomes the element's place in its request.
-    """
-    names = requests.select("*", F.posexplode("metric_names").alias("position", "metric"))
-    served = names.drop("metric_names").join(
-        F.broadcast(findings.drop("position")), "metric", "left"
-    )
-    return served.withColumns(
-        {
-            "position": F.expr("position + 1"),
-            "error": F.when(F.isnull("success"), unknown_kpi("metric")).otherwise(F.col("error")),
-            "success": F.expr("success IS TRUE"),
-        }
-    )
-
-
 def _summarise(
     view: DataFrame,
     date_column: str,
@@ -145,6 +95,8 @@ def _summarise(
     if not rankings and not compared:
         return view.groupBy(*by).agg(*totalling(needed), *date_span(day), contributors)
 
+    # The KPIs' own totals ride along with the rankings', split by day. Each day is alone in its
+    # ranking window, so all days pass the rank limit and reach the final aggregation.
     unranked = f"diagnostic = {quoted(UNRANKED)}"
     unranked_day = F.expr(f"if({unranked}, _day, NULL) AS _day")
     cells = totals_by_ranking(view.withColumn("_day", day), rankings, [*by, unranked_day], needed)
@@ -161,8 +113,8 @@ def _summarise(
     return cells.groupBy(*by).agg(*aggregates)
 
 
-def _by_window(compared: Sequence[Kpi]) -> dict[int, dict]:
-    windows: dict[int, dict] = {}
+def _by_window(compared: Sequence[Kpi]) -> dict[int, dict[str, Formula]]:
+    windows: dict[int, dict[str, Formula]] = {}
     for kpi in compared:
         windows.setdefault(kpi.comparison_days, {})[kpi.name] = kpi.formula
     return windows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from kpiloom.functions.literals import identifier
 from kpiloom.operators.frequent import frequent_items
 
+logger = logging.getLogger(__name__)
+
 # A table that does not grow with the data is worth broadcasting up to this size, whatever limit
 # the session puts on the others.
 FIXED_SIZE_LIMIT = 10 * 2**20
@@ -91,6 +94,7 @@ def lookup_join(
 
     partitions = rows.sparkSession._jconf.numShufflePartitions()
     hot = [] if rows.isStreaming else _hot_key_hashes(key_source or rows, keys, partitions)
+    logger.info("Joining on %s by shuffle, with %d hot keys salted", ", ".join(keys), len(hot))
     if not hot:
         return join(rows, table, keys, how)
 

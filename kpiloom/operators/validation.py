@@ -9,8 +9,9 @@ from kpiloom.functions.literals import look_up
 from kpiloom.functions.numbers import is_close, is_finite
 from kpiloom.functions.text import compose
 from kpiloom.model import ROWS, KpiModel
-from kpiloom.operators.findings import NO_DATA, serve_requests, unknown_kpi
+from kpiloom.operators.findings import NO_DATA
 from kpiloom.operators.kpis import merging, named_value, split_computable, total_up
+from kpiloom.operators.requests import serve_requests, unknown_kpi
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import SnapshotTable
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.literals import constant
 from kpiloom.model import BREACH_RATE, RETAIL, TELECOM, KpiModel, load_model
-from kpiloom.operators.findings import build_findings, contributors_to, serve_requests
+from kpiloom.operators.findings import build_findings, contributors_to
 from kpiloom.operators.narration import narrate_reports
 from kpiloom.operators.rankings import members_text
 from kpiloom.operators.reports import brief_documents, fact_block, fact_sheet_text, scorecards
+from kpiloom.operators.requests import serve_requests
 from kpiloom.operators.validation import require_approved
 from kpiloom.plans.domains import for_each_domain, overall_findings
 from kpiloom.sources.tables import read_table

@@ -5,11 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.model import BREACH_RATE, RETAIL, TELECOM, KpiModel
-from kpiloom.operators.findings import build_findings, classify_by_rules, contributors_to
+from kpiloom.operators.findings import build_findings, contributors_to
 from kpiloom.operators.kpis import kpi_values
 from kpiloom.operators.periods import COMPARISON_COLUMNS
 from kpiloom.operators.rankings import contributors_text, members_text
 from kpiloom.operators.reports import prioritise
+from kpiloom.operators.thresholds import classify_by_rules
 from kpiloom.plans.domains import AREA_COLUMNS, for_each_domain, overall_findings
 from kpiloom.sources.tables import read_table
 from kpiloom.sources.views import incident_view, model_view, sales_view

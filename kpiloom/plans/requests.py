@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.model import RETAIL, TELECOM, KpiModel
-from kpiloom.operators.findings import build_findings, serve_requests
-from kpiloom.operators.kpis import kpi_values
-from kpiloom.operators.reports import is_sufficient, scorecard_line, scorecard_text
-from kpiloom.plans.domains import for_each_domain
+from kpiloom.operators.findings import build_findings
+from kpiloom.operators.requests import serve_requests, with_coverage, with_scorecard
+from kpiloom.plans.domains import overall_findings
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import incident_view, model_view, sales_view
+from kpiloom.sources.views import incident_view, sales_view
 
 
 def metric_request_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,41 +21,15 @@ def metric_request_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, how many of its names can be served and whether that is enough."""
-
-    def servable(model: KpiModel) -> DataFrame:
-        values = kpi_values(model_view(spark, data_dir, model), model.formulas)
-        return values.where("value IS NOT NULL").selectExpr("collect_list(metric) AS servable")
-
-    # The broadcast side has one row per domain.
-    counts = (
-        read_table(spark, data_dir, "metric_requests")
-        .join(F.broadcast(for_each_domain(servable)), "domain", "left")
-        .selectExpr(
-            "request_id",
-            "zeroifnull(array_size(metric_names)) AS requested",
-            """zeroifnull(array_size(filter(metric_names, name -> array_contains(servable, name))))
-                AS available""",
-        )
-    )
-    requested, available = F.col("requested"), F.col("available")
-    return counts.withColumns(
-        {
-            "any_unavailable": available < requested,
-            "sufficient": is_sufficient(requested, available),
-        }
-    )
+    requests = read_table(spark, data_dir, "metric_requests")
+    return with_coverage(requests, overall_findings(spark, data_dir)).drop("domain", "metric_names")
 
 
 def request_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Markdown scorecard for every retail request, with its KPIs in the order asked for."""
     findings = build_findings(sales_view(spark, data_dir), RETAIL, evidence=False)
-    lines = findings.agg(F.map_from_entries(F.collect_list(F.struct("metric", scorecard_line()))))
-    asked_for = F.expr("transform(metric_names, name -> lines[name])")
-    return (
-        _requests(spark, data_dir, RETAIL)
-        .withColumn("lines", lines.scalar())
-        .select("request_id", scorecard_text(asked_for).alias("scorecard"))
-    )
+    requests = _requests(spark, data_dir, RETAIL)
+    return with_scorecard(requests, findings).select("request_id", "scorecard")
 
 
 def _requests(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:

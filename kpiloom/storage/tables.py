@@ -2,6 +2,7 @@
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, field
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from kpiloom.storage.folders import Location, OwnFolder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -122,6 +125,7 @@ class SnapshotTable:
         draft.create_text(json.dumps(dataclasses.asdict(commit)))
         draft.move_to(self._log / f"{commit.number:012d}.json")
         self._commit = commit
+        logger.info("Committed %s as version %d (load %s)", snapshot.path, commit.number, load_id)
 
         self._written.append(snapshot)
         folders = [*previous.folders.values(), *commit.folders.values()]
@@ -152,6 +156,7 @@ def append_once(rows: DataFrame, path: str, batch: int | str) -> None:
         draft = OwnFolder(table, "_draft")
         rows.write.parquet(draft.path)
         draft.move_to(target)
+        logger.info("Appended %s", target.path)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:

@@ -1,0 +1,24 @@
+"""Keeping a flood of re-sent rows from overwhelming one task."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie close together, before any shuffle. Others still get through.
+
+    A stream's ``dropDuplicates`` has no map-side step, so it sends every copy of a row to the same
+    task. After this, that task receives at most one for each Arrow batch of some thousand rows.
+    """
+    keys = list(keys)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.array(range(batch.num_rows), pa.int32())
+            numbered = pa.Table.from_batches([batch]).select(keys).append_column("_place", places)
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(first_of_each, stream.schema)

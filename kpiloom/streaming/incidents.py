@@ -24,6 +24,7 @@ from kpiloom.sources.views import (
 )
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import append_once
+from kpiloom.streaming.copies import thin_copies
 from kpiloom.streaming.writers import each_batch
 
 # The fact columns that the breach rate, and all seven KPIs, are computed from.
@@ -40,7 +41,8 @@ def append_flat_incidents(incidents: DataFrame, star: Star, output_dir: str) ->
         append_once(flat, f"{output_dir}/incidents", batch_id)
         append_once(rejected_incidents(passed, star), f"{output_dir}/quarantine", batch_id)
 
-    return each_batch(incidents.dropDuplicates(["incident_id", "loaded_at"]), append, output_dir)
+    version = ["incident_id", "loaded_at"]
+    return each_batch(thin_copies(incidents, version).dropDuplicates(version), append, output_dir)
 
 
 def daily_kpis(spark: SparkSession, output_dir: str) -> KpiSummary:

@@ -1,5 +1,7 @@
 """Streaming jobs over arriving order lines and questions. Each returns a writer to start."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +18,7 @@ from kpiloom.operators.series import with_period_start
 from kpiloom.sources.views import with_order_dates
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import SnapshotTable
+from kpiloom.streaming.copies import thin_copies
 from kpiloom.streaming.writers import each_batch
 
 LOSS_RANKING = RETAIL.ranking("bottom_profit_subcategory")
@@ -51,18 +54,9 @@ def append_answers(questions: DataFrame, sales: DataFrame, output_dir: str) -> D
 
     The sales are reduced once to running totals per day, so a question costs one lookup.
     """
-    totals = totals_of(RETAIL.formulas.values())
-    daily = checkpoint(total_up(sales, totals, ["order_date"]))
-    first_day, last_day = (day or ANY_DAY for day in reporting_period(daily, "order_date").first())
-    calendar = sales.sparkSession.range((last_day - first_day).days + 1).select(
-        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("order_date")
-    )
-    names = [total.name for total in totals]
-    to_date = running_sums(calendar.join(daily, "order_date", "left"), [], ["order_date"], names)
-    to_date = checkpoint(to_date.select("order_date", *(f"running_{name}" for name in names)))
-
-    day_before = F.least(F.date_sub(F.to_date("asked_at"), 1), F.lit(last_day))
-    routed = route_questions(questions, RETAIL, day_before.alias("order_date"))
+    to_date, last_day = _totals_to_date(sales)
+    day_before = F.least(F.date_sub(F.to_date("asked_at"), 1), F.lit(last_day)).alias("order_date")
+    routed = route_questions(thin_copies(questions, ["question_id"]), RETAIL, day_before)
     value = named_value(RETAIL.formulas, "metric", "running_")
     answers = (
         lookup_join(routed, to_date, ["order_date"], "left", spread="question_id", fixed_size=True)
@@ -72,3 +66,16 @@ def append_answers(questions: DataFrame, sales: DataFrame, output_dir: str) -> D
     return answers.writeStream.format("parquet").options(
         path=f"{output_dir}/answers", checkpointLocation=f"{output_dir}/_progress"
     )
+
+
+def _totals_to_date(sales: DataFrame) -> tuple[DataFrame, date]:
+    """The running totals through each day from the first sale to the last, and that last day."""
+    totals = totals_of(RETAIL.formulas.values())
+    daily = checkpoint(total_up(sales, totals, ["order_date"]))
+    first_day, last_day = (day or ANY_DAY for day in reporting_period(daily, "order_date").first())
+    calendar = sales.sparkSession.range((last_day - first_day).days + 1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("order_date")
+    )
+    names = [total.name for total in totals]
+    running = running_sums(calendar.join(daily, "order_date", "left"), [], ["order_date"], names)
+    return checkpoint(running.drop(*names)), last_day
