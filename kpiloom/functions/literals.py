@@ -20,7 +20,7 @@ def quoted(text: str) -> str:
 
 def constant(value: Any, data_type: str) -> Column:
     """Nested lists and dicts as one typed literal."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
 def look_up(entries: Mapping[str, Any], value_type: str, key: Column | str) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from kpiloom.functions.literals import identifier
 from kpiloom.operators.frequent import frequent_items
@@ -124,7 +124,7 @@ def fits_broadcast(table: DataFrame, fixed_size: bool = False) -> bool:
         return False
     if _estimated_bytes(table) <= limit:
         return True
-    return (table.selectExpr(f"sum({_row_bytes(table)})").first()[0] or 0) <= limit
+    return (table.selectExpr(f"sum({_row_bytes(table.schema)})").first()[0] or 0) <= limit
 
 
 def join_groups(
@@ -155,12 +155,15 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _row_bytes(table: DataFrame) -> str:
-    sizes = [str(BYTES_PER_FIELD * len(table.schema))]
-    for column in table.schema:
-        name = identifier(column.name)
-        if isinstance(column.dataType, StringType | BinaryType):
+def _row_bytes(fields: StructType, prefix: str = "") -> str:
+    """An expression for about how much memory a row takes."""
+    sizes = [str(BYTES_PER_FIELD * len(fields))]
+    for field in fields:
+        name = prefix + identifier(field.name)
+        if isinstance(field.dataType, StructType):
+            sizes.append(_row_bytes(field.dataType, f"{name}."))
+        elif isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif not isinstance(column.dataType, AtomicType):
+        elif isinstance(field.dataType, ArrayType | MapType):
             sizes.append(f"coalesce(octet_length(to_json({name})), 0)")
     return " + ".join(sizes)

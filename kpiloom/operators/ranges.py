@@ -12,20 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import identifier
-from kpiloom.model.formulas import AGGREGATIONS, ROWS, Total, aggregate, totals_of
+from kpiloom.model.formulas import AGGREGATIONS, aggregate
 from kpiloom.operators.joins import lookup_join
-from kpiloom.operators.kpis import merging_over, named_value, total_up
+from kpiloom.operators.kpis import merging_over, named_value
 from kpiloom.operators.periods import ANY_DAY, reporting_period
 from kpiloom.storage.folders import checkpoint
 
-# How the totals of a range's two halves combine, when either may be null.
-COMBINED_BY = {
-    "count": "coalesce({0} + {1}, {0}, {1})",
-    "sum": "coalesce({0} + {1}, {0}, {1})",
-    "min": "least({0}, {1})",
-    "max": "greatest({0}, {1})",
-}
+# The index has a row per measure, so every aggregate is taken of the same column, "x".
+FORMULAS = {name: aggregate(name, "x") for name in AGGREGATIONS}
+
+# The totals of a range from those of its two halves, either of which may be null.
+BOTH_HALVES = (
+    "zeroifnull(first.count_of_x) + zeroifnull(last.count_of_x) AS count_of_x",
+    "coalesce(first.sum_of_x + last.sum_of_x, first.sum_of_x, last.sum_of_x) AS sum_of_x",
+    "least(first.min_of_x, last.min_of_x) AS min_of_x",
+    "greatest(first.max_of_x, last.max_of_x) AS max_of_x",
+)
 
 
 def aggregate_ranges(
@@ -36,51 +38,56 @@ def aggregate_ranges(
     Requests have ``request_id``, ``aggregation``, ``measure_name``, ``start_date`` and
     ``end_date``. A null or reversed range selects no rows.
     """
-    formulas = {"COUNT(*)": ROWS} | {
-        f"{aggregation}({measure})": aggregate(aggregation, measure)
-        for measure in measures
-        for aggregation in AGGREGATIONS
-    }
-    totals = totals_of(formulas.values())
-    dated = view.withColumn("_date", F.to_date(date_column))
-    daily = checkpoint(total_up(dated, totals, ["_date"]))
-    first_date, last_date = reporting_period(daily, "_date").first()
+    daily = checkpoint(_daily_totals(view, date_column, measures))
+    first_date, last_date = reporting_period(daily, "date").first()
     days = (last_date - first_date).days + 1 if first_date else 0
     origin = F.lit(first_date or ANY_DAY)
-    numbered = daily.withColumn("day", F.datediff("_date", origin))
-    index = checkpoint(_edge_totals(numbered, totals, days))
+    numbered = daily.withColumn("day", F.datediff("date", origin))
+    index = checkpoint(_edge_totals(numbered, ["*", *measures], days))
 
-    answered = _locate(requests, origin, days)
+    located = _locate(requests, origin, days)
     for end in ("first", "last"):
-        entries = index.withColumnsRenamed(
-            {name: f"{end}_{name}" for name in index.columns if name != "level"}
-        )
-        answered = lookup_join(
-            answered, entries, ["level", f"{end}_day"], "left", spread="request_id", fixed_size=True
+        entries = index.withColumnsRenamed({"day": f"{end}_day", "totals": end})
+        keys = ["measure_name", "level", f"{end}_day"]
+        located = lookup_join(located, entries, keys, "left", spread="request_id", fixed_size=True)
+    of_a_measure = F.col("aggregation").isin(*AGGREGATIONS) & F.col("measure_name").isin(*measures)
+    valid = (of_a_measure | F.expr("aggregation = 'COUNT' AND measure_name = '*'")).eqNullSafe(True)
+    answered = located.select("*", valid.alias("valid"), *map(F.expr, BOTH_HALVES))
+    value = F.when(F.col("valid"), named_value(FORMULAS, "aggregation"))
+    return answered.select("request_id", "valid", value.alias("value"))
+
+
+def _daily_totals(view: DataFrame, date_column: str, measures: Sequence[str]) -> DataFrame:
+    values = {"*": F.lit(1)} | {measure: F.col(measure) for measure in measures}
+    totals = [
+        F.struct(
+            F.lit(name).alias("measure_name"),
+            F.count(value).alias("count_of_x"),
+            F.sum(value).alias("sum_of_x"),
+            F.min(value).cast("double").alias("min_of_x"),
+            F.max(value).cast("double").alias("max_of_x"),
         )
-    combined = answered.selectExpr(
-        "request_id",
-        "concat(aggregation, '(', measure_name, ')') AS formula",
-        *(_combined(total) for total in totals),
-    )
-    return combined.select(
-        "request_id",
-        F.col("formula").isin(*formulas).eqNullSafe(True).alias("valid"),
-        named_value(formulas, "formula").alias("value"),
-    )
+        for name, value in values.items()
+    ]
+    days = view.groupBy(F.to_date(date_column).alias("date")).agg(F.array(*totals).alias("totals"))
+    return days.select("date", F.inline("totals"))
 
 
-def _edge_totals(daily: DataFrame, totals: Sequence[Total], days: int) -> DataFrame:
-    calendar = daily.sparkSession.range(days).selectExpr(
-        "int(id) AS day", f"explode(sequence(0, {max(days - 1, 1).bit_length() - 1})) AS level"
+def _edge_totals(daily: DataFrame, measures: Sequence[str], days: int) -> DataFrame:
+    top_level = max(days - 1, 1).bit_length() - 1
+    slots = (
+        daily.sparkSession.range(days)
+        .selectExpr("int(id) AS day", f"explode(sequence(0, {top_level})) AS level")
+        .withColumn("measure_name", F.explode(F.lit(list(measures))))
     )
     from_the_edge = (
-        Window.partitionBy("level", F.expr("shiftright(day, level)"))
+        Window.partitionBy("measure_name", "level", F.expr("shiftright(day, level)"))
         .orderBy(F.expr("if(getbit(day, level) = 1, day, -day)"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    entries = calendar.join(daily.drop("_date"), "day", "left")
-    return entries.withColumns(merging_over(totals, from_the_edge))
+    merged = merging_over(FORMULAS.values(), from_the_edge)
+    entries = slots.join(daily, ["measure_name", "day"], "left").withColumns(merged)
+    return entries.select("measure_name", "level", "day", F.struct(*merged).alias("totals"))
 
 
 def _locate(requests: DataFrame, origin: Column, days: int) -> DataFrame:
@@ -95,8 +102,3 @@ def _locate(requests: DataFrame, origin: Column, days: int) -> DataFrame:
             "level": F.length(F.bin(first.bitwiseXOR(last))) - 1,
         }
     )
-
-
-def _combined(total: Total) -> str:
-    halves = identifier(f"first_{total.name}"), identifier(f"last_{total.name}")
-    return f"{COMBINED_BY[total.function].format(*halves)} AS {identifier(total.name)}"

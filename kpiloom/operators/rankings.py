@@ -24,6 +24,10 @@ def top_rows(
     Spark applies the limit inside every input partition first, so a large group does not meet
     in one task.
     """
+    if not by:
+        # A sorted limit leaves one partition, within which ids count up from 0.
+        rank = (F.monotonically_increasing_id() + 1).cast("int")
+        return rows.orderBy(*order).limit(limit).withColumn("rank", rank)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank <= {limit}")
 

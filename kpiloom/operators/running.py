@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiloom.functions.literals import constant
 from kpiloom.storage.folders import checkpoint
 
 BLOCK = "_block"
@@ -27,13 +28,8 @@ def running_sums(
     extra row that carries in the sums of the group's earlier blocks.
     """
     blocks = ordered_blocks(rows, [*by, *order])
-    all_blocks = Window.partitionBy(*by)
-    earlier_blocks = all_blocks.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.groupBy(*by, BLOCK).agg(
-        *(F.sum(F.sum(name)).over(earlier_blocks).alias(name) for name in columns),
-        *(F.sum(F.sum(name)).over(all_blocks).alias(f"group_{name}") for name in columns),
-        F.lit(True).alias("_carried"),
-    )
+    totals = blocks.groupBy(*by, BLOCK).agg(*(F.sum(name).alias(name) for name in columns))
+    carried = _carry_in_groups(totals, by, columns) if by else _carry_in_all(totals, columns)
     so_far = (
         Window.partitionBy(*by, BLOCK)
         .orderBy(F.desc("_carried"), *order)
@@ -42,7 +38,7 @@ def running_sums(
     sums = {f"running_{name}": F.sum(name).over(so_far) for name in columns}
     sums |= {f"group_{name}": F.first(f"group_{name}").over(so_far) for name in columns}
     return (
-        blocks.unionByName(carried, allowMissingColumns=True)
+        blocks.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
         .withColumns(sums)
         .where("_carried IS NULL")
         .select(*rows.columns, *sums)
@@ -72,3 +68,28 @@ def median(column: str) -> Column:
     lower = value_at(column, F.expr("(group_n + 1) DIV 2"))
     upper = value_at(column, F.expr("group_n DIV 2 + 1"))
     return (lower + upper).cast("double") / 2
+
+
+def _carry_in_groups(sums: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Turn a block's sums into those of its group's earlier blocks, and add the group's in all."""
+    all_blocks = Window.partitionBy(*by)
+    earlier_blocks = all_blocks.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return sums.withColumns(
+        {name: F.sum(name).over(earlier_blocks) for name in columns}
+        | {f"group_{name}": F.sum(name).over(all_blocks) for name in columns}
+    )
+
+
+def _carry_in_all(sums: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same without groups, where there is only one row per partition to add up."""
+    carried, so_far = [], dict.fromkeys(columns)
+    for block in sorted(sums.collect()):
+        carried.append({BLOCK: block[BLOCK], **so_far})
+        present = (name for name in columns if block[name] is not None)
+        so_far |= {name: (so_far[name] or 0) + block[name] for name in present}
+    row_type = sums.schema.simpleString()
+    in_all = constant(so_far, row_type)
+    return sums.sparkSession.range(1, numPartitions=1).select(
+        F.inline(constant(carried, f"array<{row_type}>")),
+        *(in_all[name].alias(f"group_{name}") for name in columns),
+    )

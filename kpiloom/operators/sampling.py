@@ -33,7 +33,7 @@ def stratified_sample(
     strata = checkpoint(rows.groupBy(*by).agg(F.expr("count(*) AS population")))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - DRAW_BITS) / 2**DRAW_BITS
     enough = size + SPARE_DEVIATIONS * (math.sqrt(size) + SPARE_DEVIATIONS)
-    drawn = lookup_join(rows.withColumn("_draw", draw), strata, by, "_draw", null_safe=True)
+    drawn = lookup_join(rows.withColumn("_draw", draw), strata, by, spread="_draw", null_safe=True)
     chosen = top_rows(drawn.where(f"_draw * population < {enough}"), by, ["_draw"], size)
     sampled = F.count("*").over(Window.partitionBy(*by))
     return (
