@@ -24,7 +24,6 @@ from kpiloom.sources.views import (
 )
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import append_once
-from kpiloom.streaming.copies import thin_copies
 from kpiloom.streaming.writers import each_batch
 
 # The fact columns that the breach rate, and all seven KPIs, are computed from.
@@ -33,7 +32,11 @@ KPI_INPUTS = (*BREACH_INPUTS, "severity", *TELECOM.measures)
 
 
 def append_flat_incidents(incidents: DataFrame, star: Star, output_dir: str) -> DataStreamWriter:
-    """Append each version once to ``incidents``, joined, or else to ``quarantine``."""
+    """Append each version once to ``incidents``, joined, or else to ``quarantine``.
+
+    The stream's state remembers only the two key columns of each version. A batch's copies of one
+    version all pass through one task, so bound the batches of a feed that may flood.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         passed = checkpoint(batch)
@@ -41,8 +44,7 @@ def append_flat_incidents(incidents: DataFrame, star: Star, output_dir: str) ->
         append_once(flat, f"{output_dir}/incidents", batch_id)
         append_once(rejected_incidents(passed, star), f"{output_dir}/quarantine", batch_id)
 
-    version = ["incident_id", "loaded_at"]
-    return each_batch(thin_copies(incidents, version).dropDuplicates(version), append, output_dir)
+    return each_batch(incidents.dropDuplicates(["incident_id", "loaded_at"]), append, output_dir)
 
 
 def daily_kpis(spark: SparkSession, output_dir: str) -> KpiSummary:

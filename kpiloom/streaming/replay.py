@@ -12,7 +12,7 @@ from kpiloom.storage.folders import Location, OwnFolder
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+MAX_FILES_PER_BATCH = 4000
 
 
 def replay(

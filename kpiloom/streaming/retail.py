@@ -18,7 +18,6 @@ from kpiloom.operators.series import with_period_start
 from kpiloom.sources.views import with_order_dates
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import SnapshotTable
-from kpiloom.streaming.copies import thin_copies
 from kpiloom.streaming.writers import each_batch
 
 LOSS_RANKING = RETAIL.ranking("bottom_profit_subcategory")
@@ -56,7 +55,7 @@ def append_answers(questions: DataFrame, sales: DataFrame, output_dir: str) -> D
     """
     to_date, last_day = _totals_to_date(sales)
     day_before = F.least(F.date_sub(F.to_date("asked_at"), 1), F.lit(last_day)).alias("order_date")
-    routed = route_questions(thin_copies(questions, ["question_id"]), RETAIL, day_before)
+    routed = route_questions(questions, RETAIL, day_before)
     value = named_value(RETAIL.formulas, "metric", "running_")
     answers = (
         lookup_join(routed, to_date, ["order_date"], "left", spread="question_id", fixed_size=True)

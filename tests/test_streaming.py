@@ -13,7 +13,6 @@ from kpiloom.sources.views import incident_star
 from kpiloom.storage.tables import read_appended
 from kpiloom.streaming import backfills, backfills_sql, incidents
 from kpiloom.streaming.alerts import SiteAlerts
-from kpiloom.streaming.copies import thin_copies
 from kpiloom.streaming.replay import replay
 from kpiloom.streaming.writers import each_batch
 from tests.support import (
@@ -73,12 +72,6 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, deliver, tmp_
     assert [entry.name for entry in output.iterdir()] == ["_progress"]
 
 
-def test_a_flood_of_copies_is_thinned_without_a_shuffle_or_a_loss(spark):
-    rows = spark.range(3000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS key", "'x' v")
-    others = [(key, "x") for key in range(3000) if key % 3]
-    assert_rows(thin_copies(rows, ["key"]), [*others, (None, "x"), (None, "x")])
-
-
 def test_copies_are_dropped_however_late_and_strays_are_quarantined(
     spark, deliver, empty_dir, tmp_path
 ):
