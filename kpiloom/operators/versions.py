@@ -1,19 +1,16 @@
-"""Rows that arrive in versions: picking the one that counts, and keeping a table of those."""
+"""Rows that arrive more than once, as copies or as corrected versions."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.operators.rankings import top_rows
 from kpiloom.storage.folders import checkpoint
-from kpiloom.storage.tables import SnapshotTable
+from kpiloom.storage.id_ranges import IdRangeTable
 
-# Unless told otherwise, a range of ids is made wide enough for the first load to fill about 2**6
-# ranges, and no narrower than 2**16 ids. Range numbers wrap around, which bounds the folder count.
-FIRST_LOAD_RANGE_BITS = 6
-SMALLEST_RANGE_BITS = 16
-MAX_BUCKETS = 4096
+# Is handed rows before a load is committed, and again if the load has to be repeated.
+Consumer = Callable[[DataFrame], None]
 
 
 def latest_versions(
@@ -39,80 +36,54 @@ def month_end_versions(
     )
 
 
-class CurrentVersions:
-    """A stored table that holds the latest version of each integer key seen so far.
+def upsert(
+    current: IdRangeTable, load: DataFrame, load_id: int | None = None, version: str = "loaded_at"
+) -> None:
+    """Insert a load's new ids into a table, and replace the rows it has a later version of.
 
-    Ids that are issued together share a bucket, and a load reads and rewrites only the buckets it
-    touches. The outcome depends neither on the order of loads nor on how often each is applied.
-
-    A range holds ``2**range_bits`` ids and is fixed by the first load. Set it where that load is
-    tiny next to the table's eventual size.
+    The outcome depends neither on the order of loads nor on how often each is applied.
     """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str = "incident_id",
-        version: str = "loaded_at",
-        range_bits: int | None = None,
-    ):
-        self.table = SnapshotTable(spark, path)
-        self._key = key
-        self._version = version
-        self._first_range_bits = range_bits
-
-    def merge(
-        self,
-        load: DataFrame,
-        load_id: int | None = None,
-        before_commit: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Insert new keys and replace the rows that the load has a later version of.
-
-        ``before_commit`` is given what changes: rows that come in with ``sign`` 1, and the rows
-        that they displace with ``sign`` -1.
-        """
-        if load_id is not None and self.table.has_applied(load_id):
-            return
-        range_bits = self._range_bits(load)
-        bucket = self._bucket(range_bits)
-        stored = load.limit(0)
-        if self.table.exists():
-            touched = [number for (number,) in load.select(bucket).distinct().collect()]
-            stored = self.table.read(touched)
-        if before_commit:
-            merged = self._merge_with_changes(stored, load, before_commit)
-        else:
-            merged = latest_versions(stored.unionByName(load), [self._key], self._version)
-        self.table.replace_buckets(merged, bucket, load_id, range_bits=range_bits)
-
-    def _merge_with_changes(
-        self, stored: DataFrame, load: DataFrame, report: Callable[[DataFrame], None]
-    ) -> DataFrame:
-        row = F.struct(*load.columns)
-        candidates = stored.withColumn("_stored", F.lit(True)).unionByName(
-            load, allowMissingColumns=True
-        )
-        pairs = checkpoint(
-            candidates.groupBy(self._key).agg(
-                F.any_value(F.when(F.col("_stored"), row), True).alias("old"),
-                F.max_by(row, self._version).alias("new"),
-            )
-        )
-        changed = pairs.where(~pairs["old"][self._version].eqNullSafe(pairs["new"][self._version]))
-        signed = changed.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
-        report(signed.where("version IS NOT NULL").select("version.*", "sign"))
-        return pairs.select("new.*")
-
-    def _bucket(self, range_bits: int) -> Column:
-        return F.pmod(F.shiftright(F.col(self._key).cast("bigint"), range_bits), MAX_BUCKETS)
-
-    def _range_bits(self, load: DataFrame) -> int:
-        if self.table.exists():
-            return self.table.properties["range_bits"]
-        if self._first_range_bits is not None:
-            return self._first_range_bits
-        lowest, highest = load.agg(F.min(self._key), F.max(self._key)).first()
-        span = 0 if lowest is None else highest - lowest
-        return max(SMALLEST_RANGE_BITS, span.bit_length() - FIRST_LOAD_RANGE_BITS)
+    if load_id is None or not current.has_applied(load_id):
+        candidates = current.rows_near(load).unionByName(load)
+        merged = latest_versions(candidates, [current.id_column], version)
+        current.replace_near(load, merged, load_id)
+
+
+def upsert_with_changes(
+    current: IdRangeTable,
+    load: DataFrame,
+    load_id: int,
+    consume: Consumer,
+    version: str = "loaded_at",
+) -> None:
+    """``upsert``, handing on the rows that come in with ``sign`` 1 and those displaced with -1."""
+    if current.has_applied(load_id):
+        return
+    row = F.struct(*load.columns)
+    stored = current.rows_near(load).withColumn("_stored", row)
+    pairs = checkpoint(
+        stored.unionByName(load, allowMissingColumns=True)
+        .groupBy(current.id_column)
+        .agg(F.first("_stored", ignorenulls=True).alias("old"), F.max_by(row, version).alias("new"))
+    )
+    changed = pairs.where(~pairs["old"][version].eqNullSafe(pairs["new"][version]))
+    signed = changed.selectExpr("stack(2, 1, new, -1, old) AS (sign, changed)")
+    consume(signed.where("changed IS NOT NULL").select("changed.*", "sign"))
+    current.replace_near(load, pairs.select("new.*"), load_id)
+
+
+def admit_once(
+    seen: IdRangeTable,
+    load: DataFrame,
+    load_id: int,
+    consume: Consumer,
+    version: str = "loaded_at",
+) -> None:
+    """Hand on one copy of each version that no earlier load had, and remember its two keys."""
+    if seen.has_applied(load_id):
+        return
+    keys = [seen.id_column, version]
+    known = seen.rows_near(load.select(*keys))
+    fresh = checkpoint(latest_versions(load, keys, version).join(known, keys, "left_anti"))
+    consume(fresh.select(*load.columns))
+    seen.replace_near(load, known.unionByName(fresh.select(*keys)), load_id)

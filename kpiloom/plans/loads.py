@@ -12,7 +12,7 @@ from kpiloom.operators.kpis import kpi_table
 from kpiloom.operators.screening import date_text_problem
 from kpiloom.operators.series import with_period_start
 from kpiloom.operators.summaries import KpiSummary
-from kpiloom.operators.versions import CurrentVersions
+from kpiloom.operators.versions import upsert
 from kpiloom.sources.tables import check_schema, read_table
 from kpiloom.sources.views import (
     FLAT_COLUMNS,
@@ -22,6 +22,7 @@ from kpiloom.sources.views import (
     sales_view,
 )
 from kpiloom.storage.folders import fresh_folder, job_folder
+from kpiloom.storage.id_ranges import IdRangeTable
 from kpiloom.storage.tables import SnapshotTable
 
 # The days on which one load of the fact table ends and the next begins.
@@ -95,10 +96,11 @@ def upsert_incident_versions(
 
     Run again on the same ``output_dir``, it completes whatever an earlier run left undone.
     """
-    versions = CurrentVersions(spark, output_dir or fresh_folder(spark, "incident_versions"))
+    output_dir = output_dir or fresh_folder(spark, "incident_versions")
+    versions = IdRangeTable(spark, output_dir, "incident_id")
     for load_id, load in numbered_loads(read_table(spark, data_dir, "fact_incident"), cutoffs):
-        versions.merge(load, load_id)
-    return versions.table.read()
+        upsert(versions, load, load_id)
+    return versions.read()
 
 
 def refresh_daily_kpis(

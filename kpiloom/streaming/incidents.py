@@ -15,14 +15,14 @@ from kpiloom.operators.joins import Star
 from kpiloom.operators.kpis import total_up
 from kpiloom.operators.periods import WEEK
 from kpiloom.operators.summaries import KpiSummary
-from kpiloom.operators.versions import CurrentVersions
+from kpiloom.operators.versions import admit_once, upsert_with_changes
 from kpiloom.sources.views import (
     DIMENSION_TABLES,
     FLAT_COLUMNS,
     flatten_incidents,
     rejected_incidents,
 )
-from kpiloom.storage.folders import checkpoint
+from kpiloom.storage.id_ranges import IdRangeTable
 from kpiloom.storage.tables import append_once
 from kpiloom.streaming.writers import each_batch
 
@@ -31,20 +31,25 @@ BREACH_INPUTS = ("incident_id", "loaded_at", *DIMENSION_TABLES, "sla_breach")
 KPI_INPUTS = (*BREACH_INPUTS, "severity", *TELECOM.measures)
 
 
-def append_flat_incidents(incidents: DataFrame, star: Star, output_dir: str) -> DataStreamWriter:
+def append_flat_incidents(
+    incidents: DataFrame, star: Star, output_dir: str, range_bits: int | None = None
+) -> DataStreamWriter:
     """Append each version once to ``incidents``, joined, or else to ``quarantine``.
 
-    The stream's state remembers only the two key columns of each version. A batch's copies of one
-    version all pass through one task, so bound the batches of a feed that may flood.
+    Versions already seen are kept in a table and not by ``dropDuplicates``, which could never
+    expire its state here and would send a whole flood of copies to one task.
     """
+    seen = IdRangeTable(incidents.sparkSession, f"{output_dir}/seen", "incident_id", range_bits)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        passed = checkpoint(batch)
-        flat = flatten_incidents(passed, star).select(*FLAT_COLUMNS, "loaded_at")
-        append_once(flat, f"{output_dir}/incidents", batch_id)
-        append_once(rejected_incidents(passed, star), f"{output_dir}/quarantine", batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        def append(passed: DataFrame) -> None:
+            flat = flatten_incidents(passed, star).select(*FLAT_COLUMNS, "loaded_at")
+            append_once(flat, f"{output_dir}/incidents", batch_id)
+            append_once(rejected_incidents(passed, star), f"{output_dir}/quarantine", batch_id)
+
+        admit_once(seen, batch, batch_id, append)
 
-    return each_batch(incidents.dropDuplicates(["incident_id", "loaded_at"]), append, output_dir)
+    return each_batch(incidents, update, output_dir)
 
 
 def daily_kpis(spark: SparkSession, output_dir: str) -> KpiSummary:
@@ -94,7 +99,9 @@ def corrected_kpis(spark: SparkSession, output_dir: str) -> KpiSummary:
     return KpiSummary(spark, f"{output_dir}/kpis", TELECOM.formulas, ["year_month", "severity"])
 
 
-def update_corrected_kpis(incidents: DataFrame, star: Star, output_dir: str) -> DataStreamWriter:
+def update_corrected_kpis(
+    incidents: DataFrame, star: Star, output_dir: str, range_bits: int | None = None
+) -> DataStreamWriter:
     """Keep monthly KPIs right while each correction replaces its incident's earlier version.
 
     The KPIs are committed before the versions. After a stop between the two, the repeated batch
@@ -102,12 +109,12 @@ def update_corrected_kpis(incidents: DataFrame, star: Star, output_dir: str) ->
     """
     spark = incidents.sparkSession
     summary = corrected_kpis(spark, output_dir)
-    versions = CurrentVersions(spark, f"{output_dir}/versions")
+    versions = IdRangeTable(spark, f"{output_dir}/versions", "incident_id", range_bits)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         def restate(changes: DataFrame) -> None:
             summary.add_changes(flatten_incidents(changes, star), "sign", batch_id)
 
-        versions.merge(batch, batch_id, before_commit=restate)
+        upsert_with_changes(versions, batch, batch_id, restate)
 
     return each_batch(incidents.select(*KPI_INPUTS), update, output_dir)

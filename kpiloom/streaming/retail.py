@@ -23,6 +23,7 @@ from kpiloom.streaming.writers import each_batch
 LOSS_RANKING = RETAIL.ranking("bottom_profit_subcategory")
 LOSS_RANKING_INPUTS = ("order_date", "market", "sub_category", "profit")
 ANSWER_INPUTS = ("question_id", "domain", "asked_at", "question")
+COPY_SALTS = 1024
 
 
 def loss_ranking(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -55,7 +56,9 @@ def append_answers(questions: DataFrame, sales: DataFrame, output_dir: str) -> D
     """
     to_date, last_day = _totals_to_date(sales)
     day_before = F.least(F.date_sub(F.to_date("asked_at"), 1), F.lit(last_day)).alias("order_date")
-    routed = route_questions(questions, RETAIL, day_before)
+    # A stream drops copies only after shuffling them, so a salted pass first splits up any flood.
+    salt = (F.spark_partition_id() % COPY_SALTS).alias("salt")
+    routed = route_questions(questions, RETAIL, day_before, salt).dropDuplicates(["question_id"])
     value = named_value(RETAIL.formulas, "metric", "running_")
     answers = (
         lookup_join(routed, to_date, ["order_date"], "left", spread="question_id", fixed_size=True)

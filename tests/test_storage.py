@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from kpiloom.model import TELECOM
 from kpiloom.operators.summaries import KpiSummary
-from kpiloom.operators.versions import CurrentVersions
+from kpiloom.operators.versions import upsert
 from kpiloom.plans import loads, loads_sql
 from kpiloom.plans.views_sql import FLAT_INCIDENTS
 from kpiloom.sources.tables import SchemaError, read_table
 from kpiloom.storage.folders import fresh_folder, job_folder
+from kpiloom.storage.id_ranges import IdRangeTable
 from kpiloom.storage.tables import SnapshotTable, append_once, read_appended
 from tests.support import Stop, assert_matches_sql, assert_rows, frame, stop_before_rename
 
@@ -117,22 +118,22 @@ def test_a_stopped_load_leaves_the_last_state_and_a_restart_completes_it(
 def test_loads_can_be_merged_in_any_order_and_more_than_once(spark, sample_dir, tmp_path):
     facts = read_table(spark, sample_dir, "fact_incident")
     numbered = dict(loads.numbered_loads(facts, loads.LOAD_CUTOFFS))
-    versions = CurrentVersions(spark, str(tmp_path))
+    versions = IdRangeTable(spark, str(tmp_path), "incident_id")
     for load_id in (3, 1, 2, 3):
-        versions.merge(numbered[load_id])
-    assert_matches_sql(versions.table.read(), sample_dir, loads_sql.UPSERT_INCIDENT_VERSIONS)
+        upsert(versions, numbered[load_id])
+    assert_matches_sql(versions.read(), sample_dir, loads_sql.UPSERT_INCIDENT_VERSIONS)
 
 
 def test_a_load_rewrites_only_the_id_ranges_it_touches(spark, tmp_path):
     monday, tuesday, far = datetime(2024, 1, 1), datetime(2024, 1, 2), 2**30
-    versions = CurrentVersions(spark, str(tmp_path))
-    versions.merge(frame(spark, VERSIONS, [(1, monday, "old"), (far, monday, "old")]))
-    before = set(versions.table.read().inputFiles())
+    versions = IdRangeTable(spark, str(tmp_path), "incident_id")
+    upsert(versions, frame(spark, VERSIONS, [(1, monday, "old"), (far, monday, "old")]))
+    before = set(versions.read().inputFiles())
     for _ in range(3):
-        versions.merge(frame(spark, VERSIONS, [(far, tuesday, None)]))
-    assert_rows(versions.table.read(), [(1, monday, "old"), (far, tuesday, None)])
+        upsert(versions, frame(spark, VERSIONS, [(far, tuesday, None)]))
+    assert_rows(versions.read(), [(1, monday, "old"), (far, tuesday, None)])
     assert len(before) == 2
-    assert len(before & set(versions.table.read().inputFiles())) == 1
+    assert len(before & set(versions.read().inputFiles())) == 1
 
 
 def test_withdrawing_rows_empties_sums_and_removes_groups(spark, tmp_path):

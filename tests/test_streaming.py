@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from kpiloom.sources.schemas import SCHEMAS
 from kpiloom.sources.tables import stream_table
-from kpiloom.sources.views import incident_star
+from kpiloom.sources.views import incident_star, sales_view
 from kpiloom.storage.tables import read_appended
-from kpiloom.streaming import backfills, backfills_sql, incidents
+from kpiloom.streaming import backfills, backfills_sql, incidents, retail
 from kpiloom.streaming.alerts import SiteAlerts
 from kpiloom.streaming.replay import replay
 from kpiloom.streaming.writers import each_batch
@@ -22,6 +22,7 @@ from tests.support import (
     assert_rows,
     incident,
     stop_before_rename,
+    write_tables,
 )
 
 
@@ -105,6 +106,24 @@ def test_a_correction_withdraws_its_predecessor_and_a_stale_one_is_ignored(
     assert_rows(months(), [("2024-04", 1, None)])
 
 
+def test_a_question_is_answered_once_whichever_files_its_copies_come_in(spark, tmp_path):
+    sales = [{"order_date": f"0{day}-01-2024", "sales": day} for day in (1, 2)]
+    data_dir = write_tables(tmp_path / "static", sales_flat=sales)
+    folder = tmp_path / "analyst_questions.parquet"
+    folder.mkdir()
+    # This question is made up for the test.
+    asked = {"domain": "retail", "asked_at": datetime(2024, 1, 2, 23), "question": "Sales?"}
+    for number in range(4):
+        rows = [{**asked, "question_id": question_id} for question_id in (9, 9, number % 3)]
+        table = arrow_table(SCHEMAS["analyst_questions"], rows)
+        pq.write_table(table, folder / f"{number}.parquet")
+    stream = stream_table(spark, str(tmp_path), "analyst_questions", files_per_batch=2)
+    writer = retail.append_answers(stream, sales_view(spark, data_dir), f"{tmp_path}/out")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    answers = spark.read.parquet(f"{tmp_path}/out/answers")
+    assert_rows(answers, [(question_id, "sales", 1.0) for question_id in (0, 1, 2, 9)])
+
+
 def test_rows_of_one_load_time_act_together_across_batches(spark, deliver, tmp_path):
     def load(hour, rows, breach):
         return [incident(1, loaded_at=datetime(2024, 1, 1, hour), sla_breach=breach)] * rows
