@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from kpiloom import plans
+from kpiloom.functions.literals import literal_rows
 from kpiloom.model import ModelError, load_model
 from kpiloom.operators.narration import narrate_answers, narrate_reports
 from kpiloom.operators.validation import NotReleasedError
@@ -82,10 +83,11 @@ def _brief(arguments: argparse.Namespace) -> None:
 def _ask(arguments: argparse.Namespace) -> None:
     model, spark = load_model(arguments.model), _session()
     findings = verified_findings(spark, arguments.data, model, arguments.approved)
-    questions = spark.createDataFrame(
-        [(number, model.domain, text) for number, text in enumerate(arguments.questions)],
-        "question_id bigint, domain string, question string",
-    )
+    rows = [
+        {"question_id": number, "domain": model.domain, "question": text}
+        for number, text in enumerate(arguments.questions)
+    ]
+    questions = literal_rows(spark, rows, "struct<question_id int, domain string, question string>")
     for row in sorted(narrate_answers(questions, findings, model).collect()):
         print(f"> {arguments.questions[row.question_id]}\n\n{row.answer}\n")
 

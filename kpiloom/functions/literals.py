@@ -1,10 +1,10 @@
 """Safe ways to put names and model values into an expression."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,12 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping], row_type: str) -> DataFrame:
+    """A few known rows as a table; unlike ``createDataFrame``, it needs no Python worker."""
+    values = constant(list(rows), f"array<{row_type}>")
+    return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
 def look_up(entries: Mapping[str, Any], value_type: str, key: Column | str) -> Column:
     """The entry that a text column names; null if there is none."""
     return F.try_element_at(constant(entries, f"map<string, {value_type}>"), key)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from kpiloom.functions.numbers import ratio
 from kpiloom.model import Kpi
 
+# The statuses of a KPI; one without a threshold is only Descriptive.
 GOOD = "Good"
 WARNING = "Warning"
 CRITICAL = "Critical"
 DESCRIPTIVE = "Descriptive"
 
+# A change smaller than this, in either direction, counts as none.
 STABLE_BELOW_PERCENT = 1
 
 

@@ -28,6 +28,7 @@ from kpiloom.operators.rankings import (
 )
 from kpiloom.storage.folders import checkpoint
 
+# The error of a KPI that could be computed but has no value.
 NO_DATA = "No data available for this KPI."
 
 FINDING_COLUMNS = """

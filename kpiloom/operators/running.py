@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import constant
+from kpiloom.functions.literals import constant, literal_rows
 from kpiloom.storage.folders import checkpoint
 
 BLOCK = "_block"
@@ -89,7 +89,6 @@ def _carry_in_all(sums: DataFrame, columns: Sequence[str]) -> DataFrame:
         so_far |= {name: (so_far[name] or 0) + block[name] for name in present}
     row_type = sums.schema.simpleString()
     in_all = constant(so_far, row_type)
-    return sums.sparkSession.range(1, numPartitions=1).select(
-        F.inline(constant(carried, f"array<{row_type}>")),
-        *(in_all[name].alias(f"group_{name}") for name in columns),
+    return literal_rows(sums.sparkSession, carried, row_type).withColumns(
+        {f"group_{name}": in_all[name] for name in columns}
     )

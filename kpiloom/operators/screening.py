@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.functions.dates import is_day_first, parse_day_first
-from kpiloom.functions.literals import constant
+from kpiloom.functions.literals import literal_rows
 from kpiloom.operators.joins import Star
 
 
@@ -68,9 +68,8 @@ def profile_columns(
         .select("column_name", "n", has_value.alias("has_value"), number.alias("number"))
     )
     # A count of zero for each column keeps it in the profile of an empty view.
-    zeros = view.sparkSession.range(1, numPartitions=1).select(
-        F.explode(constant(columns, "array<string>")).alias("column_name"), F.lit(0).alias("n")
-    )
+    counts = ({"column_name": column, "n": 0} for column in columns)
+    zeros = literal_rows(view.sparkSession, counts, "struct<column_name string, n bigint>")
     frequencies = frequencies.unionByName(zeros, allowMissingColumns=True)
     role = F.when(F.col("column_name").isin(*measures), "measure").otherwise("dimension")
     return frequencies.groupBy("column_name", role.alias("role")).agg(

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import look_up
+from kpiloom.functions.literals import literal_rows, look_up
 from kpiloom.functions.numbers import is_close, is_finite
 from kpiloom.functions.text import compose
 from kpiloom.model import ROWS, KpiModel
@@ -15,6 +15,7 @@ from kpiloom.operators.requests import serve_requests, unknown_kpi
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import SnapshotTable
 
+# The relative and absolute gaps that a figure allows unless it names its own.
 DEFAULT_REL_TOL = 1e-6
 DEFAULT_ABS_TOL = 1e-9
 
@@ -32,9 +33,10 @@ def require_approved(findings: DataFrame, approved: Mapping[str, float] | None)
     """Raise unless every approved figure matches its ungrouped finding. No figures is a pass."""
     if not approved:
         return
-    figures = findings.sparkSession.createDataFrame(
-        [([metric], float(expected)) for metric, expected in approved.items()],
-        "metric_names array<string>, expected double",
+    figures = literal_rows(
+        findings.sparkSession,
+        ({"metric_names": [name], "expected": float(value)} for name, value in approved.items()),
+        "struct<metric_names array<string>, expected double>",
     )
     actuals = serve_requests(figures, findings).select(
         "metric",

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import constant
+from kpiloom.functions.literals import literal_rows
 from kpiloom.model import BREACH_RATE, RETAIL, TELECOM, KpiModel, load_model
 from kpiloom.operators.findings import build_findings, contributors_to
 from kpiloom.operators.narration import narrate_reports
@@ -52,8 +52,8 @@ def run_brief(
     model = load_model(model)
     findings = verified_findings(spark, data_dir, model, approved)
     if metrics:
-        names = constant(list(metrics), "array<string>")
-        request = spark.range(1).select(names.alias("metric_names"))
+        names = {"metric_names": list(metrics)}
+        request = literal_rows(spark, [names], "struct<metric_names array<string>>")
         findings = serve_requests(request, findings)
     output_dir = output_dir or job_folder(spark, f"{model.domain}_brief", data_dir)
     publish_documents(brief_documents(findings, model), F.col("document"), "text", output_dir)

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from kpiloom.sources.database import Database, is_database_url
 from kpiloom.sources.schemas import SCHEMAS
+from kpiloom.storage.folders import Location
 
 
 class SchemaError(ValueError):
@@ -23,9 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Follow the folder of an input table, reading its files as they appear."""
+    """Follow an input table, reading its files as they appear."""
+    path = table_path(data_dir, table)
+    if Location(spark, path).is_file():
+        # A file stream accepts a folder or a pattern, but not the name of a single file.
+        path = table_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, table))
+    return reader.parquet(path)
 
 
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:

@@ -62,6 +62,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def names(self) -> list[str]:
         """A folder's sorted entries, without those that Spark hides; none if it is absent."""
         if not self.exists():

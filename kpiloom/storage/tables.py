@@ -125,7 +125,7 @@ class SnapshotTable:
         draft.create_text(json.dumps(dataclasses.asdict(commit)))
         draft.move_to(self._log / f"{commit.number:012d}.json")
         self._commit = commit
-        logger.info("Committed %s as version %d (load %s)", snapshot.path, commit.number, load_id)
+        logger.info("Committed %s as version %d", snapshot.path, commit.number)
 
         self._written.append(snapshot)
         folders = [*previous.folders.values(), *commit.folders.values()]

@@ -115,6 +115,7 @@ def test_dates_must_be_real_and_exactly_day_first_in_any_time_zone(spark, config
     # This zone skipped 30 December 2011 altogether.
     configure({"spark.sql.session.timeZone": "Pacific/Apia"})
     real = [("29-02-2024", date(2024, 2, 29)), ("30-12-2011", date(2011, 12, 30))]
+    # These malformed dates are made up for the test.
     broken = ["29-02-2023", "01-13-2024", "01-01-0000", "1-1-2024", "01-01-2024\n", "", None]
     cases = [*real, *((text, None) for text in broken)]
     rows = frame(spark, "text string", [case[:1] for case in cases])

@@ -1,5 +1,6 @@
 """KPIs, comparisons, rankings, findings and checks on rows small enough to work out by hand."""
 
+import math
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -49,6 +50,9 @@ def test_approved_figures_pass_within_a_millionth(three_incidents):
     findings = build_findings(three_incidents, TELECOM)
     require_approved(findings, None)
     require_approved(findings, {"incident_count": 3, "sla_breach_rate": 0.6666667})
+    for expected in (3.00001, math.nan, math.inf):
+        with pytest.raises(NotReleasedError, match="does not match"):
+            require_approved(findings, {"incident_count": expected})
 
 
 def test_every_failing_figure_is_reported_with_its_reason(three_incidents):

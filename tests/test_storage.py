@@ -1,5 +1,6 @@
 """Stored tables: what they hold, and what a stop, a rerun or a reordering does to them."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from kpiloom.model import TELECOM
 from kpiloom.operators.summaries import KpiSummary
 from kpiloom.operators.versions import upsert
 from kpiloom.plans import loads, loads_sql
+from kpiloom.plans.briefs import run_brief
 from kpiloom.plans.views_sql import FLAT_INCIDENTS
 from kpiloom.sources.tables import SchemaError, read_table
 from kpiloom.storage.folders import fresh_folder, job_folder
@@ -81,6 +83,13 @@ def test_publishing_stores_the_flat_view_by_month_and_replaces_it(
     assert_matches_sql(quarantined.drop("outcome"), awkward_dir, lost)
 
 
+def test_a_brief_can_read_the_published_table_instead_of_the_star(spark, awkward_dir, tmp_path):
+    loads.publish_flat_incidents(spark, awkward_dir, str(tmp_path))
+    SnapshotTable(spark, f"{tmp_path}/incidents").read().createOrReplaceTempView("published")
+    from_table = run_brief(spark, str(tmp_path), replace(TELECOM, view="published"))
+    assert from_table.collect() == run_brief(spark, awkward_dir, TELECOM).collect()
+
+
 def test_typed_sales_have_real_dates_and_rejects_keep_their_text(spark, awkward_dir, tmp_path):
     for _ in range(2):
         result = loads.load_retail_typed(spark, awkward_dir, str(tmp_path))

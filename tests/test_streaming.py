@@ -73,6 +73,14 @@ def test_a_table_of_several_files_is_streamed_where_it_lies(spark, deliver, tmp_
     assert [entry.name for entry in output.iterdir()] == ["_progress"]
 
 
+def test_a_table_of_one_file_can_be_followed_too(spark, awkward_dir, tmp_path):
+    lines = stream_table(spark, awkward_dir, "sales_flat", files_per_batch=1)
+    writer = retail.update_loss_ranking(lines, str(tmp_path))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    ranking = retail.loss_ranking(spark, str(tmp_path)).read()
+    assert_matches_sql(ranking, awkward_dir, backfills_sql.STREAM_RETAIL_LOSS_RANKING)
+
+
 def test_copies_are_dropped_however_late_and_strays_are_quarantined(
     spark, deliver, empty_dir, tmp_path
 ):
