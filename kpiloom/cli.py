@@ -37,6 +37,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 for an unsound model or a failed check."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kpiloom").setLevel(logging.INFO)

@@ -17,8 +17,8 @@ FEATURE_SLOTS = 2**13
 MAX_ITERATIONS = 20
 # The ridge penalty, in rows' worth of evidence that a label has no effect.
 PRIOR_ROWS = 20
-CLUSTER_TOLERANCE = 0.005
-CLUSTER_SEED = 7
+# Clustering stops once no centre moves by more than ``tol`` standard deviations.
+CLUSTER_SETTINGS = {"tol": 0.005, "maxIter": 100, "seed": 7}
 
 
 def predict_chance(
@@ -62,20 +62,24 @@ def predict_typical(
     return predictions.select(*scored.columns, typical.alias(output))
 
 
-def cluster(
-    rows: DataFrame, key: str, features: Sequence[str], groups: int, output: str
-) -> DataFrame:
-    """Add a k-means group from 1, over numeric features scaled to unit deviation."""
-    # A fixed order within partitions makes the seeded choice of starting points repeatable.
-    rows = checkpoint(rows.sortWithinPartitions(key))
+def cluster(rows: DataFrame, features: Sequence[str], groups: int, output: str) -> DataFrame:
+    """Add a k-means group from 1, over numeric features scaled to unit deviation.
+
+    Equal rows are merged into one weighted point before the iterations start.
+    """
+    rows = checkpoint(rows)
     spread = [F.when(F.max(name) > F.min(name), F.stddev_pop(name)) for name in features]
     deviations = rows.agg(*spread).first()
     axes = [F.col(name) / deviation for name, deviation in zip(features, deviations) if deviation]
     if not axes:
         return rows.withColumn(output, F.lit(1))
-    points = rows.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=groups, seed=CLUSTER_SEED, tol=CLUSTER_TOLERANCE, maxIter=100).fit(points)
-    return model.transform(points).select(*rows.columns, (F.col("prediction") + 1).alias(output))
+    point = array_to_vector(F.array(*axes))
+    # A fixed order within partitions makes the seeded choice of starting points repeatable.
+    distinct = checkpoint(rows.groupBy(*features).count().sortWithinPartitions(*features))
+    learner = KMeans(k=groups, weightCol="count", **CLUSTER_SETTINGS)
+    model = learner.fit(distinct.withColumn("features", point))
+    assigned = model.transform(rows.withColumn("features", point))
+    return assigned.select(*rows.columns, (F.col("prediction") + 1).alias(output))
 
 
 def _ridge(rows: int) -> dict:

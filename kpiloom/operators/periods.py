@@ -118,4 +118,5 @@ def with_change(values: DataFrame) -> DataFrame:
 
 
 def window_label(days: Column | str) -> Column:
+    """A window's name, such as 'Last 7 Days'."""
     return F.format_string("Last %d Days", days)

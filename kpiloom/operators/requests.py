@@ -12,6 +12,7 @@ from kpiloom.operators.reports import is_sufficient, scorecard_line, scorecard_t
 
 
 def unknown_kpi(metric: str) -> Column:
+    """The error for a name that is no KPI of the model."""
     return compose("Unknown KPI: '%s'", metric)
 
 

@@ -83,7 +83,7 @@ def site_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("workload", F.log("incidents"))
     )
-    peers = cluster(sites, "site_id", ["workload", *rates], PEER_GROUPS, "peer_group")
+    peers = cluster(sites, ["workload", *rates], PEER_GROUPS, "peer_group")
     return peers.drop("workload")
 
 

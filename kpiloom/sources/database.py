@@ -22,6 +22,7 @@ DERBY_SHUT_DOWN = "08006"
 
 
 def is_database_url(location: str) -> bool:
+    """Whether input comes from a database rather than from a folder."""
     return str(location).startswith("jdbc:")
 
 

@@ -13,6 +13,7 @@ class SchemaError(ValueError):
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder, be it one file or a folder of files."""
     return f"{data_dir}/{table}.parquet"
 
 

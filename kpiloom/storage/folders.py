@@ -116,5 +116,7 @@ class OwnFolder(Location):
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+    def remove(self, entry: str | None = None) -> None:
+        """Remove the folder, or just one entry of it."""
+        target = self / entry if entry else self
+        self._file_system.delete(target._hadoop_path, True)

@@ -46,6 +46,7 @@ class SnapshotTable:
         self._root = Location(spark, path)
         self._log = self._root / "_commits"
         self._written: list[OwnFolder] = []
+        self._in_use: set[str] = set()
         self._commit = self._newest_commit()
 
     @property
@@ -126,13 +127,22 @@ class SnapshotTable:
         draft.move_to(self._log / f"{commit.number:012d}.json")
         self._commit = commit
         logger.info("Committed %s as version %d", snapshot.path, commit.number)
-
         self._written.append(snapshot)
-        folders = [*previous.folders.values(), *commit.folders.values()]
-        in_use = {folder.partition("/")[0] for folder in folders}
-        for superseded in [own for own in self._written if own.name not in in_use]:
-            superseded.remove()
-            self._written.remove(superseded)
+        self._remove_superseded({*previous.folders.values(), *commit.folders.values()})
+
+    def _remove_superseded(self, in_use: set[str]) -> None:
+        """Remove this object's own snapshots, and buckets in them, that have fallen out of use."""
+        released = [folder.partition("/") for folder in self._in_use - in_use]
+        live_snapshots = {folder.partition("/")[0] for folder in in_use}
+        for own in self._written:
+            if own.name not in live_snapshots:
+                own.remove()
+                continue
+            for snapshot_name, _, bucket in released:
+                if snapshot_name == own.name:
+                    own.remove(bucket)
+        self._written = [own for own in self._written if own.name in live_snapshots]
+        self._in_use = in_use
 
 
 def _with_load(runs: list[list[int]], load_id: int) -> list[list[int]]:

@@ -20,10 +20,11 @@ COUNTS = ("incidents", "breaches")
 class SiteAlerts:
     """An append-only table of status changes, and the counts per site from which they follow.
 
-    Rows must arrive in ``loaded_at`` order. Rows that share a load time act together, and the next
-    batch may bring more of the newest one, so that time is held back until a later one appears or
-    ``flush`` is called. The counts table has a row per site with a null ``loaded_at`` for all that
-    is settled, and a row with the time for what is held back.
+    Rows should arrive in ``loaded_at`` order; one that comes too late still counts, but after what
+    is already settled. Rows that share a load time act together, and the next batch may bring more
+    of the newest one, so that time is held back until a later one appears or ``flush`` is called.
+    The counts table has a row per site with a null ``loaded_at`` for all that is settled, and a row
+    with the time for what is held back.
 
     Running counts are summed in blocks instead of per site, so a hub site is shared among tasks.
     """

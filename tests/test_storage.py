@@ -1,5 +1,6 @@
 """Stored tables: what they hold, and what a stop, a rerun or a reordering does to them."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -143,6 +144,8 @@ def test_a_load_rewrites_only_the_id_ranges_it_touches(spark, tmp_path):
     assert_rows(versions.read(), [(1, monday, "old"), (far, tuesday, None)])
     assert len(before) == 2
     assert len(before & set(versions.read().inputFiles())) == 1
+    on_disk = Counter(bucket.name for bucket in tmp_path.glob("snapshot-*/bucket=*"))
+    assert sorted(on_disk.values()) == [1, 2], "only the last two states of a range are kept"
 
 
 def test_withdrawing_rows_empties_sums_and_removes_groups(spark, tmp_path):
