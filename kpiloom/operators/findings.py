@@ -9,7 +9,7 @@ from kpiloom.functions.literals import constant, look_up, quoted
 from kpiloom.functions.numbers import display
 from kpiloom.functions.status import DESCRIPTIVE, classify
 from kpiloom.functions.text import fill_placeholders
-from kpiloom.model import ROWS, Formula, Kpi, KpiModel, Ranking
+from kpiloom.model import ROWS, Formula, Kpi, KpiModel, Ranking, Total
 from kpiloom.operators.kpis import (
     Formulas,
     each_metric,
@@ -18,7 +18,7 @@ from kpiloom.operators.kpis import (
     split_computable,
     totalling,
 )
-from kpiloom.operators.periods import COMPARISON_COLUMNS, date_span, with_change
+from kpiloom.operators.periods import COMPARISON_COLUMNS, with_change
 from kpiloom.operators.rankings import (
     UNRANKED,
     collect_contributors,
@@ -36,6 +36,7 @@ FINDING_COLUMNS = """
     interpretation headline diagnostics comparison start_date end_date
 """.split()
 
+PERIOD = {"start_date": Total("min", "_day"), "end_date": Total("max", "_day")}
 CONTRIBUTORS_TYPE = (
     "array<struct<diagnostic string, rank int, member string, value double, display string>>"
 )
@@ -69,6 +70,7 @@ def build_findings(
     compared = [kpi for kpi in supported if kpi.comparison_days]
     groups = _summarise(view, model.date_column, formulas, rankings, compared, by)
 
+    groups = groups.withColumnsRenamed({total.name: name for name, total in PERIOD.items()})
     rows = groups.select("*", each_metric(model.formulas))
     values = rows.withColumns({"value": named_value(formulas, "metric"), **_windowed(compared)})
     presented = _presented(with_change(values), model, sentences)
@@ -90,18 +92,18 @@ def _summarise(
 ) -> DataFrame:
     """One row per group with its totals, period and ``contributors``, and its windows' totals."""
     day = F.to_date(date_column if date_column in _column_names(view) else F.lit(None))
-    needed = [ROWS, *formulas.values()]
+    dated = view.withColumn("_day", day)
+    needed = [ROWS, *PERIOD.values(), *formulas.values()]
     contributors = collect_contributors() if rankings else constant([], CONTRIBUTORS_TYPE)
     contributors = contributors.alias("contributors")
     if not rankings and not compared:
-        return view.groupBy(*by).agg(*totalling(needed), *date_span(day), contributors)
-
-    # The KPIs' own totals ride along with the rankings', split by day. Each day is alone in its
-    # ranking window, so all days pass the rank limit and reach the final aggregation.
-    unranked = f"diagnostic = {quoted(UNRANKED)}"
-    unranked_day = F.expr(f"if({unranked}, _day, NULL) AS _day")
-    cells = totals_by_ranking(view.withColumn("_day", day), rankings, [*by, unranked_day], needed)
-    aggregates = [*merging(needed, where=unranked), *date_span("_day"), contributors]
+        return dated.groupBy(*by).agg(*totalling(needed), contributors)
+
+    # The KPIs' own totals ride along with the rankings', split by day if any is compared. Each such
+    # row is alone in its ranking window, so all of them pass the rank limit.
+    split = ["_day"] if compared else []
+    cells = totals_by_ranking(dated, rankings, by, needed, *split)
+    aggregates = [*merging(needed, where=f"diagnostic = {quoted(UNRANKED)}"), contributors]
     if compared:
         cells = checkpoint(cells)
         cells = cells.withColumn("days_ago", F.datediff(cells.agg(F.max("_day")).scalar(), "_day"))
@@ -110,7 +112,7 @@ def _summarise(
             aggregates += merging(windowed.values(), f"current_{days}_", current)
             aggregates += merging(windowed.values(), f"previous_{days}_", previous)
     if rankings:
-        cells = rank_totals(cells, rankings, [*by, "_day"])
+        cells = rank_totals(cells, rankings, [*by, *split])
     return cells.groupBy(*by).agg(*aggregates)
 
 

@@ -11,7 +11,7 @@ from kpiloom.functions.numbers import display
 from kpiloom.functions.text import compose, or_none
 from kpiloom.model import Formula, Ranking
 from kpiloom.model.formulas import totals_of
-from kpiloom.operators.kpis import formula_value, named_value, total_up, totalling
+from kpiloom.operators.kpis import formula_value, merging, named_value, total_up, totalling
 
 UNRANKED = "_unranked"
 
@@ -52,24 +52,36 @@ def top_contributors(view: DataFrame, ranking: Ranking, by: Sequence[str] = ())
 def totals_by_ranking(
     rows: DataFrame,
     rankings: Sequence[Ranking],
-    by: Sequence[Column | str],
+    by: Sequence[str],
     unranked: Sequence[Formula] = (),
+    unranked_by: str | None = None,
 ) -> DataFrame:
     """The totals of all rankings in one pass: a row per group, ``diagnostic`` and ``member``.
 
-    The same pass totals any ``unranked`` formulas, under the diagnostic ``UNRANKED``.
+    The same pass totals any ``unranked`` formulas, under the diagnostic ``UNRANKED`` and, if given,
+    for each value of ``unranked_by``; that column is null for the rankings.
     """
     members = {ranking.name: identifier(ranking.dimension) for ranking in rankings}
     needs = {ranking.name: ranking.formula.totals for ranking in rankings}
     if unranked:
         members[UNRANKED], needs[UNRANKED] = "NULL", totals_of(unranked)
-    copies = [F.expr(f"string({member}) AS {identifier(name)}") for name, member in members.items()]
+    all_totals = totals_of(chain(*needs.values()))
+
+    keys: list[Column | str] = [*by, "diagnostic", "member"]
+    if unranked_by:
+        keys.append(F.when(F.col("diagnostic") == UNRANKED, F.col(unranked_by)).alias(unranked_by))
+        aggregating = totalling
+    else:
+        # The dimensions alone have few combinations, so those are repeated instead of the rows.
+        dimensions = dict.fromkeys([*by, *(ranking.dimension for ranking in rankings)])
+        rows, aggregating = total_up(rows, all_totals, list(dimensions)), merging
+
     aggregates = []
-    for total in totals_of(chain(*needs.values())):
+    for total in all_totals:
         users = ", ".join(quoted(name) for name, totals in needs.items() if total in totals)
-        aggregates += totalling([total], where=f"diagnostic IN ({users})")
-    repeated = rows.unpivot("*", copies, "diagnostic", "member")
-    return repeated.groupBy(*by, "diagnostic", "member").agg(*aggregates)
+        aggregates += aggregating([total], where=f"diagnostic IN ({users})")
+    copies = [F.expr(f"string({member}) AS {identifier(name)}") for name, member in members.items()]
+    return rows.unpivot("*", copies, "diagnostic", "member").groupBy(*keys).agg(*aggregates)
 
 
 def rank_totals(totals: DataFrame, rankings: Sequence[Ranking], by: Sequence[str]) -> DataFrame:
