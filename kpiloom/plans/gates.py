@@ -28,7 +28,7 @@ def kpi_checks(spark: SparkSession, data_dir: str, metric: str = BREACH_RATE.nam
 
 def figure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every approved figure of both domains with its actual value and why it fails, if it does."""
-    return for_each_domain(lambda model: _checks(spark, data_dir, model).select(*CHECK_COLUMNS))
+    return for_each_domain(lambda model: _judged(spark, data_dir, model).select(*CHECK_COLUMNS))
 
 
 def release_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def _figures(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
     return read_table(spark, data_dir, "approved_figures").where(F.col("domain") == model.domain)
 
 
-def _checks(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
+def _judged(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
     view = model_view(spark, data_dir, model)
     return check_figures(view, model, _figures(spark, data_dir, model))
 
@@ -81,4 +81,4 @@ def _run_gate(
     spark: SparkSession, data_dir: str, model: KpiModel, output_dir: str | None
 ) -> DataFrame:
     output_dir = output_dir or job_folder(spark, f"{model.domain}_gate", data_dir)
-    return ReleaseGate(spark, output_dir).decide(_checks(spark, data_dir, model))
+    return ReleaseGate(spark, output_dir).decide(_judged(spark, data_dir, model))

@@ -3,7 +3,7 @@
 from kpiloom.plans.shared_sql import kpi_rows
 
 
-def _checks(domain: str, year: str) -> str:
+def _judged(domain: str, year: str) -> str:
     return f"""
     SELECT '{domain}' AS domain, figure_id, figure_set, metric, actual,
         (isfinite(expected) AND abs(actual - expected) <= greatest(
@@ -27,7 +27,7 @@ def _checks(domain: str, year: str) -> str:
     )"""
 
 
-FIGURE_CHECKS = f"{_checks('telecom', 'year')} UNION ALL {_checks('retail', 'year(order_day)')}"
+FIGURE_CHECKS = f"{_judged('telecom', 'year')} UNION ALL {_judged('retail', 'year(order_day)')}"
 
 KPI_CHECKS = f"""
 SELECT * EXCLUDE (domain) FROM ({FIGURE_CHECKS})
