@@ -120,3 +120,8 @@ class OwnFolder(Location):
         """Remove the folder, or just one entry of it."""
         target = self / entry if entry else self
         self._file_system.delete(target._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        """Make the folder now, and have it removed when the application ends."""
+        self.make_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)
