@@ -1,5 +1,7 @@
 """What all operators agree on about a table of documents: ``doc_id``, ``text`` and any others."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from kpiloom.functions.literals import identifier
 
 # Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WHITESPACE = b" \t\n\x0b\x0c\r"
+KEY_TYPE = "struct<unnamed: boolean, id: long, version: long>"
 
 
 def whole_text() -> Column:
@@ -34,3 +37,10 @@ def id_of(key: str) -> Column:
 def whole_row(docs: DataFrame) -> Column:
     """All columns as one struct, where their names cannot clash with an operator's own."""
     return F.struct(*(F.col(identifier(name)) for name in docs.columns))
+
+
+def similarity(threshold: float) -> Fraction:
+    """A threshold as the fraction that was meant, so that a pair exactly on it is never lost."""
+    if not 0.1 <= threshold <= 1:
+        raise ValueError("A similarity threshold must be between 0.1 and 1")
+    return Fraction(threshold).limit_denominator(10_000)

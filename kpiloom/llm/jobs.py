@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.llm.exact_dedup import exact_duplicates
+from kpiloom.llm.jaccard_join import near_duplicate_groups
 from kpiloom.llm.language import predict_language, train_language_model
+from kpiloom.llm.line_dedup import similar_lines
 from kpiloom.llm.mixing import cycling_weights, mix_sources
+from kpiloom.llm.neighbours import build_index, nearest_neighbours
 from kpiloom.llm.packing import pack_sequences
+from kpiloom.llm.suffix_dedup import remove_repeats
 from kpiloom.llm.token_counts import count_tokens
 from kpiloom.llm.tokenizing import tokenizer_file
 from kpiloom.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, looks_like_junk
@@ -53,12 +57,33 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus(spark, data_dir, "pages"), URL_RULES, looks_like_junk("html"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that share four fifths of their words with an earlier one."""
+    return similar_lines(read_corpus(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text", "source")
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS), whole_documents=False).ledger()
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linking those that share nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeated 200-byte strings, and a digest of the rest."""
+    return remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -76,6 +101,12 @@ def packed_pieces(
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 20) -> DataFrame:
+    """The twenty nearest of all embeddings, for each one whose id is a multiple of ``every``."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % every == 0))
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 1024
 ) -> DataFrame:

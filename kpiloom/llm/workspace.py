@@ -11,6 +11,8 @@ STEP_SETTINGS = {
     # Once a step is stored its shuffle files are never read again, so they go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join even when the next operator would reuse its partitioning.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
