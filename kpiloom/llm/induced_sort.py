@@ -12,7 +12,7 @@ common with the suffix before it in the scan.
 
 import os
 import tempfile
-from collections import deque
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -82,16 +82,16 @@ class SuffixQueue:
 
     def __init__(self, bounds: np.ndarray, capacity: int, scratch: Scratch):
         self._bounds = bounds
-        self._tape = scratch.array(capacity)
-        self._runs = [deque() for _ in bounds]
+        self._tape, self._written = scratch.array(capacity), 0
+        self._runs = [array("q") for _ in bounds]
 
     def push(self, ascending_keys: np.ndarray, tuples: np.ndarray) -> None:
-        written, self._tape = self._tape[: len(tuples)], self._tape[len(tuples) :]
-        written[:] = tuples
-        cuts = ascending_keys.searchsorted(self._bounds)
+        self._tape[self._written : self._written + len(tuples)] = tuples
+        cuts = self._written + ascending_keys.searchsorted(self._bounds)
         filled, cuts = np.flatnonzero(np.diff(cuts)).tolist(), cuts.tolist()
         for bucket in filled:
-            self._runs[bucket].append(written[cuts[bucket] : cuts[bucket + 1]])
+            self._runs[bucket].extend(cuts[bucket : bucket + 2])
+        self._written += len(tuples)
 
     def holds(self, bucket: int) -> bool:
         return bool(self._runs[bucket])
@@ -99,11 +99,11 @@ class SuffixQueue:
     def pop(self, bucket: int, limit: int) -> np.ndarray:
         runs, taken = self._runs[bucket], [self._tape[:0]]
         while runs and limit:
-            run = runs.popleft()
-            if len(run) > limit:
-                runs.appendleft(run[limit:])
-            taken.append(run[:limit])
+            taken.append(self._tape[runs[0] : runs[1]][:limit])
             limit -= len(taken[-1])
+            runs[0] += len(taken[-1])
+            if runs[0] == runs[1]:
+                del runs[:2]
         return np.concatenate(taken)
 
 
