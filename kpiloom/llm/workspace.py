@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kpiloom.operators.joins import lookup_join
 from kpiloom.storage.folders import Location, OwnFolder, shared_folder
 
 STEP_SETTINGS = {
@@ -32,11 +33,29 @@ class Workspace:
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def attach(
+        self, rows: DataFrame, table: DataFrame, name: str, key: str, spread: str, how: str = "inner"
+    ) -> DataFrame:
+        """Store a table under a name and join it to rows, of which any share may have one key.
+
+        A stored table is cheap to size, and Spark can split what skew the salt leaves; neither is
+        true of an aggregate that feeds a join directly. See ``lookup_join``.
+        """
+        stored = self.save(table, name).hint("shuffle_hash")
+        return lookup_join(rows, stored, [key], how, spread=spread)
+
     def discard(self, *names: str) -> None:
         """Free tables that nothing will read again."""
         for name in names:
             self._folder.remove(name)
 
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """Store a result, and free all the tables that led to it."""
+        steps = self._folder.names()
+        result = self.save(rows, "result")
+        self.discard(*steps)
+        return result
+
 
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
