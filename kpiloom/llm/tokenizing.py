@@ -2,6 +2,8 @@
 
 import json
 import os
+from collections.abc import Callable
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +13,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kpiloom.llm.arrays import binary_array, offsets_of, ranges, utf8
+from kpiloom.llm.arrays import binary_array, offsets_of, ranges, slices, utf8
 from kpiloom.llm.documents import WHITESPACE
 
 TEXT_BYTES_AT_ONCE = 2**22
-WORDS_PER_CALL = 2**10
-REMEMBERED_BYTES = 2**24
+NEW_BYTES_PER_CALL = 2**13
+REMEMBERED_BYTES = 2**25
 
 # A word ends before whitespace, and before one of these marks if it follows a letter.
 CLOSING_MARKS = b".,;:!?"
@@ -97,10 +99,15 @@ class BatchEncoder:
         data, offsets = utf8(texts)
         cuts = self._cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = places < 0
-        places[new] = len(self._words) + np.arange(new.sum())
-        self._learn(words.dictionary.filter(new))
+        # Hashing the batch's words and probing with the memory is cheaper than the reverse.
+        met = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(words.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        is_new, is_inner = places < 0, self._is_inner(words.dictionary)
+        for chosen, encode in ((is_inner, self._encode_joined), (~is_inner, self._encode_apart)):
+            new = np.flatnonzero(is_new & chosen)
+            places[new] = len(self._words) + np.arange(len(new))
+            self._learn(words.dictionary.take(new), encode)
         return places[words.indices.to_numpy()], np.searchsorted(cuts, offsets)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -112,17 +119,33 @@ class BatchEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _learn(self, words: pa.Array) -> None:
+    def _is_inner(self, words: pa.Array) -> np.ndarray:
+        """Which words start with whitespace and end without, and so stay apart in any order."""
+        data, offsets = utf8(words)
+        is_inner = (np.diff(offsets) > 1) & self._wordwise
+        starts, stops = offsets[:-1][is_inner], offsets[1:][is_inner]
+        ends_well = self._ends_after[data[stops - 2], data[stops - 1]] > 0
+        is_inner[is_inner] = np.isin(data[starts], list(WHITESPACE)) & ends_well
+        return is_inner
+
+    def _learn(self, words: pa.Array, encode: Callable[[list[str]], tuple]) -> None:
         ids, lengths = [self._ids], [self._lengths]
-        step = WORDS_PER_CALL if self._wordwise else 1
-        for start in range(0, len(words), step):
-            some = words[start : start + step].cast(pa.large_utf8()).to_numpy(False).tolist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
+        for some in slices(words, NEW_BYTES_PER_CALL):
+            new_ids, new_lengths = encode(words[some].cast(pa.large_utf8()).to_numpy(False).tolist())
+            ids.append(np.array(new_ids, "<u4"))
+            lengths.append(new_lengths)
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
 
+    def _encode_joined(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        return encoding.ids, np.diff(starts.searchsorted(offsets_of(list(map(len, words)))))
+
+    def _encode_apart(self, words: list[str]) -> tuple[list[int], list[int]]:
+        encodings = [self.tokenizer.encode(word, add_special_tokens=False) for word in words]
+        return [id_ for each in encodings for id_ in each.ids], [len(each) for each in encodings]
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids, self._lengths = np.zeros(0, "<u4"), np.zeros(0, np.int64)
