@@ -14,7 +14,7 @@ import numpy as np
 
 from kpiloom.llm.arrays import offsets_of, run_starts
 
-# What probing a list costs against merging it; the paper's coefficient for the number of long lists.
+# What probing a list costs against merging it (the paper's coefficient for long lists).
 PROBE_COST = 0.0085
 
 
@@ -82,7 +82,9 @@ class InvertedLists:
                 target = wanted.find(1, heap[0][0])
 
 
-def merge_similar(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction) -> np.ndarray:
+def merge_similar(
+    sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction
+) -> np.ndarray:
     """Give sets the smallest label that they reach through equal labels and Jaccard links.
 
     A set is never searched for among those that already have its label, so a group of near copies

@@ -48,7 +48,7 @@ def sort_suffixes(
 
 @dataclass(frozen=True)
 class Scratch:
-    """Working arrays. Large ones are nameless files beside Spark's own spills, private to a task."""
+    """Working arrays. Large ones are a task's own nameless files, beside Spark's spills."""
 
     memory_items: int
 
@@ -143,7 +143,8 @@ class _Level:
 
     def _sort_names(self, cap: int) -> Iterator[np.ndarray]:
         """Name the stretches between valleys by their order, and sort the suffixes of the names."""
-        scratch, valleys, parts = self.scratch, self.valleys, self.scratch.batches(len(self.valleys))
+        scratch, valleys = self.scratch, self.valleys
+        parts = scratch.batches(len(valleys))
         # Valleys are at least two apart, so half a position identifies one.
         number_at = scratch.array(len(self.text) // 2 + 1)
         for part in parts:
@@ -204,7 +205,8 @@ class _Level:
                 settled_below = bounds[bucket]
                 if not queue.holds(bucket):
                     settled_below = bounds[bucket + 1]
-                    tuples = self._arrange(tuples, seeds.pop(bucket, batch), direction, settled_below)
+                    own_seeds = seeds.pop(bucket, batch)
+                    tuples = self._arrange(tuples, own_seeds, direction, settled_below)
                 at = tuples >> PREFIX_BITS
                 if cap:
                     self._measure_seams(tuples, at, previous, cap)
@@ -288,7 +290,9 @@ def _order_chains(order: np.ndarray, keys: np.ndarray) -> None:
         order[slots], groups, step = items[refined], groups[refined], 2 * step
 
 
-def _streaks(holds: Callable[[np.ndarray, np.ndarray], np.ndarray], limits: np.ndarray) -> np.ndarray:
+def _streaks(
+    holds: Callable[[np.ndarray, np.ndarray], np.ndarray], limits: np.ndarray
+) -> np.ndarray:
     """For how many steps from 0 a test holds for each row, trying ever more steps at a time."""
     lengths = np.zeros(len(limits), np.int64)
     rows, done = np.flatnonzero(limits > 0), 0

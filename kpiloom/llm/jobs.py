@@ -58,7 +58,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that share four fifths of their words with an earlier one."""
+    """Every document without its lines that share four fifths of their words with earlier ones."""
     return similar_lines(read_corpus(spark, data_dir))
 
 

@@ -60,7 +60,8 @@ def pack_sequences(
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
     """Store sequences under a new path, in one folder per bucket and in their order."""
-    sequences.sortWithinPartitions("bucket", "sequence_id").write.partitionBy("bucket").parquet(path)
+    ordered = sequences.sortWithinPartitions("bucket", "sequence_id")
+    ordered.write.parquet(path, partitionBy="bucket")
 
 
 def _decompose(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:

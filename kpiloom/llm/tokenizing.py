@@ -131,7 +131,8 @@ class BatchEncoder:
     def _learn(self, words: pa.Array, encode: Callable[[list[str]], tuple]) -> None:
         ids, lengths = [self._ids], [self._lengths]
         for some in slices(words, NEW_BYTES_PER_CALL):
-            new_ids, new_lengths = encode(words[some].cast(pa.large_utf8()).to_numpy(False).tolist())
+            texts = words[some].cast(pa.large_utf8()).to_numpy(zero_copy_only=False).tolist()
+            new_ids, new_lengths = encode(texts)
             ids.append(np.array(new_ids, "<u4"))
             lengths.append(new_lengths)
         self._words = pa.concat_arrays([self._words, words])

@@ -18,6 +18,7 @@ from kpiloom.operators.joins import lookup_join
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+RULES_TYPE = "array<struct<name string, suffix string, path string, verdict string>>"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Long hexadecimal identifiers, and numbers.
 VARIABLE_PART = r"[0-9a-fA-F-]{16,}|[0-9]+"
@@ -51,10 +52,10 @@ def filter_urls(
     """For every row: ``page_id, host, path, rule, verdict``, its ``template`` and that ``purity``.
 
     The longest fitting rule decides; of equally long ones, the first listed. Without one, a page is
-    blocked if its template's purity is under ``min_purity``. Purity is the share of good pages among
-    those that ``is_bad`` labels (null is no label), after adding ``prior_weight`` good ones, so it
-    takes evidence to block. A branch stands alone with ``min_support`` labels and a two-proportion
-    z-score of ``min_z_score``. Everything below ``depth`` levels counts as one segment.
+    blocked if its template's purity is under ``min_purity``. Purity is the share of good pages
+    among those that ``is_bad`` labels (null is no label), after adding ``prior_weight`` good ones,
+    so it takes evidence to block. A branch stands alone with ``min_support`` labels and a z-score
+    of ``min_z_score`` against its siblings. All below ``depth`` levels counts as one segment.
 
     A URL that is null or lacks ``://`` has an empty host and path. Repeated rows each count and
     each get a verdict. Ids are passed through, and other columns only serve ``is_bad``.
@@ -93,7 +94,7 @@ def filter_urls(
 
 
 def looks_like_junk(html: Column | str, min_chars: int = 100, max_symbols: float = 0.1) -> Column:
-    """A weak label for unreviewed pages: little visible text, or much of it symbols; null if none."""
+    """A weak label for a page: little visible text, or much of it symbols. Null without HTML."""
     visible = F.regexp_replace(html, MARKUP, "")
 
     def is_junk(text: Column) -> Column:
@@ -153,7 +154,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
         {"name": r.host + r.path, "suffix": f".{r.host}", "path": r.path, "verdict": r.verdict}
         for r in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    table = constant(listed, "array<struct<name string, suffix string, path string, verdict string>>")
+    table = constant(listed, RULES_TYPE)
     dotted_host = F.concat(F.lit("."), "host")
 
     def fits(rule: Column) -> Column:

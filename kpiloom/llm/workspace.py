@@ -34,7 +34,13 @@ class Workspace:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def attach(
-        self, rows: DataFrame, table: DataFrame, name: str, key: str, spread: str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        name: str,
+        key: str,
+        spread: str,
+        how: str = "inner",
     ) -> DataFrame:
         """Store a table under a name and join it to rows, of which any share may have one key.
 

@@ -63,7 +63,7 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(4, 5), Fraction(1, 3), Fraction(1)])
+@pytest.mark.parametrize("threshold", [*map(Fraction, ["9/10", "4/5", "1/3", "1"])])
 def test_sets_just_on_the_threshold_share_a_signature(threshold):
     pick = np.random.default_rng(6)
     for common in [*range(1, 140)] * 8:

@@ -24,7 +24,7 @@ def test_an_excess_is_reshared_until_no_source_is_over_its_cap():
 
 @given(st.lists(st.integers(0, 500), min_size=1, max_size=5), st.integers(1, 20))
 def test_shards_take_equal_disjoint_parts_of_every_quota(blocks, shards):
-    earlier, own = np.array([shard_quota(blocks, shards, n, 7) for n in range(shards)]).swapaxes(0, 1)
+    earlier, own = np.stack([shard_quota(blocks, shards, n, 7) for n in range(shards)], axis=1)
     assert own.sum(axis=0).tolist() == blocks
     assert (earlier == np.cumsum(own, axis=0) - own).all()
     assert np.ptp(own.sum(axis=1)) <= 1

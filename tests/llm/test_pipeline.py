@@ -46,7 +46,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_every_stage_takes_awkward_rows(spark, name):
-    rows = [(None, "no id", None, None)] * 2 + [(n, t, "xx", "s") for n, t in enumerate(AWKWARD_TEXTS)]
+    rows = [(None, "no id", None, None)] * 2
+    rows += [(number, text, "xx", "s") for number, text in enumerate(AWKWARD_TEXTS)]
     result = dict(corpus_pipeline.STAGES)[name](spark, table(spark, rows), "unused")
     assert {5, 6} & {row.doc_id for row in result.collect()}
 

@@ -18,8 +18,8 @@ def judged(spark, labelled_urls, rules=(), **options):
 def test_the_longest_fitting_rule_decides(spark):
     deep = "/x" * 50_000
     cases = {
-        "http://Shop.EXAMPLE.com/en/a?b/c": ("shop.example.com", "/en/a", "example.com/en/", "block"),
-        "x://a.www.example.com/en/#/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://My.EXAMPLE.com/en/a?b/c": ("my.example.com", "/en/a", "example.com/en/", "block"),
+        "x://a.www.example.com/en/#": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
