@@ -6,8 +6,8 @@ once is unique. The others are cut out as passages and gathered in the *cell* of
 with that anchor. Cells are packed into shards, and a shard's suffix array and common prefixes show
 which windows repeat.
 
-A cell larger than a shard is sorted in blocks. Each block then lists its distinct windows, by
-digest, to find those that repeat only across blocks.
+A cell larger than a shard is sorted in blocks. Each block then deals the digests of its distinct
+windows into a few packed lists, and matching lists are merged to find repeats across blocks.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -35,17 +35,21 @@ from kpiloom.llm.workspace import Workspace
 
 ANCHORS = f"key {KEY_TYPE}, start long, stop long, anchor long, recurs boolean"
 PASSAGES = f"key {KEY_TYPE}, offset long, cell long, digest binary, text binary"
-FINDINGS = "passage long, start long, stop long, fingerprint binary"
+REPEATS = "passage long, start long, stop long"
+FINDINGS = f"{REPEATS}, cell long, list long, windows binary"
 REMAINS = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
 
 TEXT_BYTES_AT_ONCE = 2**22
 WINDOWS_AT_ONCE = 2**15
+SHARDS_PER_TASK = 2
+LISTS_PER_BLOCK = 8
+LISTED_WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("passage", "<i8"), ("start", "<i4")])
 
 
 class _Passage(NamedTuple):
     cell: int
     block: int
-    is_split: bool
+    blocks: int
     number: int
     copies: int
     text: bytes
@@ -72,15 +76,13 @@ def remove_repeats(
     repeats = _repeats_in(work, passages, min_bytes, shard_bytes, memory_items)
     span = F.expr("struct(offset + start AS start, offset + stop AS stop)")
     spans = (
-        passages.join(repeats, "digest")
+        work.attach(passages, repeats, "repeats", "digest", spread="key")
         .select("key", "offset", F.inline("spans"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
-    spans = work.save(spans, "spans")
-    work.discard("passages", "distinct", "findings")
     return (
-        texts.join(spans, "key", "left")
+        texts.join(work.finish(spans), "key", "left")
         .select(id_of("key").alias("doc_id"), "text", "spans")
         .mapInArrow(_erase, REMAINS)
     )
@@ -123,12 +125,12 @@ def _suspect_passages(work: Workspace, texts: DataFrame, width: int) -> DataFram
         .where("n > 1")
     )
     runs = (
-        anchors.join(shared.hint("shuffle_hash"), "anchor")
+        work.attach(anchors, shared.drop("n"), "shared", "anchor", spread="key")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop", "cell"))).alias("runs"))
     )
     runs = work.save(runs, "runs")
-    work.discard("anchors")
+    work.discard("anchors", "shared")
     passages = texts.join(runs, "key").mapInArrow(lambda rows: _cut_out(rows, width), PASSAGES)
     passages = work.save(passages, "passages")
     work.discard("runs")
@@ -146,24 +148,26 @@ def _repeats_in(
         "distinct",
     )
     cells = distinct.groupBy("cell").agg(F.ceil(F.sum("size") / shard_bytes).alias("blocks"))
+    shards = (distinct.agg(F.sum("size")).first()[0] or 0) // shard_bytes
+    tasks = max(shards // SHARDS_PER_TASK, work.spark.sparkContext.defaultParallelism)
     findings = work.save(
-        distinct.join(cells, "cell")
+        work.attach(distinct, cells.where("blocks > 1"), "split", "cell", "passage", how="left")
+        .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
-        .selectExpr("cell", "block", "blocks > 1 AS is_split", "passage", "copies", "text")
-        .repartition("cell", "block")
+        .select("cell", "block", "blocks", "passage", "copies", "text")
+        .repartition(tasks, "cell", "block")
         .sortWithinPartitions("cell", "block")
         .mapInArrow(lambda rows: _sort_shards(rows, width, shard_bytes, memory_items), FINDINGS),
         "findings",
     )
-    # A fingerprint comes at most once from each block, so none of them is a hot key.
-    across_blocks = (
-        findings.where("fingerprint IS NOT NULL")
-        .withColumn("n", F.count("*").over(Window.partitionBy("fingerprint")))
-        .where("n > 1")
-    )
+
+    def merge_lists(lists: pa.Table) -> pa.Table:
+        return _listed_twice(lists["windows"].to_pylist(), width)
+
+    lists = findings.where("windows IS NOT NULL").groupBy("cell", "list")
     return (
-        findings.where("fingerprint IS NULL")
-        .union(across_blocks.drop("n"))
+        findings.where("windows IS NULL")["passage", "start", "stop"]
+        .union(lists.applyInArrow(merge_lists, REPEATS))
         .groupBy("passage")
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
         .join(distinct.select("passage", "digest"), "passage")
@@ -256,28 +260,58 @@ def _sort_shards(
 
 
 def _findings(shard: list[_Passage], width: int, memory_items: int) -> Iterator[pa.RecordBatch]:
-    """A shard's repeated spans, and then the fingerprinted distinct windows of its split cells."""
-    _, _, is_split, numbers, copies, texts = zip(*shard)
+    """A shard's repeated spans, and then the lists of distinct windows of its split cells."""
+    *_, numbers, copies, texts = zip(*shard)
     is_repeated, is_first = repeated_windows(texts, copies, width, memory_items)
-    offsets, numbers = offsets_of([len(text) for text in texts]), np.array(numbers)
-
-    def spans(starts: np.ndarray, stops: np.ndarray, fingerprints: list) -> pa.RecordBatch:
-        rows = offsets.searchsorted(starts, "right") - 1
-        columns = [numbers[rows], starts - offsets[rows], stops - offsets[rows]]
-        names = ["passage", "start", "stop", "fingerprint"]
-        return pa.record_batch([*columns, pa.array(fingerprints, pa.binary())], names)
-
+    offsets = offsets_of([len(text) for text in texts])
     is_edge = np.append(run_starts(is_repeated), True)
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     runs = np.flatnonzero(is_repeated[edges[:-1]])
-    yield spans(edges[runs], edges[runs + 1] + width - 1, [None] * len(runs))
-
-    data, listed = b"".join(texts), np.flatnonzero(is_first & np.repeat(is_split, np.diff(offsets)))
-    for first in range(0, len(listed), WINDOWS_AT_ONCE):
-        starts = listed[first : first + WINDOWS_AT_ONCE]
-        fingerprints = [xxh3_128_digest(data[at : at + width]) for at in starts.tolist()]
-        yield spans(starts, starts + width, fingerprints)
+    rows = offsets.searchsorted(edges[runs], "right") - 1
+    spans = {
+        "passage": np.array(numbers)[rows],
+        "start": edges[runs] - offsets[rows],
+        "stop": edges[runs + 1] - offsets[rows] + width - 1,
+    }
+    yield _padded(spans)
+
+    marked = zip(shard, np.split(is_first, offsets[1:-1]))
+    for (cell, blocks), own in groupby(marked, key=lambda pair: (pair[0].cell, pair[0].blocks)):
+        if blocks > 1:
+            windows = np.concatenate([_listed(passage, marks, width) for passage, marks in own])
+            lists = (windows["low"] % (blocks * LISTS_PER_BLOCK)).astype(np.int64)
+            names, sizes = np.unique(lists, return_counts=True)
+            dealt = np.split(windows[np.argsort(lists)], np.cumsum(sizes))[:-1]
+            packed = [part.tobytes() for part in dealt]
+            yield _padded({"cell": [cell] * len(names), "list": names, "windows": packed})
+
+
+def _padded(columns: dict) -> pa.RecordBatch:
+    """Some columns of ``FINDINGS``, with nulls in the others."""
+    numbers = [(name, pa.int64()) for name in ("passage", "start", "stop", "cell", "list")]
+    schema = pa.schema([*numbers, ("windows", pa.binary())])
+    nulls = [None] * len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(name, nulls) for name in schema.names], schema=schema)
+
+
+def _listed(passage: _Passage, is_first: np.ndarray, width: int) -> np.ndarray:
+    starts = np.flatnonzero(is_first)
+    digests = b"".join(xxh3_128_digest(passage.text[at : at + width]) for at in starts.tolist())
+    windows = np.empty(len(starts), LISTED_WINDOW)
+    windows["high"], windows["low"] = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+    windows["passage"], windows["start"] = passage.number, starts
+    return windows
+
+
+def _listed_twice(lists: list[bytes], width: int) -> pa.Table:
+    """The windows that several blocks list. A block lists each once, so none is a hot key."""
+    windows = np.frombuffer(b"".join(lists), LISTED_WINDOW)
+    windows = windows[np.lexsort((windows["low"], windows["high"]))]
+    is_first = run_starts(windows["high"]) | run_starts(windows["low"])
+    repeated = windows[~(is_first & np.roll(is_first, -1))]
+    passages, starts = (repeated[name].astype(np.int64) for name in ("passage", "start"))
+    return pa.table({"passage": passages, "start": starts, "stop": starts + width})
 
 
 def _erase(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
