@@ -1,6 +1,6 @@
 """KPI models: what to measure in a flat view, and how to judge and present it."""
 
-from kpiloom.model.definition import Headline, Kpi, KpiModel, Ranking, Route, Threshold
+from kpiloom.model.definition import Headline, Kpi, KpiModel, Ranking, Route, Threshold, Topic
 from kpiloom.model.formulas import ROWS, Formula, Ratio, Total, aggregate
 from kpiloom.model.loader import ModelError, load_model, parse_model
 
@@ -24,6 +24,7 @@ __all__ = [
     "Ratio",
     "Route",
     "Threshold",
+    "Topic",
     "Total",
     "aggregate",
     "load_model",

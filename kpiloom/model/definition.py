@@ -67,6 +67,14 @@ class Route:
     all_of: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class Topic:
+    """A question that holds one of the ``cues`` is about a ranking."""
+
+    ranking: Ranking
+    cues: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class KpiModel:
     """One business domain: its flat view, KPIs, rankings and question routes."""
@@ -85,6 +93,8 @@ class KpiModel:
     kpis: tuple[Kpi, ...]
     rankings: tuple[Ranking, ...]
     routes: tuple[Route, ...]
+    topics: tuple[Topic, ...]
+    split_column: str | None = None
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -96,6 +106,14 @@ class KpiModel:
         """Every KPI's formula by name, in model order."""
         return {kpi.name: kpi.formula for kpi in self.kpis}
 
+    @property
+    def ranked_dimensions(self) -> tuple[str, ...]:
+        return tuple(ranking.dimension for ranking in self.rankings)
+
+    def metric_of(self, ranking: Ranking) -> str | None:
+        """The KPI that a ranking breaks down, if any."""
+        return next((kpi.name for kpi in self.kpis if kpi.formula == ranking.formula), None)
+
     def only(self, *names: str) -> "KpiModel":
         """The same model with just the named KPIs, in the order asked for."""
         return replace(self, kpis=tuple(self.kpi(name) for name in names))

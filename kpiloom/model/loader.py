@@ -18,6 +18,7 @@ from kpiloom.model.definition import (
     Ranking,
     Route,
     Threshold,
+    Topic,
 )
 from kpiloom.model.formats import DEFAULT_CURRENCY, PATTERNS, display_pattern
 from kpiloom.model.formulas import AGGREGATIONS, ROWS, Formula, Ratio, Total, aggregate
@@ -26,6 +27,10 @@ Section = Mapping[str, Any]
 
 SECTIONS = ("project", "dataset", "database", "dimensions", "measures", "kpis")
 BUILT_IN_NAMES = ("telecom", "retail")
+# Calculated KPIs that need no formula, and the KPIs that they divide.
+STANDARD_RATIOS = {"cost_per_incident": ("total_cost", "incident_count")}
+# How a standard KPI is presented, as opposed to how it is computed.
+PRESENTATION = "format theme meaning interpretation comparison_days rankings headline".split()
 
 
 class ModelError(ValueError):
@@ -41,11 +46,12 @@ def parse_model(document: Section) -> KpiModel:
     """Build a model from its sections. ``extends`` names a model that fills in the rest."""
     document = _with_inherited(document)
     _require(document, SECTIONS, "Missing configuration sections")
-    project, dataset = document["project"], document["dataset"]
-    _require(project, ["name"], "Section 'project' lacks")
-    _require(dataset, ["grain_column", "date_column"], "Section 'dataset' lacks")
+    _require(document["project"], ["name"], "Section 'project' lacks")
+    _require(document["dataset"], ["grain_column", "date_column"], "Section 'dataset' lacks")
     _require(document["database"], ["view"], "Section 'database' lacks")
 
+    document = _with_standard_presentation(document)
+    project, dataset = document["project"], document["dataset"]
     grain = dataset["grain_column"].lower()
     dimensions = _column_names(document, "dimensions")
     measures = _column_names(document, "measures")
@@ -75,6 +81,8 @@ def parse_model(document: Section) -> KpiModel:
         ),
         rankings=tuple(rankings.values()),
         routes=tuple(_route(entry, formulas) for entry in document.get("routes") or ()),
+        topics=_topics(document.get("topics") or (), rankings),
+        split_column=document["database"].get("split_column"),
     )
 
 
@@ -100,6 +108,31 @@ def _with_inherited(document: Section) -> Section:
     return _overlay(_with_inherited(_read_document(document["extends"])), document)
 
 
+def _with_standard_presentation(document: Section) -> Section:
+    """Give a bare model of a built-in view the formats, rankings and routes of the built-in model.
+
+    That applies where it has all the standard KPIs and columns, and says nothing of its own about
+    rankings or routes. What it computes, and its thresholds, remain its own.
+    """
+    for standard in map(_read_document, BUILT_IN_NAMES):
+        if (
+            document["database"]["view"] == standard["database"]["view"]
+            and not document.keys() & {"rankings", "routes"}
+            and set(standard["kpis"]) <= set(document["kpis"])
+            and set(standard["dimensions"]) <= set(_column_names(document, "dimensions"))
+            and set(standard["measures"]) <= set(_column_names(document, "measures"))
+        ):
+            inherited = ("project", "dataset", "flags", "rankings", "routes", "topics")
+            kpis = {name: _picked(entry, PRESENTATION) for name, entry in standard["kpis"].items()}
+            own_kpis = {name: kpis.get(name) for name in document["kpis"]}
+            return _overlay({**_picked(standard, inherited), "kpis": own_kpis}, document)
+    return document
+
+
+def _picked(section: Section, keys: Collection[str]) -> Section:
+    return {key: value for key, value in section.items() if key in keys}
+
+
 def _overlay(base: Any, changes: Any) -> Any:
     if not (isinstance(base, Mapping) and isinstance(changes, Mapping)):
         return changes
@@ -153,6 +186,7 @@ def _formulas(entries: Section, grain: str, columns: Collection[str]) -> dict[st
         if kind == "count":
             formulas[name] = ROWS
         elif kind == "calculated":
+            entry = {"ratio": STANDARD_RATIOS.get(name, ()), **entry}
             formulas[name] = _ratio(entry, user, grain, columns, formulas)
         else:
             column = _declared(entry.get("column"), columns, user)
@@ -172,7 +206,10 @@ def _ratio(
         usable = earlier
         names = [_one_of(name, usable, f"An operand of {user}") for name in entry.get("ratio", ())]
     if len(names) != 2:
-        raise ModelError(f"{user} needs a formula or a ratio with exactly two operands")
+        raise ModelError(
+            f"{user} needs exactly two operands: columns, as in formula = 'a / b', "
+            "or earlier KPIs, as in ratio = ['a', 'b']"
+        )
     return Ratio(usable[names[0]], usable[names[1]])
 
 
@@ -248,3 +285,14 @@ def _route(entry: Section, metrics: Collection[str]) -> Route:
         any_of=tuple(phrase.lower() for phrase in entry.get("any_of", ())),
         all_of=tuple(phrase.lower() for phrase in entry.get("all_of", ())),
     )
+
+
+def _topics(entries: Collection[Section], rankings: Mapping[str, Ranking]) -> tuple[Topic, ...]:
+    """The listed topics, then every other ranking by its title; longer ones first, as they nest."""
+    cues = {
+        _one_of(entry.get("ranking"), rankings, "A topic's ranking"): entry.get("any_of", ())
+        for entry in entries
+    }
+    for ranking in sorted(rankings.values(), key=lambda ranking: -len(ranking.title)):
+        cues.setdefault(ranking.name, [ranking.title])
+    return tuple(Topic(rankings[name], tuple(map(str.lower, cues[name]))) for name in cues)

@@ -114,6 +114,37 @@ def test_a_yaml_file_inherits_what_it_leaves_out(tmp_path):
     assert model.kpi("sla_breach_rate").threshold == Threshold(good=0.01, warning=0.10)
 
 
+def test_a_bare_model_of_the_incident_view_is_presented_like_the_built_in_one():
+    def total(column):
+        return {"type": "sum", "column": column}
+
+    kpis = {
+        "incident_count": {"type": "count"},
+        "sla_breach_rate": {"type": "rate", "column": "SLA_Breach_Flag"},
+        "avg_resolution_time": {"type": "average", "column": "Resolution_Minutes"},
+        "total_cost": total("Estimated_Total_Incident_Cost"),
+        "dispatch_cost": total("Dispatch_Cost"),
+        "customers_impacted": total("Customers_Impacted"),
+        "cost_per_incident": {"type": "calculated"},
+    }
+    bare = {
+        "project": {"name": "Our Network"},
+        "dataset": {"grain_column": "Incident_ID", "date_column": "Date"},
+        "database": {"view": TELECOM.view},
+        "dimensions": [name.upper() for name in TELECOM.dimensions],
+        "measures": list(TELECOM.measures),
+        "flags": ["SLA_Breach_Flag"],
+        "kpis": kpis,
+    }
+    model = parse_model(bare)
+    assert (model.name, model.domain) == ("Our Network", "telecom")
+    assert (model.formulas, model.routes) == (TELECOM.formulas, TELECOM.routes)
+    assert model.kpi("sla_breach_rate").rankings == TELECOM.kpi("sla_breach_rate").rankings
+    assert model.kpi("sla_breach_rate").threshold is None
+    elsewhere = parse_model({**bare, "database": {"view": "other"}})
+    assert (elsewhere.formulas, elsewhere.routes) == (TELECOM.formulas, ())
+
+
 def test_an_unknown_kpi_is_named():
     with pytest.raises(ValueError, match="Unknown KPI: 'uptime'"):
         TELECOM.only("incident_count", "uptime")
