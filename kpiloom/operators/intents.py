@@ -50,7 +50,7 @@ def predict_tags(questions: DataFrame, votes: DataFrame, output: str) -> DataFra
 
 def _with_terms(questions: DataFrame) -> DataFrame:
     """One row per distinct question and word, pair of words, or the empty term that all share."""
-    questions = questions.repartition("question_id").distinct()
+    questions = questions.distinct().repartition("question_id")
     pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
     return questions.withColumn("words", words("question")).withColumn(
         "term", F.expr(f"explode(array_distinct(concat(array(''), words, {pairs})))")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 # the session puts on the others.
 FIXED_SIZE_LIMIT = 10 * 2**20
 BYTES_PER_FIELD = 8
+# Spark sizes a table by its compressed files, so only one this far under a limit goes unmeasured.
+ESTIMATE_MARGIN = 100
 
 # A key is hot when it alone would fill half a shuffle partition. Below this share, finding keys
 # costs more than it saves, and adaptive execution evens out what is left.
@@ -29,17 +31,27 @@ HOT_KEY_SAMPLE_BYTES = 4 * 2**20
 SMALLEST_SAMPLE = 0.001
 
 
+@dataclass(frozen=True)
+class JoinPlan:
+    """Whether a table is broadcast, and if not, the hashes of the keys to salt."""
+
+    broadcast: bool
+    hot_keys: tuple[int, ...] = ()
+
+
 @dataclass(frozen=True)
 class Star:
     """The dimensions of a fact table, by the key that joins each.
 
     ``spread`` is a fact column of many values, and ``fixed_size`` lists the keys whose dimensions
-    do not grow with the facts; see ``lookup_join``.
+    do not grow with the facts; see ``lookup_join``. Each dimension is sized, and its hot keys are
+    found, at its first join only, however many loads or batches follow.
     """
 
     dimensions: Mapping[str, DataFrame]
     spread: str
     fixed_size: Collection[str] = ()
+    plans: dict[str, JoinPlan] = field(default_factory=dict, compare=False, repr=False)
 
     def __getitem__(self, key: str) -> DataFrame:
         return self.dimensions[key]
@@ -48,24 +60,38 @@ class Star:
         return replace(self, dimensions={key: self[key]})
 
     def replacing(self, **dimensions: DataFrame) -> Star:
-        return replace(self, dimensions={**self.dimensions, **dimensions})
+        plans = {key: plan for key, plan in self.plans.items() if key not in dimensions}
+        return replace(self, dimensions={**self.dimensions, **dimensions}, plans=plans)
+
+    def plan(self, key: str, facts: DataFrame) -> JoinPlan:
+        if key not in self.plans:
+            self.plans[key] = plan_join(facts, self[key], [key], key in self.fixed_size)
+        return self.plans[key]
 
     def join(
         self, facts: DataFrame, how: str = "inner", key_source: DataFrame | None = None
     ) -> DataFrame:
-        """Inner- or left-join facts to every dimension in turn."""
-        joined = facts
+        """Inner- or left-join facts to every dimension in turn.
+
+        ``key_source`` is a cheaper relation with the facts' keys, in which to find the hot ones.
+        Facts read from files are salted by their place there too, which splits a flood of copies.
+        """
+        joined = facts.withColumn("_spread", F.hash(self.spread, _row_index(facts)))
         for key, dimension in self.dimensions.items():
-            joined = lookup_join(
-                joined,
-                dimension,
-                [key],
-                how,
-                spread=self.spread,
-                fixed_size=key in self.fixed_size,
-                key_source=key_source or facts,
-            )
-        return joined
+            plan = self.plan(key, key_source or facts)
+            joined = lookup_join(joined, dimension, [key], how, spread="_spread", plan=plan)
+        return joined.drop("_spread")
+
+
+def plan_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], fixed_size: bool = False
+) -> JoinPlan:
+    """Broadcast a table that passes ``fits_broadcast``; for any other, look for hot keys."""
+    if fits_broadcast(table, fixed_size):
+        return JoinPlan(broadcast=True)
+    hot = [] if rows.isStreaming else _hot_key_hashes(rows, keys)
+    logger.info("Joining on %s by shuffle, with %d hot keys salted", ", ".join(keys), len(hot))
+    return JoinPlan(broadcast=False, hot_keys=tuple(hot))
 
 
 def lookup_join(
@@ -77,34 +103,25 @@ def lookup_join(
     spread: str,
     null_safe: bool = False,
     fixed_size: bool = False,
-    key_source: DataFrame | None = None,
+    plan: JoinPlan | None = None,
 ) -> DataFrame:
     """Inner- or left-join many rows to a smaller table, however skewed their keys are.
 
-    The table is broadcast if it passes ``fits_broadcast``. Otherwise both sides are shuffled, with
-    the rows of each hot key scattered by a salt and the table's rows for that key repeated to meet
-    them. The salt hashes a row's ``spread`` column with its input partition, so even identical rows
-    go no more than a partition's worth to one place, and a retried task gets the same salts.
-
-    ``key_source`` is a cheaper relation with the same keys as ``rows``, in which to find hot keys.
+    Unless ``plan_join`` broadcasts the table, both sides are shuffled, with the rows of each hot
+    key scattered by a salt and the table's rows for that key repeated to meet them. The salt hashes
+    a row's ``spread`` column and nothing else, so later filters still reach both scans.
     """
     join = join_groups if null_safe else _join_on_keys
-    if fits_broadcast(table, fixed_size):
-        return join(rows, F.broadcast(table), keys, how)
+    plan = plan or plan_join(rows, table, keys, fixed_size)
+    if not plan.hot_keys:
+        return join(rows, F.broadcast(table) if plan.broadcast else table, keys, how)
 
-    partitions = rows.sparkSession._jconf.numShufflePartitions()
-    hot = [] if rows.isStreaming else _hot_key_hashes(key_source or rows, keys, partitions)
-    logger.info("Joining on %s by shuffle, with %d hot keys salted", ", ".join(keys), len(hot))
-    if not hot:
-        return join(rows, table, keys, how)
-
-    salts = partitions * SALTS_PER_PARTITION
-    scatter = F.pmod(F.hash(spread, F.spark_partition_id()), salts)
-    row_salt = F.when(F.xxhash64(*keys).isin(hot), scatter).otherwise(0)
+    salts = rows.sparkSession._jconf.numShufflePartitions() * SALTS_PER_PARTITION
+    row_salt = F.when(F.xxhash64(*keys).isin(*plan.hot_keys), F.pmod(F.hash(spread), salts))
     table_hash = F.xxhash64(*(table[key].try_cast(rows.schema[key].dataType) for key in keys))
-    last_salt = F.when(table_hash.isin(hot), salts - 1).otherwise(0)
+    last_salt = F.when(table_hash.isin(*plan.hot_keys), salts - 1).otherwise(0)
     return join(
-        rows.withColumn("_salt", row_salt),
+        rows.withColumn("_salt", row_salt.otherwise(0)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))),
         [*keys, "_salt"],
         how,
@@ -112,17 +129,17 @@ def lookup_join(
 
 
 def fits_broadcast(table: DataFrame, fixed_size: bool = False) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether a table, in memory, is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's estimate settles it for small files. It is missing for database tables and far too
-    high for aggregates, so a table that fails on the estimate is measured.
+    Spark's estimate is too low for compressed files, missing for database tables and far too high
+    for aggregates, so all but the tiniest tables are measured.
     """
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if fixed_size:
         limit = max(limit, FIXED_SIZE_LIMIT)
     if limit < 0:
         return False
-    if _estimated_bytes(table) <= limit:
+    if _estimated_bytes(table) * ESTIMATE_MARGIN <= limit:
         return True
     return (table.selectExpr(f"sum({_row_bytes(table.schema)})").first()[0] or 0) <= limit
 
@@ -141,13 +158,21 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(right, list(keys), how)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
+def _row_index(rows: DataFrame) -> Column:
+    """A row's place in its Parquet file, or 0 if the rows do not come straight from such files."""
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    if hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString():
+        return rows.metadataColumn("_metadata")["row_index"]
+    return F.lit(0)
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """At most ``2 / SMALLEST_HOT_SHARE`` values. They affect a join's balance, never its rows."""
     keyed = rows.select(*keys)
     size = _estimated_bytes(keyed)
     if size > HOT_KEY_SAMPLE_BYTES:
         keyed = keyed.sample(max(HOT_KEY_SAMPLE_BYTES / size, SMALLEST_SAMPLE), seed=0)
-    share = max(SMALLEST_HOT_SHARE, 0.5 / partitions)
+    share = max(SMALLEST_HOT_SHARE, 0.5 / rows.sparkSession._jconf.numShufflePartitions())
     return [row["item"] for row in frequent_items(keyed, F.xxhash64(*keys), share).collect()]
 
 

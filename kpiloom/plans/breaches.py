@@ -29,14 +29,15 @@ def breach_change_attribution(
 ) -> DataFrame:
     """Split the week's change in breach rate among states, vendors and fault categories."""
     dimensions = [ranking.dimension for ranking in TELECOM.rankings]
-    recent, as_of = recent_incidents(spark, data_dir, 2 * WEEK, as_of)
+    recent, as_of = recent_incidents(spark, data_dir, 2 * WEEK, as_of, TELECOM.ranked_dimensions)
     effects = attribute_change(recent, FLAG, dimensions, "date", WEEK, as_of)
     return effects.withColumnsRenamed(BUSINESS_NAMES)
 
 
 def breach_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of labels whose breach rate is Critical and worse than that of either label alone."""
-    view, critical_above = incident_view(spark, data_dir), BREACH_RATE.threshold.warning
+    view = incident_view(spark, data_dir, TELECOM.dimensions)
+    critical_above = BREACH_RATE.threshold.warning
     hotspots = find_hotspots(view, FLAG, TELECOM.dimensions, MIN_INCIDENTS, critical_above)
     return hotspots.withColumnsRenamed(BUSINESS_NAMES)
 
@@ -44,14 +45,16 @@ def breach_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def breach_drilldown_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """From each zone, the path of labels to the pocket of incidents with most excess breaches."""
     dimensions = [dimension for dimension in TELECOM.dimensions if dimension != "zone"]
-    steps = drill_down(incident_view(spark, data_dir), FLAG, "zone", dimensions, MIN_INCIDENTS)
+    view = incident_view(spark, data_dir, TELECOM.dimensions)
+    steps = drill_down(view, FLAG, "zone", dimensions, MIN_INCIDENTS)
     return steps.withColumnsRenamed(BUSINESS_NAMES)
 
 
 def mix_adjusted_breach_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A breach factor for each city, vendor and fault category that allows for the other two."""
     dimensions = ["city", "vendor", "fault_category"]
-    factors = fit_factors(incident_view(spark, data_dir), FLAG, dimensions, FITTING_SWEEPS)
+    view = incident_view(spark, data_dir, dimensions)
+    factors = fit_factors(view, FLAG, dimensions, FITTING_SWEEPS)
     return factors.withColumnsRenamed(BUSINESS_NAMES)
 
 
@@ -59,7 +62,7 @@ def escalation_breach_association(spark: SparkSession, data_dir: str) -> DataFra
     """Escalations against breaches, as a two-by-two table with its odds ratio."""
     escalated, breached = "escalation_flag = 1", f"{FLAG} = 1"
     table = (
-        incident_view(spark, data_dir)
+        incident_view(spark, data_dir, needed=())
         .groupBy("vendor", "severity")
         .agg(
             F.expr(f"count_if({escalated} AND {breached}) AS both_count"),

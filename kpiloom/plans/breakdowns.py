@@ -17,7 +17,8 @@ CUBE_DIMENSIONS = ("market", "segment", "category", "ship_mode")
 
 def telecom_kpis_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven telecom KPIs for every value of every dimension of the model, from one scan."""
-    table = kpis_by_dimension(incident_view(spark, data_dir), TELECOM.formulas, TELECOM.dimensions)
+    view = incident_view(spark, data_dir, TELECOM.dimensions)
+    table = kpis_by_dimension(view, TELECOM.formulas, TELECOM.dimensions)
     return table.withColumnRenamed("member", "category")
 
 
@@ -34,19 +35,19 @@ def measure_by_dimension(
 ) -> DataFrame:
     """The count, sum, mean, least and greatest of one incident measure by one dimension."""
     formulas = {f"{name.lower()}_value": aggregate(name, measure) for name in AGGREGATIONS}
-    return kpi_table(incident_view(spark, data_dir), formulas, [dimension])
+    return kpi_table(incident_view(spark, data_dir, [dimension]), formulas, [dimension])
 
 
 def site_kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven telecom KPIs and the breach status of every site that has incidents."""
-    sites = kpi_table(incident_view(spark, data_dir), TELECOM.formulas, ["site_id"])
+    sites = kpi_table(incident_view(spark, data_dir, needed=()), TELECOM.formulas, ["site_id"])
     return sites.withColumn("status", kpi_status(BREACH_RATE))
 
 
 def incident_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four Yes/No rates per vendor and technology, and how many rows have an unclear entry."""
     return (
-        incident_view(spark, data_dir)
+        incident_view(spark, data_dir, needed=())
         .groupBy("vendor", "technology")
         .agg(
             F.expr("count(*) AS incidents"),
@@ -64,8 +65,8 @@ def geography_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Incidents are reduced to one row per site before the four levels are fanned out.
     """
-    formulas = TELECOM.formulas
-    sites = total_up(incident_view(spark, data_dir), formulas.values(), [*GEOGRAPHY, "site_id"])
+    view, formulas = incident_view(spark, data_dir, GEOGRAPHY), TELECOM.formulas
+    sites = total_up(view, formulas.values(), [*GEOGRAPHY, "site_id"])
     levels = sites.rollup(*GEOGRAPHY).agg(
         (len(GEOGRAPHY) - F.bit_count(F.grouping_id())).alias("depth"),
         F.count_distinct("site_id").alias("sites"),

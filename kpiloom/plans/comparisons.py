@@ -85,7 +85,7 @@ def site_workload_comparison(
 def comparison_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly breach comparison of each vendor as it would have read on every past day."""
     rate, by = BREACH_RATE.formula, ["vendor"]
-    daily = total_up(incident_view(spark, data_dir), [rate], [*by, "date"])
+    daily = total_up(incident_view(spark, data_dir, by), [rate], [*by, "date"])
     windows = {
         **merging_over([rate], days_back(by, "date", WEEK - 1), "current_"),
         **merging_over([rate], days_back(by, "date", 2 * WEEK - 1, WEEK), "previous_"),
@@ -112,7 +112,7 @@ def _compare_incidents(
     as_of: date | None,
     window_days: Sequence[int] = (WEEK,),
 ) -> DataFrame:
-    recent, as_of = recent_incidents(spark, data_dir, 2 * max(window_days), as_of)
+    recent, as_of = recent_incidents(spark, data_dir, 2 * max(window_days), as_of, by)
     return compare_periods(recent, model.formulas, "date", window_days, by, as_of)
 
 

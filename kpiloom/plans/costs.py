@@ -22,7 +22,7 @@ COST_SHARES = {
 def cost_composition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three parts of cost-to-serve per fault category and severity, and its share of all."""
     by = ["fault_category", "severity"]
-    totals = checkpoint(total_up(incident_view(spark, data_dir), COST_SHARES.values(), by))
+    totals = checkpoint(total_up(incident_view(spark, data_dir, by), COST_SHARES.values(), by))
     all_cost = totals.agg(F.sum(TOTAL_COST.name)).scalar()
     share = ratio(TOTAL_COST.name, all_cost).alias("share_of_all_cost")
     return totals.select(*by, *kpi_columns(totals, COST_SHARES), share)
@@ -31,7 +31,7 @@ def cost_composition_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_cost_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sites ranked by cost-to-serve, marking those that make up the first 80% of it."""
     sites = (
-        incident_view(spark, data_dir)
+        incident_view(spark, data_dir, needed=())
         .groupBy("site_id")
         .agg(F.sum(TOTAL_COST.column).alias("cost"), F.lit(1).alias("sites"))
         .where("cost > 0")

@@ -22,8 +22,11 @@ def for_each_domain(step: Callable[[KpiModel], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, results)
 
 
+def plain_findings(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
+    """A model's ungrouped findings, without rankings or comparisons."""
+    return build_findings(model_view(spark, data_dir, model, needed=()), model, evidence=False)
+
+
 def overall_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ungrouped findings of both domains, without rankings or comparisons."""
-    return for_each_domain(
-        lambda model: build_findings(model_view(spark, data_dir, model), model, evidence=False)
-    )
+    return for_each_domain(lambda model: plain_findings(spark, data_dir, model))

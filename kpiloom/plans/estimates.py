@@ -27,7 +27,7 @@ def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     fractions = [percent / 100 for percent in PERCENTS]
     quantiles = F.percentile_approx(F.col(MINUTES).cast("double"), fractions, QUANTILE_ACCURACY)
     return (
-        resolved_incidents(spark, data_dir)
+        resolved_incidents(spark, data_dir, needed=["zone"])
         .groupingSets([["zone", "year_month"], ["zone"]], "zone", "year_month")
         .agg(
             F.expr("count(*) AS resolved"),
@@ -67,7 +67,7 @@ def approx_sites_affected(spark: SparkSession, data_dir: str, days: int = 30) ->
     Each day is sketched once, and a window merges its days' sketches instead of their rows.
     """
     daily = (
-        incident_view(spark, data_dir)
+        incident_view(spark, data_dir, needed=())
         .groupBy("vendor", "date")
         .agg(F.expr("count(*) AS n"), F.hll_sketch_agg("site_id", REGISTER_BITS).alias("sites"))
     )
@@ -98,7 +98,7 @@ def sampled_breach_preview(
 ) -> DataFrame:
     """Each zone's breach rate, with a 95% margin, from a stored and weighted random sample."""
     facts = read_table(spark, data_dir, "fact_incident").withColumn("fact_row", file_position())
-    star = incident_star(spark, data_dir)
+    star = incident_star(spark, data_dir, needed=["zone"])
     star = star.replacing(site_id=star["site_id"].withColumn("site_row", file_position()))
     identity = ["fact_row", "site_row"]
     rows = flatten_incidents(facts, star).select(

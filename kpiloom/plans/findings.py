@@ -35,12 +35,14 @@ def classify_kpis_by_thresholds(spark: SparkSession, data_dir: str) -> DataFrame
 
 def network_breach_finding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's breach rate with its status, weekly change and worst contributors."""
-    return _breach_findings(incident_view(spark, data_dir), [], BREACH_RATE.rankings)
+    view = incident_view(spark, data_dir, TELECOM.ranked_dimensions)
+    return _breach_findings(view, [], BREACH_RATE.rankings)
 
 
 def circle_breach_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operating circle's breach rate, status, weekly change, and worst vendors and faults."""
-    return _breach_findings(incident_view(spark, data_dir), ["circle"], ("top_vendor", "top_fault"))
+    by = ["circle"]
+    return _breach_findings(incident_view(spark, data_dir, by), by, ("top_vendor", "top_fault"))
 
 
 def telecom_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,8 @@ def prioritised_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def by_area(model: KpiModel) -> DataFrame:
         area = AREA_COLUMNS[model.domain]
-        findings = build_findings(model_view(spark, data_dir, model), model, [area], evidence=False)
+        view = model_view(spark, data_dir, model, [area])
+        findings = build_findings(view, model, [area], evidence=False)
         return findings.withColumnRenamed(area, "area")
 
     ordered = prioritise(for_each_domain(by_area), ["domain", "area"])
@@ -102,14 +105,15 @@ def domain_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str, model: KpiModel, by: list[str]) -> DataFrame:
-    values = kpi_values(model_view(spark, data_dir, model), model.formulas, by).drop("position")
+    view = model_view(spark, data_dir, model, by)
+    values = kpi_values(view, model.formulas, by).drop("position")
     rules = read_table(spark, data_dir, "kpi_thresholds")
     return classify_by_rules(values, rules, list(model.formulas))
 
 
 def _worded(spark: SparkSession, data_dir: str, model: KpiModel, by: list[str]) -> DataFrame:
     sentences = read_table(spark, data_dir, "kpi_model")
-    view = model_view(spark, data_dir, model)
+    view = model_view(spark, data_dir, model, by)
     findings = build_findings(view, model, by, sentences, evidence=False)
     return findings.where("success").select(*by, *WORDED_COLUMNS)
 

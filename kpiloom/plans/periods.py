@@ -19,7 +19,7 @@ from kpiloom.sources.views import incident_view, model_view
 def domain_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's earliest and latest date."""
     return for_each_domain(
-        lambda model: reporting_period(model_view(spark, data_dir, model), model.date_column)
+        lambda model: reporting_period(model_view(spark, data_dir, model, ()), model.date_column)
     )
 
 
@@ -38,7 +38,8 @@ def reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def area_periods(model: KpiModel) -> DataFrame:
         area = AREA_COLUMNS[model.domain]
-        periods = reporting_period(model_view(spark, data_dir, model), model.date_column, [area])
+        view = model_view(spark, data_dir, model, [area])
+        periods = reporting_period(view, model.date_column, [area])
         return periods.withColumnRenamed(area, "area").where("end_date IS NOT NULL")
 
     latest = F.max("end_date").over(Window.partitionBy("domain"))
@@ -68,7 +69,7 @@ def period_request_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every call in ``period_requests``, each over its own date range."""
     return aggregate_ranges(
         read_table(spark, data_dir, "period_requests"),
-        incident_view(spark, data_dir),
+        incident_view(spark, data_dir, needed=()),
         TELECOM.date_column,
         [*TELECOM.measures, "sla_breach_flag"],
     )

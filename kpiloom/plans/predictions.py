@@ -58,7 +58,7 @@ def expected_resolution_model(
 def workload_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's incidents on each of the last 28 days, beside a forecast made before them."""
     by = ["state_ut"]
-    daily = checkpoint(incident_view(spark, data_dir).groupBy(*by, "date").count())
+    daily = checkpoint(incident_view(spark, data_dir, by).groupBy(*by, "date").count())
     latest = latest_date(daily, "date")
     origin = latest and latest - timedelta(days=FORECAST_DAYS)
     forecasts = forecast_daily_counts(daily, by, origin, FORECAST_DAYS)
@@ -75,7 +75,7 @@ def site_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "escalation_rate": "escalation_flag",
     }
     sites = (
-        incident_view(spark, data_dir)
+        incident_view(spark, data_dir, needed=())
         .groupBy("site_id")
         .agg(
             F.expr("count(*) AS incidents"),

@@ -96,7 +96,7 @@ def reconcile_fact_with_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's monthly figures as known when the month ended, and after all corrections."""
     facts = read_table(spark, data_dir, "fact_incident")
-    star = incident_star(spark, data_dir)
+    star = incident_star(spark, data_dir, needed=["zone"])
     pictures = flatten_incidents(month_end_versions(facts), star, facts).selectExpr(
         "trunc(date, 'month') AS month_start",
         "zone",
@@ -133,7 +133,8 @@ def profile_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_insensitive_breach_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breach rates as a database that ignores case and padding would see labels and flags."""
-    view = incident_view(spark, data_dir).withColumn("folded_yes", fold("sla_breach") == "yes")
+    view = incident_view(spark, data_dir, TELECOM.dimensions)
+    view = view.withColumn("folded_yes", fold("sla_breach") == "yes")
     spellings = by_each(view, TELECOM.dimensions).agg(
         F.expr("count(*) AS n"),
         F.expr("count_if(folded_yes) AS folded_breaches"),

@@ -51,17 +51,19 @@ def loss_headlines_by_territory(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_cost_sites_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sites with the highest cost-to-serve in each state."""
-    return top_contributors(incident_view(spark, data_dir), COSTLIEST_SITES, ["state_ut"])
+    by = ["state_ut"]
+    return top_contributors(incident_view(spark, data_dir, by), COSTLIEST_SITES, by)
 
 
 def breach_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three states, vendors and fault categories with the highest breach rate."""
-    return diagnostics(incident_view(spark, data_dir), TELECOM.rankings)
+    return diagnostics(incident_view(spark, data_dir, TELECOM.ranked_dimensions), TELECOM.rankings)
 
 
 def monthly_breach_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every month, the three states, vendors and fault categories that breach most often."""
-    ranked = diagnostics(incident_view(spark, data_dir), TELECOM.rankings, ["year_month"])
+    view = incident_view(spark, data_dir, TELECOM.ranked_dimensions)
+    ranked = diagnostics(view, TELECOM.rankings, ["year_month"])
     return ranked.drop("dimension").withColumnRenamed("member", "category")
 
 
@@ -77,9 +79,7 @@ def retail_diagnostics_by_segment(spark: SparkSession, data_dir: str) -> DataFra
 
 def contributor_displays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place of the standard rankings as shown: rates in percent, money with sign first."""
-    ranked = for_each_domain(
-        lambda model: diagnostics(model_view(spark, data_dir, model), model.rankings)
-    )
+    ranked = for_each_domain(lambda model: _standard_rankings(spark, data_dir, model))
     return ranked.select("domain", "diagnostic", "rank", "member", "display")
 
 
@@ -87,7 +87,7 @@ def contributor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line of 'A (x), B (y), C (z)' for each standard ranking, even one that is empty."""
 
     def lines(model: KpiModel) -> DataFrame:
-        ranked = diagnostics(model_view(spark, data_dir, model), model.rankings)
+        ranked = _standard_rankings(spark, data_dir, model)
         dimensions = {ranking.name: ranking.dimension for ranking in model.rankings}
         rankings = F.explode(constant(dimensions, "map<string, string>"))
         own = F.expr("filter(places, place -> place.diagnostic = diagnostic)")
@@ -104,7 +104,8 @@ def vendor_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly league table of vendors by breach rate in each state, with places moved."""
     contestant = ["state_ut", "vendor"]
     formulas = TELECOM.only(BREACH_RATE.name).formulas
-    series = kpi_series(incident_view(spark, data_dir), formulas, "date", "month", contestant)
+    view = incident_view(spark, data_dir, contestant)
+    series = kpi_series(view, formulas, "date", "month", contestant)
     rates = series.select("state_ut", "month_start", "vendor", BREACH_RATE.name)
     league = Window.partitionBy("state_ut", "month_start").orderBy(
         F.desc(BREACH_RATE.name), F.asc_nulls_last("vendor")
@@ -119,3 +120,7 @@ def vendor_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_headline(ranked: DataFrame) -> DataFrame:
     text = headline_text(LOSS_HEADLINE.label, F.col(LOSS_RANKING.dimension), F.col("display"))
     return ranked.withColumn("headline", F.when(F.expr("rank = 1"), text))
+
+
+def _standard_rankings(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
+    return diagnostics(model_view(spark, data_dir, model, model.ranked_dimensions), model.rankings)

@@ -1,5 +1,7 @@
 """How long incidents take to resolve, and what would be normal."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ MINUTES = "resolution_minutes"
 PERCENTS = (50, 90, 99)
 
 
-def resolved_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolved_incidents(spark: SparkSession, data_dir: str, needed: Sequence[str] = ()) -> DataFrame:
     """The incident rows that have a resolution time, zero and negative ones included."""
-    return incident_view(spark, data_dir).where(F.isnotnull(MINUTES))
+    return incident_view(spark, data_dir, needed).where(F.isnotnull(MINUTES))
 
 
 def severity_weighted_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,8 @@ def resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_resolution_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A normal resolution time per fault category and severity, with outliers clipped away."""
-    clipped = clip_outliers(incident_view(spark, data_dir), ["fault_category", "severity"], MINUTES)
+    by = ["fault_category", "severity"]
+    clipped = clip_outliers(incident_view(spark, data_dir, by), by, MINUTES)
     return clipped.withColumnsRenamed(
         {"passes": "rounds", "mean": "baseline_minutes", "deviation": "baseline_sd"}
     )

@@ -34,7 +34,7 @@ def telecom_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's KPIs at the model's time grain, with its breach status and the one before."""
     grain, by = TELECOM.time_grain, ["state_ut"]
     return (
-        kpi_series(incident_view(spark, data_dir), TELECOM.formulas, "date", grain, by)
+        kpi_series(incident_view(spark, data_dir, by), TELECOM.formulas, "date", grain, by)
         .withColumn("status", kpi_status(BREACH_RATE))
         .withColumn("previous_status", earlier("status", by, grain))
     )
@@ -90,14 +90,15 @@ def cost_per_incident_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per incident, month on month, for each vendor and technology."""
     by = ["vendor", "technology"]
     unit_cost = {"current_value": TELECOM.kpi("cost_per_incident").formula}
-    series = kpi_series(incident_view(spark, data_dir), unit_cost, "date", "month", by)
+    series = kpi_series(incident_view(spark, data_dir, by), unit_cost, "date", "month", by)
     return with_change(series.withColumn("previous_value", earlier("current_value", by, "month")))
 
 
 def workload_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a state's incident count is far above that of its last 28 days."""
     by = ["state_ut"]
-    daily = incident_view(spark, data_dir).groupBy(*by, "date").agg(F.expr("count(*) AS incidents"))
+    view = incident_view(spark, data_dir, by)
+    daily = view.groupBy(*by, "date").agg(F.expr("count(*) AS incidents"))
     before = days_back(by, "date", BASELINE_DAYS, 1)
     sums = {
         "total": F.sum("incidents").over(before),
@@ -125,7 +126,7 @@ def workload_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def critical_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of consecutive weeks in which a city's breach rate was Critical."""
     by = ["state_ut", "city"]
-    weeks = with_period_start(incident_view(spark, data_dir), "date", "week")
+    weeks = with_period_start(incident_view(spark, data_dir, by), "date", "week")
     weekly = checkpoint(count_hits(weeks, "sla_breach_flag", [*by, "week_start"]))
     latest_week = weekly.agg(F.max("week_start")).scalar()
     # Along a run, the week's number and the count of Critical weeks so far advance together.

@@ -43,8 +43,8 @@ def model_extract(spark: SparkSession, data_dir: str, model: KpiModel = TELECOM)
 def incident_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, where and on whose equipment each incident row happened: its three keys resolved."""
     facts = read_table(spark, data_dir, "fact_incident")
-    joined = incident_star(spark, data_dir).join(facts)
     place = ["site_id", "state_ut", "city"]
+    joined = incident_star(spark, data_dir, needed=place).join(facts)
     return joined.select("incident_id", "date", *place, "vendor", "technology")
 
 
@@ -68,7 +68,7 @@ def current_week_breaches(
     spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The breached incidents of the data's last seven days, with how far each ran over."""
-    week, _ = recent_incidents(spark, data_dir, WEEK, as_of)
+    week, _ = recent_incidents(spark, data_dir, WEEK, as_of, needed=["state_ut"])
     return week.where("sla_breach_flag = 1").selectExpr(
         "incident_id",
         "date",

@@ -5,15 +5,16 @@ lines a day-first text. Here a date range is translated into literals on those s
 Parquet checks against each row group's statistics and dictionary before reading it.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.operators.joins import Star, fits_broadcast
+from kpiloom.operators.joins import Star
 from kpiloom.operators.periods import ANY_DAY, between_dates, latest_date
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import flatten_incidents, incident_star, with_order_dates
+from kpiloom.sources.views import SITE_COLUMNS, flatten_incidents, incident_star, with_order_dates
 
 # How far back from the newest fact row to look first for one that joins to all dimensions.
 PROBE_DAYS = 7
@@ -28,11 +29,15 @@ def incidents_in_range(spark: SparkSession, data_dir: str, start: date, end: dat
 
 
 def recent_incidents(
-    spark: SparkSession, data_dir: str, days: int, as_of: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: int,
+    as_of: date | None = None,
+    needed: Collection[str] = SITE_COLUMNS,
 ) -> tuple[DataFrame, date]:
     """The view's rows of the ``days`` up to ``as_of``, by default the latest; and that date."""
     facts = read_table(spark, data_dir, "fact_incident")
-    star = incident_star(spark, data_dir)
+    star = incident_star(spark, data_dir, needed=needed)
     as_of = as_of or _latest_incident_day(facts, star) or ANY_DAY
     return _flatten_range(facts, star, _days_up_to(as_of, days)[0], as_of), as_of
 
@@ -63,7 +68,7 @@ def _flatten_range(facts: DataFrame, star: Star, start: date, end: date) -> Data
 
 def _latest_incident_day(facts: DataFrame, star: Star) -> date | None:
     """Where joining sites takes a shuffle, try the newest days before shuffling all history."""
-    if not fits_broadcast(star["site_id"]):
+    if not star.plan("site_id", facts).broadcast:
         newest = latest_date(star.only("date_id").join(facts), "date")
         if newest is None:
             return None

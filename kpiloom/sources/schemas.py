@@ -30,6 +30,9 @@ SCHEMAS = {
         question_id bigint, session_id bigint, domain string, asked_at timestamp_ntz,
         question string, tagged_metric string
     """,
+    "followup_questions": """
+        question_id bigint, domain string, asked_at timestamp_ntz, question string
+    """,
     "metric_requests": "request_id bigint, domain string, metric_names array<string>",
     "period_requests": """
         request_id bigint, aggregation string, measure_name string, start_date date, end_date date

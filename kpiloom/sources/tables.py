@@ -24,6 +24,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read the declared columns that a table really has, in the types that it has them in.
+
+    The declared schema would turn a missing column into nulls and fail on a mistyped one. This way
+    each KPI can tell for itself whether it can be computed.
+    """
+    stored = spark.read.parquet(table_path(data_dir, table))
+    present = {name.lower() for name in stored.columns}
+    declared = StructType.fromDDL(SCHEMAS[table]).names
+    return stored.select([name for name in declared if name in present])
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Follow an input table, reading its files as they appear."""
     path = table_path(data_dir, table)

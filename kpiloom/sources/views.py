@@ -1,6 +1,6 @@
 """The flat views that KPI models read: incidents joined to their dimensions, and order lines."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from kpiloom.model import RETAIL, TELECOM, KpiModel
 from kpiloom.operators.joins import Star
 from kpiloom.operators.screening import unmatched_rows
 from kpiloom.sources.database import Database, is_database_url
-from kpiloom.sources.tables import read_table, table_path
+from kpiloom.sources.tables import read_as_stored, read_table, table_path
 from kpiloom.storage.folders import Location
 
 # Sites come last: theirs is the one join that may need a shuffle, and by then date filters apply.
@@ -21,6 +21,7 @@ DIMENSION_TABLES = {
     "site_id": "dim_site",
 }
 
+SITE_COLUMNS = ("zone", "state_ut", "circle", "city", "site_cluster", "site_type")
 YES_NO_COLUMNS = ("sla_breach", "repeat_fault", "escalation", "dispatch_required")
 
 # The published shape of the incident view: date, site, equipment, then the incident itself.
@@ -36,18 +37,27 @@ FLAT_COLUMNS = """
 
 
 def incident_star(
-    spark: SparkSession, data_dir: str, keys: Iterable[str] = tuple(DIMENSION_TABLES)
+    spark: SparkSession,
+    data_dir: str,
+    keys: Iterable[str] = tuple(DIMENSION_TABLES),
+    needed: Collection[str] = SITE_COLUMNS,
+    read: Callable[[SparkSession, str, str], DataFrame] = read_table,
 ) -> Star:
-    """The dimensions of an incident. Only the list of sites grows with the network."""
-    tables = {key: read_table(spark, data_dir, DIMENSION_TABLES[key]) for key in keys}
+    """The dimensions of an incident.
+
+    Only the list of sites grows with the network. It keeps just the ``needed`` ones of its columns,
+    so that it is sized, and broadcast for as long as possible, by what the job really uses.
+    """
+    unused = [column for column in SITE_COLUMNS if column not in needed]
+    tables = {key: read(spark, data_dir, DIMENSION_TABLES[key]).drop(*unused) for key in keys}
     return Star(tables, spread="incident_id", fixed_size=("date_id", "vendortech_id"))
 
 
 def with_flags(facts: DataFrame) -> DataFrame:
-    """Add a 0/1 column ``<name>_flag`` for each Yes/No column that is present."""
-    present = set(facts.columns)
+    """Add a 0/1 column ``<name>_flag`` for each Yes/No column that is present as text."""
+    texts = {name for name, data_type in facts.dtypes if data_type == "string"}
     return facts.withColumns(
-        {f"{column}_flag": yes_flag(column) for column in YES_NO_COLUMNS if column in present}
+        {f"{column}_flag": yes_flag(column) for column in YES_NO_COLUMNS if column in texts}
     )
 
 
@@ -68,10 +78,12 @@ def rejected_incidents(facts: DataFrame, star: Star) -> DataFrame:
     return unmatched_rows(facts, star, labels)
 
 
-def incident_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered incident row with its date, site, equipment and flags."""
+def incident_view(
+    spark: SparkSession, data_dir: str, needed: Collection[str] = SITE_COLUMNS
+) -> DataFrame:
+    """Every delivered incident row with its date, equipment, flags and the site columns needed."""
     facts = read_table(spark, data_dir, "fact_incident")
-    return flatten_incidents(facts, incident_star(spark, data_dir))
+    return flatten_incidents(facts, incident_star(spark, data_dir, needed=needed))
 
 
 def with_order_dates(lines: DataFrame) -> DataFrame:
@@ -84,19 +96,23 @@ def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_order_dates(read_table(spark, data_dir, "sales_flat"))
 
 
-def model_view(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
-    """The relation that a model names.
+def model_view(
+    spark: SparkSession, data_dir: str, model: KpiModel, needed: Collection[str] = SITE_COLUMNS
+) -> DataFrame:
+    """The relation that a model names, without any column that its tables turn out to lack.
 
     In a database it is the view of that name. Otherwise it is one of the two built-in views, a
     table of that name in ``data_dir``, or else a table or view in the session's catalog.
     """
     path = table_path(data_dir, model.view)
     if is_database_url(data_dir):
-        relation = Database(spark, data_dir).read(model.view)
+        relation = Database(spark, data_dir).read(model.view, model.split_column)
     elif model.view == TELECOM.view:
-        return incident_view(spark, data_dir)
+        star = incident_star(spark, data_dir, needed=needed, read=read_as_stored)
+        return flatten_incidents(read_as_stored(spark, data_dir, "fact_incident"), star)
     elif model.view == RETAIL.view:
-        return sales_view(spark, data_dir)
+        lines = read_as_stored(spark, data_dir, "sales_flat")
+        return with_order_dates(lines) if ("order_date", "string") in lines.dtypes else lines
     elif Location(spark, path).exists():
         relation = spark.read.parquet(path)
     else:
