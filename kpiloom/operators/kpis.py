@@ -4,6 +4,7 @@ However many KPIs are asked for, they share one aggregation, which combines on t
 Money is summed as exact decimals and only becomes a double in the last step.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from kpiloom.functions.literals import constant, identifier, quoted
-from kpiloom.model.formulas import Formula, Ratio, Total, totals_of
+from kpiloom.model.formulas import ROWS, Formula, Ratio, Total, totals_of
 
 Formulas = Mapping[str, Formula]
 
 # The aggregate that merges the totals of parts into the total of the whole.
 MERGED_BY = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
+DIMENSIONS_AT_ONCE = 5
 
 
 def totalling(formulas: Iterable[Formula], prefix: str = "", where: str = "") -> list[Column]:
@@ -44,8 +46,7 @@ def total_up(rows: DataFrame, formulas: Iterable[Formula], by: Sequence[str] = (
 
 def by_each(rows: DataFrame, dimensions: Sequence[str], by: Sequence[str] = ()) -> GroupedData:
     """Group by each dimension in turn, in one pass: keys ``by``, ``dimension`` and ``member``."""
-    labels = [F.expr(f"string({identifier(name)}) AS {identifier(name)}") for name in dimensions]
-    return rows.unpivot("*", labels, "dimension", "member").groupBy(*by, "dimension", "member")
+    return _each_member(rows, dimensions).groupBy(*by, "dimension", "member")
 
 
 def formula_value(formula: Formula, prefix: str = "") -> Column:
@@ -85,14 +86,30 @@ def kpi_table(rows: DataFrame, formulas: Formulas, by: Sequence[str] = ()) -> Da
 
 
 def kpi_values(rows: DataFrame, formulas: Formulas, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and KPI: ``position``, ``metric`` and ``value``."""
-    totals = total_up(rows, formulas.values(), by).select("*", each_metric(formulas))
-    return totals.select(*by, "position", "metric", named_value(formulas, "metric").alias("value"))
+    """One row per group and KPI: ``position``, ``metric`` and ``value``, null if not computable."""
+    usable, _ = split_computable(rows, formulas)
+    totals = total_up(rows, [ROWS, *usable.values()], by).select("*", each_metric(formulas))
+    return totals.select(*by, "position", "metric", named_value(usable, "metric").alias("value"))
 
 
 def kpis_by_dimension(rows: DataFrame, formulas: Formulas, dimensions: Sequence[str]) -> DataFrame:
-    """One row per ``dimension`` and ``member`` of it, with one column per KPI."""
-    totals = by_each(rows, dimensions).agg(*totalling(formulas.values()))
+    """One row per ``dimension`` and ``member`` of it, with one column per KPI.
+
+    Rows are first totalled by a few neighbouring dimensions at a time, which have few combinations.
+    Only those totals are then repeated for every dimension.
+    """
+    size = math.ceil(len(dimensions) / math.ceil(len(dimensions) / DIMENSIONS_AT_ONCE))
+    groups = [list(dimensions[start : start + size]) for start in range(0, len(dimensions), size)]
+    grouped = F.array(*(F.when(F.grouping(name) == 0, name) for name in dimensions))
+    cells = rows.groupingSets(groups, *dimensions).agg(
+        F.array_compact(grouped).alias("_grouped"), *totalling(formulas.values())
+    )
+    totals = (
+        _each_member(cells, dimensions)
+        .where("array_contains(_grouped, dimension)")
+        .groupBy("dimension", "member")
+        .agg(*merging(formulas.values()))
+    )
     return totals.select("dimension", "member", *kpi_columns(totals, formulas))
 
 
@@ -113,6 +130,11 @@ def split_computable(rows: DataFrame, formulas: Formulas) -> tuple[dict, dict[st
     return {name: formula for name, formula in formulas.items() if name not in problems}, problems
 
 
+def _each_member(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    labels = [F.expr(f"string({identifier(name)}) AS {identifier(name)}") for name in dimensions]
+    return rows.unpivot("*", labels, "dimension", "member")
+
+
 def _named(aggregate: str, name: str, where: str) -> Column:
     only = f"FILTER (WHERE {where})" if where else ""
     return F.expr(f"{aggregate} {only} AS {identifier(name)}")
