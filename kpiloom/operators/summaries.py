@@ -42,7 +42,10 @@ class KpiSummary:
 
     def add_rows(self, rows: DataFrame, load_id: int) -> None:
         """Count the rows of a load in."""
-        self.add_totals(total_up(rows, self.totals, self._by), load_id)
+        self.add_totals(self.totals_of(rows), load_id)
+
+    def totals_of(self, rows: DataFrame) -> DataFrame:
+        return total_up(rows, self.totals, self._by)
 
     def add_changes(self, rows: DataFrame, sign: str, load_id: int) -> None:
         """Count rows in where ``sign`` is 1, and withdraw earlier ones where it is -1."""
@@ -53,13 +56,18 @@ class KpiSummary:
         )
         self.add_totals(signed, load_id)
 
-    def add_totals(self, totals: DataFrame, load_id: int) -> None:
-        """Merge in rows of ``self.totals``, of which a group may have several."""
+    def add_totals(
+        self, totals: DataFrame, load_id: int, shown_as: int | None = None, afresh: bool = False
+    ) -> None:
+        """Merge in rows of ``self.totals``, of which a group may have several.
+
+        ``shown_as`` stands for the id in ``last_load``, and ``afresh`` forgets what was stored.
+        """
         if self.table.has_applied(load_id):
             return
         columns = [*self._by, *(total.name for total in self.totals), "last_load"]
-        parts = totals.withColumn("last_load", F.lit(load_id)).select(*columns)
-        if self.table.exists():
+        parts = totals.withColumn("last_load", F.lit(shown_as or load_id)).select(*columns)
+        if self.table.exists() and not afresh:
             parts = self.table.read().select(*columns).unionByName(parts)
         merged = (
             parts.groupBy(*self._by)

@@ -13,6 +13,7 @@ from kpiloom.operators.screening import date_text_problem
 from kpiloom.operators.series import with_period_start
 from kpiloom.operators.summaries import KpiSummary
 from kpiloom.operators.versions import upsert
+from kpiloom.sources.intakes import Intake, intakes
 from kpiloom.sources.tables import check_schema, read_table
 from kpiloom.sources.views import (
     FLAT_COLUMNS,
@@ -34,14 +35,16 @@ def publish_flat_incidents(
 ) -> DataFrame:
     """Store the flat view by month, and quarantine with a reason each row that its joins drop.
 
-    A rerun replaces both tables. Returns their rows, incidents and cost per outcome and month.
+    A rerun replaces both tables, and their views ``published_incidents`` and
+    ``quarantined_incidents``. Returns their rows, incidents and cost per outcome and month.
     """
     output_dir = output_dir or job_folder(spark, "flat_incidents", data_dir)
     facts = read_table(spark, data_dir, "fact_incident")
     star = incident_star(spark, data_dir)
     flat = flatten_incidents(facts, star).select(*FLAT_COLUMNS)
-    published = _store(flat, f"{output_dir}/incidents", "year_month")
-    quarantined = _store(rejected_incidents(facts, star), f"{output_dir}/quarantine")
+    published = _store(flat, f"{output_dir}/incidents", "published_incidents", "year_month")
+    rejected = rejected_incidents(facts, star)
+    quarantined = _store(rejected, f"{output_dir}/quarantine", "quarantined_incidents")
 
     columns = ["outcome", "year_month", "incident_id", "estimated_total_incident_cost"]
     dated = star.only("date_id").join(quarantined, "left")
@@ -62,20 +65,20 @@ def load_retail_typed(
 ) -> DataFrame:
     """Store the order lines by month with real dates, and quarantine those whose date is unusable.
 
-    A rerun replaces both tables. Returns their lines, sales and profit per outcome, month and
-    market.
+    A rerun replaces both tables, and the views ``typed_sales`` and ``quarantined_sales`` of them.
+    Returns their lines, sales and profit per outcome, month and market.
     """
     check_schema(spark, data_dir, "sales_flat")
     output_dir = output_dir or job_folder(spark, "typed_sales", data_dir)
     dated = sales_view(spark, data_dir).where("order_date IS NOT NULL")
     typed = with_period_start(dated, "order_date", "month")
-    loaded = _store(typed, f"{output_dir}/sales", "month_start")
+    loaded = _store(typed, f"{output_dir}/sales", "typed_sales", "month_start")
     rejected = (
         read_table(spark, data_dir, "sales_flat")
         .withColumn("outcome", date_text_problem(F.col("order_date")))
         .where("outcome IS NOT NULL")
     )
-    quarantined = _store(rejected, f"{output_dir}/quarantine")
+    quarantined = _store(rejected, f"{output_dir}/quarantine", "quarantined_sales")
 
     stored = (
         loaded.withColumn("outcome", F.lit("loaded"))
@@ -94,12 +97,14 @@ def upsert_incident_versions(
 ) -> DataFrame:
     """Merge the fact table, load by load, into a table of each incident's current version.
 
-    Run again on the same ``output_dir``, it completes whatever an earlier run left undone.
+    Run again on the same ``output_dir``, it completes whatever an earlier run left undone, and then
+    merges the files that have arrived since.
     """
     output_dir = output_dir or fresh_folder(spark, "incident_versions")
     versions = IdRangeTable(spark, output_dir, "incident_id")
-    for load_id, load in numbered_loads(read_table(spark, data_dir, "fact_incident"), cutoffs):
-        upsert(versions, load, load_id)
+    for intake in intakes(spark, data_dir, "fact_incident", output_dir):
+        for number, load in numbered_loads(intake.rows, cutoffs):
+            upsert(versions, load, _load_id(intake, number, cutoffs))
     return versions.read()
 
 
@@ -111,14 +116,17 @@ def refresh_daily_kpis(
 ) -> DataFrame:
     """Keep a table of KPIs per day and vendor current, from each new load and the table alone.
 
-    Late rows revise the day they belong to. A load that is already recorded is skipped.
+    Late rows revise the day they belong to. Run again on the same ``output_dir``, it skips the
+    loads already recorded and adds the files that have arrived since; see ``intakes``.
     """
     output_dir = output_dir or fresh_folder(spark, "daily_kpis")
     summary = KpiSummary(spark, output_dir, TELECOM.formulas, ["date", "vendor"])
-    star = incident_star(spark, data_dir)
-    for load_id, load in numbered_loads(read_table(spark, data_dir, "fact_incident"), cutoffs):
-        if not summary.table.has_applied(load_id):
-            summary.add_rows(flatten_incidents(load, star), load_id)
+    star = incident_star(spark, data_dir, needed=())
+    for intake in intakes(spark, data_dir, "fact_incident", output_dir):
+        for number, load in numbered_loads(intake.rows, cutoffs):
+            totals = summary.totals_of(flatten_incidents(load, star, key_source=intake.rows))
+            afresh = intake.starts_over and number == 1
+            summary.add_totals(totals, _load_id(intake, number, cutoffs), number, afresh)
     return summary.read()
 
 
@@ -129,7 +137,14 @@ def numbered_loads(facts: DataFrame, cutoffs: Sequence[date]) -> Iterator[tuple[
         yield load_id, load.where(f"loaded_at < TIMESTAMP_NTZ '{end}'") if end else load
 
 
-def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def _load_id(intake: Intake, number: int, cutoffs: Sequence[date]) -> int:
+    return intake.number * (len(cutoffs) + 1) + number
+
+
+def _store(rows: DataFrame, path: str, view: str, partition_by: str | None = None) -> DataFrame:
     """Rebalancing gives each folder few, full files, and splits a folder too big for one task."""
     balanced = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
-    return SnapshotTable(rows.sparkSession, path).replace(balanced, partition_by)
+    table = SnapshotTable(rows.sparkSession, path)
+    stored = table.replace(balanced, partition_by)
+    table.register(view)
+    return stored

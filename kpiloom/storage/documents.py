@@ -1,6 +1,6 @@
 """Publishing reports as UTF-8 text files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions.text import or_none
@@ -26,3 +26,9 @@ def publish_documents(rows: DataFrame, name: Column, text: str, path: str) -> No
     """
     documents = rows.select(F.col(text).alias("value"), name.alias("document"))
     SnapshotTable(rows.sparkSession, path).replace(documents, "document", file_format="text")
+
+
+def document_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``document`` that is published under a path now, and the ``file`` that holds it."""
+    lines = SnapshotTable(spark, path).read()
+    return lines.select("document", F.input_file_name().alias("file")).distinct()

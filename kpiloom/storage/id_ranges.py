@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from kpiloom.storage.tables import SnapshotTable
 
-# Unless told otherwise, a range of ids is made wide enough for the first load to fill about 2**6
-# ranges, and no narrower than 2**16 ids. Range numbers wrap around, which bounds the folder count.
+# Unless told otherwise, the first load is cut into 2**6 ranges of ids, or into as many more as it
+# takes to keep them to about 2**22 rows. A range holds at least 2**16 ids, and range numbers wrap
+# around, which bounds the folder count.
 FIRST_LOAD_RANGE_BITS = 6
+RANGE_ROW_BITS = 22
 SMALLEST_RANGE_BITS = 16
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 2**16
 
 
 class IdRangeTable(SnapshotTable):
@@ -30,7 +32,7 @@ class IdRangeTable(SnapshotTable):
     def rows_near(self, load: DataFrame) -> DataFrame:
         """The stored rows of every range that the load has an id in."""
         if not self.exists():
-            return load.limit(0)
+            return self._spark.read.schema(load.schema).parquet()
         touched = load.select(self._bucket(load)).distinct().collect()
         return self.read([bucket for (bucket,) in touched])
 
@@ -42,7 +44,8 @@ class IdRangeTable(SnapshotTable):
     def _bucket(self, load: DataFrame) -> Column:
         ids = F.col(self.id_column).cast("bigint")
         if self._range_bits is None:
-            lowest, highest = load.agg(F.min(ids), F.max(ids)).first()
+            lowest, highest, rows = load.agg(F.min(ids), F.max(ids), F.count(ids)).first()
             span = 0 if lowest is None else highest - lowest
-            self._range_bits = max(SMALLEST_RANGE_BITS, span.bit_length() - FIRST_LOAD_RANGE_BITS)
+            cuts = max(FIRST_LOAD_RANGE_BITS, rows.bit_length() - RANGE_ROW_BITS)
+            self._range_bits = max(SMALLEST_RANGE_BITS, span.bit_length() - cuts)
         return F.pmod(F.shiftright(ids, self._range_bits), MAX_BUCKETS)

@@ -37,8 +37,8 @@ class SnapshotTable:
     Of two writers that race, the later plain replacement wins, but a load or a bucket update fails,
     because it was built on rows that are no longer current.
 
-    Snapshots that this object wrote are removed once two commits have superseded them; those of
-    earlier runs are left to the storage's retention rules.
+    Snapshots that this object wrote are removed once two commits have superseded them. Those of
+    earlier runs stay until someone expires what ``superseded`` lists.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -77,6 +77,22 @@ class SnapshotTable:
         schema = StructType.fromJson(self._commit.schema)
         return self._spark.read.load(paths, self._commit.format, schema).to(schema)
 
+    def register(self, view: str) -> DataFrame:
+        """Offer the committed rows to SQL users under a name that is the same in every run."""
+        self.read().createOrReplaceTempView(view)
+        return self._spark.table(view)
+
+    def superseded(self) -> list[str]:
+        """The folders that were once committed, still exist and are no longer in use.
+
+        Age says nothing here, since an untouched bucket stays in use however old it is. A folder
+        that a running job is still writing is never listed.
+        """
+        commits = (self._commit_named(name) for name in self._log.names()[: self.version])
+        former = {folder for commit in commits for folder in commit.folders.values()}
+        unused = (self._root / name for name in sorted(former - {*self._commit.folders.values()}))
+        return [folder.path for folder in unused if folder.exists()]
+
     def replace(
         self,
         rows: DataFrame,
@@ -100,16 +116,23 @@ class SnapshotTable:
     def replace_buckets(
         self, rows: DataFrame, bucket: Column, load_id: int | None = None, **properties: int
     ) -> None:
-        """Make ``rows`` the content of the buckets they fall in, and keep all other buckets."""
+        """Make ``rows`` the content of the buckets they fall in, and keep all other buckets.
+
+        Rebalancing gives a bucket as many files as its size calls for, not one for every task.
+        """
         snapshot = OwnFolder(self._root, "snapshot")
-        rows.withColumn("bucket", bucket).write.parquet(snapshot.path, partitionBy="bucket")
+        balanced = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        balanced.write.parquet(snapshot.path, partitionBy="bucket")
         rewritten = {name: f"{snapshot.name}/{name}" for name in snapshot.names()}
         folders = self._commit.folders | rewritten
         self._publish(snapshot, rows, load_id, folders=folders, properties=properties)
 
     def _newest_commit(self) -> Commit:
         names = self._log.names()
-        return Commit(**json.loads((self._log / names[-1]).read_text())) if names else Commit()
+        return self._commit_named(names[-1]) if names else Commit()
+
+    def _commit_named(self, name: str) -> Commit:
+        return Commit(**json.loads((self._log / name).read_text()))
 
     def _publish(
         self, snapshot: OwnFolder, rows: DataFrame, load_id: int | None, **changes

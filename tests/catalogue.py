@@ -3,13 +3,15 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from itertools import chain
 
-import kpiloom
+from kpiloom import plans, streaming
 
 
 def jobs_with_sql() -> dict[str, tuple[Callable, str]]:
     pairs = {}
-    for module in pkgutil.walk_packages(kpiloom.__path__, "kpiloom."):
+    packages = (pkgutil.iter_modules(p.__path__, f"{p.__name__}.") for p in (plans, streaming))
+    for module in chain(*packages):
         if module.name.endswith("_sql") and not module.name.endswith(".shared_sql"):
             jobs = importlib.import_module(module.name.removesuffix("_sql"))
             for name, sql in vars(importlib.import_module(module.name)).items():

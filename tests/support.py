@@ -1,6 +1,7 @@
 """Building input tables for a test, and comparing results."""
 
 import math
+import shutil
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -21,8 +22,8 @@ from kpiloom.plans.shared_sql import INCIDENTS
 from kpiloom.session import build_session
 from kpiloom.sources.schemas import SCHEMAS
 from kpiloom.sources.tables import table_path
+from kpiloom.storage.documents import document_manifest
 from kpiloom.storage.folders import Location
-from kpiloom.storage.tables import SnapshotTable
 
 FIRST_DAY = date(2023, 1, 1)
 
@@ -107,10 +108,26 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def growing_copy(
+    data_dir: str, folder: Path, table: str, order: str | None = None
+) -> Iterator[str]:
+    """A copy of some tables in which one arrives in four files, given again after each has come."""
+    shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    rows = pq.read_table(table_path(data_dir, table))
+    rows, quarter = rows.sort_by(order) if order else rows, len(rows) // 4 + 1
+    Path(table_path(folder, table)).mkdir()
+    for part in range(4):
+        file = f"{table_path(folder, table)}/part {part}.parquet"
+        pq.write_table(rows.slice(part * quarter, quarter), file)
+        yield str(folder)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                files = table / "*.parquet" if table.is_dir() else table
+                connection.read_parquet(str(files)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -147,10 +164,9 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 
 def documents(folder: str | Path, spark: SparkSession) -> dict[str, str]:
     """The currently published text files of a folder, by document name."""
-    files = SnapshotTable(spark, str(folder)).read().inputFiles()
-    paths = [Path(unquote(urlparse(file).path)) for file in files]
-    texts = {path.parent.name.removeprefix("document="): path.read_text("utf-8") for path in paths}
-    assert len(texts) == len(paths)
+    listed = document_manifest(spark, str(folder)).collect()
+    texts = {name: Path(unquote(urlparse(file).path)).read_text("utf-8") for name, file in listed}
+    assert len(texts) == len(listed)
     return {name: text.removesuffix("\n") for name, text in texts.items()}
 
 

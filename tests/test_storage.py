@@ -18,7 +18,16 @@ from kpiloom.sources.tables import SchemaError, read_table
 from kpiloom.storage.folders import fresh_folder, job_folder
 from kpiloom.storage.id_ranges import IdRangeTable
 from kpiloom.storage.tables import SnapshotTable, append_once, read_appended
-from tests.support import Stop, assert_matches_sql, assert_rows, frame, stop_before_rename
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    growing_copy,
+    incident,
+    stop_before_rename,
+    write_tables,
+)
 
 VERSIONS = "incident_id bigint, loaded_at timestamp_ntz, note string"
 
@@ -74,7 +83,8 @@ def test_publishing_stores_the_flat_view_by_month_and_replaces_it(
 ):
     for data_dir in (sample_dir, awkward_dir):
         loads.publish_flat_incidents(spark, data_dir, str(tmp_path))
-    published = SnapshotTable(spark, f"{tmp_path}/incidents").read()
+    published = spark.table("published_incidents")
+    assert len(SnapshotTable(spark, f"{tmp_path}/incidents").superseded()) == 1
     assert_matches_sql(published, awkward_dir, FLAT_INCIDENTS)
     assert "year_month=2024-11" in folders_of(published)
     lost = """FROM fact_incident EXCEPT ALL
@@ -125,6 +135,41 @@ def test_a_stopped_load_leaves_the_last_state_and_a_restart_completes_it(
     assert_matches_sql(after_stop.select(*result.columns), awkward_dir, first_load)
 
 
+@pytest.mark.parametrize("name", ["upsert_incident_versions", "refresh_daily_kpis"])
+def test_files_that_arrive_after_the_last_load_count_exactly_once(
+    spark, awkward_dir, tmp_path, name
+):
+    job, sql = getattr(loads, name), getattr(loads_sql, name.upper())
+    for data_dir in growing_copy(awkward_dir, tmp_path / "in", "fact_incident"):
+        assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), data_dir, sql)
+    assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), data_dir, sql)
+
+
+def test_a_summary_starts_over_when_a_loaded_file_is_rewritten(spark, tmp_path):
+    for size in (5, 8, 2):
+        data_dir = write_tables(tmp_path / "in", fact_incident=map(incident, range(size)))
+        summary = loads.refresh_daily_kpis(spark, data_dir, f"{tmp_path}/out")
+        assert_rows(summary.select("incident_count", "last_load"), [(size, 1)])
+
+
+def test_files_per_bucket_do_not_grow_with_shuffle_partitions(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
+    versions = IdRangeTable(spark, str(tmp_path), "incident_id", range_bits=10)
+    upsert(versions, spark.range(4096).selectExpr("id AS incident_id", "1 AS loaded_at"))
+    assert len(versions.read().inputFiles()) == 4
+
+
+def test_only_folders_that_have_fallen_out_of_use_are_listed_as_superseded(spark, tmp_path):
+    for ids in (2, 1):
+        SnapshotTable(spark, str(tmp_path)).replace_buckets(spark.range(ids), F.col("id"))
+    table = SnapshotTable(spark, str(tmp_path))
+    (expired,) = table.superseded()
+    assert expired.endswith("bucket=0")
+    assert not any(expired in file for file in table.read().inputFiles())
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_loads_can_be_merged_in_any_order_and_more_than_once(spark, sample_dir, tmp_path):
     facts = read_table(spark, sample_dir, "fact_incident")
     numbered = dict(loads.numbered_loads(facts, loads.LOAD_CUTOFFS))
