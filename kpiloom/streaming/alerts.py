@@ -9,7 +9,9 @@ from kpiloom.functions.numbers import ratio
 from kpiloom.functions.status import kpi_status
 from kpiloom.model import BREACH_RATE
 from kpiloom.operators.running import running_sums
-from kpiloom.storage.tables import SnapshotTable, append_once, read_appended
+from kpiloom.storage.folders import checkpoint
+from kpiloom.storage.id_ranges import IdRangeTable
+from kpiloom.storage.tables import append_once, read_appended
 from kpiloom.streaming.writers import each_batch
 
 # A site has no status until it has this many incidents.
@@ -23,8 +25,8 @@ class SiteAlerts:
     Rows should arrive in ``loaded_at`` order; one that comes too late still counts, but after what
     is already settled. Rows that share a load time act together, and the next batch may bring more
     of the newest one, so that time is held back until a later one appears or ``flush`` is called.
-    The counts table has a row per site with a null ``loaded_at`` for all that is settled, and a row
-    with the time for what is held back.
+    The counts table has a row per site for all that is settled, and another for what is ``held``.
+    A batch is reduced once, and reads and rewrites only the ranges of sites that it touches.
 
     Running counts are summed in blocks instead of per site, so a hub site is shared among tasks.
     """
@@ -32,7 +34,7 @@ class SiteAlerts:
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
         self._output_dir = output_dir
-        self._counts = SnapshotTable(spark, f"{output_dir}/counts")
+        self._counts = IdRangeTable(spark, f"{output_dir}/counts", "site_id")
 
     def writer(self, incidents: DataFrame) -> DataStreamWriter:
         """A writer that raises alerts for a stream of incident rows."""
@@ -46,40 +48,54 @@ class SiteAlerts:
 
     def flush(self) -> None:
         """Declare the newest load time complete, and raise the alerts that it was holding back."""
+        if self._counts.exists() and not (held := self._held()).isEmpty():
+            self._advance(held, F.lit(False), f"flush-{self._counts.version}", None)
+
+    def is_behind(self, incidents: DataFrame) -> bool:
+        """Whether any of these rows was loaded at a time that is already settled for its site."""
         if not self._counts.exists():
-            return
-        counts = self._counts.read()
-        sites = counts.groupBy("site_id").agg(
-            F.max("loaded_at").alias("loaded_at"),
-            *(F.max_by(name, "loaded_at").alias(name) for name in COUNTS),
-            *(F.sum(name).alias(f"running_{name}") for name in COUNTS),
-        )
-        self._append(_status_changes(sites), f"flush-{self._counts.version}")
-        self._counts.replace(_settled(counts, F.lit(None)))
+            return False
+        earliest = incidents.groupBy("site_id").agg(F.min("loaded_at").alias("earliest"))
+        settled = self._counts.read().where("NOT held")
+        return not settled.join(earliest, "site_id").where("earliest <= loaded_at").isEmpty()
 
     def read(self) -> DataFrame:
         return read_appended(self._spark, f"{self._output_dir}/alerts")
 
+    def _held(self) -> DataFrame:
+        return self._counts.read().where("held").drop("held")
+
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._counts.has_applied(batch_id):
             return
-        rows = self._counts.read().unionByName(batch) if self._counts.exists() else batch
-        newest = F.lit(rows.selectExpr("string(max(loaded_at))").first()[0]).cast("timestamp_ntz")
-        running = running_sums(_summed(rows), ["site_id"], ["loaded_at"], COUNTS)
-        self._append(_status_changes(running).where(F.col("loaded_at") < newest), batch_id)
-        self._counts.replace(_settled(rows, newest), load_id=batch_id)
-
-    def _append(self, alerts: DataFrame, batch: int | str) -> None:
-        append_once(alerts, f"{self._output_dir}/alerts", batch)
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("site_id", "loaded_at").agg(*(F.sum(name).alias(name) for name in COUNTS))
+        if self._counts.exists():
+            batch = batch.unionByName(self._held())
+        moments = checkpoint(batch.groupBy("site_id", "loaded_at").agg(*_sums()))
+        newest = moments.selectExpr("string(max(loaded_at))").first()[0]
+        is_newest = F.col("loaded_at") == F.lit(newest).cast("timestamp_ntz")
+        self._advance(moments, is_newest, batch_id, batch_id)
+
+    def _advance(
+        self, moments: DataFrame, stays_held: Column, name: int | str, load_id: int | None
+    ) -> None:
+        """Raise the alerts of held counts per site and time, and then settle those counts."""
+        sites = moments.select("site_id").distinct()
+        moments = moments.withColumn("held", F.lit(True))
+        settled = self._counts.rows_near(moments).where("NOT held")
+        history = moments.unionByName(settled.join(sites, "site_id", "semi"))
+        running = running_sums(history, ["site_id"], ["held", "loaded_at"], COUNTS)
+        due = running.where(F.col("held") & ~stays_held)
+        append_once(_status_changes(due), f"{self._output_dir}/alerts", name)
+        counts = (
+            settled.unionByName(moments)
+            .groupBy("site_id", (F.col("held") & stays_held).alias("held"))
+            .agg(F.max("loaded_at").alias("loaded_at"), *_sums())
+        )
+        self._counts.replace_near(moments, counts, load_id)
 
 
-def _settled(rows: DataFrame, held_time: Column) -> DataFrame:
-    loaded_at = F.col("loaded_at")
-    return _summed(rows.withColumn("loaded_at", F.when(loaded_at == held_time, loaded_at)))
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in COUNTS]
 
 
 def _status(incidents: Column, breaches: Column) -> Column:

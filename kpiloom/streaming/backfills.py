@@ -1,6 +1,7 @@
 """The streaming jobs run over stored input tables, in several batches, to their final result.
 
-Each starts from nothing in a folder of its own, or resumes from the ``output_dir`` it is given.
+Each starts from nothing in a folder of its own. Given an ``output_dir`` that it has used before, it
+finishes what was left undone and adds the rows that have arrived since.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from kpiloom.operators.joins import Star
-from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import incident_star, sales_view
+from kpiloom.sources.intakes import Intake, intakes
+from kpiloom.sources.views import SITE_COLUMNS, incident_star, sales_view
 from kpiloom.storage.folders import fresh_folder
 from kpiloom.storage.tables import read_appended
 from kpiloom.streaming import incidents, retail
 from kpiloom.streaming.alerts import SiteAlerts
-from kpiloom.streaming.replay import replay, replay_in_order
+from kpiloom.streaming.replay import Inbox, replay
 
 
 def stream_flat_incidents(
@@ -44,7 +45,7 @@ def stream_daily_kpis(
 ) -> DataFrame:
     """Keep the seven telecom KPIs and the breach status of every day and zone current."""
     job, columns = incidents.update_daily_kpis, incidents.KPI_INPUTS
-    output_dir = _replay_incidents(spark, data_dir, output_dir, job, columns)
+    output_dir = _replay_incidents(spark, data_dir, output_dir, job, columns, ["zone"])
     return incidents.daily_kpis(spark, output_dir).read().drop("last_load")
 
 
@@ -53,7 +54,7 @@ def stream_sliding_breach_rate(
 ) -> DataFrame:
     """Track each state's breach rate over seven-day windows that advance daily."""
     job, columns = incidents.update_sliding_rates, incidents.BREACH_INPUTS
-    output_dir = _replay_incidents(spark, data_dir, output_dir, job, columns)
+    output_dir = _replay_incidents(spark, data_dir, output_dir, job, columns, ["state_ut"])
     return incidents.sliding_rates(spark, output_dir).read().drop("last_load")
 
 
@@ -62,19 +63,30 @@ def stream_corrected_kpis(
 ) -> DataFrame:
     """Keep KPIs per month and severity right while corrections replace earlier versions."""
     job, columns = incidents.update_corrected_kpis, incidents.KPI_INPUTS
-    output_dir = _replay_incidents(spark, data_dir, output_dir, job, columns)
+    output_dir = _replay_incidents(spark, data_dir, output_dir, job, columns, places=())
     return incidents.corrected_kpis(spark, output_dir).read().drop("last_load")
 
 
 def stream_site_status_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert whenever a site's running breach rate moves to another status."""
+    """Raise an alert whenever a site's running breach rate moves to another status.
+
+    Alerts are never taken back. If new files reach back before what a site has settled, a new
+    ``history-<n>`` is therefore built beside the old one, from the whole table.
+    """
     output_dir = output_dir or fresh_folder(spark, "site_alerts")
-    columns = ["site_id", "loaded_at", "sla_breach"]
-    facts = read_table(spark, data_dir, "fact_incident").select(*columns)
-    alerts = SiteAlerts(spark, output_dir)
-    replay_in_order(facts, "loaded_at", output_dir, alerts.writer)
+
+    def history(intake: Intake) -> str:
+        return f"{output_dir}/history-{intake.since}"
+
+    def reaches_back(intake: Intake) -> bool:
+        return SiteAlerts(spark, history(intake)).is_behind(intake.rows)
+
+    for intake in intakes(spark, data_dir, "fact_incident", output_dir, reaches_back):
+        alerts = SiteAlerts(spark, history(intake))
+        rows = intake.rows.select("site_id", "loaded_at", "sla_breach")
+        Inbox(spark, history(intake)).deliver(intake.number, rows, alerts.writer, "loaded_at")
     alerts.flush()
     return alerts.read()
 
@@ -96,7 +108,7 @@ def stream_retail_answers(
     output_dir = output_dir or fresh_folder(spark, "streamed_answers")
     job = partial(retail.append_answers, sales=sales_view(spark, data_dir), output_dir=output_dir)
     replay(spark, data_dir, "analyst_questions", retail.ANSWER_INPUTS, output_dir, job)
-    return spark.read.parquet(f"{output_dir}/answers")
+    return read_appended(spark, f"{output_dir}/answers")
 
 
 def _replay_incidents(
@@ -105,9 +117,10 @@ def _replay_incidents(
     output_dir: str | None,
     job: Callable[[DataFrame, Star, str], DataStreamWriter],
     columns: Sequence[str] = ("*",),
+    places: Sequence[str] = SITE_COLUMNS,
 ) -> str:
     """Run a job over the fact table in no particular order, and return where it wrote."""
     output_dir = output_dir or fresh_folder(spark, job.__name__)
-    bound = partial(job, star=incident_star(spark, data_dir), output_dir=output_dir)
+    bound = partial(job, star=incident_star(spark, data_dir, needed=places), output_dir=output_dir)
     replay(spark, data_dir, "fact_incident", columns, output_dir, bound)
     return output_dir

@@ -1,18 +1,22 @@
-"""Feeding a stored table through a streaming job, to backfill it or to try it out."""
+"""Feeding a stored table through a streaming job, to backfill it or to bring it up to date."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kpiloom.sources.tables import read_table, stream_table
+from kpiloom.sources.intakes import intakes
 from kpiloom.storage.folders import Location, OwnFolder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 4000
+ROWS_PER_BATCH = 200_000_000
+ROWS_PER_FILE = 4_000_000
+# Spark numbers the rows of each task from a multiple of this.
+ROWS_PER_TASK = 2**33
 
 
 def replay(
@@ -23,48 +27,69 @@ def replay(
     folder: str,
     job: StreamJob,
 ) -> None:
-    """Run ``job`` over all rows of an input table, in several batches and no particular order.
+    """Run ``job`` over the rows of an input table that it has not had, in no particular order.
 
-    A table of several files is streamed where it lies. One with too few is first split up, in
-    ``folder``. Called again on the same folder, the replay carries on where it stopped.
+    Called again on the same folder, the replay carries on where it stopped and then takes in the
+    files that have arrived since. Of a table that was rewritten, it takes the rows that are new.
     """
-    rows = read_table(spark, data_dir, table).select(*columns)
-    files_per_batch = min(len(rows.inputFiles()) // MIN_BATCHES, MAX_FILES_PER_BATCH)
-    if files_per_batch:
-        _catch_up(job(stream_table(spark, data_dir, table, files_per_batch).select(*columns)))
-    else:
-        _deliver(rows, F.pmod(F.hash(*columns), MIN_BATCHES), folder, job)
-
-
-def replay_in_order(rows: DataFrame, time_column: str, folder: str, job: StreamJob) -> None:
-    """Like ``replay``, in batches that follow a non-null time column, whatever the files hold."""
-    day = F.unix_date(F.to_date(time_column))
-    first, last = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
-    _deliver(rows, F.floor((day - first) * MIN_BATCHES / (last - first + 1)), folder, job)
-
-
-def _deliver(rows: DataFrame, delivery: Column, folder: str, job: StreamJob) -> None:
-    """Write the rows by delivery number, then move one delivery at a time into the job's inbox."""
-    spark = rows.sparkSession
-    root = Location(spark, f"{folder}/_replay")
-    pending, inbox = root / "pending", root / "inbox"
-    if not pending.exists():
-        draft = OwnFolder(root, "draft")
-        rows.withColumn("delivery", delivery).write.parquet(draft.path, partitionBy="delivery")
-        if not draft.names():
-            # An empty table still makes one batch, so that the job creates its tables.
-            rows.write.parquet((draft / "delivery=0").path)
-        draft.move_to(pending)
-    inbox.make_folder()
-
-    stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
-    writer = job(stream)
-    waiting = sorted(pending.names(), key=lambda name: int(name.partition("=")[2]))
-    for name in waiting:
-        (pending / name).move_to(inbox / name)
-        _catch_up(writer)
-    if not waiting:
-        _catch_up(writer)
+    inbox = Inbox(spark, folder)
+    for intake in intakes(spark, data_dir, table, folder):
+        rows = intake.rows.select(*columns)
+        inbox.deliver(intake.number, inbox.undelivered(rows) if intake.starts_over else rows, job)
+
+
+class Inbox:
+    """The one source of a replayed stream for its whole life, whatever files the table lies in.
+
+    Rows are cut into bounded deliveries, which are moved in one at a time, each making a batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._root = Location(spark, f"{folder}/_replay")
+        self._inbox = self._root / "inbox"
+        self._inbox.make_folder()
+
+    def undelivered(self, rows: DataFrame) -> DataFrame:
+        reader = rows.sparkSession.read.schema(rows.schema)
+        return rows.exceptAll(reader.parquet(self._inbox.path, recursiveFileLookup=True))
+
+    def deliver(
+        self, number: int, rows: DataFrame, job: StreamJob, order: str | None = None
+    ) -> None:
+        """Pass an intake's rows through a job, or what is left of them, by an ``order`` column."""
+        pending = self._root / f"pending-{number}"
+        if not pending.exists():
+            draft = OwnFolder(self._root, "draft")
+            _with_delivery(rows, order).write.parquet(draft.path, partitionBy="delivery")
+            if not draft.names():
+                # An empty table still makes one batch, so that the job creates its tables.
+                rows.write.parquet((draft / "delivery=0").path)
+            draft.move_to(pending)
+
+        reader = rows.sparkSession.readStream.schema(rows.schema)
+        # A delivery may wait any time for a restart, so no file is too old to count.
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+        writer = job(reader.parquet(self._inbox.path))
+        waiting = sorted(pending.names(), key=lambda name: int(name.partition("=")[2]))
+        for name in waiting:
+            (pending / name).move_to(self._inbox / f"{number}-{name}")
+            _catch_up(writer)
+        if not waiting:
+            _catch_up(writer)
+
+
+def _with_delivery(rows: DataFrame, order: str | None) -> DataFrame:
+    """Number the deliveries. They take long stretches of rows in turn, so files stay large."""
+    size = rows.count()
+    batches = max(MIN_BATCHES, math.ceil(size / ROWS_PER_BATCH))
+    if order is None:
+        stretch = max(1, min(size // batches, ROWS_PER_FILE))
+        place = F.monotonically_increasing_id() % ROWS_PER_TASK
+        turn = F.spark_partition_id() + F.floor(place / stretch)
+        return rows.withColumn("delivery", turn % batches)
+    files = math.ceil((size + 1) / batches / ROWS_PER_FILE)
+    ranged = rows.repartitionByRange(batches * files, order, F.xxhash64(*rows.columns))
+    return ranged.withColumn("delivery", F.floor(F.spark_partition_id() / files))
 
 
 def _catch_up(writer: DataStreamWriter) -> None:

@@ -8,22 +8,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kpiloom.model import RETAIL
 from kpiloom.model.formulas import totals_of
-from kpiloom.operators.joins import lookup_join
+from kpiloom.operators.joins import lookup_join, plan_join
 from kpiloom.operators.kpis import named_value, total_up
 from kpiloom.operators.periods import ANY_DAY, reporting_period
-from kpiloom.operators.questions import route_questions, rule_metrics
+from kpiloom.operators.questions import matching_rule, rule_metrics
 from kpiloom.operators.rankings import rank_members
 from kpiloom.operators.running import running_sums
 from kpiloom.operators.series import with_period_start
+from kpiloom.operators.versions import admit_once
 from kpiloom.sources.views import with_order_dates
 from kpiloom.storage.folders import checkpoint
-from kpiloom.storage.tables import SnapshotTable
+from kpiloom.storage.id_ranges import IdRangeTable
+from kpiloom.storage.tables import SnapshotTable, append_once
 from kpiloom.streaming.writers import each_batch
 
 LOSS_RANKING = RETAIL.ranking("bottom_profit_subcategory")
 LOSS_RANKING_INPUTS = ("order_date", "market", "sub_category", "profit")
 ANSWER_INPUTS = ("question_id", "domain", "asked_at", "question")
-COPY_SALTS = 1024
 
 
 def loss_ranking(spark: SparkSession, output_dir: str) -> SnapshotTable:
@@ -52,22 +53,30 @@ def update_loss_ranking(lines: DataFrame, output_dir: str) -> DataStreamWriter:
 def append_answers(questions: DataFrame, sales: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append to ``answers`` each retail question's KPIs over the days before it was asked.
 
-    The sales are reduced once to running totals per day, so a question costs one lookup.
+    The sales are reduced once to running totals per day, so a question costs one lookup. Answered
+    ids are kept in a table by range, so the stream itself holds no state.
     """
     to_date, last_day = _totals_to_date(sales)
     day_before = F.least(F.date_sub(F.to_date("asked_at"), 1), F.lit(last_day)).alias("order_date")
-    # A stream drops copies only after shuffling them, so a salted pass first splits up any flood.
-    salt = (F.spark_partition_id() % COPY_SALTS).alias("salt")
-    routed = route_questions(questions, RETAIL, day_before, salt).dropDuplicates(["question_id"])
-    value = named_value(RETAIL.formulas, "metric", "running_")
-    answers = (
-        lookup_join(routed, to_date, ["order_date"], "left", spread="question_id", fixed_size=True)
-        .withColumn("metric", F.explode_outer(rule_metrics(RETAIL)))
-        .select("question_id", "metric", value.alias("value"))
-    )
-    return answers.writeStream.format("parquet").options(
-        path=f"{output_dir}/answers", checkpointLocation=f"{output_dir}/_progress"
+    routed = questions.where(F.col("domain") == RETAIL.domain).select(
+        "question_id", matching_rule(RETAIL).alias("rule"), day_before
     )
+    plan = plan_join(routed, to_date, ["order_date"], fixed_size=True)
+    seen = IdRangeTable(questions.sparkSession, f"{output_dir}/seen", "question_id")
+    value = named_value(RETAIL.formulas, "metric", "running_")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        def answer(new: DataFrame) -> None:
+            answers = (
+                lookup_join(new, to_date, ["order_date"], "left", spread="question_id", plan=plan)
+                .withColumn("metric", F.explode_outer(rule_metrics(RETAIL)))
+                .select("question_id", "metric", value.alias("value"))
+            )
+            append_once(answers, f"{output_dir}/answers", batch_id)
+
+        admit_once(seen, batch, batch_id, answer, version="order_date")
+
+    return each_batch(routed, update, output_dir)
 
 
 def _totals_to_date(sales: DataFrame) -> tuple[DataFrame, date]:

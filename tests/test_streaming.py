@@ -20,6 +20,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_rows,
+    growing_copy,
     incident,
     stop_before_rename,
     write_tables,
@@ -52,7 +53,8 @@ def deliver(spark, tmp_path):
         ("stream_site_status_alerts", "counts/_commits/000000000003.json"),
         ("stream_site_status_alerts", "counts/_commits/000000000004.json"),
         ("stream_retail_loss_ranking", "ranking/_commits/000000000002.json"),
-        ("stream_retail_answers", "inbox/delivery=2"),
+        ("stream_retail_answers", "inbox/0-delivery=2"),
+        ("stream_retail_answers", "seen/_commits/000000000002.json"),
     ],
 )
 def test_a_restart_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path, name, moment):
@@ -62,15 +64,51 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path,
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, sql)
 
 
-def test_a_table_of_several_files_is_streamed_where_it_lies(spark, deliver, tmp_path):
-    for number in range(7):
-        deliver([incident(number)])
-    output, sizes = tmp_path / "out", []
-    job = partial(each_batch, apply=lambda batch, _: sizes.append(batch.count()), output_dir=output)
-    for _ in range(2):
-        replay(spark, str(tmp_path), "fact_incident", ["incident_id"], str(output), job)
-    assert sizes == [2, 2, 2, 1]
-    assert [entry.name for entry in output.iterdir()] == ["_progress"]
+@pytest.mark.parametrize(
+    ("name", "table", "order"),
+    [
+        ("stream_flat_incidents", "fact_incident", None),
+        ("stream_daily_kpis", "fact_incident", None),
+        ("stream_sliding_breach_rate", "fact_incident", None),
+        ("stream_corrected_kpis", "fact_incident", None),
+        ("stream_site_status_alerts", "fact_incident", "loaded_at"),
+        ("stream_retail_loss_ranking", "sales_flat", None),
+        ("stream_retail_answers", "analyst_questions", None),
+    ],
+)
+def test_a_resumed_stream_keeps_up_as_its_table_grows_from_one_file_to_four(
+    spark, awkward_dir, tmp_path, name, table, order
+):
+    job, sql = getattr(backfills, name), getattr(backfills_sql, name.upper())
+    for data_dir in growing_copy(awkward_dir, tmp_path / "in", table, order):
+        assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), data_dir, sql)
+
+
+def test_batches_are_bounded_and_a_rewritten_file_adds_only_its_new_rows(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("kpiloom.streaming.replay.ROWS_PER_BATCH", 100)
+    output, batches = f"{tmp_path}/out", []
+
+    def job(stream):
+        return each_batch(stream, lambda batch, _: batches.append(batch.collect()), output)
+
+    for size in (600, 600, 630):
+        data_dir = write_tables(tmp_path / "in", fact_incident=map(incident, range(size)))
+        replay(spark, data_dir, "fact_incident", ["incident_id"], output, job)
+        assert sorted(row.incident_id for batch in batches for row in batch) == list(range(size))
+    assert max(map(len, batches)) < 140
+
+
+def test_alerts_carry_on_after_later_rows_and_start_anew_after_earlier_ones(
+    spark, deliver, tmp_path
+):
+    output, sql = tmp_path / "out", backfills_sql.STREAM_SITE_STATUS_ALERTS
+    for hour, breach, histories in [(2, "No", 1), (3, "Yes", 1), (1, "Yes", 2)]:
+        deliver([incident(1, loaded_at=datetime(2024, 1, 1, hour), sla_breach=breach)] * 20)
+        alerts = backfills.stream_site_status_alerts(spark, str(tmp_path), str(output))
+        assert_matches_sql(alerts, str(tmp_path), sql)
+        assert len(list(output.glob("history-*"))) == histories
 
 
 def test_a_table_of_one_file_can_be_followed_too(spark, awkward_dir, tmp_path):
@@ -128,8 +166,9 @@ def test_a_question_is_answered_once_whichever_files_its_copies_come_in(spark, t
     stream = stream_table(spark, str(tmp_path), "analyst_questions", files_per_batch=2)
     writer = retail.append_answers(stream, sales_view(spark, data_dir), f"{tmp_path}/out")
     writer.trigger(availableNow=True).start().awaitTermination()
-    answers = spark.read.parquet(f"{tmp_path}/out/answers")
+    answers = read_appended(spark, f"{tmp_path}/out/answers")
     assert_rows(answers, [(question_id, "sales", 1.0) for question_id in (0, 1, 2, 9)])
+    assert not (tmp_path / "out/_progress/state").exists()
 
 
 def test_rows_of_one_load_time_act_together_across_batches(spark, deliver, tmp_path):
