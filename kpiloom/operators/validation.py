@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import literal_rows, look_up
+from kpiloom.functions.literals import literal_rows, look_up, quoted
 from kpiloom.functions.numbers import is_close, is_finite
 from kpiloom.functions.text import compose
 from kpiloom.model import ROWS, KpiModel
@@ -24,6 +24,9 @@ CALCULATION_FAILED = "Calculation failed: "
 NO_VALUE = "No data returned"
 MISMATCH = "Value does not match ground truth"
 
+# Why a gate refuses a request.
+UNCHECKED, WITHHELD = "unchecked", "withheld"
+
 
 class NotReleasedError(RuntimeError):
     """KPIs were asked for that have not passed their checks."""
@@ -54,6 +57,13 @@ def require_approved(findings: DataFrame, approved: Mapping[str, float] | None)
         raise NotReleasedError(f"The check of approved figures failed. {details}")
 
 
+def released(findings: DataFrame, approved: Mapping[str, float] | None) -> DataFrame:
+    """The findings, once they have passed ``require_approved``; they are not computed again."""
+    findings = checkpoint(findings) if approved else findings
+    require_approved(findings, approved)
+    return findings
+
+
 def check_figures(view: DataFrame, model: KpiModel, figures: DataFrame) -> DataFrame:
     """Add ``actual``, ``passed`` and ``reason`` to every figure, from one scan of the view.
 
@@ -86,10 +96,16 @@ class ReleaseGate:
 
     One snapshot holds a folder ``report=released_kpis``, with the values of the sets in which
     every check passed, and a folder ``report=failed_checks``, with what held back the others.
+    Only the latest check counts, and every call looks it up afresh, so a failed recheck closes the
+    gate also for those who already hold it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path)
+        self._spark, self._path = spark, path
+
+    @property
+    def _table(self) -> SnapshotTable:
+        return SnapshotTable(self._spark, self._path)
 
     def decide(self, checks: DataFrame) -> DataFrame:
         """Publish the outcome of ``check_figures``; return all checks with ``released`` added."""
@@ -105,6 +121,26 @@ class ReleaseGate:
     def failed_checks(self) -> DataFrame:
         return self._table.read().where("report = 'failed_checks'").drop("report")
 
+    def refusal(self) -> str | None:
+        """Why requests are refused now; None if every figure of the latest check passed."""
+        if not self._table.exists():
+            return UNCHECKED
+        return None if self.failed_checks().isEmpty() else WITHHELD
+
+    def serve(self, requests: DataFrame, findings: DataFrame) -> DataFrame:
+        """Each requested name's ``outcome`` and ``value``, or one refusal for each request."""
+        if refusal := self.refusal():
+            nothing = "int(NULL) AS position", "string(NULL) AS metric"
+            outcome = f"{quoted(refusal)} AS outcome"
+            return requests.selectExpr("request_id", *nothing, outcome, "double(NULL) AS value")
+        outcome = (
+            F.when(F.col("success"), "served")
+            .when(F.col("error") == unknown_kpi("metric"), "unknown")
+            .otherwise("no data")
+        )
+        served = serve_requests(requests, findings)
+        return served.select("request_id", "position", "metric", outcome.alias("outcome"), "value")
+
     def kpis(self, figure_set: str) -> DataFrame:
         """The values of a released set; raises for one that is unchecked or withheld."""
         if self._table.exists():

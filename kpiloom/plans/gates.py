@@ -19,16 +19,23 @@ from kpiloom.storage.folders import job_folder
 CHECK_COLUMNS = ("figure_id", "figure_set", "metric", "actual", "passed", "reason")
 
 
+def judged_figures(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
+    """Every approved figure of a model's domain, checked in one scan of its view."""
+    view = model_view(spark, data_dir, model, needed=())
+    return check_figures(view, model, _figures(spark, data_dir, model))
+
+
 def kpi_checks(spark: SparkSession, data_dir: str, metric: str = BREACH_RATE.name) -> DataFrame:
     """Recompute one telecom KPI, and nothing else, for every figure approved for it."""
     figures = _figures(spark, data_dir, TELECOM).where(F.col("metric") == metric)
-    checks = check_figures(incident_view(spark, data_dir), TELECOM.only(metric), figures)
-    return checks.select(*CHECK_COLUMNS)
+    view = incident_view(spark, data_dir, needed=())
+    return check_figures(view, TELECOM.only(metric), figures).select(*CHECK_COLUMNS)
 
 
 def figure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every approved figure of both domains with its actual value and why it fails, if it does."""
-    return for_each_domain(lambda model: _judged(spark, data_dir, model).select(*CHECK_COLUMNS))
+    checks = for_each_domain(lambda model: judged_figures(spark, data_dir, model).drop("domain"))
+    return checks.select("domain", *CHECK_COLUMNS)
 
 
 def release_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +79,8 @@ def _figures(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
     return read_table(spark, data_dir, "approved_figures").where(F.col("domain") == model.domain)
 
 
-def _judged(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
-    view = model_view(spark, data_dir, model)
-    return check_figures(view, model, _figures(spark, data_dir, model))
-
-
 def _run_gate(
     spark: SparkSession, data_dir: str, model: KpiModel, output_dir: str | None
 ) -> DataFrame:
     output_dir = output_dir or job_folder(spark, f"{model.domain}_gate", data_dir)
-    return ReleaseGate(spark, output_dir).decide(_judged(spark, data_dir, model))
+    return ReleaseGate(spark, output_dir).decide(judged_figures(spark, data_dir, model))

@@ -1,6 +1,6 @@
 """KPI values over a whole view, as rows of ``position``, ``metric`` and ``value``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kpiloom.model import BUILT_IN_MODELS, RETAIL, TELECOM, KpiModel, load_model
 from kpiloom.operators.definitions import check_definitions, evaluate_definitions
 from kpiloom.operators.kpis import kpi_values
-from kpiloom.plans.domains import for_each_domain
+from kpiloom.operators.validation import require_approved
+from kpiloom.plans.domains import for_each_domain, plain_findings
 from kpiloom.sources.tables import read_table
 from kpiloom.sources.views import model_view
 from kpiloom.storage.folders import job_folder
@@ -16,12 +17,21 @@ from kpiloom.storage.tables import SnapshotTable
 
 
 def calculate_kpis(
-    spark: SparkSession, data_dir: str, model: str | Path | KpiModel, metrics: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    model: str | Path | KpiModel,
+    metrics: Sequence[str] = (),
+    approved: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """The named KPIs of a model, or all of them, in one scan. An unknown name raises."""
+    """The named KPIs of a model, or all of them, in one scan; null for any that cannot be computed.
+
+    An unknown name raises, and so does an ``approved`` figure that fails its check.
+    """
     model = load_model(model)
     formulas = (model.only(*metrics) if metrics else model).formulas
-    return kpi_values(model_view(spark, data_dir, model), formulas)
+    if approved:
+        require_approved(plain_findings(spark, data_dir, model), approved)
+    return kpi_values(model_view(spark, data_dir, model, needed=()), formulas)
 
 
 def standard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +86,5 @@ def model_driven_kpis(
     checked = check_definitions(read_table(spark, data_dir, "kpi_model"), BUILT_IN_MODELS)
     rejected = checked.where("problem IS NOT NULL").drop("terms")
     SnapshotTable(spark, f"{output_dir}/rejected_definitions").replace(rejected)
-    views = {model: model_view(spark, data_dir, model) for model in BUILT_IN_MODELS}
+    views = {model: model_view(spark, data_dir, model, needed=()) for model in BUILT_IN_MODELS}
     return evaluate_definitions(checked, views).select("metric", "domain", "value", "outcome")

@@ -1,36 +1,79 @@
-"""Serving batches of KPI requests. The KPIs are computed once, and requests are never shuffled."""
+"""Serving batches of KPI requests. The KPIs are computed once, and requests are never shuffled.
+
+A job that is given ``approved`` figures serves nothing unless they all pass their check.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.model import RETAIL, TELECOM, KpiModel
-from kpiloom.operators.findings import build_findings
+from kpiloom.model import RETAIL, TELECOM, KpiModel, load_model
 from kpiloom.operators.requests import serve_requests, with_coverage, with_scorecard
-from kpiloom.plans.domains import overall_findings
+from kpiloom.operators.validation import ReleaseGate, released
+from kpiloom.plans.domains import overall_findings, plain_findings
+from kpiloom.plans.gates import judged_figures
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import incident_view, sales_view
+from kpiloom.storage.folders import checkpoint, fresh_folder
+
+logger = logging.getLogger(__name__)
+
+Approved = Mapping[str, float] | None
 
 
-def metric_request_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_request_results(
+    spark: SparkSession, data_dir: str, approved: Approved = None
+) -> DataFrame:
     """Each name in each telecom request, with its value, display text and status, or an error."""
-    findings = build_findings(incident_view(spark, data_dir), TELECOM, evidence=False)
+    findings = released(plain_findings(spark, data_dir, TELECOM), approved)
     return serve_requests(_requests(spark, data_dir, TELECOM), findings).select(
         "request_id", "position", "metric", "success", "error", "value", "display", "status"
     )
 
 
-def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_coverage(spark: SparkSession, data_dir: str, approved: Approved = None) -> DataFrame:
     """For each request, how many of its names can be served and whether that is enough."""
+    findings = released(overall_findings(spark, data_dir), approved)
     requests = read_table(spark, data_dir, "metric_requests")
-    return with_coverage(requests, overall_findings(spark, data_dir)).drop("domain", "metric_names")
+    return with_coverage(requests, findings).drop("domain", "metric_names")
 
 
-def request_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_scorecards(spark: SparkSession, data_dir: str, approved: Approved = None) -> DataFrame:
     """A Markdown scorecard for every retail request, with its KPIs in the order asked for."""
-    findings = build_findings(sales_view(spark, data_dir), RETAIL, evidence=False)
+    findings = released(plain_findings(spark, data_dir, RETAIL), approved)
     requests = _requests(spark, data_dir, RETAIL)
     return with_scorecard(requests, findings).select("request_id", "scorecard")
 
 
+def gated_kpi_requests(
+    spark: SparkSession,
+    data_dir: str,
+    figure_sets: Sequence[str] = ("planning bands", "board pack"),
+    model: str | Path | KpiModel = "telecom",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Put all requests to one gate: first as it stands, then after checking each set of figures.
+
+    Returns every numbered ``attempt``; see ``ReleaseGate.serve``. Each check's failed figures are
+    logged, and stored with the gate in ``output_dir``. Without one, the gate starts unchecked.
+    """
+    model = load_model(model)
+    gate = ReleaseGate(spark, output_dir or fresh_folder(spark, "request_gate"))
+    requests = _requests(spark, data_dir, model)
+    findings = checkpoint(plain_findings(spark, data_dir, model))
+    checks = checkpoint(judged_figures(spark, data_dir, model))
+    attempts = [gate.serve(requests, findings)]
+    for figure_set in figure_sets:
+        gate.decide(checks.where(F.col("figure_set") == figure_set))
+        for row in gate.failed_checks().toLocalIterator():
+            logger.warning("Figure %s of '%s' failed: %s", row.figure_id, figure_set, row.reason)
+        attempts.append(gate.serve(requests, findings))
+    numbered = (rows.selectExpr(f"{n} AS attempt", "*") for n, rows in enumerate(attempts, start=1))
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def _requests(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
     return read_table(spark, data_dir, "metric_requests").where(F.col("domain") == model.domain)

@@ -1,7 +1,8 @@
 """What the request jobs return, as DuckDB SQL."""
 
+from kpiloom.plans.gates_sql import FIGURE_CHECKS
 from kpiloom.plans.kpis_sql import STANDARD_KPIS
-from kpiloom.plans.shared_sql import SCORECARD, findings
+from kpiloom.plans.shared_sql import SCORECARD, findings, kpi_rows
 
 _NAMES = """(
     SELECT request_id, domain, generate_subscripts(metric_names, 1)::INT AS position,
@@ -36,3 +37,18 @@ FROM metric_requests LEFT JOIN (
 ) USING (request_id)
 WHERE domain = 'retail' GROUP BY request_id
 """
+
+GATED_KPI_REQUESTS = f"""
+WITH failed AS (SELECT figure_set FROM ({FIGURE_CHECKS}) WHERE domain = 'telecom' AND NOT passed),
+attempts AS (
+    SELECT attempt, CASE WHEN checked IS NULL THEN 'unchecked'
+        WHEN checked IN (FROM failed) THEN 'withheld' END AS refusal
+    FROM (VALUES (1, NULL), (2, 'planning bands'), (3, 'board pack')) AS a(attempt, checked)
+)
+SELECT attempt, request_id, n.position, n.metric, CASE WHEN k.metric IS NULL THEN 'unknown'
+    WHEN value IS NULL THEN 'no data' ELSE 'served' END AS outcome, value
+FROM attempts, {_NAMES} n LEFT JOIN {kpi_rows("telecom")} k ON k.metric = n.metric
+WHERE domain = 'telecom' AND refusal IS NULL
+UNION ALL SELECT attempt, request_id, NULL, NULL, refusal, NULL
+FROM attempts, metric_requests WHERE domain = 'telecom' AND refusal IS NOT NULL
+"""
