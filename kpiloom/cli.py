@@ -18,7 +18,9 @@ from kpiloom.model import ModelError, load_model
 from kpiloom.operators.narration import narrate_answers, narrate_reports
 from kpiloom.operators.validation import NotReleasedError
 from kpiloom.plans.briefs import run_brief, verified_findings
+from kpiloom.plans.questions import ranked_members
 from kpiloom.session import build_session
+from kpiloom.storage.tables import SnapshotTable
 from kpiloom.streaming import backfills
 
 
@@ -68,7 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[data], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--output", help="new folder for the result; without it, rows are shown")
-    run.set_defaults(handle=_run)
+    run.add_argument("--output-dir", help="folder where the job publishes, and resumes from")
+    run.set_defaults(handle=_run, refuse=run.error)
+    files = commands.add_parser("files", help="list the current files of a published table")
+    files.add_argument("table", help="folder of a published table or set of documents")
+    files.add_argument("--superseded", action="store_true", help="list what may be expired instead")
+    files.set_defaults(handle=_files)
     commands.add_parser("list", help="list the jobs").set_defaults(handle=_list)
     return parser
 
@@ -89,18 +96,29 @@ def _ask(arguments: argparse.Namespace) -> None:
         for number, text in enumerate(arguments.questions)
     ]
     questions = literal_rows(spark, rows, "struct<question_id int, domain string, question string>")
-    for row in sorted(narrate_answers(questions, findings, model).collect()):
+    members = ranked_members(spark, arguments.data, model)
+    for row in sorted(narrate_answers(questions, findings, members, model).collect()):
         print(f"> {arguments.questions[row.question_id]}\n\n{row.answer}\n")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = jobs()[arguments.job](_session(), arguments.data)
+    job = jobs()[arguments.job]
+    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
+    if options.keys() - inspect.signature(job).parameters.keys():
+        arguments.refuse(f"{arguments.job} stores nothing of its own; use --output for its result")
+    result = job(_session(), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
 
 
+def _files(arguments: argparse.Namespace) -> None:
+    table = SnapshotTable(_session(), arguments.table)
+    for path in table.superseded() if arguments.superseded else sorted(table.read().inputFiles()):
+        print(path)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in sorted(jobs().items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

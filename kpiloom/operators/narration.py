@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import constant
 from kpiloom.functions.numbers import display
 from kpiloom.functions.status import CRITICAL, DESCRIPTIVE, WARNING
 from kpiloom.functions.text import collect_in_order, compose
 from kpiloom.model import KpiModel
+from kpiloom.operators.contributors import find_contributors
 from kpiloom.operators.questions import findings_by_rule, or_excuse, route_questions
 from kpiloom.operators.rankings import contributors_text
 from kpiloom.operators.reports import (
@@ -27,13 +27,29 @@ from kpiloom.operators.reports import (
 )
 
 SUMMARY_FINDINGS = 3
-NO_TOPIC = ""
 CONTRIBUTOR_TABLE_HEADER = "| Dimension | Metric | Top Contributors |\n|---|---|---|"
 NO_CAUSATION = "The rankings show where to look first; they do not show what caused the figures."
 ALARM = "%s needs attention first: it is rated %s."
 UNRATED = "No limits are set for %s, so no rating is given."
 UNAVAILABLE = "No figure is available for %s, and none is inferred."
 NO_ALARM = "No KPI is rated Warning or Critical."
+NO_BREAKDOWN = "The verified facts do not break this down by %s."
+
+# Wordings that ask for a cause, a prediction, another period or a decision, and the reply to each.
+BEYOND_THE_FACTS = {
+    r"\b(why|(be)?caus\w+|reasons?|due to|blame|drives?|driving|explains?)\b": (
+        "No cause is established by the verified facts."
+    ),
+    r"\b(predict\w*|forecast\w*|will|next (week|month|quarter|year))\b": (
+        "No forecast is established; the figures describe the reporting period only."
+    ),
+    r"\b((last|previous|prior) (month|quarter|year)|year (ago|before|on year)|yesterday)\b": (
+        "No figure for that period is established; these cover the whole reporting period."
+    ),
+    r"\b(should we|shall we|replac\w+|hir(e|ing))\b": (
+        "No such decision is established by the figures; they only show where to look."
+    ),
+}
 
 
 def narrate_reports(findings: DataFrame, model: KpiModel, by: Sequence[str] = ()) -> DataFrame:
@@ -80,37 +96,48 @@ def narrate_reports(findings: DataFrame, model: KpiModel, by: Sequence[str] = ()
     return worded.groupBy(*by).agg(unless_withheld(report, withheld_notice()).alias("report"))
 
 
-def narrate_answers(questions: DataFrame, findings: DataFrame, model: KpiModel) -> DataFrame:
-    """Give each question its ``rule`` and a short ``answer`` from ungrouped findings.
+def narrate_answers(
+    questions: DataFrame, findings: DataFrame, members: DataFrame, model: KpiModel
+) -> DataFrame:
+    """Give each question its ``rule`` and an ``answer`` from ungrouped findings and ``standings``.
 
-    The first paragraph states the figures. The second quotes the ranking whose subject the
-    question names, if its KPIs carry one, and otherwise explains the most material figure.
-    There is one wording per rule and ranking, and only those are broadcast.
+    If the question names or asks for a member of a ranking of its KPIs, the first paragraph gives
+    that member and its figure, and the second the overall figure. Otherwise the first states the
+    figures and the second explains the most material one. Either way, the first paragraph ends by
+    saying what was asked that the facts cannot tell. One wording per rule is broadcast.
     """
-    topics = constant([NO_TOPIC, *(ranking.name for ranking in model.rankings)], "array<string>")
-    asked_for = F.expr("get(filter(diagnostics, d -> d.diagnostic = topic), 0)")
-    worded = (
-        findings_by_rule(findings, model)
-        .withColumn("topic", F.explode(topics))
-        .withColumn("_order", F.struct(tier(), "position"))
-    )
-    figures = _sentences(_gather(_statement()), compose("This covers %s.", period_text()))
+    worded = findings_by_rule(findings, model).withColumn("_order", F.struct(tier(), "position"))
     explanation = _sentences(F.coalesce("interpretation", "business_meaning"), _trend())
-    evidence = F.get(F.concat(_gather(_ranking_sentence(asked_for)), _gather(explanation)), 0)
-    prepared = worded.groupBy("rule", "topic").agg(_paragraphs(figures, evidence).alias("answer"))
-    routed = route_questions(questions, model, _topic(model).alias("topic"))
-    answers = routed.join(F.broadcast(prepared), ["rule", "topic"], "left")
-    return answers.select("question_id", "rule", or_excuse("answer").alias("answer"))
-
-
-def _topic(model: KpiModel) -> Column:
-    """The ranking whose title a question holds; longer titles first, as one may hold another."""
-    text = F.lower("question")
-    rankings = sorted(model.rankings, key=lambda ranking: -len(ranking.title))
-    return F.coalesce(
-        *(F.when(text.contains(ranking.title.lower()), ranking.name) for ranking in rankings),
-        F.lit(NO_TOPIC),
+    prepared = worded.groupBy("rule").agg(
+        _gather(_statement()).alias("figures"),
+        F.map_from_entries(F.collect_list(F.struct("metric", _statement()))).alias("overall"),
+        compose("This covers %s.", period_text()).alias("period"),
+        F.get(_gather(explanation), 0).alias("explanation"),
+    )
+    asked = F.lower("question")
+    limits = (F.when(asked.rlike(cue), reply) for cue, reply in BEYOND_THE_FACTS.items())
+    answers = (
+        route_questions(questions, model, _sentences(*limits).alias("limits"))
+        .join(find_contributors(questions, members, model, whole_names=True), "question_id", "left")
+        .join(F.broadcast(prepared), "rule", "left")
     )
+    overall = F.try_element_at("overall", "metric")
+    no_breakdown = F.when(F.isnotnull("title"), compose(NO_BREAKDOWN, F.lower("title")))
+    direct = _paragraphs(_sentences(_standing(), "limits"), _sentences(overall, "period"))
+    general = _paragraphs(_sentences("figures", "period", no_breakdown, "limits"), "explanation")
+    is_ranked = overall.isNotNull() | (F.isnull("rule") & F.col("named"))
+    answer = F.when(is_ranked, direct).when(F.isnotnull("figures"), general)
+    return answers.select("question_id", "rule", or_excuse(answer).alias("answer"))
+
+
+def _standing() -> Column:
+    """'A has the highest X of any state, at 5.', or its place if it is not the first."""
+    end = F.when(F.col("descending"), "highest").otherwise("lowest")
+    common = "member", end, "measure_label", F.lower("title"), "display"
+    place = F.format_string("%d of %d", "rank", "places")
+    leading = compose("%s has the %s %s of any %s, at %s.", *common)
+    placed = compose("%1$s is number %6$s for the %2$s %3$s by %4$s, at %5$s.", *common, place)
+    return F.when(F.col("rank") == 1, leading).otherwise(placed)
 
 
 def _subject() -> Column:
@@ -153,12 +180,6 @@ def _ranking_advice() -> Column:
     )
 
 
-def _ranking_sentence(ranking: Column) -> Column:
-    end = F.when(ranking.descending, "highest").otherwise("lowest")
-    lead_in = compose("By %s, %s is %s for ", F.lower(ranking.title), ranking.measure_label, end)
-    return F.concat(lead_in, contributors_text(ranking.contributors), F.lit("."))
-
-
 def _distinct_rankings() -> Column:
     """An aggregate: the non-empty rankings of a group, once each though several KPIs carry them."""
     rankings = F.array_distinct(F.flatten(collect_in_order("diagnostics", "position")))

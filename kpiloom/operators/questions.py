@@ -70,7 +70,7 @@ def answer_questions(questions: DataFrame, findings: DataFrame, model: KpiModel)
     return answers.select("question_id", "rule", "figures", or_excuse("facts").alias("facts"))
 
 
-def or_excuse(answer: str) -> Column:
+def or_excuse(answer: Column | str) -> Column:
     """The answer, or the reason why a routed question has none."""
     return F.coalesce(answer, F.when(F.isnull("rule"), APOLOGY).otherwise(NO_DATA))
 

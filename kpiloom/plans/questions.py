@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.text import is_blank, words
 from kpiloom.model import RETAIL, TELECOM, KpiModel, load_model
+from kpiloom.operators.contributors import find_contributors, standings
 from kpiloom.operators.joins import lookup_join
 from kpiloom.operators.narration import narrate_answers
 from kpiloom.operators.questions import answer_questions, route_questions, rule_metrics
+from kpiloom.operators.validation import require_approved
 from kpiloom.plans.briefs import verified_findings
-from kpiloom.plans.domains import for_each_domain
+from kpiloom.plans.domains import for_each_domain, overall_findings
 from kpiloom.sources.tables import read_table
+from kpiloom.sources.views import model_view
 from kpiloom.storage.folders import checkpoint, job_folder
 from kpiloom.storage.tables import SnapshotTable
 
@@ -74,11 +77,42 @@ def narrate_analyst_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def answers(model: KpiModel) -> DataFrame:
         findings = verified_findings(spark, data_dir, model, sentences=sentences)
-        return narrate_answers(_log(spark, data_dir), findings, model)
+        members = ranked_members(spark, data_dir, model)
+        return narrate_answers(_log(spark, data_dir), findings, members, model)
 
     return for_each_domain(answers)
 
 
+def contributor_answers(
+    spark: SparkSession, data_dir: str, approved: Mapping[str, float] | None = None
+) -> DataFrame:
+    """The ranked member that each logged or follow-up question names or asks for, with its figure.
+
+    Nothing is answered if an ``approved`` figure of either domain fails its check.
+    """
+    if approved:
+        require_approved(overall_findings(spark, data_dir), approved)
+    keys = ["source", "question_id"]
+    logged, sent = (
+        read_table(spark, data_dir, table)
+        .withColumn("source", F.lit(table))
+        .select(*keys, "domain", "question")
+        for table in ("analyst_questions", "followup_questions")
+    )
+
+    def answers(model: KpiModel) -> DataFrame:
+        members = ranked_members(spark, data_dir, model)
+        return find_contributors(logged.union(sent), members, model, keys)
+
+    found = for_each_domain(answers)
+    return found.select(*keys, "domain", "dimension", "metric", "member", "rank", "value")
+
+
+def ranked_members(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
+    """The ``standings`` of a model's rankings over its whole view."""
+    return standings(model_view(spark, data_dir, model, model.ranked_dimensions), model)
+
+
 def telecom_question_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each telecom question is routed, without computing any KPI."""
     return _routes(_log(spark, data_dir), TELECOM)

@@ -1,6 +1,6 @@
 """What the question jobs return, as DuckDB SQL."""
 
-from kpiloom.plans.shared_sql import RETAIL_KPIS, TELECOM_KPIS, findings
+from kpiloom.plans.shared_sql import DOMAINS, RETAIL_KPIS, TELECOM_KPIS, findings, union
 
 _QUESTIONS = "(SELECT DISTINCT *, lower(question) AS text FROM analyst_questions)"
 
@@ -80,3 +80,36 @@ FROM (
     FROM {ROUTED_RETAIL}
 ) GROUP BY term HAVING unrouted > 0
 """
+
+# Each ranking's domain, dimension, KPI, order and cues, in order of precedence.
+_TOPICS = [
+    ("telecom", "state_ut", "sla_breach_rate", "DESC", "state"),
+    ("telecom", "vendor", "sla_breach_rate", "DESC", "vendor"),
+    ("telecom", "fault_category", "sla_breach_rate", "DESC", "fault category"),
+    ("retail", "sub_category", "profit", "ASC", "subcategory|sub-category|lose money|loss"),
+    ("retail", "category", "profit", "DESC", "category"),
+    ("retail", "market", "sales", "DESC", "market"),
+    ("retail", "ship_mode", "shipping_cost", "DESC", "ship mode"),
+]
+_STANDINGS = union(
+    f"""SELECT {topic} AS topic, '{domain}' AS domain, '{dimension}' AS dimension,
+        '{metric}' AS metric, '{cues}' AS cues, {dimension} AS member, count(*) AS n,
+        {DOMAINS[domain][1][metric]} AS value,
+        (row_number() OVER (ORDER BY value {order}, member NULLS LAST))::INT AS rank
+    FROM {DOMAINS[domain][0]} GROUP BY {dimension} HAVING value IS NOT NULL"""
+    for topic, (domain, dimension, metric, order, cues) in enumerate(_TOPICS)
+)
+
+CONTRIBUTOR_ANSWERS = rf"""
+SELECT source, question_id, domain, dimension, metric, member, rank, value FROM (
+    SELECT *, regexp_matches(lower(question), cues) AS cued,
+        (regexp_matches(member, '[^\s\v\x85\pZ]') AND contains(lower(question), lower(member)))
+            IS TRUE AS named
+    FROM (
+        SELECT 'analyst_questions' AS source, question_id, domain, question FROM analyst_questions
+        UNION SELECT 'followup_questions', question_id, domain, question FROM followup_questions
+    ) JOIN {_STANDINGS} USING (domain)
+) WHERE cued OR named
+QUALIFY row_number() OVER (
+    PARTITION BY source, question_id ORDER BY cued DESC, topic, if(named, n, 0) DESC, rank) = 1
+"""

@@ -43,6 +43,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "kpi_model": _definitions(pick),
         "kpi_thresholds": _thresholds(),
         "approved_figures": _figures(pick),
+        "followup_questions": _followups(pick),
     }
 
 
@@ -148,6 +149,23 @@ def _questions(pick: random.Random) -> list[dict]:
     return rows + pick.sample(rows, 40)
 
 
+def _followups(pick: random.Random) -> list[dict]:
+    pieces = [
+        "State", "vendor", "fault category", "sub-category", "category", "market", "ship mode",
+        "loss", "alder ", "ØRVE/NORD", "acme", "øst", "none", "free", "void", "🙂", "\n", *"abcxyz ",
+    ]
+    rows = [
+        {
+            "question_id": question_id,
+            "domain": pick.choice(["telecom", "retail"] * 4 + ["Retail", None]),
+            "asked_at": datetime(2024, 5, 1),
+            "question": "".join(pick.choices(pieces, k=pick.randrange(5))) or None,
+        }
+        for question_id in range(400)
+    ]
+    return rows + pick.sample(rows, 40)
+
+
 def _metric_requests(pick: random.Random) -> list[dict]:
     names = [*METRICS, None, "", "Sales", "it's %s"]
     return [

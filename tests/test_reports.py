@@ -2,9 +2,12 @@
 
 import json
 import re
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from kpiloom import cli
@@ -13,8 +16,9 @@ from kpiloom.operators.findings import NO_DATA, build_findings
 from kpiloom.operators.narration import narrate_reports
 from kpiloom.operators.questions import APOLOGY
 from kpiloom.operators.validation import NotReleasedError, ReleaseGate
-from kpiloom.plans import briefs, gates, kpis, questions
+from kpiloom.plans import briefs, gates, kpis, questions, requests
 from kpiloom.plans.questions_sql import ROUTED_RETAIL, ROUTED_TELECOM
+from kpiloom.sources.tables import table_path
 from kpiloom.sources.views import incident_view
 from kpiloom.storage.tables import SnapshotTable
 from tests.support import assert_matches_sql, assert_rows, documents, frame, incident, write_tables
@@ -70,6 +74,13 @@ def small_dir(spark, tmp_path_factory):
             {**figure, "figure_id": 2, "figure_set": "bad"},
             {**figure, "figure_id": 3, "figure_set": "bad", "metric": "total_cost"},
         ],
+        metric_requests=[
+            {
+                "request_id": 7,
+                "domain": "telecom",
+                "metric_names": ["incident_count", "dispatch_cost", None],
+            }
+        ],
         kpi_model=[
             {"metric": "lines", "domain": "retail", "kpi_type": "count"},
             {"metric": "staff", "domain": "payroll", "kpi_type": "count"},
@@ -170,6 +181,81 @@ def test_the_gate_serves_released_sets_only(spark, small_dir, tmp_path):
         gate.kpis("Good")
 
 
+def test_an_open_gate_closes_when_a_recheck_fails(spark, small_dir, tmp_path):
+    gate = ReleaseGate(spark, f"{tmp_path}/gate")
+    gates.startup_validation_gate(spark, small_dir, f"{tmp_path}/gate")
+    assert gate.kpis("good").count() == 1
+    figure = {"figure_set": "good", "domain": "telecom", "metric": "incident_count", "expected": 4}
+    later = write_tables(tmp_path / "in", fact_incident=[incident(1)], approved_figures=[figure])
+    gates.startup_validation_gate(spark, later, f"{tmp_path}/gate")
+    with pytest.raises(NotReleasedError, match="withheld"):
+        gate.kpis("good")
+
+
+def test_requests_are_refused_then_served_then_refused_again(spark, small_dir, caplog):
+    attempts = requests.gated_kpi_requests(spark, small_dir, ["good", "bad", "no such set"])
+    served = [
+        (7, 1, "incident_count", "served", 4.0),
+        (7, 2, "dispatch_cost", "no data", None),
+        (7, 3, None, "unknown", None),
+    ]
+    refused = [(1, 7, None, None, "unchecked", None), (3, 7, None, None, "withheld", None)]
+    assert_rows(attempts, refused + [(attempt, *row) for attempt in (2, 4) for row in served])
+    assert "Figure 3 of 'bad' failed: Value does not match" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("job", "metric", "actual"),
+    [
+        (requests.metric_request_results, "incident_count", 4),
+        (requests.report_coverage, "orders", 2),
+        (requests.request_scorecards, "orders", 2),
+        (questions.contributor_answers, "incident_count", 4),
+        (partial(kpis.calculate_kpis, model="retail", metrics=["sales"]), "orders", 2),
+    ],
+)
+def test_kpis_are_served_only_if_the_approved_figures_pass(spark, small_dir, job, metric, actual):
+    assert_rows(job(spark, small_dir, approved={metric: actual}), job(spark, small_dir).collect())
+    with pytest.raises(NotReleasedError, match=metric):
+        job(spark, small_dir, approved={metric: actual + 1})
+
+
+@pytest.mark.parametrize(
+    ("model", "table", "dropped", "mistyped", "errors"),
+    [
+        (
+            "telecom", "fact_incident", "sla_breach", "dispatch_cost",
+            {
+                "sla_breach_rate": "Column 'sla_breach_flag' is missing.",
+                "dispatch_cost": "Column 'dispatch_cost' is not numeric.",
+            },
+        ),
+        (
+            "retail", "sales_flat", "shipping_cost", "quantity",
+            {
+                "shipping_cost": "Column 'shipping_cost' is missing.",
+                "quantity": "Column 'quantity' is not numeric.",
+            },
+        ),
+    ],
+)
+def test_a_missing_or_mistyped_stored_column_fails_only_its_own_kpi(
+    spark, awkward_dir, tmp_path, model, table, dropped, mistyped, errors
+):
+    data_dir = shutil.copytree(awkward_dir, f"{tmp_path}/in")
+    rows = pq.read_table(table_path(data_dir, table))
+    damaged = rows.drop([dropped, mistyped]).append_column(mistyped, rows[mistyped].cast("string"))
+    pq.write_table(damaged, table_path(data_dir, table))
+    sound = briefs.run_brief(spark, awkward_dir, model).select("metric", "value", "status", "error")
+    expected = [
+        (row.metric, None, None, errors[row.metric]) if row.metric in errors else row
+        for row in sound.collect()
+    ]
+    findings = briefs.run_brief(spark, data_dir, model, output_dir=f"{tmp_path}/out")
+    assert_rows(findings.select(sound.columns), expected)
+    assert documents(f"{tmp_path}/out", spark)["fact_sheet"].count("Unavailable: Column") == 2
+
+
 def test_rejected_definitions_are_stored_with_their_reasons(spark, small_dir, tmp_path):
     kpis.model_driven_kpis(spark, small_dir, str(tmp_path))
     assert_rows(
@@ -241,15 +327,15 @@ def test_narratives_can_be_written_per_member_of_a_ranked_dimension(spark, small
     assert reports[None].startswith("Report withheld: only 3 of 7")
 
 
-def test_worded_answers_quote_the_ranking_that_was_asked_about(spark, small_dir):
+def test_worded_answers_lead_with_the_member_that_was_asked_for(spark, small_dir):
     result = questions.narrate_analyst_answers(spark, small_dir)
     answers = dict(result.select("question_id", "answer").collect())
     assert answers[0] == (
-        "SLA Breach Rate stood at 75.00%, rated Critical. This covers 2024-01-01 to 2024-01-14.\n\n"
-        "By vendor, SLA Breach Rate is highest for Acme (75.00%)."
+        "Acme has the highest SLA Breach Rate of any vendor, at 75.00%.\n\n"
+        "SLA Breach Rate stood at 75.00%, rated Critical. This covers 2024-01-01 to 2024-01-14."
     )
     assert (answers[1], answers[2]) == (APOLOGY, NO_DATA)
-    assert answers[3].endswith("Profit is lowest for Desks (-₹25.00), Lamps (₹20.00).")
+    assert answers[3].startswith("Desks has the lowest Profit of any subcategory, at -₹25.00.")
     assert answers[4].count("stood at") == 5
     assert len(answers[4].split()) < 150
 
@@ -288,7 +374,7 @@ def test_a_new_domain_needs_only_a_model_file(spark, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "| Late | 50.00% | Good |\n| fees | €8.00 | Descriptive |" in printed
     assert "This covers 2024-01-31 to 2024-02-01." in printed
-    assert "By team, fee is highest for Shop (€6.00)." in printed
+    assert "Shop has the highest fee of any team, at €6.00." in printed
 
 
 def test_the_command_line_lists_and_runs_jobs_and_reports_a_closed_gate(
@@ -303,3 +389,18 @@ def test_the_command_line_lists_and_runs_jobs_and_reports_a_closed_gate(
     approved.write_text('{"orders": 3}')
     assert cli.main(["brief", "--model=retail", data, f"--approved={approved}"]) == 1
     assert "orders: Value does not match" in capsys.readouterr().err
+
+
+def test_the_command_line_places_documents_and_tells_current_from_superseded(
+    spark, small_dir, tmp_path, capsys
+):
+    options = [f"--data={small_dir}", f"--output-dir={tmp_path}"]
+    for _ in range(2):
+        assert cli.main(["run", "state_scorecards", *options]) == 0
+    capsys.readouterr()
+    assert cli.main(["files", str(tmp_path)]) == cli.main(["files", "--superseded", str(tmp_path)])
+    current, superseded = capsys.readouterr().out.splitlines()
+    assert "document=alder-" in current
+    assert superseded not in current
+    with pytest.raises(SystemExit):
+        cli.main(["run", "incident_volume", *options])
