@@ -11,24 +11,28 @@ from kpiloom.operators.periods import WEEK
 
 
 def forecast_daily_counts(
-    daily: DataFrame, by: Sequence[str], origin: date | None, horizon: int, weeks: int = 8
+    daily: DataFrame, by: Sequence[str], origin: date | None, horizon: int, half_life: float = 5
 ) -> DataFrame:
     """From each group's ``date`` and ``count`` up to ``origin``, a ``forecast`` for the days after.
 
-    A group's own mean for a weekday is noisy, so it is pulled towards the group's level times the
-    weekday pattern of all groups. The pull is full while the group's departures from that pattern
-    are no larger than noise explains, and fades as they outgrow it. Days without a row count as 0.
+    All history counts, each week half as much as the one ``half_life`` weeks later. A group's own
+    mean for a weekday is noisy, so it is pulled towards the group's level times the weekday pattern
+    of all groups. The pull is full while the group's departures from that pattern are no larger
+    than noise explains, and fades as they outgrow it. Days without a row count as 0.
     """
     start = F.lit(origin).cast("date")
-    age = F.datediff(start, "date")
-    recent = F.when(age < weeks * WEEK, F.col("count").cast("double")).otherwise(0)
+    history = daily.withColumn("week", F.floor(F.datediff(start, "date") / WEEK)).where("week >= 0")
+    decay = 0.5 ** (1 / half_life)
+    weights = [decay**week for week in range((history.agg(F.max("week")).first()[0] or 0) + 1)]
+    # As many equal weeks would give a mean as steady as the weighted one.
+    weeks = max(sum(weights) ** 2 / sum(weight**2 for weight in weights), 2)
     # Every group with history gets all seven weekdays, also those on which it has no rows.
-    count = F.when(F.weekday("date") == F.col("weekday"), recent).otherwise(0)
+    count = F.when(F.weekday("date") == F.col("weekday"), F.col("count")).otherwise(0)
+    weighted = F.pow(F.lit(decay), "week") / sum(weights) * count
     weekdays = (
-        daily.where(age >= 0)
-        .withColumn("weekday", F.expr(f"explode(sequence(0, {WEEK - 1}))"))
+        history.withColumn("weekday", F.expr(f"explode(sequence(0, {WEEK - 1}))"))
         .groupBy(*by, "weekday")
-        .agg((F.sum(count) / weeks).alias("own"), (F.sum(count * count) / weeks).alias("square"))
+        .agg(F.sum(weighted).alias("own"), F.sum(weighted * count).alias("square"))
     )
 
     group, weekday = Window.partitionBy(*by), Window.partitionBy("weekday")

@@ -144,6 +144,12 @@ def test_forecast_keeps_a_clear_own_rhythm_and_never_sees_the_days_it_predicts(s
         assert row.forecast == pytest.approx(5 if row.state_ut == f"{row.date:%A}s" else 0)
 
 
+def test_forecast_still_weighs_history_from_long_ago(spark, tmp_path):
+    rows = [incident(1, date(2024, 1, 1))] * 50 + [incident(2, date(2024, 7, 1))]
+    result = predictions.workload_forecast(spark, write_tables(tmp_path, fact_incident=rows))
+    assert 0 < max(row.forecast for row in result.collect()) < 1
+
+
 def test_every_site_gets_its_rates_and_a_peer_group(spark, any_dir):
     sql = f"""SELECT site_id, count(*) AS incidents, avg(sla_breach_flag) AS sla_breach_rate,
             avg(dispatch_required_flag) AS dispatch_rate, avg(escalation_flag) AS escalation_rate
