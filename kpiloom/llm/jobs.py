@@ -64,8 +64,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document."""
-    docs = read_corpus(spark, data_dir).select("doc_id", "text", "source")
-    return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS), whole_documents=False).ledger()
+    docs = read_corpus(spark, data_dir)
+    weights = cycling_weights(docs, SOURCE_WEIGHTS)
+    return mix_sources(docs, weights, whole_documents=False, carried=["doc_id"]).ledger()
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

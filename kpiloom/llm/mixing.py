@@ -70,6 +70,7 @@ def mix_sources(
     block_words: int = 4096,
     shard_words: int = 2**21,
     seed: int = 0,
+    carried: Sequence[str] | None = None,
 ) -> Mix:
     """Plan a mix of ``share`` times the corpus's words, divided among sources by weight.
 
@@ -78,8 +79,9 @@ def mix_sources(
     document is cut instead, so that the target is met to the word.
 
     Null is a source like any other, and one without a weight gets nothing. Texts without words are
-    never drawn. Every row is a document, also with a null or repeated id, and other columns are
-    carried along. The mix depends on the seed, but not on how the input is partitioned.
+    never drawn. Every row is a document, also with a null or repeated id, and all columns are
+    ``carried`` along unless fewer are named. The mix depends on the seed, but not on how the input
+    is partitioned.
     """
     work = Workspace(docs.sparkSession, "mixing")
     documents = work.save(
@@ -88,7 +90,7 @@ def mix_sources(
             F.col("source").cast("string"),
             F.arrow_udf(_word_counts, "long")(whole_text().cast("binary")).alias("size"),
             F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
-            whole_row(docs).alias("row"),
+            (F.struct(*carried) if carried else whole_row(docs)).alias("row"),
         ),
         "documents",
     )
@@ -106,8 +108,9 @@ def mix_sources(
     blocks = [-(-quota // block_words) for quota in quotas]
     dealt = _deal_blocks(work.spark, blocks, math.ceil(sum(quotas) / shard_words), seed)
     draws = _lay_out(documents, max_repeats, whole_documents, block_words)
-    draws = draws.join(dealt, ["stream", "block"]).select("number", "words", "shard", "place")
-    return Mix(documents, draws)
+    # Spark takes the dealt blocks to be as few as the shards, and would otherwise broadcast them.
+    draws = draws.join(dealt.hint("shuffle_hash"), ["stream", "block"])
+    return Mix(documents, work.save(draws.select("number", "words", "shard", "place"), "draws"))
 
 
 def cycling_weights(docs: DataFrame, pattern: Sequence[float]) -> Weights:
@@ -176,7 +179,7 @@ def _lay_out(
 
 
 def _deal_blocks(spark: SparkSession, blocks: list[int], shards: int, seed: int) -> DataFrame:
-    """The shard of every block. A source's n-th draw is its block ``(step * n + shift) % count``."""
+    """Every block's shard. A source's n-th draw is its block ``(step * n + shift) % count``."""
     counts = np.array(blocks, np.int64)
     steps, shifts = np.random.default_rng(seed).integers(1, 2**31, (2, len(blocks)))
     while (shared := np.gcd(steps, np.maximum(counts, 1)) > 1).any():
