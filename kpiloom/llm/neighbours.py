@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ class Quantiser:
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by ascending summed distance. The heap holds only the frontier of the grid."""
-        to_first, to_second = (sorted(zip(d.tolist(), range(len(d)))) for d in self.distances(query))
+        to_first, to_second = (sorted(zip(d.tolist(), count())) for d in self.distances(query))
         heap = [(to_first[0][0] + to_second[0][0], 0, 0)]
         while heap:
             _, i, j = heappop(heap)
@@ -104,6 +105,7 @@ def build_index(
     sizes = np.zeros(len(quantiser.first) * len(quantiser.second), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     layout = pa.table({"cell": np.arange(len(sizes)), "size": sizes, "stop": np.cumsum(sizes)})
+    shard_entries = math.ceil((total + 1) / (total // shard_entries + 1))
     shard = F.expr(f"(stop - 1 - pmod(xxhash64(vec_id, cell), size)) DIV {shard_entries}")
     entries = celled.join(F.broadcast(spark.createDataFrame(layout)), "cell")
     entries = work.save(entries.select(*celled.columns, shard.alias("shard")), "entries")
@@ -132,17 +134,20 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     work, dimensions = Workspace(queries.sparkSession, "search"), index.quantiser.dimensions
     queries = work.save(_usable(queries).where(F.size("embedding") == dimensions), "queries")
-    total = queries.count()
-    depth = _calibrate(index, work.save(_sample(queries, total, probe_queries), "probes"), k, recall)
-    found = _search(index, queries, k, depth, max(1, math.ceil(total / block_queries)))
+    probes = work.save(_sample(queries, queries.count(), probe_queries), "probes")
+    found = _search(index, queries, k, _calibrate(index, probes, k, recall), block_queries)
     return found.select("query_id", "rank", "vec_id", "score")
 
 
 def _calibrate(index: MultiIndex, probes: DataFrame, k: int, recall: float) -> int:
     """The entries to rerank so that the probes find this share of their true neighbours."""
     sizes, everything = index.cell_sizes, int(index.cell_sizes.sum())
-    truth = _search(index, probes, k, everything, 1).groupBy(F.col("query_id").alias("vec_id"))
-    truth = truth.agg(F.collect_list("cell").alias("cells")).join(probes, "vec_id")
+    truth = (
+        _search(index, probes, k, everything, ROWS_AT_ONCE)
+        .groupBy(F.col("query_id").alias("vec_id"))
+        .agg(F.collect_list("cell").alias("cells"))
+        .join(probes, "vec_id")
+    )
     needed = []
     for probe in truth.collect():
         distance = np.add.outer(*index.quantiser.distances(np.array(probe.embedding))).ravel()
@@ -152,7 +157,10 @@ def _calibrate(index: MultiIndex, probes: DataFrame, k: int, recall: float) -> i
     return depth
 
 
-def _search(index: MultiIndex, queries: DataFrame, k: int, depth: int, blocks: int) -> DataFrame:
+def _search(
+    index: MultiIndex, queries: DataFrame, k: int, depth: int, block_queries: int
+) -> DataFrame:
+    """A shard is copied once for each block of the queries that visit it, and else left alone."""
     quantiser, sizes, shard_entries = index.quantiser, index.cell_sizes, index.shard_entries
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +169,14 @@ def _search(index: MultiIndex, queries: DataFrame, k: int, depth: int, blocks: i
     def rerank(visits: pa.Table, entries: pa.Table) -> pa.Table:
         return _rerank(visits, entries, quantiser.dimensions, k)
 
-    visits = queries.repartition(blocks, "vec_id").mapInArrow(route, VISITS)
-    visits = visits.withColumn("block", F.pmod(F.hash("query_id"), blocks))
-    entries = index.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    work = Workspace(queries.sparkSession, "visits")
+    routed = queries.repartition(queries.count() // block_queries + 1).mapInArrow(route, VISITS)
+    visits = work.save(routed, "visits")
+    loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+    visits = work.attach(visits, loads, "query-blocks", "shard", spread="query_id")
+    visits = visits.withColumn("block", F.expr("pmod(xxhash64(query_id), blocks)"))
+    entries = work.attach(index.entries, loads, "shard-copies", "shard", spread="vec_id")
+    entries = entries.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         visits.groupBy("shard", "block")
@@ -259,12 +272,12 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([(half_norms - part @ centroids.T).argmin(axis=1) for part in parts])
 
 
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
+def _k_means(points: np.ndarray, k: int) -> np.ndarray:
     """Lloyd's steps from the first distinct points of a shuffled sample."""
     if not len(points):
         return np.zeros((1, points.shape[1]))
     distinct = np.sort(np.unique(points, axis=0, return_index=True)[1])
-    centroids = points[distinct[:count]]
+    centroids = points[distinct[:k]]
     for _ in range(LLOYD_STEPS):
         owners = _nearest(points, centroids)
         sums, sizes = np.zeros_like(centroids), np.bincount(owners, minlength=len(centroids))
