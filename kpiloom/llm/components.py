@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.llm.workspace import Workspace
+from kpiloom.operators.joins import lookup_join
 
 LINKS = "node long, root long"
 
@@ -27,12 +28,14 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         tasks = max(1, math.ceil(size / links_per_task))
         merged = links.select("node", "root").repartition(tasks, "node").mapInArrow(_merge, LINKS)
         merged = work.save(merged, f"round-{step}")
-        work.discard(f"round-{step - 1}")
+        work.discard(f"round-{step - 1}", f"roots-{step - 1}")
         roots = merged.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        if not roots.where("low < high").count():
+        roots = work.save(roots, f"roots-{step}")
+        if roots.where("low < high").isEmpty():
             return roots.selectExpr("node", "low AS root")
-        jumps = roots.selectExpr("node AS root", "low")
-        links = merged.join(jumps, "root").selectExpr("node", "low AS root").distinct()
+        jumps = roots.where("low < node").selectExpr("node AS root", "low")
+        jumped = lookup_join(merged, jumps, ["root"], "left", spread="node")
+        links = jumped.selectExpr("node", "nvl(low, root) AS root").distinct()
         size = merged.count()
 
 

@@ -25,6 +25,8 @@ from kpiloom.llm.workspace import Workspace
 
 SKETCHES = f"key {KEY_TYPE}, n_shingles long, digest binary, signatures array<long>"
 TEXT_BYTES_AT_ONCE = 2**21
+# Every search looks over all the sets of its block, so a block of tiny sets must be bounded too.
+SETS_PER_BLOCK = 512
 
 
 def near_duplicate_groups(
@@ -64,7 +66,7 @@ class _Join:
             raise ValueError("A shingle needs at least one word")
         self._docs = docs.select(document_key().alias("key"), "text")
         self._measure = shingle_words, similarity(threshold)
-        self._blocks = F.ceil(F.sum("n_shingles") / block_shingles)
+        self._weight = F.col("n_shingles") / block_shingles + 1 / SETS_PER_BLOCK
         self._work = Workspace(docs.sparkSession, "jaccard-join")
 
     def keepers(self) -> DataFrame:
@@ -84,13 +86,11 @@ class _Join:
         texts = self._docs.join(needed, "key").dropDuplicates(["key"]).select("node", "text")
         texts = work.save(texts, "texts")
 
-        grouped = _with_roots(nodes, self._link(members, texts))
+        grouped = work.save(_with_roots(nodes, self._link(members, texts)), "grouped")
         first = grouped.groupBy("root").agg(F.min("key").alias("keeper"))
-        keepers = sketches.join(grouped.join(first, "root")["digest", "keeper"], "digest", "left")
-        keepers = keepers.select("key", "n_shingles", F.coalesce("keeper", "key").alias("keeper"))
-        keepers = work.save(keepers, "keepers")
-        work.discard("sketches", "nodes", "cells", "members", "texts", "links", "split", "bridges")
-        return keepers
+        kept = work.attach(grouped, first, "first", "root", spread="node")["digest", "keeper"]
+        kept = work.attach(sketches, kept, "kept", "digest", spread="key", how="left")
+        return work.finish(kept.selectExpr("key", "n_shingles", "nvl(keeper, key) AS keeper"))
 
     def _cell_members(self, sketches: DataFrame, nodes: DataFrame) -> DataFrame:
         """The cells that each node belongs to, and the number of ``blocks`` in each.
@@ -98,7 +98,7 @@ class _Join:
         A signature's holders go to the cell named after the first of them. Near copies share most
         signatures, so a text travels to a few cells instead of once for every signature.
         """
-        name = F.xxhash64("digest").alias("name")
+        work, name = self._work, F.xxhash64("digest").alias("name")
         postings = sketches.select(name, "signatures").select(
             "name", F.explode("signatures").alias("signature")
         )
@@ -107,14 +107,19 @@ class _Join:
             .agg(F.min("name").alias("cell"), F.max("name").alias("last"))
             .where("cell < last")
         )
-        cells = postings.join(shared.hint("shuffle_hash"), "signature").select("cell", "name")
-        cells = cells.distinct().join(nodes.select(name, "node", "n_shingles"), "name")
-        cells = self._work.save(cells, "cells")
-        sizes = cells.groupBy("cell").agg(self._blocks.alias("blocks"))
-        return self._work.save(cells.join(sizes, "cell"), "members")
+        cells = work.save(
+            work.attach(postings, shared.drop("last"), "shared", "signature", spread="name")
+            .select("cell", "name")
+            .distinct()
+            .join(nodes.select(name, "node", "n_shingles"), "name"),
+            "cells",
+        )
+        sizes = cells.groupBy("cell").agg(F.ceil(F.sum(self._weight)).alias("blocks"))
+        members = work.attach(cells, sizes.where("blocks > 1"), "large", "cell", "node", how="left")
+        return work.save(members.fillna({"blocks": 1}), "members")
 
     def _link(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The root of every linked node. A cell's namesake joins each block, to tie them together."""
+        """The root of every linked node. A cell's namesake joins all its blocks, to tie them."""
         own_block = F.pmod(F.xxhash64("name", "cell"), F.col("blocks"))
         visited = F.when(F.col("name") == F.col("cell"), _below("blocks"))
         placed = members.withColumn("block", F.explode(visited.otherwise(F.array(own_block))))
@@ -123,14 +128,21 @@ class _Join:
         if members.where("blocks > 1").isEmpty():
             return roots
 
-        split = _with_roots(members.where("blocks > 1"), roots)
-        groups = split.groupBy("cell", "root").count()
-        largest = groups.groupBy("cell").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-        split = self._work.save(split.join(largest, "cell"), "split")
-        strays = split.where("root != main")
-        turns = strays.groupBy("cell").agg(self._blocks.alias("turns"))
-        hosts = split.join(turns, "cell").withColumn("turn", F.explode(_below("turns")))
-        guests = strays.join(turns, "cell").withColumn("block", F.explode(_below("blocks")))
+        work = self._work
+        split = work.save(_with_roots(members.where("blocks > 1"), roots), "split")
+        unsettled = (
+            split.groupBy("cell", "root")
+            .agg(F.sum(self._weight).alias("weight"))
+            .groupBy("cell")
+            .agg(
+                F.max_by("root", "weight").alias("main"),
+                F.ceil(F.sum("weight") - F.max("weight")).alias("turns"),
+            )
+            .where("turns > 0")
+        )
+        split = work.attach(split, unsettled, "unsettled", "cell", spread="node")
+        hosts = split.withColumn("turn", F.explode(_below("turns")))
+        guests = split.where("root != main").withColumn("block", F.explode(_below("blocks")))
         own_turn = F.pmod(F.xxhash64("cell", "name"), F.col("turns"))
         placed = hosts.withColumn("block", own_block).unionByName(
             guests.where(F.col("block") != own_block).withColumn("turn", own_turn)
