@@ -18,11 +18,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, limit: int) -> Iterator[slice]:
-    """Consecutive rows holding at most ``limit`` bytes, or a single longer row."""
+    """Runs of rows, each ending with the row that brings it to ``limit`` bytes."""
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        stop = min(int(offsets.searchsorted(offsets[start] + limit)), len(texts))
         yield slice(start, stop)
         start = stop
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.functions.literals import look_up
 from kpiloom.llm.arrays import slices, utf8
+from kpiloom.llm.workspace import limit_batches
 
 UNDETERMINED = "und"
 PREDICTION = "struct<lang: string, score: double, bits_per_byte: double>"
@@ -77,6 +78,7 @@ def train_language_model(
     """
     if not 0 <= order <= LONGEST_ORDER:
         raise ValueError(f"order must be between 0 and {LONGEST_ORDER}")
+    limit_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
     shares = {lang: sample_documents / count for lang, count in sizes}

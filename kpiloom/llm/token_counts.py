@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from kpiloom.llm.arrays import small_batches
 from kpiloom.llm.documents import whole_text
 from kpiloom.llm.tokenizing import TEXT_BYTES_AT_ONCE, BatchEncoder, share_tokenizer
+from kpiloom.llm.workspace import limit_batches
 
 COUNTS = "doc_id long, n_bytes long, n_tokens long, n_splices long, n_widenings long"
 # No pre-tokenizer rule looks further ahead than the longest contraction, such as "'ll".
@@ -37,6 +38,7 @@ def count_tokens(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be between 1 and chunk_chars")
+    limit_batches(docs.sparkSession)
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,12 +16,25 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session sets its own limit.
+
+    Spark's default suits short rows. With documents it costs each task hundreds of megabytes
+    outside the heap. Results are lazy, so the limit has to stay on the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 class Workspace:
     """A folder of its own for one call of an operator, removed when the application ends."""
 
     def __init__(self, spark: SparkSession, job: str):
+        limit_batches(spark)
         self.spark = spark
         self._folder = OwnFolder(Location(spark, f"{shared_folder(spark)}/kpiloom/llm"), job)
         self._folder.remove_at_exit()
