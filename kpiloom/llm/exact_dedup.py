@@ -63,10 +63,10 @@ def _judge(docs: DataFrame, heavy_share: float, *carried: Column) -> DataFrame:
         F.monotonically_increasing_id().alias("number"),
     )
     digest = F.arrow_udf(_digests, "binary")(whole_text().cast("binary"))
-    rows = Workspace(docs.sparkSession, "exact-dedup").save(
-        docs.select(digest.alias("digest"), claim.alias("claim"), *carried), "digests"
-    )
-    routed = rows.join(F.broadcast(_heavy_winners(rows, heavy_share)), "digest", "left")
+    work = Workspace(docs.sparkSession, "exact-dedup")
+    rows = work.save(docs.select(digest.alias("digest"), claim.alias("claim"), *carried), "digests")
+    winners = work.save(_heavy_winners(rows, heavy_share), "winners")
+    routed = rows.join(F.broadcast(winners), "digest", "left")
     group = Window.partitionBy("digest")
     light = routed.where("winner IS NULL").withColumns(
         {"winner": F.min("claim").over(group), "group_size": F.count("*").over(group)}

@@ -138,12 +138,12 @@ def _distinct_branches(stepped: DataFrame, min_support: int, min_z_score: float)
     parents = branches.groupBy("host", "template").agg(
         F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad")
     )
+    supported = branches.where(F.col("n") >= min_support)
     pooled = F.expr("try_divide(all_bad, all_n)")
     gap = F.expr("try_divide(bad, n) - try_divide(all_bad - bad, all_n - n)")
     variance = pooled * (1 - pooled) * F.expr("try_divide(1, n) + try_divide(1, all_n - n)")
     return (
-        branches.where(F.col("n") >= min_support)
-        .join(parents, ["host", "template"])
+        lookup_join(supported, parents, ["host", "template"], spread="segment")
         .where(F.try_divide(F.abs(gap), F.sqrt(variance)) >= min_z_score)
         .select("host", "template", "segment", F.lit(True).alias("named"))
     )
