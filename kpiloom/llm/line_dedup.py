@@ -1,10 +1,10 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words, ordered from rare to common. Two similar lines must share one of
-their first few words, so only these prefixes are joined. Length, position and bitmap filters thin
-the pairs, and the rest are verified on the words themselves. This is PPJoin, from Xiao, Wang, Lin
-and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008), in built-in Spark
-expressions alone.
+A line is the set of its words' 64-bit hashes, ordered from rare to common. Two similar lines must
+share one of their first few words, so only these prefixes are joined. Length, position and bitmap
+filters thin the pairs, and the rest are verified on their whole sets. This is PPJoin, from Xiao,
+Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008), in built-in
+Spark expressions alone.
 
 A line needs only one earlier match to go. Identical lines are therefore reduced to the first, and
 crowds of near copies are settled against their earliest member before the join, which then never
@@ -21,22 +21,26 @@ from pyspark.sql import functions as F
 
 from kpiloom.llm.documents import WHITESPACE, document_key, similarity, whole_row
 from kpiloom.llm.workspace import Workspace
+from kpiloom.operators.joins import fits_broadcast
 
 # Words are counted in at most this many hashed counters. They only order words, never match them.
-MAX_COUNTER_BITS = 20
+MAX_COUNTER_BITS = 18
 # A token is a word's rarity class, twice the binary logarithm of its count, above its hash.
 CLASS_SHIFT = 56
 HASH_BITS = 48
-# Tokens from here on were counted about a hundred times, so they may belong to a crowd.
-CROWDED = 14 << CLASS_SHIFT
+# Tokens from here on were counted nearly two hundred times, so they may belong to a crowd.
+CROWDED = 15 << CLASS_SHIFT
+SMALLEST_CROWD = 8
+# From this many words, a second bitmap covers those with an odd hash.
+LONG_LINE = 80
 # For every so many words a line's prefix grows by one, and it must share one more with a match.
 WORDS_PER_EXTRA = 64
-# Prefixes are joined in this many passes over disjoint tokens, to bound the shuffle files on disk.
+# The two large joins run in this many passes over disjoint keys, to bound their files on disk.
 PASSES = 3
 
 
 def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """For every row: ``doc_id``, the cleaned ``text``, ``n_lines`` and the ``removed`` line numbers.
+    """For every row: ``doc_id``, its cleaned ``text``, ``n_lines`` and the lines ``removed``.
 
     A line goes if its distinct words have a Jaccard similarity of ``threshold`` or more with those
     of any earlier line, be that kept or not. Lines end at line feeds and are numbered from 0, and
@@ -51,9 +55,9 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All columns, with the texts of ``similar_lines``; rows that lost all their words are gone."""
-    emptied = (F.size("removed") > 0) & _is_blank(F.col("text"))
-    cleaned = _cleaned(docs, threshold).where(~emptied)
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    had_no_words = F.coalesce(_is_blank(F.col("row.text")), F.lit(True))
+    cleaned = _cleaned(docs, threshold).where(F.isnotnull("kept") | had_no_words)
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
@@ -64,20 +68,18 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
         .groupBy("origin.key")
         .agg(F.collect_list("origin.number").alias("kept"))
     )
-    kept = work.save(kept, "kept")
-    work.discard("lines", "settled", "matched")
-
     parts = F.col("parts")
     numbers = F.transform(parts, lambda _, number: number)
     blank = F.filter(numbers, lambda number: _is_blank(parts[number]))
     staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))
     return (
         docs.select(document_key().alias("key"), whole_row(docs).alias("row"))
-        .join(kept.hint("shuffle_hash"), "key", "left")
+        .join(work.finish(kept).hint("shuffle_hash"), "key", "left")
         .withColumn("parts", F.split("row.text", "\n"))
         .withColumn("staying", staying)
         .select(
             "row",
+            "kept",
             F.array_join(F.transform("staying", lambda number: parts[number]), "\n").alias("text"),
             F.zeroifnull(F.array_size(parts)).alias("n_lines"),
             F.coalesce(F.array_except(numbers, "staying"), F.array()).alias("removed"),
@@ -86,86 +88,96 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _first_occurrences(docs: DataFrame) -> DataFrame:
-    """Each distinct ``line``: its ``words`` joined by single spaces, and where it first occurs."""
+    """Each distinct ``line``: the hashes of its distinct ``words``, and where it first occurs."""
     raw = F.col("raw")
+    # Splitting on a single space is several times faster than on a pattern.
     is_uneven = reduce(or_, map(raw.contains, ["  ", "\t", "\x0b", "\x0c", "\r"]))
-    words = F.trim(F.when(is_uneven, F.regexp_replace(raw, r"\s+", " ")).otherwise(raw))
+    spaced = F.when(is_uneven, F.regexp_replace(raw, r"\s+", " ")).otherwise(raw)
+    words = F.split(F.trim(spaced), " ")
     return (
         docs.select(document_key().alias("key"), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
         .where(~_is_blank(raw))
-        .groupBy(words.alias("words"))
+        .groupBy(raw)
         .agg(F.min(F.struct("key", "number")).alias("origin"))
-        .withColumn("line", F.monotonically_increasing_id())
+        .select(
+            F.monotonically_increasing_id().alias("line"),
+            (F.spark_partition_id() % PASSES).alias("turn"),
+            "origin",
+            F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))).alias("words"),
+        )
     )
 
 
 def _later_matches(work: Workspace, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The distinct lines that are similar to an earlier one."""
     profiles = work.save(_profiles(lines, threshold), "profiles")
-    crowded = _crowd_pairs(profiles, threshold)
-    settled = work.save(_verified(crowded, lines, threshold), "settled")
+    crowded = work.save(_ends(_crowd_pairs(work, profiles, threshold)), "crowded")
+    wanted = crowded.select("line").distinct()
+    few = lines.join(F.broadcast(wanted), "line", "semi") if fits_broadcast(wanted) else lines
+    settled = work.save(_verified(few.join(crowded, "line"), threshold), "settled")
     flagged = profiles.join(settled.withColumn("settled", F.lit(True)), "line", "left")
-    flagged = work.save(flagged.drop("origin").fillna({"settled": False}), "flagged")
-    work.discard("profiles")
+    flagged = flagged.fillna({"settled": False})
 
-    names = [f"pass-{number}" for number in range(PASSES)]
-    found = [work.save(_prefix_pairs(flagged, threshold, n), name) for n, name in enumerate(names)]
-    work.discard("flagged")
     candidates = (
-        reduce(DataFrame.union, found)
+        _in_passes(work, "pairs", lambda turn: _prefix_pairs(flagged, threshold, turn))
         .groupBy("one", "other", "extra")
         .agg(F.sum("count").alias("shared"))
         .where("shared > extra")
     )
-    matched = work.save(_verified(candidates, lines, threshold), "matched")
-    work.discard(*names)
-    return settled.union(matched)
+    ends = work.save(_ends(candidates), "candidates").hint("shuffle_hash")
+    work.discard("profiles")
+    fetched = _in_passes(work, "ends", lambda turn: lines[lines.turn == turn].join(ends, "line"))
+    return settled.union(_verified(fetched, threshold))
+
+
+def _in_passes(work: Workspace, name: str, part: Callable[[int], DataFrame]) -> DataFrame:
+    parts = [work.save(part(turn), f"{name}-{turn}") for turn in range(PASSES)]
+    return reduce(DataFrame.union, parts)
 
 
 def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line's ``size``, its rarest tokens as ``prefix``, and parity bitmaps of all its tokens."""
+    """Each line's ``size``, its rarest tokens as ``prefix``, and parity bitmaps of all its words."""
     bits = min(lines.count().bit_length() + 2, MAX_COUNTER_BITS)
 
     def token(word: Column) -> Column:
-        rarity = F.shiftleft(F.col("classes")[_counter(word, bits)], CLASS_SHIFT)
-        return F.coalesce(rarity, F.lit(0)) + F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
+        rarity = F.coalesce(F.col("classes")[_top_bits(word, bits)], F.lit(0))
+        return rarity.bitwiseOR(word.bitwiseAND(2**HASH_BITS - 1))
 
-    def parity(bit: Callable[[Column], Column]) -> Column:
-        def flip(bitmap: Column, token: Column) -> Column:
-            place = token.bitwiseAND(63).cast("int")
-            return bitmap.bitwiseXOR(F.call_function("shiftleft", bit(token), place))
+    def parity(is_counted: Callable[[Column], Column]) -> Column:
+        def flip(bitmap: Column, word: Column) -> Column:
+            bit = F.call_function("shiftleft", is_counted(word), _top_bits(word, 6))
+            return bitmap.bitwiseXOR(bit)
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+        return F.aggregate("words", F.lit(0).cast("long"), flip)
 
     # A subquery may not be written in a lambda. Used once, this column is inlined and never copied.
     lines = lines.withColumn("classes", _rarity_classes(lines, bits).scalar())
-    ordered = F.transform(F.split("words", " "), token)
-    size = F.size("tokens").cast("long")
-    upper_half = parity(lambda token: F.shiftright(token, 6).bitwiseAND(1))
-    return lines.withColumn("tokens", F.sort_array(F.array_distinct(ordered))).select(
+    size, tokens = F.size("words").cast("long"), F.sort_array(F.transform("words", token))
+    return lines.select(
         "line",
         "origin",
         size.alias("size"),
-        F.slice("tokens", 1, _prefix_length(size, threshold).cast("int")).alias("prefix"),
+        F.slice(tokens, 1, _prefix_length(size, threshold).cast("int")).alias("prefix"),
         parity(lambda _: F.lit(1).cast("long")).alias("bitmap"),
-        F.when(size >= WORDS_PER_EXTRA, upper_half).alias("half_bitmap"),
+        F.when(size >= LONG_LINE, parity(lambda word: word.bitwiseAND(1))).alias("half_bitmap"),
     )
 
 
 def _rarity_classes(lines: DataFrame, bits: int) -> DataFrame:
-    """One array with an entry for every counter, whose lowest byte is its rarity class."""
-    counters = lines.select(F.explode(F.split("words", " "))).select(_counter(F.col("col"), bits))
+    """One array with the rarity class of every counter, shifted to its place in a token."""
+    counters = lines.select(F.explode("words")).select(_top_bits(F.col("col"), bits))
+    in_order = F.sort_array(F.collect_list(F.expr("id * 256 + bigint(2 * log2(count))")))
     return (
         lines.sparkSession.range(2**bits)
         .union(counters)
         .groupBy("id")
         .count()
-        .agg(F.sort_array(F.collect_list(F.expr("id * 256 + bigint(2 * log2(count))"))))
+        .agg(F.transform(in_order, lambda entry: F.shiftleft(entry, CLASS_SHIFT)))
     )
 
 
-def _crowd_pairs(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+def _crowd_pairs(work: Workspace, profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair lines with the earliest line that has the same two crowded tokens in succession."""
     profile = F.struct("origin", "line", "size", "bitmap", "half_bitmap").alias("x")
     members = (
@@ -174,8 +186,9 @@ def _crowd_pairs(profiles: DataFrame, threshold: Fraction) -> DataFrame:
         .select(F.xxhash64("token", F.get("prefix", F.col("place") + 1)).alias("crowd"), profile)
     )
     earliest = members.groupBy("crowd").agg(F.min("x").alias("y"), F.count("*").alias("n"))
+    earliest = earliest.where(F.col("n") >= SMALLEST_CROWD).drop("n")
     return (
-        members.join(earliest.where("n > 2").hint("shuffle_hash"), "crowd")
+        work.attach(members, earliest, "earliest", "crowd", spread="x.line")
         .where((F.col("x.line") != F.col("y.line")) & _may_match(threshold))
         .selectExpr("x.line AS one", "y.line AS other")
         .distinct()
@@ -193,7 +206,8 @@ def _prefix_pairs(profiles: DataFrame, threshold: Fraction, turn: int) -> DataFr
     entries = entries.where(token % PASSES == turn)
     columns = ["line", "size", "place", "bitmap", "half_bitmap"]
     probed = F.when(is_crowded & F.col("settled"), -token).otherwise(token)
-    listed = F.when(is_crowded & ~F.col("settled"), F.array(token, -token)).otherwise(F.array(token))
+    is_open = is_crowded & ~F.col("settled")
+    listed = F.when(is_open, F.array(token, -token)).otherwise(F.array(token))
     x = entries.select(probed.alias("list"), *columns).alias("x")
     y = entries.where(_is_indexed(threshold)).select(F.explode(listed).alias("list"), *columns)
 
@@ -219,18 +233,21 @@ def _may_match(threshold: Fraction) -> Column:
     return lengths_agree & (differing * (of + need) <= allowed)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Each pair twice, once for either ``line``, so that one join fetches both."""
+    return pairs.select("one", "other", F.explode(F.array("one", "other")).alias("line"))
+
+
+def _verified(ends: DataFrame, threshold: Fraction) -> DataFrame:
     """The later ``line`` of every pair whose words really are similar enough."""
     need, of = threshold.as_integer_ratio()
-    ends = pairs.select("one", "other", F.explode(F.array("one", "other")).alias("line"))
-    end = F.struct("origin", "line", "words")
-    words = [F.split(f"{side}.words", " ") for side in ("earlier", "later")]
+    one, other = (F.col("ends")[side]["words"] for side in (0, 1))
+    common = F.size(F.array_intersect(one, other)).cast("long")
     return (
-        lines.join(ends, "line")
-        .groupBy("one", "other")
-        .agg(F.min(end).alias("earlier"), F.max(end).alias("later"))
-        .where(F.size(F.array_intersect(*words)) / F.size(F.array_union(*words)) >= need / of)
-        .select("later.line")
+        ends.groupBy("one", "other")
+        .agg(F.collect_list(F.struct("origin", "line", "words")).alias("ends"))
+        .where(common * (need + of) >= (F.size(one).cast("long") + F.size(other)) * need)
+        .select(F.array_max("ends")["line"].alias("line"))
         .distinct()
     )
 
@@ -250,8 +267,8 @@ def _extra(size: Column) -> Column:
     return F.call_function("div", size, F.lit(WORDS_PER_EXTRA))
 
 
-def _counter(word: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - bits)
+def _top_bits(word: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(word, 64 - bits).cast("int")
 
 
 def _is_blank(text: Column) -> Column:
