@@ -7,6 +7,9 @@ from kpiloom.sources.database import Database, is_database_url
 from kpiloom.sources.schemas import SCHEMAS
 from kpiloom.storage.folders import Location
 
+# A file stream would otherwise skip a file that arrives with a week-old modification time.
+ANY_AGE = "36500d"
+
 
 class SchemaError(ValueError):
     """A table does not have the columns declared for it."""
@@ -42,8 +45,8 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     if Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         path = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(path)
 
 
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:

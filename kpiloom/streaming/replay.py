@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kpiloom.sources.intakes import intakes
+from kpiloom.sources.tables import ANY_AGE, read_table, stream_table, table_path
 from kpiloom.storage.folders import Location, OwnFolder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+STAGING = "_replay"
 MIN_BATCHES = 3
+FILES_PER_BATCH = 4000
 ROWS_PER_BATCH = 200_000_000
 ROWS_PER_FILE = 4_000_000
 # Spark numbers the rows of each task from a multiple of this.
@@ -29,23 +32,32 @@ def replay(
 ) -> None:
     """Run ``job`` over the rows of an input table that it has not had, in no particular order.
 
-    Called again on the same folder, the replay carries on where it stopped and then takes in the
-    files that have arrived since. Of a table that was rewritten, it takes the rows that are new.
+    Called again on the same folder, the replay carries on where it stopped and then takes in what
+    has arrived since. A folder of files, however many, is streamed where it lies. A table that is
+    one plain file would make one batch and can only grow by being rewritten, so its new rows go
+    through an ``Inbox``. A replay keeps that source for life, also if the file becomes a folder.
     """
-    inbox = Inbox(spark, folder)
-    for intake in intakes(spark, data_dir, table, folder):
-        rows = intake.rows.select(*columns)
-        inbox.deliver(intake.number, inbox.undelivered(rows) if intake.starts_over else rows, job)
+    stored = Location(spark, table_path(data_dir, table))
+    if stored.is_file() or not stored.names() or Location(spark, f"{folder}/{STAGING}").exists():
+        inbox = Inbox(spark, folder)
+        for intake in intakes(spark, data_dir, table, folder):
+            rows = intake.rows.select(*columns)
+            new = inbox.undelivered(rows) if intake.starts_over else rows
+            inbox.deliver(intake.number, new, job)
+    else:
+        files = len(read_table(spark, data_dir, table).inputFiles())
+        files_per_batch = min(max(files // MIN_BATCHES, 1), FILES_PER_BATCH)
+        _catch_up(job(stream_table(spark, data_dir, table, files_per_batch).select(*columns)))
 
 
 class Inbox:
-    """The one source of a replayed stream for its whole life, whatever files the table lies in.
+    """A stream source for rows that have to be cut up or put in order first.
 
-    Rows are cut into bounded deliveries, which are moved in one at a time, each making a batch.
+    They are written as bounded deliveries, which are moved in one at a time, each making a batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._root = Location(spark, f"{folder}/_replay")
+        self._root = Location(spark, f"{folder}/{STAGING}")
         self._inbox = self._root / "inbox"
         self._inbox.make_folder()
 
@@ -67,8 +79,7 @@ class Inbox:
             draft.move_to(pending)
 
         reader = rows.sparkSession.readStream.schema(rows.schema)
-        # A delivery may wait any time for a restart, so no file is too old to count.
-        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
         writer = job(reader.parquet(self._inbox.path))
         waiting = sorted(pending.names(), key=lambda name: int(name.partition("=")[2]))
         for name in waiting:

@@ -1,7 +1,9 @@
 """Streams survive a stop at their most delicate moments, and do not depend on their batching."""
 
+import os
 from datetime import date, datetime
 from functools import partial
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
@@ -84,20 +86,44 @@ def test_a_resumed_stream_keeps_up_as_its_table_grows_from_one_file_to_four(
         assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), data_dir, sql)
 
 
-def test_batches_are_bounded_and_a_rewritten_file_adds_only_its_new_rows(
-    spark, tmp_path, monkeypatch
-):
-    monkeypatch.setattr("kpiloom.streaming.replay.ROWS_PER_BATCH", 100)
+@pytest.fixture
+def replayed(spark, tmp_path):
+    """Replays the incident ids of a table into one folder, and gives all batches so far."""
     output, batches = f"{tmp_path}/out", []
 
-    def job(stream):
-        return each_batch(stream, lambda batch, _: batches.append(batch.collect()), output)
+    def record(batch, _):
+        batches.append([row.incident_id for row in batch.collect()])
+
+    def run(data_dir):
+        job = partial(each_batch, apply=record, output_dir=output)
+        replay(spark, str(data_dir), "fact_incident", ["incident_id"], output, job)
+        return batches
+
+    return run
 
+
+def test_a_folder_is_streamed_where_it_lies_and_no_file_is_too_old(deliver, replayed, tmp_path):
+    for number in range(7):
+        deliver([incident(number)])
+    assert list(map(len, replayed(tmp_path))) == [2, 2, 2, 1]
+    deliver([incident(7)])
+    os.utime(tmp_path / "fact_incident.parquet/7.parquet", (10**9, 10**9))
+    assert replayed(tmp_path)[4:] == [[7]]
+    assert [entry.name for entry in (tmp_path / "out").iterdir()] == ["_progress"]
+
+
+def test_a_plain_file_is_cut_into_bounded_batches_and_may_be_rewritten_or_become_a_folder(
+    replayed, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("kpiloom.streaming.replay.ROWS_PER_BATCH", 100)
     for size in (600, 600, 630):
         data_dir = write_tables(tmp_path / "in", fact_incident=map(incident, range(size)))
-        replay(spark, data_dir, "fact_incident", ["incident_id"], output, job)
-        assert sorted(row.incident_id for batch in batches for row in batch) == list(range(size))
-    assert max(map(len, batches)) < 140
+        assert sorted(chain(*replayed(data_dir))) == list(range(size))
+    data_dir = write_tables(tmp_path / "in", fact_incident=map(incident, range(700)))
+    *_, in_four_files = growing_copy(data_dir, tmp_path / "moved", "fact_incident")
+    batches = replayed(in_four_files)
+    assert sorted(chain(*batches)) == list(range(700))
+    assert max(map(len, batches)) <= 100
 
 
 def test_alerts_carry_on_after_later_rows_and_start_anew_after_earlier_ones(
