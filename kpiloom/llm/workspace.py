@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiloom.operators.joins import lookup_join
+from kpiloom.operators.joins import lookup_join, plan_join
 from kpiloom.storage.folders import Location, OwnFolder, shared_folder
 
 STEP_SETTINGS = {
@@ -60,8 +60,10 @@ class Workspace:
         A stored table is cheap to size, and Spark can split what skew the salt leaves; neither is
         true of an aggregate that feeds a join directly. See ``lookup_join``.
         """
-        stored = self.save(table, name).hint("shuffle_hash")
-        return lookup_join(rows, stored, [key], how, spread=spread)
+        stored = self.save(table, name)
+        plan = plan_join(rows, stored, [key])
+        stored = stored if plan.broadcast else stored.hint("shuffle_hash")
+        return lookup_join(rows, stored, [key], how, spread=spread, plan=plan)
 
     def discard(self, *names: str) -> None:
         """Free tables that nothing will read again."""
