@@ -23,8 +23,10 @@ from kpiloom.llm.documents import WHITESPACE, document_key, similarity, whole_ro
 from kpiloom.llm.workspace import Workspace
 from kpiloom.operators.joins import fits_broadcast
 
-# Words are counted in at most this many hashed counters. They only order words, never match them.
-MAX_COUNTER_BITS = 18
+# Words are counted in hashed counters, one for every few lines, which every task receives: 32 MB at
+# most. They only order words, and never match them.
+LINES_PER_COUNTER = 8
+MIN_COUNTER_BITS, MAX_COUNTER_BITS = 12, 22
 # A token is a word's rarity class, twice the binary logarithm of its count, above its hash.
 CLASS_SHIFT = 56
 HASH_BITS = 48
@@ -137,8 +139,9 @@ def _in_passes(work: Workspace, name: str, part: Callable[[int], DataFrame]) ->
 
 
 def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line's ``size``, its rarest tokens as ``prefix``, and parity bitmaps of all its words."""
-    bits = min(lines.count().bit_length() + 2, MAX_COUNTER_BITS)
+    """Each line's ``size``, its rarest tokens as ``prefix``, and parity bitmaps of its words."""
+    bits = (lines.count() // LINES_PER_COUNTER).bit_length()
+    bits = min(max(bits, MIN_COUNTER_BITS), MAX_COUNTER_BITS)
 
     def token(word: Column) -> Column:
         rarity = F.coalesce(F.col("classes")[_top_bits(word, bits)], F.lit(0))
