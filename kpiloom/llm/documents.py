@@ -26,7 +26,7 @@ def document_key() -> Column:
         F.isnull("doc_id").alias("unnamed"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
         F.xxhash64("text").alias("version"),
-    )
+    ).cast(KEY_TYPE)
 
 
 def id_of(key: str) -> Column:
