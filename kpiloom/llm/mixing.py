@@ -35,10 +35,11 @@ SOURCES = "struct<source string, stream int, source_size long, target double, qu
 
 @dataclass(frozen=True)
 class Mix:
-    """Numbered ``documents``, and the ``draws`` that put one of them into a shard once."""
+    """Numbered ``documents``, and the ``draws`` that each put one into one of the ``shards``."""
 
     documents: DataFrame
     draws: DataFrame
+    shards: int
 
     def ledger(self) -> DataFrame:
         """For every input row: its ``size``, its source's size and target, and words ``taken``."""
@@ -52,10 +53,11 @@ class Mix:
         first_words = F.format_string(r"^(?:\s*+\S++){%d}+", "words")
         cut_text = F.regexp_substr("row.text", first_words)
         text = F.when(F.col("words") < F.col("size"), cut_text).otherwise(F.col("row.text"))
+        tasks = int(self.draws.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
             self.documents.join(self.draws, "number")
             .select("shard", "place", F.col("row").withField("text", text).alias("row"))
-            .repartition("shard")
+            .repartitionById(min(self.shards, tasks), F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "place")
             .select("row.*")
         )
@@ -106,11 +108,12 @@ def mix_sources(
 
     block_words = max(block_words, math.ceil(sum(quotas) / MAX_BLOCKS))
     blocks = [-(-quota // block_words) for quota in quotas]
-    dealt = _deal_blocks(work.spark, blocks, math.ceil(sum(quotas) / shard_words), seed)
+    shards = sum(quotas) // shard_words + 1
+    dealt = _deal_blocks(work.spark, blocks, shards, seed)
     draws = _lay_out(documents, max_repeats, whole_documents, block_words)
     # Spark takes the dealt blocks to be as few as the shards, and would otherwise broadcast them.
     draws = draws.join(dealt.hint("shuffle_hash"), ["stream", "block"])
-    return Mix(documents, work.save(draws.select("number", "words", "shard", "place"), "draws"))
+    return Mix(documents, work.save(draws["number", "words", "shard", "place"], "draws"), shards)
 
 
 def cycling_weights(docs: DataFrame, pattern: Sequence[float]) -> Weights:
