@@ -32,6 +32,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.
     for batch in batches:
         for rows in slices(batch["text"], limit):
             yield batch[rows]
+    # The worker outlives its task, and should not sit idle on memory that it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.llm.arrays import binary_array, offsets_of, small_batches
 from kpiloom.llm.documents import whole_text
-from kpiloom.llm.tokenizing import TEXT_BYTES_AT_ONCE, BatchEncoder, share_tokenizer
+from kpiloom.llm.tokenizing import TEXT_BYTES_AT_ONCE, SharedTokenizer
 from kpiloom.llm.workspace import limit_batches
 
 PIECES = "doc_id long, doc_tokens long, start long, length long, bucket int, ids binary"
@@ -36,10 +36,10 @@ def pack_sequences(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     limit_batches(docs.sparkSession)
-    shared = share_tokenizer(docs.sparkSession, tokenizer_path)
+    shared = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(*shared.value)
+        encoder = shared.encoder()
         for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
             ids, offsets = encoder.encode(batch["text"])
             sizes = np.diff(offsets) + 1

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from kpiloom.llm.arrays import small_batches
 from kpiloom.llm.documents import whole_text
-from kpiloom.llm.tokenizing import TEXT_BYTES_AT_ONCE, BatchEncoder, share_tokenizer
+from kpiloom.llm.tokenizing import TEXT_BYTES_AT_ONCE, SharedTokenizer
 from kpiloom.llm.workspace import limit_batches
 
 COUNTS = "doc_id long, n_bytes long, n_tokens long, n_splices long, n_widenings long"
@@ -39,10 +39,10 @@ def count_tokens(
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be between 1 and chunk_chars")
     limit_batches(docs.sparkSession)
-    shared = share_tokenizer(docs.sparkSession, tokenizer_path)
+    shared = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchEncoder(*shared.value)
+        encoder = shared.encoder()
         for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
             texts = batch["text"]
             one_chunk = pc.utf8_length(texts).to_numpy() <= chunk_chars + overlap_chars

@@ -9,7 +9,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -41,10 +40,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a vocabulary file to the executors, as the arguments of ``BatchEncoder``."""
-    definition = Path(path).read_text("utf-8")
-    return spark.sparkContext.broadcast((definition, is_wordwise(json.loads(definition))))
+class SharedTokenizer:
+    """A vocabulary file sent to the executors, where each Python worker makes one encoder of it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        definition = Path(path).read_text("utf-8")
+        arguments = definition, is_wordwise(json.loads(definition))
+        self._broadcast = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def encoder(self) -> "BatchEncoder":
+        """A worker keeps its copy of a broadcast, so the words it has met serve its later tasks."""
+        own_copy = self._broadcast.value
+        if "encoder" not in own_copy:
+            own_copy["encoder"] = BatchEncoder(*own_copy["arguments"])
+        return own_copy["encoder"]
 
 
 def is_wordwise(definition: dict) -> bool:
@@ -135,7 +144,8 @@ class BatchEncoder:
             new_ids, new_lengths = encode(texts)
             ids.append(np.array(new_ids, "<u4"))
             lengths.append(new_lengths)
-        self._words = pa.concat_arrays([self._words, words])
+        # Arrow's own allocator would hold on to every outgrown copy.
+        self._words = pa.concat_arrays([self._words, words], pa.system_memory_pool())
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
 
     def _encode_joined(self, words: list[str]) -> tuple[list[int], np.ndarray]:
