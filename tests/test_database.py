@@ -1,10 +1,16 @@
 """Reading from a relational database, tried on one embedded in the test process."""
 
+from functools import partial
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
+from kpiloom.model import parse_model
 from kpiloom.plans import briefs, briefs_sql, databases
 from kpiloom.sources.database import URL_SETTING, Database, embedded_database
 from kpiloom.sources.tables import read_table
+from kpiloom.sources.views import model_view
 from tests.support import assert_matches_sql
 
 
@@ -41,3 +47,12 @@ def test_a_configured_database_is_read_instead_of_the_files(
 def test_a_brief_runs_on_the_view_that_a_database_holds(spark, database, awkward_dir):
     brief = briefs.retail_executive_brief(spark, database.url)
     assert_matches_sql(brief, awkward_dir, briefs_sql.RETAIL_EXECUTIVE_BRIEF)
+
+
+def test_a_model_names_the_column_that_its_view_is_split_on(spark, database):
+    model = parse_model({"extends": "retail", "database": {"split_column": "time_for_shipping"}})
+    with patch("kpiloom.sources.views.Database", partial(Database, rows_per_connection=100)):
+        view = model_view(spark, database.url, model)
+    tasks = view.select("time_for_shipping", F.spark_partition_id()).distinct().collect()
+    assert len(dict(tasks)) == len(tasks)
+    assert len(set(dict(tasks).values())) > 1
