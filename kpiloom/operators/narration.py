@@ -43,7 +43,7 @@ BEYOND_THE_FACTS = {
     r"\b(predict\w*|forecast\w*|will|next (week|month|quarter|year))\b": (
         "No forecast is established; the figures describe the reporting period only."
     ),
-    r"\b((last|previous|prior) (month|quarter|year)|year (ago|before|on year)|yesterday)\b": (
+    r"\b((last|previous|prior) (month|quarter|year)|year (ago|before|on year)|yesterday|since \d+)\b": (
         "No figure for that period is established; these cover the whole reporting period."
     ),
     r"\b(should we|shall we|replac\w+|hir(e|ing))\b": (

@@ -13,6 +13,7 @@ from tests.support import assert_rows, incident, write_tables
 
 TABLES = "Tables has the lowest Profit of any subcategory, at -₹30.00."
 RATE = "SLA Breach Rate stood at 33.33%, rated Critical. This covers 2023-01-01 to 2023-01-01."
+OTHER_PERIOD = "No figure for that period is established; these cover the whole reporting period."
 OPENINGS = {
     ("retail", "Where do we lose money?"): TABLES,
     ("retail", "Which sub-category makes a loss?"): TABLES,
@@ -43,9 +44,8 @@ OPENINGS = {
     ("telecom", "Predict next month's breach rate."): (
         f"{RATE} No forecast is established; the figures describe the reporting period only."
     ),
-    ("telecom", "What was the breach rate last year?"): (
-        f"{RATE} No figure for that period is established; these cover the whole reporting period."
-    ),
+    ("telecom", "What was the breach rate last year?"): f"{RATE} {OTHER_PERIOD}",
+    ("telecom", "Breaches since 3 May?"): f"{RATE} {OTHER_PERIOD}",
 }
 
 
