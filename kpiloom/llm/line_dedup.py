@@ -9,36 +9,33 @@ Spark expressions alone.
 A line needs only one earlier match to go. Identical lines are therefore reduced to the first, and
 crowds of near copies are settled against their earliest member before the join, which then never
 pairs two settled lines on a common word.
+
+Only prefixes and bitmaps are stored. The few lines that have to be verified are cut from their
+documents again, which is cheaper than storing the words of all.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.llm.documents import WHITESPACE, document_key, similarity, whole_row
+from kpiloom.llm.documents import KEY_TYPE, WHITESPACE, document_key, similarity, whole_row
+from kpiloom.llm.slots import VALUE_BITS, may_be_among, slot_array, slot_bits, slot_of
 from kpiloom.llm.workspace import Workspace
-from kpiloom.operators.joins import fits_broadcast
 
-# Words are counted in hashed counters, one for every few lines, which every task receives: 32 MB at
-# most. They only order words, and never match them.
-LINES_PER_COUNTER = 8
-MIN_COUNTER_BITS, MAX_COUNTER_BITS = 12, 22
+ORIGIN_TYPE = f"struct<key: {KEY_TYPE}, number: int>"
 # A token is a word's rarity class, twice the binary logarithm of its count, above its hash.
 CLASS_SHIFT = 56
-HASH_BITS = 48
 # Tokens from here on were counted nearly two hundred times, so they may belong to a crowd.
 CROWDED = 15 << CLASS_SHIFT
 SMALLEST_CROWD = 8
-# From this many words, a second bitmap covers those with an odd hash.
+# From this many words, a second bitmap covers half of them.
 LONG_LINE = 80
 # For every so many words a line's prefix grows by one, and it must share one more with a match.
 WORDS_PER_EXTRA = 64
-# The two large joins run in this many passes over disjoint keys, to bound their files on disk.
-PASSES = 3
+# The prefix join runs in this many passes over disjoint tokens, to bound its files on disk.
+PASSES = 2
 
 
 def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -50,7 +47,7 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Blank lines stay, and a null text stays null and has no lines. Repeated rows are one document
     and get the same result; rows that share only an id are ordered by a hash of their texts. Other
-    columns are ignored.
+    columns are ignored. The texts are read four times, so store any that are dear to compute.
     """
     return _cleaned(docs, threshold).select("row.doc_id", "text", "n_lines", "removed")
 
@@ -64,11 +61,17 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     work = Workspace(docs.sparkSession, "line-dedup")
-    lines = work.save(_first_occurrences(docs), "lines")
+    ratio = similarity(threshold)
+    profiles = work.save(_profiles(docs, ratio), "profiles")
+    matches = _later_matches(work, docs, profiles, ratio)
+    gone = matches.selectExpr("origin.key", "origin.number AS gone")
     kept = (
-        lines.join(_later_matches(work, lines, similarity(threshold)), "line", "anti")
-        .groupBy("origin.key")
-        .agg(F.collect_list("origin.number").alias("kept"))
+        profiles.select("origin.*")
+        .unionByName(gone, allowMissingColumns=True)
+        .repartition("key")
+        .groupBy("key")
+        .agg(F.array_except(F.collect_list("number"), F.collect_list("gone")).alias("kept"))
+        .where(F.size("kept") > 0)
     )
     parts = F.col("parts")
     numbers = F.transform(parts, lambda _, number: number)
@@ -89,97 +92,113 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _first_occurrences(docs: DataFrame) -> DataFrame:
-    """Each distinct ``line``: the hashes of its distinct ``words``, and where it first occurs."""
-    raw = F.col("raw")
-    # Splitting on a single space is several times faster than on a pattern.
-    is_uneven = reduce(or_, map(raw.contains, ["  ", "\t", "\x0b", "\x0c", "\r"]))
-    spaced = F.when(is_uneven, F.regexp_replace(raw, r"\s+", " ")).otherwise(raw)
-    words = F.split(F.trim(spaced), " ")
+def _lines(docs: DataFrame) -> DataFrame:
+    """The ``raw`` text of every line that has a word, and its ``origin``."""
     return (
         docs.select(document_key().alias("key"), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-        .where(~_is_blank(raw))
-        .groupBy(raw)
-        .agg(F.min(F.struct("key", "number")).alias("origin"))
-        .select(
-            F.monotonically_increasing_id().alias("line"),
-            (F.spark_partition_id() % PASSES).alias("turn"),
-            "origin",
-            F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))).alias("words"),
-        )
+        .where(~_is_blank(F.col("raw")))
+        .select(F.struct("key", "number").cast(ORIGIN_TYPE).alias("origin"), "raw")
     )
 
 
-def _later_matches(work: Workspace, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct lines that are similar to an earlier one."""
-    profiles = work.save(_profiles(lines, threshold), "profiles")
-    crowded = work.save(_ends(_crowd_pairs(work, profiles, threshold)), "crowded")
-    wanted = crowded.select("line").distinct()
-    few = lines.join(F.broadcast(wanted), "line", "semi") if fits_broadcast(wanted) else lines
-    settled = work.save(_verified(few.join(crowded, "line"), threshold), "settled")
-    flagged = profiles.join(settled.withColumn("settled", F.lit(True)), "line", "left")
-    flagged = flagged.fillna({"settled": False})
+def _words(raw: Column) -> Column:
+    """The hashes of a line's distinct words."""
+    # Splitting on a single space is several times faster than on a pattern.
+    has_other_gaps = raw.rlike(r"[\t\x0B\f\r]")
+    words = F.when(has_other_gaps, F.split(raw, r"\s")).otherwise(F.split(raw, " "))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("words")
 
-    candidates = (
-        _in_passes(work, "pairs", lambda turn: _prefix_pairs(flagged, threshold, turn))
-        .groupBy("one", "other", "extra")
-        .agg(F.sum("count").alias("shared"))
-        .where("shared > extra")
-    )
-    ends = work.save(_ends(candidates), "candidates").hint("shuffle_hash")
-    work.discard("profiles")
-    fetched = _in_passes(work, "ends", lambda turn: lines[lines.turn == turn].join(ends, "line"))
-    return settled.union(_verified(fetched, threshold))
 
+def _first_occurrences(docs: DataFrame) -> DataFrame:
+    """The ``words`` of each distinct line, and its first ``origin``.
 
-def _in_passes(work: Workspace, name: str, part: Callable[[int], DataFrame]) -> DataFrame:
-    parts = [work.save(part(turn), f"{name}-{turn}") for turn in range(PASSES)]
-    return reduce(DataFrame.union, parts)
+    Both are one aggregate, so that all readers of this plan share one shuffle, whichever they need.
+    """
+    raw = F.col("raw")
+    return (
+        _lines(docs)
+        .select(
+            F.xxhash64(raw).alias("high"),
+            F.xxhash64(F.lit(1), raw).alias("low"),
+            F.struct("origin", _words(raw)).alias("occurrence"),
+        )
+        .groupBy("high", "low")
+        .agg(F.min("occurrence").alias("earliest"))
+        .select("earliest.*")
+    )
 
 
-def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line's ``size``, its rarest tokens as ``prefix``, and parity bitmaps of its words."""
-    bits = (lines.count() // LINES_PER_COUNTER).bit_length()
-    bits = min(max(bits, MIN_COUNTER_BITS), MAX_COUNTER_BITS)
+def _profiles(docs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each distinct ``line``: its ``size``, rarest tokens as ``prefix``, and parity bitmaps."""
+    lines, bits = _first_occurrences(docs), slot_bits(docs.count())
 
     def token(word: Column) -> Column:
-        rarity = F.coalesce(F.col("classes")[_top_bits(word, bits)], F.lit(0))
-        return rarity.bitwiseOR(word.bitwiseAND(2**HASH_BITS - 1))
-
-    def parity(is_counted: Callable[[Column], Column]) -> Column:
-        def flip(bitmap: Column, word: Column) -> Column:
-            bit = F.call_function("shiftleft", is_counted(word), _top_bits(word, 6))
-            return bitmap.bitwiseXOR(bit)
-
-        return F.aggregate("words", F.lit(0).cast("long"), flip)
+        return F.coalesce(F.col("classes")[slot_of(word, bits)], F.lit(0)).bitwiseXOR(word)
 
     # A subquery may not be written in a lambda. Used once, this column is inlined and never copied.
     lines = lines.withColumn("classes", _rarity_classes(lines, bits).scalar())
     size, tokens = F.size("words").cast("long"), F.sort_array(F.transform("words", token))
     return lines.select(
-        "line",
+        F.monotonically_increasing_id().alias("line"),
         "origin",
         size.alias("size"),
         F.slice(tokens, 1, _prefix_length(size, threshold).cast("int")).alias("prefix"),
-        parity(lambda _: F.lit(1).cast("long")).alias("bitmap"),
-        F.when(size >= LONG_LINE, parity(lambda word: word.bitwiseAND(1))).alias("half_bitmap"),
+        _parity(halvings=0).alias("bitmap"),
+        F.when(size >= LONG_LINE, _parity(halvings=1)).alias("half_bitmap"),
     )
 
 
 def _rarity_classes(lines: DataFrame, bits: int) -> DataFrame:
-    """One array with the rarity class of every counter, shifted to its place in a token."""
-    counters = lines.select(F.explode("words")).select(_top_bits(F.col("col"), bits))
-    in_order = F.sort_array(F.collect_list(F.expr("id * 256 + bigint(2 * log2(count))")))
-    return (
-        lines.sparkSession.range(2**bits)
-        .union(counters)
-        .groupBy("id")
-        .count()
-        .agg(F.transform(in_order, lambda entry: F.shiftleft(entry, CLASS_SHIFT)))
+    """For every hashed word counter, the mask that turns its words' top byte into their class."""
+
+    def mask(entry: Column) -> Column:
+        top_byte = F.shiftright(entry, VALUE_BITS + bits - 8)
+        return F.shiftleft(entry.bitwiseXOR(top_byte), CLASS_SHIFT)
+
+    words = lines.select(F.explode("words").alias("hash"))
+    classes = slot_array(words, bits, F.expr("bigint(2 * log2(count(*)))"))
+    return classes.select(F.transform("entries", mask))
+
+
+def _parity(halvings: int) -> Column:
+    """A bitmap in which every word, or only every second one by its hash, flips one of 64 bits."""
+    flips = ("0L, " * (2**halvings - 1) + f"shiftleft(1L, {bit})" for bit in range(64))
+    flip = F.expr(f"array({', '.join(flips)})")
+    return F.aggregate(
+        "words",
+        F.lit(0).cast("long"),
+        lambda bitmap, word: bitmap.bitwiseXOR(flip[slot_of(word, 6 + halvings)]),
     )
 
 
+def _later_matches(
+    work: Workspace, docs: DataFrame, profiles: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The distinct lines that are similar to an earlier one, with their origins."""
+
+    def verify(pairs: DataFrame, name: str) -> DataFrame:
+        ends = work.save(_ends(pairs), f"{name}-ends")
+        wanted = work.save(_origins(profiles, ends.select("line")), f"{name}-origins")
+        fetched = _fetch_words(docs, wanted).join(ends, "line")
+        return work.save(_verified(fetched, threshold), f"{name}-matches")
+
+    settled = verify(_crowd_pairs(work, profiles, threshold), "crowd")
+    flagged = _flag_settled(work, profiles, settled.select("line"))
+    passes = (
+        work.save(_prefix_pairs(flagged, threshold, turn), f"pairs-{turn}")
+        for turn in range(PASSES)
+    )
+    candidates = (
+        reduce(DataFrame.union, passes)
+        .groupBy("one", "other", "extra")
+        .agg(F.sum("count").alias("shared"))
+        .where("shared > extra")
+    )
+    return settled.union(verify(candidates, "prefix"))
+
+
 def _crowd_pairs(work: Workspace, profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair lines with the earliest line that has the same two crowded tokens in succession."""
     profile = F.struct("origin", "line", "size", "bitmap", "half_bitmap").alias("x")
@@ -188,6 +207,9 @@ def _crowd_pairs(work: Workspace, profiles: DataFrame, threshold: Fraction) -> D
         .where((F.col("token") >= CROWDED) & _is_indexed(threshold))
         .select(F.xxhash64("token", F.get("prefix", F.col("place") + 1)).alias("crowd"), profile)
     )
+    sizes = members.groupBy("crowd").count()
+    large = work.save(sizes.where(F.col("count") >= SMALLEST_CROWD).select("crowd"), "crowds")
+    members = members.where(may_be_among("crowd", large))
     earliest = members.groupBy("crowd").agg(F.min("x").alias("y"), F.count("*").alias("n"))
     earliest = earliest.where(F.col("n") >= SMALLEST_CROWD).drop("n")
     return (
@@ -198,6 +220,15 @@ def _crowd_pairs(work: Workspace, profiles: DataFrame, threshold: Fraction) -> D
     )
 
 
+def _flag_settled(work: Workspace, profiles: DataFrame, settled: DataFrame) -> DataFrame:
+    """Every profile with whether it is ``settled``; only those that may be are shuffled."""
+    in_doubt = may_be_among("line", settled)
+    flags = settled.withColumn("settled", F.lit(True))
+    checked = profiles.where(in_doubt).join(flags, "line", "left").fillna({"settled": False})
+    checked = work.save(checked, "checked")
+    return profiles.where(~in_doubt).withColumn("settled", F.lit(False)).unionByName(checked)
+
+
 def _prefix_pairs(profiles: DataFrame, threshold: Fraction, turn: int) -> DataFrame:
     """How many prefix tokens of this pass each line ``x`` shares with a line ``y`` no longer.
 
@@ -241,6 +272,24 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select("one", "other", F.explode(F.array("one", "other")).alias("line"))
 
 
+def _origins(profiles: DataFrame, lines: DataFrame) -> DataFrame:
+    """Where each of some lines occurs first."""
+    likely = profiles.select("line", "origin").where(may_be_among("line", lines))
+    return likely.join(lines.distinct(), "line", "semi")
+
+
+def _fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``words`` at each wanted origin, once however often its document is repeated."""
+    holders = docs.where(may_be_among(document_key(), wanted.select("origin.key")))
+    return (
+        _lines(holders)
+        .where(may_be_among("origin", wanted.select("origin")))
+        .dropDuplicates(["origin"])
+        .join(wanted, "origin")
+        .select("line", "origin", _words(F.col("raw")))
+    )
+
+
 def _verified(ends: DataFrame, threshold: Fraction) -> DataFrame:
     """The later ``line`` of every pair whose words really are similar enough."""
     need, of = threshold.as_integer_ratio()
@@ -250,7 +299,8 @@ def _verified(ends: DataFrame, threshold: Fraction) -> DataFrame:
         ends.groupBy("one", "other")
         .agg(F.collect_list(F.struct("origin", "line", "words")).alias("ends"))
         .where(common * (need + of) >= (F.size(one).cast("long") + F.size(other)) * need)
-        .select(F.array_max("ends")["line"].alias("line"))
+        .select(F.array_max("ends").alias("later"))
+        .select("later.line", "later.origin")
         .distinct()
     )
 
@@ -270,9 +320,5 @@ def _extra(size: Column) -> Column:
     return F.call_function("div", size, F.lit(WORDS_PER_EXTRA))
 
 
-def _top_bits(word: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(word, 64 - bits).cast("int")
-
-
 def _is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(WHITESPACE.decode())) == ""
