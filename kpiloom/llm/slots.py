@@ -42,7 +42,11 @@ def may_be_among(value: Column | str, keys: DataFrame) -> Column:
         place = hashed.bitwiseAND(VALUE_BITS - 1).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
-    bits = slot_bits(keys.count() // KEYS_PER_SLOT)
+    count = keys.count()
+    if not count:
+        # Spark ends a join with an empty side at once, and would leave the subquery's tasks behind.
+        return F.lit(False)
+    bits = slot_bits(count // KEYS_PER_SLOT)
     hashes = keys.select(F.xxhash64(keys[0]).alias("hash"))
     marks = slot_array(hashes, bits, F.bit_or(mark(F.col("hash")))).scalar()
     hashed = F.xxhash64(value)

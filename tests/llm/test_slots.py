@@ -29,5 +29,7 @@ def test_an_overfull_filter_still_passes_all_its_keys(spark, monkeypatch):
     assert spark.range(5000).where(may_be_among("id", spark.range(5000))).count() == 5000
 
 
-def test_a_filter_without_keys_passes_nothing(spark):
-    assert spark.range(100).where(may_be_among("id", spark.range(0))).isEmpty()
+def test_a_filter_without_keys_passes_nothing_and_starts_no_subquery(spark):
+    passed = spark.range(100).where(may_be_among("id", spark.range(0)))
+    assert passed.isEmpty()
+    assert "subquery" not in passed._jdf.queryExecution().optimizedPlan().toString()
