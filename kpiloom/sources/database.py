@@ -7,15 +7,18 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField
 
+from kpiloom.functions.literals import identifier
 from kpiloom.storage.folders import Location, OwnFolder, is_single_process, shared_folder
 
 URL_SETTING = "spark.kpiloom.database.url"
 
-# Filters stay in Spark, where text is compared exactly whatever the database's collation.
-READ_OPTIONS = {"pushDownPredicate": "false", "preferTimestampNTZ": "true", "fetchsize": "10000"}
+READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+# The types that a database compares as Spark does, whatever its collation and time zone.
+PUSHED_TYPES = (IntegralType, DecimalType, DateType)
 
 # Derby reports an orderly shutdown of one database as an error with this SQL state.
 DERBY_SHUT_DOWN = "08006"
@@ -40,7 +43,18 @@ class Database:
         """Read a table or view in parallel, by ranges of ``split_on`` or its first integer column.
 
         The outer ranges are open and the first takes nulls, so every row is read exactly once.
+        Filters on integers, decimals and dates run in the database. The others stay in Spark, where
+        text is compared exactly.
         """
+        rows = self._load_ranges(table, split_on)
+        return rows.select(*map(_guard_from_pushdown, rows.schema))
+
+    def write(self, rows: DataFrame, table: str) -> None:
+        """Create a table from rows; fail if it exists."""
+        options = {"batchsize": "5000", "numPartitions": str(self.max_connections), **self.options}
+        rows.write.jdbc(self.url, table, properties=options)
+
+    def _load_ranges(self, table: str, split_on: str | None) -> DataFrame:
         whole = self._load(dbtable=table)
         integers = (each.name for each in whole.schema if isinstance(each.dataType, IntegralType))
         split_on = split_on or next(integers, None)
@@ -61,16 +75,19 @@ class Database:
             numPartitions=connections,
         )
 
-    def write(self, rows: DataFrame, table: str) -> None:
-        """Create a table from rows; fail if it exists."""
-        options = {"batchsize": "5000", "numPartitions": str(self.max_connections), **self.options}
-        rows.write.jdbc(self.url, table, properties=options)
-
     def _load(self, **options: str | int) -> DataFrame:
         merged = {**READ_OPTIONS, **self.options, **options}
         return self.spark.read.format("jdbc").options(url=self.url, **merged).load()
 
 
+def _guard_from_pushdown(stored: StructField) -> Column:
+    """A column's own values; unless its type is safe, in a form that keeps filters in Spark."""
+    column = F.col(identifier(stored.name))
+    if isinstance(stored.dataType, PUSHED_TYPES):
+        return column
+    return F.coalesce(column, column).alias(stored.name)
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new Derby database inside this process, for trying jobs out without a server.

@@ -30,6 +30,17 @@ def test_types_nulls_and_padding_survive_the_round_trip(spark, database, awkward
     assert_matches_sql(stored.where(exact), awkward_dir, f"FROM fact_incident WHERE {exact}")
 
 
+def test_only_filters_on_exact_numbers_and_dates_reach_the_database(spark, database):
+    columns = ["id", "date_add(DATE '2024-01-01', int(id)) AS opened", "id * 0.5 AS fee"]
+    database.write(spark.range(9).selectExpr(*columns, "if(id = 4, 'a', 'a ') AS team"), "tickets")
+    wanted = "id < 7 AND opened > DATE '2024-01-02' AND fee >= 1.5 AND team = 'a'"
+    found = database.read("tickets").where(wanted)
+    scan = found._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")
+    assert {name for name in found.columns if f"({name}," in pushed} == {"id", "opened", "fee"}
+    assert [row.id for row in found.collect()] == [4]
+
+
 def test_parallel_ranges_read_every_row_once_even_with_null_keys(spark, database, awkward_dir):
     parallel = Database(spark, database.url, rows_per_connection=100, max_connections=5)
     stored = parallel.read("fact_incident", split_on="site_id")
