@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiloom.llm.conversations import ConversationRepair
 from kpiloom.llm.exact_dedup import exact_duplicates
+from kpiloom.llm.infilling import fill_in_middle, restored_text
 from kpiloom.llm.jaccard_join import near_duplicate_groups
 from kpiloom.llm.language import predict_language, train_language_model
 from kpiloom.llm.line_dedup import similar_lines
 from kpiloom.llm.mixing import cycling_weights, mix_sources
 from kpiloom.llm.neighbours import build_index, nearest_neighbours
 from kpiloom.llm.packing import pack_sequences
+from kpiloom.llm.sharding import SlotMaps, measure_records, shard_manifest
 from kpiloom.llm.suffix_dedup import remove_repeats
 from kpiloom.llm.token_counts import count_tokens
 from kpiloom.llm.tokenizing import tokenizer_file
 from kpiloom.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, looks_like_junk
 from kpiloom.sources.tables import table_path
+from kpiloom.storage.folders import fresh_folder
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -116,3 +120,45 @@ def document_token_counts(
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
     counts = count_tokens(read_corpus(spark, data_dir), vocabulary)
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_splices", "n_widenings")
+
+
+def shard_placements(
+    spark: SparkSession, data_dir: str, shards: int = 40, map_dir: str | None = None
+) -> DataFrame:
+    """Every document's ``shard`` and its ``slot`` there, in shards that are even in bytes.
+
+    Given the ``map_dir`` of an earlier run, that layout is edited instead of made anew. Nothing is
+    promised about one more shard until then, so ``grown_shard`` is null.
+    """
+    records = measure_records(read_corpus(spark, data_dir))
+    layout = SlotMaps(spark, map_dir or fresh_folder(spark, "slot_maps")).rebalance(records, shards)
+    return shard_manifest(records, layout).selectExpr(
+        "doc_id",
+        "size",
+        "checksum AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "position AS slot",
+        "int(NULL) AS grown_shard",
+        "virtual_slot",
+        f"{layout.version} AS map_version",
+    )
+
+
+def conversation_audits(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, its cheapest repair, and a digest of the outcome."""
+    reports = ConversationRepair(turns).reports()
+    return reports.withColumn("repaired_sha256", F.lower(F.hex("sha256"))).drop("sha256")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """Where every document is cut between lines, with digests of the example and its way back."""
+    return fill_in_middle(read_corpus(spark, data_dir), seed=seed).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )

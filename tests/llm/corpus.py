@@ -16,6 +16,7 @@ from tests.support import frame
 CLASHING = """
     key row digest kept keeper size number line words parts staying removed n_lines shard place
     block target score found n_shingles start length spans cell host path template rule a.b
+    slot position form cuts lot fault occurrence last
 """.split()
 AWKWARD_TEXTS = [None, "", " \t\r\n", "\n\n", "12 34", "x", "é\u00a0É 漢字 🙂", "a\x00b\x0bc\x0cd"]
 # Pieces on which tokenizers look ahead, normalise or split in unusual ways.
