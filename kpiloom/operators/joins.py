@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,37 @@ class JoinPlan:
     hot_keys: tuple[int, ...] = ()
 
 
+@dataclass(frozen=True)
+class Salting:
+    """How the rows of a key's hot values, known by their hashes, were scattered when stored."""
+
+    key: str
+    hot_keys: list[int]
+    salts: int
+
+    @classmethod
+    def fit(cls, rows: DataFrame, key: str, partitions: int) -> Salting:
+        return cls(key, _hot_key_hashes(rows, [key], partitions), partitions * SALTS_PER_PARTITION)
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Salting | None:
+        """The salting that rows were marked with, if they are to be joined on just its key."""
+        if len(keys) > 1 or _salt_column(keys[0]) not in rows.columns:
+            return None
+        return cls(**json.loads(rows.schema[_salt_column(keys[0])].metadata["salting"]))
+
+    @property
+    def column(self) -> str:
+        return _salt_column(self.key)
+
+    def add_to(self, rows: DataFrame, spread: Column) -> DataFrame:
+        return rows.withColumn(self.column, _salt([self.key], self.hot_keys, self.salts, spread))
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Attach this salting to its column, with which it passes through filters and joins."""
+        return rows.withMetadata(self.column, {"salting": json.dumps(asdict(self))})
+
+
 @dataclass(frozen=True)
 class Star:
     """The dimensions of a fact table, by the key that joins each.
@@ -76,11 +108,11 @@ class Star:
         ``key_source`` is a cheaper relation with the facts' keys, in which to find the hot ones.
         Facts read from files are salted by their place there too, which splits a flood of copies.
         """
-        joined = facts.withColumn("_spread", F.hash(self.spread, _row_index(facts)))
+        joined = facts.withColumn("_spread", row_spread(facts, self.spread))
         for key, dimension in self.dimensions.items():
             plan = self.plan(key, key_source or facts)
             joined = lookup_join(joined, dimension, [key], how, spread="_spread", plan=plan)
-        return joined.drop("_spread")
+        return joined.drop("_spread", *map(_salt_column, self.dimensions))
 
 
 def plan_join(
@@ -89,7 +121,10 @@ def plan_join(
     """Broadcast a table that passes ``fits_broadcast``; for any other, look for hot keys."""
     if fits_broadcast(table, fixed_size):
         return JoinPlan(broadcast=True)
-    hot = [] if rows.isStreaming else _hot_key_hashes(rows, keys)
+    if stored := Salting.of(rows, keys):
+        return JoinPlan(broadcast=False, hot_keys=tuple(stored.hot_keys))
+    partitions = rows.sparkSession._jconf.numShufflePartitions()
+    hot = [] if rows.isStreaming else _hot_key_hashes(rows, keys, partitions)
     logger.info("Joining on %s by shuffle, with %d hot keys salted", ", ".join(keys), len(hot))
     return JoinPlan(broadcast=False, hot_keys=tuple(hot))
 
@@ -110,22 +145,27 @@ def lookup_join(
     Unless ``plan_join`` broadcasts the table, both sides are shuffled, with the rows of each hot
     key scattered by a salt and the table's rows for that key repeated to meet them. The salt hashes
     a row's ``spread`` column and nothing else, so later filters still reach both scans.
+
+    Rows that were stored in buckets of the key bring their salt along, and are not shuffled.
     """
     join = join_groups if null_safe else _join_on_keys
     plan = plan or plan_join(rows, table, keys, fixed_size)
-    if not plan.hot_keys:
+    stored = None if plan.broadcast else Salting.of(rows, keys)
+    if not plan.hot_keys and not stored:
         return join(rows, F.broadcast(table) if plan.broadcast else table, keys, how)
 
+    def with_salts(column: str, hot_keys: Sequence[int], salts: int) -> DataFrame:
+        hashed = F.xxhash64(*(table[key].try_cast(rows.schema[key].dataType) for key in keys))
+        last_salt = F.when(hashed.isin([*hot_keys]), salts - 1).otherwise(0)
+        return table.withColumn(column, F.explode(F.sequence(F.lit(0), last_salt)))
+
+    if stored:
+        repeated = with_salts(stored.column, stored.hot_keys, stored.salts).hint("shuffle_hash")
+        return join(rows, repeated, [*keys, stored.column], how)
     salts = rows.sparkSession._jconf.numShufflePartitions() * SALTS_PER_PARTITION
-    row_salt = F.when(F.xxhash64(*keys).isin(*plan.hot_keys), F.pmod(F.hash(spread), salts))
-    table_hash = F.xxhash64(*(table[key].try_cast(rows.schema[key].dataType) for key in keys))
-    last_salt = F.when(table_hash.isin(*plan.hot_keys), salts - 1).otherwise(0)
-    return join(
-        rows.withColumn("_salt", row_salt.otherwise(0)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))),
-        [*keys, "_salt"],
-        how,
-    ).drop("_salt")
+    salted = rows.withColumn("_salt", _salt(keys, plan.hot_keys, salts, spread))
+    repeated = with_salts("_salt", plan.hot_keys, salts)
+    return join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame, fixed_size: bool = False) -> bool:
@@ -139,7 +179,7 @@ def fits_broadcast(table: DataFrame, fixed_size: bool = False) -> bool:
         limit = max(limit, FIXED_SIZE_LIMIT)
     if limit < 0:
         return False
-    if _estimated_bytes(table) * ESTIMATE_MARGIN <= limit:
+    if estimated_bytes(table) * ESTIMATE_MARGIN <= limit:
         return True
     return (table.selectExpr(f"sum({_row_bytes(table.schema)})").first()[0] or 0) <= limit
 
@@ -154,6 +194,24 @@ def join_groups(
     return joined.drop(*renamed.values())
 
 
+def row_spread(rows: DataFrame, column: str) -> Column:
+    """A hash by which to salt rows: of a column of many values, and of their place in a file."""
+    return F.hash(column, _row_index(rows))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate, which for stored rows is their size on disk."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _salt_column(key: str) -> str:
+    return f"_{key}_salt"
+
+
+def _salt(keys: Sequence[str], hot_keys: Sequence[int], salts: int, spread: Column | str) -> Column:
+    return F.when(F.xxhash64(*keys).isin([*hot_keys]), F.pmod(F.hash(spread), salts)).otherwise(0)
+
+
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return left.join(right, list(keys), how)
 
@@ -166,20 +224,16 @@ def _row_index(rows: DataFrame) -> Column:
     return F.lit(0)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
     """At most ``2 / SMALLEST_HOT_SHARE`` values. They affect a join's balance, never its rows."""
     keyed = rows.select(*keys)
-    size = _estimated_bytes(keyed)
+    size = estimated_bytes(keyed)
     if size > HOT_KEY_SAMPLE_BYTES:
         keyed = keyed.sample(max(HOT_KEY_SAMPLE_BYTES / size, SMALLEST_SAMPLE), seed=0)
-    share = max(SMALLEST_HOT_SHARE, 0.5 / rows.sparkSession._jconf.numShufflePartitions())
+    share = max(SMALLEST_HOT_SHARE, 0.5 / partitions)
     return [row["item"] for row in frequent_items(keyed, F.xxhash64(*keys), share).collect()]
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _row_bytes(fields: StructType, prefix: str = "") -> str:
     """An expression for about how much memory a row takes."""
     sizes = [str(BYTES_PER_FIELD * len(fields))]
