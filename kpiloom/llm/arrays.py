@@ -56,6 +56,16 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of integers, which is quick while they span under 32 bits."""
+    if not (keys[1:] < keys[:-1]).any():
+        return np.arange(len(keys))
+    keys, bits = keys - keys.min(), len(keys).bit_length()
+    if keys.max() < 256:
+        return np.argsort(keys.astype(np.uint8), kind="stable")
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & (2**bits - 1)
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between consecutive offsets, as Arrow values without a copy."""
     byte_offsets = offsets.astype(np.int64) * data.itemsize

@@ -1,310 +1,437 @@
-"""Suffix sorting by induction, with its queues and arrays on disk once they outgrow memory.
+"""Suffix sorting by induction, with the text, the queues and every level of recursion on disk.
 
-A suffix is *small* if it sorts before the next one, and a *valley* if it is small and the previous
-one is not. The order of the valleys induces that of all suffixes in two scans, and is itself found
-by recursion on a text of at most half the length. This follows Bingmann, Fischer and Osipov,
-"Inducing Suffix and LCP Arrays in External Memory" (ALENEX 2013), but takes tuples from the queue a
-batch at a time, and reads symbols from the memory-mapped text instead of carrying them.
+A suffix is *small* if it sorts before the next one and else *large*, and a *valley* if it is small
+and the previous one is not. The order of the valleys induces that of all suffixes in two scans, and
+is itself found by recursion on a text of at most half the length. This follows Bingmann, Fischer and
+Osipov, "Inducing Suffix and LCP Arrays in External Memory" (ALENEX 2013), but takes tuples from the
+queue a batch at a time.
 
-A tuple is one integer: a suffix's position, and below it the length of the prefix that it has in
-common with the suffix before it in the scan.
+A tuple carries all that a scan needs to know of its suffix:
+
+- ``at``: its position;
+- ``symbols``: its first symbol and the ``left`` ones before that, nearest first;
+- ``run``: how often its first symbol repeats;
+- ``common``: the prefix that it shares with the tuple before it;
+- ``batch`` and ``tail``: when it was induced, and what it shares with all induced later then.
+
+The text is otherwise read in order. Only a tuple that outlives its symbols goes back for more.
 """
 
-import os
-import tempfile
-from array import array
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 
-from kpiloom.llm.arrays import offsets_of, ranges, run_starts
+from kpiloom.llm.arrays import offsets_of, ranges, run_starts, stable_order
+from kpiloom.llm.spill import RunQueue, Tape, block_edges, gather, in_key_order
+
+LONGEST_PREFIX = 2**16 - 1
+# The symbols that a tuple carries, and that are kept of what follows a valley, by their size.
+CARRIED = {1: 15, 4: 7, 8: 7}
+FOLLOWING = {1: 12, 4: 7, 8: 7}
+RANKED = np.dtype([("at", np.int64), ("common", np.uint16)])
+UP, DOWN = 1, -1
+# In place of a batch: a tuple that was given to the scan, or induced inside its own bucket.
+SEED, CHAINED = -1, -2
 
-PREFIX_BITS = 16
-LONGEST_PREFIX = 2**PREFIX_BITS - 1
-BATCH_ITEMS = 2**16
-BUCKETS_PER_LEVEL = 32
+Stretches = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def sort_suffixes(
-    data: np.ndarray, max_prefix: int, memory_items: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def sort_suffixes(text: Tape, max_prefix: int, memory_items: int) -> Stretches:
     """The suffix array of some bytes in stretches, with each suffix's common prefix with the last.
 
-    Prefixes are measured up to ``max_prefix``. No array of over ``memory_items`` is kept in memory.
+    Prefixes are measured up to ``max_prefix``. Memory holds a few batches of ``memory_items``
+    tuples, and an index of the queues that grows with the square of the number of batches.
     """
     if not 0 < max_prefix <= LONGEST_PREFIX:
         raise ValueError(f"max_prefix must be between 1 and {LONGEST_PREFIX}")
-    if not len(data):
+    if not len(text):
         return
-    scratch = Scratch(memory_items)
-    text = scratch.array(len(data) + 1, np.int16)
-    np.add(data, 1, out=text[:-1], dtype=np.int16)
-    text[-1] = 0
-    for tuples in _Level(text, np.arange(258), scratch).sort(max_prefix):
-        tuples = tuples[tuples >> PREFIX_BITS < len(data)]
-        yield tuples >> PREFIX_BITS, tuples & LONGEST_PREFIX
+    blocks = list(pairwise(block_edges(len(text), memory_items)))
+    counts = sum(np.bincount(text.read(*block), minlength=256) for block in blocks)
+    ranks = np.arange(0, len(text), _pivot_step(memory_items))
+    bounds = _bounds(np.cumsum(counts).searchsorted(ranks, "right"), len(counts))
+    descending = _ranked(_Level(text, bounds, memory_items).sort(max_prefix))
+    for start, stop in reversed(blocks):
+        ranked = descending.read(start, stop + 1)[::-1]
+        yield ranked["at"][1:], ranked["common"][:-1]
 
 
-@dataclass(frozen=True)
-class Scratch:
-    """Working arrays. Large ones are a task's own nameless files, beside Spark's spills."""
+class _Level:
+    """One text of the recursion. Between two ``bounds`` lies one symbol, or a batch's worth."""
+
+    def __init__(self, text: Tape, bounds: np.ndarray, limit: int):
+        self.text, self.bounds, self.limit = text, bounds, limit
+        self.index = np.dtype(np.int32 if len(text) < 2**31 else np.int64)
+        self.width = CARRIED[text.dtype.itemsize]
+        self.tuple_type = _tuple_type(self.index, text.dtype, self.width)
+        following = [("at", self.index), ("symbols", text.dtype, FOLLOWING[text.dtype.itemsize])]
+        # Both run from the last valley to the first.
+        self._valleys, self._sequels = Tape(self.tuple_type), Tape(following)
+        self._find_valleys()
+
+    def sort(self, cap: int) -> Stretches:
+        """All suffixes from the greatest down, each with its prefix in common with the last."""
+        for tuples in self._induce(self._sorted_valleys(cap), cap, gain=1):
+            yield tuples["at"], tuples["common"]
+
+    def tuples(self, at: np.ndarray, backwards: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """New tuples, whose symbols lie from ``starts`` on in some reversed text."""
+        tuples = np.zeros(len(at), self.tuple_type)
+        tuples["at"], tuples["left"] = at, np.minimum(at, self.width - 1)
+        tuples["packed"] = _packed_windows(backwards, self.width)[starts]
+        return tuples
+
+    def read_back(self, at: np.ndarray, width: int) -> np.ndarray:
+        """A row for each position, of its symbol and those before it."""
+        return self.text.windows(at - width + 1, width)[:, ::-1]
+
+    def refill(self, tuples: np.ndarray) -> None:
+        """Give new symbols to the tuples that have used theirs up."""
+        if len(spent := np.flatnonzero(tuples["left"] == 0)):
+            at = tuples["at"][spent]
+            tuples["symbols"][spent] = self.read_back(at, self.width)
+            tuples["left"][spent] = np.minimum(at, self.width - 1)
+
+    def _find_valleys(self) -> None:
+        """A valley begins a run that follows a fall and ends in a rise, maybe blocks later."""
+        width, ahead = self.width, FOLLOWING[self.text.dtype.itemsize]
+        later_run, later_rises = 0, False
+        for stop, start in pairwise(block_edges(len(self.text), self.limit)[::-1]):
+            padded, size = self.text.read(start - width, stop + ahead), stop - start
+            before, own, after = (padded[width + shift :][:size] for shift in (-1, 0, 1))
+            ends = np.flatnonzero(own != after)
+            rises = np.append(after[ends] > own[ends], later_rises)
+            ends = np.append(ends, size - 1 + later_run)
+            later_run, later_rises = ends[0] + 1, rises[0]
+
+            firsts = np.append(0, ends[:-1] + 1)
+            chosen = np.flatnonzero(np.append(before > own, False)[firsts] & rises)[::-1]
+            at = firsts[chosen]
+            valleys = self.tuples(start + at, padded[::-1], len(padded) - 1 - width - at)
+            valleys["run"], valleys["common"] = ends[chosen] - at + 1, 1
+            self._valleys.append(valleys)
+            windows = _packed_windows(padded, ahead)
+            sequels = np.empty(len(at), [("at", self.index), ("packed", windows.dtype)])
+            sequels["at"], sequels["packed"] = start + at, windows[width + at]
+            self._sequels.append(sequels.view(self._sequels.dtype))
 
-    memory_items: int
+    def _sorted_valleys(self, cap: int) -> Iterator[np.ndarray]:
+        """Common names carry up as common symbols; the names that then differ add a few more."""
+        order = _ranked(self._sort_names(-(-cap // 2)))
+        blocks, last = list(pairwise(block_edges(len(order), self.limit))), len(order) - 1
+
+        def indexes(earlier: int, past_common: bool) -> Iterator[np.ndarray]:
+            for start, stop in blocks:
+                ranked = order.read(start - earlier, stop)
+                yield last - ranked["at"][: stop - start] - past_common * ranked["common"][earlier:]
+
+        for valleys, own, other in zip(
+            gather(self._valleys, indexes(0, False), self.limit),
+            gather(self._sequels, indexes(0, True), self.limit),
+            gather(self._sequels, indexes(1, True), self.limit),
+        ):
+            known, width = own["at"] - valleys["at"], own["symbols"].shape[1]
+            more = _leading(own["symbols"] == other["symbols"])
+            for row in np.flatnonzero((more == width) & (known + width < cap)).tolist():
+                starts = np.array([own["at"][row], other["at"][row]])
+                more[row] = _leading(np.equal(*self.text.windows(starts, cap - known[row])))
+            more = np.minimum(more, len(self.text) - np.maximum(own["at"], other["at"]))
+            valleys["common"] = np.minimum(known + more, cap)
+            yield valleys
+
+    def _sort_names(self, cap: int) -> Stretches:
+        """Name the stretches between valleys by their order, and sort the suffixes of the names.
+
+        In this induction a prefix gains nothing, so ``common`` stays 1 just while two are equal.
+        """
+        size, step, pivots = len(self._valleys), _pivot_step(self.limit), []
+        blocks, distinct = list(pairwise(block_edges(size, self.limit))), 0
+
+        def places_from_top() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nonlocal distinct
+            seen, changed = 0, True
+            for tuples in self._induce((self._valleys.read(*block) for block in blocks), 1, gain=0):
+                is_valley = (tuples["before"] > tuples["symbol"]) & (tuples["batch"] != SEED)
+                found = np.flatnonzero(is_valley & (tuples["left"] > 0))
+                changes = changed + np.cumsum(tuples["common"] == 0)
+                is_new = np.diff(np.concatenate([[0], changes[found], changes[-1:]])) > 0
+                places = distinct + np.cumsum(is_new[:-1])
+                pivots.extend(places[-seen % step :: step].tolist())
+                distinct += np.count_nonzero(is_new[:-1])
+                seen, changed = seen + len(found), is_new[-1]
+                yield tuples["at"][found], places
+
+        places = in_key_order(places_from_top(), self.index, len(self.text), self.limit)
+        names = Tape(self.index, (distinct - own for own in places))
+        if distinct < size:
+            bounds = _bounds(distinct - np.array(pivots), distinct)
+            return _Level(names, bounds, self.limit).sort(cap)
+        keyed = ((size - 1 - names.read(*block), np.arange(*block)) for block in blocks)
+        return ((numbers, 0) for numbers in in_key_order(keyed, np.int64, size, self.limit))
+
+    def _induce(self, valleys: Iterable[np.ndarray], cap: int, gain: int) -> Iterator[np.ndarray]:
+        """Induce the large suffixes upwards from the valleys, then the small ones downwards."""
+        seeds, large = (RunQueue(self.tuple_type, self.bounds) for _ in range(2))
+        for tuples in valleys:
+            seeds.deal(self.bounds.searchsorted(tuples["symbol"], "right") - 1, tuples)
+        for tuples in _Scan(self, UP, cap, gain).merge(seeds):
+            tuples = tuples.take(np.flatnonzero(tuples["batch"] != SEED))
+            large.push(tuples["symbol"], tuples)
+        return _Scan(self, DOWN, cap, gain).merge(large)
 
-    @property
-    def batch(self) -> int:
-        return min(self.memory_items, BATCH_ITEMS)
 
-    def array(self, size: int, dtype: type = np.int64) -> np.ndarray:
-        if size <= self.memory_items:
-            return np.empty(size, dtype)
-        folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None
-        with tempfile.TemporaryFile(dir=folder) as file:
-            return np.asarray(np.memmap(file, dtype, "w+", shape=size))
+class _Scan:
+    """One pass over the buckets, in which each suffix queues the one before it if that is to come.
 
-    def collect(self, parts: Iterable[np.ndarray], capacity: int) -> np.ndarray:
-        whole, size = self.array(capacity), 0
-        for part in parts:
-            whole[size : size + len(part)] = part
-            size += len(part)
-        return whole[:size]
+    Two suffixes that start alike share ``gain`` symbols more than the two that induce them.
+    """
 
-    def batches(self, size: int) -> list[slice]:
-        return [slice(at, min(at + self.batch, size)) for at in range(0, size, self.batch)]
+    def __init__(self, level: _Level, direction: int, cap: int, gain: int):
+        self._level, self._direction, self._cap, self._gain = level, direction, cap, gain
+        self._queue = RunQueue(level.tuple_type, level.bounds)
+        self._none = np.zeros(0, level.tuple_type)
+        self._last = np.zeros(1, level.tuple_type)
+        self._last["batch"] = CHAINED
+        # The least prefix that was handed on in each batch. The text's end induces the first.
+        self._batch_minima = [gain]
+        if direction == UP:
+            final = np.zeros(1, level.tuple_type)
+            final["at"], final["run"], final["tail"] = len(level.text) - 1, 1, gain
+            level.refill(final)
+            self._queue.push(final["symbol"], final)
+
+    def merge(self, seeds: RunQueue) -> Iterator[np.ndarray]:
+        """The seeds, which were queued in the opposite order, merged with all that they induce."""
+        queue, limit = self._queue, self._level.limit
+        for bucket, span in list(enumerate(pairwise(self._level.bounds.tolist())))[:: self._direction]:
+            given = _turned(seeds.drain(bucket, limit, backwards=True))
+            if span[1] - span[0] > 1:
+                if len(heads := _joined([self._none, *queue.drain(bucket, limit), *given])):
+                    yield self._settle(heads, span, limit)
+                continue
+            # The suffixes of one symbol go by the length of its run, as many lengths as fit at once.
+            while waiting := queue.size(bucket):
+                for heads in queue.drain(bucket, limit):
+                    yield self._settle(heads, span, limit // waiting - 1)
+            for heads in given:
+                yield self._settle(heads, span, 0)
+
+    def _settle(self, heads: np.ndarray, span: tuple[int, int], depth: int) -> np.ndarray:
+        """Order some tuples with the chains that they induce in their bucket, and queue the rest.
+
+        For each symbol, arrivals from the queue come first, then chain members, then seeds.
+        """
+        tuples, parents = self._with_chains(heads, span, depth)
+        batch = tuples["batch"]
+        keys = 3 * self._direction * tuples["symbol"].astype(np.int64) + 2 * (batch == SEED)
+        keys[len(heads) :] += 1
+        order, sends = stable_order(keys), self._induces(tuples)
+        sends[parents] = False
+        links = _order_chains(order, keys, tuples, parents) if len(parents) else None
+        tuples = tuples.take(order)
+        common = self._common_prefixes(tuples)
+        if links:
+            self._inherit_prefixes(common, *links)
+        tuples["common"], self._last = common, tuples[-1:].copy()
+        self._queue_predecessors(tuples, common, np.flatnonzero(sends[order]))
+        return tuples
+
+    def _induces(self, tuples: np.ndarray) -> np.ndarray:
+        before, own = tuples["before"].copy(), tuples["symbol"].copy()
+        is_ahead = before > own if self._direction == UP else before < own
+        return (is_ahead | (before == own) & (tuples["batch"] != SEED)) & (tuples["left"] > 0)
+
+    def _with_chains(
+        self, heads: np.ndarray, span: tuple[int, int], depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The heads, then up to ``depth`` predecessors of each in the bucket; and whose those are."""
+
+        def is_inside(symbols: np.ndarray) -> np.ndarray:
+            return (symbols >= span[0]) & (symbols <= span[1] - 1)
+
+        def going_on(tips: np.ndarray, room: np.ndarray | int) -> np.ndarray:
+            near = np.flatnonzero(is_inside(tips["before"].copy()) & (room > 0))
+            return near[self._induces(tips.take(near))]
+
+        level, ends = self._level, going_on(heads, depth)
+        parts, parents, tips, room = [heads], [ends[:0]], heads.take(ends), np.full(len(ends), depth)
+        symbols, known = tips["symbols"], tips["left"]
+        while len(tips):
+            slopes = self._direction * np.diff(symbols.astype(level.index))
+            lengths = _leading((slopes >= 0) & is_inside(symbols[:, 1:]))
+            lengths = np.minimum(lengths, np.minimum(known, room))
+            rows, steps = np.repeat(np.arange(len(tips)), lengths), ranges(1, lengths)
+            flat = np.append(symbols, np.zeros(level.width, symbols.dtype))
+            members = level.tuples(tips["at"][rows] - steps, flat, rows * symbols.shape[1] + steps)
+            members["left"] = np.minimum(members["left"], known[rows] - steps)
+            members["batch"], members["run"] = CHAINED, _runs(members, tips.take(rows), steps)
+            level.refill(members)
+
+            numbers, lasts = sum(map(len, parts)) + np.arange(len(rows)), offsets_of(lengths)[1:] - 1
+            parts.append(members)
+            parents.append(np.where(steps == 1, ends[rows], numbers - 1))
+            alive = going_on(members.take(lasts), room - lengths)
+            tips, ends = members.take(lasts[alive]), numbers[lasts[alive]]
+            room, width = (room - lengths)[alive], 2 * symbols.shape[1]
+            symbols, known = level.read_back(tips["at"], width), np.minimum(tips["at"], width - 1)
+        return _joined(parts), np.concatenate(parents)
+
+    def _common_prefixes(self, tuples: np.ndarray) -> np.ndarray:
+        """What tuples carry holds between neighbours from one batch; mend the other seams."""
+        symbol, batch = (np.append(self._last[name], tuples[name]) for name in ("symbol", "batch"))
+        is_alike = symbol[1:] == symbol[:-1]
+        common = tuples["common"] * is_alike
+        seams = np.flatnonzero(is_alike & ((batch[1:] != batch[:-1]) | (batch[1:] == CHAINED)))
+
+        def earlier(name: str) -> np.ndarray:
+            return np.where(seams > 0, tuples[name][seams - 1], self._last[name])
+
+        # Suffixes that came different ways part where the shorter of their runs ends.
+        mended = np.minimum(self._gain * np.minimum(earlier("run"), tuples["run"][seams]), self._cap)
+        first, last = batch[seams], batch[seams + 1]
+        both_queued = (first >= 0) & (last >= 0)
+        mended = np.where(both_queued, np.minimum(earlier("tail"), common[seams]), mended)
+        if len(apart := np.flatnonzero(both_queued & (last > first + 1))):
+            first, last, low = first[apart] + 1, last[apart] - 1, first[apart].min()
+            minima = np.array(self._batch_minima[low : last.max() + 1], np.uint16)
+            mended[apart] = np.minimum(mended[apart], _range_minima(minima, first - low, last - low))
+        common[seams] = mended
+        return common
+
+    def _inherit_prefixes(
+        self, common: np.ndarray, slots: np.ndarray, origins: np.ndarray, steps: np.ndarray
+    ) -> None:
+        """Chain members depend on other members, so their prefixes are lowered until all hold."""
+        common[slots] = self._cap
+        while len(slots):
+            inherited = _range_minima(common, origins[0] + 1, origins[1]) + self._gain * steps
+            if (inherited >= common[slots]).all():
+                return
+            common[slots] = np.minimum(inherited, self._cap)
+
+    def _queue_predecessors(
+        self, tuples: np.ndarray, common: np.ndarray, sources: np.ndarray
+    ) -> None:
+        handed_on = np.minimum(np.append(common, np.uint16(self._cap)), self._cap - self._gain)
+        handed_on += self._gain
+        tails = np.minimum.accumulate(handed_on[::-1])[::-1]
+        symbols = tuples["before"][sources]
+        order = stable_order(symbols)
+        sources, symbols = sources[order], symbols[order]
+
+        induced = tuples.take(sources)
+        induced["run"] = (symbols == induced["symbol"]) * induced["run"] + 1
+        induced["front"] = induced["rest"].copy()
+        induced["at"] -= 1
+        induced["left"] -= 1
+        self._level.refill(induced)
+        since = (np.roll(sources, 1) + 1) * ~run_starts(symbols)
+        induced["common"] = _range_minima(handed_on, since, sources)
+        induced["tail"], induced["batch"] = tails[sources + 1], len(self._batch_minima)
+        self._batch_minima.append(tails[0])
+        self._queue.push(symbols, induced)
+
+
+def _tuple_type(index: np.dtype, symbol: np.dtype, width: int) -> np.dtype:
+    """Some fields are other views of ``symbols``, through which they are read or moved at once."""
+    numbers = [("at", index), ("run", index), ("batch", np.int32)]
+    counts = [("common", np.uint16), ("tail", np.uint16), ("left", np.uint8)]
+    plain = np.dtype([*numbers, *counts, ("symbols", symbol, width)], align=True)
+    first, size = plain.fields["symbols"][1], symbol.itemsize
+    views = {
+        "symbol": (symbol, first),
+        "before": (symbol, first + size),
+        "packed": (f"V{width * size}", first),
+        "front": (f"V{(width - 1) * size}", first),
+        "rest": (f"V{(width - 1) * size}", first + size),
+    }
+    return np.dtype({**plain.fields, **views})
+
+
+def _order_chains(
+    order: np.ndarray, keys: np.ndarray, tuples: np.ndarray, parents: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Put chain members in the order of their parents, by doubling, so that long runs are quick.
+
+    Returns the slots of those that inherit their prefix, the two slots that each inherits it from,
+    and the symbols by which it is longer.
+    """
+    heads, rank = len(order) - len(parents), np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    slots = members = np.flatnonzero(order >= heads)
+    groups, ancestors = keys[order[slots]], parents.copy()
+    while len(slots):
+        is_first = run_starts(groups)
+        rank[order[slots]] = np.maximum.accumulate(slots * is_first)
+        slots = slots[~(is_first & np.append(is_first[1:], True))]
+        items = order[slots]
+        groups = rank[items] * len(order) + rank[ancestors[items - heads]]
+        refined = np.argsort(groups)
+        order[slots], groups = items[refined], groups[refined]
+        ancestors = np.where(ancestors < heads, ancestors, ancestors.take(ancestors - heads, mode="clip"))
 
+    symbol, run, origins = tuples["symbol"], tuples["run"], parents.copy()
+    while (in_run := (origins >= heads) & (symbol[origins] == symbol[heads:])).any():
+        origins[in_run] = origins[origins[in_run] - heads]
+    items = order[members]
+    origins = origins[items - heads]
+    steps = run[items] - run[origins] * (symbol[origins] == symbol[items])
+    heirs = np.flatnonzero(~(run_starts(symbol[items]) | run_starts(run[items]) | run_starts(steps)))
+    return members[heirs], rank[origins[[heirs - 1, heirs]]], steps[heirs]
 
-class SuffixQueue:
-    """A monotone priority queue: one first-in-first-out bucket for each range of keys.
 
-    Tuples are appended to a single tape, and a bucket only remembers where its runs of them lie.
-    """
+def _runs(members: np.ndarray, tips: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The run of each member of some chains, which lies so many steps before its chain's tip."""
+    numbers, symbol = np.arange(len(members)), members["symbol"]
+    began = np.maximum.accumulate(numbers * (run_starts(symbol) | (steps == 1)))
+    return numbers - began + 1 + tips["run"] * (symbol == tips["symbol"])
 
-    def __init__(self, bounds: np.ndarray, capacity: int, scratch: Scratch):
-        self._bounds = bounds
-        self._tape, self._written = scratch.array(capacity), 0
-        self._runs = [array("q") for _ in bounds]
-
-    def push(self, ascending_keys: np.ndarray, tuples: np.ndarray) -> None:
-        self._tape[self._written : self._written + len(tuples)] = tuples
-        cuts = self._written + ascending_keys.searchsorted(self._bounds)
-        filled, cuts = np.flatnonzero(np.diff(cuts)).tolist(), cuts.tolist()
-        for bucket in filled:
-            self._runs[bucket].extend(cuts[bucket : bucket + 2])
-        self._written += len(tuples)
-
-    def holds(self, bucket: int) -> bool:
-        return bool(self._runs[bucket])
-
-    def pop(self, bucket: int, limit: int) -> np.ndarray:
-        runs, taken = self._runs[bucket], [self._tape[:0]]
-        while runs and limit:
-            taken.append(self._tape[runs[0] : runs[1]][:limit])
-            limit -= len(taken[-1])
-            runs[0] += len(taken[-1])
-            if runs[0] == runs[1]:
-                del runs[:2]
-        return np.concatenate(taken)
 
+def _turned(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Make seeds of tuples read backwards, whose prefixes now belong to their other neighbours."""
+    carried = 0
+    for tuples in batches:
+        common = np.append(np.uint16(carried), tuples["common"])
+        tuples["common"], tuples["batch"], carried = common[:-1], SEED, common[-1]
+        yield tuples
 
-class _Level:
-    """One text of the recursion, ending in its only 0.
 
-    Between two ``bounds`` lies either one symbol, or symbols that together fit in a batch.
-    """
+def _ranked(stretches: Stretches) -> Tape:
+    tape = Tape(RANKED)
+    for at, common in stretches:
+        ranked = np.empty(len(at), RANKED)
+        ranked["at"], ranked["common"] = at, common
+        tape.append(ranked)
+    return tape
 
-    def __init__(self, text: np.ndarray, bounds: np.ndarray, scratch: Scratch):
-        self.text, self.bounds, self.scratch = text, bounds, scratch
-        self.small = small = scratch.array(len(text), bool)
-        small[-1] = True
-        parts = scratch.batches(len(text) - 1)
-        for part in reversed(parts):
-            slope = np.append(np.sign(text[1:][part] - text[part]), 1 if small[part.stop] else -1)
-            decided = np.flatnonzero(slope)
-            small[part] = np.repeat(slope[decided] > 0, np.diff(decided, prepend=-1))[:-1]
-        valleys = (np.flatnonzero(small[1:][p] & ~small[p]) + p.start + 1 for p in parts)
-        self.valleys = scratch.collect(valleys, len(text) // 2)
-
-    def sort(self, cap: int) -> Iterator[np.ndarray]:
-        """The tuples of all suffixes in ascending order, with prefixes up to ``cap``."""
-        return self._induce(self._sorted_valleys(cap), cap)
 
-    def _sorted_valleys(self, cap: int) -> Iterator[np.ndarray]:
-        """Common names bound a valley's common prefix from below; a few comparisons finish it."""
-        previous = 0
-        for named in self._sort_names(cap):
-            numbers = named >> PREFIX_BITS
-            starts = self.valleys[numbers]
-            known = np.minimum(self.valleys[numbers + (named & LONGEST_PREFIX)] - starts, cap)
-            before = np.append(previous, starts[:-1])
-            common = known + self._common(before + known, starts + known, cap - known)
-            yield starts << PREFIX_BITS | common
-            previous = starts[-1]
-
-    def _sort_names(self, cap: int) -> Iterator[np.ndarray]:
-        """Name the stretches between valleys by their order, and sort the suffixes of the names."""
-        scratch, valleys = self.scratch, self.valleys
-        parts = scratch.batches(len(valleys))
-        # Valleys are at least two apart, so half a position identifies one.
-        number_at = scratch.array(len(self.text) // 2 + 1)
-        for part in parts:
-            number_at[valleys[part] >> 1] = np.arange(part.start, part.stop)
-        rough = self._induce((valleys[part] << PREFIX_BITS for part in parts), 0)
-        rough = (tuples >> PREFIX_BITS for tuples in rough)
-        order = (number_at[at[self.small[at] & ~self.small[at - 1]] >> 1] for at in rough)
-        order = scratch.collect(order, len(valleys))
-
-        names, last = scratch.array(len(valleys), np.min_scalar_type(-len(valleys) - 1)), 0
-        names[-1] = 0
-        for part in scratch.batches(len(valleys) - 1):
-            numbers = order[part.start : part.stop + 1]
-            starts = valleys[numbers]
-            lengths = valleys.take(numbers + 1, mode="clip") - starts + 1
-            limits = np.where(lengths[1:] == lengths[:-1], lengths[1:], 0)
-            is_new = self._common(starts[:-1], starts[1:], limits) < lengths[1:]
-            names[numbers[1:]] = last + np.cumsum(is_new)
-            last += np.count_nonzero(is_new)
-        if last == len(names) - 1:
-            return (order[part] << PREFIX_BITS for part in parts)
-        step = min(max(len(names) // BUCKETS_PER_LEVEL, scratch.batch // 16, 1), scratch.batch)
-        pivots = names[order[::step]].astype(np.int64)
-        bounds = np.unique(np.concatenate([pivots, pivots + 1, [last + 1]]))
-        return _Level(names, bounds, scratch).sort(-(-cap // 2))
-
-    def _induce(self, valleys: Iterable[np.ndarray], cap: int) -> Iterator[np.ndarray]:
-        """Induce the large suffixes upwards from the valleys, then the small ones downwards."""
+def _pivot_step(limit: int) -> int:
+    return max(limit // 2, 1)
 
-        def large_or_last(tuples: np.ndarray) -> np.ndarray:
-            at = tuples >> PREFIX_BITS
-            return tuples[~self.small[at] | (at == len(self.text) - 1)]
-
-        large = map(large_or_last, self._scan(valleys, cap, direction=1))
-        return self._reversed(self._scan(self._reversed(large), cap, direction=-1))
-
-    def _reversed(self, scan: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        whole, carried = self.scratch.collect(scan, len(self.text))[::-1], 0
-        for part in self.scratch.batches(len(whole)):
-            common = whole[part] & LONGEST_PREFIX
-            yield whole[part] - common + np.append(carried, common[:-1])
-            carried = common[-1]
-
-    def _scan(self, given: Iterable[np.ndarray], cap: int, direction: int) -> Iterator[np.ndarray]:
-        """The given suffixes in scan order, merged with all that they induce."""
-        text, batch = self.text, self.scratch.batch
-        bounds = self.bounds if direction > 0 else 1 - self.bounds[::-1]
-        seeds, queue = (SuffixQueue(bounds, len(text), self.scratch) for _ in range(2))
-        for tuples in given:
-            keys = direction * text[tuples >> PREFIX_BITS]
-            order = _stable_order(keys)
-            seeds.push(keys[order], tuples[order])
-
-        for bucket in range(len(bounds) - 1):
-            previous = None
-            while queue.holds(bucket) or seeds.holds(bucket):
-                tuples = queue.pop(bucket, batch)
-                settled_below = bounds[bucket]
-                if not queue.holds(bucket):
-                    settled_below = bounds[bucket + 1]
-                    own_seeds = seeds.pop(bucket, batch)
-                    tuples = self._arrange(tuples, own_seeds, direction, settled_below)
-                at = tuples >> PREFIX_BITS
-                if cap:
-                    self._measure_seams(tuples, at, previous, cap)
-                yield tuples
-                previous = at[-1]
-                self._push_predecessors(queue, tuples, cap, direction, settled_below)
-
-    def _push_predecessors(
-        self, queue: SuffixQueue, tuples: np.ndarray, cap: int, direction: int, settled_below: int
-    ) -> None:
-        """Two suffixes that start alike share one symbol more than the two that induce them."""
-        before = (tuples >> PREFIX_BITS) - 1
-        sources = np.flatnonzero((self.small[before] == (direction < 0)) & (before >= 0))
-        keys = direction * self.text[before[sources]]
-        order = _stable_order(keys)[np.count_nonzero(keys < settled_below) :]
-        sources, keys = sources[order], keys[order]
-        induced = before[sources] << PREFIX_BITS
-        if cap:
-            alike = np.flatnonzero(keys[1:] == keys[:-1])
-            common = _range_minima(tuples.astype(np.uint16), sources[alike] + 1, sources[alike + 1])
-            induced[alike + 1] |= np.minimum(common, cap - 1) + 1
-        queue.push(keys, induced)
-
-    def _arrange(
-        self, arrived: np.ndarray, seeds: np.ndarray, direction: int, bucket_end: int
-    ) -> np.ndarray:
-        """Order a bucket's last tuples together with the chains that they induce inside it.
-
-        For each symbol, arrivals come first, then chain members, then seeds. Chain members follow
-        the order of the suffixes that induce them, which doubling settles even for very long runs.
-        """
-        heads = np.concatenate([arrived, seeds])
-        at = heads >> PREFIX_BITS
-
-        def stays(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
-            before = np.maximum(at[rows] - 1 - steps, 0)
-            is_induced = self.small[before] == (direction < 0)
-            return is_induced & (direction * self.text[before] < bucket_end)
-
-        lengths = _streaks(stays, at) + 1
-        firsts, at = offsets_of(lengths)[:-1], -ranges(-at, lengths)
-        tuples = at << PREFIX_BITS
-        tuples[firsts] = heads
-        keys = 3 * direction * self.text[at].astype(np.int64)
-        keys[firsts[: len(arrived)]] -= 1
-        keys[firsts[len(arrived) :]] += 1
-        order = _stable_order(keys)
-        if len(tuples) > len(heads):
-            _order_chains(order, keys)
-        return tuples[order]
-
-    def _measure_seams(
-        self, tuples: np.ndarray, at: np.ndarray, previous: int | None, cap: int
-    ) -> None:
-        """Compare directly where a tuple carries nothing: its neighbour came another way."""
-        seams = np.flatnonzero(tuples.astype(np.uint16) == 0)[int(previous is None) :]
-        before = np.where(seams > 0, at[seams - 1], previous or 0)
-        tuples[seams] |= self._common(before, at[seams], np.full(len(seams), cap))
 
-    def _common(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        def equal(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
-            symbols = self.text.take(left[rows] + steps, mode="clip")
-            return symbols == self.text.take(right[rows] + steps, mode="clip")
+def _bounds(pivots: np.ndarray, alphabet: int) -> np.ndarray:
+    """Buckets from every so-manyth of the sorted symbols. One that comes twice gets its own."""
+    return np.unique(np.concatenate([[0, alphabet], pivots, pivots[~run_starts(pivots)] + 1]))
 
-        return _streaks(equal, limits)
 
+def _packed_windows(symbols: np.ndarray, width: int) -> np.ndarray:
+    """Every stretch of ``width`` symbols as one opaque value."""
+    symbols, size = np.ascontiguousarray(symbols), symbols.itemsize
+    return np.ndarray(len(symbols) - width + 1, f"V{width * size}", symbols, strides=(size,))
 
-def _order_chains(order: np.ndarray, keys: np.ndarray) -> None:
-    """Break the ties among chain members, each of which was induced by the item just before it."""
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    slots = np.flatnonzero(keys[order] % 3 == 0)
-    groups, step = keys[order[slots]], 1
-    while len(slots):
-        is_first = run_starts(groups)
-        rank[order[slots]] = np.maximum.accumulate(slots * is_first)
-        slots = slots[~(is_first & np.append(is_first[1:], True))]
-        items = order[slots]
-        groups = rank[items] * len(order) + rank[items - step]
-        refined = np.argsort(groups)
-        order[slots], groups, step = items[refined], groups[refined], 2 * step
-
-
-def _streaks(
-    holds: Callable[[np.ndarray, np.ndarray], np.ndarray], limits: np.ndarray
-) -> np.ndarray:
-    """For how many steps from 0 a test holds for each row, trying ever more steps at a time."""
-    lengths = np.zeros(len(limits), np.int64)
-    rows, done = np.flatnonzero(limits > 0), 0
-    while len(rows):
-        width = max(1, min(done, 4 * BATCH_ITEMS // len(rows)))
-        held = holds(rows, np.arange(done, done + width)[:, None])
-        gained = held[0] if width == 1 else np.logical_and.accumulate(held).sum(axis=0)
-        lengths[rows] = done + gained
-        done += width
-        rows = rows[gained == width]
-        rows = rows[limits[rows] > done]
-    return np.minimum(lengths, limits)
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Concatenate records as bytes, which NumPy would do one field after another."""
+    if len(parts) == 1:
+        return parts[0]
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
+def _leading(truths: np.ndarray) -> np.ndarray:
+    """How many values at the start of each row are true."""
+    first_false = truths.argmin(axis=-1)
+    return np.where(truths[..., 0] & (first_false == 0), truths.shape[-1], first_false)
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
@@ -317,13 +444,3 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) ->
         np.minimum(table[level, :-width], table[level, width:], out=table[level + 1, :-width])
     rows = levels * np.int64(len(values))
     return np.minimum(table.take(rows + firsts), table.take(rows + lasts + 1 - (1 << levels)))
-
-
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    if not (keys[1:] < keys[:-1]).any():
-        return np.arange(len(keys))
-    keys = keys - keys.min()
-    if keys.max() < 256:
-        return np.argsort(keys.astype(np.uint8), kind="stable")
-    bits = len(keys).bit_length()
-    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & (2**bits - 1)

@@ -8,8 +8,18 @@ import os
 import pickle
 import tempfile
 import weakref
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import Any, BinaryIO
 
+import numpy as np
+from numpy.typing import DTypeLike
+
+from kpiloom.llm.arrays import stable_order
+
+REQUEST = np.dtype([("index", np.int64), ("ticket", np.int64)])
+
 
 def scratch_file(owner: object) -> BinaryIO:
     """A nameless file that lasts as long as its owner."""
@@ -37,3 +47,127 @@ class Spool:
         offset = self._offsets[index]
         self._file.seek(offset)
         return pickle.load(self._file)
+
+
+class Tape:
+    """Records of one size that are appended in order and read by position, never memory-mapped."""
+
+    def __init__(self, dtype: DTypeLike, parts: Iterable[np.ndarray] = ()):
+        self.dtype, self._size, self._file = np.dtype(dtype), 0, scratch_file(self)
+        for part in parts:
+            self.append(part)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def append(self, records: np.ndarray) -> None:
+        self._file.write(np.ascontiguousarray(records, self.dtype).view(np.uint8))
+        self._file.flush()
+        self._size += len(records)
+
+    def read(self, start: int, stop: int) -> np.ndarray:
+        """A stretch of records, with zeros where it reaches beyond either end."""
+        records = np.zeros(stop - start, self.dtype)
+        self.read_into(records[max(-start, 0) :].view(np.uint8), max(start, 0))
+        return records
+
+    def read_into(self, buffer: np.ndarray | memoryview, start: int) -> None:
+        os.preadv(self._file.fileno(), [buffer], start * self.dtype.itemsize)
+
+    def windows(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """A row of ``width`` records from each start. Every one costs a read, so keep them few."""
+        rows = np.zeros((len(starts), width), self.dtype)
+        for row, start in zip(rows, starts.tolist()):
+            self.read_into(row if start >= 0 else row[-start:], max(start, 0))
+        return rows
+
+
+class RunQueue:
+    """A monotone priority queue of sorted runs on disk, with a bucket between every two bounds.
+
+    Each push writes one run. Memory holds only where each bucket's parts of the runs lie, and a
+    bucket gives its records back first in, first out.
+    """
+
+    def __init__(self, dtype: DTypeLike, bounds: np.ndarray):
+        self._bounds, self._tape = bounds, Tape(dtype)
+        self._parts = [array("q") for _ in bounds[1:]]
+
+    def push(self, ascending_keys: np.ndarray, records: np.ndarray) -> None:
+        self._write(ascending_keys.searchsorted(self._bounds), records)
+
+    def deal(self, buckets: np.ndarray, records: np.ndarray) -> None:
+        """Push records that come in any order of their buckets."""
+        order = stable_order(buckets)
+        self._write(buckets[order].searchsorted(np.arange(len(self._bounds))), records.take(order))
+
+    def size(self, bucket: int) -> int:
+        return sum(self._parts[bucket][1::2]) - sum(self._parts[bucket][::2])
+
+    def drain(self, bucket: int, limit: int, backwards: bool = False) -> Iterator[np.ndarray]:
+        """What a bucket holds now, ``limit`` records at a time. It may be refilled meanwhile."""
+        left, parts, width = self.size(bucket), self._parts[bucket], self._tape.dtype.itemsize
+        self._parts[bucket] = array("q")
+        waiting = list(zip(parts[::2], parts[1::2]))[:: 1 if backwards else -1]
+        while room := min(left, limit):
+            records, left = np.empty(room, self._tape.dtype), left - room
+            buffer = memoryview(records.view(np.uint8))
+            while room:
+                start, stop = waiting.pop()
+                if stop - start > room:
+                    cut = stop - room if backwards else start + room
+                    waiting.append((start, cut) if backwards else (cut, stop))
+                    start, stop = (cut, stop) if backwards else (start, cut)
+                at = room - (stop - start) if backwards else len(records) - room
+                self._tape.read_into(buffer[at * width : (at + stop - start) * width], start)
+                room -= stop - start
+            yield records.take(np.arange(len(records))[::-1]) if backwards else records
+
+    def _write(self, cuts: np.ndarray, records: np.ndarray) -> None:
+        filled, cuts = np.flatnonzero(np.diff(cuts)).tolist(), (cuts + len(self._tape)).tolist()
+        for bucket in filled:
+            self._parts[bucket].extend(cuts[bucket : bucket + 2])
+        self._tape.append(records)
+
+
+def block_edges(size: int, limit: int) -> np.ndarray:
+    """Where blocks of ``limit`` items start, followed by the total."""
+    return np.append(np.arange(0, size, limit), size)
+
+
+def in_key_order(
+    keyed: Iterable[tuple[np.ndarray, np.ndarray]], dtype: DTypeLike, keys_below: int, limit: int
+) -> Iterator[np.ndarray]:
+    """Records sorted by their distinct keys: one batch for every ``limit`` possible keys in use."""
+    edges = block_edges(keys_below, limit)
+    all_keys, all_records = RunQueue(np.int64, edges), RunQueue(dtype, edges)
+    for keys, records in keyed:
+        if (keys[1:] < keys[:-1]).any():
+            order = stable_order(keys // limit)
+            keys, records = keys[order], records.take(order)
+        all_keys.push(keys, keys)
+        all_records.push(keys, records)
+    for block, (start, stop) in enumerate(pairwise(edges)):
+        for keys, records in zip(all_keys.drain(block, limit), all_records.drain(block, limit)):
+            places = np.full(stop - start, -1)
+            places[keys - start] = np.arange(len(keys))
+            yield records.take(places[places >= 0])
+
+
+def gather(table: Tape, indexes: Iterable[np.ndarray], limit: int) -> Iterator[np.ndarray]:
+    """The records at some indexes in batches of ``limit``, from one pass over the table."""
+    edges, tickets = block_edges(len(table), limit), 0
+    asked = RunQueue(REQUEST, edges)
+    for wanted in indexes:
+        requests = np.empty(len(wanted), REQUEST)
+        requests["index"], requests["ticket"] = wanted, np.arange(tickets, tickets + len(wanted))
+        asked.deal(wanted // limit, requests)
+        tickets += len(wanted)
+
+    def answers() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for block, (start, stop) in enumerate(pairwise(edges)):
+            records = table.read(start, stop)
+            for requests in asked.drain(block, limit):
+                yield requests["ticket"], records.take(requests["index"] - start)
+
+    return in_key_order(answers(), table.dtype, tickets, limit)

@@ -4,14 +4,14 @@ A *window* is a string of the least length that counts as a repeat. Its *anchor*
 hash of the shorter strings in it, so equal windows have equal anchors. A window whose anchor occurs
 once is unique. The others are cut out as passages and gathered in the *cell* of the first document
 with that anchor. Cells are packed into shards, and a shard's suffix array and common prefixes show
-which windows repeat.
+which windows repeat. A shard lies on disk from start to end, and is read back a page at a time.
 
 A cell larger than a shard is sorted in blocks. Each block then deals the digests of its distinct
 windows into a few packed lists, and matching lists are merged to find repeats across blocks.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,7 @@ from kpiloom.llm.arrays import (
 )
 from kpiloom.llm.documents import KEY_TYPE, document_key, id_of, whole_text
 from kpiloom.llm.induced_sort import LONGEST_PREFIX, sort_suffixes
+from kpiloom.llm.spill import RunQueue, Spool, Tape
 from kpiloom.llm.workspace import Workspace
 
 ANCHORS = f"key {KEY_TYPE}, start long, stop long, anchor long, recurs boolean"
@@ -42,6 +43,8 @@ REMAINS = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long
 TEXT_BYTES_AT_ONCE = 2**22
 WINDOWS_AT_ONCE = 2**15
 SHARDS_PER_TASK = 2
+# UTF-8 never uses this byte, so a window that crosses it equals none inside a passage.
+SEPARATOR = b"\xff"
 LISTS_PER_BLOCK = 8
 LISTED_WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("passage", "<i8"), ("start", "<i4")])
 
@@ -56,7 +59,7 @@ class _Passage(NamedTuple):
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**21, memory_items: int = 2**21
+    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**21, memory_items: int = 2**16
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the removed byte ``spans`` and the ``kept`` bytes.
 
@@ -64,14 +67,17 @@ def remove_repeats(
     own included. All occurrences go, overlapping ones too, and matches never cross texts. Spans are
     maximal, ascending and end before ``stop``; they may cut a character in two.
 
-    Null is the empty text. Every row is a text of its own, so repeated rows erase each other. Ids
-    are passed through and other columns are ignored. A task sorts about ``shard_bytes`` at a time,
-    and keeps arrays of over ``memory_items`` on disk; neither affects the result.
+    Null is the empty text, and invalid UTF-8 is first replaced. Every row is a text of its own, so
+    repeated rows erase each other. Ids are passed through and other columns are ignored.
+
+    A task sorts up to about ``shard_bytes`` at a time, on sixty times as much disk, and holds a few
+    batches of ``memory_items`` in memory however large the shard is. Neither affects the result.
     """
     if not 0 < min_bytes <= LONGEST_PREFIX:
         raise ValueError(f"min_bytes must be between 1 and {LONGEST_PREFIX}")
     work = Workspace(docs.sparkSession, "suffix-dedup")
-    texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
+    text = F.make_valid_utf8(whole_text()).cast("binary")
+    texts = docs.select(document_key().alias("key"), text.alias("text"))
     passages = _suspect_passages(work, texts, min_bytes)
     repeats = _repeats_in(work, passages, min_bytes, shard_bytes, memory_items)
     span = F.expr("struct(offset + start AS start, offset + stop AS stop)")
@@ -88,32 +94,49 @@ def remove_repeats(
     )
 
 
-def repeated_windows(
-    texts: list[bytes], copies: list[int], width: int, memory_items: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the joined texts: does a repeated window start there, and a first of a kind?
-
-    Suffixes that share a window are neighbours in the suffix array. Those too near the end of their
-    text take no part, and a text counts as often as it has ``copies``.
-    """
-    lengths = np.array([len(text) for text in texts])
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    weights = np.repeat(np.minimum(copies, 2).astype(np.uint8), lengths)
-    tails = np.minimum(lengths, width - 1)
-    weights[ranges(np.cumsum(lengths) - tails, tails)] = 0
-
-    is_repeated, is_first = weights > 1, np.zeros(len(data), bool)
-    kinds_so_far, last_kind, last_start = 0, -1, 0
-    for starts, common in sort_suffixes(data, width, memory_items):
-        kinds = kinds_so_far + np.cumsum(common < width)
-        kinds_so_far += np.count_nonzero(common < width)
-        whole = weights[starts] > 0
-        starts, kinds = np.append(last_start, starts[whole]), np.append(last_kind, kinds[whole])
-        same = kinds[1:] == kinds[:-1]
-        is_repeated[starts[1:][same]] = is_repeated[starts[:-1][same]] = True
-        is_first[starts[1:][~same]] = True
-        last_kind, last_start = kinds[-1], starts[-1]
-    return is_repeated, is_first
+class _Shard:
+    """Passages on disk: their texts end to end for the sort, and in pages for what follows it."""
+
+    def __init__(self, memory_items: int):
+        self.size, self._memory_items = 0, memory_items
+        self._text, self._pages, self._edges, self._open_page = Tape(np.uint8), Spool(), [0], []
+
+    def add(self, passage: _Passage) -> None:
+        self._open_page.append(tuple(passage))
+        self.size += len(passage.text) + len(SEPARATOR)
+        if self.size - len(self._text) >= self._memory_items:
+            self._close_page()
+
+    def findings(self, width: int) -> Iterator[pa.RecordBatch]:
+        self._close_page()
+        marks = self._marks(width)
+        for number, (start, stop) in enumerate(pairwise(self._edges)):
+            has_twin = np.zeros((stop - start, 2), bool)
+            for batch in marks.drain(number, self._memory_items):
+                has_twin.ravel()[batch - 2 * start] = True
+            yield from _findings([*map(_Passage._make, self._pages[number])], *has_twin.T, width)
+
+    def _close_page(self) -> None:
+        if self._open_page:
+            joined = SEPARATOR.join([*(text for *_, text in self._open_page), b""])
+            self._text.append(np.frombuffer(joined, np.uint8))
+            self._pages.append(self._open_page)
+            self._edges.append(self.size)
+            self._open_page = []
+
+    def _marks(self, width: int) -> RunQueue:
+        """By page, the windows that have an equal neighbour in the suffix array.
+
+        A mark is twice the position, plus one if that neighbour comes first.
+        """
+        edges, last = np.array(self._edges), 0
+        marks = RunQueue(np.int64, edges)
+        for starts, common in sort_suffixes(self._text, width, self._memory_items):
+            twins = np.flatnonzero(common >= width)
+            found = np.sort(np.append(2 * np.append(last, starts)[twins], 2 * starts[twins] + 1))
+            marks.push(found >> 1, found)
+            last = starts[-1]
+        return marks
 
 
 def _suspect_passages(work: Workspace, texts: DataFrame, width: int) -> DataFrame:
@@ -148,14 +171,12 @@ def _repeats_in(
         "distinct",
     )
     cells = distinct.groupBy("cell").agg(F.ceil(F.sum("size") / shard_bytes).alias("blocks"))
-    shards = (distinct.agg(F.sum("size")).first()[0] or 0) // shard_bytes
-    tasks = max(shards // SHARDS_PER_TASK, work.spark.sparkContext.defaultParallelism)
     findings = work.save(
         work.attach(distinct, cells.where("blocks > 1"), "split", "cell", "passage", how="left")
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
         .select("cell", "block", "blocks", "passage", "copies", "text")
-        .repartition(tasks, "cell", "block")
+        .repartition(_sort_tasks(distinct, shard_bytes), "cell", "block")
         .sortWithinPartitions("cell", "block")
         .mapInArrow(lambda rows: _sort_shards(rows, width, shard_bytes, memory_items), FINDINGS),
         "findings",
@@ -174,6 +195,11 @@ def _repeats_in(
     )
 
 
+def _sort_tasks(passages: DataFrame, shard_bytes: int) -> int:
+    shards = (passages.agg(F.sum("size")).first()[0] or 0) // shard_bytes
+    return max(shards // SHARDS_PER_TASK, passages.sparkSession.sparkContext.defaultParallelism)
+
+
 def _anchor(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """One row for each run of windows with the same anchor, noting if it ``recurs`` in the run."""
     for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
@@ -243,40 +269,40 @@ def _sort_shards(
 ) -> Iterator[pa.RecordBatch]:
     passages = (
         _Passage(*row)
-        for batch in small_batches(batches, TEXT_BYTES_AT_ONCE)
+        for batch in small_batches(batches, memory_items)
         for row in zip(*(column.to_pylist() for column in batch.columns))
     )
-    shard, size = [], 0
+    shard = _Shard(memory_items)
     for _, block in groupby(passages, key=lambda passage: (passage.cell, passage.block)):
-        block = list(block)
-        added = sum(len(passage.text) for passage in block)
-        if shard and size + added > shard_bytes:
-            yield from _findings(shard, width, memory_items)
-            shard, size = [], 0
-        shard += block
-        size += added
-    if shard:
-        yield from _findings(shard, width, memory_items)
-
-
-def _findings(shard: list[_Passage], width: int, memory_items: int) -> Iterator[pa.RecordBatch]:
-    """A shard's repeated spans, and then the lists of distinct windows of its split cells."""
-    *_, numbers, copies, texts = zip(*shard)
-    is_repeated, is_first = repeated_windows(texts, copies, width, memory_items)
-    offsets = offsets_of([len(text) for text in texts])
-    is_edge = np.append(run_starts(is_repeated), True)
-    is_edge[offsets] = True
-    edges = np.flatnonzero(is_edge)
-    runs = np.flatnonzero(is_repeated[edges[:-1]])
-    rows = offsets.searchsorted(edges[runs], "right") - 1
+        if 2 * shard.size >= shard_bytes:
+            yield from shard.findings(width)
+            shard = _Shard(memory_items)
+        for passage in block:
+            shard.add(passage)
+    yield from shard.findings(width)
+
+
+def _findings(
+    page: list[_Passage], precedes_twin: np.ndarray, follows_twin: np.ndarray, width: int
+) -> Iterator[pa.RecordBatch]:
+    """A page's repeated spans, and then the lists of distinct windows of its split cells."""
+    *_, numbers, copies, texts = zip(*page)
+    lengths = np.array([len(text) + len(SEPARATOR) for text in texts])
+    offsets, tails = offsets_of(lengths), np.minimum(lengths, width)
+    is_window = np.ones(offsets[-1], bool)
+    is_window[ranges(offsets[1:] - tails, tails)] = False
+    is_copied = np.repeat(np.array(copies) > 1, lengths)
+    is_repeated = is_window & (precedes_twin | follows_twin | is_copied)
+    starts, stops = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
+    rows = offsets.searchsorted(starts, "right") - 1
     spans = {
         "passage": np.array(numbers)[rows],
-        "start": edges[runs] - offsets[rows],
-        "stop": edges[runs + 1] - offsets[rows] + width - 1,
+        "start": starts - offsets[rows],
+        "stop": stops - offsets[rows] + width - 1,
     }
     yield _padded(spans)
 
-    marked = zip(shard, np.split(is_first, offsets[1:-1]))
+    marked = zip(page, np.split(is_window & ~follows_twin, offsets[1:-1]))
     for (cell, blocks), own in groupby(marked, key=lambda pair: (pair[0].cell, pair[0].blocks)):
         if blocks > 1:
             windows = np.concatenate([_listed(passage, marks, width) for passage, marks in own])

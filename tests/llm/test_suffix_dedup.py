@@ -7,18 +7,24 @@ import re
 import tracemalloc
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kpiloom.llm import jobs
+from kpiloom.llm import jobs, suffix_dedup
 from kpiloom.llm.induced_sort import sort_suffixes
+from kpiloom.llm.spill import RunQueue, Tape, gather
 from kpiloom.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose, stored, with_clashes
 from tests.support import assert_rows
 
+SHORT_PIECES = [b"a", b"b", b"ab", b"cab", b"aaaa", b"\0", b"\xff"]
+# These outlast the symbols that a tuple carries.
+LONG_SLOPES = [b"b" * 40, bytes(range(80, 100)), bytes(range(99, 79, -1)), b"ab" * 12]
+
 
 def brute_force(rows, width):
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
@@ -34,14 +40,15 @@ def brute_force(rows, width):
 
 @settings(deadline=None, max_examples=150)
 @given(
-    st.lists(st.sampled_from([b"a", b"b", b"ab", b"cab", b"aaaa", b"\0", b"\xff"]), min_size=1),
+    st.lists(st.sampled_from(SHORT_PIECES), min_size=1)
+    | st.lists(st.sampled_from(SHORT_PIECES + LONG_SLOPES), min_size=1, max_size=5),
     st.integers(1, 6),
     st.sampled_from([1, 5, 200]),
     st.sampled_from([3, 32, 10**6]),
 )
-def test_suffixes_and_prefixes_are_right_in_memory_and_on_disk(pieces, times, cap, memory_items):
+def test_suffixes_and_prefixes_are_right_whatever_the_memory(pieces, times, cap, memory_items):
     text = b"".join(pieces) * times
-    stretches = sort_suffixes(np.frombuffer(text, np.uint8), cap, memory_items)
+    stretches = sort_suffixes(Tape(np.uint8, [np.frombuffer(text, np.uint8)]), cap, memory_items)
     order, common = (np.concatenate(part).tolist() for part in zip(*stretches))
     assert order == sorted(range(len(text)), key=lambda at: text[at:])
     shared = (os.path.commonprefix([text[a:], text[b:]]) for a, b in pairwise(order))
@@ -50,14 +57,58 @@ def test_suffixes_and_prefixes_are_right_in_memory_and_on_disk(pieces, times, ca
 
 def test_a_text_far_larger_than_the_memory_allowed_is_sorted_within_it():
     data = np.random.default_rng(8).integers(97, 101, 400_000, np.uint8)
+    text = Tape(np.uint8, [data])
     tracemalloc.start()
-    total = sum(int(starts.sum()) for starts, _ in sort_suffixes(data, 50, memory_items=4096))
+    total = sum(int(starts.sum()) for starts, _ in sort_suffixes(text, 50, memory_items=4096))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert total == sum(range(len(data)))
     assert peak < 8 * len(data) * 2 // 3, "less than the suffix array alone would take"
 
 
+def test_a_queue_gives_buckets_back_in_order_and_a_table_is_gathered_in_blocks():
+    queue = RunQueue(np.int64, np.array([0, 10, 20]))
+    for run in ([1, 2, 11, 12], [3, 13], [4, 5, 14]):
+        queue.push(np.array(run), np.array(run))
+    assert [batch.tolist() for batch in queue.drain(0, 2)] == [[1, 2], [3, 4], [5]]
+    assert [batch.tolist() for batch in queue.drain(1, 3, backwards=True)] == [[14, 13, 12], [11]]
+    indexes = np.random.default_rng(0).integers(0, 50, (4, 30))
+    found = gather(Tape(np.int64, [np.arange(50) ** 2]), indexes, limit=7)
+    assert np.concatenate(list(found)).tolist() == (indexes.ravel() ** 2).tolist()
+
+
+def test_a_shard_of_many_times_the_memory_limit_is_sorted_on_disk(spark, monkeypatch, tmp_path):
+    sort_shards, memory_items = suffix_dedup._sort_shards, 4096
+
+    def measured(batches, *settings):
+        """Runs in the task, where it leaves the bytes sorted, written to disk and held at most."""
+
+        def written() -> int:
+            return int(re.search(r"wchar: (\d+)", Path("/proc/self/io").read_text())[1])
+
+        batches, before = list(batches), written()
+        list(sort_shards([batch[:1] for batch in batches], *settings))
+        tracemalloc.start()
+        found = list(sort_shards(batches, *settings))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        size = sum(batch["text"].nbytes for batch in batches)
+        (tmp_path / f"{size}-{written() - before}-{peak}").touch()
+        return iter(found)
+
+    pick = random.Random(11)
+    base = prose(pick, 1500)
+    rows = [(0, base), *((n, edited(pick, base, 25)) for n in range(1, 80))]
+    monkeypatch.setattr(suffix_dedup, "_sort_shards", measured)
+    monkeypatch.setattr(suffix_dedup, "_sort_tasks", lambda *_: 1)
+    found = remove_repeats(documents(spark, rows), 200, 10**8, memory_items)
+    assert_rows(found, brute_force(rows, 200))
+    size, spilled, peak = max([*map(int, file.name.split("-"))] for file in tmp_path.iterdir())
+    assert size > 80 * memory_items
+    assert spilled > 50 * size
+    assert peak < 4 * size, "less than a suffix array of 32-bit positions alone would take"
+
+
 @pytest.mark.parametrize(("width", "shard_bytes"), [(200, 10**6), (40, 700), (3, 10**6)])
 def test_exactly_the_repeated_bytes_go_also_when_cells_are_split(
     spark, as_if_large, width, shard_bytes
