@@ -6,36 +6,42 @@ filters thin the pairs, and the rest are verified on their whole sets. This is P
 Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008), in built-in
 Spark expressions alone.
 
-A line needs only one earlier match to go. Identical lines are therefore reduced to the first, and
-crowds of near copies are settled against their earliest member before the join, which then never
-pairs two settled lines on a common word.
+Identical lines are first reduced to one. The join then only screens them: a line is a *suspect* if it
+has any candidate, or a token whose list is too long to join. Only suspects have their words cut from
+the documents again, which is cheaper than storing the words of all.
 
-Only prefixes and bitmaps are stored. The few lines that have to be verified are cut from their
-documents again, which is cheaper than storing the words of all.
+A line needs only one earlier match to go, so suspects are verified in rounds and retire at their
+first. They meet a small sample of the suspects, then larger ones, then all of them, and are verified
+against their likeliest candidate, then the next few, until they match or have none left.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from itertools import count, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.llm.documents import KEY_TYPE, WHITESPACE, document_key, similarity, whole_row
 from kpiloom.llm.slots import VALUE_BITS, may_be_among, slot_array, slot_bits, slot_of
 from kpiloom.llm.workspace import Workspace
+from kpiloom.operators.joins import JoinPlan, Salting, lookup_join
 
 ORIGIN_TYPE = f"struct<key: {KEY_TYPE}, number: int>"
 # A token is a word's rarity class, twice the binary logarithm of its count, above its hash.
 CLASS_SHIFT = 56
-# Tokens from here on were counted nearly two hundred times, so they may belong to a crowd.
-CROWDED = 15 << CLASS_SHIFT
-SMALLEST_CROWD = 8
+# A token's list is long from about this many lines, judged by one line in so many.
+LONG_LIST, LIST_SAMPLE = 256, 16
+# A task joins a token's lists in tiles of about this many lines from either side.
+TILE = 4096
+# From one round to the next the sample grows by the first factor, and after it the candidates tried.
+SAMPLE_GROWTH, QUOTA_GROWTH = 64, 8
 # From this many words, a second bitmap covers half of them.
 LONG_LINE = 80
 # For every so many words a line's prefix grows by one, and it must share one more with a match.
 WORDS_PER_EXTRA = 64
-# The prefix join runs in this many passes over disjoint tokens, to bound its files on disk.
-PASSES = 2
+FILTERED_ON = ("line", "size", "place", "bitmap", "half_bitmap")
 
 
 def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -47,16 +53,26 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Blank lines stay, and a null text stays null and has no lines. Repeated rows are one document
     and get the same result; rows that share only an id are ordered by a hash of their texts. Other
-    columns are ignored. The texts are read four times, so store any that are dear to compute.
+    columns are ignored. The texts are read three times, so store any that are dear to compute.
     """
     return _cleaned(docs, threshold).select("row.doc_id", "text", "n_lines", "removed")
 
 
-def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All columns, with the texts of ``similar_lines``; rows that lost all their words are gone."""
+def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, min_share: float = 0) -> DataFrame:
+    """All columns, with the texts of ``similar_lines``.
+
+    A row goes if it lost all its words, or if under ``min_share`` of its bytes are left.
+    """
     had_no_words = F.coalesce(_is_blank(F.col("row.text")), F.lit(True))
     cleaned = _cleaned(docs, threshold).where(F.isnotnull("kept") | had_no_words)
-    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+    least = min_share * F.zeroifnull(F.octet_length("row.text"))
+    # A plain filter would be pushed beneath the text, and would rebuild it a second time.
+    enough = F.filter(F.array("text"), lambda text: F.zeroifnull(F.octet_length(text)) >= least)
+    return (
+        cleaned.select("row", F.explode(enough).alias("text"))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
+        .select("row.*")
+    )
 
 
 def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
@@ -177,105 +193,166 @@ def _later_matches(
     work: Workspace, docs: DataFrame, profiles: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """The distinct lines that are similar to an earlier one, with their origins."""
-
-    def verify(pairs: DataFrame, name: str) -> DataFrame:
-        ends = work.save(_ends(pairs), f"{name}-ends")
-        wanted = work.save(_origins(profiles, ends.select("line")), f"{name}-origins")
-        fetched = _fetch_words(docs, wanted).join(ends, "line")
-        return work.save(_verified(fetched, threshold), f"{name}-matches")
-
-    settled = verify(_crowd_pairs(work, profiles, threshold), "crowd")
-    flagged = _flag_settled(work, profiles, settled.select("line"))
-    passes = (
-        work.save(_prefix_pairs(flagged, threshold, turn), f"pairs-{turn}")
-        for turn in range(PASSES)
-    )
-    candidates = (
-        reduce(DataFrame.union, passes)
-        .groupBy("one", "other", "extra")
-        .agg(F.sum("count").alias("shared"))
-        .where("shared > extra")
+    long_lists = work.save(_long_lists(profiles, threshold), "long-lists")
+    longest = long_lists.agg(F.max("lines")).first()[0] or 0
+    suspects = _suspects(work, profiles, long_lists.select("token"), threshold)
+    words = work.save(_fetch_words(docs, suspects.select("line", "origin")), "words")
+
+    probes, matches = suspects, []
+    for step, (thinning, tried, quota) in enumerate(_rounds(longest)):
+        x, y = _token_lists(probes, suspects.where(_is_sampled(thinning)), threshold)
+        if tried:
+            y = y.where(may_be_among("list", x.select("list")))
+        if longest > TILE:
+            x, y = _tiled(work, x, y, f"tiles-{step}")
+        ranked = _ranked_pairs(x, y, threshold).where(F.col("rank").between(tried + 1, quota + 1))
+        pairs = work.save(ranked, f"pairs-{step}")
+        found = _verified(pairs.where(F.col("rank") <= quota), words, threshold)
+        matches.append(work.save(found, f"matches-{step}"))
+        if thinning == 1:
+            probes = probes.join(pairs.where(F.col("rank") > quota), "line", "semi")
+        probes = work.save(probes.join(matches[-1], "line", "anti"), f"open-{step}")
+        work.discard(f"pairs-{step}", f"open-{step - 1}")
+        if probes.isEmpty():
+            return reduce(DataFrame.union, matches)
+
+
+def _rounds(longest_list: int) -> Iterator[tuple[int, int, int]]:
+    """One in how many suspects a line meets, the candidates it has tried, and how far it goes."""
+    thinnings = [1]
+    while longest_list > LONG_LIST * thinnings[-1]:
+        thinnings.append(thinnings[-1] * SAMPLE_GROWTH)
+    for thinning in reversed(thinnings):
+        yield thinning, 0, 1
+    for tried, quota in pairwise(QUOTA_GROWTH**power for power in count()):
+        yield 1, tried, quota
+
+
+def _entries(profiles: DataFrame) -> DataFrame:
+    return profiles.select("*", F.posexplode("prefix").alias("place", "token"))
+
+
+def _is_sampled(one_in: int) -> Column:
+    return F.xxhash64("origin") % one_in == 0
+
+
+def _long_lists(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The tokens that would pair a line with very many others, or fill a tile on their own."""
+    listed, probing = (LIST_SAMPLE * n for n in (F.count_if(_is_indexed(threshold)), F.count("*")))
+    return (
+        _entries(profiles.where(_is_sampled(LIST_SAMPLE)))
+        .groupBy("token")
+        .agg(listed.alias("listed"), probing.alias("lines"))
+        .where((F.col("listed") >= LONG_LIST) | (F.col("lines") > TILE))
     )
-    return settled.union(verify(candidates, "prefix"))
 
 
-def _crowd_pairs(work: Workspace, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair lines with the earliest line that has the same two crowded tokens in succession."""
-    profile = F.struct("origin", "line", "size", "bitmap", "half_bitmap").alias("x")
-    members = (
-        profiles.select("*", F.posexplode("prefix").alias("place", "token"))
-        .where((F.col("token") >= CROWDED) & _is_indexed(threshold))
-        .select(F.xxhash64("token", F.get("prefix", F.col("place") + 1)).alias("crowd"), profile)
-    )
-    sizes = members.groupBy("crowd").count()
-    large = work.save(sizes.where(F.col("count") >= SMALLEST_CROWD).select("crowd"), "crowds")
-    members = members.where(may_be_among("crowd", large))
-    earliest = members.groupBy("crowd").agg(F.min("x").alias("y"), F.count("*").alias("n"))
-    earliest = earliest.where(F.col("n") >= SMALLEST_CROWD).drop("n")
+def _suspects(
+    work: Workspace, profiles: DataFrame, long_tokens: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The profiles of the lines that have a long token, or a candidate on the other lists.
+
+    Those lists are joined in two passes, for shorter and for longer lines, to halve their files.
+    """
+    is_long = may_be_among("token", long_tokens, keys_per_slot=0.25, bits_per_key=3)
+    entries, size = _entries(profiles), F.col("size")
+    found = [work.save(entries.where(is_long).select("line").distinct(), "crowded")]
+    middle = int(profiles.agg(F.percentile("size", 0.5, size)).first()[0] or 0)
+    need, of = threshold.as_integer_ratio()
+    passes = [(size * need <= middle * of, size <= middle), (size > middle, size > middle)]
+    for turn, (probes, is_listed) in enumerate(passes):
+        x = entries.where(probes & ~is_long)
+        y = entries.where(is_listed & _is_indexed(threshold) & ~is_long)
+        found.append(work.save(_screened(x, y, threshold), f"screened-{turn}"))
+    lines = reduce(DataFrame.union, found)
+    likely = profiles.where(may_be_among("line", lines))
+    return work.save(likely.join(lines, "line", "semi"), "suspects")
+
+
+def _screened(x: DataFrame, y: DataFrame, threshold: Fraction) -> DataFrame:
+    """Both lines of every pair in which ``x`` shares enough tokens with a ``y`` that is no longer."""
+    is_shorter = F.expr("y.size < x.size OR y.size = x.size AND y.line < x.line")
+    x, y = (side.select("token", *FILTERED_ON) for side in (x, y))
     return (
-        work.attach(members, earliest, "earliest", "crowd", spread="x.line")
-        .where((F.col("x.line") != F.col("y.line")) & _may_match(threshold))
-        .selectExpr("x.line AS one", "y.line AS other")
+        x.alias("x")
+        .join(y.alias("y").hint("merge"), "token")
+        .where(is_shorter & _may_match(threshold))
+        .groupBy(F.col("x.line").alias("one"), F.col("y.line").alias("other"), _pair_extra())
+        .count()
+        .where("count > extra")
+        .select(F.explode(F.array("one", "other")).alias("line"))
         .distinct()
     )
 
 
-def _flag_settled(work: Workspace, profiles: DataFrame, settled: DataFrame) -> DataFrame:
-    """Every profile with whether it is ``settled``; only those that may be are shuffled."""
-    in_doubt = may_be_among("line", settled)
-    flags = settled.withColumn("settled", F.lit(True))
-    checked = profiles.where(in_doubt).join(flags, "line", "left").fillna({"settled": False})
-    checked = work.save(checked, "checked")
-    return profiles.where(~in_doubt).withColumn("settled", F.lit(False)).unionByName(checked)
+def _token_lists(
+    probes: DataFrame, listed: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of both sides by ``list``. Two only meet if one of them is an indexed one.
 
+    So a token has a list of all its entries, and under its negative one of the indexed ones alone.
+    """
+    token, is_indexed = F.col("token"), _is_indexed(threshold)
+    probed = F.when(is_indexed, token).otherwise(-token)
+    joined = F.explode(F.when(is_indexed, F.array(token, -token)).otherwise(F.array(token)))
+    x = _entries(probes).select(probed.alias("list"), "origin", *FILTERED_ON)
+    return x, _entries(listed).select(joined.alias("list"), "origin", *FILTERED_ON)
+
+
+def _tiled(work: Workspace, x: DataFrame, y: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Cut both sides of each hot list into strips, and make a list of every two that cross."""
+    sides = x.selectExpr("list", "true AS probes").union(y.selectExpr("list", "false"))
+    strips = (F.expr(f"greatest(ceil(count_if({s}) / {TILE}), 1)") for s in ("probes", "!probes"))
+    grids = sides.groupBy("list").agg(*strips).toDF("list", "rows", "columns")
+    grids = work.save(grids.where("rows * columns > 1"), name)
+    if grids.isEmpty():
+        return x, y
+
+    def copies(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup_join(side, grids, ["list"], "left", spread="line")
+            .withColumn(own, F.pmod(F.xxhash64("line"), F.col(own)))
+            .withColumn(other, F.explode_outer(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn("list", F.xxhash64("list", "rows", "columns"))
+            .select(side.columns)
+        )
 
-def _prefix_pairs(profiles: DataFrame, threshold: Fraction, turn: int) -> DataFrame:
-    """How many prefix tokens of this pass each line ``x`` shares with a line ``y`` no longer.
+    return copies(x, "rows", "columns"), copies(y, "columns", "rows")
 
-    A crowded token has a second list of only the unsettled lines, which settled lines probe.
-    """
-    need, of = threshold.as_integer_ratio()
-    token, is_crowded = F.col("token"), F.col("token") >= CROWDED
-    entries = profiles.select("*", F.posexplode("prefix").alias("place", "token"))
-    entries = entries.where(token % PASSES == turn)
-    columns = ["line", "size", "place", "bitmap", "half_bitmap"]
-    probed = F.when(is_crowded & F.col("settled"), -token).otherwise(token)
-    is_open = is_crowded & ~F.col("settled")
-    listed = F.when(is_open, F.array(token, -token)).otherwise(F.array(token))
-    x = entries.select(probed.alias("list"), *columns).alias("x")
-    y = entries.where(_is_indexed(threshold)).select(F.explode(listed).alias("list"), *columns)
 
-    is_shorter = F.expr("y.size < x.size OR y.size = x.size AND y.line < x.line")
-    extra = _extra(F.col("y.size"))
-    reach = F.expr("least(x.size - x.place, y.size - y.place)") + extra
-    is_early_enough = reach * (need + of) >= F.expr("x.size + y.size") * need
+def _ranked_pairs(x: DataFrame, y: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each probing ``line`` with every earlier candidate, by the ``rank`` of their bitmaps' match."""
+    ends = F.col("x.line").alias("line"), F.col("y.line").alias("other")
+    likeliest = Window.partitionBy("line").orderBy("differing", "other")
     return (
-        x.join(y.alias("y").hint("merge"), "list")
-        .where(is_shorter & _may_match(threshold) & is_early_enough)
-        .groupBy(F.col("x.line").alias("one"), F.col("y.line").alias("other"), extra.alias("extra"))
+        x.alias("x")
+        .join(y.alias("y").hint("merge"), "list")
+        .where(_may_match(threshold) & (F.col("y.origin") < F.col("x.origin")))
+        .groupBy(*ends, _differing_bits().alias("differing"), _pair_extra())
         .count()
+        .where("count > extra")
+        .select("line", "other", F.row_number().over(likeliest).alias("rank"))
     )
 
 
 def _may_match(threshold: Fraction) -> Column:
-    """The length and bitmap filters: each differing bit shows a word that only one line has."""
+    """The length, bitmap and position filters on the entries ``x`` and ``y`` of one token."""
     need, of = threshold.as_integer_ratio()
-    whole, half = (F.expr(f"x.{name} ^ y.{name}") for name in ("bitmap", "half_bitmap"))
-    differing = F.nvl(F.bit_count(half) + F.bit_count(half.bitwiseXOR(whole)), F.bit_count(whole))
-    allowed = F.expr("x.size + y.size") * (of - need)
-    lengths_agree = F.expr("abs(x.size - y.size)") * (of + need) <= allowed
-    return lengths_agree & (differing * (of + need) <= allowed)
+    both = F.expr("x.size + y.size")
+    lengths_agree = F.expr("abs(x.size - y.size)") * (of + need) <= both * (of - need)
+    bitmaps_agree = _differing_bits() * (of + need) <= both * (of - need)
+    reach = F.expr("least(x.size - x.place, y.size - y.place)") + _pair_extra()
+    return lengths_agree & bitmaps_agree & (reach * (of + need) >= both * need)
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    """Each pair twice, once for either ``line``, so that one join fetches both."""
-    return pairs.select("one", "other", F.explode(F.array("one", "other")).alias("line"))
+def _differing_bits() -> Column:
+    """Each bit in which two bitmaps differ shows a word that only one of the lines has."""
+    whole, half = (F.expr(f"x.{name} ^ y.{name}") for name in ("bitmap", "half_bitmap"))
+    return F.nvl(F.bit_count(half) + F.bit_count(half.bitwiseXOR(whole)), F.bit_count(whole))
 
 
-def _origins(profiles: DataFrame, lines: DataFrame) -> DataFrame:
-    """Where each of some lines occurs first."""
-    likely = profiles.select("line", "origin").where(may_be_among("line", lines))
-    return likely.join(lines.distinct(), "line", "semi")
+def _pair_extra() -> Column:
+    return _extra(F.least("x.size", "y.size")).alias("extra")
 
 
 def _fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -290,17 +367,22 @@ def _fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _verified(ends: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later ``line`` of every pair whose words really are similar enough."""
+def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
+    """The later ``line`` of every pair whose words really are similar enough.
+
+    A whole crowd may be paired with one earlier line, so the join to those is salted.
+    """
     need, of = threshold.as_integer_ratio()
-    one, other = (F.col("ends")[side]["words"] for side in (0, 1))
-    common = F.size(F.array_intersect(one, other)).cast("long")
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plan = JoinPlan(broadcast=False, hot_keys=Salting.fit(pairs, "other", partitions).hot_keys)
+    own, others = (words.where(may_be_among("line", pairs.select(end))) for end in ("line", "other"))
+    others = others.selectExpr("line AS other", "words AS theirs")
+    common = F.size(F.array_intersect("words", "theirs")).cast("long")
     return (
-        ends.groupBy("one", "other")
-        .agg(F.collect_list(F.struct("origin", "line", "words")).alias("ends"))
-        .where(common * (need + of) >= (F.size(one).cast("long") + F.size(other)) * need)
-        .select(F.array_max("ends").alias("later"))
-        .select("later.line", "later.origin")
+        lookup_join(pairs, others, ["other"], spread="line", plan=plan)
+        .join(own, "line")
+        .where(common * (need + of) >= (F.size("words").cast("long") + F.size("theirs")) * need)
+        .select("line", "origin")
         .distinct()
     )
 

@@ -4,12 +4,13 @@ An array takes 32 MB at most, however many keys it sums up. Keys that share a sl
 apart, so an array may order rows or thin them before an exact join, but never decides a result.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_BITS, MAX_BITS = 12, 22
 VALUE_BITS = 32
-KEYS_PER_SLOT = 4
 
 
 def slot_bits(slots: int) -> int:
@@ -35,18 +36,23 @@ def slot_array(hashes: DataFrame, bits: int, value: Column) -> DataFrame:
     )
 
 
-def may_be_among(value: Column | str, keys: DataFrame) -> Column:
+def may_be_among(
+    value: Column | str, keys: DataFrame, keys_per_slot: float = 4, bits_per_key: int = 1
+) -> Column:
     """A Bloom filter: true for all keys in a stored column of the same type, and some others."""
 
-    def mark(hashed: Column) -> Column:
-        place = hashed.bitwiseAND(VALUE_BITS - 1).cast("int")
+    def bit(hashed: Column, number: int) -> Column:
+        place = F.shiftright(hashed, 8 * number).bitwiseAND(VALUE_BITS - 1).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
+    def mark(hashed: Column) -> Column:
+        return reduce(lambda a, b: a.bitwiseOR(b), (bit(hashed, n) for n in range(bits_per_key)))
+
     count = keys.count()
     if not count:
         # Spark ends a join with an empty side at once, and would leave the subquery's tasks behind.
         return F.lit(False)
-    bits = slot_bits(count // KEYS_PER_SLOT)
+    bits = slot_bits(int(count / keys_per_slot))
     hashes = keys.select(F.xxhash64(keys[0]).alias("hash"))
     marks = slot_array(hashes, bits, F.bit_or(mark(F.col("hash")))).scalar()
     hashed = F.xxhash64(value)

@@ -2,9 +2,13 @@
 
 import random
 import re
+from array import array
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from kpiloom.llm import jobs, line_dedup
 from kpiloom.llm.line_dedup import drop_similar_lines, similar_lines
 from kpiloom.llm.workspace import Workspace
 from tests.llm.corpus import (
@@ -13,6 +17,7 @@ from tests.llm.corpus import (
     edited,
     is_similar,
     prose,
+    stored,
     with_clashes,
     words_of,
 )
@@ -32,6 +37,29 @@ def brute_force(rows, threshold):
         yield doc_id, text and kept, len(lines), removed
 
 
+def counted_overlaps(rows):
+    """The lines to remove at four fifths, by counting the shared words of all pairs that have any."""
+    sizes, holders = array("i"), defaultdict(lambda: array("i"))
+    for doc_id, text in sorted(rows):
+        removed = []
+        for number, words in enumerate(set(words_of(line)) for line in (text or "").split("\n")):
+            earlier = np.frombuffer(b"".join(holders[word] for word in words), np.int32)
+            shared = np.bincount(earlier, minlength=len(sizes))
+            if words and (9 * shared >= 4 * (len(words) + np.array(sizes))).any():
+                removed.append(number)
+            for word in words:
+                holders[word].append(len(sizes))
+            sizes.append(len(words))
+        yield doc_id, removed
+
+
+def templated(lines: int) -> list[tuple]:
+    pick, fields = random.Random(4), {"desk": 12, "day": 28, "hour": 24, "minute": 60, "topic": 40}
+    fixed = " ".join(f"fixed{number}" for number in range(16))
+    filled = (" ".join(f"{f}{pick.randrange(n)}" for f, n in fields.items()) for _ in range(lines))
+    return [(number, f"{fixed} {values}") for number, values in enumerate(filled)]
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_exactly_the_lines_like_an_earlier_one_go(spark, as_if_large, threshold):
     pick = random.Random(2)
@@ -78,5 +106,26 @@ def test_a_crowd_is_not_expanded_into_pairs_and_no_step_runs_python(spark, monke
     assert "classes" not in plans["profiles"], "the table of counts must not be copied into rows"
 
 
+def test_four_times_the_templated_lines_store_at_most_six_times_the_pairs(spark, stored_rows):
+    sizes, pairs = stored_rows("pairs"), []
+    for lines in (4000, 16_000):
+        similar_lines(documents(spark, templated(lines)))
+        pairs.append(sum(sizes.pop("pairs")))
+    assert pairs[1] <= 6 * pairs[0]
+
+
+def test_hot_lists_are_joined_in_tiles_and_lose_no_match(spark, monkeypatch, stored_rows):
+    monkeypatch.setattr(line_dedup, "TILE", 20)
+    monkeypatch.setattr(line_dedup, "LONG_LIST", 60)
+    rows, sizes = templated(1500), stored_rows("tiles")
+    assert_rows(similar_lines(documents(spark, rows))["doc_id", "removed"], counted_overlaps(rows))
+    assert sizes["tiles"][0] > 0
+
+
+def test_the_report_on_the_stored_documents(spark, sample_dir):
+    found = jobs.deduplicated_lines(spark, sample_dir).select("doc_id", "removed")
+    assert_rows(found, counted_overlaps(stored(sample_dir, "doc_id", "text")))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_similar_lines(documents(spark, [])).isEmpty()
