@@ -12,12 +12,12 @@ STEP_SETTINGS = {
     # Once a step is stored its shuffle files are never read again, so they go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join even when the next operator would reuse its partitioning.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**22
+# Pass these to ``build_session``. Operators only ever fill in those that a session leaves unset.
+SESSION_SETTINGS = {**STEP_SETTINGS, BATCH_BYTES_SETTING: str(BATCH_BYTES)}
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -42,7 +42,7 @@ class Workspace:
     def save(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute rows once, under a name not used before, and read them back."""
         path = (self._folder / name).path
-        with _settings(self.spark, STEP_SETTINGS):
+        with _defaults(self.spark, STEP_SETTINGS):
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -79,12 +79,12 @@ class Workspace:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
