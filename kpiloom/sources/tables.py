@@ -1,12 +1,21 @@
 """Reading input tables from a folder of Parquet tables, or from a database given by JDBC URL."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import logging
+from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from kpiloom.sources.database import Database, is_database_url
+from kpiloom.sources.footers import FileKind, table_kinds
 from kpiloom.sources.schemas import SCHEMAS
 from kpiloom.storage.folders import Location
 
+logger = logging.getLogger(__name__)
+
 # A file stream would otherwise skip a file that arrives with a week-old modification time.
 ANY_AGE = "36500d"
 
@@ -15,52 +24,97 @@ class SchemaError(ValueError):
     """A table does not have the columns declared for it."""
 
 
+class Fault(NamedTuple):
+    """A declared column that one kind of file lacks, or stores in another type."""
+
+    column: str
+    declared: str
+    stored: str | None
+    kind: FileKind
+
+    def __str__(self) -> str:
+        others = f" and {self.kind.files - 1} more" if self.kind.files > 1 else ""
+        found = f"{self.stored or 'missing'} in {self.kind.example}{others}"
+        return f"{self.column} should be {self.declared} but is {found}"
+
+
+@cache
+def declared_schema(table: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[table])
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder, be it one file or a folder of files."""
     return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table in its declared schema, which also spares a job to infer one."""
+    """Read an input table in its declared schema; see ``missing_columns``."""
     if is_database_url(data_dir):
-        return Database(spark, data_dir).read(table).to(StructType.fromDDL(SCHEMAS[table]))
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+        return Database(spark, data_dir).read(table).to(declared_schema(table))
+    rows = spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return with_declared_columns(rows, table, missing_columns(spark, data_dir, table))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read the declared columns that a table really has, in the types that it has them in.
+    """Read the declared columns that all files of a table have, in the type that they all have.
 
-    The declared schema would turn a missing column into nulls and fail on a mistyped one. This way
-    each KPI can tell for itself whether it can be computed.
+    The others are left out and logged, so that each KPI can tell for itself whether it can be
+    computed, and none is computed from just some of the files.
     """
-    stored = spark.read.parquet(table_path(data_dir, table))
-    present = {name.lower() for name in stored.columns}
-    declared = StructType.fromDDL(SCHEMAS[table]).names
-    return stored.select([name for name in declared if name in present])
+    path = table_path(data_dir, table)
+    kinds, usable = table_kinds(spark, path), {each.name: each for each in declared_schema(table)}
+    for fault in _faults(table, kinds):
+        is_uniform = all(kind.types.get(fault.column) == fault.stored for kind in kinds)
+        if is_uniform and (stored := fault.kind.fields.get(fault.column)):
+            usable[fault.column] = StructField(fault.column, stored.dataType)
+        elif usable.pop(fault.column, None):
+            logger.warning("Leaving a column of %s out: %s", table, fault)
+    return spark.read.schema(StructType(list(usable.values()))).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Follow an input table, reading its files as they appear."""
-    path = table_path(data_dir, table)
+    """Follow an input table, reading its files as they appear. Those already there are checked."""
+    path, missing = table_path(data_dir, table), missing_columns(spark, data_dir, table)
     if Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         path = table_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(path)
+    rows = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(path)
+    return with_declared_columns(rows, table, missing)
 
 
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Raise if the stored table lacks a declared column or holds it in another type.
+    """Raise if any file of a table lacks a declared column or holds it in another type."""
+    if faults := list(_faults(table, table_kinds(spark, table_path(data_dir, table)))):
+        raise SchemaError(f"Table {table} does not match its schema: {'; '.join(map(str, faults))}")
+
+
+def missing_columns(spark: SparkSession, data_dir: str, table: str) -> dict[str, Column]:
+    """For each declared column that some file lacks, a stand-in that raises and names the file.
 
-    Reading with a declared schema alone would turn a missing column into nulls.
+    Spark would read nulls there, and a missing breach flag would pass for no breaches. A job that
+    does not use the column is not affected.
     """
-    stored = spark.read.parquet(table_path(data_dir, table))
-    found = {name.lower(): data_type for name, data_type in stored.dtypes}
-    problems = [
-        f"{column.name} should be {column.dataType.simpleString()} "
-        f"but is {found.get(column.name, 'missing')}"
-        for column in StructType.fromDDL(SCHEMAS[table])
-        if found.get(column.name) != column.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaError(f"Table {table} does not match its schema: {'; '.join(problems)}")
+    faults = _faults(table, table_kinds(spark, table_path(data_dir, table)))
+    return {
+        fault.column: F.raise_error(f"In table {table}, {fault}").cast(fault.declared)
+        for fault in faults
+        if fault.stored is None
+    }
+
+
+def with_declared_columns(rows: DataFrame, table: str, missing: dict[str, Column]) -> DataFrame:
+    """Put in the stand-ins of ``missing_columns``, and leave out what only folders are named by."""
+    names = declared_schema(table).names
+    rows = rows if rows.columns == names else rows.select(names)
+    return rows.withColumns(missing) if missing else rows
+
+
+def _faults(table: str, kinds: list[FileKind]) -> Iterator[Fault]:
+    for kind in kinds:
+        types, folders = kind.types, kind.example.partition(f"/{table}.parquet")[2].lower()
+        for column in declared_schema(table):
+            declared, stored = column.dataType.simpleString(), types.get(column.name)
+            if stored != declared and f"/{column.name}=" not in folders:
+                yield Fault(column.name, declared, stored, kind)

@@ -65,6 +65,17 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._file_system.makeQualified(self._hadoop_path).depth()
+
     def names(self) -> list[str]:
         """A folder's sorted entries, without those that Spark hides; none if it is absent."""
         if not self.exists():

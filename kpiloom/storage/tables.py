@@ -114,9 +114,14 @@ class SnapshotTable:
                 self._commit = self._newest_commit()
 
     def replace_buckets(
-        self, rows: DataFrame, bucket: Column, load_id: int | None = None, **properties: int
+        self,
+        rows: DataFrame,
+        bucket: Column,
+        load_id: int | None = None,
+        emptied: Collection[int] = (),
+        **properties: int,
     ) -> None:
-        """Make ``rows`` the content of the buckets they fall in, and keep all other buckets.
+        """Make ``rows`` the content of the buckets they fall in; keep the rest, unless ``emptied``.
 
         Rebalancing gives a bucket as many files as its size calls for, not one for every task.
         """
@@ -124,8 +129,9 @@ class SnapshotTable:
         balanced = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
         balanced.write.parquet(snapshot.path, partitionBy="bucket")
         rewritten = {name: f"{snapshot.name}/{name}" for name in snapshot.names()}
-        folders = self._commit.folders | rewritten
-        self._publish(snapshot, rows, load_id, folders=folders, properties=properties)
+        gone = {f"bucket={number}" for number in emptied}
+        kept = {name: folder for name, folder in self._commit.folders.items() if name not in gone}
+        self._publish(snapshot, rows, load_id, folders=kept | rewritten, properties=properties)
 
     def _newest_commit(self) -> Commit:
         names = self._log.names()
