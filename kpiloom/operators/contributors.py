@@ -10,7 +10,7 @@ from kpiloom.functions.numbers import display
 from kpiloom.functions.text import is_blank
 from kpiloom.model import ROWS, KpiModel
 from kpiloom.operators.joins import lookup_join
-from kpiloom.operators.kpis import by_each, merging, named_value, split_computable, total_up
+from kpiloom.operators.kpis import View, by_each, merging, named_value, split_computable, total_up
 from kpiloom.operators.rankings import top_rows
 from kpiloom.storage.folders import checkpoint
 
@@ -23,7 +23,7 @@ STANDING_COLUMNS = """
 WORD_CHARACTER = r"[\p{L}\p{N}]"
 
 
-def standings(view: DataFrame, model: KpiModel) -> DataFrame:
+def standings(view: View, model: KpiModel) -> DataFrame:
     """Every member that has a value in the ranking of each of a model's topics, from one scan.
 
     Topics are numbered from 0 in their order of precedence. A member has its ``rank`` among so many
@@ -37,14 +37,15 @@ def standings(view: DataFrame, model: KpiModel) -> DataFrame:
         if ranking.name in formulas:
             entry = {"topic": number, "ranking": ranking.name, "metric": model.metric_of(ranking)}
             topics.setdefault(ranking.dimension, []).append(vars(ranking) | entry)
+    needed = [ROWS, *formulas.values()]
+    cells = total_up(view, needed, list(topics))
     if not topics:
-        view, topics = view.limit(0), {view.columns[0]: []}
+        cells, topics = cells.limit(0), {ROWS.name: []}
 
-    needed = [ROWS, *formulas.values()]
     league = Window.partitionBy("topic")
     best_first = league.orderBy(F.expr("if(descending, -value, value)"), F.asc_nulls_last("member"))
     return checkpoint(
-        by_each(total_up(view, needed, list(topics)), list(topics))
+        by_each(cells, list(topics))
         .agg(*merging(needed))
         .select("*", F.inline(look_up(topics, TOPICS_TYPE, "dimension")))
         .withColumns({"value": named_value(formulas, "ranking"), "rows": F.col(ROWS.name)})

@@ -9,16 +9,18 @@ from kpiloom.functions.literals import constant, look_up, quoted
 from kpiloom.functions.numbers import display
 from kpiloom.functions.status import DESCRIPTIVE, classify
 from kpiloom.functions.text import fill_placeholders
-from kpiloom.model import ROWS, Formula, Kpi, KpiModel, Ranking, Total
+from kpiloom.model import ROWS, Formula, Kpi, KpiModel, Ranking
 from kpiloom.operators.kpis import (
     Formulas,
+    View,
+    derive,
     each_metric,
     merging,
     named_value,
     split_computable,
-    totalling,
+    total_up,
 )
-from kpiloom.operators.periods import COMPARISON_COLUMNS, with_change
+from kpiloom.operators.periods import COMPARISON_COLUMNS, PERIOD, with_change
 from kpiloom.operators.rankings import (
     UNRANKED,
     collect_contributors,
@@ -36,7 +38,6 @@ FINDING_COLUMNS = """
     interpretation headline diagnostics comparison start_date end_date
 """.split()
 
-PERIOD = {"start_date": Total("min", "_day"), "end_date": Total("max", "_day")}
 CONTRIBUTORS_TYPE = (
     "array<struct<diagnostic string, rank int, member string, value double, display string>>"
 )
@@ -49,7 +50,7 @@ PRESENTATION_TYPE = """struct<
 
 
 def build_findings(
-    view: DataFrame,
+    view: View,
     model: KpiModel,
     by: Sequence[str] = (),
     sentences: DataFrame | None = None,
@@ -83,7 +84,7 @@ def contributors_to(ranking: str) -> Column:
 
 
 def _summarise(
-    view: DataFrame,
+    view: View,
     date_column: str,
     formulas: Formulas,
     rankings: Sequence[Ranking],
@@ -91,13 +92,13 @@ def _summarise(
     by: Sequence[str],
 ) -> DataFrame:
     """One row per group with its totals, period and ``contributors``, and its windows' totals."""
-    day = F.to_date(date_column if date_column in _column_names(view) else F.lit(None))
-    dated = view.withColumn("_day", day)
+    source = date_column if date_column in _column_names(view) else None
+    dated = derive(view, "_day", F.to_date(source or F.lit(None)), source)
     needed = [ROWS, *PERIOD.values(), *formulas.values()]
     contributors = collect_contributors() if rankings else constant([], CONTRIBUTORS_TYPE)
     contributors = contributors.alias("contributors")
     if not rankings and not compared:
-        return dated.groupBy(*by).agg(*totalling(needed), contributors)
+        return total_up(dated, needed, by).select("*", contributors)
 
     # The KPIs' own totals ride along with the rankings', split by day if any is compared. Each such
     # row is alone in its ranking window, so all of them pass the rank limit.
@@ -209,11 +210,11 @@ def _presentation(kpi: Kpi, model: KpiModel) -> dict:
     return entry
 
 
-def _column_names(view: DataFrame) -> set[str]:
+def _column_names(view: View) -> set[str]:
     return {name.lower() for name in view.columns}
 
 
-def _usable_rankings(view: DataFrame, model: KpiModel, kpis: Sequence[Kpi]) -> list[Ranking]:
+def _usable_rankings(view: View, model: KpiModel, kpis: Sequence[Kpi]) -> list[Ranking]:
     wanted = {name: model.ranking(name).formula for kpi in kpis for name in kpi.rankings}
     computable, _ = split_computable(view, wanted)
     columns = _column_names(view)

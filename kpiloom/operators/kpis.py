@@ -6,10 +6,11 @@ Money is summed as exact decimals and only becomes a double in the last step.
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from kpiloom.functions.literals import constant, identifier, quoted
 from kpiloom.model.formulas import ROWS, Formula, Ratio, Total, totals_of
@@ -21,6 +22,20 @@ MERGED_BY = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 DIMENSIONS_AT_ONCE = 5
 
 
+class RemoteView(Protocol):
+    """Rows that lie outside Spark and are totalled where they lie, as in a database."""
+
+    schema: StructType
+    columns: list[str]
+
+    def totals(self, formulas: Iterable[Formula], by: Sequence[str]) -> DataFrame: ...
+
+    def deriving(self, name: str, value: Column, source: str | None) -> Self: ...
+
+
+View = DataFrame | RemoteView
+
+
 def totalling(formulas: Iterable[Formula], prefix: str = "", where: str = "") -> list[Column]:
     """Aggregates that turn rows, or only those meeting ``where``, into the formulas' totals."""
     return [_named(_total(total), prefix + total.name, where) for total in totals_of(formulas)]
@@ -39,9 +54,18 @@ def merging_over(
     return {prefix + total.name: F.expr(_merge(total)).over(window) for total in totals}
 
 
-def total_up(rows: DataFrame, formulas: Iterable[Formula], by: Sequence[str] = ()) -> DataFrame:
+def total_up(rows: View, formulas: Iterable[Formula], by: Sequence[str] = ()) -> DataFrame:
     """The totals behind some formulas, for each group."""
-    return rows.groupBy(*by).agg(*totalling(formulas))
+    if isinstance(rows, DataFrame):
+        return rows.groupBy(*by).agg(*totalling(formulas))
+    return rows.totals(formulas, by)
+
+
+def derive(rows: View, name: str, value: Column, source: str | None) -> View:
+    """Add or replace a column whose ``value`` depends on at most one other, its ``source``."""
+    if isinstance(rows, DataFrame):
+        return rows.withColumn(name, value)
+    return rows.deriving(name, value, source)
 
 
 def by_each(rows: DataFrame, dimensions: Sequence[str], by: Sequence[str] = ()) -> GroupedData:
@@ -79,13 +103,13 @@ def each_metric(names: Iterable[str]) -> Column:
     return F.inline(constant(entries, "array<struct<position int, metric string>>"))
 
 
-def kpi_table(rows: DataFrame, formulas: Formulas, by: Sequence[str] = ()) -> DataFrame:
+def kpi_table(rows: View, formulas: Formulas, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, with one column per KPI."""
     totals = total_up(rows, formulas.values(), by)
     return totals.select(*by, *kpi_columns(totals, formulas))
 
 
-def kpi_values(rows: DataFrame, formulas: Formulas, by: Sequence[str] = ()) -> DataFrame:
+def kpi_values(rows: View, formulas: Formulas, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and KPI: ``position``, ``metric`` and ``value``, null if not computable."""
     usable, _ = split_computable(rows, formulas)
     totals = total_up(rows, [ROWS, *usable.values()], by).select("*", each_metric(formulas))
@@ -113,7 +137,7 @@ def kpis_by_dimension(rows: DataFrame, formulas: Formulas, dimensions: Sequence[
     return totals.select("dimension", "member", *kpi_columns(totals, formulas))
 
 
-def split_computable(rows: DataFrame, formulas: Formulas) -> tuple[dict, dict[str, str]]:
+def split_computable(rows: View, formulas: Formulas) -> tuple[dict, dict[str, str]]:
     """Separate the formulas that ``rows`` can feed from the rest, which map to a reason.
 
     All KPIs share one aggregation, so a single missing column would otherwise fail them all.

@@ -9,23 +9,20 @@ from pyspark.sql import functions as F
 from kpiloom.functions.literals import constant
 from kpiloom.functions.numbers import round_to_hundredths
 from kpiloom.functions.status import direction, percent_change
-from kpiloom.operators.kpis import Formulas, each_metric, named_value, totalling
+from kpiloom.model import Total
+from kpiloom.operators.kpis import Formulas, View, derive, each_metric, named_value, total_up, totalling
 
 WEEK = 7
 # Stands in for the dates of an empty view, for which any day gives the same empty result.
 ANY_DAY = date(2000, 1, 1)
 COMPARISON_COLUMNS = ("current_value", "previous_value", "change_pct", "direction")
+PERIOD = {"start_date": Total("min", "_day"), "end_date": Total("max", "_day")}
 
 
-def date_span(date_column: Column | str) -> list[Column]:
-    """Aggregates for the earliest and latest date: ``start_date`` and ``end_date``."""
-    day = F.to_date(date_column)
-    return [F.min(day).alias("start_date"), F.max(day).alias("end_date")]
-
-
-def reporting_period(view: DataFrame, date_column: str, by: Sequence[str] = ()) -> DataFrame:
+def reporting_period(view: View, date_column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ``start_date`` and ``end_date``."""
-    return view.groupBy(*by).agg(*date_span(date_column))
+    dated = derive(view, "_day", F.to_date(date_column), date_column)
+    return total_up(dated, PERIOD.values(), by).toDF(*by, *PERIOD)
 
 
 def latest_date(view: DataFrame, date_column: str) -> date | None:

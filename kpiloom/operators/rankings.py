@@ -1,6 +1,7 @@
 """Top and bottom contributors. Null values rank last either way; ties go by member, null last."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from kpiloom.functions.numbers import display
 from kpiloom.functions.text import compose, or_none
 from kpiloom.model import Formula, Ranking
 from kpiloom.model.formulas import totals_of
-from kpiloom.operators.kpis import formula_value, merging, named_value, total_up, totalling
+from kpiloom.operators.kpis import View, formula_value, merging, named_value, total_up, totalling
 
 UNRANKED = "_unranked"
 
@@ -44,13 +45,13 @@ def rank_members(totals: DataFrame, ranking: Ranking, by: Sequence[str] = ()) ->
     return ranked.select(*by, "rank", ranking.dimension, "value", shown)
 
 
-def top_contributors(view: DataFrame, ranking: Ranking, by: Sequence[str] = ()) -> DataFrame:
+def top_contributors(view: View, ranking: Ranking, by: Sequence[str] = ()) -> DataFrame:
     """One ranking within each group of a view; see ``rank_members``."""
     return rank_members(total_up(view, [ranking.formula], [*by, ranking.dimension]), ranking, by)
 
 
 def totals_by_ranking(
-    rows: DataFrame,
+    rows: View,
     rankings: Sequence[Ranking],
     by: Sequence[str],
     unranked: Sequence[Formula] = (),
@@ -61,6 +62,8 @@ def totals_by_ranking(
     The same pass totals any ``unranked`` formulas, under the diagnostic ``UNRANKED`` and, if given,
     for each value of ``unranked_by``; that column is null for the rankings.
     """
+    if not isinstance(rows, DataFrame):
+        return _totals_one_by_one(rows, rankings, by, unranked, unranked_by)
     members = {ranking.name: identifier(ranking.dimension) for ranking in rankings}
     needs = {ranking.name: ranking.formula.totals for ranking in rankings}
     if unranked:
@@ -117,7 +120,7 @@ def rank_totals(totals: DataFrame, rankings: Sequence[Ranking], by: Sequence[str
     )
 
 
-def diagnostics(view: DataFrame, rankings: Sequence[Ranking], by: Sequence[str] = ()) -> DataFrame:
+def diagnostics(view: View, rankings: Sequence[Ranking], by: Sequence[str] = ()) -> DataFrame:
     """Several rankings within each group, from one scan of a view.
 
     Returns ``by``, ``diagnostic``, ``dimension``, ``rank``, ``member`` (as text), ``value`` and
@@ -154,5 +157,27 @@ def headline_text(label: Column | str, member: Column, shown: Column) -> Column:
     return F.when(shown.isNotNull(), text)
 
 
+def _totals_one_by_one(
+    view: View,
+    rankings: Sequence[Ranking],
+    by: Sequence[str],
+    unranked: Sequence[Formula],
+    unranked_by: str | None,
+) -> DataFrame:
+    """A remote view is asked once for each ranking, so that it sends only one row per member."""
+    parts = [
+        total_up(view, [each.formula], [*dict.fromkeys([*by, each.dimension])]).withColumns(
+            {"diagnostic": F.lit(each.name), "member": F.col(each.dimension).cast("string")}
+        )
+        for each in rankings
+    ]
+    if unranked:
+        totals = total_up(view, unranked, [*by, unranked_by] if unranked_by else by)
+        labels = {"diagnostic": F.lit(UNRANKED), "member": F.expr("string(NULL)")}
+        parts.append(totals.withColumns(labels))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.drop(*{each.dimension for each in rankings}.difference(by))
+
+
 def _listed(texts: Column) -> Column:
     return F.when(F.size(texts) > 0, F.array_join(texts, ", "))

@@ -10,7 +10,7 @@ from kpiloom.functions.numbers import is_close, is_finite
 from kpiloom.functions.text import compose
 from kpiloom.model import ROWS, KpiModel
 from kpiloom.operators.findings import NO_DATA
-from kpiloom.operators.kpis import merging, named_value, split_computable, total_up
+from kpiloom.operators.kpis import View, derive, merging, named_value, split_computable, total_up
 from kpiloom.operators.requests import serve_requests, unknown_kpi
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.tables import SnapshotTable
@@ -64,7 +64,7 @@ def released(findings: DataFrame, approved: Mapping[str, float] | None) -> DataF
     return findings
 
 
-def check_figures(view: DataFrame, model: KpiModel, figures: DataFrame) -> DataFrame:
+def check_figures(view: View, model: KpiModel, figures: DataFrame) -> DataFrame:
     """Add ``actual``, ``passed`` and ``reason`` to every figure, from one scan of the view.
 
     Figures have ``metric``, ``expected`` and ``figure_year`` (null for all time), and may have
@@ -72,7 +72,7 @@ def check_figures(view: DataFrame, model: KpiModel, figures: DataFrame) -> DataF
     """
     formulas, problems = split_computable(view, model.formulas)
     needed = [ROWS, *formulas.values()]
-    dated = view.withColumn("figure_year", F.year(model.date_column))
+    dated = derive(view, "figure_year", F.year(model.date_column), model.date_column)
     # Each year also counts towards the null "year" that stands for all time; undated rows only do.
     periods = (
         total_up(dated, needed, ["figure_year"])

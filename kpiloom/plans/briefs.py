@@ -16,7 +16,7 @@ from kpiloom.operators.requests import serve_requests
 from kpiloom.operators.validation import require_approved
 from kpiloom.plans.domains import for_each_domain, overall_findings
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import model_view
+from kpiloom.sources.views import model_source
 from kpiloom.storage.documents import document_name, publish_documents
 from kpiloom.storage.folders import checkpoint, job_folder
 
@@ -29,7 +29,7 @@ def verified_findings(
     sentences: DataFrame | None = None,
 ) -> DataFrame:
     """A model's findings, computed once; raises if one disagrees with its ``approved`` figure."""
-    view = model_view(spark, data_dir, model, model.ranked_dimensions)
+    view = model_source(spark, data_dir, model, model.ranked_dimensions)
     findings = checkpoint(build_findings(view, model, sentences=sentences))
     require_approved(findings, approved)
     return findings
@@ -110,7 +110,7 @@ def domain_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 def telecom_fact_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block of verified facts on each telecom KPI, with the period that it covers."""
     sentences = read_table(spark, data_dir, "kpi_model")
-    view = model_view(spark, data_dir, TELECOM, TELECOM.ranked_dimensions)
+    view = model_source(spark, data_dir, TELECOM, TELECOM.ranked_dimensions)
     findings = build_findings(view, TELECOM, sentences=sentences)
     facts = fact_block().alias("facts")
     return findings.select("position", "metric", "start_date", "end_date", facts)
@@ -121,7 +121,8 @@ def state_scorecards(
 ) -> DataFrame:
     """Write a Markdown scorecard for every state, each as its own file, and return them."""
     by = ["state_ut"]
-    findings = build_findings(model_view(spark, data_dir, TELECOM, by), TELECOM, by, evidence=False)
+    view = model_source(spark, data_dir, TELECOM, by)
+    findings = build_findings(view, TELECOM, by, evidence=False)
     cards = checkpoint(scorecards(findings, by))
     output_dir = output_dir or job_folder(spark, "state_scorecards", data_dir)
     publish_documents(cards, document_name("state_ut"), "scorecard", output_dir)
@@ -134,7 +135,7 @@ def retail_fact_sheets(
     """Write each buyer segment's fact sheet on the KPIs that carry rankings; return its blocks."""
     model = RETAIL.only(*(kpi.name for kpi in RETAIL.kpis if kpi.rankings))
     sentences = read_table(spark, data_dir, "kpi_model")
-    lines = model_view(spark, data_dir, model)
+    lines = model_source(spark, data_dir, model)
     findings = checkpoint(build_findings(lines, model, ["segment"], sentences))
     sheets = findings.groupBy("segment").agg(fact_sheet_text(model).alias("sheet"))
     output_dir = output_dir or job_folder(spark, "retail_fact_sheets", data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.model import BUILT_IN_MODELS, KpiModel
 from kpiloom.operators.findings import build_findings
-from kpiloom.sources.views import model_view
+from kpiloom.sources.views import model_source
 
 # The dimension by which each domain's managers divide the map.
 AREA_COLUMNS = {"telecom": "state_ut", "retail": "country"}
@@ -24,7 +24,7 @@ def for_each_domain(step: Callable[[KpiModel], DataFrame]) -> DataFrame:
 
 def plain_findings(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
     """A model's ungrouped findings, without rankings or comparisons."""
-    return build_findings(model_view(spark, data_dir, model, needed=()), model, evidence=False)
+    return build_findings(model_source(spark, data_dir, model, needed=()), model, evidence=False)
 
 
 def overall_findings(spark: SparkSession, data_dir: str) -> DataFrame:

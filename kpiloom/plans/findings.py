@@ -13,7 +13,7 @@ from kpiloom.operators.reports import prioritise
 from kpiloom.operators.thresholds import classify_by_rules
 from kpiloom.plans.domains import AREA_COLUMNS, for_each_domain, overall_findings
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import incident_view, model_view, sales_view
+from kpiloom.sources.views import incident_view, model_source, sales_view
 
 WORDED_COLUMNS = ("metric", "value", "display", "status", "business_meaning", "interpretation")
 
@@ -90,7 +90,7 @@ def prioritised_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def by_area(model: KpiModel) -> DataFrame:
         area = AREA_COLUMNS[model.domain]
-        view = model_view(spark, data_dir, model, [area])
+        view = model_source(spark, data_dir, model, [area])
         findings = build_findings(view, model, [area], evidence=False)
         return findings.withColumnRenamed(area, "area")
 
@@ -105,7 +105,7 @@ def domain_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str, model: KpiModel, by: list[str]) -> DataFrame:
-    view = model_view(spark, data_dir, model, by)
+    view = model_source(spark, data_dir, model, by)
     values = kpi_values(view, model.formulas, by).drop("position")
     rules = read_table(spark, data_dir, "kpi_thresholds")
     return classify_by_rules(values, rules, list(model.formulas))
@@ -113,7 +113,7 @@ def _classified(spark: SparkSession, data_dir: str, model: KpiModel, by: list[st
 
 def _worded(spark: SparkSession, data_dir: str, model: KpiModel, by: list[str]) -> DataFrame:
     sentences = read_table(spark, data_dir, "kpi_model")
-    view = model_view(spark, data_dir, model, by)
+    view = model_source(spark, data_dir, model, by)
     findings = build_findings(view, model, by, sentences, evidence=False)
     return findings.where("success").select(*by, *WORDED_COLUMNS)
 

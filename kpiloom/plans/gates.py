@@ -13,7 +13,7 @@ from kpiloom.operators.validation import (
 )
 from kpiloom.plans.domains import for_each_domain
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import incident_view, model_view
+from kpiloom.sources.views import incident_view, model_source
 from kpiloom.storage.folders import job_folder
 
 CHECK_COLUMNS = ("figure_id", "figure_set", "metric", "actual", "passed", "reason")
@@ -21,7 +21,7 @@ CHECK_COLUMNS = ("figure_id", "figure_set", "metric", "actual", "passed", "reaso
 
 def judged_figures(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
     """Every approved figure of a model's domain, checked in one scan of its view."""
-    view = model_view(spark, data_dir, model, needed=())
+    view = model_source(spark, data_dir, model, needed=())
     return check_figures(view, model, _figures(spark, data_dir, model))
 
 

@@ -11,7 +11,7 @@ from kpiloom.operators.kpis import kpi_values
 from kpiloom.operators.validation import require_approved
 from kpiloom.plans.domains import for_each_domain, plain_findings
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import model_view
+from kpiloom.sources.views import model_source
 from kpiloom.storage.folders import job_folder
 from kpiloom.storage.tables import SnapshotTable
 
@@ -31,7 +31,7 @@ def calculate_kpis(
     formulas = (model.only(*metrics) if metrics else model).formulas
     if approved:
         require_approved(plain_findings(spark, data_dir, model), approved)
-    return kpi_values(model_view(spark, data_dir, model, needed=()), formulas)
+    return kpi_values(model_source(spark, data_dir, model, needed=()), formulas)
 
 
 def standard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +86,5 @@ def model_driven_kpis(
     checked = check_definitions(read_table(spark, data_dir, "kpi_model"), BUILT_IN_MODELS)
     rejected = checked.where("problem IS NOT NULL").drop("terms")
     SnapshotTable(spark, f"{output_dir}/rejected_definitions").replace(rejected)
-    views = {model: model_view(spark, data_dir, model, needed=()) for model in BUILT_IN_MODELS}
+    views = {model: model_source(spark, data_dir, model, needed=()) for model in BUILT_IN_MODELS}
     return evaluate_definitions(checked, views).select("metric", "domain", "value", "outcome")

@@ -13,13 +13,13 @@ from kpiloom.operators.ranges import aggregate_ranges
 from kpiloom.plans.domains import AREA_COLUMNS, for_each_domain
 from kpiloom.sources.recent import incidents_in_range
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import incident_view, model_view
+from kpiloom.sources.views import incident_view, model_source
 
 
 def domain_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's earliest and latest date."""
     return for_each_domain(
-        lambda model: reporting_period(model_view(spark, data_dir, model, ()), model.date_column)
+        lambda model: reporting_period(model_source(spark, data_dir, model, ()), model.date_column)
     )
 
 
@@ -38,7 +38,7 @@ def reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def area_periods(model: KpiModel) -> DataFrame:
         area = AREA_COLUMNS[model.domain]
-        view = model_view(spark, data_dir, model, [area])
+        view = model_source(spark, data_dir, model, [area])
         periods = reporting_period(view, model.date_column, [area])
         return periods.withColumnRenamed(area, "area").where("end_date IS NOT NULL")
 

@@ -16,7 +16,7 @@ from kpiloom.operators.validation import require_approved
 from kpiloom.plans.briefs import verified_findings
 from kpiloom.plans.domains import for_each_domain, overall_findings
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import model_view
+from kpiloom.sources.views import model_source
 from kpiloom.storage.folders import checkpoint, job_folder
 from kpiloom.storage.tables import SnapshotTable
 
@@ -110,7 +110,7 @@ def contributor_answers(
 
 def ranked_members(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
     """The ``standings`` of a model's rankings over its whole view."""
-    return standings(model_view(spark, data_dir, model, model.ranked_dimensions), model)
+    return standings(model_source(spark, data_dir, model, model.ranked_dimensions), model)
 
 
 def telecom_question_routes(spark: SparkSession, data_dir: str) -> DataFrame:

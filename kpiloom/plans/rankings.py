@@ -15,7 +15,7 @@ from kpiloom.operators.rankings import (
 )
 from kpiloom.operators.series import earlier, kpi_series
 from kpiloom.plans.domains import for_each_domain
-from kpiloom.sources.views import incident_view, model_view, sales_view
+from kpiloom.sources.views import incident_view, model_source, sales_view
 
 LOSS_HEADLINE = RETAIL.kpi("sales").headline
 LOSS_RANKING = RETAIL.ranking(LOSS_HEADLINE.ranking)
@@ -123,4 +123,5 @@ def _with_headline(ranked: DataFrame) -> DataFrame:
 
 
 def _standard_rankings(spark: SparkSession, data_dir: str, model: KpiModel) -> DataFrame:
-    return diagnostics(model_view(spark, data_dir, model, model.ranked_dimensions), model.rankings)
+    view = model_source(spark, data_dir, model, model.ranked_dimensions)
+    return diagnostics(view, model.rankings)

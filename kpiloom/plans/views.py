@@ -11,6 +11,7 @@ from kpiloom.sources.tables import read_table
 from kpiloom.sources.views import (
     FLAT_COLUMNS,
     YES_NO_COLUMNS,
+    incident_facts,
     incident_star,
     incident_view,
     model_view,
@@ -42,7 +43,7 @@ def model_extract(spark: SparkSession, data_dir: str, model: KpiModel = TELECOM)
 
 def incident_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, where and on whose equipment each incident row happened: its three keys resolved."""
-    facts = read_table(spark, data_dir, "fact_incident")
+    facts = incident_facts(spark, data_dir)
     place = ["site_id", "state_ut", "city"]
     joined = incident_star(spark, data_dir, needed=place).join(facts)
     return joined.select("incident_id", "date", *place, "vendor", "technology")

@@ -1,6 +1,7 @@
 """Reading and writing tables of a relational database over JDBC."""
 
 import math
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,6 +20,7 @@ URL_SETTING = "spark.kpiloom.database.url"
 READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 # The types that a database compares as Spark does, whatever its collation and time zone.
 PUSHED_TYPES = (IntegralType, DecimalType, DateType)
+CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 # Derby reports an orderly shutdown of one database as an error with this SQL state.
 DERBY_SHUT_DOWN = "08006"
@@ -49,6 +51,37 @@ class Database:
         rows = self._load_ranges(table, split_on)
         return rows.select(*map(_guard_from_pushdown, rows.schema))
 
+    def catalog_table(self, table: str) -> DataFrame:
+        """A table or view through a JDBC catalog, to which Spark can push whole aggregations.
+
+        The name is folded to the database's case, as it would be in a statement. Spark keeps a
+        catalog once it has loaded it, so its settings, which may hold a password, go again at once.
+        """
+        catalog = f"database_{uuid.uuid4().hex}"
+        options = {**READ_OPTIONS, **self.options, "url": self.url}
+        settings = {f"spark.sql.catalog.{catalog}.{key}": value for key, value in options.items()}
+        settings[f"spark.sql.catalog.{catalog}"] = CATALOG_CLASS
+        for key, value in settings.items():
+            self.spark.conf.set(key, value)
+        try:
+            for spelling in dict.fromkeys([table, table.upper(), table.lower()]):
+                name = ".".join([catalog, *map(identifier, spelling.split("."))])
+                if self.spark.catalog.tableExists(name):
+                    return self.spark.table(name)
+        finally:
+            for key in settings:
+                self.spark.conf.unset(key)
+        raise LookupError(f"The database has no table or view {table}")
+
+    def query(self, statement: str) -> DataFrame:
+        """The result of a statement in the database's own SQL, over one connection."""
+        return self._load(query=statement, pushDownPredicate="false")
+
+    def quote(self, column: str) -> str:
+        """A column's name as the database's SQL spells it."""
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        return dialect.quoteIdentifier(column)
+
     def write(self, rows: DataFrame, table: str) -> None:
         """Create a table from rows; fail if it exists."""
         options = {"batchsize": "5000", "numPartitions": str(self.max_connections), **self.options}
@@ -60,10 +93,9 @@ class Database:
         split_on = split_on or next(integers, None)
         if split_on is None:
             return whole
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        key = dialect.quoteIdentifier(split_on)
+        key = self.quote(split_on)
         extent = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS n"
-        lowest, highest, rows = self._load(query=f"{extent} FROM {table}").first()
+        lowest, highest, rows = self.query(f"{extent} FROM {table}").first()
         connections = min(math.ceil(rows / self.rows_per_connection), self.max_connections)
         if connections < 2:
             return whole
@@ -80,6 +112,18 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, **merged).load()
 
 
+class EmbeddedDatabase(Database):
+    """A database that this process made for itself, and whose definitions it may change."""
+
+    def execute(self, *statements: str) -> None:
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
+
 def _guard_from_pushdown(stored: StructField) -> Column:
     """A column's own values; unless its type is safe, in a form that keeps filters in Spark."""
     column = F.col(identifier(stored.name))
@@ -89,7 +133,7 @@ def _guard_from_pushdown(stored: StructField) -> Column:
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
+def embedded_database(spark: SparkSession) -> Iterator[EmbeddedDatabase]:
     """A new Derby database inside this process, for trying jobs out without a server.
 
     Other processes cannot open it, so it needs a local session. It is gone on leaving the block:
@@ -106,7 +150,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:{address.path}/{folder.name}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        yield EmbeddedDatabase(spark, url)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};shutdown=true")

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from kpiloom.operators.joins import Star
 from kpiloom.operators.periods import ANY_DAY, between_dates, latest_date
 from kpiloom.sources.tables import read_table
-from kpiloom.sources.views import SITE_COLUMNS, flatten_incidents, incident_star, with_order_dates
+from kpiloom.sources.views import (
+    SITE_COLUMNS,
+    flatten_incidents,
+    incident_facts,
+    incident_star,
+    with_order_dates,
+)
 
 # How far back from the newest fact row to look first for one that joins to all dimensions.
 PROBE_DAYS = 7
@@ -24,7 +30,7 @@ MAX_LITERAL_IDS = 1000
 
 def incidents_in_range(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """The rows of the incident view dated from ``start`` to ``end``, both included."""
-    facts = read_table(spark, data_dir, "fact_incident")
+    facts = incident_facts(spark, data_dir)
     return _flatten_range(facts, incident_star(spark, data_dir), start, end)
 
 
@@ -36,7 +42,7 @@ def recent_incidents(
     needed: Collection[str] = SITE_COLUMNS,
 ) -> tuple[DataFrame, date]:
     """The view's rows of the ``days`` up to ``as_of``, by default the latest; and that date."""
-    facts = read_table(spark, data_dir, "fact_incident")
+    facts = incident_facts(spark, data_dir)
     star = incident_star(spark, data_dir, needed=needed)
     as_of = as_of or _latest_incident_day(facts, star) or ANY_DAY
     return _flatten_range(facts, star, _days_up_to(as_of, days)[0], as_of), as_of

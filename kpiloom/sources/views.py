@@ -4,16 +4,22 @@ from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kpiloom.functions.dates import parse_date, parse_day_first
 from kpiloom.functions.flags import yes_flag
 from kpiloom.model import RETAIL, TELECOM, KpiModel
 from kpiloom.operators.joins import Star
+from kpiloom.operators.kpis import View, derive
 from kpiloom.operators.screening import unmatched_rows
 from kpiloom.sources.database import Database, is_database_url
-from kpiloom.sources.tables import read_as_stored, read_table, table_path
+from kpiloom.sources.pushdown import DatabaseView
+from kpiloom.sources.tables import declared_schema, read_as_stored, read_table, table_path
+from kpiloom.storage.buckets import BucketedTable
 from kpiloom.storage.folders import Location
 
+TableReader = Callable[[SparkSession, str, str], DataFrame]
+
 # Sites come last: theirs is the one join that may need a shuffle, and by then date filters apply.
 DIMENSION_TABLES = {
     "date_id": "dim_date",
@@ -36,12 +42,21 @@ FLAT_COLUMNS = """
 """.split()
 
 
+def incident_facts(spark: SparkSession, data_dir: str, read: TableReader = read_table) -> DataFrame:
+    """The fact rows for a join to their sites, which is free of a shuffle if they lie in buckets."""
+    table = "fact_incident"
+    if not is_database_url(data_dir):
+        if bucketed := BucketedTable.find(spark, table_path(data_dir, table)):
+            return bucketed.read(declared_schema(table))
+    return read(spark, data_dir, table)
+
+
 def incident_star(
     spark: SparkSession,
     data_dir: str,
     keys: Iterable[str] = tuple(DIMENSION_TABLES),
     needed: Collection[str] = SITE_COLUMNS,
-    read: Callable[[SparkSession, str, str], DataFrame] = read_table,
+    read: TableReader = read_table,
 ) -> Star:
     """The dimensions of an incident.
 
@@ -82,7 +97,7 @@ def incident_view(
     spark: SparkSession, data_dir: str, needed: Collection[str] = SITE_COLUMNS
 ) -> DataFrame:
     """Every delivered incident row with its date, equipment, flags and the site columns needed."""
-    facts = read_table(spark, data_dir, "fact_incident")
+    facts = incident_facts(spark, data_dir)
     return flatten_incidents(facts, incident_star(spark, data_dir, needed=needed))
 
 
@@ -99,7 +114,7 @@ def sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_view(
     spark: SparkSession, data_dir: str, model: KpiModel, needed: Collection[str] = SITE_COLUMNS
 ) -> DataFrame:
-    """The relation that a model names, without any column that its tables turn out to lack.
+    """The relation that a model names, without any column that one of its files lacks.
 
     In a database it is the view of that name. Otherwise it is one of the two built-in views, a
     table of that name in ``data_dir``, or else a table or view in the session's catalog.
@@ -109,7 +124,7 @@ def model_view(
         relation = Database(spark, data_dir).read(model.view, model.split_column)
     elif model.view == TELECOM.view:
         star = incident_star(spark, data_dir, needed=needed, read=read_as_stored)
-        return flatten_incidents(read_as_stored(spark, data_dir, "fact_incident"), star)
+        return flatten_incidents(incident_facts(spark, data_dir, read_as_stored), star)
     elif model.view == RETAIL.view:
         lines = read_as_stored(spark, data_dir, "sales_flat")
         return with_order_dates(lines) if ("order_date", "string") in lines.dtypes else lines
@@ -117,7 +132,26 @@ def model_view(
         relation = spark.read.parquet(path)
     else:
         relation = spark.table(model.view)
-    return _conformed(relation, model)
+    return _conformed(relation.toDF(*(name.lower() for name in relation.columns)), model)
+
+
+def model_source(
+    spark: SparkSession, data_dir: str, model: KpiModel, needed: Collection[str] = SITE_COLUMNS
+) -> View:
+    """``model_view`` for jobs that only total it. A database then does so itself."""
+    if is_database_url(data_dir):
+        view = DatabaseView.open(Database(spark, data_dir), model.view, model.split_column)
+        return _conformed(view, model)
+    return model_view(spark, data_dir, model, needed)
+
+
+def flags_from_text(view: View, flags: Iterable[str]) -> View:
+    """Derive each ``<name>_flag`` for which the view has the Yes/No text ``<name>``."""
+    texts = {each.name for each in view.schema if isinstance(each.dataType, StringType)}
+    for flag in flags:
+        if (text := flag.removesuffix("_flag")) in texts - {flag}:
+            view = derive(view, flag, yes_flag(text), text)
+    return view
 
 
 def register_view(rows: DataFrame, name: str) -> DataFrame:
@@ -126,12 +160,11 @@ def register_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def _conformed(relation: DataFrame, model: KpiModel) -> DataFrame:
-    """Give any relation the model's conventions: lower-case names, real dates and 0/1 flags."""
-    relation = relation.toDF(*(name.lower() for name in relation.columns))
-    types = dict(relation.dtypes)
-    booleans = [flag for flag in model.flags if types.get(flag) == "boolean"]
-    changes = {flag: F.col(flag).cast("int") for flag in booleans}
-    if types.get(model.date_column) == "string":
-        changes[model.date_column] = parse_date(F.col(model.date_column), model.date_format)
-    return relation.withColumns(changes)
+def _conformed(view: View, model: KpiModel) -> View:
+    """Give any relation the model's conventions: real dates and 0/1 flags."""
+    types, day = {each.name: each.dataType.typeName() for each in view.schema}, model.date_column
+    for flag in (flag for flag in model.flags if types.get(flag) == "boolean"):
+        view = derive(view, flag, F.col(flag).cast("int"), flag)
+    if types.get(day) == "string":
+        view = derive(view, day, parse_date(F.col(day), model.date_format), day)
+    return flags_from_text(view, (flag for flag in model.flags if flag not in types))
