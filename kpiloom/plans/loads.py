@@ -13,21 +13,70 @@ from kpiloom.operators.screening import date_text_problem
 from kpiloom.operators.series import with_period_start
 from kpiloom.operators.summaries import KpiSummary
 from kpiloom.operators.versions import upsert
+from kpiloom.sources.admissions import DIFFERENCES, Admissions
 from kpiloom.sources.intakes import Intake, intakes
-from kpiloom.sources.tables import check_schema, read_table
+from kpiloom.sources.tables import check_schema, declared_schema, read_table, table_path
 from kpiloom.sources.views import (
+    DIMENSION_TABLES,
     FLAT_COLUMNS,
     flatten_incidents,
     incident_star,
+    incident_view,
     rejected_incidents,
     sales_view,
+    with_flags,
 )
-from kpiloom.storage.folders import fresh_folder, job_folder
+from kpiloom.storage.buckets import BucketedTable
+from kpiloom.storage.folders import Location, OwnFolder, fresh_folder, job_folder
 from kpiloom.storage.id_ranges import IdRangeTable
 from kpiloom.storage.tables import SnapshotTable
 
 # The days on which one load of the fact table ends and the next begins.
 LOAD_CUTOFFS = (date(2024, 7, 1), date(2024, 11, 1))
+# The small tables that the telecom reports read beside the star.
+MODEL_TABLES = ("kpi_model", "kpi_thresholds", "approved_figures")
+
+
+def admit_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check every file in a folder of incident deliveries, and store or quarantine each delivery.
+
+    Returns one row per delivery: how its files differ from the declared columns, its rows, and, if
+    it is admitted, its breach rate and dispatch cost as read back. See ``Admissions``.
+    """
+    output_dir = output_dir or job_folder(spark, "admissions", data_dir)
+    admissions = Admissions(spark, output_dir, declared_schema("fact_incident"))
+    admissions.take_in(data_dir)
+    formulas = TELECOM.only("sla_breach_rate", "dispatch_cost").formulas
+    figures = kpi_table(with_flags(admissions.admitted()), formulas, ["delivery"])
+    listed = {name: F.nullif(F.array_join(name, ","), F.lit("")) for name in DIFFERENCES}
+    return admissions.verdicts().withColumns(listed).join(figures, "delivery", "left")
+
+
+def bucket_incidents_by_site(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the incident star as a data folder in which sites join without shuffling the facts.
+
+    Run again on the same ``output_dir``, it adds the fact files that have arrived since. The other
+    tables are copied only where they are absent, and may be replaced there at any time. Returns the
+    KPIs of every site cluster from the new folder.
+    """
+    output_dir = output_dir or fresh_folder(spark, "site_buckets")
+    path = table_path(output_dir, "fact_incident")
+    for intake in intakes(spark, data_dir, "fact_incident", output_dir):
+        if intake.starts_over:
+            raise RuntimeError(f"Fact files were rewritten after they were stored in {output_dir}")
+        table = BucketedTable.find(spark, path)
+        table = table or BucketedTable.create(intake.rows, path, "site_id", buckets)
+        table.append(intake.rows, intake.number, spread="incident_id", order="date_id")
+    for name in (*DIMENSION_TABLES.values(), *MODEL_TABLES):
+        source, copy = (Location(spark, table_path(each, name)) for each in (data_dir, output_dir))
+        if source.exists() and not copy.exists():
+            draft = OwnFolder(Location(spark, output_dir), "_draft")
+            read_table(spark, data_dir, name).write.parquet(draft.path)
+            draft.move_to(copy)
+    by = ["site_cluster"]
+    return kpi_table(incident_view(spark, output_dir, needed=by), TELECOM.formulas, by)
 
 
 def publish_flat_incidents(

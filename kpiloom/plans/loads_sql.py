@@ -39,3 +39,5 @@ SELECT date, vendor, {TELECOM_COLUMNS},
         ELSE 3 END AS last_load
 FROM {INCIDENTS} GROUP BY date, vendor
 """
+
+BUCKET_INCIDENTS_BY_SITE = f"SELECT site_cluster, {TELECOM_COLUMNS} FROM {INCIDENTS} GROUP BY ALL"
