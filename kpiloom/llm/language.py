@@ -6,20 +6,24 @@ are frozen after training, so a text's code length does not depend on any other
 language that codes it in the fewest bits wins.
 """
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.functions.literals import look_up
 from kpiloom.llm.arrays import slices, utf8
 from kpiloom.llm.workspace import limit_batches
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
+LETTER = r"\pL"
 PREDICTION = "struct<lang: string, score: double, bits_per_byte: double>"
 
 # A gram is a byte and its context, packed into one integer. Texts are preceded by a byte that UTF-8
@@ -63,35 +67,27 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame,
-    order: int = 3,
-    sample_documents: int = 2000,
-    max_grams: int = 50_000,
-    max_languages: int = 200,
+    labelled: DataFrame, order: int = 3, sample_documents: int = 2000
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from the ``text`` and ``lang`` of documents.
 
-    About ``sample_documents`` whole texts of each language are counted, picked by a hash of id and
-    text. The model keeps the ``max_grams`` commonest grams of each of the ``max_languages``
-    commonest languages, which bounds it whatever the corpus. Rows without a label or a text teach
-    nothing, and repeated rows count each time.
+    About ``sample_documents`` whole texts of every language are counted, picked by a hash of id and
+    text, and the model keeps all that they hold, at some 25 bytes for each distinct gram. Rows
+    without a label or a text teach nothing, and repeated rows count each time.
     """
     if not 0 <= order <= LONGEST_ORDER:
         raise ValueError(f"order must be between 0 and {LONGEST_ORDER}")
     limit_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
+    sizes = labelled.groupBy("lang").count().collect()
     shares = {lang: sample_documents / count for lang, count in sizes}
     draw = F.pmod(F.xxhash64("doc_id", "text"), 2**40) / 2**40
     sample = labelled.where(draw < look_up(shares, "double", "lang")).select("lang", "text")
 
-    commonest = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     counts = (
         sample.mapInArrow(lambda rows: _count_grams(rows, order), "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= max_grams)
         .toArrow()
     )
     trees = {}
@@ -108,11 +104,16 @@ def predict_language(model: LanguageModel, text: Column | str = "text") -> Colum
     A text that is null or has no letter is ``und`` with score 0 and null bits, and so is every text
     if the model has learnt nothing.
     """
+    # As plain values, which a worker can load without this package.
+    levels = {lang: [astuple(level) for level in tree] for lang, tree in model.trees.items()}
+    shared, order = SparkSession.active().sparkContext.broadcast(levels), model.order
 
     def predict(texts: pa.Array) -> pa.Array:
+        trees = {lang: [_Level(*level) for level in tree] for lang, tree in shared.value.items()}
+        model = LanguageModel(order, trees)
         names = np.array(list(model.trees) or [UNDETERMINED], object)
         bits = model.code_lengths(texts) if model.trees else np.zeros((len(texts), 1))
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+        has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False)
         known = has_letter.to_numpy(zero_copy_only=False) & bool(model.trees)
         fewest = bits.min(axis=1)
         posterior = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
@@ -133,8 +134,12 @@ def keep_identified(
     """The rows, unchanged, whose text is clearly in one of the model's languages.
 
     Undetermined and ambiguous texts go. So do those that even the best language cannot compress,
-    since they are in none that the model knows.
+    since they are in none that the model knows. A model that has learnt nothing has no grounds to
+    reject a language, so then only the texts without a letter go, and a warning is logged.
     """
+    if not model.trees:
+        logger.warning("No document had both a label and a text, so no language is rejected")
+        return docs.where(F.col("text").rlike(LETTER))
     found = predict_language(model)
     return docs.where((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte))
 

@@ -99,7 +99,16 @@ def test_a_model_of_nothing_determines_nothing(spark, model):
     assert keep_identified(empty, model).isEmpty()
 
 
-def test_the_model_keeps_to_its_bounds(spark):
-    docs = documents(spark, [*TRAINING, (9, "rare", "cc")])
-    small = train_language_model(docs, max_grams=10, max_languages=2)
-    assert {lang: len(tree[-1].grams) for lang, tree in small.trees.items()} == {"aa": 10, "zz": 10}
+def test_code_lengths_stay_exact_with_very_many_grams(spark):
+    letters = "abcdefghijklmnopqrstuvwxyzéß"
+    training, text = prose(random.Random(2), 20_000, letters), prose(PICK, 300, letters + "漢")
+    large = train_language_model(documents(spark, [(1, training, "xx")]))
+    assert len(large.trees["xx"][-1].grams) > 60_000
+    expected = [[textbook_bits([training], text, 3)]]
+    np.testing.assert_allclose(large.code_lengths(pa.array([text])), expected, rtol=1e-7)
+
+
+def test_every_one_of_very_many_languages_is_learnt(spark):
+    docs = documents(spark, [(n, chr(0x4E00 + n) * 30, f"l{n}") for n in range(201)])
+    found = docs.select("doc_id", predict_language(train_language_model(docs))["lang"])
+    assert_rows(found, [(n, f"l{n}") for n in range(201)])
