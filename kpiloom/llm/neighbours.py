@@ -5,8 +5,10 @@ A query's distance to a cell is the sum of its distances to the two centroids, h
 inner products. A heap visits the cells nearest first, and their entries are reranked exactly. See
 Babenko and Lempitsky, "The Inverted Multi-Index" (CVPR 2012).
 
-Cells are laid end to end and cut into shards of equally many entries, which also splits a crowded
-cell. A query goes only to the shards that hold cells it visits.
+Nearby cells are laid next to one another and cut into shards of equally many entries, which also
+splits a crowded cell. A query goes only to the shards that hold cells it visits. It visits its few
+nearest cells first, and afterwards skips every cell whose radius proves that no entry there can beat
+what it has found.
 """
 
 import logging
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.llm.arrays import offsets_of
 from kpiloom.llm.workspace import Workspace
+from kpiloom.operators.joins import lookup_join, plan_join
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +34,12 @@ MAX_CENTROIDS = 1024
 ENTRIES_PER_CELL = 12
 LLOYD_STEPS = 10
 ROWS_AT_ONCE = 2048
-VISITS = "query_id long, shard long, query binary, first_cell long, visited binary"
+POWER_STEPS = 8
+# A query first reranks this many entries for each neighbour wanted.
+OPENING_DEPTH = 4
+# A bound is loosened by this share of a vector's length, to cover rounding.
+ROUNDING = 1e-9
+VISITS = "query_id long, shard long, first_place long, visited binary"
 MATCHES = "query_id long, vec_id long, cell long, score double"
 
 
@@ -50,10 +58,25 @@ class Quantiser:
         first, second = _halves(vectors)
         return _nearest(first, self.first) * len(self.second) + _nearest(second, self.second)
 
+    def residuals(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How far each half of every vector lies from its centroid, at the most."""
+        centroids = self.first[cells // len(self.second)], self.second[cells % len(self.second)]
+        norms = (
+            np.linalg.norm(half - own, axis=1) + ROUNDING * np.linalg.norm(half, axis=1)
+            for half, own in zip(_halves(vectors), centroids)
+        )
+        return np.stack(list(norms))
+
     def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, second = _halves(query)
         return -self.first @ first, -self.second @ second
 
+    def ceilings(self, query: np.ndarray, cells: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """The score that no entry of each cell can exceed, by the Cauchy-Schwarz inequality."""
+        (to_first, to_second), (i, j) = self.distances(query), np.divmod(cells, len(self.second))
+        norms = np.array([np.linalg.norm(half) for half in _halves(query)])
+        return norms @ radii - to_first[i] - to_second[j]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by ascending summed distance. The heap holds only the frontier of the grid."""
         to_first, to_second = (sorted(zip(d.tolist(), count())) for d in self.distances(query))
@@ -67,14 +90,28 @@ class Quantiser:
                 heappush(heap, (to_first[i + 1][0] + to_second[0][0], i + 1, 0))
 
 
+@dataclass(frozen=True)
+class Layout:
+    """For every cell: its entries, the radius of either half, and its place in the stored order."""
+
+    sizes: np.ndarray
+    radii: np.ndarray
+    places: np.ndarray
+    shard_entries: int
+
+    @property
+    def offsets(self) -> np.ndarray:
+        """The entries before each place, followed by the total."""
+        return offsets_of(self.sizes[np.argsort(self.places)])
+
+
 @dataclass(frozen=True)
 class MultiIndex:
-    """Stored ``entries`` (``vec_id``, ``embedding``, ``cell``, ``shard``) and how to reach them."""
+    """Stored ``entries`` (``vec_id, embedding, cell, place, shard``) and how to reach them."""
 
     entries: DataFrame
     quantiser: Quantiser
-    cell_sizes: np.ndarray
-    shard_entries: int
+    layout: Layout
 
 
 def build_index(
@@ -82,35 +119,39 @@ def build_index(
 ) -> MultiIndex:
     """Index every usable ``vec_id`` and ``embedding``, by centroids fitted on ``sample_rows``.
 
-    A vector takes no part if it is null or zero, holds a null or non-finite component, has no id,
-    or differs in length from most. Of rows that share an id, the smallest vector counts. Other
-    columns are ignored, and an empty table gives an index that finds nothing.
+    A vector takes no part if it is null or zero, holds a null or non-finite component, or has no
+    id. Of rows that share an id, the smallest vector counts. Vectors of different lengths have no
+    inner product, so they raise with their counts. Other columns are ignored, and an empty table
+    gives an index that finds nothing.
     """
     spark = vectors.sparkSession
     work = Workspace(spark, "multi-index")
     usable = work.save(_usable(vectors), "usable")
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimensions)
-
+    dimensions, total = _common_length(usable) or (1, 0)
     sample = _matrix(_sample(usable, total, sample_rows).toArrow()["embedding"], dimensions)
     centroids = min(math.isqrt(total // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
     quantiser = Quantiser(*(_k_means(half, centroids) for half in _halves(sample)))
 
-    def cells(embeddings: pa.Array) -> pa.Array:
-        return pa.array(quantiser.cells(_matrix(embeddings, dimensions)))
+    def quantise(embeddings: pa.Array) -> pa.Array:
+        cells = quantiser.cells(points := _matrix(embeddings, dimensions))
+        fields = [cells, *quantiser.residuals(points, cells)]
+        return pa.StructArray.from_arrays(fields, ["cell", "first", "second"])
 
-    celled = work.save(usable.withColumn("cell", F.arrow_udf(cells, "long")("embedding")), "celled")
-    counted = celled.groupBy("cell").count().toArrow()
-    sizes = np.zeros(len(quantiser.first) * len(quantiser.second), np.int64)
-    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    layout = pa.table({"cell": np.arange(len(sizes)), "size": sizes, "stop": np.cumsum(sizes)})
-    shard_entries = math.ceil((total + 1) / (total // shard_entries + 1))
-    shard = F.expr(f"(stop - 1 - pmod(xxhash64(vec_id, cell), size)) DIV {shard_entries}")
-    entries = celled.join(F.broadcast(spark.createDataFrame(layout)), "cell")
-    entries = work.save(entries.select(*celled.columns, shard.alias("shard")), "entries")
-    work.discard("usable", "celled")
-    return MultiIndex(entries, quantiser, sizes, shard_entries)
+    found = F.arrow_udf(quantise, "cell long, first double, second double")("embedding")
+    celled = work.save(usable.withColumn("found", found).select(*usable, "found.*"), "celled")
+    counted = celled.groupBy("cell").agg(F.count("*"), F.max("first"), F.max("second")).toArrow()
+    cells, *measures = (column.to_numpy() for column in counted.columns)
+    table = np.zeros((3, len(quantiser.first) * len(quantiser.second)))
+    table[:, cells] = measures
+    sizes, shard_entries = table[0].astype(np.int64), total // (total // shard_entries + 1) + 1
+    places = np.argsort(_nearby_order(quantiser, sizes, shard_entries))
+    layout = Layout(sizes, table[1:], places, shard_entries)
+
+    spots = {"place": places, "size": sizes, "start": layout.offsets[places]}
+    spots = spark.createDataFrame(pa.table({"cell": np.arange(len(sizes)), **spots}))
+    shard = F.expr(f"(start + pmod(xxhash64(vec_id, cell), size)) DIV {shard_entries} AS shard")
+    entries = celled.join(F.broadcast(spots), "cell").select(*usable.columns, "cell", "place", shard)
+    return MultiIndex(work.finish(entries), quantiser, layout)
 
 
 def nearest_neighbours(
@@ -133,17 +174,69 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     work, dimensions = Workspace(queries.sparkSession, "search"), index.quantiser.dimensions
-    queries = work.save(_usable(queries).where(F.size("embedding") == dimensions), "queries")
-    probes = work.save(_sample(queries, queries.count(), probe_queries), "probes")
-    found = _search(index, queries, k, _calibrate(index, probes, k, recall), block_queries)
+    queries = _usable(queries if index.layout.sizes.any() else queries.limit(0))
+    queries = work.save(queries.withColumn("floor", F.lit(-math.inf)), "queries")
+    length, total = _common_length(queries) or (dimensions, 0)
+    if length != dimensions:
+        raise ValueError(f"{total} queries have {length} components, but the index {dimensions}")
+    probes = work.save(_sample(queries, total, probe_queries), "probes")
+    depth = _calibrate(index, probes, k, recall)
+
+    opening = min(OPENING_DEPTH * k, depth)
+    found = _best(_search(index, queries, k, range(opening), block_queries), k)
+    if opening < depth:
+        found = work.save(found, "opening")
+        floors = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+        queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.nvl("score", "floor"))
+        deeper = _search(index, work.save(queries, "floors"), k, range(opening, depth), block_queries)
+        found = _best(found.drop("rank").union(deeper), k)
     return found.select("query_id", "rank", "vec_id", "score")
 
 
+def _common_length(usable: DataFrame) -> tuple[int, int] | None:
+    """The length that all vectors have, and their number; None if there are none."""
+    counts = usable.groupBy(F.size("embedding")).count().collect()
+    if len(counts) > 1:
+        listed = ", ".join(f"{rows} of length {length}" for length, rows in sorted(counts))
+        raise ValueError(f"Vectors must have one length, but there are {listed}")
+    return tuple(counts[0]) if counts else None
+
+
+def _nearby_order(quantiser: Quantiser, sizes: np.ndarray, shard_entries: int) -> np.ndarray:
+    """The cells, halved again and again across their widest direction until a part fits a shard."""
+    ordered, waiting = [], [np.flatnonzero(sizes == 0), np.flatnonzero(sizes)]
+    while waiting:
+        cells = waiting.pop()
+        shards = round(sizes[cells].sum() / shard_entries)
+        if shards < 2 or len(cells) < 2:
+            ordered.append(cells)
+            continue
+        cells = cells[np.argsort(_principal_scores(quantiser, cells, sizes[cells]), kind="stable")]
+        before = np.cumsum(sizes[cells])
+        cut = np.abs(before[:-1] - before[-1] * (shards // 2) / shards).argmin() + 1
+        waiting += [cells[cut:], cells[:cut]]
+    return np.concatenate(ordered)
+
+
+def _principal_scores(quantiser: Quantiser, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Where the cells' centres lie along their first principal axis, without ever forming them."""
+    halves, both = [], (quantiser.first, quantiser.second)
+    for centroids, own in zip(both, np.divmod(cells, len(quantiser.second))):
+        used, inverse = np.unique(own, return_inverse=True)
+        halves.append((centroids[used], inverse))
+    scores = np.random.default_rng(0).normal(size=len(cells))
+    for _ in range(POWER_STEPS):
+        pull = weights * (scores - np.average(scores, weights=weights))
+        scores = sum((used @ (np.bincount(own, pull) @ used))[own] for used, own in halves)
+        scores /= np.abs(scores).max() or 1
+    return scores
+
+
 def _calibrate(index: MultiIndex, probes: DataFrame, k: int, recall: float) -> int:
     """The entries to rerank so that the probes find this share of their true neighbours."""
-    sizes, everything = index.cell_sizes, int(index.cell_sizes.sum())
+    sizes, everything = index.layout.sizes, int(index.layout.sizes.sum())
     truth = (
-        _search(index, probes, k, everything, ROWS_AT_ONCE)
+        _best(_search(index, probes, k, range(everything), ROWS_AT_ONCE), k)
         .groupBy(F.col("query_id").alias("vec_id"))
         .agg(F.collect_list("cell").alias("cells"))
         .join(probes, "vec_id")
@@ -158,13 +251,16 @@ def _calibrate(index: MultiIndex, probes: DataFrame, k: int, recall: float) -> i
 
 
 def _search(
-    index: MultiIndex, queries: DataFrame, k: int, depth: int, block_queries: int
+    index: MultiIndex, queries: DataFrame, k: int, depths: range, block_queries: int
 ) -> DataFrame:
-    """A shard is copied once for each block of the queries that visit it, and else left alone."""
-    quantiser, sizes, shard_entries = index.quantiser, index.cell_sizes, index.shard_entries
+    """Each query's best entries per shard, in the cells that its traversal begins at these depths.
+
+    A shard is copied once for each block of the queries that visit it, and else left alone.
+    """
+    quantiser, layout = index.quantiser, index.layout
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _route(batches, quantiser, sizes, shard_entries, depth)
+        return _route(batches, quantiser, layout, depths)
 
     def rerank(visits: pa.Table, entries: pa.Table) -> pa.Table:
         return _rerank(visits, entries, quantiser.dimensions, k)
@@ -173,42 +269,47 @@ def _search(
     routed = queries.repartition(queries.count() // block_queries + 1).mapInArrow(route, VISITS)
     visits = work.save(routed, "visits")
     loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
-    visits = work.attach(visits, loads, "query-blocks", "shard", spread="query_id")
-    visits = visits.withColumn("block", F.expr("pmod(xxhash64(query_id), blocks)"))
-    entries = work.attach(index.entries, loads, "shard-copies", "shard", spread="vec_id")
-    entries = entries.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        visits.groupBy("shard", "block")
-        .cogroup(entries.groupBy("shard", "block"))
-        .applyInArrow(rerank, MATCHES)
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
+    loads = work.save(loads, "loads")
+    plan = plan_join(visits, loads, ["shard"])
+    visits = (
+        lookup_join(visits, loads, ["shard"], spread="query_id", plan=plan)
+        .join(queries.selectExpr("vec_id AS query_id", "embedding"), "query_id")
+        .withColumn("block", F.expr("pmod(xxhash64(query_id), blocks)"))
     )
+    # A cogroup cannot tell apart the columns of one table on both its sides.
+    loads = loads.toDF("shard", "copies")
+    entries = lookup_join(index.entries, loads, ["shard"], spread="vec_id", plan=plan)
+    entries = entries.withColumn("block", F.expr("explode(sequence(0, copies - 1))"))
+    by = "shard", "block"
+    return visits.groupBy(*by).cogroup(entries.groupBy(*by)).applyInArrow(rerank, MATCHES)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
 def _route(
-    batches: Iterator[pa.RecordBatch],
-    quantiser: Quantiser,
-    cell_sizes: np.ndarray,
-    shard_entries: int,
-    depth: int,
+    batches: Iterator[pa.RecordBatch], quantiser: Quantiser, layout: Layout, depths: range
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and shard, with a bit for each of the shard's cells that it visits."""
-    offsets, sizes = offsets_of(cell_sizes), cell_sizes.tolist()
-    shard_starts = np.arange(0, offsets[-1], shard_entries)
+    offsets, sizes = layout.offsets, layout.sizes.tolist()
+    shard_starts = np.arange(0, offsets[-1], layout.shard_entries)
     firsts = offsets.searchsorted(shard_starts, "right") - 1
-    stops = np.minimum(offsets.searchsorted(shard_starts + shard_entries), len(sizes))
+    stops = offsets.searchsorted(np.minimum(shard_starts + layout.shard_entries, offsets[-1]))
     for batch in batches:
         queries = _matrix(batch["embedding"], quantiser.dimensions)
-        for query_id, query in zip(batch["vec_id"], queries):
-            cells, left = [], depth
+        for query_id, query, floor in zip(batch["vec_id"], queries, batch["floor"].to_numpy()):
+            reached, depth = [], 0
             for cell in quantiser.traverse(query):
-                cells.append(cell)
-                if (left := left - sizes[cell]) <= 0:
+                if sizes[cell] and depth in depths:
+                    reached.append(cell)
+                if (depth := depth + sizes[cell]) >= depths.stop:
                     break
+            cells = np.array(reached, np.int64)
+            cells = cells[~(quantiser.ceilings(query, cells, layout.radii[:, cells]) < floor)]
             visited = np.zeros(len(sizes), bool)
-            visited[cells] = True
+            visited[layout.places[cells]] = True
             before = offsets_of(visited)
             shards = np.flatnonzero(before[stops] > before[firsts])
             masks = [np.packbits(visited[firsts[n] : stops[n]]).tobytes() for n in shards]
@@ -216,8 +317,7 @@ def _route(
                 {
                     "query_id": pa.repeat(query_id, len(shards)),
                     "shard": shards,
-                    "query": pa.repeat(query.tobytes(), len(shards)),
-                    "first_cell": firsts[shards],
+                    "first_place": firsts[shards],
                     "visited": pa.array(masks, pa.binary()),
                 }
             )
@@ -225,14 +325,14 @@ def _route(
 
 def _rerank(visits: pa.Table, entries: pa.Table, dimensions: int, k: int) -> pa.Table:
     """The best ``k`` entries of one shard for each query, among the cells that it visits."""
-    vectors = _matrix(entries["embedding"], dimensions)
-    ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+    vectors, queries = (_matrix(side["embedding"], dimensions) for side in (entries, visits))
+    ids, cells, places = (entries[name].to_numpy() for name in ("vec_id", "cell", "place"))
     found = [(ids[:0], ids[:0], cells[:0], np.zeros(0))]
-    for visit in visits.to_pylist():
+    for visit, query in zip(visits.drop("embedding").to_pylist(), queries):
         visited = np.unpackbits(np.frombuffer(visit["visited"], np.uint8)).view(bool)
-        rows = np.flatnonzero(visited[cells - visit["first_cell"]] & (ids != visit["query_id"]))
+        rows = np.flatnonzero(visited[places - visit["first_place"]] & (ids != visit["query_id"]))
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie.
-        scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), np.frombuffer(visit["query"]))
+        scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
         if len(rows) > k:
             is_close = scores >= np.partition(scores, -k)[-k]
             rows, scores = rows[is_close], scores[is_close]

@@ -55,8 +55,39 @@ def test_recall_holds_for_queries_that_were_not_probed_and_a_crowd_is_split(spar
     assert 0.9 <= recall_of(found, rows, range(1, 400), 10) < 1
 
 
+def test_no_entry_scores_above_the_ceiling_of_its_cell():
+    pick = np.random.default_rng(13)
+    quantiser = Quantiser(pick.normal(size=(7, 3)), pick.normal(size=(5, 2)))
+    cells = quantiser.cells(points := pick.normal(size=(99, 5)))
+    for query in (*points, *pick.normal(size=(99, 5))):
+        ceilings = quantiser.ceilings(query, cells, quantiser.residuals(points, cells))
+        assert (points @ query <= ceilings).all()
+
+
+def test_a_query_visits_a_falling_share_of_the_shards_of_clustered_vectors(spark, stored_rows):
+    pick, sizes, shares = np.random.default_rng(14), stored_rows("visits"), []
+    for count in (2000, 8000):
+        centres = pick.normal(size=(count // 100, 16))
+        points = np.repeat(centres, 100, axis=0) + pick.normal(size=(count, 16)) / 8
+        rows = list(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).tolist()))
+        index, queries = build_index(vectors(spark, rows), shard_entries=250), rows[:: count // 80]
+        found = nearest_neighbours(index, vectors(spark, queries))
+        assert recall_of(found, rows, dict(queries), 20) >= 0.9
+        to_all_shards, *searches = sizes.pop("visits")
+        shares.append(sum(searches) / to_all_shards)
+    assert shares[1] < min(0.6 * shares[0], 0.25)
+
+
+def test_vectors_of_another_length_are_refused_with_their_counts(spark):
+    short, long = [(1, [1, 0]), (2, [0, 1])], [(3, [1, 1, 1])]
+    with pytest.raises(ValueError, match="2 of length 2, 1 of length 3"):
+        build_index(vectors(spark, short + long))
+    with pytest.raises(ValueError, match="1 queries have 3 components, but the index 2"):
+        nearest_neighbours(build_index(vectors(spark, short)), vectors(spark, long))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 1, 1]]
+    unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     rows = [(3, [1, 0]), (3, [1, 0]), (2, [1, 0]), (1, [-2, 5]), (None, [9, 9])]
     table = vectors(spark, rows + list(enumerate(unusable, start=10)))
     expected = [(1, 1, 2, -2.0), (1, 2, 3, -2.0), (2, 1, 3, 1.0), (2, 2, 1, -2.0)]
