@@ -1,14 +1,18 @@
 """Allowing and blocking URLs: by explicit rules first, and otherwise by learnt path templates.
 
 Each host's paths form a tree, which is grown one level at a time. Numbers and identifiers in a
-segment are generalised at once. A branch then keeps its name only if its labelled pages differ
-significantly from their siblings; all others merge into one wildcard branch, and pool what is
-known about the levels below them. Every path thus ends in a template such as ``/tag/*``.
+segment are generalised at once. Sibling branches are then merged from the bottom up: always the two
+groups whose shares of bad pages differ least significantly, until all that are left differ. Merged
+branches pool what is known about the levels below them. Every path thus ends in a template such as
+``/tag/*``, or ``/{ads,+2}/*`` where three branches merged beside the wildcard.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,12 @@ UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 VARIABLE_PART = r"[0-9a-fA-F-]{16,}|[0-9]+"
 # Scripts, styles, comments, tags and character references.
 MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)|(?<=&)#?\w++;"
+# Words that are rare outside gambling, adult and pharmacy spam.
+SPAM_WORDS = "adult bets betting casino jackpot lottery payday pills poker porn viagra xxx".split()
+# Siblings start out in this many bands of their share of bad pages, which bounds a parent's work
+# however many children it has. Those with too few labels to tell start out in one more.
+BANDS, UNSUPPORTED = 32, -1
+NAMED_BANDS = "array<struct<band: int, name: string>>"
 
 
 @dataclass(frozen=True)
@@ -54,8 +64,8 @@ def filter_urls(
     The longest fitting rule decides; of equally long ones, the first listed. Without one, a page is
     blocked if its template's purity is under ``min_purity``. Purity is the share of good pages
     among those that ``is_bad`` labels (null is no label), after adding ``prior_weight`` good ones,
-    so it takes evidence to block. A branch stands alone with ``min_support`` labels and a z-score
-    of ``min_z_score`` against its siblings. All below ``depth`` levels counts as one segment.
+    so it takes evidence to block. Siblings with under ``min_support`` labels are pooled, and
+    groups stay apart from ``min_z_score`` on. All below ``depth`` levels counts as one segment.
 
     A URL that is null or lacks ``://`` has an empty host and path. Repeated rows each count and
     each get a verdict. Ids are passed through, and other columns only serve ``is_bad``.
@@ -94,12 +104,13 @@ def filter_urls(
 
 
 def looks_like_junk(html: Column | str, min_chars: int = 100, max_symbols: float = 0.1) -> Column:
-    """A weak label for a page: little visible text, or much of it symbols. Null without HTML."""
+    """A weak label: visible text that is short, full of symbols or spam. Null without HTML."""
     visible = F.regexp_replace(html, MARKUP, "")
 
     def is_junk(text: Column) -> Column:
         symbols = F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\p{N}\s]"))
-        return (F.length(text) < min_chars) | (symbols > max_symbols * F.length(text))
+        is_spam = text.rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
+        return (F.length(text) < min_chars) | (symbols > max_symbols * F.length(text)) | is_spam
 
     return F.exists(F.array(visible), is_junk)
 
@@ -112,41 +123,78 @@ def _grow_templates(
     shapes = work.save(shapes.withColumn("template", F.lit("")), "level-0")
     for level in range(1, shapes.agg(F.max(F.size(segments))).first()[0] or 0):
         stepped = shapes.withColumn("segment", F.get(segments, level))
-        named = work.save(_distinct_branches(stepped, min_support, min_z_score), f"named-{level}")
-        step = (
-            F.when(F.isnull("segment"), "")
-            .when(F.col("named"), F.concat(F.lit("/"), "segment"))
-            .otherwise("/*")
-        )
+        named = _named_branches(stepped, min_support, min_z_score)
+        step = F.expr("if(segment IS NULL, '', '/' || nvl(name, '*'))")
         grown = (
             lookup_join(stepped, named, ["host", "template", "segment"], "left", spread="shape")
             .withColumn("template", F.concat("template", step))
             .select(shapes.columns)
         )
         shapes = work.save(grown, f"level-{level}")
-        work.discard(f"level-{level - 1}", f"named-{level}")
+        work.discard(f"level-{level - 1}")
     return shapes
 
 
-def _distinct_branches(stepped: DataFrame, min_support: int, min_z_score: float) -> DataFrame:
-    """The branches whose share of bad pages differs from that of their siblings together."""
-    branches = (
+def _named_branches(stepped: DataFrame, min_support: int, min_z_score: float) -> DataFrame:
+    """The ``name`` of every branch that does not merge into its parent's wildcard."""
+
+    def name_bands(siblings: pa.Array) -> pa.Array:
+        named = [_merge_bands(bands, min_z_score) for bands in siblings.to_pylist()]
+        return pa.array(named, pa.list_(pa.struct({"band": pa.int32(), "name": pa.utf8()})))
+
+    work, parent = Workspace(stepped.sparkSession, "url-branches"), ["host", "template"]
+    band = F.when(F.col("n") >= max(min_support, 1), F.expr(f"int(bad * {BANDS} DIV n)"))
+    counts = F.sum("n").alias("n"), F.sum("bad").alias("bad")
+    branches = work.save(
         stepped.where("segment IS NOT NULL")
-        .groupBy("host", "template", "segment")
-        .agg(F.sum("labelled").alias("n"), F.sum("bad").alias("bad"))
+        .withColumnRenamed("labelled", "n")
+        .groupBy(*parent, "segment")
+        .agg(*counts)
+        .withColumn("band", band.otherwise(UNSUPPORTED)),
+        "branches",
     )
-    parents = branches.groupBy("host", "template").agg(
-        F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad")
-    )
-    supported = branches.where(F.col("n") >= min_support)
-    pooled = F.expr("try_divide(all_bad, all_n)")
-    gap = F.expr("try_divide(bad, n) - try_divide(all_bad - bad, all_n - n)")
-    variance = pooled * (1 - pooled) * F.expr("try_divide(1, n) + try_divide(1, all_n - n)")
-    return (
-        lookup_join(supported, parents, ["host", "template"], spread="segment")
-        .where(F.try_divide(F.abs(gap), F.sqrt(variance)) >= min_z_score)
-        .select("host", "template", "segment", F.lit(True).alias("named"))
+    names = work.save(
+        branches.groupBy(*parent, "band")
+        .agg(*counts, F.count("*").alias("branches"), F.min("segment").alias("first"))
+        .groupBy(*parent)
+        .agg(F.collect_list(F.struct("band", "n", "bad", "branches", "first")).alias("bands"))
+        .where("size(bands) > 1")
+        .select(*parent, F.inline(F.arrow_udf(name_bands, NAMED_BANDS)("bands"))),
+        "names",
     )
+    named = lookup_join(branches, names, [*parent, "band"], spread="segment")
+    return work.finish(named.select(*parent, "segment", "name"))
+
+
+def _merge_bands(bands: list[dict], min_z_score: float) -> list[tuple[int, str]]:
+    """Merge one parent's bands into groups, and name those outside the wildcard.
+
+    The wildcard is the group of the branches with too few labels, or else the largest merged one.
+    """
+
+    def total(group: list[dict], field: str) -> int:
+        return sum(band[field] for band in group)
+
+    def z_score(one: list[dict], other: list[dict]) -> float:
+        shares = [total(group, "bad") / total(group, "n") for group in (one, other, one + other)]
+        variance = shares[2] * (1 - shares[2]) * (1 / total(one, "n") + 1 / total(other, "n"))
+        return abs(shares[0] - shares[1]) / math.sqrt(variance) if variance else 0.0
+
+    labelled = [band for band in bands if band["n"]]
+    groups = [[band] for band in sorted(labelled, key=lambda b: (b["bad"] / b["n"], b["band"]))]
+    while (scores := [z_score(*pair) for pair in pairwise(groups)]) and min(scores) < min_z_score:
+        at = scores.index(min(scores))
+        groups[at : at + 2] = [groups[at] + groups[at + 1]]
+
+    if any(band["band"] == UNSUPPORTED for band in bands):
+        groups = [group for group in groups if all(band["band"] != UNSUPPORTED for band in group)]
+    elif total(largest := max(groups, key=lambda group: total(group, "branches")), "branches") > 1:
+        groups.remove(largest)
+    named = []
+    for group in groups:
+        first, others = min(band["first"] for band in group), total(group, "branches") - 1
+        named += [(band["band"], f"{{{first},+{others}}}" if others else first) for band in group]
+    return named
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

@@ -1,12 +1,17 @@
 """URL rules, and the templates that judge the URLs which no rule covers."""
 
+import math
+import random
+import re
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from kpiloom.llm import jobs
 from kpiloom.llm.url_filter import Rule, filter_urls, looks_like_junk
 from tests.llm.corpus import stored, with_clashes
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, grouped
 
 
 def judged(spark, labelled_urls, rules=(), **options):
@@ -15,6 +20,45 @@ def judged(spark, labelled_urls, rules=(), **options):
     return filter_urls(pages, rules, F.col("spam"), **options)
 
 
+def plain_tree(pages: list[dict], level: int = 1) -> list[list[dict]]:
+    """The pages of each template under one node, merging the closest of all pairs of siblings."""
+
+    def share(group):
+        labels = [page["bad"] for page in group if page["bad"] is not None]
+        return len(labels), sum(labels) / max(len(labels), 1)
+
+    def z_score(pair):
+        (m, one), (n, other), (_, both) = share(pair[0]), share(pair[1]), share(pair[0] + pair[1])
+        between = any(min(one, other) < share(group)[1] < max(one, other) for group in groups)
+        error = math.sqrt(both * (1 - both) * (1 / m + 1 / n))
+        return math.inf if between else error and abs(one - other) / error
+
+    ended = [page for page in pages if len(page["parts"]) <= level]
+    deeper = [page | {"step": page["parts"][level]} for page in pages if len(page["parts"]) > level]
+    bands: dict[int, list] = {}
+    for branch in grouped(deeper, "step").values():
+        labels, bad = share(branch)
+        bands.setdefault(int(32 * bad) if labels >= 5 else -1, []).extend(branch)
+    groups = sorted((band for band in bands.values() if share(band)[0]), key=lambda b: share(b)[1])
+    while len(groups) > 1 and z_score(pair := min(combinations(groups, 2), key=z_score)) < 3:
+        groups = [pair[0] + pair[1] if g is pair[0] else g for g in groups if g is not pair[1]]
+    groups += [band for band in bands.values() if not share(band)[0]]
+    return [ended, *(leaf for group in groups for leaf in plain_tree(group, level + 1))]
+
+
+def plain_purities(labelled: list[tuple]) -> list[tuple]:
+    pages = []
+    for page_id, url, bad in labelled:
+        host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
+        parts = re.sub("[0-9]+", "#", path).split("/")
+        pages.append({"id": page_id, "host": host.lower(), "parts": parts, "bad": bad})
+    purities = []
+    for leaf in (leaf for own in grouped(pages, "host").values() for leaf in plain_tree(own)):
+        labels = [page["bad"] for page in leaf if page["bad"] is not None]
+        purities += [(page["id"], 1 - sum(labels) / (len(labels) + 4)) for page in leaf]
+    return purities
+
+
 def test_the_longest_fitting_rule_decides(spark):
     deep = "/x" * 50_000
     cases = {
@@ -45,8 +89,8 @@ def test_similar_branches_merge_and_an_impure_one_is_blocked(spark, as_if_large)
     assert_rows(
         found.groupBy("host", "template", "verdict", "purity").count(),
         [
-            ("a.test", "/*/#", "allow", 1 - 2 / 44, 40),
-            ("a.test", "/*/ads", "block", 1 - 8 / 12, 9),
+            ("a.test", "/{blog,+1}/*", "allow", 1 - 2 / 44, 40),
+            ("a.test", "/*/*", "block", 1 - 8 / 12, 9),
             ("b.test", "/tag/*", "block", 1 - 12 / 16, 11),
             ("b.test", "/tag/*", "allow", 1 - 12 / 16, 1),
             ("b.test", "/doc/*", "allow", 1.0, 12),
@@ -55,6 +99,46 @@ def test_similar_branches_merge_and_an_impure_one_is_blocked(spark, as_if_large)
     )
 
 
+def test_three_equally_pure_siblings_become_one_template_beside_a_bad_one(spark):
+    sides = "news", "blog", "docs", "spam"
+    urls = [(f"http://a.test/{side}/{n}", side == "spam") for side in sides for n in range(30)]
+    found = judged(spark, urls).groupBy("template", "verdict").count()
+    assert_rows(found, [("/*/*", "allow", 90), ("/spam/*", "block", 30)])
+
+
+def test_a_plain_tree_agrees_on_every_page(spark):
+    pick, urls = random.Random(0), []
+    for host in "abc":
+        risk = {name: pick.choice([0, 0, 0.1, 0.4, 0.6]) for name in "ghijklmnop"}
+        for _ in range(900):
+            path = pick.choices(list(risk), [2**n for n in range(10)], k=pick.randint(0, 3))
+            bad = pick.random() < sum(map(risk.get, path))
+            urls.append((f"http://{host}.test/{'/'.join(path)}", pick.choice([bad, bad, None])))
+    found = judged(spark, urls)
+    assert_rows(found["page_id", "purity"], plain_purities([(n or None, *u) for n, u in enumerate(urls)]))
+    assert found.select("template").distinct().count() > 10
+
+
+def test_the_report_blocks_a_planted_template_and_agrees_with_a_plain_tree(
+    spark, sample_dir, tmp_path
+):
+    # Pages made up for this test.
+    article = "<p>" + "Plain words in a row. " * 9
+    bodies = {"news": article, "blog": article, "promo": f"{article} Casino bonus"}
+    planted = [(f"http://new.test/{side}/{n}", html) for side, html in bodies.items() for n in range(9)]
+    planted = [(-number, *page) for number, page in enumerate(planted, start=1)]
+    pages = jobs.read_corpus(spark, sample_dir, "pages")
+    pages = pages.union(frame(spark, "page_id long, url string, html string", planted))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+
+    found = jobs.url_verdicts(spark, str(tmp_path))
+    labelled = pages.select("page_id", "url", looks_like_junk("html")).collect()
+    assert_rows(found.select("page_id", "purity"), plain_purities(labelled))
+    assert found.where("rule IS NULL AND (verdict = 'block') != (purity < 0.5)").isEmpty()
+    new = found.where("page_id < 0").groupBy("template", "verdict").count()
+    assert_rows(new, [("/*/*", "allow", 18), ("/promo/*", "block", 9)])
+
+
 def test_junk_is_told_by_the_visible_text(spark):
     article = "Plain words, and &quot;more&quot; of them in a row. " * 9
     cases = {
@@ -62,6 +146,8 @@ def test_junk_is_told_by_the_visible_text(spark):
         f"<p>{'buy$$$ now!!! ' * 20}": True,
         f"<p>Short.</p><!-- {article} -->": True,
         f"<style>{article}": True,
+        f"<p>{article}</p><footer>cheap-PILLS.test</footer>": True,
+        f"<p class='casino'>{article} Alphabets.</p>": False,
         None: None,
     }
     pages = frame(spark, "html string", ([html] for html in cases))
