@@ -66,11 +66,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_lines(read_corpus(spark, data_dir))
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document."""
+def source_mix(spark: SparkSession, data_dir: str, **options: int) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, and where it puts them."""
     docs = read_corpus(spark, data_dir)
     weights = cycling_weights(docs, SOURCE_WEIGHTS)
-    return mix_sources(docs, weights, whole_documents=False, carried=["doc_id"]).ledger()
+    return mix_sources(docs, weights, whole_documents=False, carried=["doc_id"], **options).ledger()
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

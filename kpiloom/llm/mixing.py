@@ -7,7 +7,6 @@ composition that a global shuffle of all blocks would give it, and can work it o
 Shards then draw disjoint blocks through a permutation, and shuffle their documents locally.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,21 +14,20 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiloom.functions.literals import literal_rows
 from kpiloom.llm.arrays import ranges
-from kpiloom.llm.documents import WHITESPACE, whole_row, whole_text
+from kpiloom.llm.documents import whole_row, whole_text
 from kpiloom.llm.workspace import Workspace
 from kpiloom.operators.joins import join_groups
 from kpiloom.operators.running import running_sums
 
 Weights = Mapping[str | None, float]
 
+# Every shard walks the tree with one count per source, and a table of the sources is broadcast.
 MAX_SOURCES = 100_000
-# NumPy draws from fewer than a billion items, so blocks grow when there would be more than this.
-MAX_BLOCKS = 500_000_000
 SOURCES = "struct<source string, stream int, source_size long, target double, quota long>"
 
 
@@ -42,10 +40,21 @@ class Mix:
     shards: int
 
     def ledger(self) -> DataFrame:
-        """For every input row: its ``size``, its source's size and target, and words ``taken``."""
-        taken = self.draws.groupBy("number").agg(F.sum("words").alias("taken"))
+        """For every input row: its ``size``, its source's size and target, and words ``taken``.
+
+        ``shards`` and ``places`` say where each of its draws lies in the mix, in training order.
+        """
+        draws = F.sort_array(F.collect_list(F.struct("shard", "place"))).alias("draws")
+        taken = self.draws.groupBy("number").agg(F.sum("words").alias("taken"), draws)
         return self.documents.join(taken, "number", "left").selectExpr(
-            "row.doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
+            "row.doc_id",
+            "size",
+            "source_size",
+            "target",
+            "coalesce(taken, 0) AS taken",
+            "source",
+            "coalesce(draws.shard, array()) AS shards",
+            "coalesce(draws.place, array()) AS places",
         )
 
     def rows(self) -> DataFrame:
@@ -83,14 +92,14 @@ def mix_sources(
     Null is a source like any other, and one without a weight gets nothing. Texts without words are
     never drawn. Every row is a document, also with a null or repeated id, and all columns are
     ``carried`` along unless fewer are named. The mix depends on the seed, but not on how the input
-    is partitioned.
+    is partitioned. Over ``MAX_SOURCES`` sources raise.
     """
     work = Workspace(docs.sparkSession, "mixing")
     documents = work.save(
         docs.select(
             F.monotonically_increasing_id().alias("number"),
             F.col("source").cast("string"),
-            F.arrow_udf(_word_counts, "long")(whole_text().cast("binary")).alias("size"),
+            F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long").alias("size"),
             F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
             (F.struct(*carried) if carried else whole_row(docs)).alias("row"),
         ),
@@ -106,14 +115,16 @@ def mix_sources(
     sources = F.broadcast(literal_rows(work.spark, sources, SOURCES))
     documents = join_groups(documents, sources, ["source"])
 
-    block_words = max(block_words, math.ceil(sum(quotas) / MAX_BLOCKS))
     blocks = [-(-quota // block_words) for quota in quotas]
     shards = sum(quotas) // shard_words + 1
     dealt = _deal_blocks(work.spark, blocks, shards, seed)
     draws = _lay_out(documents, max_repeats, whole_documents, block_words)
     # Spark takes the dealt blocks to be as few as the shards, and would otherwise broadcast them.
     draws = draws.join(dealt.hint("shuffle_hash"), ["stream", "block"])
-    return Mix(documents, work.save(draws["number", "words", "shard", "place"], "draws"), shards)
+    shuffled = Window.partitionBy("shard").orderBy("lot", "stream", "block")
+    place = (F.row_number().over(shuffled) - 1).alias("place")
+    draws = work.save(draws.select("number", "words", "shard", place), "draws")
+    return Mix(documents, draws, shards)
 
 
 def cycling_weights(docs: DataFrame, pattern: Sequence[float]) -> Weights:
@@ -151,7 +162,7 @@ def shard_quota(
     while high - low > 1:
         middle = (low + high) // 2
         wanted = total * middle // shards - total * low // shards
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(own, wanted)
+        left = hypergeometric_draw(np.random.default_rng([seed, low, high]), own, wanted)
         if shard < middle:
             own, high = left, middle
         else:
@@ -159,6 +170,20 @@ def shard_quota(
     return earlier, own
 
 
+def hypergeometric_draw(random: np.random.Generator, counts: np.ndarray, wanted: int) -> np.ndarray:
+    """How many of each kind are among ``wanted`` items drawn without replacement, at any size.
+
+    Items are taken, or put back, each with the chance that would close the gap. That treats all of
+    them alike, so the subset is uniform once its size is right, and each step leaves only about the
+    square root of the gap.
+    """
+    drawn = np.zeros_like(counts)
+    while gap := wanted - int(drawn.sum()):
+        pool = counts - drawn if gap > 0 else drawn
+        drawn += np.sign(gap) * random.binomial(pool, abs(gap) / pool.sum())
+    return drawn
+
+
 def _lay_out(
     documents: DataFrame, max_repeats: int, whole_documents: bool, block_words: int
 ) -> DataFrame:
@@ -175,7 +200,7 @@ def _lay_out(
             "stream",
             F.call_function("div", start, F.lit(block_words)).alias("block"),
             (nearest if whole_documents else F.least("size", room)).alias("words"),
-            F.xxhash64("lot", "stream", start).alias("place"),
+            F.xxhash64("lot", "stream", start).alias("lot"),
         )
         .where("words > 0")
     )
@@ -183,9 +208,9 @@ def _lay_out(
 
 def _deal_blocks(spark: SparkSession, blocks: list[int], shards: int, seed: int) -> DataFrame:
     """Every block's shard. A source's n-th draw is its block ``(step * n + shift) % count``."""
-    counts = np.array(blocks, np.int64)
+    counts = np.maximum(np.array(blocks, np.int64), 1)
     steps, shifts = np.random.default_rng(seed).integers(1, 2**31, (2, len(blocks)))
-    while (shared := np.gcd(steps, np.maximum(counts, 1)) > 1).any():
+    while (shared := np.gcd(steps, counts) > 1).any():
         steps += shared
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +218,8 @@ def _deal_blocks(spark: SparkSession, blocks: list[int], shards: int, seed: int)
             for shard in batch["id"].to_pylist():
                 earlier, own = shard_quota(blocks, shards, shard, seed)
                 stream = np.repeat(np.arange(len(own), dtype=np.int32), own)
-                block = (steps[stream] * ranges(earlier, own) + shifts[stream]) % counts[stream]
+                first = ((steps.astype(object) * earlier + shifts) % counts).astype(np.int64)
+                block = (first[stream] + steps[stream] * ranges(0, own)) % counts[stream]
                 yield pa.record_batch(
                     {"stream": stream, "block": block, "shard": np.full(len(block), shard)}
                 )
@@ -206,9 +232,3 @@ def _per_source(rows: DataFrame) -> list:
     if len(found) > MAX_SOURCES:
         raise ValueError(f"A mix takes at most {MAX_SOURCES} sources; group them first")
     return found
-
-
-def _word_counts(texts: pa.Array) -> pa.Array:
-    outline = bytes(byte not in WHITESPACE for byte in range(256))
-    outlines = (np.frombuffer(b"\0" + text.as_py().translate(outline), np.uint8) for text in texts)
-    return pa.array([np.count_nonzero(each[1:] > each[:-1]) for each in outlines], pa.int64())

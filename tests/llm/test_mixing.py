@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kpiloom.llm import jobs
-from kpiloom.llm.mixing import cycling_weights, mix_sources, shard_quota, source_targets
+from kpiloom.llm.mixing import (
+    cycling_weights,
+    hypergeometric_draw,
+    mix_sources,
+    shard_quota,
+    source_targets,
+)
 from tests.llm.corpus import documents, prose, stored, with_clashes, words_of
 from tests.support import assert_rows, grouped
 
@@ -37,6 +43,32 @@ def test_a_shard_varies_as_under_a_global_shuffle():
     assert np.var(drawn) == pytest.approx(100 * 0.3 * 0.7 * 900 / 999, rel=0.15)
 
 
+def test_a_draw_from_trillions_is_exact_and_varies_as_it_should():
+    counts, random = np.array([3 * 10**12, 0, 7 * 10**12]), np.random.default_rng(0)
+    draws = np.array([hypergeometric_draw(random, counts, 10**12) for _ in range(1500)])
+    assert (draws.sum(axis=1) == 10**12).all() and not draws[:, 1].any()
+    assert np.var(draws[:, 0]) == pytest.approx(10**12 * 0.3 * 0.7 * 0.9, rel=0.15)
+
+
+def test_every_shard_of_the_report_holds_what_the_tree_deals_it(spark, tmp_path):
+    def split(counts: np.ndarray, low: int, high: int) -> Counter:
+        if high - low == 1:
+            return Counter({(low, source): n for source, n in zip("abc", counts)})
+        middle = (low + high) // 2
+        wanted = 600 * middle // 7 - 600 * low // 7
+        left = hypergeometric_draw(np.random.default_rng([0, low, high]), counts, wanted)
+        return split(left, low, middle) + split(counts - left, middle, high)
+
+    rows = [(n, f"{n} b c d e", "x", "aaabbc"[n % 6]) for n in range(600)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    ledger = jobs.source_mix(spark, str(tmp_path), block_words=5, shard_words=500).collect()
+    dealt = Counter((shard, row.source) for row in ledger for shard in row.shards)
+    assert dealt == split(np.array([100, 200, 300]), 0, 7)
+    sizes = Counter(shard for shard, _ in dealt.elements())
+    spots = sorted(spot for row in ledger for spot in zip(row.shards, row.places))
+    assert spots == [(shard, place) for shard in range(7) for place in range(sizes[shard])]
+
+
 def test_every_stored_source_meets_its_target_to_the_word(spark, sample_dir):
     ledger = jobs.source_mix(spark, sample_dir).collect()
     sizes = {doc_id: len(words_of(text)) for doc_id, text in stored(sample_dir, "doc_id", "text")}
@@ -48,6 +80,15 @@ def test_every_stored_source_meets_its_target_to_the_word(spark, sample_dir):
         assert abs(sum(row.taken for row in rows) - target) <= 0.5
     assert sum(target for _, _, target in sources) == pytest.approx(sum(sizes.values()))
 
+    caps = {source: 3 * size for source, size, _ in sources}
+    weights = {source: number % 3 + 1 for number, source in enumerate(sorted(caps))}
+    low, high = 0.0, float(sum(caps.values()))
+    for _ in range(80):
+        level = (low + high) / 2
+        targets = {source: min(level * weights[source], cap) for source, cap in caps.items()}
+        low, high = (level, high) if sum(targets.values()) < sum(sizes.values()) else (low, level)
+    assert {source: target for source, _, target in sources} == pytest.approx(targets)
+
 
 def test_whole_documents_are_drawn_alike_however_the_input_lies(spark, as_if_large):
     pick = random.Random(4)
@@ -77,7 +118,7 @@ def test_awkward_rows_count_and_one_long_text_is_cut_to_fit(spark):
     mix = mix_sources(docs, weights, whole_documents=False)
     ledger = [(None, 2, 4, 12.0, 6, None)] * 2 + [(1, 0, 0, 0.0, 0, "Z")]
     ledger += [(2, 0, 60_000, 59_992.0, 0, "a"), (3, 60_000, 60_000, 59_992.0, 59_992, "a")]
-    assert_rows(mix.ledger(), ledger)
+    assert_rows(mix.ledger().drop("shards", "places"), ledger)
     drawn = rows[:1] * 6 + [(3, long[: 3 * 59_992 - 1], "x", "a")]
     assert_rows(mix.rows(), with_clashes(documents(spark, drawn)).collect())
 
