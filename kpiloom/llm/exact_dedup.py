@@ -5,7 +5,6 @@ stays of each is broadcast, so that their copies are judged where they lie. Only
 none of which is frequent, are shuffled.
 """
 
-import hashlib
 import math
 from collections.abc import Iterable, Iterator
 
@@ -62,9 +61,8 @@ def _judge(docs: DataFrame, heavy_share: float, *carried: Column) -> DataFrame:
         "doc_id",
         F.monotonically_increasing_id().alias("number"),
     )
-    digest = F.arrow_udf(_digests, "binary")(whole_text().cast("binary"))
     work = Workspace(docs.sparkSession, "exact-dedup")
-    rows = work.save(docs.select(digest.alias("digest"), claim.alias("claim"), *carried), "digests")
+    rows = work.save(docs.select(_digest(), claim.alias("claim"), *carried), "digests")
     winners = work.save(_heavy_winners(rows, heavy_share), "winners")
     routed = rows.join(F.broadcast(winners), "digest", "left")
     group = Window.partitionBy("digest")
@@ -102,6 +100,9 @@ def _heavy_winners(rows: DataFrame, heavy_share: float) -> DataFrame:
     )
 
 
-def _digests(texts: pa.Array) -> pa.Array:
-    bare = (text.as_py().translate(None, WHITESPACE) for text in texts)
-    return pa.array([hashlib.sha256(text).digest() for text in bare], pa.binary())
+def _digest() -> Column:
+    """Replacing the characters one by one is several times faster than by a pattern."""
+    bare = whole_text()
+    for character in WHITESPACE.decode():
+        bare = F.replace(bare, F.lit(character))
+    return F.unhex(F.sha2(bare, 256)).alias("digest")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from kpiloom.llm import jobs, jobs_sql
 from kpiloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, misra_gries
-from tests.llm.corpus import documents, with_clashes
+from tests.llm.corpus import documents, stored, with_clashes, words_of
 from tests.support import assert_matches_sql, assert_rows
 
 LONG = "word " * 400_000
@@ -24,6 +24,18 @@ def test_the_report_matches_its_sql(spark, sample_dir):
     assert_matches_sql(jobs.exact_copies(spark, sample_dir), sample_dir, jobs_sql.EXACT_COPIES)
 
 
+def test_the_report_matches_grouping_the_texts_in_memory(spark, sample_dir):
+    groups: dict[str, list] = {}
+    for doc_id, text in stored(sample_dir, "doc_id", "text"):
+        groups.setdefault("".join(words_of(text)), []).append((-len(text or ""), doc_id))
+    expected = [
+        (doc_id, min(own)[1], len(own), doc_id == min(own)[1], hashlib.sha256(bare).hexdigest())
+        for bare, own in zip(map(str.encode, groups), groups.values())
+        for _, doc_id in own
+    ]
+    assert_rows(jobs.exact_copies(spark, sample_dir), expected)
+
+
 @pytest.mark.parametrize("heavy_share", [0.001, 0.3, 1.0])
 def test_the_longest_text_and_then_the_smallest_id_stays(spark, heavy_share):
     def group(text, *ids):
