@@ -18,6 +18,7 @@ from kpiloom.llm.tokenizing import TEXT_BYTES_AT_ONCE, SharedTokenizer
 from kpiloom.llm.workspace import limit_batches
 
 PIECES = "doc_id long, doc_tokens long, start long, length long, bucket int, ids binary"
+TOKENS_AT_ONCE = 2**21
 
 
 def pack_sequences(
@@ -32,6 +33,9 @@ def pack_sequences(
 
     A null or empty text gives one sequence holding ``end_id``. Every row is packed, also those with
     a null or repeated id, and other columns are ignored.
+
+    A task holds a text's ids a few times over, which for a line of 10 MB without spaces comes to
+    under 300 MB. Only one pre-token is always encoded whole: a word of 5 MB takes 1.2 GB.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
@@ -45,7 +49,7 @@ def pack_sequences(
             sizes = np.diff(offsets) + 1
             owners, buckets = _decompose(sizes, max_length)
             cuts = offsets_of(1 << buckets)
-            yield pa.record_batch(
+            pieces = pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "doc_tokens": sizes[owners],
@@ -55,6 +59,7 @@ def pack_sequences(
                     "ids": binary_array(np.insert(ids, offsets[1:], end_id), cuts).cast("binary"),
                 }
             )
+            yield from pa.table(pieces).to_batches(max(TOKENS_AT_ONCE // max_length, 1))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(pack, PIECES).withColumn("sequence_id", F.monotonically_increasing_id())

@@ -1,14 +1,6 @@
-"""Exact token counts of texts of any length, by overlap resynchronisation.
+"""Exact token counts of whole texts, with long ones spliced from overlapping chunks."""
 
-A tokenizer needs about a hundred times a text's size in memory, so long texts are encoded in
-overlapping chunks. A chunk may be wrong near an edge where the text was cut. Its pre-tokenizer
-scans from left to right, though, so from a place where both neighbours start a pre-token they
-agree, and the counts are spliced there. If the overlap holds no such place, it is widened.
-"""
-
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +11,27 @@ from tokenizers import Tokenizer
 
 from kpiloom.llm.arrays import small_batches
 from kpiloom.llm.documents import whole_text
+from kpiloom.llm.splicing import CHUNK_CHARS, OVERLAP_CHARS, Splicer
 from kpiloom.llm.tokenizing import TEXT_BYTES_AT_ONCE, SharedTokenizer
 from kpiloom.llm.workspace import limit_batches
 
 COUNTS = "doc_id long, n_bytes long, n_tokens long, n_splices long, n_widenings long"
-# No pre-tokenizer rule looks further ahead than the longest contraction, such as "'ll".
-LOOKAHEAD = 3
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384, overlap_chars: int = 128
+    docs: DataFrame,
+    tokenizer_path: str,
+    chunk_chars: int = CHUNK_CHARS,
+    overlap_chars: int = OVERLAP_CHARS,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, ``n_tokens``, ``n_splices`` and ``n_widenings``.
 
     The count is what the tokenizer gives for the whole text without added tokens, whatever the
     chunk sizes. Null and empty texts have no bytes or tokens. Ids are passed through, also null
     and repeated ones, and other columns are ignored. Nothing is shuffled.
+
+    Memory follows the chunk size, except that one pre-token, such as an unbroken run of letters, is
+    always encoded whole: a word of 5 MB takes 1.2 GB. See ``Splicer``.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be between 1 and chunk_chars")
@@ -63,46 +60,5 @@ def spliced_count(
     tokenizer: Tokenizer, text: str, chunk_chars: int, overlap_chars: int
 ) -> tuple[int, int, int]:
     """The tokens of a text, the splices made, and how often an overlap had to be widened."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    margin = max([LOOKAHEAD, *(len(token.content) for token in added)])
-    left = _Chunk(tokenizer, text, 0, chunk_chars + overlap_chars)
-    seam, counted_to = chunk_chars, 0
-    tokens = splices = widenings = 0
-    while left.stop < len(text):
-        right = _Chunk(tokenizer, text, seam, left.stop + chunk_chars)
-        trusted = seam + margin, left.stop - margin
-        common = left.pre_tokens(*trusted) & right.pre_tokens(*trusted)
-        if common:
-            boundary = min(common)[0]
-            tokens += left.tokens_before(boundary) - left.tokens_before(counted_to)
-            left, seam, counted_to = right, right.stop - overlap_chars, boundary
-            splices += 1
-        else:
-            left = _Chunk(tokenizer, text, left.start, seam + 2 * (left.stop - seam))
-            widenings += 1
-    return tokens + len(left.ids) - left.tokens_before(counted_to), splices, widenings
-
-
-class _Chunk:
-    """The tokens of ``text[start:stop]``, addressed by their offsets in the whole text."""
-
-    def __init__(self, tokenizer: Tokenizer, text: str, start: int, stop: int):
-        self.start, self.stop = start, stop
-        self._encoding = tokenizer.encode(text[start:stop], add_special_tokens=False)
-        self.ids = self._encoding.ids
-
-    def tokens_before(self, offset: int) -> int:
-        return bisect_left(range(len(self.ids)), offset, key=self._offset)
-
-    def pre_tokens(self, start: int, stop: int) -> set[tuple]:
-        """The start, end and ids of each pre-token that begins and ends within a stretch."""
-        word = self._encoding.token_to_word
-        firsts = [
-            token
-            for token in range(max(self.tokens_before(start), 1), self.tokens_before(stop))
-            if word(token) != word(token - 1) and self._offset(token) > self._offset(token - 1)
-        ]
-        return {(self._offset(a), self._offset(b), *self.ids[a:b]) for a, b in pairwise(firsts)}
-
-    def _offset(self, token: int) -> int:
-        return self.start + self._encoding.token_to_chars(token)[0]
+    splicer = Splicer(tokenizer, text, chunk_chars, overlap_chars)
+    return sum(map(len, splicer)), splicer.splices, splicer.widenings

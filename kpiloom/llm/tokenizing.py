@@ -2,7 +2,9 @@
 
 import json
 import os
+from array import array
 from collections.abc import Callable
+from itertools import chain
 from operator import itemgetter
 from pathlib import Path
 
@@ -12,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kpiloom.llm.arrays import binary_array, offsets_of, ranges, slices, utf8
+from kpiloom.llm.arrays import binary_array, offsets_of, slices, utf8
 from kpiloom.llm.documents import WHITESPACE
+from kpiloom.llm.splicing import CHUNK_CHARS, Splicer
 
 TEXT_BYTES_AT_ONCE = 2**22
 NEW_BYTES_PER_CALL = 2**13
@@ -78,7 +81,8 @@ class BatchEncoder:
     """Gives the ids that the tokenizer gives, without added tokens, truncation or padding.
 
     Where that is known to be safe, texts are cut into words and only new words are passed to the
-    tokenizer. The memory of words starts afresh when it is full.
+    tokenizer. The memory of words starts afresh when it is full. A long stretch without a cut, as
+    in a script that has no spaces, is spliced from chunks.
     """
 
     def __init__(self, definition: str, wordwise: bool):
@@ -97,9 +101,8 @@ class BatchEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset followed by the total."""
         words, first_words = self._look_up(texts)
-        lengths = self._lengths[words]
-        ids = self._ids[ranges(offsets_of(self._lengths)[words], lengths)]
-        return ids, offsets_of(lengths)[first_words]
+        data, offsets = utf8(binary_array(self._ids, offsets_of(self._lengths)).take(words))
+        return data.view(self._ids.dtype), offsets[first_words] // self._ids.itemsize
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place in the memory, and the number of words before each text."""
@@ -129,9 +132,9 @@ class BatchEncoder:
         return np.flatnonzero(is_cut)
 
     def _is_inner(self, words: pa.Array) -> np.ndarray:
-        """Which words start with whitespace and end without, and so stay apart in any order."""
+        """Which short words start with whitespace and end without, and so stay apart if joined."""
         data, offsets = utf8(words)
-        is_inner = (np.diff(offsets) > 1) & self._wordwise
+        is_inner = (np.diff(offsets) > 1) & (np.diff(offsets) <= CHUNK_CHARS) & self._wordwise
         starts, stops = offsets[:-1][is_inner], offsets[1:][is_inner]
         ends_well = self._ends_after[data[stops - 2], data[stops - 1]] > 0
         is_inner[is_inner] = np.isin(data[starts], list(WHITESPACE)) & ends_well
@@ -142,7 +145,7 @@ class BatchEncoder:
         for some in slices(words, NEW_BYTES_PER_CALL):
             texts = words[some].cast(pa.large_utf8()).to_numpy(zero_copy_only=False).tolist()
             new_ids, new_lengths = encode(texts)
-            ids.append(np.array(new_ids, "<u4"))
+            ids.append(np.asarray(new_ids, "<u4"))
             lengths.append(new_lengths)
         # Arrow's own allocator would hold on to every outgrown copy.
         self._words = pa.concat_arrays([self._words, words], pa.system_memory_pool())
@@ -153,9 +156,15 @@ class BatchEncoder:
         starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
         return encoding.ids, np.diff(starts.searchsorted(offsets_of(list(map(len, words)))))
 
-    def _encode_apart(self, words: list[str]) -> tuple[list[int], list[int]]:
-        encodings = [self.tokenizer.encode(word, add_special_tokens=False) for word in words]
-        return [id_ for each in encodings for id_ in each.ids], [len(each) for each in encodings]
+    def _encode_apart(self, words: list[str]) -> tuple[array, np.ndarray]:
+        ids, offsets = array("I"), [0]
+        for word in words:
+            if len(word) <= CHUNK_CHARS:
+                ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            else:
+                ids.extend(chain.from_iterable(Splicer(self.tokenizer, word)))
+            offsets.append(len(ids))
+        return ids, np.diff(offsets)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())

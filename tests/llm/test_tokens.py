@@ -1,6 +1,9 @@
 """Token counts and packed sequences, against encoding each text in one call."""
 
 import json
+import random
+import subprocess
+import sys
 import zlib
 from functools import cache
 from pathlib import Path
@@ -13,6 +16,7 @@ from hypothesis import strategies as st
 
 from kpiloom.llm import jobs, tokenizing
 from kpiloom.llm.packing import pack_sequences, write_buckets
+from kpiloom.llm.splicing import Splicer
 from kpiloom.llm.token_counts import count_tokens, spliced_count
 from kpiloom.llm.tokenizing import BatchEncoder, is_wordwise, tokenizer_file
 from tests.llm.corpus import AWKWARD_TEXTS, TRICKY_PIECES, documents, stored, with_clashes
@@ -64,6 +68,36 @@ def test_only_tokenizers_known_to_be_safe_are_fed_word_by_word(name):
 def test_spliced_chunks_count_as_the_whole_text(name, text, times, overlap):
     count, _, _ = spliced_count(encoder(name).tokenizer, text * times, 50, overlap)
     assert count == len(ids_of(name, text * times))
+    stretches = Splicer(encoder(name).tokenizer, text * times, 50, overlap)
+    assert [id_ for ids in stretches for id_ in ids] == ids_of(name, text * times)
+
+
+def unspaced(characters: int) -> str:
+    """Made-up text in a script without spaces."""
+    signs = [*map(chr, range(0x4E00, 0x5600)), *"。" * 100]
+    return "".join(random.Random(0).choices(signs, k=characters))
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_a_long_line_without_spaces_gets_the_ids_of_the_whole(name):
+    text = f"An opening {unspaced(60_000)} and an end."
+    assert encoder(name).encode(pa.array([text]))[0].tolist() == ids_of(name, text)
+
+
+def test_a_line_of_ten_megabytes_is_encoded_within_three_hundred():
+    script = """if True:
+        import re, sys, pyarrow
+        from kpiloom.llm.tokenizing import BatchEncoder
+        def kilobytes(name):
+            return int(re.search(name + r":\\s*(\\d+)", open("/proc/self/status").read())[1])
+        encoder, before = BatchEncoder(open(sys.argv[1]).read(), True), kilobytes("VmRSS")
+        ids, _ = encoder.encode(pyarrow.array([sys.stdin.buffer.read()]))
+        print(len(ids), kilobytes("VmHWM") - before)
+    """
+    command, line = [sys.executable, "-c", script, tokenizer_file(PACKING)], unspaced(3_400_000)
+    printed = subprocess.check_output(command, input=line.encode(), cwd=Path(__file__).parents[2])
+    tokens, kilobytes = map(int, printed.split())
+    assert tokens > len(line) and kilobytes < 250_000
 
 
 @pytest.mark.parametrize("unbroken", ["abc" * 700, " " * 2001, "7" * 2001])
