@@ -19,14 +19,23 @@ from kpiloom.llm.workspace import Workspace
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in a language which the labelled ones teach."""
+    """Keep the documents that are clearly in a language which the labelled ones teach.
+
+    Without any labels there is no language to reject, so only texts without a letter go.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and documents left without any."""
-    cleaned = drop_similar_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Remove lines that nearly repeat an earlier one, and documents that were mostly such lines.
+
+    What is left of a near copy is a stub of its edited lines, which no later stage could match with
+    the original. An ``n_chars`` column is kept true, but none is added.
+    """
+    cleaned = drop_similar_lines(docs, min_share=0.5)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
