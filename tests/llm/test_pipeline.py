@@ -20,11 +20,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     pick = random.Random(13)
     clean = [(n, prose(pick, 120), "xx", "small" if n < 2 else "large") for n in range(30)]
     rewrapped = clean[3][1].split(" ")
+    own_line = prose(pick, 150)
     planted = [
         (100, "12345 67890", "xx", "large"),
-        (101, f"{clean[2][1]}\nabc bad cafe", None, "large"),
+        (101, f"{clean[2][1]}\n{own_line}", None, "large"),
         (102, " ".join(rewrapped[:60]) + "\n" + " ".join(rewrapped[60:]), "xx", "large"),
         (103, clean[4][1], "xx", "large"),
+        (104, f"{clean[5][1]}\nabc bad cafe", "xx", "large"),
     ]
     work, docs, kept = Workspace(spark, "test"), table(spark, clean + planted), {}
     columns = docs.dtypes
@@ -34,7 +36,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         kept[name] = docs.collect()
 
     assert {row[:4] for row in kept["language_id"]} == {*clean, *planted[1:]}
-    trimmed = (101, "abc bad cafe", None, "large")
+    trimmed = (101, own_line, None, "large")
     assert {row[:4] for row in kept["line_dedup"]} == {*clean, trimmed, planted[2]}
     assert all(row.n_chars == len(row.text) for row in kept["line_dedup"])
     assert {row[:4] for row in kept["jaccard_join"]} == {*clean, trimmed}
@@ -52,6 +54,27 @@ def test_every_stage_takes_awkward_rows(spark, name):
     assert {5, 6} & {row.doc_id for row in result.collect()}
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_passes_a_very_long_text_on_whole_and_adds_no_column(spark, name):
+    pick = random.Random(14)
+    long = "\n".join(prose(pick, words) for words in (100_000, *[50] * 2000))
+    docs = documents(spark, [(99, long, "xx", "s")])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    found = result.collect()
+    if name == "packing":
+        assert sum(row.length for row in found) > 200_000
+    else:
+        assert result.dtypes == docs.dtypes
+        assert {row.text for row in found} == {long}
+
+
+def test_without_labels_only_texts_without_a_letter_go(spark, caplog):
+    docs = table(spark, list(enumerate(AWKWARD_TEXTS)))
+    kept = corpus_pipeline.identify_languages(spark, docs, "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == [5, 6, 7]
+    assert "no language is rejected" in caplog.text
+
+
 @pytest.mark.parametrize("texts", [[], ["one two three", "four five"]])
 def test_a_run_stores_its_result_in_the_shared_folder(spark, tmp_path, texts):
     rows = [(number, text, "xx", "s") for number, text in enumerate(texts)]
