@@ -6,12 +6,12 @@ filters thin the pairs, and the rest are verified on their whole sets. This is P
 Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008), in built-in
 Spark expressions alone.
 
-Identical lines are first reduced to one. The join then only screens them: a line is a *suspect* if it
-has any candidate, or a token whose list is too long to join. Only suspects have their words cut from
-the documents again, which is cheaper than storing the words of all.
+Identical lines are first reduced to one. The join then only screens them: a line is a *suspect* if
+it has any candidate, or a token whose list is too long to join. Only suspects have their words cut
+from the documents again, which is cheaper than storing the words of all.
 
 A line needs only one earlier match to go, so suspects are verified in rounds and retire at their
-first. They meet a small sample of the suspects, then larger ones, then all of them, and are verified
+first. They meet a small sample of the suspects, then larger ones, then all of them, and are held
 against their likeliest candidate, then the next few, until they match or have none left.
 """
 
@@ -35,7 +35,7 @@ CLASS_SHIFT = 56
 LONG_LIST, LIST_SAMPLE = 256, 16
 # A task joins a token's lists in tiles of about this many lines from either side.
 TILE = 4096
-# From one round to the next the sample grows by the first factor, and after it the candidates tried.
+# Round by round the sample grows by the first factor, and then the candidates tried by the second.
 SAMPLE_GROWTH, QUOTA_GROWTH = 64, 8
 # From this many words, a second bitmap covers half of them.
 LONG_LINE = 80
@@ -321,9 +321,9 @@ def _tiled(work: Workspace, x: DataFrame, y: DataFrame, name: str) -> tuple[Data
 
 
 def _ranked_pairs(x: DataFrame, y: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each probing ``line`` with every earlier candidate, by the ``rank`` of their bitmaps' match."""
+    """Each probing ``line`` with every earlier candidate, and that one's ``rank`` in likelihood."""
     ends = F.col("x.line").alias("line"), F.col("y.line").alias("other")
-    likeliest = Window.partitionBy("line").orderBy("differing", "other")
+    likeliest = Window.partitionBy("line").orderBy(F.desc("count"), "differing", "other")
     return (
         x.alias("x")
         .join(y.alias("y").hint("merge"), "list")
@@ -375,7 +375,8 @@ def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFr
     need, of = threshold.as_integer_ratio()
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     plan = JoinPlan(broadcast=False, hot_keys=Salting.fit(pairs, "other", partitions).hot_keys)
-    own, others = (words.where(may_be_among("line", pairs.select(end))) for end in ("line", "other"))
+    own = words.where(may_be_among("line", pairs.select("line")))
+    others = words.where(may_be_among("line", pairs.select("other")))
     others = others.selectExpr("line AS other", "words AS theirs")
     common = F.size(F.array_intersect("words", "theirs")).cast("long")
     return (
