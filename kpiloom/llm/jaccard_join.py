@@ -2,8 +2,8 @@
 
 Equal sets are first reduced to one. Sets that share a signature then meet in a cell, which loses no
 similar pair, and each cell's inverted lists are searched with DivideSkip. A cell too large for one
-task is searched in blocks. Most of its members are linked that way, and only those left outside its
-largest group are then searched against all its blocks.
+task is searched in blocks. Most of its members are linked that way. One left outside its largest
+group then visits just the blocks in which another group holds one of its rarest shingles.
 """
 
 from collections.abc import Iterator
@@ -12,18 +12,20 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from kpiloom.llm.arrays import offsets_of, small_batches
+from kpiloom.llm.arrays import offsets_of, slices, small_batches
 from kpiloom.llm.components import LINKS, connected_components
 from kpiloom.llm.divide_skip import merge_similar
 from kpiloom.llm.documents import KEY_TYPE, document_key, id_of, similarity, whole_row
 from kpiloom.llm.shingles import shingle_sets, signatures
 from kpiloom.llm.workspace import Workspace
+from kpiloom.operators.joins import lookup_join
 
 SKETCHES = f"key {KEY_TYPE}, n_shingles long, digest binary, signatures array<long>"
+SETS = "node long, shingles array<long>"
 TEXT_BYTES_AT_ONCE = 2**21
 # Every search looks over all the sets of its block, so a block of tiny sets must be bounded too.
 SETS_PER_BLOCK = 512
@@ -120,9 +122,8 @@ class _Join:
 
     def _link(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The root of every linked node. A cell's namesake joins all its blocks, to tie them."""
-        own_block = F.pmod(F.xxhash64("name", "cell"), F.col("blocks"))
         visited = F.when(F.col("name") == F.col("cell"), _below("blocks"))
-        placed = members.withColumn("block", F.explode(visited.otherwise(F.array(own_block))))
+        placed = members.withColumn("block", F.explode(visited.otherwise(F.array(_own_block()))))
         placed = placed.withColumns({"root": F.col("node"), "turn": F.lit(0)})
         roots = connected_components(self._search(placed, texts, "links"))
         if members.where("blocks > 1").isEmpty():
@@ -134,32 +135,77 @@ class _Join:
             split.groupBy("cell", "root")
             .agg(F.sum(self._weight).alias("weight"))
             .groupBy("cell")
-            .agg(
-                F.max_by("root", "weight").alias("main"),
-                F.ceil(F.sum("weight") - F.max("weight")).alias("turns"),
-            )
-            .where("turns > 0")
+            .agg(F.max_by("root", "weight").alias("main"), F.count("*").alias("groups"))
+            .where("groups > 1")
         )
         split = work.attach(split, unsettled, "unsettled", "cell", spread="node")
-        hosts = split.withColumn("turn", F.explode(_below("turns")))
-        guests = split.where("root != main").withColumn("block", F.explode(_below("blocks")))
-        own_turn = F.pmod(F.xxhash64("cell", "name"), F.col("turns"))
-        placed = hosts.withColumn("block", own_block).unionByName(
-            guests.where(F.col("block") != own_block).withColumn("turn", own_turn)
-        )
-        bridges = self._search(placed, texts, "bridges")
+        split = work.save(split.withColumn("block", _own_block()), "unsettled-members")
+        if split.isEmpty():
+            return roots
+        shingle_words, needed = self._measure[0], texts.join(split, "node", "semi")
+        sets = work.save(needed.mapInArrow(lambda rows: _hash(rows, shingle_words), SETS), "sets")
+        bridges = self._search(self._visits(split, sets), sets, "bridges")
         if bridges.isEmpty():
             return roots
         merged = connected_components(bridges)
         moved = roots.join(merged.toDF("root", "new_root"), "root", "left")
         return moved.selectExpr("node", "nvl(new_root, root) AS root").union(merged).distinct()
 
-    def _search(self, placed: DataFrame, texts: DataFrame, name: str) -> DataFrame:
-        """Store the links between the roots of nodes that were placed together."""
+    def _visits(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Guests in the blocks where they may link, in bounded turns, each with the block's hosts.
+
+        Of two similar sets, one has a shingle in its short prefix that the other has in its long.
+        So a guest asks for any holder of a short prefix's shingle, and else for a short one.
+        """
+        work = self._work
+        tokens = work.save(members.join(self._prefixes(sets), "node"), "tokens")
+        kinds = F.expr("explode(if(is_short, array(true, false), array(false))) AS short_only")
+        offers = (
+            tokens.select("*", kinds)
+            .groupBy(F.xxhash64("cell", "shingle", "short_only").alias("wish"), "block")
+            .agg(F.min("root").alias("low"), F.max("root").alias("high"))
+            .withColumnRenamed("block", "host_block")
+        )
+        wish = F.xxhash64("cell", "shingle", ~F.col("is_short"))
+        wishes = tokens.where("root != main").withColumn("wish", wish)
+        guests = work.save(
+            work.attach(wishes, offers, "offers", "wish", spread="node")
+            .where("host_block != block AND (low != root OR high != root)")
+            .select("cell", F.col("host_block").alias("block"), "node", "root", "n_shingles")
+            .distinct(),
+            "guests",
+        )
+        by = ["cell", "block"]
+        turns = guests.groupBy(by).agg(F.ceil(F.sum(self._weight)).alias("turns"))
+        turns = work.save(turns, "turns")
+        guests, hosts = (lookup_join(side, turns, by, spread="node") for side in (guests, members))
+        guests = guests.withColumn("turn", F.pmod(F.xxhash64("node"), F.col("turns")))
+        hosts = hosts.withColumn("turn", F.explode(_below("turns")))
+        return guests.union(hosts.select(guests.columns))
+
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
+        """The rarest shingles of each set, but for those that no other has; the first are short."""
+        need, of = self._measure[1].as_integer_ratio()
+        postings = sets.selectExpr("node", "bigint(size(shingles)) AS n", "shingles")
+        postings = postings.selectExpr("node", "n", "explode(shingles) AS shingle")
+        shared = postings.groupBy("shingle").count().where("count > 1")
+        commonest = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+        return (
+            self._work.attach(postings, shared, "frequencies", "shingle", spread="node")
+            .withColumn("place", F.col("n") - F.row_number().over(commonest))
+            .where(f"place * {of} <= n * {of - need}")
+            .selectExpr("node", "shingle", f"place * {of + need} <= n * {of - need} AS is_short")
+        )
+
+    def _search(self, placed: DataFrame, contents: DataFrame, name: str) -> DataFrame:
+        """Store the links between the roots of nodes that were placed together.
+
+        ``contents`` has each node's ``text`` or, if it may go to many blocks, its ``shingles``.
+        """
         task, measure = ["cell", "block", "turn"], self._measure
         links = (
-            placed.join(texts, "node")
-            .select(*task, "root", "text")
+            placed.join(contents, "node")
+            .select(*task, "root", contents.columns[-1])
             .repartition(*task)
             .sortWithinPartitions(*task)
             .mapInArrow(lambda batches: _search_blocks(batches, *measure), LINKS)
@@ -167,6 +213,10 @@ class _Join:
         return self._work.save(links, name)
 
 
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("name", "cell"), F.col("blocks"))
+
+
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
@@ -180,25 +230,39 @@ def _sketch(
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
         sets = list(shingle_sets(batch["text"], shingle_words))
-        signed = [signatures(each, threshold) for each in sets]
-        offsets = offsets_of([len(each) for each in signed]).astype(np.int32)
         yield pa.record_batch(
             {
                 "key": batch["key"],
                 "n_shingles": [len(each) for each in sets],
                 "digest": [xxh3_128_digest(each.tobytes()) for each in sets],
-                "signatures": pa.ListArray.from_arrays(offsets, np.concatenate(signed)),
+                "signatures": _lists([signatures(each, threshold) for each in sets]),
             }
         )
 
 
+def _hash(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
+        sets = _lists(list(shingle_sets(batch["text"], shingle_words)))
+        yield pa.record_batch({"node": batch["node"], "shingles": sets})
+
+
+def _lists(hashes: list[np.ndarray]) -> pa.Array:
+    offsets = offsets_of([len(each) for each in hashes]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(hashes).view(np.int64))
+
+
 def _search_blocks(
     batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
     def members() -> Iterator[tuple]:
-        for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
-            *numbers, texts = batch.columns
-            yield from zip(*(n.to_pylist() for n in numbers), shingle_sets(texts, shingle_words))
+        for batch in batches:
+            *numbers, contents = batch.columns
+            if "shingles" in batch.column_names:
+                sets = contents.to_numpy(zero_copy_only=False)
+            else:
+                texts = (contents[rows] for rows in slices(contents, TEXT_BYTES_AT_ONCE))
+                sets = (each for some in texts for each in shingle_sets(some, shingle_words))
+            yield from zip(*(column.to_pylist() for column in numbers), sets)
 
     for _, block in groupby(members(), key=lambda member: member[:3]):
         *_, roots, sets = zip(*block)

@@ -54,6 +54,17 @@ def test_groups_are_exact_also_when_cells_are_split(
     assert_rows(found, brute_force(rows, width, threshold))
 
 
+@pytest.mark.parametrize("count", [600, 2400])
+def test_texts_just_under_the_threshold_stay_in_their_own_block(spark, stored_rows, count):
+    template = prose(random.Random(8), 100)
+    texts = [template + "".join(f" own{n}-{word}" for word in range(6)) for n in range(count)]
+    texts += [f"{text} more" for text in texts[:20]]
+    sizes, docs = stored_rows("guests"), documents(spark, enumerate(texts))
+    found = near_duplicate_groups(docs, 3, 0.9).select("doc_id", "component_id")
+    assert_rows(found, [(n, n % count) for n in range(len(texts))])
+    assert sizes["guests"] == [0]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     long = " ".join(map(str, range(400_000)))
     staying = [(1, "a b c d e"), (1, "É"), (2, "é"), (3, long), (4, ""), (5, ""), (None, None)]
