@@ -1,20 +1,20 @@
 """Taking in the files of a growing table, each exactly once, over any number of runs."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiloom.sources.footers import FILE_VERSION
 from kpiloom.sources.schemas import SCHEMAS
-from kpiloom.sources.tables import table_path
+from kpiloom.sources.tables import missing_columns, table_path, with_declared_columns
 from kpiloom.storage.folders import Location
 from kpiloom.storage.tables import append_once
 
 logger = logging.getLogger(__name__)
 
-FILE_VERSION = ("path", "length", "modificationTime")
 LEDGER = "path string, length bigint, modificationTime timestamp, since int"
 
 
@@ -32,27 +32,23 @@ class Intake:
         return 0 < self.number == self.since
 
 
-def intakes(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    folder: str,
-    upsets: Callable[[Intake], bool] = lambda intake: False,
-) -> Iterator[Intake]:
+def intakes(spark: SparkSession, data_dir: str, table: str, folder: str) -> Iterator[Intake]:
     """The last intake recorded in a folder, which may be unfinished, and then one of any new files.
 
-    Finish each before asking for the next. If a known file has changed or gone, or the new rows are
-    of a kind that ``upsets`` what was built, the new intake starts over with the whole table.
+    Finish each before asking for the next. If a known file has changed or gone, the new intake
+    starts over with the whole table.
     """
     path, ledger = table_path(data_dir, table), Location(spark, f"{folder}/_intakes")
     listing = spark.read.format("binaryFile").load(path).select(*FILE_VERSION)
     number, since, new = len(ledger.names()), 0, listing
+    missing = missing_columns(spark, data_dir, table)
 
     def rows_of(files: DataFrame) -> DataFrame:
         reader = spark.read.schema(SCHEMAS[table])
         if not Location(spark, path).is_file():
             reader = reader.option("basePath", path)
-        return reader.parquet(*(file.path for file in files.select("path").toLocalIterator()))
+        rows = reader.parquet(*(file.path for file in files.select("path").toLocalIterator()))
+        return with_declared_columns(rows, table, missing)
 
     def recorded(*numbers: int) -> DataFrame:
         return spark.read.schema(LEDGER).parquet(*(f"{ledger.path}/batch={n}" for n in numbers))
@@ -65,7 +61,7 @@ def intakes(
             yield Intake(number - 1, since, rows_of(recorded(number - 1)))
             if new.isEmpty():
                 return
-        if not is_intact or upsets(Intake(number, since, rows_of(new))):
+        else:
             logger.warning("Taking in all of %s again, as its history has changed", table)
             since, new = number, listing
     append_once(new.withColumn("since", F.lit(since)).hint("rebalance"), ledger.path, number)

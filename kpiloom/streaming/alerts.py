@@ -22,11 +22,13 @@ COUNTS = ("incidents", "breaches")
 class SiteAlerts:
     """An append-only table of status changes, and the counts per site from which they follow.
 
-    Rows should arrive in ``loaded_at`` order; one that comes too late still counts, but after what
-    is already settled. Rows that share a load time act together, and the next batch may bring more
-    of the newest one, so that time is held back until a later one appears or ``flush`` is called.
-    The counts table has a row per site for all that is settled, and another for what is ``held``.
-    A batch is reduced once, and reads and rewrites only the ranges of sites that it touches.
+    Rows that share a load time act together, and the next batch may bring more of the newest one,
+    so that time is held back until a later one appears or ``flush`` is called. The counts table has
+    a row per site for all that is settled, and another for what is ``held``. A batch is reduced
+    once, and reads and rewrites only the ranges of sites that it touches.
+
+    A row from a time that its site has already settled replays that site alone, from a log of the
+    reduced batches. Only what then differs is appended: new alerts, and ``retracted`` ones.
 
     Running counts are summed in blocks instead of per site, so a hub site is shared among tasks.
     """
@@ -49,18 +51,13 @@ class SiteAlerts:
     def flush(self) -> None:
         """Declare the newest load time complete, and raise the alerts that it was holding back."""
         if self._counts.exists() and not (held := self._held()).isEmpty():
-            self._advance(held, F.lit(False), f"flush-{self._counts.version}", None)
-
-    def is_behind(self, incidents: DataFrame) -> bool:
-        """Whether any of these rows was loaded at a time that is already settled for its site."""
-        if not self._counts.exists():
-            return False
-        earliest = incidents.groupBy("site_id").agg(F.min("loaded_at").alias("earliest"))
-        settled = self._counts.read().where("NOT held")
-        return not settled.join(earliest, "site_id").where("earliest <= loaded_at").isEmpty()
+            self._advance(held.withColumn("waits", F.lit(False)), f"flush-{self._counts.version}")
 
     def read(self) -> DataFrame:
-        return read_appended(self._spark, f"{self._output_dir}/alerts")
+        """The alerts that stand."""
+        entries = read_appended(self._spark, f"{self._output_dir}/alerts")
+        raised, retracted = entries.where("NOT retracted"), entries.where("retracted")
+        return raised.drop("retracted").exceptAll(retracted.drop("retracted"))
 
     def _held(self) -> DataFrame:
         return self._counts.read().where("held").drop("held")
@@ -68,32 +65,67 @@ class SiteAlerts:
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._counts.has_applied(batch_id):
             return
+        log = f"{self._output_dir}/arrivals"
+        append_once(_reduced(batch).sortWithinPartitions("site_id"), log, batch_id)
+        moments, late = self._spark.read.parquet(f"{log}/batch={batch_id}"), None
         if self._counts.exists():
-            batch = batch.unionByName(self._held())
-        moments = checkpoint(batch.groupBy("site_id", "loaded_at").agg(*_sums()))
+            late = self._late_sites(moments)
+            moments = checkpoint(_reduced(moments.unionByName(self._held())))
         newest = moments.selectExpr("string(max(loaded_at))").first()[0]
         is_newest = F.col("loaded_at") == F.lit(newest).cast("timestamp_ntz")
-        self._advance(moments, is_newest, batch_id, batch_id)
+        moments = moments.withColumn("waits", is_newest)
+        if late:
+            span = F.col("site_id").between(*late.agg(F.min("site_id"), F.max("site_id")).first())
+            history = read_appended(self._spark, log).where(span).join(late, "site_id", "semi")
+            replayed = _reduced(history).withColumn("waits", F.lit(False))
+            moments = checkpoint(moments.join(late, "site_id", "anti").unionByName(replayed))
+        self._advance(moments, batch_id, batch_id, late)
+
+    def _late_sites(self, moments: DataFrame) -> DataFrame | None:
+        """The sites that get rows from a time which they have settled, if there are any."""
+        earliest = moments.groupBy("site_id").agg(F.min("loaded_at").alias("earliest"))
+        settled = self._counts.rows_near(moments).where("NOT held").join(earliest, "site_id")
+        late = checkpoint(settled.where("earliest <= loaded_at").select("site_id"))
+        return None if late.isEmpty() else late
 
     def _advance(
-        self, moments: DataFrame, stays_held: Column, name: int | str, load_id: int | None
+        self,
+        moments: DataFrame,
+        name: int | str,
+        load_id: int | None = None,
+        late: DataFrame | None = None,
     ) -> None:
-        """Raise the alerts of held counts per site and time, and then settle those counts."""
+        """Raise the alerts of counts per site and time, and settle all but the one that ``waits``.
+
+        For the ``late`` sites, these counts are their whole history.
+        """
         sites = moments.select("site_id").distinct()
         moments = moments.withColumn("held", F.lit(True))
         settled = self._counts.rows_near(moments).where("NOT held")
+        settled = settled.join(late, "site_id", "anti") if late else settled
+        settled = settled.withColumn("waits", F.lit(False))
         history = moments.unionByName(settled.join(sites, "site_id", "semi"))
         running = running_sums(history, ["site_id"], ["held", "loaded_at"], COUNTS)
-        due = running.where(F.col("held") & ~stays_held)
-        append_once(_status_changes(due), f"{self._output_dir}/alerts", name)
+        due = _status_changes(running.where("held AND NOT waits"))
+        entries = due.withColumn("retracted", F.lit(False))
+        if late:
+            standing = self.read().join(late, "site_id", "semi")
+            both = entries.union(standing.withColumn("retracted", F.lit(True))).groupBy(due.columns)
+            only_one = both.agg(F.bool_or("retracted").alias("retracted"), F.count("*").alias("n"))
+            entries = only_one.where("n = 1").drop("n")
+        append_once(entries, f"{self._output_dir}/alerts", name)
         counts = (
             settled.unionByName(moments)
-            .groupBy("site_id", (F.col("held") & stays_held).alias("held"))
+            .groupBy("site_id", F.col("waits").alias("held"))
             .agg(F.max("loaded_at").alias("loaded_at"), *_sums())
         )
         self._counts.replace_near(moments, counts, load_id)
 
 
+def _reduced(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("site_id", "loaded_at").agg(*_sums())
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in COUNTS]
 

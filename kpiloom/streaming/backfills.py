@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from kpiloom.operators.joins import Star
-from kpiloom.sources.intakes import Intake, intakes
+from kpiloom.sources.intakes import intakes
 from kpiloom.sources.views import SITE_COLUMNS, incident_star, sales_view
 from kpiloom.storage.folders import fresh_folder
 from kpiloom.storage.tables import read_appended
@@ -72,21 +72,15 @@ def stream_site_status_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a site's running breach rate moves to another status.
 
-    Alerts are never taken back. If new files reach back before what a site has settled, a new
-    ``history-<n>`` is therefore built beside the old one, from the whole table.
+    Late rows replay just their own sites; see ``SiteAlerts``. Only if a file that was already taken
+    in has been rewritten is a new ``history-<n>`` built beside the old one.
     """
     output_dir = output_dir or fresh_folder(spark, "site_alerts")
-
-    def history(intake: Intake) -> str:
-        return f"{output_dir}/history-{intake.since}"
-
-    def reaches_back(intake: Intake) -> bool:
-        return SiteAlerts(spark, history(intake)).is_behind(intake.rows)
-
-    for intake in intakes(spark, data_dir, "fact_incident", output_dir, reaches_back):
-        alerts = SiteAlerts(spark, history(intake))
+    for intake in intakes(spark, data_dir, "fact_incident", output_dir):
+        history = f"{output_dir}/history-{intake.since}"
+        alerts = SiteAlerts(spark, history)
         rows = intake.rows.select("site_id", "loaded_at", "sla_breach")
-        Inbox(spark, history(intake)).deliver(intake.number, rows, alerts.writer, "loaded_at")
+        Inbox(spark, history).deliver(intake.number, rows, alerts.writer, "loaded_at")
     alerts.flush()
     return alerts.read()
 

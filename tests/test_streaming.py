@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from kpiloom.sources.schemas import SCHEMAS
 from kpiloom.sources.tables import stream_table
 from kpiloom.sources.views import incident_star, sales_view
-from kpiloom.storage.tables import read_appended
+from kpiloom.storage.tables import SnapshotTable, read_appended
 from kpiloom.streaming import backfills, backfills_sql, incidents, retail
 from kpiloom.streaming.alerts import SiteAlerts
 from kpiloom.streaming.replay import replay
@@ -74,6 +74,7 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path,
         ("stream_sliding_breach_rate", "fact_incident", None),
         ("stream_corrected_kpis", "fact_incident", None),
         ("stream_site_status_alerts", "fact_incident", "loaded_at"),
+        ("stream_site_status_alerts", "fact_incident", "fault_category"),
         ("stream_retail_loss_ranking", "sales_flat", None),
         ("stream_retail_answers", "analyst_questions", None),
     ],
@@ -126,15 +127,35 @@ def test_a_plain_file_is_cut_into_bounded_batches_and_may_be_rewritten_or_become
     assert max(map(len, batches)) <= 100
 
 
-def test_alerts_carry_on_after_later_rows_and_start_anew_after_earlier_ones(
-    spark, deliver, tmp_path
-):
-    output, sql = tmp_path / "out", backfills_sql.STREAM_SITE_STATUS_ALERTS
-    for hour, breach, histories in [(2, "No", 1), (3, "Yes", 1), (1, "Yes", 2)]:
-        deliver([incident(1, loaded_at=datetime(2024, 1, 1, hour), sla_breach=breach)] * 20)
+def test_a_late_row_replays_only_its_site_and_appends_only_what_changed(spark, deliver, tmp_path):
+    def load(site: int, hour: int, rows: int, breach: str) -> list[dict]:
+        when = datetime(2024, 1, 1, hour)
+        return [incident(1, site_id=site, loaded_at=when, sla_breach=breach)] * rows
+
+    output, far_site = tmp_path / "out", 10**9
+    first = load(1, 1, 20, "No") + load(1, 3, 20, "Yes") + load(far_site, 2, 20, "No")
+    counts_of_far_site = []
+    for rows in (first, load(1, 2, 2, "Yes")):
+        deliver(rows)
         alerts = backfills.stream_site_status_alerts(spark, str(tmp_path), str(output))
-        assert_matches_sql(alerts, str(tmp_path), sql)
-        assert len(list(output.glob("history-*"))) == histories
+        assert_matches_sql(alerts, str(tmp_path), backfills_sql.STREAM_SITE_STATUS_ALERTS)
+        counts = SnapshotTable(spark, f"{output}/history-0/counts").read()
+        counts_of_far_site += counts.where("site_id > 1").selectExpr("input_file_name()").collect()
+
+    assert len(set(counts_of_far_site)) == 1
+    assert [history.name for history in output.glob("history-*")] == ["history-0"]
+    entries = read_appended(spark, f"{output}/history-0/alerts")
+    assert_rows(
+        entries.selectExpr("site_id", "hour(loaded_at)", "previous_status", "status", "retracted"),
+        [
+            (far_site, 2, None, "Good", False),
+            (1, 1, None, "Good", False),
+            (1, 3, "Good", "Critical", False),
+            (1, 3, "Good", "Critical", True),
+            (1, 2, "Good", "Warning", False),
+            (1, 3, "Warning", "Critical", False),
+        ],
+    )
 
 
 def test_a_table_of_one_file_can_be_followed_too(spark, awkward_dir, tmp_path):
