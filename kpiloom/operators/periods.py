@@ -10,7 +10,15 @@ from kpiloom.functions.literals import constant
 from kpiloom.functions.numbers import round_to_hundredths
 from kpiloom.functions.status import direction, percent_change
 from kpiloom.model import Total
-from kpiloom.operators.kpis import Formulas, View, derive, each_metric, named_value, total_up, totalling
+from kpiloom.operators.kpis import (
+    Formulas,
+    View,
+    derive,
+    each_metric,
+    named_value,
+    total_up,
+    totalling,
+)
 
 WEEK = 7
 # Stands in for the dates of an empty view, for which any day gives the same empty result.

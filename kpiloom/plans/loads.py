@@ -37,7 +37,9 @@ LOAD_CUTOFFS = (date(2024, 7, 1), date(2024, 11, 1))
 MODEL_TABLES = ("kpi_model", "kpi_thresholds", "approved_figures")
 
 
-def admit_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def admit_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check every file in a folder of incident deliveries, and store or quarantine each delivery.
 
     Returns one row per delivery: how its files differ from the declared columns, its rows, and, if

@@ -62,7 +62,7 @@ class Admissions:
         files = checkpoint(arrived.join(read_footers(arrived), "path"))
         kinds = file_kinds(files)
         differences = {signature: self._differences(kind) for signature, kind in kinds.items()}
-        judged = files.select("*", look_up(differences, DIFFERENCES_TYPE, "signature").alias("found"))
+        judged = files.withColumn("found", look_up(differences, DIFFERENCES_TYPE, "signature"))
         judged = judged.select(*files.columns, "found.*")
 
         verdicts = _verdicts(judged).select("delivery", "admitted", _bucket()).collect()
@@ -84,11 +84,11 @@ class Admissions:
         return self._admitted.read()
 
     def quarantined(self) -> DataFrame:
-        """All rows of the rejected deliveries: each one's file, and its whole ``record`` as JSON."""
+        """All rows of the rejected deliveries: each one's file and its whole ``record`` as JSON."""
         return self._quarantine.read()
 
     def faults(self) -> DataFrame:
-        """The files that got a delivery rejected, with their ``missing`` and ``retyped`` columns."""
+        """The files that got a delivery rejected, and their ``missing`` and ``retyped`` columns."""
         faulty = self._ledger.read().where("size(missing) + size(retyped) > 0")
         return faulty.select("delivery", "path", "missing", "retyped")
 
@@ -109,7 +109,7 @@ class Admissions:
         found = kind.types
         return {
             "missing": sorted(wanted.keys() - found),
-            "retyped": sorted(name for name in wanted.keys() & found if wanted[name] != found[name]),
+            "retyped": sorted(name for name, _ in found.items() - wanted.items() if name in wanted),
             "extra": sorted(found.keys() - wanted),
         }
 
@@ -134,7 +134,7 @@ class Admissions:
 
 
 def _delivery(path: Column | str, depth: int) -> Column:
-    """The name of the inbox's entry that a file lies in, where the inbox is so many folders deep."""
+    """The name of the entry that a file lies in, of an inbox that is so many folders deep."""
     entry = F.regexp_extract(path, f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)", 1)
     return F.regexp_replace(entry, "^[^=]*=", "")
 

@@ -116,7 +116,7 @@ def read_footers(listing: DataFrame) -> DataFrame:
                 # The first line of a schema's text is the address of the object.
                 columns = str(footer.schema).partition("\n")[2]
                 signature, rows = sha256(columns.encode()).hexdigest(), footer.num_rows
-            yield pa.record_batch({"path": [file["path"]], "signature": [signature], "rows": [rows]})
+            yield pa.record_batch(dict(path=[file["path"]], signature=[signature], rows=[rows]))
 
     files = listing.select("path")
     try:

@@ -2,7 +2,7 @@
 
 Spark pushes the aggregation down through a JDBC catalog. Text keys need more, since a database may
 ignore case or trailing spaces when it groups them. They are grouped together with an expression
-that tells spellings apart. Where none is known, the columns concerned are read and grouped in Spark.
+that tells spellings apart. Where none is known, the columns needed are read and grouped in Spark.
 """
 
 from __future__ import annotations

@@ -43,7 +43,7 @@ FLAT_COLUMNS = """
 
 
 def incident_facts(spark: SparkSession, data_dir: str, read: TableReader = read_table) -> DataFrame:
-    """The fact rows for a join to their sites, which is free of a shuffle if they lie in buckets."""
+    """The fact rows for a join to their sites, which needs no shuffle if they lie in buckets."""
     table = "fact_incident"
     if not is_database_url(data_dir):
         if bucketed := BucketedTable.find(spark, table_path(data_dir, table)):

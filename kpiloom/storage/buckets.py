@@ -90,7 +90,7 @@ class BucketedTable:
 
     @contextmanager
     def _in_catalog(self, path: str, schema: StructType, order: str = "") -> Iterator[str]:
-        """Spark knows buckets only from its catalog. Dropping an external table leaves its files."""
+        """Spark knows buckets only by its catalog. Dropping an external table leaves its files."""
         spark, name = self.folder.spark, f"spark_catalog.default.buckets_{uuid.uuid4().hex}"
         sorted_by = f"SORTED BY ({identifier(order)})" if order else ""
         spark.sql(

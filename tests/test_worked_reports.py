@@ -5,7 +5,16 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from kpiloom.plans import breakdowns, comparisons, findings, gates, periods, quality, questions, trends
+from kpiloom.plans import (
+    breakdowns,
+    comparisons,
+    findings,
+    gates,
+    periods,
+    quality,
+    questions,
+    trends,
+)
 from tests.support import assert_rows, incident, write_tables
 
 DAY = date(2024, 3, 1)
@@ -18,7 +27,7 @@ def run(spark, tmp_path):
 
 
 def lines(*rows: tuple, **columns) -> list[dict]:
-    return [{"order_date": day, "sales": sales, "profit": profit, **columns} for day, sales, profit in rows]
+    return [dict(zip(["order_date", "sales", "profit"], row), **columns) for row in rows]
 
 
 def test_the_first_rule_answers_and_a_kpi_without_a_value_leaves_a_bare_row(run):
@@ -26,8 +35,9 @@ def test_the_first_rule_answers_and_a_kpi_without_a_value_leaves_a_bare_row(run)
     asked = ["Profit margin on sales?", "GLOSSY", "shipping cost", "profit  margin", None]
     log = [{"question_id": n, "domain": "retail", "question": text} for n, text in enumerate(asked)]
     log += [log[1], {"question_id": 9, "domain": "Retail", "question": "sales"}]
+    sold = lines((None, 40, -5))
     assert_rows(
-        run(questions.retail_analyst_answers, analyst_questions=log, sales_flat=lines((None, 40, -5))),
+        run(questions.retail_analyst_answers, analyst_questions=log, sales_flat=sold),
         [
             (0, 2, "profit_margin", -0.125, "-12.50%"),
             (1, 5, "profit", -5.0, "₹-5.00"),
@@ -49,7 +59,7 @@ def test_a_set_is_released_only_without_failures_of_any_kind(run):
         ("OK", "sales", None, math.nan, None),
     ]
     names = ["figure_set", "metric", "figure_year", "expected", "rel_tol"]
-    approved = [dict(zip(names, row), figure_id=n, domain="retail") for n, row in enumerate(figures)]
+    approved = [dict(zip(names, f), figure_id=n, domain="retail") for n, f in enumerate(figures)]
     sold = lines(("01-03-2024", 100, 0), ("1-03-2024", 7, 0))
     assert_rows(
         run(gates.retail_release_gate, approved_figures=approved, sales_flat=sold),
