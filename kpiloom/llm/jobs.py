@@ -67,7 +67,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str, **options: int) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, and where it puts them."""
+    """The words that a mix as large as the corpus takes of each document, and where they go."""
     docs = read_corpus(spark, data_dir)
     weights = cycling_weights(docs, SOURCE_WEIGHTS)
     return mix_sources(docs, weights, whole_documents=False, carried=["doc_id"], **options).ledger()

@@ -7,8 +7,8 @@ Babenko and Lempitsky, "The Inverted Multi-Index" (CVPR 2012).
 
 Nearby cells are laid next to one another and cut into shards of equally many entries, which also
 splits a crowded cell. A query goes only to the shards that hold cells it visits. It visits its few
-nearest cells first, and afterwards skips every cell whose radius proves that no entry there can beat
-what it has found.
+nearest cells first, and then skips every cell whose radius proves that no entry there can beat what
+it has found.
 """
 
 import logging
@@ -150,7 +150,7 @@ def build_index(
     spots = {"place": places, "size": sizes, "start": layout.offsets[places]}
     spots = spark.createDataFrame(pa.table({"cell": np.arange(len(sizes)), **spots}))
     shard = F.expr(f"(start + pmod(xxhash64(vec_id, cell), size)) DIV {shard_entries} AS shard")
-    entries = celled.join(F.broadcast(spots), "cell").select(*usable.columns, "cell", "place", shard)
+    entries = celled.join(F.broadcast(spots), "cell")["vec_id", "embedding", "cell", "place", shard]
     return MultiIndex(work.finish(entries), quantiser, layout)
 
 
@@ -187,8 +187,9 @@ def nearest_neighbours(
     if opening < depth:
         found = work.save(found, "opening")
         floors = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
-        queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.nvl("score", "floor"))
-        deeper = _search(index, work.save(queries, "floors"), k, range(opening, depth), block_queries)
+        queries = queries.join(floors, "vec_id", "left")
+        queries = work.save(queries.withColumn("floor", F.nvl("score", "floor")), "floors")
+        deeper = _search(index, queries, k, range(opening, depth), block_queries)
         found = _best(found.drop("rank").union(deeper), k)
     return found.select("query_id", "rank", "vec_id", "score")
 

@@ -2,8 +2,8 @@
 
 A tokenizer needs up to 250 times a text's size in memory, so long texts are encoded in chunks. A
 chunk may be wrong near an edge where the text was cut. Its pre-tokenizer scans from left to right,
-though, so from a place where both neighbours start a pre-token they agree, and their ids are spliced
-there. If the overlap holds no such place, it is widened.
+though, so from a place where both neighbours start a pre-token they agree, and their ids are
+spliced there. If the overlap holds no such place, it is widened.
 """
 
 from bisect import bisect_left
@@ -18,7 +18,7 @@ LOOKAHEAD = 3
 
 
 class Splicer:
-    """Iterates over the ids of a text in stretches, and counts its ``splices`` and ``widenings``."""
+    """Iterates over a text's ids in stretches, and counts its ``splices`` and ``widenings``."""
 
     def __init__(
         self,

@@ -28,7 +28,7 @@ def audits(chats: dict) -> list[tuple]:
 
 
 def random_chat(pick: random.Random, length: int) -> list[tuple]:
-    texts = [None, " \t", "Again.", *(f"No. {n}{end}" for n in range(9) for end in ("", "?\n", "!"))]
+    texts = [None, " \t", "Again.", *(f"{n}{end}" for n in range(9) for end in ("", "?\n", "!"))]
     turns, roles = [None, *range(length)], [*ROLES, *ROLES[1:3], None, "", "User", "admin"]
     return [(pick.choice(turns), pick.choice(roles), pick.choice(texts)) for _ in range(length)]
 
@@ -44,8 +44,8 @@ def test_a_repair_worked_out_by_hand(spark):
         (7, "user", "Why?"),
     ]
     repair = ConversationRepair(table(spark, {"a": chat, "b": [(3, "user", "Well?")]}, "string"))
-    turns = [("a", 0, "system", "Be brief."), ("a", 1, "user", "Hello!"), ("a", 2, "assistant", "Why?")]
-    assert_rows(repair.turns(), turns)
+    turns = [(0, "system", "Be brief."), (1, "user", "Hello!"), (2, "assistant", "Why?")]
+    assert_rows(repair.turns(), [("a", *turn) for turn in turns])
     assert_rows(
         repair.reports().drop("sha256"),
         [("a", 2, 1, 1, 1, 3, 9, "KDDKDDR"), ("b", 0, 0, 0, 0, 0, 2, "D")],
@@ -80,7 +80,8 @@ def test_batch_ends_and_spills_change_nothing(spark, configure, memory_bytes):
 
 def test_stored_conversations_take_one_shuffle(spark, sample_dir):
     chats: dict[int, list] = {}
-    for conv_id, *row in stored(sample_dir, "conv_id", "turn", "role", "text", table="conversations"):
+    rows = stored(sample_dir, "conv_id", "turn", "role", "text", table="conversations")
+    for conv_id, *row in rows:
         chats.setdefault(conv_id, []).append(row)
     found = jobs.conversation_audits(jobs.read_corpus(spark, sample_dir, "conversations"))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
@@ -88,7 +89,8 @@ def test_stored_conversations_take_one_shuffle(spark, sample_dir):
 
 
 def test_long_texts_huge_turn_numbers_and_no_rows(spark):
-    chats = {1: [(None, "user", "é " * 3_000_000 + "."), (2**62, "ai", "x."), (2**62 + 3, "u", "y")]}
+    long = "é " * 3_000_000 + "."
+    chats = {1: [(None, "user", long), (2**62, "ai", "x."), (2**62 + 3, "u", "y")]}
     assert_rows(jobs.conversation_audits(table(spark, chats)), audits(chats))
     assert ConversationRepair(table(spark, {})).edits().isEmpty()
 

@@ -38,7 +38,7 @@ def brute_force(rows, threshold):
 
 
 def counted_overlaps(rows):
-    """The lines to remove at four fifths, by counting the shared words of all pairs that have any."""
+    """The lines to remove at four fifths, by counting the shared words of all pairs."""
     sizes, holders = array("i"), defaultdict(lambda: array("i"))
     for doc_id, text in sorted(rows):
         removed = []

@@ -114,8 +114,8 @@ def test_a_plain_tree_agrees_on_every_page(spark):
             path = pick.choices(list(risk), [2**n for n in range(10)], k=pick.randint(0, 3))
             bad = pick.random() < sum(map(risk.get, path))
             urls.append((f"http://{host}.test/{'/'.join(path)}", pick.choice([bad, bad, None])))
-    found = judged(spark, urls)
-    assert_rows(found["page_id", "purity"], plain_purities([(n or None, *u) for n, u in enumerate(urls)]))
+    found, numbered = judged(spark, urls), [(n or None, *url) for n, url in enumerate(urls)]
+    assert_rows(found.select("page_id", "purity"), plain_purities(numbered))
     assert found.select("template").distinct().count() > 10
 
 
@@ -125,8 +125,8 @@ def test_the_report_blocks_a_planted_template_and_agrees_with_a_plain_tree(
     # Pages made up for this test.
     article = "<p>" + "Plain words in a row. " * 9
     bodies = {"news": article, "blog": article, "promo": f"{article} Casino bonus"}
-    planted = [(f"http://new.test/{side}/{n}", html) for side, html in bodies.items() for n in range(9)]
-    planted = [(-number, *page) for number, page in enumerate(planted, start=1)]
+    sides = enumerate([*bodies] * 9, start=1)
+    planted = [(-n, f"http://new.test/{side}/{n}", bodies[side]) for n, side in sides]
     pages = jobs.read_corpus(spark, sample_dir, "pages")
     pages = pages.union(frame(spark, "page_id long, url string, html string", planted))
     pages.write.parquet(f"{tmp_path}/pages.parquet")
