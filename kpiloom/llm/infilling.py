@@ -6,6 +6,7 @@ same example. See Bavarian and others, "Efficient Training of Language Models to
 (2022).
 """
 
+import struct
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from itertools import permutations, product
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiloom.llm.arrays import small_batches
 from kpiloom.llm.boundaries import CONTAINER_SPAN, BoundarySet
 from kpiloom.llm.documents import WHITESPACE, whole_text
 from kpiloom.llm.workspace import limit_batches
@@ -26,8 +28,17 @@ ENDS_UNIT = {
     "word": lambda codes: np.isin(codes, list(WHITESPACE)),
     "character": lambda codes: np.ones(len(codes), bool),
 }
-CUTS = "struct<units: long, first: long, second: long>"
-HEX_DIGITS_PER_DRAW = 8
+EXAMPLES = "doc_id long, units long, form string, prefix_chars long, middle_chars long, text string"
+EXAMPLE = pa.schema(
+    {
+        "units": pa.int64(),
+        "form": pa.utf8(),
+        "prefix_chars": pa.int64(),
+        "middle_chars": pa.int64(),
+        "text": pa.utf8(),
+    }
+)
+TEXT_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -68,40 +79,34 @@ def fill_in_middle(
     if unit not in ENDS_UNIT:
         raise ValueError(f"unit must be one of {', '.join(ENDS_UNIT)}")
     limit_batches(docs.sparkSession)
+    marks = astuple(sentinels)
+
+    def example(text: str, lot: str) -> dict:
+        one, other, chance, side = struct.unpack_from(">4I", bytes.fromhex(lot))
+        boundaries = unit_boundaries(text, unit)
+        found = {"units": len(boundaries) - 1, "form": PLAIN, "text": text}
+        if not text or chance % 100 >= percent or any(mark in text for mark in marks):
+            return found
+        first, second = sorted(boundaries.select(draw % len(boundaries)) for draw in (one, other))
+        form = SUFFIX_FIRST if side % 100 < suffix_first_percent else PREFIX_FIRST
+        prefix, suffix = [sentinels.prefix, text[:first]], [sentinels.suffix, text[second:]]
+        context = suffix + prefix if form == SUFFIX_FIRST else prefix + suffix
+        return found | {
+            "form": form,
+            "prefix_chars": first,
+            "middle_chars": second - first,
+            "text": "".join([*context, sentinels.middle, text[first:second]]),
+        }
+
+    def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
+            made = list(map(example, batch["text"].to_pylist(), batch["lot"].to_pylist()))
+            yield pa.RecordBatch.from_pylist(made, EXAMPLE).add_column(0, "doc_id", batch["doc_id"])
 
-    def find_cuts(texts: pa.Array, one: pa.Array, other: pa.Array) -> pa.Array:
-        rows = zip(texts, one.to_pylist(), other.to_pylist())
-        found = np.array([_cuts(text.as_py(), unit, draws) for text, *draws in rows], np.int64)
-        return pa.StructArray.from_arrays([*found.reshape(-1, 3).T], ["units", "first", "second"])
-
-    text, first, second = F.col("text"), F.col("cuts.first"), F.col("cuts.second")
-    is_plain = (text == "") | (_draw(3) % 100 >= percent)
-    for mark in astuple(sentinels):
-        is_plain |= text.contains(mark)
-    form = F.when(is_plain, PLAIN).when(_draw(4) % 100 < suffix_first_percent, SUFFIX_FIRST)
-
-    prefix = F.lit(sentinels.prefix), F.substr(text, F.lit(1), first)
-    suffix = F.lit(sentinels.suffix), F.substr(text, second + 1)
-    middle = F.lit(sentinels.middle), F.substr(text, first + 1, second - first)
-    rearranged = (
-        F.when(F.col("form") == PREFIX_FIRST, F.concat(*prefix, *suffix, *middle))
-        .when(F.col("form") == SUFFIX_FIRST, F.concat(*suffix, *prefix, *middle))
-        .otherwise(text)
-    )
     lot = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
-    return (
-        docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"), lot.alias("lot"))
-        .withColumn("form", form.otherwise(PREFIX_FIRST))
-        .withColumn("cuts", F.arrow_udf(find_cuts, CUTS)(text, _draw(1), _draw(2)))
-        .select(
-            "doc_id",
-            "cuts.units",
-            "form",
-            F.when(F.col("form") != PLAIN, first).alias("prefix_chars"),
-            F.when(F.col("form") != PLAIN, second - first).alias("middle_chars"),
-            rearranged.alias("text"),
-        )
-    )
+    text = F.make_valid_utf8(whole_text())
+    drawn = docs.select(F.col("doc_id").cast("long"), text.alias("text"), lot.alias("lot"))
+    return drawn.mapInArrow(transform, EXAMPLES)
 
 
 def restored_text(
@@ -131,15 +136,3 @@ def _boundary_masks(text: str, unit: str) -> Iterator[np.ndarray]:
         mask = ENDS_UNIT[unit](np.frombuffer(before.encode("utf-32-le"), "<u4"))
         mask[len(text) - base :] = True
         yield mask
-
-
-def _cuts(text: str, unit: str, draws: list[int]) -> tuple[int, int, int]:
-    boundaries = unit_boundaries(text, unit)
-    first, second = sorted(draw % len(boundaries) for draw in draws)
-    return len(boundaries) - 1, boundaries.select(first), boundaries.select(second)
-
-
-def _draw(number: int) -> Column:
-    """A group of digits of a row's ``lot``, counted from 1, as an unsigned integer."""
-    digits = F.substring("lot", (number - 1) * HEX_DIGITS_PER_DRAW + 1, HEX_DIGITS_PER_DRAW)
-    return F.conv(digits, 16, 10).cast("long")

@@ -72,7 +72,7 @@ def test_examples_are_cut_as_drawn_and_turn_back_into_their_texts(spark, unit, p
 def test_the_report_matches_its_sql_and_scans_each_text_once(spark, sample_dir):
     report = jobs.infilling_examples(spark, sample_dir)
     plan = report._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and plan.count("find_cuts(") == 1
+    assert "Exchange" not in plan and plan.count("MapInArrow") == 1
     assert_matches_sql(report, sample_dir, jobs_sql.INFILLING_EXAMPLES)
 
 
