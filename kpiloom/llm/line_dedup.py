@@ -18,7 +18,7 @@ against their likeliest candidate, then the next few, until they match or have n
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import count, pairwise
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,8 @@ LONG_LIST, LIST_SAMPLE = 256, 16
 TILE = 4096
 # Round by round the sample grows by the first factor, and then the candidates tried by the second.
 SAMPLE_GROWTH, QUOTA_GROWTH = 64, 8
+# Once few lines are open they may try more at a time, up to this many pairs in all per suspect.
+PAIRS_PER_SUSPECT = 2
 # From this many words, a second bitmap covers half of them.
 LONG_LINE = 80
 # For every so many words a line's prefix grows by one, and it must share one more with a match.
@@ -198,34 +200,33 @@ def _later_matches(
     suspects = _suspects(work, profiles, long_lists.select("token"), threshold)
     words = work.save(_fetch_words(docs, suspects.select("line", "origin")), "words")
 
-    probes, matches = suspects, []
-    for step, (thinning, tried, quota) in enumerate(_rounds(longest)):
-        x, y = _token_lists(probes, suspects.where(_is_sampled(thinning)), threshold)
+    probes, matches, budget = suspects, [], PAIRS_PER_SUSPECT * suspects.count()
+    thinning, tried, quota = 1, 0, 1
+    while longest > LONG_LIST * thinning:
+        thinning *= SAMPLE_GROWTH
+    for step in count():
+        takes_part = F.col("crowded") | F.lit(thinning == 1)
+        listed = suspects.where(takes_part & _is_sampled(thinning))
+        x, y = _token_lists(probes.where(takes_part), listed, threshold)
         if tried:
             y = y.where(may_be_among("list", x.select("list")))
         if longest > TILE:
             x, y = _tiled(work, x, y, f"tiles-{step}")
+        # The one candidate beyond the quota shows that a line has more to try.
         ranked = _ranked_pairs(x, y, threshold).where(F.col("rank").between(tried + 1, quota + 1))
         pairs = work.save(ranked, f"pairs-{step}")
-        found = _verified(pairs.where(F.col("rank") <= quota), words, threshold)
+        found = _verified(pairs.where(F.col("rank") <= quota), words, threshold, longest > TILE)
         matches.append(work.save(found, f"matches-{step}"))
         if thinning == 1:
             probes = probes.join(pairs.where(F.col("rank") > quota), "line", "semi")
         probes = work.save(probes.join(matches[-1], "line", "anti"), f"open-{step}")
         work.discard(f"pairs-{step}", f"open-{step - 1}")
-        if probes.isEmpty():
+        if not (still_open := probes.count()):
             return reduce(DataFrame.union, matches)
-
-
-def _rounds(longest_list: int) -> Iterator[tuple[int, int, int]]:
-    """One in how many suspects a line meets, the candidates it has tried, and how far it goes."""
-    thinnings = [1]
-    while longest_list > LONG_LIST * thinnings[-1]:
-        thinnings.append(thinnings[-1] * SAMPLE_GROWTH)
-    for thinning in reversed(thinnings):
-        yield thinning, 0, 1
-    for tried, quota in pairwise(QUOTA_GROWTH**power for power in count()):
-        yield 1, tried, quota
+        if thinning > 1:
+            thinning //= SAMPLE_GROWTH
+        else:
+            tried, quota = quota, max(QUOTA_GROWTH * quota, budget // still_open)
 
 
 def _entries(profiles: DataFrame) -> DataFrame:
@@ -250,13 +251,14 @@ def _long_lists(profiles: DataFrame, threshold: Fraction) -> DataFrame:
 def _suspects(
     work: Workspace, profiles: DataFrame, long_tokens: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """The profiles of the lines that have a long token, or a candidate on the other lists.
+    """The lines that are ``crowded`` by a long token, or have a candidate on the other lists.
 
     Those lists are joined in two passes, for shorter and for longer lines, to halve their files.
+    Suspects are numbered afresh, so that an earlier one has a smaller ``line``.
     """
     is_long = may_be_among("token", long_tokens, keys_per_slot=0.25, bits_per_key=3)
     entries, size = _entries(profiles), F.col("size")
-    found = [work.save(entries.where(is_long).select("line").distinct(), "crowded")]
+    crowded, found = work.save(entries.where(is_long).select("line").distinct(), "crowded"), []
     middle = int(profiles.agg(F.percentile("size", 0.5, size)).first()[0] or 0)
     need, of = threshold.as_integer_ratio()
     passes = [(size * need <= middle * of, size <= middle), (size > middle, size > middle)]
@@ -264,9 +266,15 @@ def _suspects(
         x = entries.where(probes & ~is_long)
         y = entries.where(is_listed & _is_indexed(threshold) & ~is_long)
         found.append(work.save(_screened(x, y, threshold), f"screened-{turn}"))
-    lines = reduce(DataFrame.union, found)
-    likely = profiles.where(may_be_among("line", lines))
-    return work.save(likely.join(lines, "line", "semi"), "suspects")
+    lines = reduce(DataFrame.union, found).selectExpr("line", "false AS crowded")
+    lines = lines.union(crowded.selectExpr("line", "true"))
+    suspects = (
+        profiles.where(may_be_among("line", lines))
+        .join(lines.groupBy("line").agg(F.bool_or("crowded").alias("crowded")), "line")
+        .orderBy("origin.key.unnamed", "origin.key.id", "origin")
+        .withColumn("line", F.monotonically_increasing_id())
+    )
+    return work.save(suspects, "suspects")
 
 
 def _screened(x: DataFrame, y: DataFrame, threshold: Fraction) -> DataFrame:
@@ -295,8 +303,8 @@ def _token_lists(
     token, is_indexed = F.col("token"), _is_indexed(threshold)
     probed = F.when(is_indexed, token).otherwise(-token)
     joined = F.explode(F.when(is_indexed, F.array(token, -token)).otherwise(F.array(token)))
-    x = _entries(probes).select(probed.alias("list"), "origin", *FILTERED_ON)
-    return x, _entries(listed).select(joined.alias("list"), "origin", *FILTERED_ON)
+    x = _entries(probes).select(probed.alias("list"), *FILTERED_ON)
+    return x, _entries(listed).select(joined.alias("list"), *FILTERED_ON)
 
 
 def _tiled(work: Workspace, x: DataFrame, y: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -327,7 +335,8 @@ def _ranked_pairs(x: DataFrame, y: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         x.alias("x")
         .join(y.alias("y").hint("merge"), "list")
-        .where(_may_match(threshold) & (F.col("y.origin") < F.col("x.origin")))
+        .where(F.expr("y.line < x.line") & _may_match(threshold))
+        .repartition("x.line")
         .groupBy(*ends, _differing_bits().alias("differing"), _pair_extra())
         .count()
         .where("count > extra")
@@ -367,21 +376,20 @@ def _fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction, salted: bool) -> DataFrame:
     """The later ``line`` of every pair whose words really are similar enough.
 
-    A whole crowd may be paired with one earlier line, so the join to those is salted.
+    All lines of a hot list may be paired with one earlier line, so that join can be ``salted``.
     """
     need, of = threshold.as_integer_ratio()
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    plan = JoinPlan(broadcast=False, hot_keys=Salting.fit(pairs, "other", partitions).hot_keys)
-    own = words.where(may_be_among("line", pairs.select("line")))
-    others = words.where(may_be_among("line", pairs.select("other")))
-    others = others.selectExpr("line AS other", "words AS theirs")
+    hot = Salting.fit(pairs, "other", partitions).hot_keys if salted else ()
+    words = words.where(may_be_among("line", pairs.select(F.explode(F.array("line", "other")))))
+    others = words.selectExpr("line AS other", "words AS theirs")
     common = F.size(F.array_intersect("words", "theirs")).cast("long")
     return (
-        lookup_join(pairs, others, ["other"], spread="line", plan=plan)
-        .join(own, "line")
+        lookup_join(pairs, others, ["other"], spread="line", plan=JoinPlan(False, tuple(hot)))
+        .join(words, "line")
         .where(common * (need + of) >= (F.size("words").cast("long") + F.size("theirs")) * need)
         .select("line", "origin")
         .distinct()

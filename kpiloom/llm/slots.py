@@ -56,4 +56,4 @@ def may_be_among(
     hashes = keys.select(F.xxhash64(keys[0]).alias("hash"))
     marks = slot_array(hashes, bits, F.bit_or(mark(F.col("hash")))).scalar()
     hashed = F.xxhash64(value)
-    return marks[slot_of(hashed, bits)].bitwiseAND(mark(hashed)) != 0
+    return F.bitwise_not(marks[slot_of(hashed, bits)]).bitwiseAND(mark(hashed)) == 0

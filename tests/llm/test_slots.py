@@ -33,3 +33,10 @@ def test_a_filter_without_keys_passes_nothing_and_starts_no_subquery(spark):
     passed = spark.range(100).where(may_be_among("id", spark.range(0)))
     assert passed.isEmpty()
     assert "subquery" not in passed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_several_bits_in_roomy_slots_let_next_to_nothing_else_through(spark):
+    is_likely = may_be_among("id", spark.range(1000), keys_per_slot=0.25, bits_per_key=3)
+    passed = spark.range(100_000).where(is_likely)
+    assert passed.where("id < 1000").count() == 1000
+    assert passed.count() < 1100
