@@ -1,6 +1,5 @@
 """Small MLlib models over labelled rows: chances, typical values and peer groups."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,11 +12,10 @@ from pyspark.sql import functions as F
 
 from kpiloom.storage.folders import checkpoint
 
-logger = logging.getLogger(__name__)
-
 # Labels are hashed into this many features, so unseen ones need no vocabulary and no refit.
 FEATURE_SLOTS = 2**13
-MAX_ITERATIONS = 20
+# A regression runs until its loss improves by less than this share, however many steps that takes.
+UNTIL_CONVERGED = {"tol": 1e-4, "maxIter": 2**31 - 1}
 # The ridge penalty, in rows' worth of evidence that a label has no effect.
 PRIOR_ROWS = 20
 # Clustering stops once no centre moves by more than ``tol`` standard deviations.
@@ -38,7 +36,6 @@ def predict_chance(
         return scored.withColumn(output, F.lit(hits / rows if rows else None).cast("double"))
     learner = LogisticRegression(labelCol=flag, **_ridge(rows))
     model = learner.fit(_with_features(cells, labels))
-    _note_if_cut_short(model.summary.totalIterations, output)
     chance = vector_to_array(F.col("probability"))[1]
     predictions = model.transform(_with_features(scored, labels))
     return predictions.select(*scored.columns, chance.alias(output))
@@ -61,7 +58,6 @@ def predict_typical(
     if lowest == highest:
         return scored.withColumn(output, F.exp(F.lit(lowest).cast("double")))
     model = LinearRegression(solver="l-bfgs", **_ridge(rows)).fit(_with_features(cells, labels))
-    _note_if_cut_short(model.summary.totalIterations, output)
     typical = F.exp(F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest)))
     predictions = model.transform(_with_features(scored, labels))
     return predictions.select(*scored.columns, typical.alias(output))
@@ -87,17 +83,12 @@ def cluster(rows: DataFrame, features: Sequence[str], groups: int, output: str)
     return assigned.select(*rows.columns, (F.col("prediction") + 1).alias(output))
 
 
-def _note_if_cut_short(iterations: int, output: str) -> None:
-    if iterations >= MAX_ITERATIONS:
-        logger.info("The fit for %s was still improving after %d iterations", output, iterations)
-
-
 def _ridge(rows: int) -> dict:
     return {
         "weightCol": "count",
         "regParam": PRIOR_ROWS / rows,
         "standardization": False,
-        "maxIter": MAX_ITERATIONS,
+        **UNTIL_CONVERGED,
     }
 
 
