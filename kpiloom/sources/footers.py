@@ -6,15 +6,20 @@ one ``FileKind``, and only an example of each of these few kinds is looked at mo
 """
 
 import json
+import logging
 import re
 from collections import Counter
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from hashlib import sha256
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +27,12 @@ from pyspark.sql.types import StructField, StructType
 
 from kpiloom.storage.folders import Location
 
+logger = logging.getLogger(__name__)
+
 FILE_VERSION = ("path", "length", "modificationTime")
 # Reading this many footers directly is quicker than starting a job for them.
 FEW_FILES = 32
+FOOTERS = "path string, signature string, rows long"
 # A Parquet file ends with its footer, the footer's length and a mark, the last two of four bytes.
 TRAILER_BYTES = 8
 UNREADABLE = "unreadable"
@@ -52,6 +60,11 @@ class FileKind:
         return {each.name.lower(): each for each in self.schema if uses[each.name.lower()] == 1}
 
 
+class _Footer(NamedTuple):
+    schema: StructType
+    rows: int
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``FILE_VERSION`` of every file at or under a path that is neither hidden nor empty."""
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(*FILE_VERSION)
@@ -65,14 +78,14 @@ def literal_path(path: str) -> str:
 def table_kinds(spark: SparkSession, path: str) -> list[FileKind]:
     """The kinds of file that a table consists of."""
     if Location(spark, path).is_file():
-        return [FileKind(_stored_schema(spark, path), path, 1)]
+        return [FileKind(_read_footer(spark, path).schema, path, 1)]
     listing = list_files(spark, path)
     if len(listing._jdf.inputFiles()) > FEW_FILES:
         return list(file_kinds(read_footers(listing)).values())
     alike: dict[str, list[FileKind]] = {}
     for file in sorted(map(unquote, listing.inputFiles())):
         if Location(spark, file).size():
-            kind = FileKind(_stored_schema(spark, file), file, 1)
+            kind = FileKind(_read_footer(spark, file).schema, file, 1)
             alike.setdefault(kind.schema.json(), []).append(kind)
     return [FileKind(own[0].schema, own[0].example, len(own)) for own in alike.values()]
 
@@ -82,7 +95,7 @@ def file_kinds(footers: DataFrame) -> dict[str, FileKind]:
     spark, kinds = footers.sparkSession, {}
     examples = footers.groupBy("signature").agg(F.min("path"), F.count("*"))
     for signature, example, files in sorted(examples.collect(), key=lambda kind: kind[1]):
-        schema = StructType() if signature == UNREADABLE else _stored_schema(spark, example)
+        schema = StructType() if signature == UNREADABLE else _read_footer(spark, example).schema
         kinds[signature] = FileKind(schema, example, files)
     return kinds
 
@@ -90,8 +103,8 @@ def file_kinds(footers: DataFrame) -> dict[str, FileKind]:
 def read_footers(listing: DataFrame) -> DataFrame:
     """Each listed file's ``path``, the ``signature`` of its columns and its number of ``rows``.
 
-    Only the ends of the files are fetched, except from a file system that Arrow cannot reach. There
-    Spark has to read them whole, and cuts off their ends itself.
+    Executors fetch just the ends of the files. On a file system that Arrow cannot reach, the driver
+    has to fetch them instead, which takes far longer for very many files.
     """
     spark, first = listing.sparkSession, listing.select("path").first()
 
@@ -106,8 +119,8 @@ def read_footers(listing: DataFrame) -> DataFrame:
             return file.read_at(size, file.size() - size) if trailer.endswith(b"PAR1") else trailer
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            ending = file["ending"] if "ending" in file else fetch_ending(file["path"])
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            ending = fetch_ending(path)
             try:
                 footer = pq.read_metadata(pa.BufferReader(ending))
             except (pa.ArrowException, OSError):
@@ -116,35 +129,47 @@ def read_footers(listing: DataFrame) -> DataFrame:
                 # The first line of a schema's text is the address of the object.
                 columns = str(footer.schema).partition("\n")[2]
                 signature, rows = sha256(columns.encode()).hexdigest(), footer.num_rows
-            yield pa.record_batch(dict(path=[file["path"]], signature=[signature], rows=[rows]))
+            yield pa.record_batch({"path": [path], "signature": [signature], "rows": [rows]})
 
-    files = listing.select("path")
     try:
         if first:
             open_file(first.path).close()
-    except (pa.ArrowException, OSError):
-        paths = [literal_path(file.path) for file in files.toLocalIterator()]
-        files = spark.read.load(paths, "binaryFile").selectExpr("path", f"{_ending()} AS ending")
-    return files.mapInArrow(summarise, "path string, signature string, rows long")
+    except (pa.ArrowException, OSError) as error:
+        logger.warning("Reading footers without the executors: %s", error)
+        return _read_directly(listing)
+    return listing.select("path").mapInArrow(summarise, FOOTERS)
 
 
-def _ending() -> str:
-    """An expression for the footer and trailer in a file's ``content``."""
-    digits = (f"hex(substr(content, {place - TRAILER_BYTES}, 1))" for place in (3, 2, 1, 0))
-    footer_bytes = f"bigint(conv(concat({', '.join(digits)}), 16, 10))"
-    return f"substr(content, -int(least({footer_bytes} + {TRAILER_BYTES}, length)))"
+def _read_directly(listing: DataFrame) -> DataFrame:
+    spark = listing.sparkSession
 
+    def summarise(path: str) -> tuple[str, str, int]:
+        try:
+            schema, rows = _read_footer(spark, path)
+        except Py4JJavaError as error:
+            if "is not a Parquet file" not in str(error):
+                raise
+            return path, UNREADABLE, 0
+        return path, sha256(schema.json().encode()).hexdigest(), rows
 
-def _stored_schema(spark: SparkSession, file: str) -> StructType:
+    with ThreadPoolExecutor(FEW_FILES) as pool:
+        paths = (file.path for file in listing.select("path").toLocalIterator())
+        return spark.createDataFrame(list(pool.map(summarise, paths)), FOOTERS)
+
+
+def _read_footer(spark: SparkSession, file: str) -> _Footer:
     """The schema that Spark infers from one file, without the job that it would start for it."""
-    reader, converter, path = (
+    path, input_file, reader, converter = (
         getattr(spark._jvm, f"org.apache.{name}")
         for name in (
+            "hadoop.fs.Path",
+            "parquet.hadoop.util.HadoopInputFile",
             "parquet.hadoop.ParquetFileReader",
             "spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter",
-            "hadoop.fs.Path",
         )
     )
-    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path(file))
-    schema = converter(spark._jconf).convert(footer.getFileMetaData().getSchema())
-    return StructType.fromJson(json.loads(schema.json())).toNullable()
+    source = input_file.fromPath(path(file), spark._jsc.hadoopConfiguration())
+    with closing(reader.open(source)) as opened:
+        schema = converter(spark._jconf).convert(opened.getFileMetaData().getSchema()).json()
+        rows = opened.getRecordCount()
+    return _Footer(StructType.fromJson(json.loads(schema)).toNullable(), rows)

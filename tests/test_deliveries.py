@@ -15,7 +15,7 @@ from kpiloom.plans.domains import plain_findings
 from kpiloom.plans.loads import admit_deliveries
 from kpiloom.plans.views import incident_locations
 from kpiloom.sources.admissions import Admissions
-from kpiloom.sources.footers import FEW_FILES, list_files, read_footers
+from kpiloom.sources.footers import FEW_FILES, file_kinds, list_files, read_footers
 from kpiloom.sources.schemas import SCHEMAS
 from kpiloom.sources.tables import SchemaError, check_schema, declared_schema, read_table
 from tests.support import (
@@ -81,12 +81,13 @@ def test_a_column_that_names_the_folders_is_not_missing(spark, tmp_path):
 def test_footers_are_the_same_through_a_file_system_that_only_spark_knows(spark, tmp_path):
     folder = deliver(tmp_path, {"a [1]": incidents("No", "No"), "b": incidents().drop("severity")})
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.footers.link./in", f"file:{folder}")
-    direct, mounted = (
-        read_footers(list_files(spark, path)).drop("path").collect()
-        for path in (folder, "viewfs://footers/in")
-    )
-    assert sorted(direct) == sorted(mounted)
-    assert len(dict(direct)) == 2 and set(dict(direct).values()) == {0, 2}
+    # Deliberately corrupt: made up for this test.
+    Path(folder, "c").write_bytes(b"PAR1 and then nothing")
+    for path in (folder, "viewfs://footers/in"):
+        footers = read_footers(list_files(spark, path))
+        kinds = file_kinds(footers)
+        found = [(len(kinds[signature].types), rows) for _, signature, rows in footers.collect()]
+        assert sorted(found) == [(0, 0), (22, 0), (23, 2)]
 
 
 def test_sound_deliveries_are_stored_and_the_others_quarantined_whole(spark, tmp_path):
