@@ -2,9 +2,9 @@
 
 A suffix is *small* if it sorts before the next one and else *large*, and a *valley* if it is small
 and the previous one is not. The order of the valleys induces that of all suffixes in two scans, and
-is itself found by recursion on a text of at most half the length. This follows Bingmann, Fischer and
-Osipov, "Inducing Suffix and LCP Arrays in External Memory" (ALENEX 2013), but takes tuples from the
-queue a batch at a time.
+is itself found by recursion on a text of at most half the length. This follows Bingmann, Fischer
+and Osipov, "Inducing Suffix and LCP Arrays in External Memory" (ALENEX 2013), but takes tuples from
+the queue a batch at a time.
 
 A tuple carries all that a scan needs to know of its suffix:
 
@@ -17,13 +17,13 @@ A tuple carries all that a scan needs to know of its suffix:
 The text is otherwise read in order. Only a tuple that outlives its symbols goes back for more.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 
 from kpiloom.llm.arrays import offsets_of, ranges, run_starts, stable_order
-from kpiloom.llm.spill import RunQueue, Tape, block_edges, gather, in_key_order
+from kpiloom.llm.spill import Disk, RunQueue, Tape, block_edges, gather, in_key_order
 
 LONGEST_PREFIX = 2**16 - 1
 # The symbols that a tuple carries, and that are kept of what follows a valley, by their size.
@@ -34,6 +34,7 @@ UP, DOWN = 1, -1
 # In place of a batch: a tuple that was given to the scan, or induced inside its own bucket.
 SEED, CHAINED = -1, -2
 
+Batches = Iterator[np.ndarray]
 Stretches = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
@@ -51,7 +52,7 @@ def sort_suffixes(text: Tape, max_prefix: int, memory_items: int) -> Stretches:
     counts = sum(np.bincount(text.read(*block), minlength=256) for block in blocks)
     ranks = np.arange(0, len(text), _pivot_step(memory_items))
     bounds = _bounds(np.cumsum(counts).searchsorted(ranks, "right"), len(counts))
-    descending = _ranked(_Level(text, bounds, memory_items).sort(max_prefix))
+    descending = _ranked(text.disk, _Level(text, bounds, memory_items).sort(max_prefix))
     for start, stop in reversed(blocks):
         ranked = descending.read(start, stop + 1)[::-1]
         yield ranked["at"][1:], ranked["common"][:-1]
@@ -61,18 +62,22 @@ class _Level:
     """One text of the recursion. Between two ``bounds`` lies one symbol, or a batch's worth."""
 
     def __init__(self, text: Tape, bounds: np.ndarray, limit: int):
-        self.text, self.bounds, self.limit = text, bounds, limit
+        self.text, self.disk, self.bounds, self.limit = text, text.disk, bounds, limit
         self.index = np.dtype(np.int32 if len(text) < 2**31 else np.int64)
         self.width = CARRIED[text.dtype.itemsize]
         self.tuple_type = _tuple_type(self.index, text.dtype, self.width)
         following = [("at", self.index), ("symbols", text.dtype, FOLLOWING[text.dtype.itemsize])]
         # Both run from the last valley to the first.
-        self._valleys, self._sequels = Tape(self.tuple_type), Tape(following)
+        self._valleys, self._sequels = Tape(self.disk, self.tuple_type), Tape(self.disk, following)
         self._find_valleys()
 
     def sort(self, cap: int) -> Stretches:
-        """All suffixes from the greatest down, each with its prefix in common with the last."""
-        for tuples in self._induce(self._sorted_valleys(cap), cap, gain=1):
+        """All suffixes from the greatest down, each with its prefix in common with the last.
+
+        The large ones are induced upwards from the valleys, and then the small ones downwards.
+        """
+        large = map(_induced, self._scan(UP, self._sorted_valleys(cap), cap, gain=1))
+        for tuples in self._scan(DOWN, large, cap, gain=1):
             yield tuples["at"], tuples["common"]
 
     def tuples(self, at: np.ndarray, backwards: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -116,12 +121,12 @@ class _Level:
             sequels["at"], sequels["packed"] = start + at, windows[width + at]
             self._sequels.append(sequels.view(self._sequels.dtype))
 
-    def _sorted_valleys(self, cap: int) -> Iterator[np.ndarray]:
+    def _sorted_valleys(self, cap: int) -> Batches:
         """Common names carry up as common symbols; the names that then differ add a few more."""
-        order = _ranked(self._sort_names(-(-cap // 2)))
+        order = _ranked(self.disk, self._sort_names(-(-cap // 2)))
         blocks, last = list(pairwise(block_edges(len(order), self.limit))), len(order) - 1
 
-        def indexes(earlier: int, past_common: bool) -> Iterator[np.ndarray]:
+        def indexes(earlier: int, past_common: bool) -> Batches:
             for start, stop in blocks:
                 ranked = order.read(start - earlier, stop)
                 yield last - ranked["at"][: stop - start] - past_common * ranked["common"][earlier:]
@@ -150,35 +155,32 @@ class _Level:
 
         def places_from_top() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             nonlocal distinct
-            seen, changed = 0, True
-            for tuples in self._induce((self._valleys.read(*block) for block in blocks), 1, gain=0):
-                is_valley = (tuples["before"] > tuples["symbol"]) & (tuples["batch"] != SEED)
-                found = np.flatnonzero(is_valley & (tuples["left"] > 0))
-                changes = changed + np.cumsum(tuples["common"] == 0)
-                is_new = np.diff(np.concatenate([[0], changes[found], changes[-1:]])) > 0
-                places = distinct + np.cumsum(is_new[:-1])
+            seen, valleys = 0, (self._valleys.read(*block) for block in blocks)
+            peaks = _thinned(self._scan(UP, valleys, 1, gain=0), np.less)
+            for tuples in _thinned(self._scan(DOWN, peaks, 1, gain=0), np.greater):
+                places = distinct + np.cumsum(tuples["common"] == 0)
                 pivots.extend(places[-seen % step :: step].tolist())
-                distinct += np.count_nonzero(is_new[:-1])
-                seen, changed = seen + len(found), is_new[-1]
-                yield tuples["at"][found], places
+                distinct, seen = int(places[-1]), seen + len(places)
+                yield tuples["at"].copy(), places
 
-        places = in_key_order(places_from_top(), self.index, len(self.text), self.limit)
-        names = Tape(self.index, (distinct - own for own in places))
+        places = in_key_order(self.disk, places_from_top(), self.index, len(self.text), self.limit)
+        names = Tape(self.disk, self.index, (distinct - own for own in places))
         if distinct < size:
             bounds = _bounds(distinct - np.array(pivots), distinct)
             return _Level(names, bounds, self.limit).sort(cap)
         keyed = ((size - 1 - names.read(*block), np.arange(*block)) for block in blocks)
-        return ((numbers, 0) for numbers in in_key_order(keyed, np.int64, size, self.limit))
+        return ((at, 0) for at in in_key_order(self.disk, keyed, np.int64, size, self.limit))
 
-    def _induce(self, valleys: Iterable[np.ndarray], cap: int, gain: int) -> Iterator[np.ndarray]:
-        """Induce the large suffixes upwards from the valleys, then the small ones downwards."""
-        seeds, large = (RunQueue(self.tuple_type, self.bounds) for _ in range(2))
-        for tuples in valleys:
-            seeds.deal(self.bounds.searchsorted(tuples["symbol"], "right") - 1, tuples)
-        for tuples in _Scan(self, UP, cap, gain).merge(seeds):
-            tuples = tuples.take(np.flatnonzero(tuples["batch"] != SEED))
-            large.push(tuples["symbol"], tuples)
-        return _Scan(self, DOWN, cap, gain).merge(large)
+    def _scan(self, direction: int, seeds: Batches, cap: int, gain: int) -> Batches:
+        """Queue all seeds by symbol, in the order in which they come, and start a scan of them."""
+        queue = RunQueue(self.disk, self.tuple_type, self.bounds)
+        for tuples in seeds:
+            symbols = tuples["symbol"].copy()
+            if (symbols[1:] < symbols[:-1]).any():
+                queue.deal(self.bounds.searchsorted(symbols, "right") - 1, tuples)
+            else:
+                queue.push(symbols, tuples)
+        return _Scan(self, direction, cap, gain).merge(queue)
 
 
 class _Scan:
@@ -189,7 +191,7 @@ class _Scan:
 
     def __init__(self, level: _Level, direction: int, cap: int, gain: int):
         self._level, self._direction, self._cap, self._gain = level, direction, cap, gain
-        self._queue = RunQueue(level.tuple_type, level.bounds)
+        self._queue = RunQueue(level.disk, level.tuple_type, level.bounds)
         self._none = np.zeros(0, level.tuple_type)
         self._last = np.zeros(1, level.tuple_type)
         self._last["batch"] = CHAINED
@@ -201,16 +203,17 @@ class _Scan:
             level.refill(final)
             self._queue.push(final["symbol"], final)
 
-    def merge(self, seeds: RunQueue) -> Iterator[np.ndarray]:
+    def merge(self, seeds: RunQueue) -> Batches:
         """The seeds, which were queued in the opposite order, merged with all that they induce."""
         queue, limit = self._queue, self._level.limit
-        for bucket, span in list(enumerate(pairwise(self._level.bounds.tolist())))[:: self._direction]:
+        spans = list(enumerate(pairwise(self._level.bounds.tolist())))
+        for bucket, span in spans[:: self._direction]:
             given = _turned(seeds.drain(bucket, limit, backwards=True))
             if span[1] - span[0] > 1:
                 if len(heads := _joined([self._none, *queue.drain(bucket, limit), *given])):
                     yield self._settle(heads, span, limit)
                 continue
-            # The suffixes of one symbol go by the length of its run, as many lengths as fit at once.
+            # One symbol's suffixes go by the length of their run, as many lengths as fit at once.
             while waiting := queue.size(bucket):
                 for heads in queue.drain(bucket, limit):
                     yield self._settle(heads, span, limit // waiting - 1)
@@ -222,19 +225,21 @@ class _Scan:
 
         For each symbol, arrivals from the queue come first, then chain members, then seeds.
         """
-        tuples, parents = self._with_chains(heads, span, depth)
-        batch = tuples["batch"]
-        keys = 3 * self._direction * tuples["symbol"].astype(np.int64) + 2 * (batch == SEED)
-        keys[len(heads) :] += 1
-        order, sends = stable_order(keys), self._induces(tuples)
+        tuples, parents = self._with_chains(heads, span, depth) if depth > 0 else (heads, [])
+        sends, links = self._induces(tuples), None
         sends[parents] = False
-        links = _order_chains(order, keys, tuples, parents) if len(parents) else None
-        tuples = tuples.take(order)
+        if len(parents) or span[1] - span[0] > 1:
+            keys = np.multiply(tuples["symbol"], 3 * self._direction, dtype=np.int64)
+            keys += (tuples["batch"] == SEED) * np.int8(2)
+            keys[len(heads) :] += 1
+            order = stable_order(keys)
+            links = _order_chains(order, keys, tuples, parents) if len(parents) else None
+            tuples, sends = tuples.take(order), sends[order]
         common = self._common_prefixes(tuples)
         if links:
             self._inherit_prefixes(common, *links)
         tuples["common"], self._last = common, tuples[-1:].copy()
-        self._queue_predecessors(tuples, common, np.flatnonzero(sends[order]))
+        self._queue_predecessors(tuples, common, np.flatnonzero(sends))
         return tuples
 
     def _induces(self, tuples: np.ndarray) -> np.ndarray:
@@ -245,7 +250,7 @@ class _Scan:
     def _with_chains(
         self, heads: np.ndarray, span: tuple[int, int], depth: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The heads, then up to ``depth`` predecessors of each in the bucket; and whose those are."""
+        """The heads, then up to ``depth`` predecessors of each in the bucket; and their parents."""
 
         def is_inside(symbols: np.ndarray) -> np.ndarray:
             return (symbols >= span[0]) & (symbols <= span[1] - 1)
@@ -255,8 +260,8 @@ class _Scan:
             return near[self._induces(tips.take(near))]
 
         level, ends = self._level, going_on(heads, depth)
-        parts, parents, tips, room = [heads], [ends[:0]], heads.take(ends), np.full(len(ends), depth)
-        symbols, known = tips["symbols"], tips["left"]
+        parts, parents, tips = [heads], [ends[:0]], heads.take(ends)
+        symbols, known, room = tips["symbols"], tips["left"], np.full(len(ends), depth)
         while len(tips):
             slopes = self._direction * np.diff(symbols.astype(level.index))
             lengths = _leading((slopes >= 0) & is_inside(symbols[:, 1:]))
@@ -268,7 +273,7 @@ class _Scan:
             members["batch"], members["run"] = CHAINED, _runs(members, tips.take(rows), steps)
             level.refill(members)
 
-            numbers, lasts = sum(map(len, parts)) + np.arange(len(rows)), offsets_of(lengths)[1:] - 1
+            numbers, lasts = sum(map(len, parts)) + np.arange(len(rows)), np.cumsum(lengths) - 1
             parts.append(members)
             parents.append(np.where(steps == 1, ends[rows], numbers - 1))
             alive = going_on(members.take(lasts), room - lengths)
@@ -288,14 +293,15 @@ class _Scan:
             return np.where(seams > 0, tuples[name][seams - 1], self._last[name])
 
         # Suffixes that came different ways part where the shorter of their runs ends.
-        mended = np.minimum(self._gain * np.minimum(earlier("run"), tuples["run"][seams]), self._cap)
+        mended = self._gain * np.minimum(earlier("run"), tuples["run"][seams]).clip(max=self._cap)
         first, last = batch[seams], batch[seams + 1]
         both_queued = (first >= 0) & (last >= 0)
         mended = np.where(both_queued, np.minimum(earlier("tail"), common[seams]), mended)
         if len(apart := np.flatnonzero(both_queued & (last > first + 1))):
             first, last, low = first[apart] + 1, last[apart] - 1, first[apart].min()
             minima = np.array(self._batch_minima[low : last.max() + 1], np.uint16)
-            mended[apart] = np.minimum(mended[apart], _range_minima(minima, first - low, last - low))
+            between = _range_minima(minima, first - low, last - low)
+            mended[apart] = np.minimum(mended[apart], between)
         common[seams] = mended
         return common
 
@@ -369,7 +375,8 @@ def _order_chains(
         groups = rank[items] * len(order) + rank[ancestors[items - heads]]
         refined = np.argsort(groups)
         order[slots], groups = items[refined], groups[refined]
-        ancestors = np.where(ancestors < heads, ancestors, ancestors.take(ancestors - heads, mode="clip"))
+        is_member = ancestors >= heads
+        ancestors[is_member] = ancestors[ancestors[is_member] - heads]
 
     symbol, run, origins = tuples["symbol"], tuples["run"], parents.copy()
     while (in_run := (origins >= heads) & (symbol[origins] == symbol[heads:])).any():
@@ -377,7 +384,8 @@ def _order_chains(
     items = order[members]
     origins = origins[items - heads]
     steps = run[items] - run[origins] * (symbol[origins] == symbol[items])
-    heirs = np.flatnonzero(~(run_starts(symbol[items]) | run_starts(run[items]) | run_starts(steps)))
+    is_seam = run_starts(symbol[items]) | run_starts(run[items]) | run_starts(steps)
+    heirs = np.flatnonzero(~is_seam)
     return members[heirs], rank[origins[[heirs - 1, heirs]]], steps[heirs]
 
 
@@ -388,7 +396,26 @@ def _runs(members: np.ndarray, tips: np.ndarray, steps: np.ndarray) -> np.ndarra
     return numbers - began + 1 + tips["run"] * (symbol == tips["symbol"])
 
 
-def _turned(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+def _induced(tuples: np.ndarray) -> np.ndarray:
+    is_seed = tuples["batch"] == SEED
+    return tuples.take(np.flatnonzero(~is_seed)) if is_seed.any() else tuples
+
+
+def _thinned(scan: Batches, turns: np.ufunc) -> Batches:
+    """The induced tuples at which the text turns, with ``common`` 1 only if all between had it."""
+    changed = True
+    for tuples in scan:
+        is_turn = turns(tuples["before"], tuples["symbol"]) & (tuples["left"] > 0)
+        found = np.flatnonzero(is_turn & (tuples["batch"] != SEED))
+        changes = changed + np.cumsum(tuples["common"] == 0, dtype=np.int32)
+        is_new = np.diff(np.concatenate([[0], changes[found], changes[-1:]])) > 0
+        kept, changed = tuples.take(found), is_new[-1]
+        kept["common"] = ~is_new[:-1]
+        if len(kept):
+            yield kept
+
+
+def _turned(batches: Batches) -> Batches:
     """Make seeds of tuples read backwards, whose prefixes now belong to their other neighbours."""
     carried = 0
     for tuples in batches:
@@ -397,8 +424,8 @@ def _turned(batches: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield tuples
 
 
-def _ranked(stretches: Stretches) -> Tape:
-    tape = Tape(RANKED)
+def _ranked(disk: Disk, stretches: Stretches) -> Tape:
+    tape = Tape(disk, RANKED)
     for at, common in stretches:
         ranked = np.empty(len(at), RANKED)
         ranked["at"], ranked["common"] = at, common
@@ -436,11 +463,15 @@ def _leading(truths: np.ndarray) -> np.ndarray:
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     """The least value in each inclusive range, from a table of minima over powers of two."""
-    levels = np.frexp(lasts - firsts + 1)[1] - 1
+    if values.max() <= 1:
+        zeros = offsets_of(values == 0)
+        return (zeros[firsts] == zeros[lasts + 1]).astype(values.dtype)
+    # The exponent of a double, which NumPy's own function extracts far more slowly.
+    levels = ((lasts - firsts + 1.0).view(np.int64) >> 52) - 1023
     table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for level in range(len(table) - 1):
         width = 1 << level
         np.minimum(table[level, :-width], table[level, width:], out=table[level + 1, :-width])
-    rows = levels * np.int64(len(values))
+    rows = levels * len(values)
     return np.minimum(table.take(rows + firsts), table.take(rows + lasts + 1 - (1 << levels)))

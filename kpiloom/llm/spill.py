@@ -10,7 +10,7 @@ import tempfile
 import weakref
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import Any, BinaryIO
 
 import numpy as np
@@ -18,6 +18,7 @@ from numpy.typing import DTypeLike
 
 from kpiloom.llm.arrays import stable_order
 
+EXTENT_BYTES = 2**20
 REQUEST = np.dtype([("index", np.int64), ("ticket", np.int64)])
 
 
@@ -49,36 +50,57 @@ class Spool:
         return pickle.load(self._file)
 
 
+class Disk:
+    """One file whose extents are lent to tapes. Writing over old ones is quicker than growing."""
+
+    def __init__(self):
+        self.file, self.free, self._unused = scratch_file(self), [], count(0, EXTENT_BYTES)
+
+    def lend(self) -> int:
+        return self.free.pop() if self.free else next(self._unused)
+
+
 class Tape:
     """Records of one size that are appended in order and read by position, never memory-mapped."""
 
-    def __init__(self, dtype: DTypeLike, parts: Iterable[np.ndarray] = ()):
-        self.dtype, self._size, self._file = np.dtype(dtype), 0, scratch_file(self)
+    def __init__(self, disk: Disk, dtype: DTypeLike, parts: Iterable[np.ndarray] = ()):
+        self.disk, self.dtype, self._bytes, self._extents = disk, np.dtype(dtype), 0, array("q")
+        weakref.finalize(self, disk.free.extend, self._extents)
         for part in parts:
             self.append(part)
 
     def __len__(self) -> int:
-        return self._size
+        return self._bytes // self.dtype.itemsize
 
     def append(self, records: np.ndarray) -> None:
-        self._file.write(np.ascontiguousarray(records, self.dtype).view(np.uint8))
-        self._file.flush()
-        self._size += len(records)
+        data = memoryview(np.ascontiguousarray(records, self.dtype).view(np.uint8))
+        while data:
+            if not (used := self._bytes % EXTENT_BYTES):
+                self._extents.append(self.disk.lend())
+            part = data[: EXTENT_BYTES - used]
+            done = os.pwrite(self.disk.file.fileno(), part, self._extents[-1] + used)
+            data, self._bytes = data[done:], self._bytes + done
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """A stretch of records, with zeros where it reaches beyond either end."""
         records = np.zeros(stop - start, self.dtype)
-        self.read_into(records[max(-start, 0) :].view(np.uint8), max(start, 0))
+        self.read_into(memoryview(records[max(-start, 0) :].view(np.uint8)), max(start, 0))
         return records
 
-    def read_into(self, buffer: np.ndarray | memoryview, start: int) -> None:
-        os.preadv(self._file.fileno(), [buffer], start * self.dtype.itemsize)
+    def read_into(self, buffer: memoryview, start: int) -> None:
+        offset = start * self.dtype.itemsize
+        buffer = buffer[: max(self._bytes - offset, 0)]
+        while buffer:
+            extent, skipped = divmod(offset, EXTENT_BYTES)
+            part = buffer[: EXTENT_BYTES - skipped]
+            done = os.preadv(self.disk.file.fileno(), [part], self._extents[extent] + skipped)
+            buffer, offset = buffer[done:], offset + done
 
     def windows(self, starts: np.ndarray, width: int) -> np.ndarray:
         """A row of ``width`` records from each start. Every one costs a read, so keep them few."""
         rows = np.zeros((len(starts), width), self.dtype)
         for row, start in zip(rows, starts.tolist()):
-            self.read_into(row if start >= 0 else row[-start:], max(start, 0))
+            self.read_into(memoryview(row[max(-start, 0) :]).cast("B"), max(start, 0))
         return rows
 
 
@@ -89,8 +111,8 @@ class RunQueue:
     bucket gives its records back first in, first out.
     """
 
-    def __init__(self, dtype: DTypeLike, bounds: np.ndarray):
-        self._bounds, self._tape = bounds, Tape(dtype)
+    def __init__(self, disk: Disk, dtype: DTypeLike, bounds: np.ndarray):
+        self._bounds, self._tape = bounds, Tape(disk, dtype)
         self._parts = [array("q") for _ in bounds[1:]]
 
     def push(self, ascending_keys: np.ndarray, records: np.ndarray) -> None:
@@ -136,11 +158,15 @@ def block_edges(size: int, limit: int) -> np.ndarray:
 
 
 def in_key_order(
-    keyed: Iterable[tuple[np.ndarray, np.ndarray]], dtype: DTypeLike, keys_below: int, limit: int
+    disk: Disk,
+    keyed: Iterable[tuple[np.ndarray, np.ndarray]],
+    dtype: DTypeLike,
+    keys_below: int,
+    limit: int,
 ) -> Iterator[np.ndarray]:
     """Records sorted by their distinct keys: one batch for every ``limit`` possible keys in use."""
     edges = block_edges(keys_below, limit)
-    all_keys, all_records = RunQueue(np.int64, edges), RunQueue(dtype, edges)
+    all_keys, all_records = RunQueue(disk, np.int64, edges), RunQueue(disk, dtype, edges)
     for keys, records in keyed:
         if (keys[1:] < keys[:-1]).any():
             order = stable_order(keys // limit)
@@ -157,7 +183,7 @@ def in_key_order(
 def gather(table: Tape, indexes: Iterable[np.ndarray], limit: int) -> Iterator[np.ndarray]:
     """The records at some indexes in batches of ``limit``, from one pass over the table."""
     edges, tickets = block_edges(len(table), limit), 0
-    asked = RunQueue(REQUEST, edges)
+    asked = RunQueue(table.disk, REQUEST, edges)
     for wanted in indexes:
         requests = np.empty(len(wanted), REQUEST)
         requests["index"], requests["ticket"] = wanted, np.arange(tickets, tickets + len(wanted))
@@ -170,4 +196,4 @@ def gather(table: Tape, indexes: Iterable[np.ndarray], limit: int) -> Iterator[n
             for requests in asked.drain(block, limit):
                 yield requests["ticket"], records.take(requests["index"] - start)
 
-    return in_key_order(answers(), table.dtype, tickets, limit)
+    return in_key_order(table.disk, answers(), table.dtype, tickets, limit)

@@ -31,7 +31,7 @@ from kpiloom.llm.arrays import (
 )
 from kpiloom.llm.documents import KEY_TYPE, document_key, id_of, whole_text
 from kpiloom.llm.induced_sort import LONGEST_PREFIX, sort_suffixes
-from kpiloom.llm.spill import RunQueue, Spool, Tape
+from kpiloom.llm.spill import Disk, RunQueue, Spool, Tape
 from kpiloom.llm.workspace import Workspace
 
 ANCHORS = f"key {KEY_TYPE}, start long, stop long, anchor long, recurs boolean"
@@ -97,9 +97,9 @@ def remove_repeats(
 class _Shard:
     """Passages on disk: their texts end to end for the sort, and in pages for what follows it."""
 
-    def __init__(self, memory_items: int):
-        self.size, self._memory_items = 0, memory_items
-        self._text, self._pages, self._edges, self._open_page = Tape(np.uint8), Spool(), [0], []
+    def __init__(self, disk: Disk, memory_items: int):
+        self.size, self._memory_items, self._text = 0, memory_items, Tape(disk, np.uint8)
+        self._pages, self._edges, self._open_page = Spool(), [0], []
 
     def add(self, passage: _Passage) -> None:
         self._open_page.append(tuple(passage))
@@ -130,7 +130,7 @@ class _Shard:
         A mark is twice the position, plus one if that neighbour comes first.
         """
         edges, last = np.array(self._edges), 0
-        marks = RunQueue(np.int64, edges)
+        marks = RunQueue(self._text.disk, np.int64, edges)
         for starts, common in sort_suffixes(self._text, width, self._memory_items):
             twins = np.flatnonzero(common >= width)
             found = np.sort(np.append(2 * np.append(last, starts)[twins], 2 * starts[twins] + 1))
@@ -272,11 +272,12 @@ def _sort_shards(
         for batch in small_batches(batches, memory_items)
         for row in zip(*(column.to_pylist() for column in batch.columns))
     )
-    shard = _Shard(memory_items)
+    disk = Disk()
+    shard = _Shard(disk, memory_items)
     for _, block in groupby(passages, key=lambda passage: (passage.cell, passage.block)):
         if 2 * shard.size >= shard_bytes:
             yield from shard.findings(width)
-            shard = _Shard(memory_items)
+            shard = _Shard(disk, memory_items)
         for passage in block:
             shard.add(passage)
     yield from shard.findings(width)

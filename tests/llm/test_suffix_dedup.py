@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 
 from kpiloom.llm import jobs, suffix_dedup
 from kpiloom.llm.induced_sort import sort_suffixes
-from kpiloom.llm.spill import RunQueue, Tape, gather
+from kpiloom.llm.spill import Disk, RunQueue, Tape, gather
 from kpiloom.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose, stored, with_clashes
 from tests.support import assert_rows
@@ -48,7 +48,8 @@ def brute_force(rows, width):
 )
 def test_suffixes_and_prefixes_are_right_whatever_the_memory(pieces, times, cap, memory_items):
     text = b"".join(pieces) * times
-    stretches = sort_suffixes(Tape(np.uint8, [np.frombuffer(text, np.uint8)]), cap, memory_items)
+    tape = Tape(Disk(), np.uint8, [np.frombuffer(text, np.uint8)])
+    stretches = sort_suffixes(tape, cap, memory_items)
     order, common = (np.concatenate(part).tolist() for part in zip(*stretches))
     assert order == sorted(range(len(text)), key=lambda at: text[at:])
     shared = (os.path.commonprefix([text[a:], text[b:]]) for a, b in pairwise(order))
@@ -57,7 +58,7 @@ def test_suffixes_and_prefixes_are_right_whatever_the_memory(pieces, times, cap,
 
 def test_a_text_far_larger_than_the_memory_allowed_is_sorted_within_it():
     data = np.random.default_rng(8).integers(97, 101, 400_000, np.uint8)
-    text = Tape(np.uint8, [data])
+    text = Tape(Disk(), np.uint8, [data])
     tracemalloc.start()
     total = sum(int(starts.sum()) for starts, _ in sort_suffixes(text, 50, memory_items=4096))
     peak = tracemalloc.get_traced_memory()[1]
@@ -67,13 +68,13 @@ def test_a_text_far_larger_than_the_memory_allowed_is_sorted_within_it():
 
 
 def test_a_queue_gives_buckets_back_in_order_and_a_table_is_gathered_in_blocks():
-    queue = RunQueue(np.int64, np.array([0, 10, 20]))
+    queue = RunQueue(Disk(), np.int64, np.array([0, 10, 20]))
     for run in ([1, 2, 11, 12], [3, 13], [4, 5, 14]):
         queue.push(np.array(run), np.array(run))
     assert [batch.tolist() for batch in queue.drain(0, 2)] == [[1, 2], [3, 4], [5]]
     assert [batch.tolist() for batch in queue.drain(1, 3, backwards=True)] == [[14, 13, 12], [11]]
     indexes = np.random.default_rng(0).integers(0, 50, (4, 30))
-    found = gather(Tape(np.int64, [np.arange(50) ** 2]), indexes, limit=7)
+    found = gather(Tape(Disk(), np.int64, [np.arange(50) ** 2]), indexes, limit=7)
     assert np.concatenate(list(found)).tolist() == (indexes.ravel() ** 2).tolist()
 
 
