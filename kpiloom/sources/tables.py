@@ -18,6 +18,7 @@ logger = logging.getLogger(__name__)
 
 # A file stream would otherwise skip a file that arrives with a week-old modification time.
 ANY_AGE = "36500d"
+BYTES_PER_BATCH = 2**39
 
 
 class SchemaError(ValueError):
@@ -73,15 +74,27 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(StructType(list(usable.values()))).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
-    """Follow an input table, reading its files as they appear. Those already there are checked."""
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """Follow an input table, in batches of so many whole files or else of so many bytes.
+
+    Only the files that are already there are checked for ``missing_columns``.
+    """
     path, missing = table_path(data_dir, table), missing_columns(spark, data_dir, table)
     if Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         path = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(SCHEMAS[table])
-    rows = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(path)
-    return with_declared_columns(rows, table, missing)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", ANY_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return with_declared_columns(reader.parquet(path), table, missing)
 
 
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:

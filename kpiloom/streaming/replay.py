@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kpiloom.sources.footers import list_files
 from kpiloom.sources.intakes import intakes
-from kpiloom.sources.tables import ANY_AGE, read_table, stream_table, table_path
+from kpiloom.sources.tables import ANY_AGE, BYTES_PER_BATCH, stream_table, table_path
 from kpiloom.storage.folders import Location, OwnFolder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 STAGING = "_replay"
 MIN_BATCHES = 3
-FILES_PER_BATCH = 4000
 ROWS_PER_BATCH = 200_000_000
 ROWS_PER_FILE = 4_000_000
 # Spark numbers the rows of each task from a multiple of this.
@@ -45,9 +45,9 @@ def replay(
             new = inbox.undelivered(rows) if intake.starts_over else rows
             inbox.deliver(intake.number, new, job)
     else:
-        files = len(read_table(spark, data_dir, table).inputFiles())
-        files_per_batch = min(max(files // MIN_BATCHES, 1), FILES_PER_BATCH)
-        _catch_up(job(stream_table(spark, data_dir, table, files_per_batch).select(*columns)))
+        size = list_files(spark, stored.path).agg(F.sum("length")).first()[0] or 0
+        limit = min(size // MIN_BATCHES + 1, BYTES_PER_BATCH)
+        _catch_up(job(stream_table(spark, data_dir, table, bytes_per_batch=limit).select(*columns)))
 
 
 class Inbox:
