@@ -55,7 +55,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def is_similar(one: set, other: set, threshold: float) -> bool:
-    return bool(one) and len(one & other) >= Fraction(str(threshold)) * len(one | other)
+    shared = len(one & other)
+    return shared > 0 and shared >= Fraction(str(threshold)) * (len(one) + len(other) - shared)
 
 
 def stored(data_dir: str, *columns: str, table: str = "documents") -> list[tuple]:

@@ -14,7 +14,15 @@ from kpiloom.llm.components import connected_components
 from kpiloom.llm.divide_skip import InvertedLists
 from kpiloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from kpiloom.llm.shingles import signatures
-from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, is_similar, prose, with_clashes
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    documents,
+    edited,
+    is_similar,
+    prose,
+    stored,
+    with_clashes,
+)
 from tests.support import assert_matches_sql, assert_rows, frame
 
 
@@ -32,8 +40,10 @@ def brute_force(rows, width, threshold):
     return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in sets]
 
 
-def test_the_report_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(jobs.near_copies(spark, sample_dir), sample_dir, jobs_sql.NEAR_COPIES)
+def test_the_report_matches_its_sql_and_a_comparison_of_all_pairs(spark, sample_dir):
+    report = jobs.near_copies(spark, sample_dir)
+    assert_matches_sql(report, sample_dir, jobs_sql.NEAR_COPIES)
+    assert_rows(report, brute_force(stored(sample_dir, "doc_id", "text"), 3, 0.9))
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,8 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ LETTERS = {"aa": "abcdé", "zz": "dexyz"}
 TRAINING = [(n, prose(PICK, 60, LETTERS[lang]), lang) for n, lang in enumerate([*LETTERS] * 4)]
 
 
-def textbook_bits(training: list[str], text: str, order: int) -> float:
-    """Code a text byte by byte, escaping and excluding as an arithmetic coder would."""
+def textbook_coder(training: list[str], order: int) -> Callable[[str], float]:
+    """Codes a text byte by byte, escaping and excluding as an arithmetic coder would."""
 
     def positions(each: str) -> list[tuple[bytes, int]]:
         padded = b"\xff" * order + each.encode()
@@ -30,18 +32,23 @@ def textbook_bits(training: list[str], text: str, order: int) -> float:
     for context, byte in (position for each in training for position in positions(each)):
         for dropped in range(order + 1):
             seen[context[dropped:]][byte] += 1
-    bits = 0.0
-    for context, byte in positions(text):
-        excluded = set()
+
+    @cache
+    def byte_bits(context: bytes, byte: int) -> float:
+        bits, excluded = 0.0, set()
         for counts in filter(None, (seen[context[dropped:]] for dropped in range(order + 1))):
             total = sum(n for other, n in counts.items() if other not in excluded) + len(counts)
             bits += math.log2(total / (counts[byte] or len(counts)))
             if counts[byte]:
-                break
+                return bits
             excluded |= set(counts)
-        else:
-            bits += math.log2(256 - len(excluded))
-    return bits
+        return bits + math.log2(256 - len(excluded))
+
+    return lambda text: sum(byte_bits(*position) for position in positions(text))
+
+
+def textbook_bits(training: list[str], text: str, order: int) -> float:
+    return textbook_coder(training, order)(text)
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +77,19 @@ def test_held_out_documents_are_identified(spark, sample_dir):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
 
 
+def test_the_report_has_the_code_lengths_of_a_coder_that_never_saw_the_held_out(spark, sample_dir):
+    rows, training = stored(sample_dir, "doc_id", "text", "lang"), defaultdict(list)
+    for doc_id, text, lang in rows:
+        if zlib.crc32(b"%d" % doc_id) % 4 != 2:
+            training[lang].append(text)
+    coders = {lang: textbook_coder(texts, 3) for lang, texts in training.items()}
+    found = {row.doc_id: row for row in jobs.document_languages(spark, sample_dir).collect()}
+    for doc_id, text, _ in rows:
+        bits, lang = min((code(text), lang) for lang, code in coders.items())
+        assert found[doc_id].lang_pred == lang
+        assert found[doc_id].bits_per_byte == pytest.approx(bits / len(text.encode()))
+
+
 def test_texts_without_letters_are_undetermined_and_long_ones_are_read_whole(spark, model):
     long = prose(PICK, 5_000, LETTERS["aa"]) + prose(PICK, 1000, LETTERS["zz"]) * 500
     rows = [(None, None), (1, ""), (1, ""), (2, "12 + 34 🙂"), (3, long)]
