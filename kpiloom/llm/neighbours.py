@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.llm.arrays import offsets_of
+from kpiloom.llm.arrays import offsets_of, ranges
 from kpiloom.llm.workspace import Workspace
 from kpiloom.operators.joins import lookup_join, plan_join
 
@@ -294,34 +294,39 @@ def _route(
     batches: Iterator[pa.RecordBatch], quantiser: Quantiser, layout: Layout, depths: range
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and shard, with a bit for each of the shard's cells that it visits."""
-    offsets, sizes = layout.offsets, layout.sizes.tolist()
-    shard_starts = np.arange(0, offsets[-1], layout.shard_entries)
-    firsts = offsets.searchsorted(shard_starts, "right") - 1
-    stops = offsets.searchsorted(np.minimum(shard_starts + layout.shard_entries, offsets[-1]))
+    offsets, sizes, size = layout.offsets, layout.sizes.tolist(), layout.shard_entries
     for batch in batches:
-        queries = _matrix(batch["embedding"], quantiser.dimensions)
-        for query_id, query, floor in zip(batch["vec_id"], queries, batch["floor"].to_numpy()):
-            reached, depth = [], 0
-            for cell in quantiser.traverse(query):
-                if sizes[cell] and depth in depths:
-                    reached.append(cell)
-                if (depth := depth + sizes[cell]) >= depths.stop:
-                    break
-            cells = np.array(reached, np.int64)
-            cells = cells[~(quantiser.ceilings(query, cells, layout.radii[:, cells]) < floor)]
-            visited = np.zeros(len(sizes), bool)
-            visited[layout.places[cells]] = True
-            before = offsets_of(visited)
-            shards = np.flatnonzero(before[stops] > before[firsts])
-            masks = [np.packbits(visited[firsts[n] : stops[n]]).tobytes() for n in shards]
-            yield pa.record_batch(
-                {
-                    "query_id": pa.repeat(query_id, len(shards)),
-                    "shard": shards,
-                    "first_place": firsts[shards],
-                    "visited": pa.array(masks, pa.binary()),
-                }
-            )
+        visits, queries = [], _matrix(batch["embedding"], quantiser.dimensions)
+        for row, query in zip(batch.select(["vec_id", "floor"]).to_pylist(), queries):
+            cells = _reached(quantiser.traverse(query), sizes, depths)
+            ceilings = quantiser.ceilings(query, cells, layout.radii[:, cells])
+            places = np.sort(layout.places[cells[~(ceilings < row["floor"])]])
+            lowest, highest = offsets[places] // size, (offsets[places + 1] - 1) // size
+            for shard in np.unique(ranges(lowest, highest - lowest + 1)).tolist():
+                own = places[highest.searchsorted(shard) : lowest.searchsorted(shard, "right")]
+                visited = np.packbits(np.bincount(own - own[0])).tobytes()
+                visits.append((row["vec_id"], shard, int(own[0]), visited))
+            if len(visits) >= ROWS_AT_ONCE:
+                yield _visit_batch(visits)
+                visits = []
+        if visits:
+            yield _visit_batch(visits)
+
+
+def _visit_batch(visits: list[tuple]) -> pa.RecordBatch:
+    names = ["query_id", "shard", "first_place", "visited"]
+    return pa.record_batch([*map(pa.array, zip(*visits))], names)
+
+
+def _reached(traversal: Iterator[int], sizes: list[int], depths: range) -> np.ndarray:
+    """The cells with entries that a traversal enters after passing so many entries."""
+    reached, depth = [], 0
+    for cell in traversal:
+        if sizes[cell] and depth in depths:
+            reached.append(cell)
+        if (depth := depth + sizes[cell]) >= depths.stop:
+            break
+    return np.array(reached, np.int64)
 
 
 def _rerank(visits: pa.Table, entries: pa.Table, dimensions: int, k: int) -> pa.Table:
@@ -330,8 +335,10 @@ def _rerank(visits: pa.Table, entries: pa.Table, dimensions: int, k: int) -> pa.
     ids, cells, places = (entries[name].to_numpy() for name in ("vec_id", "cell", "place"))
     found = [(ids[:0], ids[:0], cells[:0], np.zeros(0))]
     for visit, query in zip(visits.drop("embedding").to_pylist(), queries):
-        visited = np.unpackbits(np.frombuffer(visit["visited"], np.uint8)).view(bool)
-        rows = np.flatnonzero(visited[places - visit["first_place"]] & (ids != visit["query_id"]))
+        # A byte of zeros at either end answers for the places outside the mask.
+        mask = np.unpackbits(np.frombuffer(b"\0%b\0" % visit["visited"], np.uint8)).view(bool)
+        visited = mask.take(places - visit["first_place"] + 8, mode="clip")
+        rows = np.flatnonzero(visited & (ids != visit["query_id"]))
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie.
         scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
         if len(rows) > k:

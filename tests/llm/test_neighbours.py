@@ -1,6 +1,7 @@
 """The inverted multi-index against scoring every vector."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -78,6 +79,17 @@ def test_a_query_visits_a_falling_share_of_the_shards_of_clustered_vectors(spark
     assert shares[1] < min(0.6 * shares[0], 0.25)
 
 
+def test_bounds_spare_visits_and_change_no_result(spark, stored_rows):
+    pick, sizes = np.random.default_rng(15), stored_rows("visits")
+    rows = list(enumerate((pick.normal(size=(3000, 4)) * pick.lognormal(size=(3000, 1))).tolist()))
+    index, queries = build_index(vectors(spark, rows), shard_entries=30), vectors(spark, rows[:150])
+    unbounded = replace(index, layout=replace(index.layout, radii=index.layout.radii + math.inf))
+    found, expected = (nearest_neighbours(each, queries, 3, 1.0) for each in (index, unbounded))
+    assert_rows(found, expected.collect())
+    _, _, with_bounds, _, _, without_bounds = sizes["visits"]
+    assert with_bounds < 0.8 * without_bounds
+
+
 def test_vectors_of_another_length_are_refused_with_their_counts(spark):
     short, long = [(1, [1, 0]), (2, [0, 1])], [(3, [1, 1, 1])]
     with pytest.raises(ValueError, match="2 of length 2, 1 of length 3"):
