@@ -16,7 +16,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ from kpiloom.llm.spill import Spool
 from kpiloom.llm.workspace import limit_batches
 
 BLANK, DUPLICATE, TRUNCATED = FAULTS = "blank", "duplicate", "truncated"
-SENTENCE_ENDS = ".!?"
+SENTENCE_ENDS = b".", b"!", b"?"
 
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 EDIT_COSTS = {KEEP: 0, REROLE: 1, DELETE: 2, INSERT: 5}
@@ -127,16 +127,15 @@ class ConversationRepair:
 def _in_order(turns: DataFrame) -> DataFrame:
     """Rows with their faults. Spark sorts twice, spilling as it needs, but shuffles only once."""
     alike = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
-    last = F.right(F.rtrim("text", F.lit(WHITESPACE.decode())), F.lit(1))
     fault = (
-        F.when(F.col("last") == "", BLANK)
+        F.when(F.col("last") == b"", BLANK)
         .when(F.col("occurrence") > 1, DUPLICATE)
         .when(~F.col("last").isin(*SENTENCE_ENDS), TRUNCATED)
     )
     role, text = F.make_valid_utf8("role"), F.make_valid_utf8(whole_text())
     return (
         turns.select("conv_id", F.col("turn").cast("long"), role.alias("role"), text.alias("text"))
-        .withColumn("last", last)
+        .withColumn("last", _last_visible_byte(F.col("text")))
         .repartition("conv_id")
         .withColumn("occurrence", F.row_number().over(alike))
         .repartition("conv_id")
@@ -147,6 +146,13 @@ def _in_order(turns: DataFrame) -> DataFrame:
     )
 
 
+def _last_visible_byte(text: Column) -> Column:
+    """Trimming indexes every character of a text, so only one that ends in whitespace gets it."""
+    trimmed = F.rtrim(text, F.lit(WHITESPACE.decode()))
+    last, last_trimmed = (F.substring(each.cast("binary"), -1, 1) for each in (text, trimmed))
+    return F.when(last.isin([bytes([byte]) for byte in WHITESPACE]), last_trimmed).otherwise(last)
+
+
 def _conversations(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Iterator[_Row]]]:
     rows = (
         (conv_id, _Row(turn and int(turn), *rest))
@@ -211,7 +217,8 @@ class _Transitions(dict):
                     best.pop(state, None)
                     best[state] = cost, ARRIVALS[state].index((before, step))
         least = min(cost for cost, _ in best.values())
-        alive = tuple((s, cost - least) for s, (cost, _) in best.items() if cost - least <= HOPELESS)
+        behind = {state: cost - least for state, (cost, _) in best.items()}
+        alive = tuple((state, cost) for state, cost in behind.items() if cost <= HOPELESS)
         pointers = sum(way << POINTER_BITS * state for state, (_, way) in best.items())
         self[key] = alive, pointers
         return self[key]
