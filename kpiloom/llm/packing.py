@@ -35,7 +35,7 @@ def pack_sequences(
     a null or repeated id, and other columns are ignored.
 
     A task holds a text's ids a few times over, which for a line of 10 MB without spaces comes to
-    under 300 MB. Only one pre-token is always encoded whole: a word of 5 MB takes 1.2 GB.
+    under 300 MB. Such lines, and huge words, are encoded in chunks; see ``Splicer``.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

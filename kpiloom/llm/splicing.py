@@ -4,13 +4,19 @@ A tokenizer needs up to 250 times a text's size in memory, so long texts are enc
 chunk may be wrong near an edge where the text was cut. Its pre-tokenizer scans from left to right,
 though, so from a place where both neighbours start a pre-token they agree, and their ids are
 spliced there. If the overlap holds no such place, it is widened.
+
+A pre-token can be too long for any overlap. Byte-pair encoding then allows a splice inside it, at a
+token that both chunks have in the same place: a row of tokens is the encoding of its text just if
+every two neighbours are the encoding of theirs, and each pair is vouched for by one of the chunks.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import pairwise
+from unicodedata import category
 
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 CHUNK_CHARS, OVERLAP_CHARS = 16_384, 128
 # No pre-tokenizer rule looks further ahead than the longest contraction, such as "'ll".
@@ -38,9 +44,13 @@ class Splicer:
         left = _Chunk(tokenizer, text, 0, self._chunk_chars + self._overlap_chars)
         seam, done_to = self._chunk_chars, 0
         while left.stop < len(text):
-            right = _Chunk(tokenizer, text, seam, left.stop + self._chunk_chars)
-            trusted = seam + margin, left.stop - margin
-            if common := left.pre_tokens(*trusted) & right.pre_tokens(*trusted):
+            inner = left.inner_tokens(seam, left.stop - margin) if self.widenings else set()
+            # Starting on a token keeps the two chunks in step even in a run of one character.
+            start = min(inner)[0] if inner else seam
+            right = _Chunk(tokenizer, text, start, left.stop + self._chunk_chars)
+            trusted = start + margin, left.stop - margin
+            inner = inner and inner & right.inner_tokens(*trusted)
+            if common := inner or left.pre_tokens(*trusted) & right.pre_tokens(*trusted):
                 boundary = min(common)[0]
                 yield left.ids[left.tokens_before(done_to) : left.tokens_before(boundary)]
                 left, seam, done_to = right, right.stop - self._overlap_chars, boundary
@@ -55,7 +65,7 @@ class _Chunk:
     """The tokens of ``text[start:stop]``, addressed by their offsets in the whole text."""
 
     def __init__(self, tokenizer: Tokenizer, text: str, start: int, stop: int):
-        self.start, self.stop = start, stop
+        self.start, self.stop, self._text, self._model = start, stop, text, tokenizer.model
         self._encoding = tokenizer.encode(text[start:stop], add_special_tokens=False)
         self.ids = self._encoding.ids
 
@@ -70,6 +80,26 @@ class _Chunk:
             for token in range(max(self.tokens_before(start), 1), self.tokens_before(stop))
             if word(token) != word(token - 1) and self._offset(token) > self._offset(token - 1)
         ]
+        return self._between(firsts)
+
+    def inner_tokens(self, start: int, stop: int) -> set[tuple]:
+        """The same for tokens of whole characters, if one merged pre-token spans the stretch."""
+        model, encoding = self._model, self._encoding
+        first, last = max(self.tokens_before(start), 1), self.tokens_before(stop) - 1
+        if not isinstance(model, BPE) or model.dropout or model.continuing_subword_prefix:
+            return set()
+        if first >= last or encoding.token_to_word(first - 1) != encoding.token_to_word(last):
+            return set()
+        firsts = [
+            token
+            for token in range(first, last + 1)
+            if encoding.token_to_chars(token - 1)[1] == encoding.token_to_chars(token)[0]
+            # Normalisation may reorder a whole run of combining marks.
+            and not category(self._text[self._offset(token)]).startswith("M")
+        ]
+        return self._between(firsts)
+
+    def _between(self, firsts: list[int]) -> set[tuple]:
         return {(self._offset(a), self._offset(b), *self.ids[a:b]) for a, b in pairwise(firsts)}
 
     def _offset(self, token: int) -> int:

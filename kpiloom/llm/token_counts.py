@@ -30,8 +30,8 @@ def count_tokens(
     chunk sizes. Null and empty texts have no bytes or tokens. Ids are passed through, also null
     and repeated ones, and other columns are ignored. Nothing is shuffled.
 
-    Memory follows the chunk size, except that one pre-token, such as an unbroken run of letters, is
-    always encoded whole: a word of 5 MB takes 1.2 GB. See ``Splicer``.
+    Memory follows the chunk size, also for one huge word: 5 MB take 35 MB. Only a stretch in which
+    ``Splicer`` finds no safe place, such as a run of combining marks, takes 250 times its size.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be between 1 and chunk_chars")

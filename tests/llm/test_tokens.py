@@ -72,6 +72,21 @@ def test_spliced_chunks_count_as_the_whole_text(name, text, times, overlap):
     assert [id_ for ids in stretches for id_ in ids] == ids_of(name, text * times)
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_huge_pre_tokens_are_spliced_inside_and_keep_their_ids(name):
+    tokenizer, pick = encoder(name).tokenizer, random.Random(1)
+    scripts = ["a", "etaoinshr", "0123", "=-", " \n", "漢字の", "'sl", "🙂=", "e\u0301\u0323\u0f73"]
+    for _ in range(300):
+        runs = (pick.choices(pick.choice(scripts), k=pick.choice([3, 300])) for _ in range(5))
+        text = "".join(map("".join, runs))
+        stretches = Splicer(tokenizer, text, 50, pick.randint(1, 50))
+        assert [id_ for ids in stretches for id_ in ids] == ids_of(name, text)
+    for word in ("a" * 200_001, "".join(pick.choices(scripts[1], k=200_000))):
+        splicer = Splicer(tokenizer, word)
+        assert [id_ for ids in splicer for id_ in ids] == ids_of(name, word)
+        assert splicer.splices > 10 and splicer.widenings < 3
+
+
 def unspaced(characters: int) -> str:
     """Made-up text in a script without spaces."""
     signs = [*map(chr, range(0x4E00, 0x5600)), *"。" * 100]
