@@ -15,7 +15,6 @@ first. They meet a small sample of the suspects, then larger ones, then all of t
 against their likeliest candidate, then the next few, until they match or have none left.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
 from itertools import count
@@ -278,7 +277,7 @@ def _suspects(
 
 
 def _screened(x: DataFrame, y: DataFrame, threshold: Fraction) -> DataFrame:
-    """Both lines of every pair in which ``x`` shares enough tokens with a ``y`` that is no longer."""
+    """Both lines of every pair in which ``x`` shares enough tokens with a ``y`` no longer."""
     is_shorter = F.expr("y.size < x.size OR y.size = x.size AND y.line < x.line")
     x, y = (side.select("token", *FILTERED_ON) for side in (x, y))
     return (
