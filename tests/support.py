@@ -32,8 +32,11 @@ def local_session() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tiny inputs never repay the JVM's optimising compiler, nor a large young generation.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+            "-XX:+UseParallelGC -XX:ParallelGCThreads=4 -Xms768m -Xmn192m"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
