@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.functions.literals import look_up
+from kpiloom.functions.literals import constant, look_up
 from kpiloom.functions.numbers import display
 from kpiloom.functions.text import is_blank
 from kpiloom.model import ROWS, KpiModel
@@ -21,6 +21,8 @@ STANDING_COLUMNS = """
     topic dimension metric title measure_label descending member rank places value display rows
 """.split()
 WORD_CHARACTER = r"[\p{L}\p{N}]"
+# Up to so many names are tried on a question one by one. More are found by a join.
+SHORT_LIST = 256
 
 
 def standings(view: View, model: KpiModel) -> DataFrame:
@@ -91,12 +93,24 @@ def find_contributors(
 
 
 def _mentions(asked: DataFrame, members: DataFrame, whole_names: bool) -> DataFrame:
-    """Questions with each member that they name, by a join on the first letters of the names.
+    """Questions with each member that they name."""
+    names = members.where(~is_blank(F.col("member"))).withColumn("name", F.lower("member"))
+    listed = [row.name for row in names.select("name").take(SHORT_LIST + 1)]
+    if len(listed) > SHORT_LIST:
+        return _mentions_by_initial(asked, names, whole_names)
+    held = F.filter(constant(sorted(set(listed)), "array<string>"), lambda n: F.contains("text", n))
+    mentions = asked.withColumn("name", F.explode(held)).join(F.broadcast(names), "name")
+    escaped = F.regexp_replace("name", r"\p{Punct}", r"\\$0")
+    alone = F.format_string(f"(?<!{WORD_CHARACTER})%s(?!{WORD_CHARACTER})", escaped)
+    return mentions.where(F.regexp_like("text", alone)) if whole_names else mentions
+
+
+def _mentions_by_initial(asked: DataFrame, names: DataFrame, whole_names: bool) -> DataFrame:
+    """The same for any number of names, by a join on their first letters.
 
     Every place in a question offers a snippet as long as the longest name, so the work grows with
     the text and not with the number of members.
     """
-    names = members.where(~is_blank(F.col("member"))).withColumn("name", F.lower("member"))
     shortest, longest = names.selectExpr("min(length(name))", "max(length(name))").first()
     start = f"(?<!{WORD_CHARACTER})" if whole_names else ""
     snippets = F.regexp_extract_all("text", F.lit(f"(?s){start}(?=(.{{1,{(longest or 0) + 1}}}))"))

@@ -7,9 +7,10 @@ from datetime import datetime
 
 import pytest
 
+from kpiloom.operators import contributors
 from kpiloom.operators.questions import APOLOGY
 from kpiloom.plans.questions import contributor_answers, narrate_analyst_answers
-from tests.support import assert_rows, incident, write_tables
+from tests.support import assert_rows, frame, incident, write_tables
 
 TABLES = "Tables has the lowest Profit of any subcategory, at -₹30.00."
 RATE = "SLA Breach Rate stood at 33.33%, rated Critical. This covers 2023-01-01 to 2023-01-01."
@@ -85,3 +86,17 @@ def test_a_cue_beats_a_name_and_the_named_member_with_most_rows_is_taken(spark,
             (8, "vendor", "sla_breach_rate", "Acme", 1, 1 / 3),
         ],
     )
+
+
+@pytest.mark.parametrize("whole_names", [False, True])
+@pytest.mark.parametrize("short_list", [0, contributors.SHORT_LIST])
+def test_few_and_many_names_are_matched_alike(spark, monkeypatch, short_list, whole_names):
+    monkeypatch.setattr(contributors, "SHORT_LIST", short_list)
+    names = ["Elm", "ELM", "C++ (\\E)", "a.b", "Übel 5%", " ", None]
+    texts = ["at the helm", "elms or elm?", "is c++ (\\e) a-b", "a.b\nübel 5%", "éelm", "", None]
+    alone = [(1, "Elm"), (1, "ELM"), (2, names[2]), (3, "a.b"), (3, "Übel 5%")]
+    inside = [(number, name) for number in (0, 4) for name in ("Elm", "ELM")]
+    asked = frame(spark, "question_id int, text string", list(enumerate(texts)))
+    members = frame(spark, "member string", [(name,) for name in names])
+    found = contributors._mentions(asked, members, whole_names).select("question_id", "member")
+    assert_rows(found.distinct(), alone if whole_names else alone + inside)
