@@ -11,10 +11,11 @@ from kpiloom.functions.numbers import exact_product, ratio
 
 @dataclass(frozen=True)
 class Moments:
-    """The count, sum and sum of squares of a group of whole numbers.
+    """The count, sum and sum of squares of one or more whole numbers.
 
     Working in integers makes "exactly three deviations away" come out the same however the rows
-    were partitioned. Doubles take over only where a product would need more than 38 digits.
+    were partitioned. The sums are first moved to the mean's whole part, so that an outlier is
+    decided exactly even where the plain products would need more than 38 digits.
     """
 
     count: Column
@@ -29,19 +30,27 @@ class Moments:
     @cached_property
     def deviation(self) -> Column:
         """The standard deviation, of a sample or of a population."""
-        rough = self.squares.cast("double") * self.count - F.pow(self.total, 2)
-        scatter = F.coalesce(self._scatter.cast("double"), F.abs(rough))
+        rough = self._centred.cast("double") * self.count - self._rest_squared
+        exact = exact_product(self._centred, self.count) - self._rest_squared
+        scatter = F.coalesce(exact.cast("double"), rough)
         return F.sqrt(scatter / self.count / self._freedom)
 
     def is_outlier(self, value: Column, deviations: int) -> Column:
-        """Whether ``value`` lies strictly more than so many deviations from the mean."""
-        gap = F.try_subtract(exact_product(value, self.count), self.total)
-        distance = exact_product(gap, gap)
-        limit = exact_product(self._scatter, F.lit(deviations**2))
-        if self.sample:
-            distance = exact_product(distance, self._freedom)
-            limit = exact_product(limit, self.count)
-        return F.coalesce(distance > limit, F.abs(value - self.mean) > self.deviation * deviations)
+        """Whether ``value`` lies strictly more than so many deviations from the mean.
+
+        With its divisors cleared, this is the sign of a polynomial in the count. Where a step of
+        Horner's rule overflows, the step before outweighs all that follows and gives that sign.
+        Only the summed squares, times the deviations squared, must themselves fit in 38 digits.
+        """
+        offset = value - self._whole_mean
+        reach = exact_product(exact_product(offset, self.count) - 2 * self._rest, offset)
+        following = self._rest_squared * (1 + deviations**2)
+        lower = [following - reach, -self._rest_squared] if self.sample else [following]
+        steps = [reach - self._centred * deviations**2]
+        for coefficient in lower:
+            steps.append(F.try_add(exact_product(steps[-1], self.count), coefficient))
+        # Only a value far beyond the limit overflows the first step as well.
+        return F.coalesce(*reversed(steps), F.lit(1)) > 0
 
     def inliers(self, deviations: int) -> tuple[Column, Column]:
         """The least and the greatest whole number that is not an outlier."""
@@ -57,6 +66,19 @@ class Moments:
         return self.count - 1 if self.sample else self.count
 
     @cached_property
-    def _scatter(self) -> Column:
-        """The count times the summed squared distance from the mean."""
-        return exact_product(self.squares, self.count) - exact_product(self.total, self.total)
+    def _whole_mean(self) -> Column:
+        return F.call_function("div", self.total, self.count)
+
+    @cached_property
+    def _rest(self) -> Column:
+        """The summed distance from the mean's whole part."""
+        return self.total % self.count
+
+    @cached_property
+    def _rest_squared(self) -> Column:
+        return exact_product(self._rest, self._rest)
+
+    @cached_property
+    def _centred(self) -> Column:
+        """The summed squared distance from the mean's whole part."""
+        return self.squares - exact_product(self.total + self._rest, self._whole_mean)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Doubles so large that they have at most this many bits after the point take a path of their own.
 FRACTION_BITS = 12
+# A double from this size on is a whole number, and is cut here into two that each fit a long.
+HUGE = 2**63
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -16,15 +18,21 @@ def display(value: Column | str, pattern: Column | str) -> Column:
     """A double as text, its exact value rounded half-even. A ``str`` pattern is a literal.
 
     ``format_number`` pads a very large double's shortest digits with zeros, so such a value is
-    first rebuilt as an exact decimal from its whole and fractional parts.
+    first rebuilt as an exact decimal from two parts. That holds below 2^126, about the most that a
+    decimal total can reach; only beyond it does the padding remain.
     """
     pattern = F.lit(pattern)
     number = F.when(pattern.endswith("%"), 100.0).otherwise(1.0) * _column(value)
     unscaled = F.replace(pattern, F.lit("%"), F.lit("'%'"))
-    whole = number.try_cast("bigint")
-    exact = whole + (number - whole).cast(f"decimal({FRACTION_BITS + 1}, {FRACTION_BITS})")
-    is_large = F.abs(number).between(2.0 ** (52 - FRACTION_BITS), 2.0**62)
-    return F.when(is_large, _format(exact, unscaled)).otherwise(_format(number, unscaled))
+    high, low = (number / float(HUGE)).try_cast("bigint"), (number % float(HUGE)).try_cast("bigint")
+    fraction = (number % 1.0).cast(f"decimal({FRACTION_BITS + 1}, {FRACTION_BITS})")
+    size = F.abs(number)
+    is_ordinary = (size < 2.0 ** (52 - FRACTION_BITS)) | (size >= float(HUGE**2))
+    return (
+        F.when(is_ordinary, _format(number, unscaled))
+        .when(size < float(HUGE), _format(low + fraction, unscaled))
+        .otherwise(_format(high * F.expr(f"{HUGE}BD") + low, unscaled))
+    )
 
 
 def round_to_hundredths(value: Column) -> Column:

@@ -1,8 +1,11 @@
 """Column expressions, mostly against what Python's own library gives."""
 
 import math
+import random
 from datetime import date
+from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -43,6 +46,24 @@ def test_display_and_rounding_agree_with_python(spark, numbers):
     )
 
 
+def test_very_large_values_show_every_digit(spark):
+    pick = random.Random(1)
+    sizes = [math.ldexp(pick.uniform(1, 2), power) for power in range(30, 119)]
+    sizes += [math.nextafter(2.0**power, to) for power in (40, 53, 63) for to in (0, 2.0**power)]
+    cases = [(x, name, display_pattern(name)) for s in sizes for x in (s, -s) for name in FORMATS]
+    cases.append((math.nextafter(2.0**126, 0), "count", display_pattern("count")))
+    rows = frame(spark, "x double, name string, pattern string", cases).repartition(1)
+    shown = rows.select(display(rows.x, rows.pattern))
+    assert_rows(shown, [(FORMATS[name](x),) for x, name, _ in cases])
+
+
+def test_values_that_no_decimal_holds_are_still_shown(spark):
+    cases = [(None, None), (math.inf, "∞"), (-math.inf, "-∞"), (math.nan, "NaN")]
+    cases.append((1e40, "1" + "0" * 40))
+    rows = frame(spark, "x double, text string", cases).repartition(1)
+    assert_rows(rows.select(display("x", "0")), [case[1:] for case in cases])
+
+
 @FEW_BATCHES
 @given(st.lists(st.tuples(NUMBERS, st.floats(-3e-6, 3e-6)), min_size=40, max_size=40))
 def test_closeness_agrees_with_python(spark, cases):
@@ -129,9 +150,36 @@ def test_blank_means_unicode_white_space_of_any_length(spark):
     assert_rows(rows.select("text", is_blank(F.col("text"))), cases)
 
 
-def test_moments_fall_back_to_doubles_where_38_digits_overflow(spark):
+def test_moments_hold_where_38_digits_overflow(spark):
     count, spread = 10**12, 10**9
     sums = frame(spark, "n bigint, squares decimal(38,0)", [(count, count * spread**2)])
     moments = Moments(sums.n, F.lit(0), sums.squares)
     outliers = [moments.is_outlier(F.lit(times * spread), 3) for times in (2, 4)]
     assert_rows(sums.select(moments.deviation, *outliers), [(float(spread), False, True)])
+
+
+@pytest.mark.parametrize("sample", [False, True])
+def test_outliers_are_decided_as_with_exact_fractions(spark, sample):
+    pick, cases = random.Random(5), []
+    groups = [{pick.randint(-9, 9): pick.randint(2, 4) for _ in range(3)} for _ in range(200)]
+    # One row more or less among so many moves the limit by less than a double can show.
+    groups += [
+        {middle - gap: 10**17 + below, middle: between, middle + gap: 10**17}
+        for middle, gap in [(0, 10**9), (-(10**10), 7), (10**10, 1000)]
+        for below in (-1, 0, 1)
+        for between in (0, 1, 2)
+    ]
+    for group in groups:
+        count, total, squares = (sum(n * x**power for x, n in group.items()) for power in range(3))
+        mean = Fraction(total, count)
+        variance = (squares - mean * total) / (count - sample)
+        edges = [round(mean + side * math.sqrt(variance)) for side in (-3, 3)]
+        for x in [2**62, *(edge + step for edge in edges for step in (-1, 0, 1))]:
+            is_outlier = (x - mean) ** 2 > 9 * variance
+            cases.append((count, total, squares, x, math.sqrt(variance), is_outlier))
+    sums = "n bigint, total decimal(38,0), squares decimal(38,0)"
+    rows = frame(spark, f"{sums}, x bigint, spread double, outlier boolean", cases).repartition(1)
+    moments = Moments(rows.n, rows.total, rows.squares, sample)
+    found = rows.select("spread", "outlier", moments.deviation, moments.is_outlier(rows.x, 3))
+    for spread, outlier, *computed in found.collect():
+        assert computed == [pytest.approx(spread, rel=1e-12), outlier]
