@@ -13,6 +13,9 @@ from the documents again, which is cheaper than storing the words of all.
 A line needs only one earlier match to go, so suspects are verified in rounds and retire at their
 first. They meet a small sample of the suspects, then larger ones, then all of them, and are held
 against their likeliest candidate, then the next few, until they match or have none left.
+
+Tables of line numbers are always joined by shuffle. Left to itself, Spark would size them by their
+files and broadcast them, though they take many times as much in the memory of its driver.
 """
 
 from fractions import Fraction
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.llm.documents import KEY_TYPE, WHITESPACE, document_key, similarity, whole_row
-from kpiloom.llm.slots import VALUE_BITS, may_be_among, slot_array, slot_bits, slot_of
+from kpiloom.llm.slots import VALUE_BITS, low_bits, may_be_among, slot_array, slot_bits, slot_of
 from kpiloom.llm.workspace import Workspace
 from kpiloom.operators.joins import JoinPlan, Salting, lookup_join
 
@@ -152,7 +155,8 @@ def _profiles(docs: DataFrame, threshold: Fraction) -> DataFrame:
     lines, bits = _first_occurrences(docs), slot_bits(docs.count())
 
     def token(word: Column) -> Column:
-        return F.coalesce(F.col("classes")[slot_of(word, bits)], F.lit(0)).bitwiseXOR(word)
+        mask = F.col("classes")[slot_of(word, bits)].cast("long")
+        return F.coalesce(F.shiftleft(mask, CLASS_SHIFT), F.lit(0)).bitwiseXOR(word)
 
     # A subquery may not be written in a lambda. Used once, this column is inlined and never copied.
     lines = lines.withColumn("classes", _rarity_classes(lines, bits).scalar())
@@ -168,11 +172,11 @@ def _profiles(docs: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarity_classes(lines: DataFrame, bits: int) -> DataFrame:
-    """For every hashed word counter, the mask that turns its words' top byte into their class."""
+    """For every hashed word counter, the byte that turns its words' top byte into their class."""
 
     def mask(entry: Column) -> Column:
         top_byte = F.shiftright(entry, VALUE_BITS + bits - 8)
-        return F.shiftleft(entry.bitwiseXOR(top_byte), CLASS_SHIFT)
+        return low_bits(entry.bitwiseXOR(top_byte), 8)
 
     words = lines.select(F.explode("words").alias("hash"))
     classes = slot_array(words, bits, F.expr("bigint(2 * log2(count(*)))"))
@@ -217,8 +221,10 @@ def _later_matches(
         found = _verified(pairs.where(F.col("rank") <= quota), words, threshold, longest > TILE)
         matches.append(work.save(found, f"matches-{step}"))
         if thinning == 1:
-            probes = probes.join(pairs.where(F.col("rank") > quota), "line", "semi")
-        probes = work.save(probes.join(matches[-1], "line", "anti"), f"open-{step}")
+            untried = pairs.where(F.col("rank") > quota)
+            probes = probes.join(untried.hint("shuffle_hash"), "line", "semi")
+        unmatched = probes.join(matches[-1].hint("shuffle_hash"), "line", "anti")
+        probes = work.save(unmatched, f"open-{step}")
         work.discard(f"pairs-{step}", f"open-{step - 1}")
         if not (still_open := probes.count()):
             return reduce(DataFrame.union, matches)
@@ -267,9 +273,10 @@ def _suspects(
         found.append(work.save(_screened(x, y, threshold), f"screened-{turn}"))
     lines = reduce(DataFrame.union, found).selectExpr("line", "false AS crowded")
     lines = lines.union(crowded.selectExpr("line", "true"))
+    flagged = lines.groupBy("line").agg(F.bool_or("crowded").alias("crowded"))
     suspects = (
         profiles.where(may_be_among("line", lines))
-        .join(lines.groupBy("line").agg(F.bool_or("crowded").alias("crowded")), "line")
+        .join(flagged.hint("shuffle_hash"), "line")
         .orderBy("origin.key.unnamed", "origin.key.id", "origin")
         .withColumn("line", F.monotonically_increasing_id())
     )
@@ -370,7 +377,7 @@ def _fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         _lines(holders)
         .where(may_be_among("origin", wanted.select("origin")))
         .dropDuplicates(["origin"])
-        .join(wanted, "origin")
+        .join(wanted.hint("merge"), "origin")
         .select("line", "origin", _words(F.col("raw")))
     )
 
@@ -384,11 +391,11 @@ def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction, salted: b
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = Salting.fit(pairs, "other", partitions).hot_keys if salted else ()
     words = words.where(may_be_among("line", pairs.select(F.explode(F.array("line", "other")))))
-    others = words.selectExpr("line AS other", "words AS theirs")
+    pairs, others = pairs.hint("merge"), words.selectExpr("line AS other", "words AS theirs")
     common = F.size(F.array_intersect("words", "theirs")).cast("long")
     return (
         lookup_join(pairs, others, ["other"], spread="line", plan=JoinPlan(False, tuple(hot)))
-        .join(words, "line")
+        .join(words.hint("merge"), "line")
         .where(common * (need + of) >= (F.size("words").cast("long") + F.size("theirs")) * need)
         .select("line", "origin")
         .distinct()

@@ -1,7 +1,9 @@
 """Arrays of hashed slots that every task receives, built and read with Spark expressions alone.
 
-An array takes 32 MB at most, however many keys it sums up. Keys that share a slot are not told
-apart, so an array may order rows or thin them before an exact join, but never decides a result.
+However many keys it sums up, an array takes 32 MB at most in the task that builds it, and 4 MB
+once its slot numbers are dropped. Only then may it go to Spark's driver, which holds several copies
+for each stage that reads it. Keys that share a slot are not told apart, so an array may order rows
+or thin them before an exact join, but never decides a result.
 """
 
 from functools import reduce
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 MIN_BITS, MAX_BITS = 12, 22
 VALUE_BITS = 32
+# A filter's slots take four bytes each, so it has a quarter as many as an array of single bytes.
+MAX_FILTER_BITS = 20
 
 
 def slot_bits(slots: int) -> int:
@@ -36,6 +40,12 @@ def slot_array(hashes: DataFrame, bits: int, value: Column) -> DataFrame:
     )
 
 
+def low_bits(value: Column, width: int) -> Column:
+    """The last 8 or 32 bits of a long, in the integer type of that width."""
+    signed = F.shiftright(F.shiftleft(value, 64 - width), 64 - width)
+    return signed.cast({8: "tinyint", 32: "int"}[width])
+
+
 def may_be_among(
     value: Column | str, keys: DataFrame, keys_per_slot: float = 4, bits_per_key: int = 1
 ) -> Column:
@@ -43,7 +53,7 @@ def may_be_among(
 
     def bit(hashed: Column, number: int) -> Column:
         place = F.shiftright(hashed, 8 * number).bitwiseAND(VALUE_BITS - 1).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        return F.call_function("shiftleft", F.lit(1), place)
 
     def mark(hashed: Column) -> Column:
         return reduce(lambda a, b: a.bitwiseOR(b), (bit(hashed, n) for n in range(bits_per_key)))
@@ -52,8 +62,10 @@ def may_be_among(
     if not count:
         # Spark ends a join with an empty side at once, and would leave the subquery's tasks behind.
         return F.lit(False)
-    bits = slot_bits(int(count / keys_per_slot))
+    bits = min(slot_bits(int(count / keys_per_slot)), MAX_FILTER_BITS)
     hashes = keys.select(F.xxhash64(keys[0]).alias("hash"))
-    marks = slot_array(hashes, bits, F.bit_or(mark(F.col("hash")))).scalar()
+    unsigned = F.bit_or(mark(F.col("hash"))).cast("long").bitwiseAND(2**VALUE_BITS - 1)
+    values = F.transform("entries", lambda entry: low_bits(entry, VALUE_BITS))
+    marks = slot_array(hashes, bits, unsigned).select(values).scalar()
     hashed = F.xxhash64(value)
     return F.bitwise_not(marks[slot_of(hashed, bits)]).bitwiseAND(mark(hashed)) == 0

@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def brute_force(rows, threshold):
@@ -106,6 +106,27 @@ def test_a_crowd_is_not_expanded_into_pairs_and_no_step_runs_python(spark, monke
     assert "classes" not in plans["profiles"], "the table of counts must not be copied into rows"
 
 
+def test_no_table_of_lines_is_broadcast_however_small_its_files(spark, monkeypatch):
+    save, plans = Workspace.save, []
+
+    def watched(work, rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return save(work, rows, name)
+
+    monkeypatch.setattr(Workspace, "save", watched)
+    rows = [(1, "a b c d\ne"), (2, "a b c d e\nf")]
+    assert_rows(similar_lines(documents(spark, rows)), brute_force(rows, 0.8))
+    assert "BroadcastExchange" not in "".join(plans)
+
+
+def test_a_word_counter_is_sent_as_the_one_byte_that_gives_its_class(spark):
+    lines = frame(spark, "words array<long>", [([-1, 1],)] * 3 + [([-1],)] * 12)
+    classes = line_dedup._rarity_classes(lines, bits=12)
+    (masks,) = classes.first()
+    assert classes.dtypes[0][1] == "array<tinyint>"
+    assert (len(masks), masks[0], masks[1], masks[-1] ^ -1) == (4096, 4, 0, 8)
+
+
 def test_four_times_the_templated_lines_store_at_most_six_times_the_pairs(spark, stored_rows):
     sizes, pairs = stored_rows("pairs"), []
     for lines in (4000, 16_000):

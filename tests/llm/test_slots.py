@@ -24,6 +24,14 @@ def test_a_filter_passes_all_its_keys_and_few_others(spark):
     assert len(found) < 3000
 
 
+def test_the_largest_filter_is_sent_in_four_megabytes(spark):
+    passed = spark.range(1000).where(may_be_among("id", spark.range(100), keys_per_slot=1e-9))
+    assert {row.id for row in passed.collect()} >= set(range(100))
+    plan = passed._jdf.queryExecution().optimizedPlan().subqueriesAll().head()
+    sent = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan)
+    assert sent.queryExecution().executedPlan().executeCollect()[0].getSizeInBytes() < 4.2 * 2**20
+
+
 def test_an_overfull_filter_still_passes_all_its_keys(spark, monkeypatch):
     monkeypatch.setattr(slots, "MAX_BITS", 2)
     assert spark.range(5000).where(may_be_among("id", spark.range(5000))).count() == 5000
