@@ -181,7 +181,7 @@ def fits_broadcast(table: DataFrame, fixed_size: bool = False) -> bool:
         return False
     if estimated_bytes(table) * ESTIMATE_MARGIN <= limit:
         return True
-    return (table.selectExpr(f"sum({_row_bytes(table.schema)})").first()[0] or 0) <= limit
+    return measured_bytes(table) <= limit
 
 
 def join_groups(
@@ -204,6 +204,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """About how much memory the rows take, found by reading them."""
+    return table.selectExpr(f"sum({_row_bytes(table.schema)})").first()[0] or 0
+
+
 def _salt_column(key: str) -> str:
     return f"_{key}_salt"
 

@@ -10,14 +10,17 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiloom.functions.literals import identifier, quoted
-from kpiloom.operators.joins import Salting, estimated_bytes, row_spread
+from kpiloom.operators.joins import Salting, estimated_bytes, measured_bytes, row_spread
 from kpiloom.storage.folders import Location, OwnFolder
 
 MANIFEST = "_buckets.json"
 BYTES_PER_BUCKET = 2**30
+# A bucket's rows take many times its files' size in memory, so a task sorts only this much of one.
+BYTES_PER_SORT = 2**27
 # Spark's own limit.
 MAX_BUCKETS = 100_000
 
@@ -63,18 +66,26 @@ class BucketedTable:
         return table
 
     def append(self, rows: DataFrame, batch: int, spread: str, order: str) -> None:
-        """Add a batch unless an earlier attempt did, with one file per bucket, sorted by ``order``.
+        """Add a batch unless an earlier attempt did, in files that are each sorted by ``order``.
 
-        ``spread`` is a column of many values, by which the rows of a hot key are salted.
+        A bucket gets one file, or several if its share is too much for one task to sort. ``spread``
+        is a column of many values, by which rows are dealt to these, and those of a hot key salted.
         """
         target = self.folder / f"batch={batch}"
         if target.exists():
             return
-        salted = self.salting.add_to(rows, row_spread(rows, spread))
-        dealt = salted.repartition(self.buckets, *self._keys).sortWithinPartitions(order)
+        files = max(math.ceil(measured_bytes(rows) / (self.buckets * BYTES_PER_SORT)), 1)
+        spread_rows = rows.withColumn("_spread", row_spread(rows, spread))
+        bucket = F.pmod(F.hash(*self._keys), self.buckets)
+        task = bucket * files + F.pmod(F.xxhash64("_spread"), files).cast("int")
+        dealt = (
+            self.salting.add_to(spread_rows, F.col("_spread"))
+            .repartitionById(self.buckets * files, task)
+            .drop("_spread")
+        )
         draft = OwnFolder(self.folder, "_draft")
         draft.make_folder()
-        with self._in_catalog(draft.path, salted.schema, order) as name:
+        with self._in_catalog(draft.path, dealt.schema, order) as name:
             dealt.write.insertInto(name)
         draft.move_to(target)
 
