@@ -1,16 +1,20 @@
 """Rows that arrive more than once, as copies or as corrected versions."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiloom.operators.joins import Salting, measured_bytes
 from kpiloom.operators.rankings import top_rows
 from kpiloom.storage.folders import checkpoint
 from kpiloom.storage.id_ranges import IdRangeTable
 
 # Is handed rows before a load is committed, and again if the load has to be repeated.
 Consumer = Callable[[DataFrame], None]
+# A task merges about this much, by size in memory, which it can sort without spilling.
+BYTES_PER_MERGE = 2**27
 
 
 def latest_versions(
@@ -41,12 +45,16 @@ def upsert(
 ) -> None:
     """Insert a load's new ids into a table, and replace the rows it has a later version of.
 
-    The outcome depends neither on the order of loads nor on how often each is applied.
+    The outcome depends neither on the order of loads nor on how often each is applied. Rows are
+    shuffled and sorted once: the task that picks an id's version also writes it.
     """
-    if load_id is None or not current.has_applied(load_id):
-        candidates = current.rows_near(load).unionByName(load)
-        merged = latest_versions(candidates, [current.id_column], version)
-        current.replace_near(load, merged, load_id)
+    if load_id is not None and current.has_applied(load_id):
+        return
+    key, stored = current.id_column, current.rows_near(load)
+    tasks = max(math.ceil(measured_bytes(stored.unionByName(load)) / BYTES_PER_MERGE), 1)
+    candidates = stored.unionByName(_without_floods(load, key, version, tasks))
+    merged = latest_versions(current.deal(load, candidates, tasks), ["bucket", key], version)
+    current.replace_dealt(merged, load_id)
 
 
 def upsert_with_changes(
@@ -87,3 +95,12 @@ def admit_once(
     fresh = checkpoint(latest_versions(load, keys, version).join(known, keys, "left_anti"))
     consume(fresh.select(*load.columns))
     seen.replace_near(load, known.unionByName(fresh.select(*keys)), load_id)
+
+
+def _without_floods(load: DataFrame, key: str, version: str, tasks: int) -> DataFrame:
+    """A load with only the latest version of any id that has enough rows to crowd a task."""
+    hot = Salting.fit(load, key, tasks).hot_keys if tasks > 1 else []
+    if not hot:
+        return load
+    is_hot = F.xxhash64(key).isin(hot)
+    return load.where(~is_hot).unionByName(latest_versions(load.where(is_hot), [key], version))

@@ -41,6 +41,18 @@ class IdRangeTable(SnapshotTable):
         bucket = self._bucket(load)
         self.replace_buckets(rows, bucket, load_id, range_bits=self._range_bits)
 
+    def deal(self, load: DataFrame, rows: DataFrame, tasks: int) -> DataFrame:
+        """Rows with their ``bucket``, shuffled into even runs of ids, one for each task.
+
+        Grouping them by bucket and id takes no further shuffle, and nor does ``replace_dealt``.
+        """
+        placed = rows.withColumn("bucket", self._bucket(load))
+        return placed.repartitionByRange(tasks, "bucket", self.id_column)
+
+    def replace_dealt(self, dealt: DataFrame, load_id: int | None = None) -> None:
+        """``replace_near`` for rows that still lie where ``deal`` put them."""
+        self._write_buckets(dealt, dealt.drop("bucket"), load_id, range_bits=self._range_bits)
+
     def _bucket(self, load: DataFrame) -> Column:
         ids = F.col(self.id_column).cast("bigint")
         if self._range_bits is None:

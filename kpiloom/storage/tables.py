@@ -125,9 +125,20 @@ class SnapshotTable:
 
         Rebalancing gives a bucket as many files as its size calls for, not one for every task.
         """
-        snapshot = OwnFolder(self._root, "snapshot")
         balanced = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        balanced.write.parquet(snapshot.path, partitionBy="bucket")
+        self._write_buckets(balanced, rows, load_id, emptied, **properties)
+
+    def _write_buckets(
+        self,
+        dealt: DataFrame,
+        rows: DataFrame,
+        load_id: int | None,
+        emptied: Collection[int] = (),
+        **properties: int,
+    ) -> None:
+        """``dealt`` is ``rows`` with their ``bucket``, in the tasks that are to write them."""
+        snapshot = OwnFolder(self._root, "snapshot")
+        dealt.write.parquet(snapshot.path, partitionBy="bucket")
         rewritten = {name: f"{snapshot.name}/{name}" for name in snapshot.names()}
         gone = {f"bucket={number}" for number in emptied}
         kept = {name: folder for name, folder in self._commit.folders.items() if name not in gone}

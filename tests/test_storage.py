@@ -4,8 +4,10 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kpiloom.model import TELECOM
@@ -160,6 +162,35 @@ def test_files_per_bucket_do_not_grow_with_shuffle_partitions(spark, configure,
     assert len(versions.read().inputFiles()) == 4
 
 
+def test_a_load_is_shuffled_and_sorted_once_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(writer, path, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr("kpiloom.operators.versions.BYTES_PER_MERGE", 2**17, raising=False)
+    versions = IdRangeTable(spark, str(tmp_path), "incident_id")
+    for step in (1, 2):
+        load = spark.range(0, 40_000, step).selectExpr("id AS incident_id", f"{step} AS loaded_at")
+        upsert(versions, load)
+    assert [(plan.count("Exchange "), plan.count("Sort ")) for plan in plans] == [(1, 1)] * 2
+    files = versions.read().groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] < 10_000
+    assert_rows(versions.read(), [(number, 2 - number % 2) for number in range(40_000)])
+
+
+def test_a_flood_of_one_id_is_thinned_before_it_reaches_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kpiloom.operators.versions.BYTES_PER_MERGE", 2**17)
+    load = spark.range(40_000).selectExpr("least(id, 2) AS incident_id", "id AS loaded_at")
+    versions = IdRangeTable(spark, str(tmp_path), "incident_id")
+    with patch.object(versions, "deal", wraps=versions.deal) as deal:
+        upsert(versions, load)
+    assert deal.call_args.args[1].count() == 3
+    assert_rows(versions.read(), [(0, 0), (1, 1), (2, 39_999)])
+
+
 def test_only_folders_that_have_fallen_out_of_use_are_listed_as_superseded(spark, tmp_path):
     for ids in (2, 1):
         SnapshotTable(spark, str(tmp_path)).replace_buckets(spark.range(ids), F.col("id"))
