@@ -21,18 +21,22 @@ files and broadcast them, though they take many times as much in the memory of i
 from fractions import Fraction
 from functools import reduce
 from itertools import count
+from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.llm.documents import KEY_TYPE, WHITESPACE, document_key, similarity, whole_row
 from kpiloom.llm.slots import VALUE_BITS, low_bits, may_be_among, slot_array, slot_bits, slot_of
-from kpiloom.llm.workspace import Workspace
+from kpiloom.llm.workspace import HASH_OPTIONS, Workspace
 from kpiloom.operators.joins import JoinPlan, Salting, lookup_join
 
 ORIGIN_TYPE = f"struct<key: {KEY_TYPE}, number: int>"
 # A token is a word's rarity class, twice the binary logarithm of its count, above its hash.
 CLASS_SHIFT = 56
+# A task sends a row for every word counter that it touched, so it counts several partitions first.
+PARTITIONS_PER_COUNT = 4
 # A token's list is long from about this many lines, judged by one line in so many.
 LONG_LIST, LIST_SAMPLE = 256, 16
 # A task joins a token's lists in tiles of about this many lines from either side.
@@ -80,19 +84,10 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, min_share: float
 
 
 def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
-    work = Workspace(docs.sparkSession, "line-dedup")
+    work = Workspace(docs.sparkSession, "line-dedup", HASH_OPTIONS)
     ratio = similarity(threshold)
     profiles = work.save(_profiles(docs, ratio), "profiles")
-    matches = _later_matches(work, docs, profiles, ratio)
-    gone = matches.selectExpr("origin.key", "origin.number AS gone")
-    kept = (
-        profiles.select("origin.*")
-        .unionByName(gone, allowMissingColumns=True)
-        .repartition("key")
-        .groupBy("key")
-        .agg(F.array_except(F.collect_list("number"), F.collect_list("gone")).alias("kept"))
-        .where(F.size("kept") > 0)
-    )
+    kept = _kept_numbers(profiles, _later_matches(work, docs, profiles, ratio))
     parts = F.col("parts")
     numbers = F.transform(parts, lambda _, number: number)
     blank = F.filter(numbers, lambda number: _is_blank(parts[number]))
@@ -112,6 +107,29 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _kept_numbers(lines: DataFrame, gone: DataFrame) -> DataFrame:
+    """The numbers of a document's lines that are not gone as ``kept``, if it has any.
+
+    Collecting lists sorts every row, so the lines are first folded into one bitmap for every 64.
+    They are grouped by the fields of their key, which Spark sorts much faster than a struct.
+    """
+    key, origin = ["id", "version", "unnamed"], ["origin.key.*", "origin.number"]
+    bit = "shiftleft(1L, number % 64)"
+    spanned = F.expr("sequence(start, start + length(bin(bitmap)) - 1)")
+    numbers = F.filter(spanned, lambda number: F.getbit("bitmap", number % 64) == 1)
+    return (
+        lines.selectExpr(*origin, "false AS goes")
+        .union(gone.selectExpr(*origin, "true"))
+        .repartition(*key)
+        .groupBy(*key, F.expr("number - number % 64").alias("start"))
+        .agg(F.expr(f"bit_or({bit}) & ~bit_or(if(goes, {bit}, 0))").alias("bitmap"))
+        .where("bitmap != 0")
+        .groupBy(*key)
+        .agg(F.flatten(F.collect_list(numbers)).alias("kept"))
+        .select(F.struct("unnamed", "id", "version").cast(KEY_TYPE).alias("key"), "kept")
+    )
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """The ``raw`` text of every line that has a word, and its ``origin``."""
     return (
@@ -124,10 +142,14 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _words(raw: Column) -> Column:
     """The hashes of a line's distinct words."""
-    # Splitting on a single space is several times faster than on a pattern.
-    has_other_gaps = raw.rlike(r"[\t\x0B\f\r]")
-    words = F.when(has_other_gaps, F.split(raw, r"\s")).otherwise(F.split(raw, " "))
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
+
+    def hashed(gap: str) -> Column:
+        return F.transform(F.split(raw, gap), lambda word: F.xxhash64(word))
+
+    # Splitting on a single space is several times faster than on a pattern, and bytes are searched
+    # faster than text. The search stays outside the transforms, for which Spark generates no code.
+    found = (raw.cast("binary").contains(F.lit(bytes([gap]))) for gap in b"\t\x0b\f\r")
+    hashes = F.when(reduce(or_, found), hashed(r"\s")).otherwise(hashed(" "))
     return F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("words")
 
 
@@ -178,7 +200,10 @@ def _rarity_classes(lines: DataFrame, bits: int) -> DataFrame:
         top_byte = F.shiftright(entry, VALUE_BITS + bits - 8)
         return low_bits(entry.bitwiseXOR(top_byte), 8)
 
-    words = lines.select(F.explode("words").alias("hash"))
+    spark = lines.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(ceil(partitions / PARTITIONS_PER_COUNT), spark.sparkContext.defaultParallelism)
+    words = lines.coalesce(tasks).select(F.explode("words").alias("hash"))
     classes = slot_array(words, bits, F.expr("bigint(2 * log2(count(*)))"))
     return classes.select(F.transform("entries", mask))
 
@@ -258,21 +283,13 @@ def _suspects(
 ) -> DataFrame:
     """The lines that are ``crowded`` by a long token, or have a candidate on the other lists.
 
-    Those lists are joined in two passes, for shorter and for longer lines, to halve their files.
     Suspects are numbered afresh, so that an earlier one has a smaller ``line``.
     """
     is_long = may_be_among("token", long_tokens, keys_per_slot=0.25, bits_per_key=3)
-    entries, size = _entries(profiles), F.col("size")
-    crowded, found = work.save(entries.where(is_long).select("line").distinct(), "crowded"), []
-    middle = int(profiles.agg(F.percentile("size", 0.5, size)).first()[0] or 0)
-    need, of = threshold.as_integer_ratio()
-    passes = [(size * need <= middle * of, size <= middle), (size > middle, size > middle)]
-    for turn, (probes, is_listed) in enumerate(passes):
-        x = entries.where(probes & ~is_long)
-        y = entries.where(is_listed & _is_indexed(threshold) & ~is_long)
-        found.append(work.save(_screened(x, y, threshold), f"screened-{turn}"))
-    lines = reduce(DataFrame.union, found).selectExpr("line", "false AS crowded")
-    lines = lines.union(crowded.selectExpr("line", "true"))
+    crowded = work.save(_entries(profiles).where(is_long).select("line").distinct(), "crowded")
+    entries = _banded_entries(profiles, threshold).where(~is_long)
+    found = work.save(_screened(entries, threshold), "screened")
+    lines = found.selectExpr("line", "false AS crowded").union(crowded.selectExpr("line", "true"))
     flagged = lines.groupBy("line").agg(F.bool_or("crowded").alias("crowded"))
     suspects = (
         profiles.where(may_be_among("line", lines))
@@ -283,13 +300,36 @@ def _suspects(
     return work.save(suspects, "suspects")
 
 
-def _screened(x: DataFrame, y: DataFrame, threshold: Fraction) -> DataFrame:
-    """Both lines of every pair in which ``x`` shares enough tokens with a ``y`` no longer."""
+def _banded_entries(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each entry on its token's ``list`` for every band in which it may match a line no longer.
+
+    Band ``b`` has the sizes from ``2**b`` to just below twice that, and is a list's last five bits.
+    """
+    need, of = threshold.as_integer_ratio()
+    size = F.col("size")
+    shortest = F.call_function("div", size * need + of - 1, F.lit(of))
+    bands = F.sequence(*(F.length(F.bin(end)) - 1 for end in (shortest, size)))
+    reach = size - F.col("place") + _extra(size)
+    return (
+        _entries(profiles.withColumn("band", F.explode(bands)))
+        .where(reach * (of + need) >= F.expr("size + shiftleft(1L, band)") * need)
+        .withColumn("list", F.expr("token & ~31 | band"))
+    )
+
+
+def _screened(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Both lines of every pair in which ``x`` shares enough tokens with a ``y`` no longer.
+
+    All entries probe, and the indexed ones are listed in their own band. Both read one shuffle.
+    """
     is_shorter = F.expr("y.size < x.size OR y.size = x.size AND y.line < x.line")
-    x, y = (side.select("token", *FILTERED_ON) for side in (x, y))
+    is_listed = _is_indexed(threshold) & F.expr("shiftright(size, int(list & 31)) = 1")
+    x = entries.select("list", *FILTERED_ON).repartition("list")
+    # A plain filter would be pushed beneath the shuffle, which would then be written twice.
+    y = x.select("*", F.explode(F.when(is_listed, F.array(F.lit(True)))))
     return (
         x.alias("x")
-        .join(y.alias("y").hint("merge"), "token")
+        .join(y.alias("y").hint("merge"), "list")
         .where(is_shorter & _may_match(threshold))
         .groupBy(F.col("x.line").alias("one"), F.col("y.line").alias("other"), _pair_extra())
         .count()

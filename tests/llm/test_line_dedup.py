@@ -6,6 +6,7 @@ from array import array
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from kpiloom.llm import jobs, line_dedup
@@ -119,6 +120,50 @@ def test_no_table_of_lines_is_broadcast_however_small_its_files(spark, monkeypat
     assert "BroadcastExchange" not in "".join(plans)
 
 
+def test_prefixes_are_screened_from_one_shuffle_and_stored_without_dictionaries(
+    spark, monkeypatch, configure
+):
+    save, plans, encodings = Workspace.save, [], set()
+
+    def watched(work, rows, name):
+        if name.startswith("screened"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        saved = save(work, rows, name)
+        for path in saved.inputFiles():
+            for group in pq.read_metadata(path).to_dict()["row_groups"]:
+                encodings.update(*(column["encodings"] for column in group["columns"]))
+        return saved
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(Workspace, "save", watched)
+    rows = [(1, "a b c d\ne"), (2, "a b c d e\nf")]
+    assert_rows(similar_lines(documents(spark, rows)), brute_force(rows, 0.8))
+    assert "".join(plans).count("posexplode(prefix") == 1
+    assert "PLAIN" in encodings
+    assert not [encoding for encoding in encodings if "DICTIONARY" in encoding]
+
+
+@pytest.mark.parametrize("percent", [80, 10, 100])
+def test_a_line_meets_its_shortest_match_across_bands_of_sizes(spark, percent):
+    rows = []
+    for size in [*range(1, 42), 63, 64, 65, 78, 79, 80, 127, 128, 129, 158, 159, 160, 256, 640]:
+        for spare, step in [(0, 1), (0, -1), (1, 1), (1, -1)]:
+            words = [f"{len(rows)}-{number}" for number in range(size)]
+            fewest = words[size * (100 - percent) // 100 + spare :]
+            rows.append((len(rows), "\n".join([" ".join(words), "\t".join(fewest)][::step])))
+    expected = [found for row in rows for found in brute_force([row], percent / 100)]
+    assert 2 * sum(len(removed) for *_, removed in expected) == len(rows)
+    assert_rows(similar_lines(documents(spark, rows), percent / 100), expected)
+
+
+def test_lines_keep_their_numbers_far_into_a_document(spark):
+    lines = [f"a{number} b{number}" for number in range(330)]
+    for number in (1, 62, 64, 127, *range(192, 256), 329):
+        lines[number] = "b0" + " \t\x0b\f\r"[number % 5] * number + "a0"
+    rows = [(1, "\n".join(lines)), (2, "\n" * 63 + "alone")]
+    assert_rows(similar_lines(documents(spark, rows)), brute_force(rows, 0.8))
+
+
 def test_a_word_counter_is_sent_as_the_one_byte_that_gives_its_class(spark):
     lines = frame(spark, "words array<long>", [([-1, 1],)] * 3 + [([-1],)] * 12)
     classes = line_dedup._rarity_classes(lines, bits=12)
