@@ -5,12 +5,14 @@ from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from kpiloom.sources.database import Database, is_database_url
-from kpiloom.sources.footers import FileKind, table_kinds
+from kpiloom.sources.footers import FileKind, literal_path, table_kinds
 from kpiloom.sources.schemas import SCHEMAS
 from kpiloom.storage.folders import Location
 
@@ -107,14 +109,15 @@ def missing_columns(spark: SparkSession, data_dir: str, table: str) -> dict[str,
     """For each declared column that some file lacks, a stand-in that raises and names the file.
 
     Spark would read nulls there, and a missing breach flag would pass for no breaches. A job that
-    does not use the column is not affected.
+    does not use the column is not affected. In such a table, a column whose type Spark refuses gets
+    the same stand-in, or else the first task to fail would decide which fault is reported.
     """
-    faults = _faults(table, table_kinds(spark, table_path(data_dir, table)))
-    return {
-        fault.column: F.raise_error(f"In table {table}, {fault}").cast(fault.declared)
-        for fault in faults
-        if fault.stored is None
-    }
+    faults = list(_faults(table, table_kinds(spark, table_path(data_dir, table))))
+    if all(fault.stored for fault in faults):
+        return {}
+    faults = [fault for fault in faults if fault.stored is None or _is_refused(spark, fault)]
+    error = F.raise_error(f"In table {table}, {'; '.join(map(str, faults))}")
+    return {fault.column: error.cast(fault.declared) for fault in faults}
 
 
 def with_declared_columns(rows: DataFrame, table: str, missing: dict[str, Column]) -> DataFrame:
@@ -131,3 +134,13 @@ def _faults(table: str, kinds: list[FileKind]) -> Iterator[Fault]:
             declared, stored = column.dataType.simpleString(), types.get(column.name)
             if stored != declared and f"/{column.name}=" not in folders:
                 yield Fault(column.name, declared, stored, kind)
+
+
+def _is_refused(spark: SparkSession, fault: Fault) -> bool:
+    """Whether Spark refuses to read a stored type as the declared one, rather than widening it."""
+    reader = spark.read.schema(f"{fault.column} {fault.declared}")
+    try:
+        reader.parquet(literal_path(fault.kind.example)).first()
+    except (Py4JJavaError, PySparkException) as error:
+        return "PARQUET_COLUMN_DATA_TYPE_MISMATCH" in str(error)
+    return False

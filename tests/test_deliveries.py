@@ -71,6 +71,20 @@ def test_a_file_without_the_breach_flag_is_reported_and_not_counted(
     assert incident_locations(spark, data_dir).count() == sound_files + 1
 
 
+def test_a_column_of_the_wrong_type_does_not_hide_a_missing_one(spark, tmp_path):
+    faulty = as_text(incidents("Yes").drop("sla_breach"), "dispatch_cost")
+    faulty = faulty.drop("incident_id").append_column("incident_id", pa.array([7], pa.int32()))
+    deliver(tmp_path / "fact_incident.parquet", {"z [1].parquet": faulty})
+    stored = read_table(spark, str(tmp_path), "fact_incident")
+
+    for columns in (["sla_breach", "dispatch_cost"], ["dispatch_cost", "sla_breach"]):
+        with pytest.raises(SparkRuntimeException) as failure:
+            stored.select(columns).collect()
+        failure.match(r"sla_breach should be string but is missing in \S*/z \[1\].parquet")
+        failure.match(r"dispatch_cost should be decimal\(12,2\) but is string")
+    assert_rows(stored.select("incident_id"), [(7,)])
+
+
 def test_a_column_that_names_the_folders_is_not_missing(spark, tmp_path):
     deliver(tmp_path / "fact_incident.parquet", {"severity=S1/a": incidents("No").drop("severity")})
     check_schema(spark, str(tmp_path), "fact_incident")
