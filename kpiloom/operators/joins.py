@@ -209,6 +209,11 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({_row_bytes(table.schema)})").first()[0] or 0
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """Each row's part of ``measured_bytes``, for a job that reads the rows anyway."""
+    return F.expr(_row_bytes(table.schema))
+
+
 def _salt_column(key: str) -> str:
     return f"_{key}_salt"
 

@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.operators.joins import Salting, measured_bytes
+from kpiloom.operators.joins import SMALLEST_HOT_SHARE, Salting, measured_bytes
 from kpiloom.operators.rankings import top_rows
 from kpiloom.storage.folders import checkpoint
-from kpiloom.storage.id_ranges import IdRangeTable
+from kpiloom.storage.id_ranges import IdRangeTable, LoadProfile
 
 # Is handed rows before a load is committed, and again if the load has to be repeated.
 Consumer = Callable[[DataFrame], None]
@@ -50,9 +50,10 @@ def upsert(
     """
     if load_id is not None and current.has_applied(load_id):
         return
-    key, stored = current.id_column, current.rows_near(load)
-    tasks = max(math.ceil(measured_bytes(stored.unionByName(load)) / BYTES_PER_MERGE), 1)
-    candidates = stored.unionByName(_without_floods(load, key, version, tasks))
+    key, profile = current.id_column, current.profile(load)
+    stored = current.rows_near(load, profile.buckets)
+    tasks = max(math.ceil((measured_bytes(stored) + profile.size) / BYTES_PER_MERGE), 1)
+    candidates = stored.unionByName(_without_floods(load, profile, key, version, tasks))
     merged = latest_versions(current.deal(load, candidates, tasks), ["bucket", key], version)
     current.replace_dealt(merged, load_id)
 
@@ -97,9 +98,15 @@ def admit_once(
     seen.replace_near(load, known.unionByName(fresh.select(*keys)), load_id)
 
 
-def _without_floods(load: DataFrame, key: str, version: str, tasks: int) -> DataFrame:
-    """A load with only the latest version of any id that has enough rows to crowd a task."""
-    hot = Salting.fit(load, key, tasks).hot_keys if tasks > 1 else []
+def _without_floods(
+    load: DataFrame, profile: LoadProfile, key: str, version: str, tasks: int
+) -> DataFrame:
+    """A load with only the latest version of any id that has enough rows to crowd a task.
+
+    Such ids are sought only in crowded slots, so a load that has none is not read for them.
+    """
+    suspects = load.where(profile.may_hold(max(SMALLEST_HOT_SHARE, 0.5 / tasks)))
+    hot = Salting.fit(suspects, key, tasks).hot_keys if tasks > 1 else []
     if not hot:
         return load
     is_hot = F.xxhash64(key).isin(hot)

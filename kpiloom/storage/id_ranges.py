@@ -1,8 +1,12 @@
 """A stored table of which a load has to read and rewrite only a small part."""
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiloom.operators.joins import row_bytes
 from kpiloom.storage.tables import SnapshotTable
 
 # Unless told otherwise, the first load is cut into 2**6 ranges of ids, or into as many more as it
@@ -12,6 +16,24 @@ FIRST_LOAD_RANGE_BITS = 6
 RANGE_ROW_BITS = 22
 SMALLEST_RANGE_BITS = 16
 MAX_BUCKETS = 2**16
+# Ids are counted in this many slots of a hash, so that an ordinary slot has half the rows of the
+# smallest hot key, however large the load.
+ID_SLOTS = 2**11
+
+
+@dataclass(frozen=True)
+class LoadProfile:
+    """A load's ``size`` in memory, the stored ``buckets`` to read for it, and its rows by slot."""
+
+    size: int
+    buckets: list[int]
+    slot: Column
+    slot_rows: dict[int, int]
+
+    def may_hold(self, share: float) -> Column:
+        """True for every id that has this share of the rows, and for the others in its slot."""
+        least = share * sum(self.slot_rows.values())
+        return self.slot.isin([slot for slot, rows in self.slot_rows.items() if rows >= least])
 
 
 class IdRangeTable(SnapshotTable):
@@ -29,12 +51,46 @@ class IdRangeTable(SnapshotTable):
         self.id_column = id_column
         self._range_bits = self.properties.get("range_bits", range_bits)
 
-    def rows_near(self, load: DataFrame) -> DataFrame:
-        """The stored rows of every range that the load has an id in."""
+    def profile(self, load: DataFrame) -> LoadProfile:
+        """All that a merge has to know beforehand, from one read. A first load fixes the ranges."""
+        ids = F.col(self.id_column).cast("bigint")
+        bucket = F.lit(None) if self._range_bits is None else self._bucket(load)
+        slot = F.pmod(F.xxhash64(ids), ID_SLOTS)
+        groups = (
+            load.select(ids, row_bytes(load), bucket, slot)
+            .toDF("id", "size", "bucket", "slot")
+            .groupingSets([["bucket"], ["slot"]], "bucket", "slot")
+            .agg(
+                F.expr("count(*) AS rows"),
+                F.expr("sum(size) AS size"),
+                F.expr("min(id) AS lowest"),
+                F.expr("max(id) AS highest"),
+                F.expr("count(id) AS ids"),
+            )
+            .collect()
+        )
+        buckets = [group for group in groups if group.slot is None]
+        if self._range_bits is None:
+            # Without ranges there is one bucket, or none if the load is empty.
+            fitted = (_fitting_bits(whole.lowest, whole.highest, whole.ids) for whole in buckets)
+            self._range_bits = next(fitted, SMALLEST_RANGE_BITS)
+        return LoadProfile(
+            size=sum(group.size for group in buckets),
+            buckets=[group.bucket for group in buckets if group.bucket is not None],
+            slot=slot,
+            slot_rows={group.slot: group.rows for group in groups if group.slot is not None},
+        )
+
+    def rows_near(self, load: DataFrame, buckets: Collection[int] | None = None) -> DataFrame:
+        """The stored rows of every range that the load has an id in.
+
+        The load is read to find them, unless ``buckets`` has them from its ``profile``.
+        """
         if not self.exists():
             return self._spark.read.schema(load.schema).parquet()
-        touched = load.select(self._bucket(load)).distinct().collect()
-        return self.read([bucket for (bucket,) in touched])
+        if buckets is None:
+            buckets = [bucket for (bucket,) in load.select(self._bucket(load)).distinct().collect()]
+        return self.read(buckets)
 
     def replace_near(self, load: DataFrame, rows: DataFrame, load_id: int | None = None) -> None:
         """Put ``rows`` in the place of ``rows_near(load)``."""
@@ -57,7 +113,11 @@ class IdRangeTable(SnapshotTable):
         ids = F.col(self.id_column).cast("bigint")
         if self._range_bits is None:
             lowest, highest, rows = load.agg(F.min(ids), F.max(ids), F.count(ids)).first()
-            span = 0 if lowest is None else highest - lowest
-            cuts = max(FIRST_LOAD_RANGE_BITS, rows.bit_length() - RANGE_ROW_BITS)
-            self._range_bits = max(SMALLEST_RANGE_BITS, span.bit_length() - cuts)
+            self._range_bits = _fitting_bits(lowest, highest, rows)
         return F.pmod(F.shiftright(ids, self._range_bits), MAX_BUCKETS)
+
+
+def _fitting_bits(lowest: int | None, highest: int | None, rows: int) -> int:
+    span = 0 if lowest is None else highest - lowest
+    cuts = max(FIRST_LOAD_RANGE_BITS, rows.bit_length() - RANGE_ROW_BITS)
+    return max(SMALLEST_RANGE_BITS, span.bit_length() - cuts)

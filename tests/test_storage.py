@@ -191,6 +191,38 @@ def test_a_flood_of_one_id_is_thinned_before_it_reaches_one_task(spark, tmp_path
     assert_rows(versions.read(), [(0, 0), (1, 1), (2, 39_999)])
 
 
+@pytest.mark.parametrize(("bytes_per_merge", "reads"), [(2**27, 2), (2**17, 3)])
+def test_a_load_is_read_once_to_plan_its_merge(
+    spark, tmp_path, monkeypatch, bytes_per_merge, reads
+):
+    """One more read shuffles it, and one finds the runs of ids if there are several tasks."""
+    monkeypatch.setattr("kpiloom.operators.versions.BYTES_PER_MERGE", bytes_per_merge)
+    versions, seen = IdRangeTable(spark, str(tmp_path), "incident_id"), []
+    for step in (1, 2):
+        counter = spark.sparkContext.accumulator(0)
+        rows = spark.sparkContext.parallelize([(number, step) for number in range(20_000)], 4)
+        counted = rows.map(lambda row, counter=counter: counter.add(1) or row)
+        upsert(versions, spark.createDataFrame(counted, "incident_id bigint, loaded_at int"))
+        seen.append(counter.value)
+    assert seen == [reads * 20_000] * 2
+    assert_rows(versions.read(), [(number, 2) for number in range(20_000)])
+
+
+@pytest.mark.parametrize(
+    ("first_ids", "range_bits"), [([], 16), ([None], 16), ([None, -(2**40), 5, 5, 2**40], 36)]
+)
+def test_empty_loads_and_null_or_repeated_ids_are_merged(spark, tmp_path, first_ids, range_bits):
+    monday, tuesday = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    versions = IdRangeTable(spark, str(tmp_path), "incident_id")
+    upsert(versions, frame(spark, VERSIONS, [(key, monday, "old") for key in first_ids]))
+    assert versions.properties == {"range_bits": range_bits}
+    later = [(None, tuesday, None), (5, tuesday, None), (6, None, "undated")]
+    for load in ([], [*later, *later, (5, None, "undated")]):
+        upsert(versions, frame(spark, VERSIONS, load))
+    untouched = [(key, monday, "old") for key in first_ids if key not in (None, 5)]
+    assert_rows(versions.read(), untouched + later)
+
+
 def test_only_folders_that_have_fallen_out_of_use_are_listed_as_superseded(spark, tmp_path):
     for ids in (2, 1):
         SnapshotTable(spark, str(tmp_path)).replace_buckets(spark.range(ids), F.col("id"))
