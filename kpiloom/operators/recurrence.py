repeat_fault_audit: shuffle ordinary fault histories only once

Symptom: After picking latest versions, every incident was shuffled twice more, into ordered blocks and then into the window, although only a very large site and fault group needs blocks.
Evidence: On 2.0 million fact rows (0.07 GB) the job wrote 128 MB of shuffle and read 169: 41 to pick versions, read again to sample the block cuts, 29 into blocks, and 59 into the window, which carried the date and id twice.
Fix: The look-back counts rows by a hash of their group and cuts only crowded groups into blocks. All others go straight into one window, with the date and id once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 416 -> 323 s, shuffle 1.33 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 1154 -> 746 s, shuffle 8.06 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 364 -> 296 s, shuffle 1.30 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kpiloom.operators.joins import lookup_join
 from kpiloom.operators.running import BLOCK, ordered_blocks
 from kpiloom.storage.folders import checkpoint
 
+# With this many, a slot of ordinary groups is far from filling half a partition.
+SLOTS_PER_PARTITION = 8
+
 
 def look_back(
     events: DataFrame, by: Sequence[str], date_column: str, id_column: str, days: int
@@ -18,22 +21,55 @@ def look_back(
     Adds ``previous_id``, ``days_since`` it, and ``recent_count``: the earlier events dated at most
     ``days`` before. None of the named columns may be null.
 
-    Events are cut into ordered blocks of bounded size and look back within their own. Only a group
-    that opens a block can have begun in an earlier one, so what is carried across is small.
+    An ordinary group is shuffled once, whole. Groups that would crowd a task are cut into ordered
+    blocks of bounded size, and look back within their own. Only a group that opens a block can have
+    begun in an earlier one, so what is carried across is small.
     """
-    blocks = ordered_blocks(events, [*by, date_column, id_column]).withColumns(
-        {"_day": F.unix_date(date_column), "_id": F.col(id_column)}
-    )
+    # The day and id go by the windows' names throughout, so that no shuffle carries them twice.
+    others = [name for name in events.columns if name not in (date_column, id_column)]
+    day, event_id = F.unix_date(date_column).alias("_day"), F.col(id_column).alias("_id")
+    rows = checkpoint(events.select(*others, day, event_id))
+    is_crowded = _in_crowded_slot(rows, by)
+    whole = _look_within(rows.where(~is_crowded), by, days)
+
+    blocks = ordered_blocks(rows.where(is_crowded), [*by, "_day", "_id"])
     carried = checkpoint(_carried_in(blocks, by, days))
-    in_order = Window.partitionBy(*by, BLOCK).orderBy("_day", "_id")
-    previous = F.coalesce(F.lag(F.struct("_day", "_id")).over(in_order), "_previous")
-    too_old = F.count("*").over(_older_than(days, [*by, BLOCK]))
-    recent = F.row_number().over(in_order) - 1 - too_old + F.zeroifnull("_recent")
-    return lookup_join(blocks, carried, [*by, "_day", BLOCK], "left", spread="_id").select(
-        *events.columns,
-        previous["_id"].alias("previous_id"),
-        (F.col("_day") - previous["_day"]).alias("days_since"),
-        recent.alias("recent_count"),
+    joined = lookup_join(blocks, carried, [*by, "_day", BLOCK], "left", spread="_id")
+    continued = _look_within(joined, [*by, BLOCK], days).withColumns(
+        {
+            "previous_id": F.coalesce("previous_id", "_previous._id"),
+            "days_since": F.coalesce("days_since", F.col("_day") - F.col("_previous._day")),
+            "recent_count": F.col("recent_count") + F.zeroifnull("_recent"),
+        }
+    )
+    return (
+        whole.unionByName(continued.select(whole.columns))
+        .withColumns({date_column: F.date_from_unix_date("_day"), id_column: F.col("_id")})
+        .select(*events.columns, "previous_id", "days_since", "recent_count")
+    )
+
+
+def _in_crowded_slot(rows: DataFrame, by: Sequence[str]) -> Column:
+    """True for every group that would fill half a shuffle partition, and the others in its slot.
+
+    Rows are counted by a hash of their group, since there can be almost as many groups as rows.
+    """
+    partitions = rows.sparkSession._jconf.numShufflePartitions()
+    slot = F.pmod(F.xxhash64(*by), partitions * SLOTS_PER_PARTITION)
+    sizes = dict(rows.groupBy(slot).count().collect())
+    half_partition = sum(sizes.values()) / partitions / 2
+    return slot.isin([number for number, size in sizes.items() if size >= half_partition])
+
+
+def _look_within(rows: DataFrame, by: Sequence[str], days: int) -> DataFrame:
+    in_order = Window.partitionBy(*by).orderBy("_day", "_id")
+    too_old = F.count("*").over(_older_than(days, by))
+    return rows.withColumns(
+        {
+            "previous_id": F.lag("_id").over(in_order),
+            "days_since": F.col("_day") - F.lag("_day").over(in_order),
+            "recent_count": F.row_number().over(in_order) - 1 - too_old,
+        }
     )
 
 
